@@ -146,12 +146,12 @@ class Neighbours:
         answers = materialize(self._look_up(probes.select(*key).distinct(), lowest))
         return (
             probes.join(answers, key)
-            .select("*", F.posexplode("members").alias("place", "member"))
+            .select("*", F.posexplode("members").alias("rank", "member"))
             .withColumns(
                 {
                     "other_id": F.col("member.id"),
                     "other_at": F.col("member.at"),
-                    "neighbours": F.when(F.col("place") == 0, F.col("rows")).otherwise(0),
+                    "neighbours": F.when(F.col("rank") == 0, F.col("rows")).otherwise(0),
                 }
             )
         )
@@ -160,7 +160,7 @@ class Neighbours:
         """Add the number of a pile's ``rows`` up to each probe, and the lowest ``members``."""
         instant = [*self._pile, "at"]
         counts = self._piled.groupBy(*instant).agg(F.count("*").alias("rows"))
-        members = top_per_group(self._piled, instant, ["id"], lowest, "place").select(
+        members = top_per_group(self._piled, instant, ["id"], lowest, "rank").select(
             *instant, F.struct("id", "at").alias("member")
         )
         timeline = (
@@ -176,7 +176,7 @@ class Neighbours:
             .rowsBetween(Window.unboundedPreceding, -1)
         )
         # A newcomer competes for second place with the greater of itself and the leader, and so on.
-        places = [f"place_{n}" for n in range(lowest)]
+        places = [f"lowest_{n}" for n in range(lowest)]
         contender = member = F.col("member")
         for place in places:
             timeline = timeline.withColumn(place, F.min(contender).over(so_far))
