@@ -151,7 +151,7 @@ def _lines(rng: random.Random) -> list[dict]:
     texts += [texts[0]] * 300 + [header, None, "", "\r", " ", "end of shift", "vendor_id"]
     texts += [texts[1] + ",", texts[2] + ",x,y", texts[3][:70], texts[4] + "\r", "," * 17, "," * 18]
     rng.shuffle(texts)
-    files = {"a.csv": texts[:600], "b c+d:1.csv": texts[600:850], "é.csv": texts[850:], "none.csv": []}
+    files = {"a.csv": texts[:600], "b c+d%1.csv": texts[600:850], "é.csv": texts[850:], "none.csv": []}
     return [
         {
             "file_name": name,

@@ -76,3 +76,12 @@ def assert_matches_sql(result: DataFrame | pa.Table, sql: str, data_dir: str) ->
     described = [[(f.name, str(f.type)) for f in table.schema] for table in (got, expected)]
     assert described[0] == described[1], f"got {described[0]}, expected {described[1]}"
     assert_same_rows(got, as_rows(expected))
+
+
+def write_csv_files(lines: pa.Table, folder: Path) -> str:
+    """Turn a table of captured lines back into the files that were delivered."""
+    folder.mkdir(exist_ok=True)
+    for row in lines.sort_by("line_no").to_pylist():
+        with open(folder / row["file_name"], "ab") as file:
+            file.write(f"{row['line_text'] or ''}\n".encode())
+    return str(folder)

@@ -19,6 +19,7 @@ from tripwright.functions import clock
 from tripwright.models import tree, trip_time
 from tripwright.models.trip_time import FEATURES, MINUTES, SEED
 from tripwright.operators.cleaning import ROUTE, route_cells
+from tripwright.operators.hints import small_table
 from tripwright.scratch import materialize, materialize_measured
 
 _TUNING_COLUMNS = (
@@ -182,4 +183,4 @@ def tune_tree(
     }
     best = max(grid, key=lambda setting: (grid[setting][1] is not None, grid[setting][1] or 0.0))
     report = [(*setting, count, baseline, *values, setting == best) for setting, values in grid.items()]
-    return spark.createDataFrame(report, _TUNING_COLUMNS), trip_time.fit_trip_time(rows, *best)
+    return small_table(spark, report, _TUNING_COLUMNS), trip_time.fit_trip_time(rows, *best)

@@ -7,11 +7,12 @@ from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripwright.models.trip_time import SEED
 from tripwright.operators.cleaning import PICKUP
+from tripwright.operators.hints import small_table
 from tripwright.scratch import materialize
 
 # Kilometres per degree at the city's latitude, which make the map a plane.
@@ -43,16 +44,16 @@ def staging_points(trips: DataFrame, count: int = 20) -> DataFrame:
         settled = all(_km(points[g.point_no - 1], (g.lat, g.lon)) <= _SETTLED_KM for g in groups)
         if settled and not restarts and len(groups) == len(points):
             rows = [(g.point_no, *points[g.point_no - 1], g.pickups, g.squared_km) for g in groups]
-            return trips.sparkSession.createDataFrame(sorted(rows), _COLUMNS)
+            return small_table(trips.sparkSession, sorted(rows), _COLUMNS)
         points = sorted(moved.union(restarts))
-    return trips.sparkSession.createDataFrame([], _COLUMNS)
+    return small_table(trips.sparkSession, [], _COLUMNS)
 
 
 def _km(a: Point, b: Point) -> float:
     return math.hypot((a[0] - b[0]) * KM_PER_LAT, (a[1] - b[1]) * KM_PER_LON)
 
 
-def _weighted_mean(name: str):
+def _weighted_mean(name: str) -> Column:
     return (F.sum(F.col(name) * F.col("n")) / F.sum("n")).alias(name)
 
 
@@ -72,7 +73,7 @@ def _rough_points(places: DataFrame, count: int) -> list[Point]:
     return sorted({(float(y) / KM_PER_LAT, float(x) / KM_PER_LON) for y, x in centres})
 
 
-def _nearest_groups(places: DataFrame, points: Sequence[Point]) -> list:
+def _nearest_groups(places: DataFrame, points: Sequence[Point]) -> list[Row]:
     """Give each pickup to its nearest point, and return one summary row per point that has any."""
     squares = ", ".join(
         f"pow(lat * {KM_PER_LAT}D - {lat * KM_PER_LAT!r}D, 2)"

@@ -5,13 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.ml import PipelineModel
 from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.operators.hints import broadcast_if_small
+from tripwright.operators.hints import broadcast_if_small, small_table
 from tripwright.scratch import scratch_folder
 
 # What the rules call each feature, in the order of the feature vector.
@@ -67,16 +66,9 @@ def tree_rules(spark: SparkSession, model: PipelineModel) -> DataFrame:
             f"{RULE_NAMES[node.feature]}_{'high' if went_left else 'low'}": node.threshold
             for node, went_left in splits
         }
-        rules.append({"leaf_no": leaf_no, **limits, "trips": leaf.trips, "predicted_minutes": leaf.prediction})
-    schema = pa.schema(
-        [
-            ("leaf_no", pa.int32()),
-            *((name, pa.float64()) for name in bounds),
-            ("trips", pa.int64()),
-            ("predicted_minutes", pa.float64()),
-        ]
-    )
-    return spark.createDataFrame(pa.Table.from_pylist(rules, schema))
+        rules.append((leaf_no, *map(limits.get, bounds), leaf.trips, leaf.prediction))
+    ranges = ", ".join(f"{name} double" for name in bounds)
+    return small_table(spark, rules, f"leaf_no int, {ranges}, trips long, predicted_minutes double")
 
 
 def score_at_depths(model: PipelineModel, df: DataFrame, depths: Sequence[int]) -> DataFrame:
@@ -84,13 +76,14 @@ def score_at_depths(model: PipelineModel, df: DataFrame, depths: Sequence[int])
 
     A tree grows level by level, so its top is the very tree that a lower limit would have given.
     """
-    spark, paths = df.sparkSession, list(_paths(df.sparkSession, model))
-    columns = {"leaf": pa.array(range(len(paths)), pa.float64())}
-    for depth in depths:
-        cut = [path[min(depth, len(path) - 1)][0].prediction for path in paths]
-        columns[f"depth_{depth}"] = pa.array(cut, pa.float64())
-    leaves = broadcast_if_small(spark.createDataFrame(pa.table(columns)), len(paths))
-    if not paths:
+    spark = df.sparkSession
+    cuts = [
+        (float(leaf), *(path[min(depth, len(path) - 1)][0].prediction for depth in depths))
+        for leaf, path in enumerate(_paths(spark, model))
+    ]
+    columns = ", ".join(["leaf double", *(f"depth_{depth} double" for depth in depths)])
+    leaves = broadcast_if_small(small_table(spark, cuts, columns), len(cuts))
+    if not cuts:
         return df.limit(0).withColumn("leaf", F.lit(0.0)).join(leaves, "leaf").drop("leaf")
     assembler, tree = model.stages
     located = tree.copy().setLeafCol("leaf").transform(assembler.transform(df))

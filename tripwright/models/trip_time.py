@@ -12,7 +12,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
-from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -38,9 +38,7 @@ TRAIN_FRACTION = 0.6
 SEED = 0
 
 _PARALLEL_FITS = 6
-_PREDICTS_NOTHING = (
-    "SELECT *, CAST(NULL AS DOUBLE) AS prediction FROM __THIS__ WHERE false"
-)
+_PREDICTS_NOTHING = "SELECT *, CAST(NULL AS DOUBLE) AS prediction FROM __THIS__ WHERE false"
 
 
 def feature_assembler() -> VectorAssembler:
@@ -84,8 +82,7 @@ def fit_model(df: DataFrame, regressor: Estimator) -> PipelineModel:
     if df.isEmpty():
         log.warning("there are no trips to learn from")
         return PipelineModel([feature_assembler(), SQLTransformer(statement=_PREDICTS_NOTHING)])
-    examples = df.select(*FEATURES, F.col(MINUTES).alias("label"))
-    return Pipeline(stages=[feature_assembler(), regressor]).fit(examples)
+    return PipelineModel([feature_assembler(), regressor.fit(assemble_features(df))])
 
 
 def fit_trip_time(df: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> PipelineModel:

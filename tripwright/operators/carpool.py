@@ -11,7 +11,7 @@ from tripwright.operators.cleaning import DROPOFF, PICKUP, route_cells
 from tripwright.operators.matching import PAIRS_PER_TASK, match_best_first
 from tripwright.operators.ordered import with_row_index
 from tripwright.operators.proximity import Neighbours, near_pairs
-from tripwright.operators.tiles import Reach, Tiling
+from tripwright.operators.tiles import Reach
 from tripwright.scratch import materialize, materialize_counted
 
 # Two trips are compatible if they start within five minutes and 300 m, and end within 500 m.
@@ -118,7 +118,7 @@ def _pairs_on_one_route(rides: DataFrame, window: int) -> DataFrame:
     def routes(df: DataFrame) -> DataFrame:
         return df.select(*_ENDS).distinct().select("*", F.xxhash64(*_ENDS).alias("id"), F.lit(0).alias("at"))
 
-    close = near_pairs(routes(slots), routes(routed), _HAIRS_BREADTH, Tiling(_HAIRS_BREADTH, 16))
+    close = near_pairs(routes(slots), routes(routed), _HAIRS_BREADTH, scales=[16])
     rivalled = close.where(F.col("id") != F.col("other_id")).select(*_ENDS)
     members = materialize(
         routed.join(materialize(slots.join(rivalled, list(_ENDS), "anti")), [*_ENDS, "slot"]).select(

@@ -105,14 +105,36 @@ def pickup_hotspots(
         cells.agg(F.count("*").alias("pickups")), total=F.coalesce(F.sum("pickups"), F.lit(0))
     )
     pickups = F.col("pickups")
+    # At most ``one_in`` cells are dense, however many trips there are. That bounds the windows.
     dense = counts.where((pickups >= min_pickups) & (pickups * one_in >= seen["total"]))
-    # At most ``one_in`` cells are dense, which bounds the window.
-    hotspot = Window.partitionBy("area")
-    return graphs.connected_areas(dense).select(
-        *CELL,
-        "pickups",
-        F.col("area.cell_lat").alias("hotspot_lat"),
-        F.col("area.cell_lon").alias("hotspot_lon"),
-        F.count("*").over(hotspot).alias("hotspot_cells"),
-        F.sum("pickups").over(hotspot).alias("hotspot_pickups"),
+    runs = materialize(_with_runs(dense))
+
+    # Two runs touch if one has a cell right above a cell of the other, or diagonally so.
+    row_above = runs.select(
+        (F.col("cell_lat") + 1).alias("cell_lat"),
+        F.explode(F.sequence(F.col("cell_lon") - 1, F.col("cell_lon") + 1)).alias("cell_lon"),
+        F.col("node").alias("b"),
+    )
+    touching = runs.join(row_above, list(CELL)).select(F.col("node").alias("a"), "b")
+    hotspot = Window.partitionBy("least")
+    return (
+        runs.join(graphs.connected_components(touching), "node", "left")
+        .withColumn("least", F.coalesce("least", "node"))
+        .select(
+            *CELL,
+            "pickups",
+            F.col("least.cell_lat").alias("hotspot_lat"),
+            F.col("least.cell_lon").alias("hotspot_lon"),
+            F.count("*").over(hotspot).alias("hotspot_cells"),
+            F.sum("pickups").over(hotspot).alias("hotspot_pickups"),
+        )
     )
+
+
+def _with_runs(cells: DataFrame) -> DataFrame:
+    """Add ``node``, the first cell of the unbroken run of cells in a row that each belongs to."""
+    row = Window.partitionBy("cell_lat").orderBy("cell_lon")
+    follows = F.lag("cell_lon").over(row).eqNullSafe(F.col("cell_lon") - 1)
+    start = F.max(F.when(~F.col("follows"), F.col("cell_lon"))).over(row)
+    node = F.struct("cell_lat", start.alias("cell_lon"))
+    return cells.withColumn("follows", follows).withColumn("node", node).drop("follows")

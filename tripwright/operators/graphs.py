@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.scratch import materialize, materialize_counted, materialize_measured
-
-# Steps that are planned and run together, between two looks at the progress.
-_STEPS_PER_PASS = 4
+from tripwright.scratch import materialize, materialize_measured
 
 
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
@@ -45,47 +42,36 @@ def stationary_shares(moves: DataFrame, follow: float, tolerance: float) -> Data
     ``follow``. Otherwise, and where no move leads out, it jumps to any node. Every share is right
     to within the relative ``tolerance``.
 
-    The shares are proportional to the solution of ``visits = 1 + follow * arrivals(visits)``. If
-    some multiple of a guess misses no node's equation by more than e, it is within e of that
-    solution at every node. That bound ends the iteration.
+    The shares are proportional to the visits that result if the same amount jumps to every node.
+    Each pass works out what would have to jump to each node for the present guess to be exact. Once
+    those amounts agree to within the tolerance, so does every node's share with its true one.
     """
-    ends = moves.select(
-        F.inline(
-            F.array(
-                F.struct(F.col("source").alias("node"), F.col("weight").alias("out")),
-                F.struct(F.col("target").alias("node"), F.lit(0).cast("long").alias("out")),
-            )
-        )
+    leaving = moves.groupBy("source").agg(F.sum("weight").alias("leaving"))
+    chance = (follow * F.col("weight") / F.col("leaving")).alias("chance")
+    chances = materialize(moves.join(leaving, "source").select("source", "target", chance))
+    # A move within a node is solved for directly; followed step by step it converges slowly.
+    is_loop = F.col("source") == F.col("target")
+    guess = (
+        chances.select(F.explode(F.array("source", "target")).alias("node"), "chance", is_loop.alias("loop"))
+        .groupBy("node")
+        .agg((1 - F.max(F.when(F.col("loop"), F.col("chance")).otherwise(0.0))).alias("leaves"))
+        .withColumn("visits", 1 / F.col("leaves"))
     )
-    nodes, count = materialize_counted(ends.groupBy("node").agg(F.sum("out").alias("out")))
-    chances = materialize(
-        moves.join(nodes.withColumnRenamed("node", "source"), "source").select(
-            "source", "target", (follow * F.col("weight") / F.col("out")).alias("chance")
-        )
-    )
-
-    def step(visits: DataFrame, jumps: float) -> DataFrame:
-        arrivals = chances.join(visits.select(F.col("node").alias("source"), "visits"), "source").select(
-            F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
+    links = chances.where(~is_loop)
+    jumping = F.col("visits") * F.col("leaves") - F.col("arrivals")
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("leaves", "visits", "arrivals")]
+    measures = {"low": F.min(jumping), "high": F.max(jumping), "mean": F.avg(jumping), "total": F.sum("visits")}
+    while True:
+        arrivals = links.join(guess.selectExpr("node AS source", "visits"), "source").selectExpr(
+            "target AS node", "visits * chance AS arrivals"
         )
-        landed = nodes.select("node", F.lit(jumps).alias("visits"))
-        return arrivals.unionByName(landed).groupBy("node").agg(F.sum("visits").alias("visits"))
-
-    visits, total, jumps = nodes.select("node", F.lit(1.0).alias("visits")), float(count), 1 - follow
-    guess, settled = visits, count == 0
-    while not settled:
-        for _ in range(_STEPS_PER_PASS - 1):
-            visits = step(visits, jumps)
-        guess = materialize(visits)
-        compared = step(guess, jumps).join(guess.withColumnRenamed("visits", "guess"), "node")
-        # What would have to jump to each node for the guess to be exact there.
-        needed = F.col("guess") - F.col("visits") + jumps
-        visits, seen = materialize_measured(
-            compared, low=F.min(needed), high=F.max(needed), mean=F.avg(needed), total=F.sum("guess")
+        checked, seen = materialize_measured(
+            guess.unionByName(arrivals, allowMissingColumns=True).groupBy("node").agg(*sums), **measures
         )
-        settled = seen["high"] - seen["low"] <= tolerance * seen["low"]
-        jumps, total = seen["mean"], seen["total"]
-    return guess.select("node", (F.col("visits") / total).alias("share"))
+        if seen["total"] is None or seen["high"] - seen["low"] <= tolerance * seen["low"]:
+            return checked.select("node", (F.col("visits") / F.lit(seen["total"])).alias("share"))
+        visits = (F.col("arrivals") + seen["mean"]) / F.col("leaves")
+        guess = checked.select("node", "leaves", visits.alias("visits"))
 
 
 def follow_to_start(links: DataFrame) -> DataFrame:
@@ -119,50 +105,29 @@ def follow_to_start(links: DataFrame) -> DataFrame:
     return reached.drop("open")
 
 
-def connected_areas(cells: DataFrame) -> DataFrame:
-    """Add ``area``: the least cell that each reaches over shared sides and corners.
+def connected_components(links: DataFrame) -> DataFrame:
+    """Return each linked ``node`` with ``least``, the least node of its component, bar that one.
 
-    Cells side by side in a row are first merged into runs. Runs then take the least label among
-    the runs they touch, and the label of that label, until nothing changes.
+    ``links`` has the two ends ``a`` and ``b``. This is the alternating star algorithm of Kiveris
+    et al., "Connected Components in MapReduce and Beyond" (2014): links are moved towards ever
+    lower nodes until each component is a star. A long chain takes logarithmically many passes.
     """
-    row = Window.partitionBy("cell_lat").orderBy("cell_lon")
-    run = Window.partitionBy("cell_lat", "run_no")
-    in_runs = materialize(
-        cells.withColumn("run_no", F.col("cell_lon") - F.row_number().over(row))
-        .withColumn("run", F.struct("cell_lat", F.min("cell_lon").over(run).alias("cell_lon")))
-        .drop("run_no")
-    )
-
-    def offsets() -> Column:
-        return F.explode(F.lit([-1, 0, 1]))
-
-    around = (
-        in_runs.select("*", offsets().alias("north"))
-        .select("*", offsets().alias("east"))
-        .select(
-            (F.col("cell_lat") + F.col("north")).alias("cell_lat"),
-            (F.col("cell_lon") + F.col("east")).alias("cell_lon"),
-            F.col("run").alias("other"),
+    around = Window.partitionBy("a")
+    both_ways = F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
+    moved_down = F.expr("inline(array(struct(a, least AS b), struct(b AS a, least AS b)))")
+    previous = None
+    while True:
+        # Every node hands its greater neighbours, and then its lesser ones, to the least it knows.
+        large_star = (
+            links.select(both_ways)
+            .withColumn("least", F.least("a", F.min("b").over(around)))
+            .where("b > a")
+            .selectExpr("b AS a", "least AS b")
         )
-    )
-    touching = materialize(in_runs.join(around, ["cell_lat", "cell_lon"]).select("run", "other").distinct())
-
-    def spread(labels: DataFrame) -> DataFrame:
-        theirs = labels.select(F.col("run").alias("other"), "area")
-        return touching.join(theirs, "other").groupBy("run").agg(F.min("area").alias("area"))
-
-    labels = touching.groupBy("run").agg(F.min("other").alias("area"))
-    changed = 1
-    while changed:
-        spread_out = labels
-        for _ in range(_STEPS_PER_PASS):
-            spread_out = spread(spread_out)
-        before = labels.select(F.col("run").alias("area"), F.col("area").alias("jumped"))
-        labels, seen = materialize_measured(
-            spread_out.join(before, "area")
-            .select("run", F.col("jumped").alias("area"))
-            .join(labels.withColumnRenamed("area", "was"), "run"),
-            changed=F.count_if(F.col("area") != F.col("was")),
+        small_star = large_star.withColumn("least", F.min("b").over(around)).select(moved_down)
+        links, seen = materialize_measured(
+            small_star.where("a != b").distinct(), links=F.count("*"), digest=F.bit_xor(F.xxhash64("a", "b"))
         )
-        labels, changed = labels.drop("was"), seen["changed"]
-    return in_runs.join(labels, "run").drop("run")
+        if seen == previous:
+            return links.toDF("node", "least")
+        previous = seen

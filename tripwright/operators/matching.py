@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from tripwright.functions import geo
 from tripwright.operators import greedy
 from tripwright.operators.hints import broadcast_if_small, task_count
 from tripwright.operators.ordered import top_per_group
-from tripwright.operators.tiles import Reach, fitting_tiling, measure_tiles
+from tripwright.operators.tiles import Reach, Tiles, fitting_tiles
 from tripwright.scratch import materialize, materialize_counted, materialize_measured
 
 _SCALES = (32, 8, 2, 1)
@@ -40,46 +41,46 @@ def match_nearby(
     ((end, metres),) = reach.metres.items()
     angle = (metres + _HALF_MILLIMETRE_M) / geo.EARTH_RADIUS_M
     before, after = reach.before, reach.after
-    tiling = fitting_tiling(offers, reach, _SCALES, _OFFERS_PER_TILE)
-    columns = ["tile", "id", "at", "size", f"{end}.lat", f"{end}.lon"]
-    needs = tiling.with_reached_tiles(needs).select(*columns)
-    offers = tiling.with_home_tile(offers).select(*columns)
     tasks = task_count(needs.sparkSession)
 
-    def propose(asking: DataFrame, offered: DataFrame) -> DataFrame:
-        asking, offered = (df.repartition(tasks, "block").groupBy("block") for df in (asking, offered))
+    def propose(blocks: tuple[DataFrame, DataFrame]) -> DataFrame:
+        columns = ["block", "tile", "id", "at", "size", f"{end}.lat", f"{end}.lon"]
+        asking, offered = (df.select(*columns).repartition(tasks, "block").groupBy("block") for df in blocks)
         return asking.cogroup(offered).applyInArrow(
             lambda left, right: greedy.take_nearest(left, right, angle, before, after),
             "tile long, id long, other_id long, apart double",
         )
 
-    matches = []
+    everything = tiles = fitting_tiles(needs, offers, reach, _SCALES, _OFFERS_PER_TILE, block_side)
+    matched = None
     for attempt in itertools.count():
-        loads = measure_tiles(needs, offers, block_side)
         # Oversized tiles take turns. Dealing their rows out matches most of them cheaply. Letting
         # all distinct rows meet finds the rest, and shows when there is nothing left to find.
-        dealt = bool(loads.oversized_tiles) and attempt % 2 == 0
+        crowded = bool(tiles.oversized_tiles)
+        dealt = crowded and attempt % 2 == 0
         if dealt:
-            blocks = loads.deal(needs, attempt), loads.deal(offers, attempt)
-        elif loads.oversized_tiles:
-            distinct = _few_copies(needs), _few_copies(offers)
-            blocks = measure_tiles(*distinct, block_side).cover(*distinct)
+            blocks = tiles.dealt(attempt)
+        elif crowded:
+            blocks = Tiles.count(_few_copies(tiles.queries), _few_copies(tiles.targets), block_side).covered()
         else:
-            blocks = loads.cover(needs, offers)
+            blocks = tiles.covered()
 
-        doubtful = F.lit(True) if loads.oversized_tiles else ~F.col("won")
-        proposals, seen = materialize_measured(_judged(propose(*blocks)), doubtful=F.count_if(doubtful))
+        doubtful = F.lit(True) if crowded else ~F.col("won")
+        proposals, seen = materialize_measured(_judged(propose(blocks)), doubtful=F.count_if(doubtful))
         won = proposals.where("won").select("id", "other_id")
-        matches.append(won)
+        matched = won if matched is None else matched.unionByName(won)
         if not dealt and not seen["doubtful"]:
-            return reduce(DataFrame.unionByName, matches)
+            return matched
 
         open_tiles = proposals.where(doubtful).select("tile")
         if dealt:
-            open_tiles = open_tiles.unionByName(loads.oversized.select("tile"))
-        taken = won.select(F.col("other_id").alias("id"))
-        needs = materialize(needs.join(open_tiles, "tile", "semi").join(won, "id", "anti"))
-        offers = materialize(offers.join(open_tiles, "tile", "semi").join(taken, "id", "anti"))
+            open_tiles = open_tiles.unionByName(tiles.oversized.select("tile"))
+        needs, offers = (
+            side.join(open_tiles, "tile", "semi").join(matched.select(F.col(name).alias("id")), "id", "anti")
+            for side, name in ((everything.queries, "id"), (everything.targets, "other_id"))
+        )
+        # Tiles only shrink, so they need counting again only while some are oversized.
+        tiles = Tiles.count(needs, offers, block_side) if crowded else replace(tiles, queries=needs, targets=offers)
 
 
 def _few_copies(rows: DataFrame) -> DataFrame:

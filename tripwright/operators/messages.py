@@ -6,7 +6,6 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 from tripwright import schemas
 from tripwright.functions import clock
@@ -16,6 +15,7 @@ POSITION = ("topic", "msg_partition", "msg_offset")
 
 EVENT_ROUTES = {schemas.CARS_TOPIC: schemas.CAR_INDEX, schemas.USERS_TOPIC: schemas.USER_INDEX}
 
+_STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _POSITION_TEXT = r"(?s)^(.*?)-(-?\d+)-(-?\d+)\z"
 
@@ -32,15 +32,16 @@ def decode_messages(
     if verbatim:
         bare_number = rf'("(?:{"|".join(verbatim)})"\s*+:\s*+)({_JSON_NUMBER})'
         payload = F.regexp_replace(payload, bare_number, '$1"$2"')
-    # ``from_json`` ignores whatever follows the first value. As one of exactly two elements of
-    # an array, the payload has to be well formed to its end.
-    record = StructType([StructField(name, StringType()) for name in fields])
-    wrapped = F.concat(F.lit("["), payload, F.lit(",{}]"))
-    parsed = F.from_json(wrapped, ArrayType(record), {"allowSingleQuotes": "false"})
-    elements = F.col("_elements")
-    decoded = F.when(F.size(elements) == 2, F.get(elements, 0))
-    return with_columns_once(df, {"_elements": parsed}).select(
-        *df.columns, decoded.isNull().alias("malformed"), *(decoded[f].alias(f) for f in fields)
+    # ``from_json`` ignores whatever follows the first value. As the first of exactly two elements
+    # of an array, the payload has to be well formed to its end.
+    wrapped = F.concat(F.lit('{"pair":['), payload, F.lit(",{}]}"))
+    record = ", ".join(f"`{name}`: string" for name in fields)
+    parsed = F.from_json(wrapped, f"pair array<struct<{record}>>, broken string", _STRICT_JSON)
+    decoded = "if(_parsed.broken IS NULL AND size(_parsed.pair) = 2, _parsed.pair[0], NULL) AS _record"
+    return (
+        with_columns_once(df, {"_parsed": parsed})
+        .selectExpr("*", decoded)
+        .selectExpr(*df.columns, "_record IS NULL AS malformed", "_record.*")
     )
 
 

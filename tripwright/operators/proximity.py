@@ -6,6 +6,7 @@ materialize them first. All results are exact.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -15,12 +16,13 @@ from pyspark.sql import functions as F
 from tripwright.functions import geo
 from tripwright.operators.hints import BROADCAST_ROWS, broadcast_if_small, task_count
 from tripwright.operators.ordered import top_per_group
-from tripwright.operators.tiles import Reach, Tiling, fitting_tiling, measure_tiles
+from tripwright.operators.tiles import Reach, Tiles, Tiling, fitting_tiles
 from tripwright.scratch import materialize, materialize_counted
 
-_SCALES = (8, 4, 2, 1)
+_SCALES = (4, 2, 1)
 _TARGETS_PER_TILE = 64
 _BLOCK_SIDE = 2_048
+_PAIRS_PER_TASK = 50_000_000
 
 # More targets than this at one exact place, within one span of time, are looked up and not joined.
 _PILE_ROWS = 16
@@ -30,25 +32,25 @@ _MIN_RADIUS_M = 1.0
 
 
 def near_pairs(
-    queries: DataFrame, targets: DataFrame, reach: Reach, tiling: Tiling | None = None
+    queries: DataFrame, targets: DataFrame, reach: Reach, scales: Sequence[int] = _SCALES
 ) -> DataFrame:
     """Pair each query with the targets within its reach.
 
     The target's columns get the prefix ``other_``. ``distance_m`` sums over the point columns.
     """
-    tiling = tiling or fitting_tiling(targets, reach, _SCALES, _TARGETS_PER_TILE)
-    asking, offered = tiling.with_reached_tiles(queries), tiling.with_home_tile(targets)
-    loads = measure_tiles(asking, offered, _BLOCK_SIDE)
-    asking, offered = loads.cover(asking, offered)
-    others = [F.col(name).alias(f"other_{name}") for name in targets.columns]
-    asking, offered = asking.drop("tile"), offered.select("block", *others)
-
-    light_work = loads.pairs <= max(_BLOCK_SIDE**2, _TARGETS_PER_TILE * loads.targets)
-    if light_work and not loads.oversized_tiles and loads.queries <= BROADCAST_ROWS:
+    return _pairs_in(fitting_tiles(queries, targets, reach, scales, _TARGETS_PER_TILE, _BLOCK_SIDE), reach)
+
+
+def _pairs_in(tiles: Tiles, reach: Reach) -> DataFrame:
+    asking, offered = (side.drop("tile") for side in tiles.covered())
+    offered = offered.toDF(*(name if name == "block" else f"other_{name}" for name in offered.columns))
+
+    light_work = tiles.pairs <= max(_BLOCK_SIDE**2, _TARGETS_PER_TILE * tiles.target_rows)
+    if light_work and not tiles.oversized_tiles and tiles.query_rows <= BROADCAST_ROWS:
         candidates = offered.join(F.broadcast(asking), "block")
     else:
         # Few bytes can mean many pairs, so the number of tasks is not left to the input's size.
-        tasks = max(task_count(queries.sparkSession), int(loads.pairs / _BLOCK_SIDE**2 / 16))
+        tasks = max(task_count(asking.sparkSession), int(tiles.pairs / _PAIRS_PER_TASK))
         spread = offered.repartition(tasks, "block").hint("merge")
         candidates = asking.repartition(tasks, "block").join(spread, "block")
 
@@ -84,18 +86,13 @@ class Neighbours:
             self._loose = placed.join(piles, self._pile, "anti").select(*targets.columns)
             self._piled = placed.join(piles, self._pile, "semi")
 
-    def around(self, queries: DataFrame, lowest: int, tiling: Tiling | None = None) -> DataFrame:
+    def around(self, queries: DataFrame, lowest: int) -> DataFrame:
         """Return ``id``, ``at``, ``distance_m``, ``other_id``, ``other_at`` and ``neighbours``.
 
         A query's ``neighbours`` add up to the number of targets within its reach. Of the targets
         at one exact place, only the ``lowest`` ids are sure to be listed.
         """
-        reach = tiling.reach if tiling else self._reach
-        columns = ["id", "at", "distance_m", "other_id", "other_at", "neighbours"]
-        found = near_pairs(queries, self._loose, reach, tiling).withColumn("neighbours", F.lit(1))
-        if not self._pile_count:
-            return found.select(*columns)
-        return found.select(*columns).unionByName(self._from_piles(queries, reach, lowest).select(*columns))
+        return self._with_piles(near_pairs(queries, self._loose, self._reach), queries, self._reach, lowest)
 
     def nearest(self, queries: DataFrame, size: int) -> DataFrame:
         """Return each query's ``size`` nearest targets, with ``hit_rank``; ties go to lower ids.
@@ -104,23 +101,33 @@ class Neighbours:
         queries that have not found enough yet.
         """
         ((end, radius),) = self._reach.metres.items()
-        tilings = [Tiling(self._reach)]
-        while radius > _MIN_RADIUS_M and tilings[-1].crowding(self._loose) > _TARGETS_PER_TILE:
+        reaches = [self._reach]
+        tiles = Tiling(self._reach).lay(queries, self._loose, _BLOCK_SIDE)
+        while tiles.crowding > _TARGETS_PER_TILE and radius > _MIN_RADIUS_M:
             radius /= _RADIUS_STEP
-            tilings.append(Tiling(replace(self._reach, metres={end: radius})))
+            reaches.append(replace(self._reach, metres={end: radius}))
+            tiles = Tiling(reaches[-1]).lay(queries, self._loose, _BLOCK_SIDE)
 
         answers, order = [], [geo.millimetres("distance_m"), "other_id"]
-        while tilings:
-            found = self.around(queries, size, tilings.pop()).drop("neighbours")
+        filled = F.count("*").over(Window.partitionBy("id")) == size
+        while True:
+            reach = reaches.pop()
+            found = self._with_piles(_pairs_in(tiles, reach), queries, reach, size).drop("neighbours")
             hits = top_per_group(found, ["id"], order, size, "hit_rank")
-            if tilings:
-                filled = F.count("*").over(Window.partitionBy("id")) == size
-                hits = materialize(hits.withColumn("filled", filled).where("filled").drop("filled"))
-                answered = hits.where(F.col("hit_rank") == 1)
-                queries, waiting = materialize_counted(queries.join(answered, "id", "anti"))
-                tilings = tilings if waiting else []
-            answers.append(hits)
-        return reduce(DataFrame.unionByName, answers)
+            if not reaches:
+                return reduce(DataFrame.unionByName, answers, hits)
+            answers.append(materialize(hits.withColumn("filled", filled).where("filled").drop("filled")))
+            queries = materialize(queries.join(answers[-1].where("hit_rank = 1"), "id", "anti"))
+            tiles = Tiling(reaches[-1]).lay(queries, self._loose, _BLOCK_SIDE)
+            if not tiles.query_rows:
+                return reduce(DataFrame.unionByName, answers)
+
+    def _with_piles(self, loose_pairs: DataFrame, queries: DataFrame, reach: Reach, lowest: int) -> DataFrame:
+        columns = ["id", "at", "distance_m", "other_id", "other_at", "neighbours"]
+        found = loose_pairs.withColumn("neighbours", F.lit(1)).select(*columns)
+        if not self._pile_count:
+            return found
+        return found.unionByName(self._from_piles(queries, reach, lowest).select(*columns))
 
     def _from_piles(self, queries: DataFrame, reach: Reach, lowest: int) -> DataFrame:
         # A window is as long as a pile's span, so it takes either the start of a pile, up to the

@@ -93,40 +93,60 @@ class Tiling:
         rows = rows.withColumn("slot", F.explode(slots))
         return rows.select(*queries.columns, F.xxhash64(*parts).alias("tile"))
 
-    def crowding(self, targets: DataFrame) -> float:
-        """Return how many targets the average target shares its tile with."""
-        n = F.col("count").cast("double")
-        tiles = self.with_home_tile(targets).groupBy("tile").count()
-        return tiles.agg(F.sum(n * n) / F.sum(n)).first()[0] or 0.0
+    def lay(self, queries: DataFrame, targets: DataFrame, block_side: int) -> Tiles:
+        """Put both sides on the tiles, and count them there."""
+        return Tiles.count(self.with_reached_tiles(queries), self.with_home_tile(targets), block_side)
 
 
-def fitting_tiling(targets: DataFrame, reach: Reach, scales: Sequence[int], limit: int) -> Tiling:
-    """Take the first scale at which tiles are no more crowded than ``limit``, or else the last.
+@dataclass(frozen=True)
+class Tiles:
+    """Queries and targets with their ``tile``, and how much work the tiles hold.
 
-    Large tiles mean few copies of each query, small ones few candidates.
+    ``oversized`` lists the tiles that are too much for one task, and into how many parts each of
+    their sides has to be cut.
     """
-    for scale in scales[:-1]:
-        if Tiling(reach, scale).crowding(targets) <= limit:
-            return Tiling(reach, scale)
-    return Tiling(reach, scales[-1])
-
-
-@dataclass(frozen=True)
-class TileLoads:
-    """How much work the tiles hold, and into how many parts each oversized one has to be cut."""
 
+    queries: DataFrame
+    targets: DataFrame
     oversized: DataFrame
     oversized_tiles: int
-    queries: int
-    targets: int
+    query_rows: int
+    target_rows: int
     pairs: float
 
-    def _with_parts(self, df: DataFrame) -> DataFrame:
-        parts = broadcast_if_small(self.oversized, self.oversized_tiles)
-        return df.join(parts, "tile", "left").fillna(1, subset=["query_parts", "target_parts"])
+    @classmethod
+    def count(cls, queries: DataFrame, targets: DataFrame, block_side: int) -> Tiles:
+        """Count both sides per tile. A tile is oversized beyond ``block_side`` squared pairs."""
+
+        def parts(own: str, other: str) -> str:
+            fitting = f"greatest({block_side**2} / greatest({other}, 1), {block_side})"
+            return f"greatest(ceil({own} / least({fitting}, {_MAX_BLOCK_ROWS})), 1)"
+
+        sides = queries.selectExpr("tile", "true AS asks").union(targets.selectExpr("tile", "false"))
+        too_big = F.expr("query_parts > 1 OR target_parts > 1")
+        oversized, seen = materialize_measured(
+            sides.groupBy("tile")
+            .agg(F.expr("count_if(asks) AS asking"), F.expr("count_if(NOT asks) AS offered"))
+            .selectExpr(
+                "*",
+                f"{parts('asking', 'offered')} AS query_parts",
+                f"{parts('offered', 'asking')} AS target_parts",
+            ),
+            keep=too_big,
+            oversized_tiles=F.count_if(too_big),
+            query_rows=F.expr("coalesce(sum(asking), 0)"),
+            target_rows=F.expr("coalesce(sum(offered), 0)"),
+            pairs=F.expr("coalesce(sum(double(asking) * offered), 0)"),
+        )
+        return cls(queries, targets, oversized.drop("asking", "offered"), **seen)
+
+    @property
+    def crowding(self) -> float:
+        """The number of targets that a query meets in the average tile."""
+        return self.pairs / max(self.query_rows, 1)
 
-    def cover(self, queries: DataFrame, targets: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Add a ``block`` of bounded size in which every query meets every target of its tile."""
+    def covered(self) -> tuple[DataFrame, DataFrame]:
+        """Add a ``block`` of bounded size, so that every query meets every target of its tile."""
 
         def blocks(df: DataFrame, own: str, other: str) -> DataFrame:
             if not self.oversized_tiles:
@@ -138,35 +158,31 @@ class TileLoads:
                 .select(*df.columns, F.xxhash64("tile", "query_part", "target_part").alias("block"))
             )
 
-        return blocks(queries, "query_part", "target_part"), blocks(targets, "target_part", "query_part")
+        return (
+            blocks(self.queries, "query_part", "target_part"),
+            blocks(self.targets, "target_part", "query_part"),
+        )
 
-    def deal(self, df: DataFrame, seed: int) -> DataFrame:
+    def dealt(self, seed: int) -> tuple[DataFrame, DataFrame]:
         """Add a ``block`` of bounded size at random, copying nothing. Not all pairs meet."""
         part = F.pmod(F.xxhash64("id", F.lit(seed)), F.greatest("query_parts", "target_parts"))
-        return self._with_parts(df).select(*df.columns, F.xxhash64("tile", part).alias("block"))
-
-
-def measure_tiles(queries: DataFrame, targets: DataFrame, block_side: int) -> TileLoads:
-    """Count both sides per tile. A tile is oversized beyond ``block_side`` squared pairs."""
-    sides = queries.select("tile", F.lit(True).alias("asks")).unionByName(
-        targets.select("tile", F.lit(False).alias("asks"))
-    )
-    asking, offered = F.col("asking"), F.col("offered")
-
-    def parts(own: Column, other: Column) -> Column:
-        fits = F.greatest(block_side**2 / F.greatest(other, F.lit(1)), F.lit(block_side))
-        return F.greatest(F.ceil(own / F.least(fits, F.lit(_MAX_BLOCK_ROWS))), F.lit(1))
-
-    # A tile with an empty side holds no pair, but its rows still have to be spread over tasks.
-    too_big = F.col("query_parts") * F.col("target_parts") > 1
-    oversized, seen = materialize_measured(
-        sides.groupBy("tile")
-        .agg(F.count_if("asks").alias("asking"), F.count_if(~F.col("asks")).alias("offered"))
-        .withColumns({"query_parts": parts(asking, offered), "target_parts": parts(offered, asking)}),
-        keep=too_big,
-        oversized_tiles=F.count_if(too_big),
-        queries=F.coalesce(F.sum(asking), F.lit(0)),
-        targets=F.coalesce(F.sum(offered), F.lit(0)),
-        pairs=F.coalesce(F.sum(asking.cast("double") * offered), F.lit(0.0)),
-    )
-    return TileLoads(oversized.select("tile", "query_parts", "target_parts"), **seen)
+        block = F.xxhash64("tile", part).alias("block")
+        return tuple(self._with_parts(df).select(*df.columns, block) for df in (self.queries, self.targets))
+
+    def _with_parts(self, df: DataFrame) -> DataFrame:
+        parts = broadcast_if_small(self.oversized, self.oversized_tiles)
+        return df.join(parts, "tile", "left").fillna(1, subset=["query_parts", "target_parts"])
+
+
+def fitting_tiles(
+    queries: DataFrame, targets: DataFrame, reach: Reach, scales: Sequence[int], crowding: int, block_side: int
+) -> Tiles:
+    """Take the first scale at which tiles are no more crowded than asked, or else the last.
+
+    Large tiles mean few copies of each query, small ones few candidates.
+    """
+    for scale in scales:
+        tiles = Tiling(reach, scale).lay(queries, targets, block_side)
+        if tiles.crowding <= crowding:
+            break
+    return tiles

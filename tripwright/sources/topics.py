@@ -127,3 +127,10 @@ def open_topics(spark: SparkSession, address: str) -> Topics:
     if address.startswith(KAFKA_SCHEME):
         return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME))
     return FileTopics(spark, address)
+
+
+def read_topics(
+    spark: SparkSession, address: str, topics: Sequence[str] | None = None, streaming: bool = False
+) -> DataFrame:
+    """Read the named topics at an address, or all of them, as a table or as a stream."""
+    return open_topics(spark, address).read(topics, streaming)

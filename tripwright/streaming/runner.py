@@ -64,6 +64,16 @@ def for_each_batch(
     return start(stream.sparkSession, writer, checkpoint, catch_up, every)
 
 
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(1) for query in queries]):
+            pass
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def batch_name(batch: DataFrame, batch_id: int) -> str:
     """Name a micro-batch. The name returns when the batch is replayed, and in no other query."""
     query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

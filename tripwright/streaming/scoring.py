@@ -14,6 +14,7 @@ from tripwright.models import trip_time
 from tripwright.models.registry import ModelRegistry
 from tripwright.models.trip_time import FEATURES, MINUTES
 from tripwright.operators import cleaning, lines, messages
+from tripwright.operators.hints import small_table
 from tripwright.scratch import materialize, materialize_counted
 from tripwright.sources.folders import Folder
 from tripwright.sources.topics import Topics
@@ -130,8 +131,7 @@ def run_model_refresh(
         )
         better = new_error is not None and (old_error is None or new_error < old_error)
         trial = (version, training.count(), held_out_trips, new_error, old_error, better)
-        values = (F.lit(value).alias(name) for name, value in zip(trials.schema.names, trial))
-        runner.upsert_batch(trials, spark.range(1, numPartitions=1).select(*values), batch_id)
+        runner.upsert_batch(trials, small_table(spark, [trial], _TRIAL_COLUMNS), batch_id)
         if better:
             registry.release(version, challenger, training)
 

@@ -50,6 +50,8 @@ def run_batch_job(
         label = F.col(trip_time.MINUTES).alias("label")
         return scored.select(*key, "split", label, "prediction", split_r2.alias("split_r2"))
 
+    if sink is None:
+        raise ValueError("a sink is needed to publish the predictions to")
     predictions, model = trip_time.predict_history(raw, box, key)
     if model_path:
         model.write().save(model_path)
