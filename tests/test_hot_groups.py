@@ -96,7 +96,7 @@ def test_oversized_tiles_are_cut_without_losing_a_pair(spark):
 
 def test_neighbours_are_counted_and_ranked_exactly(spark, monkeypatch):
     monkeypatch.setattr(proximity, "_BLOCK_SIDE", 32)
-    monkeypatch.setattr(proximity, "_TARGETS_PER_TILE", 20)
+    monkeypatch.setattr(proximity, "_RANKED_PER_TILE", 4)
     reach, queries, targets = Reach.of(30, 10, place=300), scatter(4, 400), scatter(5, 700)
     neighbours, asking = proximity.Neighbours(frame(spark, targets), reach), frame(spark, queries).drop("size")
     hits = {query[0]: in_reach(query, targets, reach) for query in queries}

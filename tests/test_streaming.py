@@ -58,6 +58,12 @@ def feed(spark, tmp_path, awkward_tables) -> Feed:
     return Feed(spark, tmp_path, awkward_tables)
 
 
+@pytest.fixture
+def sample_feed(spark, tmp_path, sample_dir) -> Feed:
+    """Realistic messages, for the jobs whose outcome depends on how well a model fits."""
+    return Feed(spark, tmp_path, {"raw_messages": pq.read_table(f"{sample_dir}/raw_messages.parquet")})
+
+
 def assert_holds(result, statement: str, data_dir: str) -> None:
     columns = connect(data_dir).sql(statement).columns
     assert_matches_sql(result.select(*columns), statement, data_dir)
@@ -179,8 +185,9 @@ def test_the_live_path_keeps_running_and_takes_new_messages(spark, feed):
             query.stop()
 
 
-def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(spark, feed, awkward_dir):
-    data, sink = Dataset(spark, awkward_dir), FileTopics(spark, feed.output)
+def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(spark, sample_feed, sample_dir):
+    feed = sample_feed
+    data, sink = Dataset(spark, sample_dir), FileTopics(spark, feed.output)
     # A first model that is far off, so that the arrived trips are sure to improve on it.
     stale = data.clean_trips().limit(30).withColumn("time_delta", F.lit(500.0))
     registry = ModelRegistry(spark, str(feed.folder / "models")).ensure(stale)
@@ -197,19 +204,20 @@ def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(spark,
     assert trial.released and trial.holdout_mae < trial.incumbent_mae
 
     published = [(origin, json.loads(payload)) for origin, payload in as_rows(sink.read(["predictions"]).select("origin", "payload"))]
-    expected = connect(awkward_dir).sql(
+    expected = connect(sample_dir).sql(
         f"WITH {sql.EVENTS} SELECT concat_ws('-', topic, msg_partition, msg_offset) FROM timed WHERE {sql.in_area(*sql.DROPOFF)}"
     )
     assert_same_rows([(origin,) for origin, _ in published], expected.fetchall())
     assert {(message["model_version"], message["prediction_mins"] == 500) for _, message in published} >= {(0, True), (1, False)}
 
 
-def test_error_monitor(spark, feed, awkward_dir):
-    trips = Dataset(spark, awkward_dir).clean_trips()
+def test_error_monitor(spark, sample_feed, sample_dir):
+    feed = sample_feed
+    trips = Dataset(spark, sample_dir).clean_trips()
 
     def start():
         registry = ModelRegistry(spark, str(feed.folder / "models")).ensure(trips)
         return scoring.run_error_monitor(feed.topics, registry, feed.output, feed.checkpoint, catch_up=True)
 
     feed.run("raw_messages", start)
-    laws.stream_prediction_error(feed.result().toArrow(), awkward_dir)
+    laws.stream_prediction_error(feed.result().toArrow(), sample_dir)

@@ -24,7 +24,8 @@ def audit_files(file_lines: DataFrame) -> DataFrame:
     pickup_text = lines.field(schemas.TRIP_COLUMNS.index("pickup_datetime"))
     return (
         lines.classify_lines(file_lines)
-        .withColumn("pickup", F.when(is_record, parsing.trip_time(pickup_text)))
+        .withColumn("pickup", F.when(is_record, pickup_text))
+        .withColumn("pickup", parsing.trip_time("pickup"))
         .groupBy("file_name")
         .agg(
             F.count("*").alias("total_lines"),
@@ -58,10 +59,10 @@ def profile_columns(raw: DataFrame) -> DataFrame:
         F.explode(F.lit(list(schemas.TRIP_COLUMNS))).alias("column_name"), F.lit(0).alias("n")
     )
     parsed = {
-        "number": F.when(name.isin(*schemas.NUMBER_COLUMNS), parsing.number(text)).when(
-            name.isin(*schemas.WHOLE_NUMBER_COLUMNS), parsing.whole_number(text)
+        "number": F.when(name.isin(*schemas.NUMBER_COLUMNS), parsing.number("text")).when(
+            name.isin(*schemas.WHOLE_NUMBER_COLUMNS), parsing.whole_number("text")
         ),
-        "time": F.when(name.isin(*schemas.TIME_COLUMNS), parsing.trip_time(text)),
+        "time": F.when(name.isin(*schemas.TIME_COLUMNS), parsing.trip_time("text")),
     }
     unreadable = (
         text.isNotNull() & ~name.isin(*schemas.TEXT_COLUMNS) & F.isnull("number") & F.isnull("time")

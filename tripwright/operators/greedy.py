@@ -38,22 +38,30 @@ def take_nearest(needs: pa.Table, offers: pa.Table, angle: float, before: int, a
     need_at, offer_at = needs["at"].to_numpy(), offers["at"].to_numpy()
     starts = np.searchsorted(offer_at, need_at - before, side="left")
     stops = np.searchsorted(offer_at, need_at + after, side="right")
-    need_xyz, offer_xyz = _unit_vectors(needs), _unit_vectors(offers)
-    wanted, room = needs["size"].to_numpy(), offers["size"].to_numpy().copy()
+    wanted, room = needs["size"].to_numpy(), offers["size"].to_numpy()
     squared_limit = (2 * np.sin(angle / 2)) ** 2
 
+    # One product gives |offer|^2 - 2 offer.need. Measuring from a point of the block keeps its digits.
+    need_xyz, offer_xyz = _unit_vectors(needs), _unit_vectors(offers)
+    origin = need_xyz[0].copy() if needs.num_rows else 0.0
+    need_xyz, offer_xyz = need_xyz - origin, offer_xyz - origin
+    free = np.column_stack([offer_xyz, (offer_xyz**2).sum(axis=1)])
+    weights = np.column_stack([-2 * need_xyz, np.ones(needs.num_rows)])
+    own_squares = (need_xyz**2).sum(axis=1)
+
     takers, taken, squared_chords = [], [], []
-    for need in np.flatnonzero(starts < stops).tolist():
-        window = slice(starts[need], stops[need])
-        apart = offer_xyz[window] - need_xyz[need]
-        squared = np.einsum("ij,ij->i", apart, apart)
-        squared[room[window] < wanted[need]] = np.inf
-        nearest = squared.argmin()
-        if squared[nearest] <= squared_limit:
-            room[window.start + nearest] = 0
+    hopeful = np.flatnonzero(starts < stops)
+    for need, start, stop in zip(hopeful.tolist(), starts[hopeful].tolist(), stops[hopeful].tolist()):
+        scores = free[start:stop].dot(weights[need])
+        if wanted[need] > 1:
+            scores[room[start:stop] < wanted[need]] = np.inf
+        nearest = scores.argmin()
+        squared = scores[nearest] + own_squares[need]
+        if squared <= squared_limit:
+            free[start + nearest, 3] = np.inf
             takers.append(need)
-            taken.append(window.start + nearest)
-            squared_chords.append(squared[nearest])
+            taken.append(start + nearest)
+            squared_chords.append(squared)
     return pa.table(
         {
             "tile": needs["tile"].to_numpy()[takers],

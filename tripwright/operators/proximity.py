@@ -27,6 +27,8 @@ _PAIRS_PER_TASK = 50_000_000
 # More targets than this at one exact place, within one span of time, are looked up and not joined.
 _PILE_ROWS = 16
 
+# Candidates that have to be ranked cost more than those that are only tested.
+_RANKED_PER_TILE = 16
 _RADIUS_STEP = 4
 _MIN_RADIUS_M = 1.0
 
@@ -103,7 +105,7 @@ class Neighbours:
         ((end, radius),) = self._reach.metres.items()
         reaches = [self._reach]
         tiles = Tiling(self._reach).lay(queries, self._loose, _BLOCK_SIDE)
-        while tiles.crowding > _TARGETS_PER_TILE and radius > _MIN_RADIUS_M:
+        while tiles.crowding > _RANKED_PER_TILE and radius > _MIN_RADIUS_M:
             radius /= _RADIUS_STEP
             reaches.append(replace(self._reach, metres={end: radius}))
             tiles = Tiling(reaches[-1]).lay(queries, self._loose, _BLOCK_SIDE)

@@ -12,6 +12,7 @@ from tripwright.functions import geo, parsing
 from tripwright.operators import documents
 from tripwright.operators.ordered import top_per_group
 from tripwright.operators.regions import RegionCells, list_by_cell
+from tripwright.scratch import materialize_measured
 
 # The search that is run when no other is asked for.
 CITY_CENTRE = (40.74861, -73.98441)
@@ -19,6 +20,8 @@ DEFAULT_RADIUS = 10.0
 DEFAULT_UNIT = "miles"
 DEFAULT_HITS = 3
 
+_BANDS_PER_LOG_UNIT = 8
+
 
 def with_distance(df: DataFrame, field: str, lat: float, lon: float) -> DataFrame:
     """Add ``distance_m``, from the point in ``field`` to a fixed point."""
@@ -144,26 +147,41 @@ def search_matches(docs: DataFrame, circles: RegionCells, keep: Sequence[str]) -
 def saved_search_hits(searches: DataFrame, indexes: Mapping[str, DataFrame]) -> DataFrame:
     """Answer all saved searches at once, each with its nearest hits and its number of matches.
 
-    A search without a hit to show gives one row of rank 0, so that its total is still reported.
+    A first pass only counts each search's matches by distance. That gives the totals, and the much
+    smaller circle that holds its hits, so the second pass has few documents to rank. A search
+    without a hit to show gives one row of rank 0, so that its total is still reported.
     """
+    docs = documents.union_indexes(indexes)
     usable = usable_searches(searches).where(F.col("index_name").isin(*indexes))
-    wanted = usable.select("search_id", F.coalesce("max_hits", F.lit(DEFAULT_HITS)).alias("wanted"))
-    most_wanted = wanted.agg(F.max("wanted")).first()[0] or 0
+    band = F.floor(F.log1p(geo.millimetres("distance_m")) * _BANDS_PER_LOG_UNIT)
+    inner_bands = Window.partitionBy("search_id").orderBy("band")
+    bands = (
+        search_matches(docs, search_cells(usable), [])
+        .groupBy("search_id", band.alias("band"))
+        .agg(F.count("*").alias("matches"), F.max("distance_m").alias("farthest"))
+        .withColumn("nearer", F.sum("matches").over(inner_bands) - F.col("matches"))
+    )
+    circle = ["search_id", "index_name", "geo_field", "center"]
+    narrowed, seen = materialize_measured(
+        usable.join(bands, "search_id", "left")
+        .withColumn("wanted", F.coalesce("max_hits", F.lit(DEFAULT_HITS)))
+        .groupBy(*circle, "wanted")
+        .agg(
+            F.coalesce(F.sum("matches"), F.lit(0)).alias("total_matches"),
+            F.max(F.when(F.col("nearer") < F.col("wanted"), F.col("farthest"))).alias("radius_m"),
+        ),
+        most_wanted=F.greatest(F.max("wanted"), F.lit(1)),
+    )
 
-    matches = search_matches(documents.union_indexes(indexes), search_cells(usable), ["doc_id"])
-    totals = matches.groupBy("search_id").agg(F.count("*").alias("total_matches"))
+    close = search_matches(docs, search_cells(narrowed.dropna(subset=["radius_m"])), ["doc_id"])
     order = [geo.millimetres("distance_m"), "doc_id"]
-    hits = (
-        top_per_group(matches, ["search_id"], order, max(most_wanted, 1), "hit_rank")
-        .join(wanted, "search_id")
-        .where(F.col("hit_rank") <= F.col("wanted"))
-    )
+    ranked = top_per_group(close, ["search_id"], order, seen["most_wanted"], "hit_rank").alias("hit")
+    shown = (F.col("hit.search_id") == F.col("search.search_id")) & (F.col("hit_rank") <= F.col("wanted"))
     return (
-        wanted.select("search_id")
-        .join(totals, "search_id", "left")
-        .join(hits, "search_id", "left")
-        .fillna(0, subset=["hit_rank", "total_matches"])
-        .select("search_id", "hit_rank", "doc_id", "distance_m", "total_matches")
+        narrowed.alias("search")
+        .join(ranked, shown, "left")
+        .select("search.search_id", "hit_rank", "doc_id", "distance_m", "total_matches")
+        .fillna(0, subset=["hit_rank"])
     )
 
 

@@ -16,7 +16,8 @@ def build_session(
         SparkSession.builder.appName("tripwright")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
-        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording the Python call site of every column expression triples the time to build one.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
     if master:
         builder = builder.master(master)
