@@ -80,7 +80,12 @@ _ODD_POINTS = [
 ]
 _ODD_PAYLOADS = [
     *(None, "", "   ", "null", "{}", "5", '"text"', "[]", '[{"timestamp":"x"}]', "ping", "{"),
-    *('{"timestamp":"x"} tail', '{"timestamp":"x"}{}', '{"timestamp":"x"},{}', '{"timestamp":"x"}]'),
+    *(
+        '{"timestamp":"x"} tail',
+        '{"timestamp":"x"}{}',
+        '{"timestamp":"x"},{}',
+        '{"timestamp":"x"}]',
+    ),
     "{'timestamp':'x','pickup_latitude':40.5,'pickup_longitude':-73.5}",
     '{"Timestamp":"x","pickup_latitude":40.5,"pickup_longitude":-73.5}',
     ' {"timestamp":"","pickup_latitude":" 40.5 ","pickup_longitude":"-7.35e1","z":[{"a":1}]} ',
@@ -135,11 +140,16 @@ def _history(rng: random.Random) -> list[dict]:
     trips += [_trip(rng, days[3] + timedelta(minutes=5))] * 801
     # One route, driven again and again, and a twin of another that is a tenth of a millimetre off.
     route, twin = (STAND, CENTRE), ((40.7, -73.9), (40.76, -73.95))
-    trips += [_trip(rng, days[4] + timedelta(seconds=rng.randrange(4_000)), *route) for _ in range(150)]
+    trips += [
+        _trip(rng, days[4] + timedelta(seconds=rng.randrange(4_000)), *route) for _ in range(150)
+    ]
     trips += [_trip(rng, days[5] + timedelta(seconds=300 * n), *route) for n in range(5)]
     trips += [_trip(rng, days[6], (40.7 + n % 3 * 2e-9, -73.9), twin[1]) for n in range(11)]
     # Back and forth between two places, each trip starting just as the one before it ends.
-    trips += [_trip(rng, days[7] + timedelta(minutes=20 * n), *twin[:: (-1) ** n], 1_200) for n in range(40)]
+    trips += [
+        _trip(rng, days[7] + timedelta(minutes=20 * n), *twin[:: (-1) ** n], 1_200)
+        for n in range(40)
+    ]
     ids = rng.sample(range(-1_000, 3_000_000), len(trips) - 1) + [2**61]
     return [trip | {"trip_id": trip_id} for trip, trip_id in zip(trips, ids)]
 
@@ -151,7 +161,12 @@ def _lines(rng: random.Random) -> list[dict]:
     texts += [texts[0]] * 300 + [header, None, "", "\r", " ", "end of shift", "vendor_id"]
     texts += [texts[1] + ",", texts[2] + ",x,y", texts[3][:70], texts[4] + "\r", "," * 17, "," * 18]
     rng.shuffle(texts)
-    files = {"a.csv": texts[:600], "b c+d%1.csv": texts[600:850], "é.csv": texts[850:], "none.csv": []}
+    files = {
+        "a.csv": texts[:600],
+        "b c+d%1.csv": texts[600:850],
+        "é.csv": texts[850:],
+        "none.csv": [],
+    }
     return [
         {
             "file_name": name,
@@ -164,13 +179,18 @@ def _lines(rng: random.Random) -> list[dict]:
     ]
 
 
-def _messages(rng: random.Random, topics: list[str], sent: list[tuple[datetime, str]]) -> list[dict]:
+def _messages(
+    rng: random.Random, topics: list[str], sent: list[tuple[datetime, str]]
+) -> list[dict]:
     """Give payloads offsets with holes, and add retries and redeliveries."""
     sent = [*sent, *((LIVE_START, payload) for payload in _ODD_PAYLOADS)]
     sent = [(at, payload, rng.choice(topics)) for at, payload in sent]
     at, payload, topic = sent[0]
     sent += [(at + timedelta(seconds=s), payload, topic) for s in (0, 600, 1_200, 1_800.001, 2_500)]
-    sent += [(LIVE_START + timedelta(seconds=rng.randrange(30_000)), "ping", topics[0]) for _ in range(80)]
+    sent += [
+        (LIVE_START + timedelta(seconds=rng.randrange(30_000)), "ping", topics[0])
+        for _ in range(80)
+    ]
     offsets, rows = {}, []
     for at, payload, topic in sorted(sent, key=lambda message: message[0]):
         place = topic, rng.choice([0, 0, 1, 7])
@@ -189,7 +209,9 @@ def _events(rng: random.Random, quoted: bool) -> list[tuple[datetime, str]]:
             return text
 
     events = []
-    for trip in _trips(rng, 600, [LIVE_START]) + [_trip(rng, LIVE_START, STAND) for _ in range(300)]:
+    for trip in _trips(rng, 600, [LIVE_START]) + [
+        _trip(rng, LIVE_START, STAND) for _ in range(300)
+    ]:
         at = LIVE_START + timedelta(milliseconds=rng.choice([1, 1_000, 60_000]) * rng.randrange(60))
         at += timedelta(minutes=rng.choice([0, 2, 4, 57]))
         stamp = f"{at:%Y-%m-%d %H:%M:%S.%f}"[:-3]
@@ -202,7 +224,9 @@ def _events(rng: random.Random, quoted: bool) -> list[tuple[datetime, str]]:
 
 def _predictions(rng: random.Random) -> list[tuple[datetime, str]]:
     def payload() -> str:
-        (lat, lon), hour = _place(rng), rng.choice([0, 7, 23, 24, "8", 8.0, " 9 ", "None", None, 2**31])
+        (lat, lon), hour = (
+            _place(rng), rng.choice([0, 7, 23, 24, "8", 8.0, " 9 ", "None", None, 2**31])
+        )
         minutes = rng.choice([rng.uniform(2, 40), "7.5", "NaN", None])
         record = {"prediction_mins": minutes, "pick_up_hour": hour, "pickup_latitude": lat}
         return json.dumps(record | {"pickup_longitude": lon, "dropoff_latitude": 200})
@@ -213,13 +237,19 @@ def _predictions(rng: random.Random) -> list[tuple[datetime, str]]:
 def _documents(rng: random.Random, count: int) -> list[dict]:
     def somewhere(stand_share: float) -> dict | None:
         draw = rng.random()
-        place = STAND if draw < stand_share else rng.choice(_ODD_POINTS) if draw > 0.85 else _place(rng)
+        place = (
+            STAND if draw < stand_share else rng.choice(_ODD_POINTS) if draw > 0.85 else _place(rng)
+        )
         return place and {"lat": place[0], "lon": place[1]}
 
     def sometime() -> datetime | None:
-        step = rng.choice([timedelta(microseconds=999_983), timedelta(seconds=1), timedelta(minutes=30)])
+        step = rng.choice(
+            [timedelta(microseconds=999_983), timedelta(seconds=1), timedelta(minutes=30)]
+        )
         near_edges = [LIVE_START - timedelta(microseconds=1), datetime(2023, 4, 5, 18), None]
-        return rng.choice([LIVE_START + step * rng.randrange(600 if step.seconds < 60 else 20)] * 20 + near_edges)
+        return rng.choice(
+            [LIVE_START + step * rng.randrange(600 if step.seconds < 60 else 20)] * 20 + near_edges
+        )
 
     return [
         {
@@ -230,7 +260,17 @@ def _documents(rng: random.Random, count: int) -> list[dict]:
             "event_time": sometime(),
             "seat_available": rng.choice([None, -1, 0, 1, 2, 3, 4]),
             "user_name": rng.choice(
-                ["desk", " Desk ", "DESK", None, "", "  ", "Ñandú", "ñandú", *[f"u{rng.randrange(90)}"] * 4]
+                [
+                    "desk",
+                    " Desk ",
+                    "DESK",
+                    None,
+                    "",
+                    "  ",
+                    "Ñandú",
+                    "ñandú",
+                    *[f"u{rng.randrange(90)}"] * 4,
+                ]
             ),
             "predicted_timedelta": rng.choice([rng.uniform(2, 40)] * 6 + [None, NAN, -INF]),
             "at_hour": rng.choice([6, 6, 7, 0, 23, 24, -1, None]),
@@ -240,8 +280,14 @@ def _documents(rng: random.Random, count: int) -> list[dict]:
 
 
 def _writes(rng: random.Random, cars: list[dict]) -> list[dict]:
-    targets = [car["doc_id"] for car in cars if car["pick_location"] == {"lat": CENTRE[0], "lon": CENTRE[1]}]
-    targets += [cars[0]["doc_id"]] * 150 + [car["doc_id"] for car in cars[:150]] + list(range(9_000, 9_050)) * 2
+    targets = [
+        car["doc_id"]
+        for car in cars
+        if car["pick_location"] == {"lat": CENTRE[0], "lon": CENTRE[1]}
+    ]
+    targets += [cars[0]["doc_id"]] * 150 + [car["doc_id"] for car in cars[:150]] + list(
+        range(9_000, 9_050)
+    ) * 2
     sequence = rng.sample(range(-100, 5_000), len(targets))
     writes = [
         document | {"doc_id": doc_id, "write_seq": seq}
@@ -252,7 +298,10 @@ def _writes(rng: random.Random, cars: list[dict]) -> list[dict]:
 
 def _searches(rng: random.Random) -> list[dict]:
     circles = [
-        *((_place(rng), rng.choice([0.3, 1.0, 2.5]), rng.choice(["km", "miles"])) for _ in range(24)),
+        *(
+            (_place(rng), rng.choice([0.3, 1.0, 2.5]), rng.choice(["km", "miles"]))
+            for _ in range(24)
+        ),
         *((place, radius, "km") for place in _ODD_POINTS for radius in (0.0, 12.0)),
         *((STAND, radius, "m") for radius in (0.0, -0.0001, -1.0, NAN, INF, None, 1e300, 9e6)),
         (STAND, 5.0, "Miles"),
@@ -261,8 +310,12 @@ def _searches(rng: random.Random) -> list[dict]:
     return [
         {
             "search_id": search_id,
-            "index_name": rng.choice(["stream_cars", "stream_users", "predictions"] * 5 + ["other", None]),
-            "geo_field": rng.choice(["pick_location", "drop_location"] * 8 + ["Pick_location", None]),
+            "index_name": rng.choice(
+                ["stream_cars", "stream_users", "predictions"] * 5 + ["other", None]
+            ),
+            "geo_field": rng.choice(
+                ["pick_location", "drop_location"] * 8 + ["Pick_location", None]
+            ),
             "center": place and {"lat": place[0], "lon": place[1]},
             "radius": radius,
             "radius_unit": unit,
@@ -275,9 +328,18 @@ def _searches(rng: random.Random) -> list[dict]:
 def _fences() -> list[dict]:
     boxes = [
         *[(40.0, 41.0, -74.0, -73.0)] * 2,
-        *((40.74, 40.76, -73.98, -73.96), (STAND[0], 41.0, -74.0, -73.0), (40.6469, 40.647, -73.79, -73.78)),
+        *(
+            (40.74, 40.76, -73.98, -73.96),
+            (STAND[0], 41.0, -74.0, -73.0),
+            (40.6469, 40.647, -73.79, -73.78),
+        ),
         *((41.0, 40.0, -74.0, -73.0), (40.0, NAN, -74.0, -73.0), (NAN, 41.0, -74.0, -73.0)),
-        *((40.0, 41.0, None, -73.0), (-INF, INF, -INF, INF), (400.0, INF, -INF, 0.0), (-1.0, 1.0, -80.0, 1.0)),
+        *(
+            (40.0, 41.0, None, -73.0),
+            (-INF, INF, -INF, INF),
+            (400.0, INF, -INF, 0.0),
+            (-1.0, 1.0, -80.0, 1.0),
+        ),
     ]
     names = ("min_lat", "max_lat", "min_lon", "max_lon")
     return [
@@ -293,8 +355,12 @@ def tables(seed: int = 0) -> dict[str, pa.Table]:
     rows = {
         "trip_history": _history(rng),
         "trip_lines": _lines(rng),
-        "raw_messages": _messages(rng, ["cars", "users"] * 8 + ["Cars", "a-1"], _events(rng, quoted=False)),
-        "clean_messages": _messages(rng, ["stream_cars", "stream_users"] * 4 + ["other"], _events(rng, quoted=True)),
+        "raw_messages": _messages(
+            rng, ["cars", "users"] * 8 + ["Cars", "a-1"], _events(rng, quoted=False)
+        ),
+        "clean_messages": _messages(
+            rng, ["stream_cars", "stream_users"] * 4 + ["other"], _events(rng, quoted=True)
+        ),
         "prediction_messages": _messages(rng, ["predictions"] * 9 + ["other"], _predictions(rng)),
         "car_docs": cars,
         "user_docs": _documents(rng, 700),

@@ -50,16 +50,22 @@ class Facts:
         assert_same_rows(self.rows(got), self.rows(expected))
 
     def is_a_tree(self, scored: str, prediction: str, features: str = FEATURES) -> None:
-        self.none(f"SELECT {features} FROM {scored} GROUP BY ALL HAVING count(DISTINCT {prediction}) > 1")
+        self.none(
+            f"SELECT {features} FROM {scored} GROUP BY ALL HAVING count(DISTINCT {prediction}) > 1"
+        )
         assert self.value(f"SELECT count(DISTINCT {prediction}) FROM {scored}") <= 2**12
 
     def leaves_are_means(self, scored: str, prediction: str, tolerance: float) -> None:
-        self.none(f"SELECT {prediction} FROM {scored} GROUP BY ALL HAVING abs(avg(minutes) / {prediction} - 1) > {tolerance}")
+        self.none(
+            f"SELECT {prediction} FROM {scored} GROUP BY ALL HAVING abs(avg(minutes) / {prediction} - 1) > {tolerance}"
+        )
 
     def error_ratio(self, scored: str, prediction: str, training: str = "trips") -> float:
         """Return the mean absolute error over that of always predicting the training mean."""
         mean = f"(SELECT avg(minutes) FROM {training})"
-        return self.value(f"SELECT avg(abs(minutes - {prediction})) / avg(abs(minutes - {mean})) FROM {scored}")
+        return self.value(
+            f"SELECT avg(abs(minutes - {prediction})) / avg(abs(minutes - {mean})) FROM {scored}"
+        )
 
     def follows_trip_length(self) -> None:
         self.is_a_tree("result", "predicted_minutes")
@@ -92,7 +98,9 @@ def route_event_stream(result, data_dir):
         " ON (e.topic, e.msg_partition, e.msg_offset) = (r.source_topic, r.msg_partition, r.msg_offset)"
     )
     for payload, *expected in sent.fetchall():
-        assert json.loads(payload) == {k: v for k, v in zip(schemas.EVENT_FIELDS, expected) if v is not None}
+        assert json.loads(payload) == {
+            k: v for k, v in zip(schemas.EVENT_FIELDS, expected) if v is not None
+        }
 
 
 @law
@@ -137,7 +145,11 @@ def approx_active_users(result, data_dir):
 
 @law
 def approx_trip_minute_percentiles(result, data_dir):
-    hours = dict(Facts(result, data_dir).rows("SELECT pick_up_hour, list(minutes ORDER BY minutes) FROM trips GROUP BY ALL"))
+    hours = dict(
+        Facts(result, data_dir).rows(
+            "SELECT pick_up_hour, list(minutes ORDER BY minutes) FROM trips GROUP BY ALL"
+        )
+    )
     assert sorted(result["pick_up_hour"].to_pylist()) == sorted(hours)
     for row in result.to_pylist():
         minutes = hours[row["pick_up_hour"]]
@@ -176,11 +188,20 @@ def forecast_cell_demand(result, data_dir):
               ON (g.cell_lat, g.cell_lon, hour(hour_start)) = (p.cell_lat, p.cell_lon, hour(at_hour))
             GROUP BY ALL""",
     )
-    facts.none("SELECT * FROM result WHERE NOT coalesce(isfinite(forecast_pickups) AND forecast_pickups >= 0, false)")
-    assert facts.value("SELECT sum(forecast_pickups) / sum(hour_mean) FROM result") == pytest.approx(1, abs=0.2)
-    against_mean = "sum(pow(forecast_pickups - actual_pickups, 2)) / sum(pow(hour_mean - actual_pickups, 2))"
+    facts.none(
+        "SELECT * FROM result WHERE NOT coalesce(isfinite(forecast_pickups) AND forecast_pickups >= 0, false)"
+    )
+    assert (
+        facts.value("SELECT sum(forecast_pickups) / sum(hour_mean) FROM result")
+        == pytest.approx(1, abs=0.2)
+    )
+    against_mean = (
+        "sum(pow(forecast_pickups - actual_pickups, 2)) / sum(pow(hour_mean - actual_pickups, 2))"
+    )
     assert facts.value(f"SELECT {against_mean} FROM result") < 1
-    city = f"SELECT {sql.each('sum({})'.format, ['forecast_pickups', 'actual_pickups', 'hour_mean'])} FROM result GROUP BY hour_start"
+    city = (
+        f"SELECT {sql.each('sum({})'.format, ['forecast_pickups', 'actual_pickups', 'hour_mean'])} FROM result GROUP BY hour_start"
+    )
     assert facts.value(f"SELECT {against_mean} FROM ({city})") <= 1.25
 
 
@@ -191,13 +212,17 @@ def fleet_trip_chains(result, data_dir):
         "SELECT trip_id, pickup_time, dropoff_time FROM result",
         "SELECT trip_id, pickup_datetime, dropoff_datetime FROM trips",
     )
-    apart = sql.metres(*(f"a.{name}" for name in sql.DROPOFF), *(f"b.{name}" for name in sql.PICKUP))
+    apart = sql.metres(
+        *(f"a.{name}" for name in sql.DROPOFF), *(f"b.{name}" for name in sql.PICKUP)
+    )
     follows = (
         "b.pickup_datetime BETWEEN a.dropoff_datetime AND a.dropoff_datetime + INTERVAL 900 SECONDS"
         f" AND round({apart}, 3) <= 500"
     )
     facts.db.execute("CREATE TABLE legs AS SELECT * FROM result JOIN trips USING (trip_id)")
-    facts.none("SELECT previous_trip_id FROM legs WHERE previous_trip_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1")
+    facts.none(
+        "SELECT previous_trip_id FROM legs WHERE previous_trip_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"
+    )
     facts.none(
         f"""SELECT b.trip_id FROM legs b LEFT JOIN legs a ON a.trip_id = b.previous_trip_id
             WHERE NOT coalesce(CASE WHEN b.previous_trip_id IS NULL THEN b.leg = 1 AND b.chain_id = b.trip_id
@@ -213,7 +238,9 @@ def fleet_trip_chains(result, data_dir):
 @law
 def fleet_steady_state(result, data_dir):
     moves = Facts(result, data_dir).rows(f"SELECT {sql.ROUTE}, count(*) FROM trips GROUP BY ALL")
-    cells = {cell: at for at, cell in enumerate({move[n : n + 2] for move in moves for n in (0, 2)})}
+    cells = {
+        cell: at for at, cell in enumerate({move[n : n + 2] for move in moves for n in (0, 2)})
+    }
     counts = np.zeros((len(cells), len(cells)))
     for move in moves:
         counts[cells[move[:2]], cells[move[2:4]]] = move[4]
@@ -230,7 +257,10 @@ def fleet_steady_state(result, data_dir):
 
 @law
 def staging_points(result, data_dir):
-    pickups = np.array(Facts(result, data_dir).rows(f"SELECT {', '.join(sql.PICKUP)} FROM trips")) * (111.2, 84.3)
+    pickups = (
+        np.array(Facts(result, data_dir).rows(f"SELECT {', '.join(sql.PICKUP)} FROM trips"))
+        * (111.2, 84.3)
+    )
     rows = sorted(result.to_pylist(), key=lambda row: (row["lat"], row["lon"]))
     assert [row["point_no"] for row in rows] == list(range(1, 21))
     points = np.array([(row["lat"], row["lon"]) for row in rows]) * (111.2, 84.3)
@@ -257,6 +287,31 @@ def carpool_pairing(result, data_dir):
     assert_same_rows(result, chosen)
 
 
+@law
+def assign_cars_to_requests(result, data_dir):
+    facts = Facts(result, data_dir)
+    apart = sql.metres("u.pick_lat", "u.pick_lon", "c.pick_lat", "c.pick_lon")
+    facts.db.execute(
+        f"""CREATE TABLE located AS WITH {sql.DOCUMENTS} SELECT * FROM docs
+            WHERE event_time IS NOT NULL AND {sql.valid("pick_lat", "pick_lon")};
+            CREATE TABLE possible AS
+            SELECT u.doc_id AS user_doc_id, c.doc_id AS car_doc_id, {apart} AS distance_m,
+                   {sql.seconds("c.event_time", "u.event_time")} AS age_seconds
+            FROM located u JOIN located c
+              ON c.event_time BETWEEN u.event_time - INTERVAL 300 SECONDS AND u.event_time
+            WHERE u.index_name = 'stream_users' AND c.index_name = 'stream_cars'
+              AND coalesce(c.seat_available, 1) > 0 AND round(distance_m, 3) <= 16093.44;
+            CREATE TABLE sent AS SELECT * FROM result WHERE car_doc_id IS NOT NULL"""
+    )
+    facts.same(
+        "SELECT user_doc_id FROM result",
+        "SELECT doc_id FROM located WHERE index_name = 'stream_users'",
+    )
+    facts.same("FROM sent", "FROM possible SEMI JOIN sent USING (user_doc_id, car_doc_id)")
+    facts.none("SELECT car_doc_id FROM sent GROUP BY ALL HAVING count(*) > 1")
+    facts.none("FROM possible ANTI JOIN sent USING (user_doc_id) ANTI JOIN sent s USING (car_doc_id)")
+
+
 @law
 def shared_ride_routes(result, data_dir):
     facts = Facts(result, data_dir)
@@ -280,7 +335,9 @@ def shared_ride_routes(result, data_dir):
     )
     facts.none("SELECT ride_id FROM served GROUP BY ALL HAVING count(DISTINCT car_doc_id) > 1")
     # Nobody goes without while a free car with a seat is within the last search's reach.
-    apart = sql.metres(*(f"{side}.pick_location.{axis}" for side in "uc" for axis in ("lat", "lon")))
+    apart = sql.metres(
+        *(f"{side}.pick_location.{axis}" for side in "uc" for axis in ("lat", "lon"))
+    )
     facts.none(
         f"""SELECT u.doc_id FROM (SELECT * FROM user_docs SEMI JOIN (FROM result WHERE status = 'no_car') USING (doc_id)) u
             JOIN (SELECT * FROM car_docs WHERE doc_id NOT IN (SELECT car_doc_id FROM served)) c
@@ -296,7 +353,10 @@ def shared_ride_routes(result, data_dir):
 @law
 def predict_trip_history(result, data_dir):
     facts = Facts(result, data_dir)
-    facts.same("SELECT * EXCLUDE (prediction_mins) FROM result", f"SELECT trip_id, {FEATURES}, minutes FROM trips")
+    facts.same(
+        "SELECT * EXCLUDE (prediction_mins) FROM result",
+        f"SELECT trip_id, {FEATURES}, minutes FROM trips",
+    )
     scored = "(SELECT *, time_delta AS minutes FROM result)"
     facts.is_a_tree(scored, "prediction_mins")
     facts.leaves_are_means(scored, "prediction_mins", 1e-5)
@@ -377,13 +437,17 @@ def stream_prediction_error(result, data_dir):
             FROM trips GROUP BY ALL""",
     )
     facts.none("SELECT * FROM result WHERE abs(model_bias) > model_mae + 1e-9")
-    assert facts.value("SELECT sum(trips * model_mae) / sum(trips * baseline_mae) FROM result") <= 0.85
+    assert facts.value(
+        "SELECT sum(trips * model_mae) / sum(trips * baseline_mae) FROM result"
+    ) <= 0.85
 
 
 @law
 def trip_time_tree_rules(result, data_dir):
     facts = Facts(result, data_dir)
-    features = dict(zip(("hour", "pick_lon", "pick_lat", "drop_lon", "drop_lat"), FEATURES.split(", ")))
+    features = dict(
+        zip(("hour", "pick_lon", "pick_lat", "drop_lon", "drop_lat"), FEATURES.split(", "))
+    )
     fits = " AND ".join(
         f"{value} > coalesce({name}_low, '-inf') AND {value} <= coalesce({name}_high, 'inf')"
         for name, value in features.items()
@@ -400,7 +464,9 @@ def trip_time_tree_rules(result, data_dir):
         lows, highs = (result[f"{name}_{side}"].to_pylist() for side in ("low", "high"))
         steps = {bound: at for at, bound in enumerate(sorted({*lows, *highs} - {None}), start=1)}
         assert len(steps) <= 24
-        volumes *= [steps.get(high, len(steps) + 1) - steps.get(low, 0) for low, high in zip(lows, highs)]
+        volumes *= [
+            steps.get(high, len(steps) + 1) - steps.get(low, 0) for low, high in zip(lows, highs)
+        ]
         whole *= len(steps) + 1
     assert volumes.sum() == whole and result.num_rows <= 2**12
     assert facts.error_ratio("scored", "predicted_minutes") <= 0.55
@@ -413,12 +479,17 @@ def tune_tree_depth(result, data_dir):
         "SELECT DISTINCT trips, baseline_mae FROM result",
         "SELECT count(*), avg(abs(minutes - (SELECT avg(minutes) FROM trips))) FROM trips",
     )
-    facts.same("SELECT max_depth, max_bins FROM result", "SELECT * FROM range(4, 17, 4) d, range(25, 51, 25) b")
+    facts.same(
+        "SELECT max_depth, max_bins FROM result",
+        "SELECT * FROM range(4, 17, 4) d, range(25, 51, 25) b",
+    )
     facts.same(
         "SELECT max_depth, max_bins FROM result WHERE is_best",
         "SELECT max_depth, max_bins FROM result ORDER BY test_r2 DESC, max_depth, max_bins LIMIT 1",
     )
-    facts.none("SELECT * FROM result QUALIFY train_r2 < lag(train_r2) OVER (PARTITION BY max_bins ORDER BY max_depth)")
+    facts.none(
+        "SELECT * FROM result QUALIFY train_r2 < lag(train_r2) OVER (PARTITION BY max_bins ORDER BY max_depth)"
+    )
     assert facts.value("SELECT min(test_mae / baseline_mae) FROM result") <= 0.85
 
 
@@ -426,7 +497,10 @@ def tune_tree_depth(result, data_dir):
 def compare_trip_time_models(result, data_dir):
     facts = Facts(result, data_dir)
     past = f"(SELECT * FROM trips WHERE pickup_datetime < {CUTOFF})"
-    facts.same("SELECT trip_id, minutes FROM result", f"SELECT trip_id, minutes FROM trips WHERE pickup_datetime >= {CUTOFF}")
+    facts.same(
+        "SELECT trip_id, minutes FROM result",
+        f"SELECT trip_id, minutes FROM trips WHERE pickup_datetime >= {CUTOFF}",
+    )
     scored = "(SELECT * FROM result JOIN trips USING (trip_id, minutes))"
     facts.is_a_tree(scored, "tree_minutes")
     for name in ("tree", "forest", "boosted"):
@@ -435,7 +509,9 @@ def compare_trip_time_models(result, data_dir):
     held_out = np.array(facts.rows(f"SELECT {FEATURES}, linear_minutes FROM {scored}"))
     mean = training.mean(axis=0)
     slopes = np.linalg.lstsq((training - mean)[:, :-1], (training - mean)[:, -1])[0]
-    np.testing.assert_allclose(held_out[:, -1], (held_out - mean)[:, :-1] @ slopes + mean[-1], atol=1e-6)
+    np.testing.assert_allclose(
+        held_out[:, -1], (held_out - mean)[:, :-1] @ slopes + mean[-1], atol=1e-6
+    )
 
 
 @law
@@ -453,22 +529,58 @@ def trip_time_backtest(result, data_dir):
         " ON pickup_datetime >= week_start AND pickup_datetime < week_start + 7",
     )
     for (week,) in facts.rows("SELECT week_start FROM weeks"):
-        facts.is_a_tree(f"(SELECT * FROM result JOIN trips USING (trip_id) WHERE week_start = '{week}')", "predicted_minutes")
+        facts.is_a_tree(
+            f"(SELECT * FROM result JOIN trips USING (trip_id) WHERE week_start = '{week}')",
+            "predicted_minutes",
+        )
     scored = "result JOIN weeks USING (week_start)"
-    facts.none(f"SELECT * FROM {scored} WHERE predicted_minutes NOT BETWEEN low - 1e-9 AND high + 1e-9")
-    assert facts.value(f"SELECT avg(abs(minutes - predicted_minutes)) / avg(abs(minutes - mean)) FROM {scored}") <= 0.85
+    facts.none(
+        f"SELECT * FROM {scored} WHERE predicted_minutes NOT BETWEEN low - 1e-9 AND high + 1e-9"
+    )
+    assert facts.value(
+        f"SELECT avg(abs(minutes - predicted_minutes)) / avg(abs(minutes - mean)) FROM {scored}"
+    ) <= 0.85
+
+
+@law
+def trip_time_error_breakdown(result, data_dir):
+    facts = Facts(result, data_dir)
+    facts.same(
+        "SELECT pick_up_hour, km_band, trips, mean_minutes FROM result",
+        f"""SELECT pick_up_hour, km_band, count(*), avg(minutes)
+            FROM (SELECT *, floor({TRIP_LENGTH} / 1000)::INTEGER AS km_band FROM trips)
+            WHERE pickup_datetime >= {CUTOFF}
+            GROUP BY GROUPING SETS ((pick_up_hour), (km_band), ())""",
+    )
+    facts.none("SELECT * FROM result WHERE abs(bias) > mae + 1e-9")
+    views = facts.rows(
+        "SELECT sum(trips * mae) / sum(trips) FROM result"
+        " GROUP BY pick_up_hour IS NULL, km_band IS NULL"
+    )
+    assert views == [pytest.approx(views[0])] * 3
+    baseline = "avg(abs(minutes - (SELECT avg(minutes) FROM trips)))"
+    assert views[0][0] <= 0.85 * facts.value(f"SELECT {baseline} FROM trips")
 
 
 @law
 def trip_time_intervals(result, data_dir):
     facts = Facts(result, data_dir)
-    facts.same("SELECT trip_id, minutes FROM result", f"SELECT trip_id, minutes FROM trips WHERE pickup_datetime >= {CUTOFF}")
-    facts.none("SELECT * FROM result WHERE NOT coalesce(0 <= low_minutes AND low_minutes <= high_minutes, false)")
+    facts.same(
+        "SELECT trip_id, minutes FROM result",
+        f"SELECT trip_id, minutes FROM trips WHERE pickup_datetime >= {CUTOFF}",
+    )
+    facts.none(
+        "SELECT * FROM result WHERE NOT coalesce(0 <= low_minutes AND low_minutes <= high_minutes, false)"
+    )
     facts.none(
         f"SELECT {FEATURES} FROM result JOIN trips USING (trip_id) GROUP BY ALL"
         " HAVING count(DISTINCT (low_minutes, high_minutes)) > 1"
     )
-    held = facts.value("SELECT avg((minutes BETWEEN low_minutes AND high_minutes)::INTEGER) FROM result")
+    held = facts.value(
+        "SELECT avg((minutes BETWEEN low_minutes AND high_minutes)::INTEGER) FROM result"
+    )
     assert abs(held - 0.8) <= 0.05 + 1.5 / math.sqrt(result.num_rows)
-    spread = f"SELECT quantile_cont(minutes, 0.9) - quantile_cont(minutes, 0.1) FROM trips WHERE pickup_datetime < {CUTOFF}"
+    spread = (
+        f"SELECT quantile_cont(minutes, 0.9) - quantile_cont(minutes, 0.1) FROM trips WHERE pickup_datetime < {CUTOFF}"
+    )
     assert facts.value("SELECT avg(high_minutes - low_minutes) FROM result") < facts.value(spread)

@@ -12,7 +12,7 @@ from tests.compare import as_rows
 from tripwright import schemas
 from tripwright.functions.geo import Box
 from tripwright.operators import cleaning, documents, lines, messages
-from tripwright.operators.hints import small_table
+from tripwright.scratch import small_table
 from tripwright.sources.topics import from_kafka_records, to_kafka_records
 
 TRIP = dict.fromkeys(schemas.TRIP_COLUMNS) | {
@@ -24,7 +24,9 @@ TRIP = dict.fromkeys(schemas.TRIP_COLUMNS) | {
     "dropoff_longitude": "-73.8",
     "dropoff_latitude": "40.8",
 }
-EVENT = {name: TRIP[name] for name in schemas.COORDINATES} | {"timestamp": "t", "trip_distance": 1.5}
+EVENT = (
+    {name: TRIP[name] for name in schemas.COORDINATES} | {"timestamp": "t", "trip_distance": 1.5}
+)
 
 
 def history(spark, changes):
@@ -33,7 +35,10 @@ def history(spark, changes):
 
 
 def topic(spark, payloads, name="cars"):
-    rows = [(name, 0, offset, datetime(2023, 4, 3), payload, None) for offset, payload in enumerate(payloads)]
+    rows = [
+        (name, 0, offset, datetime(2023, 4, 3), payload, None)
+        for offset, payload in enumerate(payloads)
+    ]
     return small_table(spark, rows, schemas.MESSAGE.toDDL())
 
 
@@ -44,8 +49,14 @@ def test_trip_rules(spark):
             "plain": {},
             "copy": {},
             "61 seconds": {"dropoff_datetime": "2023-03-01 10:01:01"},
-            "midnight": {"pickup_datetime": "2023-03-01 23:55:00", "dropoff_datetime": "2023-03-02 00:05:00"},
-            "clock change": {"pickup_datetime": "2023-03-12 01:55:00", "dropoff_datetime": "2023-03-12 03:05:00"},
+            "midnight": {
+                "pickup_datetime": "2023-03-01 23:55:00",
+                "dropoff_datetime": "2023-03-02 00:05:00",
+            },
+            "clock change": {
+                "pickup_datetime": "2023-03-12 01:55:00",
+                "dropoff_datetime": "2023-03-12 03:05:00",
+            },
             "no passengers": {"passenger_count": None},
             "zero passengers": {"passenger_count": "0"},
             "60 seconds": {"dropoff_datetime": "2023-03-01 10:01:00"},
@@ -56,7 +67,9 @@ def test_trip_rules(spark):
             "blank": dict.fromkeys(TRIP),
         },
     )
-    kept = cleaning.prepare_training_set(raw).select("trip_id", "pick_up_hour", "passenger_count", "time_delta")
+    kept = cleaning.prepare_training_set(raw).select(
+        "trip_id", "pick_up_hour", "passenger_count", "time_delta"
+    )
     assert as_rows(kept) == [
         ("plain", 10, 2, 10.0),
         ("copy", 10, 2, 10.0),
@@ -78,7 +91,9 @@ def test_columns_are_taken_by_position_and_the_fence_can_move(spark):
 def test_every_message_is_either_cleaned_or_rejected(spark):
     reasons = {
         json.dumps(EVENT): None,
-        json.dumps(EVENT | {"dropoff_latitude": 0, "dropoff_longitude": None, "trip_distance": "None"}): None,
+        json.dumps(
+            EVENT | {"dropoff_latitude": 0, "dropoff_longitude": None, "trip_distance": "None"}
+        ): None,
         json.dumps(EVENT | {"timestamp": None}): "no_timestamp",
         json.dumps(EVENT | {"pickup_latitude": "NaN"}): "no_pickup",
         json.dumps(EVENT | {"pickup_latitude": 41}): "outside_area",
@@ -88,12 +103,31 @@ def test_every_message_is_either_cleaned_or_rejected(spark):
         None: "empty",
     }
     raw = topic(spark, reasons)
-    assert as_rows(cleaning.clean_events(raw).select("msg_offset", "trip_distance")) == [(0, 1.5), (1, None)]
+    assert as_rows(cleaning.clean_events(raw).select("msg_offset", "trip_distance")) == [
+        (0, 1.5),
+        (1, None),
+    ]
     rejected = dict(as_rows(cleaning.rejected_events(raw).select("payload", "reason")))
     assert rejected == {payload: reason for payload, reason in reasons.items() if reason}
 
 
-_PIECES = ['{"a":', "{", "}", "[", "]", ",", '"a"', '"b":', "1", "null", " ", '"x\\"y"', "{}", "'a'", '"']
+_PIECES = [
+    '{"a":',
+    "{",
+    "}",
+    "[",
+    "]",
+    ",",
+    '"a"',
+    '"b":',
+    "1",
+    "null",
+    " ",
+    '"x\\"y"',
+    "{}",
+    "'a'",
+    '"',
+]
 
 
 @settings(max_examples=3, deadline=None, database=None, derandomize=True)
@@ -107,7 +141,9 @@ def test_only_whole_json_objects_are_decoded(spark, rng):
 
     payloads = {"".join(rng.choices(_PIECES, k=rng.randint(1, 6))) for _ in range(5_000)}
     decoded = messages.decode_messages(topic(spark, payloads), ["a"]).select("payload", "malformed")
-    assert [payload for payload, malformed in as_rows(decoded) if malformed == is_object(payload)] == []
+    assert [
+        payload for payload, malformed in as_rows(decoded) if malformed == is_object(payload)
+    ] == []
 
 
 def test_verbatim_fields_keep_the_spelling_of_numbers(spark):
@@ -119,7 +155,9 @@ def test_verbatim_fields_keep_the_spelling_of_numbers(spark):
 def test_nulls_are_encoded_only_on_request(spark):
     rows = small_table(spark, [(1, None)], "a int, b string")
     assert messages.encode_messages(rows, "ab").first().payload == '{"a":1}'
-    assert messages.encode_messages(rows, "ab", keep_nulls=True).first().payload == '{"a":1,"b":null}'
+    assert (
+        messages.encode_messages(rows, "ab", keep_nulls=True).first().payload == '{"a":1,"b":null}'
+    )
 
 
 def test_events_are_stamped_with_the_present_time_by_default(spark):
@@ -135,7 +173,9 @@ def test_merging_and_routing(spark):
 
 def test_a_message_name_leads_back_to_its_position(spark):
     named = documents.assign_document_ids(topic(spark, ["x"], "a-1-b"))
-    assert as_rows(named.select("doc_id", *messages.position_of("doc_id"))) == [("a-1-b-0-0", "a-1-b", 0, 0)]
+    assert as_rows(named.select("doc_id", *messages.position_of("doc_id"))) == [
+        ("a-1-b-0-0", "a-1-b", 0, 0)
+    ]
 
 
 def test_a_line_name_leads_back_to_its_file_and_number(spark):
@@ -144,17 +184,30 @@ def test_a_line_name_leads_back_to_its_file_and_number(spark):
 
 
 def test_messages_keep_their_origin_through_kafka_records(spark):
-    outgoing = small_table(spark, [("cars", "é", "a.csv:2")], "topic string, payload string, origin string")
+    outgoing = small_table(
+        spark, [("cars", "é", "a.csv:2")], "topic string, payload string, origin string"
+    )
     records = to_kafka_records(outgoing)
     assert "key" not in records.columns
     delivered = records.selectExpr(
-        "topic", "binary(value) AS value", "headers", "3 AS partition", "9L AS offset", "timestamp_seconds(60) AS timestamp"
+        "topic",
+        "binary(value) AS value",
+        "headers",
+        "3 AS partition",
+        "9L AS offset",
+        "timestamp_seconds(60) AS timestamp",
     )
-    assert as_rows(from_kafka_records(delivered)) == [("cars", 3, 9, datetime(1970, 1, 1, 0, 1), "é", "a.csv:2")]
+    assert as_rows(from_kafka_records(delivered)) == [
+        ("cars", 3, 9, datetime(1970, 1, 1, 0, 1), "é", "a.csv:2")
+    ]
 
 
 def test_documents_take_their_declared_types(spark):
-    loose = small_table(spark, [("2.5", "2023-04-03 06:00:00.000", "kept")], "trip_distance string, event_time string, extra string")
+    loose = small_table(
+        spark,
+        [("2.5", "2023-04-03 06:00:00.000", "kept")],
+        "trip_distance string, event_time string, extra string",
+    )
     row = documents.conform_documents(loose, schemas.DECLARED_FIELDS[schemas.CAR_INDEX]).first()
     assert (row.trip_distance, row.event_time, row.extra) == (2.5, datetime(2023, 4, 3, 6), "kept")
     assert row.seat_available is None and row.pick_location is None

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import as_rows
 from tripwright.functions import clock, geo, geohash, parsing
-from tripwright.operators.hints import small_table
+from tripwright.scratch import small_table
 
 
 def apply(spark, function, values, data_type="string"):
@@ -19,8 +19,30 @@ def apply(spark, function, values, data_type="string"):
 
 
 def test_numbers_are_plain_finite_decimals(spark):
-    good = {"1": 1.0, " -2.50 ": -2.5, "+.5": 0.5, "5.": 5.0, "1E3": 1000.0, "40.646912999999998": 40.646913}
-    bad = [None, "", "None", "NaN", "Infinity", "inf", "1e999", "1f", "1d", "0x1p3", "1 2", ".", "1e", "١"]
+    good = {
+        "1": 1.0,
+        " -2.50 ": -2.5,
+        "+.5": 0.5,
+        "5.": 5.0,
+        "1E3": 1000.0,
+        "40.646912999999998": 40.646913,
+    }
+    bad = [
+        None,
+        "",
+        "None",
+        "NaN",
+        "Infinity",
+        "inf",
+        "1e999",
+        "1f",
+        "1d",
+        "0x1p3",
+        "1 2",
+        ".",
+        "1e",
+        "١",
+    ]
     assert apply(spark, parsing.number, [*good, *bad]) == [*good.values(), *[None] * len(bad)]
 
 
@@ -30,10 +52,23 @@ def test_whole_numbers_fit_32_bits(spark):
 
 
 def test_times_must_be_exact_and_real(spark):
-    bad = ["2023-02-29 00:00:00", "2023-03-01", "2023-03-01 24:00:00", "0000-01-01 00:00:00", "2023-03-01 00:00:00\n"]
-    assert apply(spark, parsing.trip_time, ["2023-03-12 02:30:00", *bad]) == [datetime(2023, 3, 12, 2, 30), *[None] * 5]
+    bad = [
+        "2023-02-29 00:00:00",
+        "2023-03-01",
+        "2023-03-01 24:00:00",
+        "0000-01-01 00:00:00",
+        "2023-03-01 00:00:00\n",
+    ]
+    assert apply(spark, parsing.trip_time, ["2023-03-12 02:30:00", *bad]) == [
+        datetime(2023, 3, 12, 2, 30),
+        *[None] * 5,
+    ]
     stamps = ["2024-02-29 23:59:59.999", "2024-02-29 23:59:59", "2024-02-29 23:59:59.9990"]
-    assert apply(spark, parsing.event_time, stamps) == [datetime(2024, 2, 29, 23, 59, 59, 999_000), None, None]
+    assert apply(spark, parsing.event_time, stamps) == [
+        datetime(2024, 2, 29, 23, 59, 59, 999_000),
+        None,
+        None,
+    ]
 
 
 def test_slots_ignore_daylight_saving_and_go_down_before_1970(spark):
@@ -43,8 +78,15 @@ def test_slots_ignore_daylight_saving_and_go_down_before_1970(spark):
 
 
 def test_microseconds_survive_the_way_there_and_back(spark):
-    times = [datetime(1, 1, 1), datetime(2023, 11, 5, 1, 30, 0, 1), datetime(9999, 12, 31, 23, 59, 59, 999_999)]
-    assert apply(spark, lambda time: clock.from_micros(clock.to_micros(time)), times, "timestamp_ntz") == times
+    times = [
+        datetime(1, 1, 1),
+        datetime(2023, 11, 5, 1, 30, 0, 1),
+        datetime(9999, 12, 31, 23, 59, 59, 999_999),
+    ]
+    assert (
+        apply(spark, lambda time: clock.from_micros(clock.to_micros(time)), times, "timestamp_ntz")
+        == times
+    )
 
 
 def test_milliseconds_are_cut_off(spark):
@@ -54,7 +96,12 @@ def test_milliseconds_are_cut_off(spark):
 
 
 def test_distances(spark):
-    pairs = [(0.0, 0.0, 0.0, 1.0), (0.0, 179.5, 0.0, -179.5), (12.3, 45.6, -12.3, -134.4), (None, 0.0, 0.0, 0.0)]
+    pairs = [
+        (0.0, 0.0, 0.0, 1.0),
+        (0.0, 179.5, 0.0, -179.5),
+        (12.3, 45.6, -12.3, -134.4),
+        (None, 0.0, 0.0, 0.0),
+    ]
     rows = small_table(spark, pairs, "a double, b double, c double, d double")
     *metres, missing = (row[0] for row in as_rows(rows.select(geo.distance_m(*"abcd"))))
     assert metres == pytest.approx([geo.METRES_PER_DEGREE] * 2 + [math.pi * geo.EARTH_RADIUS_M])
@@ -70,6 +117,8 @@ def test_unknown_units_are_refused():
 def test_geohashes(spark):
     places = [(57.64911, 10.40744), (0.0, 0.0), (-5e-324, -5e-324), (90.0, 180.0), (-90.0, -180.0)]
     row, column = geohash.tile_position(F.col("lat"), F.col("lon"), 7)
-    tiles = small_table(spark, places, "lat double, lon double").select(row.alias("y"), column.alias("x"))
+    tiles = small_table(spark, places, "lat double, lon double").select(
+        row.alias("y"), column.alias("x")
+    )
     names = [name for (name,) in as_rows(tiles.select(geohash.tile_name("y", "x", 7)))]
     assert names == ["u4pruyd", "s000000", "7zzzzzz", "zzzzzzz", "0000000"]

@@ -6,15 +6,17 @@ import math
 import random
 import statistics
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import as_rows, assert_same_rows
+from tests import awkward, laws
+from tests.compare import as_rows, assert_matches_sql, assert_same_rows
 from tripwright.functions.geo import EARTH_RADIUS_M
 from tripwright.operators import graphs, matching, ordered, proximity
-from tripwright.operators.hints import small_table
 from tripwright.operators.tiles import Reach, Tiling
-from tripwright.scratch import materialize
+from tripwright.plans import fleet, fleet_sql
+from tripwright.scratch import materialize, small_table
 
 SECOND = 1_000_000
 SPOTS = [(40.7, -73.9), (89.9995, 0.0), (-89.9999, 100.0), (0.0, 179.9999), (60.0, -179.9995)]
@@ -22,7 +24,10 @@ SPOTS = [(40.7, -73.9), (89.9995, 0.0), (-89.9999, 100.0), (0.0, 179.9999), (60.
 
 def metres(a, b) -> float:
     (lat1, lon1), (lat2, lon2) = (map(math.radians, place) for place in (a, b))
-    h = math.sin((lat2 - lat1) / 2) ** 2 + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    h = (
+        math.sin((lat2 - lat1) / 2) ** 2
+        + math.cos(lat1) * math.cos(lat2) * math.sin((lon2 - lon1) / 2) ** 2
+    )
     return 2 * EARTH_RADIUS_M * math.asin(math.sqrt(h))
 
 
@@ -38,12 +43,19 @@ def scatter(seed: int, count: int) -> list[tuple]:
         return max(min(lat + rng.gauss(0, 0.002), 90.0), -90.0), (lon + 180) % 360 - 180
 
     ids = rng.sample(range(-count, 10 * count), count)
-    return [(n, rng.choice([0, rng.randrange(-20, 20) * 5 * SECOND]), place(), rng.randint(1, 3)) for n in ids]
+    return [
+        (n, rng.choice([0, rng.randrange(-20, 20) * 5 * SECOND]), place(), rng.randint(1, 3))
+        for n in ids
+    ]
 
 
 def frame(spark, rows):
     nested = [(n, at, {"lat": lat, "lon": lon}, size) for n, at, (lat, lon), size in rows]
-    return materialize(small_table(spark, nested, "id long, at long, place struct<lat: double, lon: double>, size int"))
+    return materialize(
+        small_table(
+            spark, nested, "id long, at long, place struct<lat: double, lon: double>, size int"
+        )
+    )
 
 
 def in_reach(query, targets, reach):
@@ -56,17 +68,31 @@ def in_reach(query, targets, reach):
 def test_top_per_group(spark, size):
     rows = spark.range(4_000).select((F.col("id") % 3 == 0).alias("group"), "id")
     top = ordered.top_per_group(rows, ["group"], [F.desc("id")], size, "rank")
-    groups = {flag: [n for n in range(3_999, -1, -1) if (n % 3 == 0) == flag][:size] for flag in (True, False)}
-    assert_same_rows(top, [(flag, n, rank) for flag, ids in groups.items() for rank, n in enumerate(ids, 1)])
+    groups = {
+        flag: [n for n in range(3_999, -1, -1) if (n % 3 == 0) == flag][:size]
+        for flag in (True, False)
+    }
+    assert_same_rows(
+        top, [(flag, n, rank) for flag, ids in groups.items() for rank, n in enumerate(ids, 1)]
+    )
 
 
 def test_running_values_cross_blocks(spark):
     rng = random.Random(1)
-    rows = [(rng.choice("aab"), n, rng.choice([None, rng.randrange(99)])) for n in rng.sample(range(-200, 200), 150)]
+    rows = [
+        (rng.choice("aab"), n, rng.choice([None, rng.randrange(99)]))
+        for n in rng.sample(range(-200, 200), 150)
+    ]
     df = small_table(spark, rows, "key string, at long, value long")
-    running = ordered.with_earlier(df, "best", F.max, F.col("value"), keys=["key"], position=F.col("at"), block_width=7)
-    earlier = [[v for k, n, v in rows if k == key and n < at and v is not None] for key, at, _ in rows]
-    assert_same_rows(running, [(*row, max(values, default=None)) for row, values in zip(rows, earlier)])
+    running = ordered.with_earlier(
+        df, "best", F.max, F.col("value"), keys=["key"], position=F.col("at"), block_width=7
+    )
+    earlier = [
+        [v for k, n, v in rows if k == key and n < at and v is not None] for key, at, _ in rows
+    ]
+    assert_same_rows(
+        running, [(*row, max(values, default=None)) for row, values in zip(rows, earlier)]
+    )
 
 
 def test_row_index_with_far_apart_ids(spark):
@@ -78,8 +104,13 @@ def test_row_index_with_far_apart_ids(spark):
 
 def test_exact_median(spark):
     rng = random.Random(2)
-    groups = {size: [rng.choice([0.0, 7.0, 7.0001, rng.gauss(0, 1e3)]) for _ in range(size)] for size in range(1, 40)}
-    df = small_table(spark, [(key, v) for key, values in groups.items() for v in values], "key int, value double")
+    groups = {
+        size: [rng.choice([0.0, 7.0, 7.0001, rng.gauss(0, 1e3)]) for _ in range(size)]
+        for size in range(1, 40)
+    }
+    df = small_table(
+        spark, [(key, v) for key, values in groups.items() for v in values], "key int, value double"
+    )
     expected = [(key, key, statistics.median(values)) for key, values in groups.items()]
     assert_same_rows(ordered.exact_median(df, ["key"], "value"), expected)
 
@@ -98,24 +129,34 @@ def test_neighbours_are_counted_and_ranked_exactly(spark, monkeypatch):
     monkeypatch.setattr(proximity, "_BLOCK_SIDE", 32)
     monkeypatch.setattr(proximity, "_RANKED_PER_TILE", 4)
     reach, queries, targets = Reach.of(30, 10, place=300), scatter(4, 400), scatter(5, 700)
-    neighbours, asking = proximity.Neighbours(frame(spark, targets), reach), frame(spark, queries).drop("size")
+    neighbours, asking = (
+        proximity.Neighbours(frame(spark, targets), reach), frame(spark, queries).drop("size")
+    )
     hits = {query[0]: in_reach(query, targets, reach) for query in queries}
 
     counts = neighbours.around(asking, lowest=1).groupBy("id").agg(F.sum("neighbours"))
     assert_same_rows(counts, [(n, len(found)) for n, found in hits.items() if found])
     nearest = neighbours.nearest(asking, 3).select("id", "hit_rank", "other_id")
-    assert_same_rows(nearest, [(n, rank, hit[1]) for n in hits for rank, hit in enumerate(hits[n][:3], 1)])
+    assert_same_rows(
+        nearest, [(n, rank, hit[1]) for n in hits for rank, hit in enumerate(hits[n][:3], 1)]
+    )
 
 
 def test_matching_leaves_no_free_pair_in_oversized_tiles(spark, monkeypatch):
     monkeypatch.setattr(matching, "_COPIES_PER_PASS", 10)
     reach, needs, offers = Reach.of(30, 0, place=150), scatter(6, 400), scatter(7, 400)
-    pairs = as_rows(matching.match_nearby(frame(spark, needs), frame(spark, offers), reach, block_side=64))
+    pairs = as_rows(
+        matching.match_nearby(frame(spark, needs), frame(spark, offers), reach, block_side=64)
+    )
     matched = dict(pairs)
     assert len(pairs) == len(matched) == len(set(matched.values()))
     for need in needs:
-        fitting = {n for _, n in in_reach(need, [offer for offer in offers if offer[3] >= need[3]], reach)}
-        assert matched[need[0]] in fitting if need[0] in matched else fitting <= set(matched.values())
+        fitting = {
+            n for _, n in in_reach(need, [offer for offer in offers if offer[3] >= need[3]], reach)
+        }
+        assert (
+            matched[need[0]] in fitting if need[0] in matched else fitting <= set(matched.values())
+        )
 
 
 def test_best_first_matching_is_the_same_when_split_over_tasks(spark):
@@ -127,14 +168,18 @@ def test_best_first_matching_is_the_same_when_split_over_tasks(spark):
         if not {low, high} & taken:
             taken |= {low, high}
             expected.append((low, high))
-    df = small_table(spark, pairs, "cost double, low long, high long, low_area long, high_area long")
+    df = small_table(
+        spark, pairs, "cost double, low long, high long, low_area long, high_area long"
+    )
     assert_same_rows(matching.match_best_first(df, pairs_per_task=60), expected)
 
 
 def test_components_of_long_shuffled_chains(spark):
     nodes = random.Random(9).sample(range(1_000), 400)
     chains = [nodes[:300], nodes[300:398], nodes[398:]]
-    links = small_table(spark, [link for chain in chains for link in zip(chain, chain[1:])], "a int, b int")
+    links = small_table(
+        spark, [link for chain in chains for link in zip(chain, chain[1:])], "a int, b int"
+    )
     expected = [(node, min(chain)) for chain in chains for node in chain if node != min(chain)]
     assert_same_rows(graphs.connected_components(links), expected)
 
@@ -144,3 +189,25 @@ def test_shortest_paths_prefer_many_cheap_links(spark):
     df = small_table(spark, links, "source int, target int, cost double")
     costs = graphs.shortest_paths(df, small_table(spark, [(0,)], "node int"))
     assert_same_rows(costs, [(n, float(n)) for n in range(5)])
+
+
+def test_carpooling_in_a_crowd_of_different_routes(spark, tmp_path, awkward_tables):
+    """Hundreds of trips leave one stand at one moment, for goals a few metres apart."""
+    rng = random.Random(10)
+    crowd = [
+        {
+            "trip_id": trip_id,
+            "pickup_datetime": "2023-03-14 08:00:00",
+            "dropoff_datetime": "2023-03-14 08:30:00",
+            "pickup_latitude": "40.6",
+            "pickup_longitude": "-73.8",
+            "dropoff_latitude": f"{rng.gauss(40.75, 0.001):.5f}",
+            "dropoff_longitude": f"{rng.gauss(-73.98, 0.001):.5f}",
+        }
+        for trip_id in rng.sample(range(10_000), 500)
+    ]
+    history = pa.Table.from_pylist(crowd, awkward_tables["trip_history"].schema)
+    data_dir = awkward.write(tmp_path, {"trip_history": history})
+    laws.carpool_pairing(fleet.carpool_pairing(spark, data_dir).toArrow(), data_dir)
+    partners = fleet.carpool_partners(spark, data_dir)
+    assert_matches_sql(partners, fleet_sql.CARPOOL_PARTNERS, data_dir)

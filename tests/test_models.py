@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.compare import as_rows, assert_same_rows
 from tripwright.models import dispatch, evaluation, staging, tree, trip_time
 from tripwright.operators import fleet
-from tripwright.operators.hints import small_table
+from tripwright.scratch import small_table
 from tripwright.sources.dataset import Dataset
 
 _POINT = "struct<lat: double, lon: double>"
@@ -31,7 +31,9 @@ def model(trips):
 def test_the_split_is_the_same_in_any_layout(trips):
     train, test = trip_time.split_train_test(trips, ["trip_id"])
     shuffled = trip_time.with_split(trips.repartition(7), ["trip_id"])
-    assert_same_rows(shuffled.where("split = 'train'").select("trip_id"), as_rows(train.select("trip_id")))
+    assert_same_rows(
+        shuffled.where("split = 'train'").select("trip_id"), as_rows(train.select("trip_id"))
+    )
     assert train.count() + test.count() == trips.count()
 
 
@@ -46,17 +48,28 @@ def test_a_reloaded_model_predicts_as_the_original(spark, tmp_path, trips, model
     model.write().save(str(tmp_path / "model"))
     reloaded = trip_time.load_model(spark, str(tmp_path / "model"))
     assert reloaded.stages[-1].depth <= trip_time.MAX_DEPTH
-    assert_same_rows(trip_time.score_trips(reloaded, trips), as_rows(trip_time.score_trips(model, trips)))
+    assert_same_rows(
+        trip_time.score_trips(reloaded, trips), as_rows(trip_time.score_trips(model, trips))
+    )
 
 
 def test_an_own_bare_model_can_stand_in(spark, tmp_path, trips):
     LinearRegression().fit(trip_time.assemble_features(trips)).write().save(str(tmp_path / "own"))
-    requests = trips.limit(2).unionByName(trips.limit(1).drop("pick_up_hour"), allowMissingColumns=True)
-    assert trip_time.predict_requests(trip_time.load_model(spark, str(tmp_path / "own")), requests).count() == 2
+    requests = trips.limit(2).unionByName(
+        trips.limit(1).drop("pick_up_hour"), allowMissingColumns=True
+    )
+    assert (
+        trip_time.predict_requests(
+            trip_time.load_model(spark, str(tmp_path / "own")), requests
+        ).count()
+        == 2
+    )
 
 
 def test_an_own_model_joins_the_comparison(trips):
-    result = evaluation.compare_models(trips, date(2023, 3, 27), {"ridge": LinearRegression(regParam=0.1)})
+    result = evaluation.compare_models(
+        trips, date(2023, 3, 27), {"ridge": LinearRegression(regParam=0.1)}
+    )
     assert result.predictions.columns == ["trip_id", "minutes", "ridge_minutes"]
     assert [score.model for score in result.scores.collect()] == ["ridge"]
 
@@ -72,15 +85,33 @@ def test_a_model_without_training_trips_predicts_for_no_row(trips):
 
 
 def test_few_distinct_pickups_are_their_own_waiting_points(spark):
-    pickups = small_table(spark, [(40.5, -73.5)] * 3 + [(40.4, -73.6)], "pickup_latitude double, pickup_longitude double")
-    assert as_rows(staging.staging_points(pickups)) == [(1, 40.4, -73.6, 1, 0.0), (2, 40.5, -73.5, 3, 0.0)]
+    pickups = small_table(
+        spark,
+        [(40.5, -73.5)] * 3 + [(40.4, -73.6)],
+        "pickup_latitude double, pickup_longitude double",
+    )
+    assert as_rows(staging.staging_points(pickups)) == [
+        (1, 40.4, -73.6, 1, 0.0),
+        (2, 40.5, -73.5, 3, 0.0),
+    ]
 
 
 def test_a_trip_of_several_days_is_in_progress_throughout(spark):
     start = datetime(2023, 3, 10, 23, 59, 30)
-    rows = [(start, start + timedelta(days=3), 2), (datetime(2023, 3, 12), datetime(2023, 3, 12, 0, 2), -1)]
-    trips = small_table(spark, rows, "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, passenger_count int")
-    loads = fleet.trips_in_progress(trips).groupBy("trips", "passengers").agg(F.count_distinct("minute_start"))
+    rows = [
+        (start, start + timedelta(days=3), 2),
+        (datetime(2023, 3, 12), datetime(2023, 3, 12, 0, 2), -1),
+    ]
+    trips = small_table(
+        spark,
+        rows,
+        "pickup_datetime timestamp_ntz, dropoff_datetime timestamp_ntz, passenger_count int",
+    )
+    loads = (
+        fleet.trips_in_progress(trips)
+        .groupBy("trips", "passengers")
+        .agg(F.count_distinct("minute_start"))
+    )
     assert_same_rows(loads, [(1, 2, 3 * 1_440 - 2), (2, 1, 2)])
 
 
@@ -90,11 +121,30 @@ def test_riders_share_a_car_only_if_it_has_the_seats_and_they_go_the_same_way(sp
 
     noon, start = datetime(2023, 4, 3, 23), at(40.745, -73.975)
     north, south = at(40.765, -73.97), at(40.73, -73.97)
-    asked = [(1, start, north, noon), (2, start, north, noon), (3, start, south, noon), (4, None, north, noon)]
+    asked = [
+        (1, start, north, noon),
+        (2, start, north, noon),
+        (3, start, south, noon),
+        (4, None, north, noon),
+    ]
     asked.append((5, start, north, noon + timedelta(days=2)))
-    requests = small_table(spark, asked, f"doc_id long, pick_location {_POINT}, drop_location {_POINT}, event_time timestamp_ntz")
-    reported = [(10, start, noon, 0), (11, at(40.746, -73.975), noon, 1), (12, at(40.75, -73.975), noon, 2)]
-    cars = small_table(spark, reported, f"doc_id long, pick_location {_POINT}, event_time timestamp_ntz, seat_available int")
-    plan = dispatch.plan_shared_rides(requests, cars, model).select("doc_id", "status", "car_doc_id", "riders")
+    requests = small_table(
+        spark,
+        asked,
+        f"doc_id long, pick_location {_POINT}, drop_location {_POINT}, event_time timestamp_ntz",
+    )
+    reported = [
+        (10, start, noon, 0),
+        (11, at(40.746, -73.975), noon, 1),
+        (12, at(40.75, -73.975), noon, 2),
+    ]
+    cars = small_table(
+        spark,
+        reported,
+        f"doc_id long, pick_location {_POINT}, event_time timestamp_ntz, seat_available int",
+    )
+    plan = dispatch.plan_shared_rides(requests, cars, model).select(
+        "doc_id", "status", "car_doc_id", "riders"
+    )
     served = [(1, "served", 12, 2), (2, "served", 12, 2), (3, "served", 11, 1)]
     assert_same_rows(plan, [*served, (4, "unplannable", None, None), (5, "no_car", None, None)])

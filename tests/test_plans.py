@@ -23,7 +23,9 @@ def plan_of(spark, capsys):
     return explain
 
 
-def test_batch_cleaning_reads_seven_columns_parses_each_once_and_does_not_shuffle(spark, sample_dir, plan_of):
+def test_batch_cleaning_reads_seven_columns_parses_each_once_and_does_not_shuffle(
+    spark, sample_dir, plan_of
+):
     plan = plan_of(history.prepare_training_set(spark, sample_dir))
     assert "Exchange" not in plan and "Python" not in plan
     assert "fare_amount" not in plan and "trip_distance" not in plan
@@ -37,18 +39,30 @@ def test_stream_cleaning_decodes_once_and_does_not_shuffle(spark, sample_dir, pl
     assert "Exchange" not in plan and "EqualTo(topic,cars)" in plan
 
 
-def test_a_search_pushes_its_box_to_the_scan_and_never_sorts_all_matches(spark, sample_dir, plan_of):
+def test_a_search_pushes_its_box_to_the_scan_and_never_sorts_all_matches(
+    spark, sample_dir, plan_of
+):
     plan = plan_of(searches.nearby_vehicles(spark, sample_dir))
-    assert "GreaterThanOrEqual(pick_location.lat,40.60" in plan and "LessThanOrEqual(pick_location.lon,-73.79" in plan
+    assert (
+        "GreaterThanOrEqual(pick_location.lat,40.60" in plan
+        and "LessThanOrEqual(pick_location.lon,-73.79" in plan
+    )
     assert "TakeOrderedAndProject" in plan
 
 
 def test_unmerged_writes_do_not_block_that_pushdown(spark, sample_dir, plan_of):
     scans = plan_of(searches.search_after_upserts(spark, sample_dir)).splitlines()
-    assert all("pick_location.lat,40.60" in line for line in scans if "FileScan" in line and "car_docs" in line)
+    assert all(
+        "pick_location.lat,40.60" in line
+        for line in scans
+        if "FileScan" in line and "car_docs" in line
+    )
 
 
-@pytest.mark.parametrize("query", [searches.saved_search_hits, searches.geofence_trip_counts, searches.nearest_cars_per_user])
+@pytest.mark.parametrize(
+    "query",
+    [searches.saved_search_hits, searches.geofence_trip_counts, searches.nearest_cars_per_user],
+)
 def test_joins_by_place_are_equi_joins(spark, sample_dir, plan_of, query):
     plan = plan_of(query(spark, sample_dir))
     assert "Cartesian" not in plan and "NestedLoop" not in plan and "Python" not in plan
@@ -63,7 +77,11 @@ def test_a_lookup_too_large_to_broadcast_splits_its_hot_route(spark, awkward_dir
     data = Dataset(spark, awkward_dir)
     requests = data.table("user_docs")
     hot = requests.where("pick_location.lat = 40.646913 AND drop_location.lat = 40.646913")
-    skewed = requests.union(hot.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(300)))).withColumn("doc_id", F.xxhash64("doc_id", "n")).drop("n"))
+    skewed = requests.union(
+        hot.withColumn("n", F.explode(F.sequence(F.lit(1), F.lit(300))))
+        .withColumn("doc_id", F.xxhash64("doc_id", "n"))
+        .drop("n")
+    )
     settings = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from tests.compare import as_rows, assert_matches_sql, assert_same_rows, write_csv_files
 from tripwright import schemas
 from tripwright.operators import search
-from tripwright.operators.hints import small_table
 from tripwright.plans import ingest_sql
-from tripwright.scratch import materialize, shared_folder, temporary_scratch
+from tripwright.scratch import materialize, shared_folder, small_table, temporary_scratch
 from tripwright.session import default_settings
 from tripwright.sources import indexes, tables, trip_files
 from tripwright.sources.folders import Folder
@@ -29,25 +28,34 @@ def delivered(tmp_path, awkward_tables) -> str:
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, delivered, awkward_tables):
-    expected = [(name, number, text or "") for name, number, _, text in as_rows(awkward_tables["trip_lines"])]
+    expected = [
+        (name, number, text or "")
+        for name, number, _, text in as_rows(awkward_tables["trip_lines"])
+    ]
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        assert spark.read.text(delivered).rdd.getNumPartitions() > 10
         lines = trip_files.CsvFolder(spark, delivered).read()
-        assert lines.rdd.getNumPartitions() > 10
         assert_same_rows(lines.drop("read_at"), expected)
 
 
 def test_tolerant_reading_pads_short_lines_and_skips_long_ones(spark, tmp_path):
     (tmp_path / "x.csv").write_bytes(b'a,b\r\n1,"2\r\n3\r\n4,5,\r\n\r\na,b\r\n,6')
     records = trip_files.read_csv_tolerant(spark, str(tmp_path), ["a", "b"])
-    assert_same_rows(records.select("line_no", "a", "b"), [(2, "1", '"2'), (3, "3", None), (7, None, "6")])
+    assert_same_rows(
+        records.select("line_no", "a", "b"), [(2, "1", '"2'), (3, "3", None), (7, None, "6")]
+    )
 
 
-def test_loading_again_adds_nothing_and_completes_a_partial_load(spark, tmp_path, delivered, awkward_dir):
+def test_loading_again_adds_nothing_and_completes_a_partial_load(
+    spark, tmp_path, delivered, awkward_dir
+):
     table, set_aside = str(tmp_path / "history"), str(tmp_path / "set_aside")
     trip_files.load_trip_files(trip_files.CsvFolder(spark, f"{delivered}/a.csv"), table, set_aside)
     next((tmp_path / "history" / "pickup_date=2023-04-04").glob("*.parquet")).unlink()
     for _ in range(2):
-        loaded = trip_files.load_trip_files(trip_files.CsvFolder(spark, delivered), table, set_aside)
+        loaded = trip_files.load_trip_files(
+            trip_files.CsvFolder(spark, delivered), table, set_aside
+        )
     assert_matches_sql(loaded, ingest_sql.LOAD_TRIP_FILES, awkward_dir)
     long_lines = spark.read.parquet(set_aside)
     assert long_lines.count() == long_lines.select("file_name", "line_no").distinct().count() == 3
@@ -55,19 +63,29 @@ def test_loading_again_adds_nothing_and_completes_a_partial_load(spark, tmp_path
 
 def test_trip_ids_do_not_depend_on_the_layout(spark, monkeypatch):
     monkeypatch.setattr(trip_files, "_COPIES_PER_TASK", 7)
-    records = small_table(spark, [("a", None)] * 30 + [(None, "a"), ("b", "c")], "x string, y string")
-    first, second = (as_rows(trip_files.with_trip_ids(df)) for df in (records, records.repartition(5)))
+    records = small_table(
+        spark, [("a", None)] * 30 + [(None, "a"), ("b", "c")], "x string, y string"
+    )
+    first, second = (
+        as_rows(trip_files.with_trip_ids(df)) for df in (records, records.repartition(5))
+    )
     assert_same_rows(first, second)
     assert len({trip_id for trip_id, *_ in first}) == 32
 
 
 def test_a_batch_is_published_once_and_every_message_has_its_own_position(spark, tmp_path):
     topics = FileTopics(spark, str(tmp_path))
-    batch = spark.range(50, numPartitions=3).selectExpr("'cars' AS topic", "'x' AS payload", "string(id) AS origin")
+    batch = spark.range(50, numPartitions=3).selectExpr(
+        "'cars' AS topic", "'x' AS payload", "string(id) AS origin"
+    )
     for name in ("one", "one", "two"):
         topics.publish(batch, name)
     topics.publish(batch.limit(0), "empty")
-    assert topics.read().count() == topics.read().select("msg_partition", "msg_offset").distinct().count() == 100
+    assert (
+        topics.read().count()
+        == topics.read().select("msg_partition", "msg_offset").distinct().count()
+        == 100
+    )
     assert topics.read(["users"]).count() == 0
     assert list((tmp_path / "empty").rglob("*.parquet")) == []
 
@@ -91,8 +109,12 @@ def test_a_failed_write_leaves_nothing_to_see(spark, tmp_path):
 
 def test_the_greatest_version_wins_before_and_after_compaction(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), Layout(["id"]))
-    table.replace(small_table(spark, [(1, None, "stored"), (2, 5, "stored"), (3, 5, "stored")], ROWS))
-    writes = small_table(spark, [(1, -9, None), (2, 4, "stale"), (3, 6, "new"), (4, 2, "new"), (4, 1, "old")], ROWS)
+    table.replace(
+        small_table(spark, [(1, None, "stored"), (2, 5, "stored"), (3, 5, "stored")], ROWS)
+    )
+    writes = small_table(
+        spark, [(1, -9, None), (2, 4, "stale"), (3, 6, "new"), (4, 2, "new"), (4, 1, "old")], ROWS
+    )
     expected = [(1, -9, None), (2, 5, "stored"), (3, 6, "new"), (4, 2, "new")]
     for _ in range(2):
         table.upsert(writes)
@@ -114,10 +136,16 @@ def test_changes_are_compacted_once_they_pile_up(spark, tmp_path, monkeypatch):
 def test_an_index_stays_until_it_is_reset_and_searches_see_the_latest_write(spark, tmp_path):
     def car(version, lat):
         place = F.struct(F.lit(lat).alias("lat"), F.lit(-73.98).alias("lon"))
-        return spark.range(1).select(F.lit("7").alias("doc_id"), F.lit(version).alias("version"), place.alias("pick_location"))
+        return spark.range(1).select(
+            F.lit("7").alias("doc_id"),
+            F.lit(version).alias("version"),
+            place.alias("pick_location"),
+        )
 
     def hits():
-        return search.nearby_vehicles(indexes.scan_documents(spark, root, [schemas.CAR_INDEX])).count()
+        return search.nearby_vehicles(
+            indexes.scan_documents(spark, root, [schemas.CAR_INDEX])
+        ).count()
 
     root = str(tmp_path)
     indexes.upsert_documents(car(1, 40.75), indexes.ensure_table(spark, root, schemas.CAR_INDEX))
@@ -132,9 +160,13 @@ def test_an_index_stays_until_it_is_reset_and_searches_see_the_latest_write(spar
 def test_reindexing_replaces_all_that_the_target_held(spark, tmp_path, awkward_dir):
     source = spark.read.parquet(f"{awkward_dir}/prediction_docs.parquet")
     target, set_aside = (indexes.document_table(spark, str(tmp_path / name)) for name in "ab")
-    indexes.reindex_predictions(source.withColumn("doc_id", F.col("doc_id") + 10**6), target, set_aside)
+    indexes.reindex_predictions(
+        source.withColumn("doc_id", F.col("doc_id") + 10**6), target, set_aside
+    )
     indexes.reindex_predictions(source, target, set_aside)
-    assert_same_rows(target.read().union(set_aside.read()).select("doc_id"), as_rows(source.select("doc_id")))
+    assert_same_rows(
+        target.read().union(set_aside.read()).select("doc_id"), as_rows(source.select("doc_id"))
+    )
 
 
 def test_temporary_scratch_removes_only_what_its_block_made(spark):

@@ -22,7 +22,7 @@ from tripwright.plans import sql_fragments as sql
 from tripwright.sources import indexes, trip_files
 from tripwright.sources.dataset import Dataset, read_table_stream
 from tripwright.sources.topics import FileTopics
-from tripwright.streaming import cleaning, dashboards, indexing, ingest, riders, runner, scoring
+from tripwright.streaming import cleaning, dashboards, indexing, ingest, nearby, riders, runner, scoring
 
 
 def forget_last_commit(checkpoint: Path) -> None:
@@ -37,7 +37,9 @@ class Feed:
 
     def __init__(self, spark, folder: Path, tables):
         self.spark, self.folder, self.tables = spark, folder, tables
-        self.input, self.output, self.checkpoint = (str(folder / name) for name in ("in", "out", "checkpoint"))
+        self.input, self.output, self.checkpoint = (
+            str(folder / name) for name in ("in", "out", "checkpoint")
+        )
         self.topics = FileTopics(spark, self.input).create()
 
     def run(self, name: str, start, parts: int = 2) -> None:
@@ -61,7 +63,9 @@ def feed(spark, tmp_path, awkward_tables) -> Feed:
 @pytest.fixture
 def sample_feed(spark, tmp_path, sample_dir) -> Feed:
     """Realistic messages, for the jobs whose outcome depends on how well a model fits."""
-    return Feed(spark, tmp_path, {"raw_messages": pq.read_table(f"{sample_dir}/raw_messages.parquet")})
+    return Feed(
+        spark, tmp_path, {"raw_messages": pq.read_table(f"{sample_dir}/raw_messages.parquet")}
+    )
 
 
 def assert_holds(result, statement: str, data_dir: str) -> None:
@@ -74,7 +78,7 @@ def assert_holds(result, statement: str, data_dir: str) -> None:
     [
         (dashboards.run_event_histogram, live_sql.STREAM_EVENT_HISTOGRAM),
         (dashboards.run_busiest_cells, live_sql.STREAM_BUSIEST_CELLS),
-        (riders.run_cars_near_users, live_sql.STREAM_CARS_NEAR_USERS),
+        (nearby.run_cars_near_users, live_sql.STREAM_CARS_NEAR_USERS),
         (cleaning.run_retry_filter, ingest_sql.STREAM_DROP_RETRIES),
     ],
     ids=["histogram", "busiest cells", "cars near users", "retries"],
@@ -93,34 +97,64 @@ def test_tables_of_raw_messages(feed, awkward_dir, job, statement):
     ids=["positions", "sessions"],
 )
 def test_tables_of_riders(spark, feed, awkward_dir, job, statement):
-    feed.run("user_docs", lambda: job(read_table_stream(spark, feed.input), feed.output, feed.checkpoint, catch_up=True), 3)
+    feed.run(
+        "user_docs",
+        lambda: job(
+            read_table_stream(spark, feed.input), feed.output, feed.checkpoint, catch_up=True
+        ),
+        3,
+    )
     assert_holds(feed.result(), statement, awkward_dir)
 
 
+def test_a_result_table_refuses_a_new_checkpoint(spark, feed, awkward_dir):
+    requests = Dataset(spark, awkward_dir).stream("user_docs")
+    riders.run_latest_positions(requests, feed.output, feed.checkpoint, True).awaitTermination()
+    with pytest.raises(ValueError, match="another checkpoint"):
+        riders.run_latest_positions(requests, feed.output, f"{feed.checkpoint}-new", True)
+
+
 def test_search_alerts(spark, feed, awkward_dir):
     searches = Dataset(spark, awkward_dir).table("saved_searches")
-    feed.run("clean_messages", lambda: dashboards.run_search_alerts(feed.topics, searches, feed.output, feed.checkpoint, True))
+    feed.run(
+        "clean_messages",
+        lambda: dashboards.run_search_alerts(
+            feed.topics, searches, feed.output, feed.checkpoint, True
+        ),
+    )
     assert_holds(feed.result(), live_sql.STREAM_SEARCH_ALERTS, awkward_dir)
 
 
 def test_daily_summary_with_files_spread_over_batches(spark, feed, awkward_dir):
     source = trip_files.LineTable(spark, feed.input)
-    feed.run("trip_lines", lambda: dashboards.run_daily_summary(source, feed.output, feed.checkpoint, catch_up=True))
+    feed.run(
+        "trip_lines",
+        lambda: dashboards.run_daily_summary(source, feed.output, feed.checkpoint, catch_up=True),
+    )
     assert_holds(feed.result(), live_sql.STREAM_DAILY_TRIP_SUMMARY, awkward_dir)
 
 
 def test_upserts(spark, feed, awkward_dir):
     feed.run(
         "car_doc_writes",
-        lambda: indexing.run_document_upserts(read_table_stream(spark, feed.input), feed.output, feed.checkpoint, catch_up=True),
+        lambda: indexing.run_document_upserts(
+            read_table_stream(spark, feed.input), feed.output, feed.checkpoint, catch_up=True
+        ),
     )
     cars = indexes.read_documents(spark, feed.output).select("*", *documents.flat_points())
     assert_holds(cars, indexing_sql.STREAM_UPSERT_DOCUMENTS, awkward_dir)
 
 
 def test_indexing(spark, feed, awkward_dir):
-    feed.run("clean_messages", lambda: indexing.run_stream_indexing(feed.topics, feed.output, feed.checkpoint, catch_up=True))
-    docs = indexes.scan_documents(spark, feed.output, schemas.EVENT_INDEXES).select("*", *documents.flat_points())
+    feed.run(
+        "clean_messages",
+        lambda: indexing.run_stream_indexing(
+            feed.topics, feed.output, feed.checkpoint, catch_up=True
+        ),
+    )
+    docs = indexes.scan_documents(spark, feed.output, schemas.EVENT_INDEXES).select(
+        "*", *documents.flat_points()
+    )
     assert_holds(docs, indexing_sql.INDEX_EVENT_STREAM, awkward_dir)
 
 
@@ -128,7 +162,9 @@ def test_cleaning_and_quarantine_share_out_all_messages(spark, feed, awkward_dir
     sink, rejects = FileTopics(spark, feed.output), feed.folder / "rejects"
 
     def start():
-        cleaning.run_stream_cleaning(feed.topics, sink, f"{rejects}-cleaning", catch_up=True).awaitTermination()
+        cleaning.run_stream_cleaning(
+            feed.topics, sink, f"{rejects}-cleaning", catch_up=True
+        ).awaitTermination()
         return cleaning.run_quarantine(feed.topics, str(rejects), feed.checkpoint, catch_up=True)
 
     feed.run("raw_messages", start)
@@ -137,19 +173,28 @@ def test_cleaning_and_quarantine_share_out_all_messages(spark, feed, awkward_dir
     quarantined = cleaning.read_quarantine(spark, str(rejects))
     assert_holds(quarantined, ingest_sql.QUARANTINE_BAD_MESSAGES, awkward_dir)
     cleaned = sink.read().select(*messages.position_of("origin"))
-    assert_same_rows(cleaned, [row[:3] for row in connect(awkward_dir).sql(ingest_sql.CLEAN_EVENT_STREAM).fetchall()])
+    assert_same_rows(
+        cleaned,
+        [row[:3] for row in connect(awkward_dir).sql(ingest_sql.CLEAN_EVENT_STREAM).fetchall()],
+    )
     received = feed.topics.read(schemas.RAW_TOPICS).select(*messages.POSITION).distinct()
-    assert_same_rows(cleaned.distinct().union(quarantined.select(*messages.POSITION)), as_rows(received))
+    assert_same_rows(
+        cleaned.distinct().union(quarantined.select(*messages.POSITION)), as_rows(received)
+    )
 
 
 def test_archive(spark, feed, awkward_dir):
-    feed.run("raw_messages", lambda: ingest.archive_csv(feed.topics, feed.output, feed.checkpoint, True))
+    feed.run(
+        "raw_messages", lambda: ingest.archive_csv(feed.topics, feed.output, feed.checkpoint, True)
+    )
     records = trip_files.read_trips_csv(spark, feed.output, multi_line=True)
     typed = lines.typed_records(records, schemas.NUMBER_COLUMNS + schemas.WHOLE_NUMBER_COLUMNS)
     assert_holds(typed, ingest_sql.ARCHIVE_EVENTS_CSV, awkward_dir)
 
 
-def test_files_come_back_as_the_same_history_through_topic_and_archive(spark, tmp_path, awkward_tables, awkward_dir):
+def test_files_come_back_as_the_same_history_through_topic_and_archive(
+    spark, tmp_path, awkward_tables, awkward_dir
+):
     delivered, topics = tmp_path / "delivered", FileTopics(spark, str(tmp_path / "topics"))
     all_lines = awkward_tables["trip_lines"]
     first = pc.field("file_name") == "a.csv"
@@ -159,10 +204,16 @@ def test_files_come_back_as_the_same_history_through_topic_and_archive(spark, tm
         else:
             forget_last_commit(tmp_path / "ingest")
         source = trip_files.CsvFolder(spark, str(delivered))
-        ingest.ingest_trip_files(source, topics, str(tmp_path / "ingest"), catch_up=True).awaitTermination()
-    assert topics.read().count() == len(connect(awkward_dir).sql(ingest_sql.INGESTED_LINES).fetchall())
+        ingest.ingest_trip_files(
+            source, topics, str(tmp_path / "ingest"), catch_up=True
+        ).awaitTermination()
+    assert topics.read().count() == len(
+        connect(awkward_dir).sql(ingest_sql.INGESTED_LINES).fetchall()
+    )
 
-    ingest.archive_csv(topics, str(tmp_path / "archive"), str(tmp_path / "archiving"), True).awaitTermination()
+    ingest.archive_csv(
+        topics, str(tmp_path / "archive"), str(tmp_path / "archiving"), True
+    ).awaitTermination()
     trips = rules.prepare_training_set(trip_files.read_history(spark, str(tmp_path / "archive")))
     expected = connect(awkward_dir).sql(
         f"WITH {sql.LINES}, {sql.clean_trips('records')} SELECT pick_up_hour, passengers, {sql.COORDINATES}, minutes FROM trips"
@@ -185,7 +236,9 @@ def test_the_live_path_keeps_running_and_takes_new_messages(spark, feed):
             query.stop()
 
 
-def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(spark, sample_feed, sample_dir):
+def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(
+    spark, sample_feed, sample_dir
+):
     feed = sample_feed
     data, sink = Dataset(spark, sample_dir), FileTopics(spark, feed.output)
     # A first model that is far off, so that the arrived trips are sure to improve on it.
@@ -193,7 +246,9 @@ def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(spark,
     registry = ModelRegistry(spark, str(feed.folder / "models")).ensure(stale)
 
     def start():
-        query = scoring.run_live_predictions(feed.topics, sink, registry, feed.checkpoint, catch_up=True)
+        query = scoring.run_live_predictions(
+            feed.topics, sink, registry, feed.checkpoint, catch_up=True
+        )
         query.awaitTermination()
         paths = str(feed.folder / "trials"), str(feed.folder / "refresh")
         return scoring.run_model_refresh(stale, data.trip_lines(), registry, *paths, catch_up=True)
@@ -203,12 +258,17 @@ def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(spark,
     trial = runner.read_result(spark, str(feed.folder / "trials")).first()
     assert trial.released and trial.holdout_mae < trial.incumbent_mae
 
-    published = [(origin, json.loads(payload)) for origin, payload in as_rows(sink.read(["predictions"]).select("origin", "payload"))]
+    published = [
+        (origin, json.loads(payload))
+        for origin, payload in as_rows(sink.read(["predictions"]).select("origin", "payload"))
+    ]
     expected = connect(sample_dir).sql(
         f"WITH {sql.EVENTS} SELECT concat_ws('-', topic, msg_partition, msg_offset) FROM timed WHERE {sql.in_area(*sql.DROPOFF)}"
     )
     assert_same_rows([(origin,) for origin, _ in published], expected.fetchall())
-    assert {(message["model_version"], message["prediction_mins"] == 500) for _, message in published} >= {(0, True), (1, False)}
+    assert {
+        (message["model_version"], message["prediction_mins"] == 500) for _, message in published
+    } >= {(0, True), (1, False)}
 
 
 def test_error_monitor(spark, sample_feed, sample_dir):
@@ -217,7 +277,9 @@ def test_error_monitor(spark, sample_feed, sample_dir):
 
     def start():
         registry = ModelRegistry(spark, str(feed.folder / "models")).ensure(trips)
-        return scoring.run_error_monitor(feed.topics, registry, feed.output, feed.checkpoint, catch_up=True)
+        return scoring.run_error_monitor(
+            feed.topics, registry, feed.output, feed.checkpoint, catch_up=True
+        )
 
     feed.run("raw_messages", start)
     laws.stream_prediction_error(feed.result().toArrow(), sample_dir)

@@ -28,7 +28,7 @@ from tripwright.sources.tables import KeyedTable
 from tripwright.sources.topics import open_topics, read_topics
 from tripwright.sources.trip_files import CsvFolder
 from tripwright.streaming import cleaning as live_cleaning
-from tripwright.streaming import dashboards, indexing, ingest, riders, runner, scoring
+from tripwright.streaming import dashboards, indexing, ingest, nearby, riders, runner, scoring
 
 PREVIEW_ROWS = 20
 
@@ -49,7 +49,11 @@ _OPTIONS = {
     "lat": {"type": float},
     "lon": {"type": float},
     "model": {"help": "the folder of a saved model"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the command 'queries'"},
+    "name": {
+        "choices": sorted(all_queries()),
+        "metavar": "NAME",
+        "help": "see the command 'queries'",
+    },
     "output": {"help": "a new Parquet folder for the result; without it, a preview is printed"},
     "radius": {"type": float},
     "registry": {"help": "the folder of the released models"},
@@ -88,16 +92,27 @@ def query(spark, name, data, output=None):
 @_command
 def prepare(spark, history, file_format="csv", fence=SERVICE_AREA, output=None):
     """Clean historical trips into the rows that models learn from."""
-    return cleaning.prepare_training_set(trip_files.read_history(spark, history, file_format), fence)
+    return cleaning.prepare_training_set(
+        trip_files.read_history(spark, history, file_format), fence
+    )
 
 
 @_command
 def predict(
-    spark, history, sink=None, validate=False, file_format="csv", fence=SERVICE_AREA, model=None, output=None
+    spark,
+    history,
+    sink=None,
+    validate=False,
+    file_format="csv",
+    fence=SERVICE_AREA,
+    model=None,
+    output=None,
 ):
     """Train the trip-time tree on history, and publish its predictions or validate it."""
     raw = trip_files.read_history(spark, history, file_format)
-    return workflows.run_batch_job(raw, sink and open_topics(spark, sink), validate, fence, model_path=model)
+    return workflows.run_batch_job(
+        raw, sink and open_topics(spark, sink), validate, fence, model_path=model
+    )
 
 
 @_command
@@ -132,7 +147,9 @@ def find(
     output=None,
 ):
     """Search a document table for the nearest documents within a radius."""
-    return search.nearby_vehicles(indexes.read_documents(spark, table), lat, lon, radius, unit, size, field)
+    return search.nearby_vehicles(
+        indexes.read_documents(spark, table), lat, lon, radius, unit, size, field
+    )
 
 
 @_command
@@ -144,20 +161,26 @@ def load(spark, folder, table, set_aside):
 @_command
 def publish_files(spark, folder, sink, checkpoint, topic=schemas.CARS_TOPIC, catch_up=False):
     """Watch a folder of trip files, and publish their trips as raw events."""
-    return ingest.ingest_trip_files(CsvFolder(spark, folder), open_topics(spark, sink), checkpoint, topic, catch_up)
+    return ingest.ingest_trip_files(
+        CsvFolder(spark, folder), open_topics(spark, sink), checkpoint, topic, catch_up
+    )
 
 
 @_command
 def clean(spark, source, sink, checkpoint, fence=SERVICE_AREA, route=False, catch_up=False):
     """Clean the live car and user events, and publish them."""
     job = live_cleaning.run_stream_routing if route else live_cleaning.run_stream_cleaning
-    return job(open_topics(spark, source), open_topics(spark, sink), checkpoint, fence, catch_up=catch_up)
+    return job(
+        open_topics(spark, source), open_topics(spark, sink), checkpoint, fence, catch_up=catch_up
+    )
 
 
 @_command
 def index_events(spark, source, root, checkpoint, topics=schemas.EVENT_INDEXES, catch_up=False):
     """Load cleaned events into one document table per topic."""
-    return indexing.run_stream_indexing(open_topics(spark, source), root, checkpoint, topics, catch_up)
+    return indexing.run_stream_indexing(
+        open_topics(spark, source), root, checkpoint, topics, catch_up
+    )
 
 
 @_command
@@ -201,26 +224,47 @@ def show_topics(spark, source, topics=None, output=None):
 def search_alerts(spark, source, searches, table, checkpoint, catch_up=False):
     """Count the cleaned events that match each saved search, per hour."""
     saved = spark.read.parquet(searches)
-    return dashboards.run_search_alerts(open_topics(spark, source), saved, table, checkpoint, catch_up)
+    return dashboards.run_search_alerts(
+        open_topics(spark, source), saved, table, checkpoint, catch_up
+    )
+
+
+@_command
+def geofence_counts(spark, source, fences, table, checkpoint, catch_up=False):
+    """Count the live cars and ride requests in each geofence, per hour."""
+    inputs = open_topics(spark, source), spark.read.parquet(fences)
+    return dashboards.run_geofence_counts(*inputs, table, checkpoint, catch_up=catch_up)
 
 
 @_command
 def predict_live(spark, source, sink, registry, checkpoint, fence=SERVICE_AREA, catch_up=False):
     """Publish a prediction for every live event, from the latest released model."""
     topics = open_topics(spark, source), open_topics(spark, sink)
-    return scoring.run_live_predictions(*topics, ModelRegistry(spark, registry), checkpoint, fence, catch_up)
+    return scoring.run_live_predictions(
+        *topics, ModelRegistry(spark, registry), checkpoint, fence, catch_up
+    )
 
 
 @_command
 def watch_error(spark, source, registry, table, checkpoint, fence=SERVICE_AREA, catch_up=False):
     """Keep the released model's error per hour, on the live events."""
     models = ModelRegistry(spark, registry)
-    return scoring.run_error_monitor(open_topics(spark, source), models, table, checkpoint, fence, catch_up)
+    return scoring.run_error_monitor(
+        open_topics(spark, source), models, table, checkpoint, fence, catch_up
+    )
 
 
 @_command
 def refresh_model(
-    spark, history, folder, registry, table, checkpoint, file_format="csv", fence=SERVICE_AREA, catch_up=False
+    spark,
+    history,
+    folder,
+    registry,
+    table,
+    checkpoint,
+    file_format="csv",
+    fence=SERVICE_AREA,
+    catch_up=False,
 ):
     """Release a model of the history, and a better one whenever arriving files allow."""
     trips = cleaning.clean_trips(trip_files.read_history(spark, history, file_format), fence)
@@ -243,7 +287,7 @@ _table_command("quarantine", live_cleaning.run_quarantine, open_topics)
 _table_command("drop-retries", live_cleaning.run_retry_filter, open_topics)
 _table_command("event-histogram", dashboards.run_event_histogram, open_topics)
 _table_command("busiest-cells", dashboards.run_busiest_cells, open_topics)
-_table_command("cars-near-users", riders.run_cars_near_users, open_topics)
+_table_command("cars-near-users", nearby.run_cars_near_users, open_topics)
 _table_command("daily-summary", dashboards.run_daily_summary, CsvFolder)
 _table_command("latest-positions", riders.run_latest_positions, read_table_stream)
 _table_command("user-sessions", riders.run_user_sessions, read_table_stream)
@@ -251,7 +295,9 @@ _table_command("apply-writes", indexing.run_document_upserts, read_table_stream)
 
 
 def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tripwright", description="Trip analytics on Apache Spark.")
+    parser = argparse.ArgumentParser(
+        prog="tripwright", description="Trip analytics on Apache Spark."
+    )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, function in COMMANDS.items():
         summary = inspect.getdoc(function).splitlines()[0]

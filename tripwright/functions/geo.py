@@ -34,7 +34,10 @@ class Box:
         """Test a point; the result is null for a missing coordinate."""
         lat, lon = as_column(lat), as_column(lon)
         return (
-            (lat > self.min_lat) & (lat < self.max_lat) & (lon > self.min_lon) & (lon < self.max_lon)
+            (lat > self.min_lat)
+            & (lat < self.max_lat)
+            & (lon > self.min_lon)
+            & (lon < self.max_lon)
         )
 
 

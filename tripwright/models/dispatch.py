@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
@@ -13,11 +12,11 @@ from pyspark.sql import functions as F
 from tripwright.functions import clock, geo
 from tripwright.functions.geo import Box
 from tripwright.models.trip_time import FEATURES, score_trips
-from tripwright.operators import documents
-from tripwright.operators.matching import match_nearby
+from tripwright.operators.matching import match_in_turn, match_nearby
+from tripwright.operators.nearby import cars_with_room
 from tripwright.operators.ordered import with_row_index
 from tripwright.operators.tiles import Reach
-from tripwright.scratch import materialize, materialize_counted
+from tripwright.scratch import materialize, materialize_measured
 
 _MICROS_PER_MINUTE = clock.MINUTE * clock.MICROS_PER_SECOND
 
@@ -45,7 +44,10 @@ class DispatchRules:
 
 
 def plan_shared_rides(
-    requests: DataFrame, cars: DataFrame, model: PipelineModel, rules: DispatchRules = DispatchRules()
+    requests: DataFrame,
+    cars: DataFrame,
+    model: PipelineModel,
+    rules: DispatchRules = DispatchRules(),
 ) -> DataFrame:
     """Return one row per request: its ride, car, stops and predicted times, or why it has none.
 
@@ -56,42 +58,45 @@ def plan_shared_rides(
        find none are broken up for a last search. A car report serves one ride.
     """
     pickup, dropoff = geo.lat_lon("pick_location"), geo.lat_lon("drop_location")
-    plannable = F.isnotnull("event_time") & rules.area.contains(*pickup) & rules.area.contains(*dropoff)
+    in_area = rules.area.contains(*pickup) & rules.area.contains(*dropoff)
+    plannable = F.isnotnull("event_time") & in_area
     riders = requests.where(plannable).select(
         "doc_id", clock.to_micros("event_time").alias("asked_at"), "pick_location", "drop_location"
     )
     riders = materialize(
         _with_drive(model, riders, "pick_location", "drop_location", "asked_at", "direct_minutes")
     )
-    too_long = F.col("ride_minutes") > rules.max_detour * F.col("direct_minutes") + rules.spare_minutes
-    routed = _routed(model, _parties(riders, rules))
-    seated = materialize(_alone_where(routed, F.bool_or(too_long).over(Window.partitionBy("ride_id"))))
-
-    fleet = materialize(
-        documents.located_in_time(cars)
-        .select(
-            F.col("doc_id").alias("id"),
-            clock.to_micros("event_time").alias("at"),
-            F.col("pick_location").alias("place"),
-            F.coalesce("seat_available", F.lit(rules.seats_if_unknown)).alias("size"),
-        )
-        .where(F.col("size") > 0)
+
+    longest = rules.max_detour * F.col("direct_minutes") + rules.spare_minutes
+    too_long = F.bool_or(F.col("ride_minutes") > longest).over(Window.partitionBy("ride_id"))
+    seated = materialize(_alone_where(_routed(model, _parties(riders, rules)), too_long))
+
+    fleet = materialize(cars_with_room(cars, rules.seats_if_unknown))
+    matches, free = match_in_turn(materialize(_rides(seated)), fleet, rules.searches)
+    seated, seen = materialize_measured(
+        _alone_where(_with_cars(seated, matches, "left"), F.isnull("car_doc_id")),
+        waiting=F.count_if(F.isnull("car_doc_id")),
+    )
+    served = seated.where(F.isnotnull("car_doc_id"))
+    if seen["waiting"]:
+        waiting = seated.where(F.isnull("car_doc_id")).drop("car_doc_id")
+        late = match_nearby(materialize(_rides(waiting)), materialize(free), rules.last_search)
+        served = served.unionByName(_with_cars(waiting, late, "inner"))
+
+    status = (
+        F.when(F.isnotnull("car_doc_id"), "served")
+        .when(plannable, "no_car")
+        .otherwise("unplannable")
     )
-    found, free = _find_cars(_rides(seated), fleet, rules.searches)
-    seated = seated.join(found, "ride_id", "left")
-    seated = materialize(_alone_where(seated, F.isnull("car_doc_id")))
-    waiting = seated.where(F.isnull("car_doc_id")).drop("car_doc_id")
-    late, _ = _find_cars(_rides(waiting), free, [rules.last_search])
-    served = seated.where(F.isnotnull("car_doc_id")).unionByName(waiting.join(late, "ride_id"))
-
-    status = F.when(F.isnotnull("car_doc_id"), "served").when(plannable, "no_car").otherwise("unplannable")
     schedule = _timed(model, served, fleet)
     return requests.join(schedule, "doc_id", "left").select(
         "doc_id", status.alias("status"), *schedule.columns[1:]
     )
 
 
-def _with_drive(model: PipelineModel, df: DataFrame, start: str, goal: str, at: str, name: str) -> DataFrame:
+def _with_drive(
+    model: PipelineModel, df: DataFrame, start: str, goal: str, at: str, name: str
+) -> DataFrame:
     """Add the predicted minutes from one point column to another."""
     (start_lat, start_lon), (goal_lat, goal_lon) = geo.lat_lon(start), geo.lat_lon(goal)
     values = (F.hour(clock.from_micros(at)), start_lon, start_lat, goal_lon, goal_lat)
@@ -130,7 +135,9 @@ def _routed(model: PipelineModel, riders: DataFrame) -> DataFrame:
     along = lat * F.col("north") + lon * F.cos(F.radians(F.col("level"))) * F.col("east")
     in_order = ride.orderBy("leaves", "along", "doc_id")
     stops = (
-        riders.withColumns({"north": north, "east": east, "level": F.avg("pick_location.lat").over(ride)})
+        riders.withColumns(
+            {"north": north, "east": east, "level": F.avg("pick_location.lat").over(ride)}
+        )
         .select("*", F.inline(F.array(*ends)))
         .withColumn("along", along)
         .withColumn("stop_no", F.row_number().over(in_order))
@@ -158,7 +165,9 @@ def _alone_where(seated: DataFrame, condition: Column) -> DataFrame:
         "pickup_minute": F.lit(0.0),
         "ride_minutes": F.col("direct_minutes"),
     }
-    chosen = {name: F.when(F.col("alone"), value).otherwise(F.col(name)) for name, value in direct.items()}
+    chosen = {
+        name: F.when(F.col("alone"), value).otherwise(F.col(name)) for name, value in direct.items()
+    }
     return seated.withColumn("alone", condition).withColumns(chosen).drop("alone")
 
 
@@ -171,18 +180,8 @@ def _rides(seated: DataFrame) -> DataFrame:
     )
 
 
-def _find_cars(rides: DataFrame, free: DataFrame, searches: Sequence[Reach]) -> tuple[DataFrame, DataFrame]:
-    """Return ``ride_id`` with ``car_doc_id``, and the cars that are still free."""
-    found = [rides.select("id", F.col("id").alias("other_id")).limit(0)]
-    for reach in searches:
-        rides, waiting = materialize_counted(rides)
-        if not waiting:
-            break
-        free = materialize(free) if len(found) > 1 else free
-        found.append(match_nearby(rides, free, reach))
-        rides = rides.join(found[-1], "id", "anti")
-        free = free.join(found[-1].select(F.col("other_id").alias("id")), "id", "anti")
-    return reduce(DataFrame.unionByName, found).toDF("ride_id", "car_doc_id"), free
+def _with_cars(seated: DataFrame, matches: DataFrame, how: str) -> DataFrame:
+    return seated.join(matches.toDF("ride_id", "car_doc_id"), "ride_id", how)
 
 
 def _timed(model: PipelineModel, served: DataFrame, fleet: DataFrame) -> DataFrame:

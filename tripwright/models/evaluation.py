@@ -19,8 +19,7 @@ from tripwright.functions import clock
 from tripwright.models import tree, trip_time
 from tripwright.models.trip_time import FEATURES, MINUTES, SEED
 from tripwright.operators.cleaning import ROUTE, route_cells
-from tripwright.operators.hints import small_table
-from tripwright.scratch import materialize, materialize_measured
+from tripwright.scratch import materialize, materialize_measured, small_table
 
 _TUNING_COLUMNS = (
     "max_depth int, max_bins int, trips long, baseline_mae double, "
@@ -53,7 +52,9 @@ def route_baseline(trips: DataFrame, cutoff: date) -> DataFrame:
     is_train, n, minutes = F.col("is_train"), F.col("n"), F.col(MINUTES)
     trained, trained_minutes = F.when(is_train, n), F.when(is_train, n * minutes)
     histogram, seen = materialize_measured(
-        trips.groupBy(*route_cells(), "pick_up_hour", picked_up_before(cutoff).alias("is_train"), MINUTES)
+        trips.groupBy(
+            *route_cells(), "pick_up_hour", picked_up_before(cutoff).alias("is_train"), MINUTES
+        )
         .agg(F.count("*").alias("n")),
         overall=F.sum(trained_minutes) / F.sum(trained),
     )
@@ -76,7 +77,9 @@ def route_baseline(trips: DataFrame, cutoff: date) -> DataFrame:
         .groupBy(F.when(is_train, "train").otherwise("test").alias("split"))
         .agg(
             F.sum(n).alias("trips"),
-            F.when(F.min(minutes) < F.max(minutes), 1 - weighted_mean(error * error) / variance).alias("r2"),
+            F.when(
+                F.min(minutes) < F.max(minutes), 1 - weighted_mean(error * error) / variance
+            ).alias("r2"),
             F.sqrt(weighted_mean(error * error)).alias("rmse"),
             weighted_mean(F.abs(error)).alias("mae"),
         )
@@ -88,12 +91,16 @@ def standard_models() -> dict[str, Estimator]:
     # Coordinates vary in their third decimal only. Centring keeps the normal equations accurate.
     centre = StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False)
     return {
-        "linear": Pipeline(stages=[centre, LinearRegression(featuresCol="centred", solver="normal")]),
+        "linear": Pipeline(
+            stages=[centre, LinearRegression(featuresCol="centred", solver="normal")]
+        ),
         "tree": trip_time.regression_tree(),
         "forest": RandomForestRegressor(
             numTrees=12, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="0.8", seed=SEED
         ),
-        "boosted": GBTRegressor(maxIter=10, maxDepth=5, minInstancesPerNode=5, stepSize=0.4, seed=SEED),
+        "boosted": GBTRegressor(
+            maxIter=10, maxDepth=5, minInstancesPerNode=5, stepSize=0.4, seed=SEED
+        ),
     }
 
 
@@ -108,12 +115,16 @@ def compare_models(
     rows = examples(trips, picked_up_before(cutoff).alias("is_train"))
     training, held_out = rows.where("is_train"), rows.where(~F.col("is_train"))
     models = trip_time.side_by_side(
-        rows.sparkSession, lambda regressor: trip_time.fit_model(training, regressor), regressors.values()
+        rows.sparkSession,
+        lambda regressor: trip_time.fit_model(training, regressor),
+        regressors.values(),
     )
     columns = {name: f"{name}_minutes" for name in regressors}
     for column, model in zip(columns.values(), models):
         held_out = trip_time.score_trips(model, held_out, column)
-    predictions = materialize(held_out.select("trip_id", F.col(MINUTES).alias("minutes"), *columns.values()))
+    predictions = materialize(
+        held_out.select("trip_id", F.col(MINUTES).alias("minutes"), *columns.values())
+    )
     named = [F.col(column).alias(name) for name, column in columns.items()]
     stacked = predictions.unpivot("minutes", named, "model", "prediction")
     return Evaluation(predictions, trip_time.r_squared(stacked, ["model"], label="minutes"))
@@ -134,7 +145,9 @@ def backtest(trips: DataFrame, week_starts: Sequence[date]) -> Evaluation:
             F.col("prediction").alias("predicted_minutes"),
         )
 
-    predictions = reduce(DataFrame.unionByName, trip_time.side_by_side(rows.sparkSession, replay, week_starts))
+    predictions = reduce(
+        DataFrame.unionByName, trip_time.side_by_side(rows.sparkSession, replay, week_starts)
+    )
     scores = trip_time.r_squared(predictions, ["week_start"], "minutes", "predicted_minutes")
     return Evaluation(predictions, scores)
 
@@ -162,7 +175,9 @@ def tune_tree(
             for depth in depths
             for measure in (trip_time.r2, trip_time.mae)
         )
-        sides = tree.score_at_depths(model, rows, depths).groupBy((F.col("fold") == fold).alias("held_out"))
+        sides = tree.score_at_depths(model, rows, depths).groupBy(
+            (F.col("fold") == fold).alias("held_out")
+        )
         return {side["held_out"]: side for side in sides.agg(*measures).collect()}
 
     settings = list(itertools.product(bins, range(folds)))
@@ -182,5 +197,7 @@ def tune_tree(
         for depth, max_bins in sorted(itertools.product(depths, bins))
     }
     best = max(grid, key=lambda setting: (grid[setting][1] is not None, grid[setting][1] or 0.0))
-    report = [(*setting, count, baseline, *values, setting == best) for setting, values in grid.items()]
+    report = [
+        (*setting, count, baseline, *values, setting == best) for setting, values in grid.items()
+    ]
     return small_table(spark, report, _TUNING_COLUMNS), trip_time.fit_trip_time(rows, *best)

@@ -57,11 +57,17 @@ def forecast_week(trips: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     alike = Window.partitionBy("hour", "is_weekend")
     like_days = F.col("any_day") * _factor(F.sum(city).over(alike), F.sum("any_day").over(alike))
     rhythm = (
-        week.join(slots.groupBy("weekday", "hour").agg(F.sum("usual").alias("city")), ["weekday", "hour"], "left")
+        week.join(
+            slots.groupBy("weekday", "hour").agg(F.sum("usual").alias("city")),
+            ["weekday", "hour"],
+            "left",
+        )
         .fillna(0.0, subset=["city"])
         .withColumns({"is_weekend": is_weekend, "any_day": any_day})
         .withColumn("like_days", like_days)
-        .withColumn("share", F.col("like_days") * _factor(city, F.col("like_days")) / (total_usual or 1.0))
+        .withColumn(
+            "share", F.col("like_days") * _factor(city, F.col("like_days")) / (total_usual or 1.0)
+        )
         .select("weekday", "hour", "is_weekend", "share")
     )
 
@@ -69,7 +75,9 @@ def forecast_week(trips: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     cell_slot = Window.partitionBy(*CELL, "hour", "is_weekend")
 
     def adjusted(group: Window) -> Column:
-        return F.col("expected") * _factor(F.sum("usual").over(group), F.sum("expected").over(group))
+        return F.col("expected") * _factor(
+            F.sum("usual").over(group), F.sum("expected").over(group)
+        )
 
     grid = (
         counts.where(offset < 0)
@@ -90,10 +98,18 @@ def forecast_week(trips: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     )
     # What was cut off as crowds is spread over all cells, so that the week's total is kept.
     scale = total / total_usual / weeks if total else 0.0
-    actual = counts.where(offset.between(0, _WEEK - 1)).withColumnRenamed("pickups", "actual_pickups")
+    actual = counts.where(offset.between(0, _WEEK - 1)).withColumnRenamed(
+        "pickups", "actual_pickups"
+    )
     return (
         grid.join(actual, [*CELL, "day", "hour"], "left")
         .fillna(0, subset=["actual_pickups"])
         .transform(with_hour_start)
-        .select(*CELL, "hour_start", "actual_pickups", "hour_mean", (F.col("expected") * scale).alias("forecast_pickups"))
+        .select(
+            *CELL,
+            "hour_start",
+            "actual_pickups",
+            "hour_mean",
+            (F.col("expected") * scale).alias("forecast_pickups"),
+        )
     )

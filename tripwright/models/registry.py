@@ -61,5 +61,7 @@ class ModelRegistry:
         if self._loaded is None or self._loaded.version != versions[-1]:
             path = f"{self._folder.path}/{_VERSION}{versions[-1]:08d}"
             training = self.spark.read.schema("trips long, mean double").json(f"{path}/training")
-            self._loaded = Release(versions[-1], PipelineModel.load(f"{path}/model"), *training.first())
+            self._loaded = Release(
+                versions[-1], PipelineModel.load(f"{path}/model"), *training.first()
+            )
         return self._loaded

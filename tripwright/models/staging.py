@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from tripwright.models.trip_time import SEED
 from tripwright.operators.cleaning import PICKUP
-from tripwright.operators.hints import small_table
-from tripwright.scratch import materialize
+from tripwright.scratch import materialize, small_table
 
 # Kilometres per degree at the city's latitude, which make the map a plane.
 KM_PER_LON = 84.3
@@ -33,7 +32,9 @@ def staging_points(trips: DataFrame, count: int = 20) -> DataFrame:
     trips. Exact passes over all pickups then move each point to the mean of its own.
     """
     lat, lon = (F.col(name) for name in PICKUP)
-    places = materialize(trips.groupBy(lat.alias("lat"), lon.alias("lon")).agg(F.count("*").alias("n")))
+    places = materialize(
+        trips.groupBy(lat.alias("lat"), lon.alias("lon")).agg(F.count("*").alias("n"))
+    )
     points = _rough_points(places, count)
     while points:
         groups = _nearest_groups(places, points)
@@ -61,7 +62,9 @@ def _rough_points(places: DataFrame, count: int) -> list[Point]:
     few = places.limit(count + 1).collect()
     if len(few) <= count:
         return sorted((place.lat, place.lon) for place in few)
-    plane = places.select((F.col("lat") * KM_PER_LAT).alias("y"), (F.col("lon") * KM_PER_LON).alias("x"), "n")
+    plane = places.select(
+        (F.col("lat") * KM_PER_LAT).alias("y"), (F.col("lon") * KM_PER_LON).alias("x"), "n"
+    )
     cells = materialize(
         plane.groupBy(F.floor(F.col("y") / _COARSE_KM), F.floor(F.col("x") / _COARSE_KM))
         .agg(_weighted_mean("y"), _weighted_mean("x"), F.sum("n").alias("weight"))
@@ -83,7 +86,11 @@ def _nearest_groups(places: DataFrame, points: Sequence[Point]) -> list[Row]:
     cost = F.array_min("squares") * F.col("n")
     return (
         places.withColumn("squares", F.expr(f"array({squares})"))
-        .select("*", F.array_position("squares", F.array_min("squares")).alias("point_no"), cost.alias("cost"))
+        .select(
+            "*",
+            F.array_position("squares", F.array_min("squares")).alias("point_no"),
+            cost.alias("cost"),
+        )
         .groupBy("point_no")
         .agg(
             _weighted_mean("lat"),

@@ -10,8 +10,8 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.operators.hints import broadcast_if_small, small_table
-from tripwright.scratch import scratch_folder
+from tripwright.operators.hints import broadcast_if_small
+from tripwright.scratch import scratch_folder, small_table
 
 # What the rules call each feature, in the order of the feature vector.
 RULE_NAMES = ("hour", "pick_lon", "pick_lat", "drop_lon", "drop_lat")

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
@@ -59,7 +60,9 @@ def with_split(
     df: DataFrame, key: Sequence[str], fraction: float = TRAIN_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Add ``split``, ``train`` or ``test``: the same on every run and in any file layout."""
-    return df.withColumn("split", F.when(uniform_draw(key, seed) < fraction, "train").otherwise("test"))
+    return df.withColumn(
+        "split", F.when(uniform_draw(key, seed) < fraction, "train").otherwise("test")
+    )
 
 
 def split_train_test(
@@ -85,22 +88,27 @@ def fit_model(df: DataFrame, regressor: Estimator) -> PipelineModel:
     return PipelineModel([feature_assembler(), regressor.fit(assemble_features(df))])
 
 
-def fit_trip_time(df: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> PipelineModel:
+def fit_trip_time(
+    df: DataFrame, max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS
+) -> PipelineModel:
     """Train the regression tree on clean trips."""
     return fit_model(df, regression_tree(max_depth, max_bins))
 
 
 def side_by_side(spark: SparkSession, work: Callable, items: Iterable) -> list:
-    """Run ``work`` on each item at the same time, so that one fit's pauses do not idle the cluster."""
+    """Run ``work`` on all items at once, so that one fit's pauses do not idle the cluster."""
+    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_PARALLEL_FITS) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        started = [pool.submit(copy_context().run, inherit(work), item) for item in items]
         return [future.result() for future in started]
 
 
 def load_model(spark: SparkSession, path: str) -> PipelineModel:
     """Load a saved pipeline, or a bare regression model that takes the ``features`` vector."""
     model = DefaultParamsReader.loadParamsInstance(path, spark)
-    return model if isinstance(model, PipelineModel) else PipelineModel([feature_assembler(), model])
+    return (
+        model if isinstance(model, PipelineModel) else PipelineModel([feature_assembler(), model])
+    )
 
 
 def score_trips(model: PipelineModel, df: DataFrame, name: str = "prediction") -> DataFrame:

@@ -29,7 +29,10 @@ def audit_files(file_lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(
             F.count("*").alias("total_lines"),
-            *(F.count_if(F.col("kind") == kind).alias(f"{kind}_lines") for kind in lines.LINE_KINDS),
+            *(
+                F.count_if(F.col("kind") == kind).alias(f"{kind}_lines")
+                for kind in lines.LINE_KINDS
+            ),
             F.count_if(is_record & F.isnull("pickup")).alias("bad_pickup_times"),
             F.min("pickup").alias("first_pickup"),
             F.max("pickup").alias("last_pickup"),
@@ -54,7 +57,9 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     Values are counted first, so each distinct text is shuffled and parsed only once.
     """
     name, text = F.col("column_name"), F.col("text")
-    values = raw.unpivot([], list(schemas.TRIP_COLUMNS), "column_name", "text").withColumn("n", F.lit(1))
+    values = raw.unpivot([], list(schemas.TRIP_COLUMNS), "column_name", "text").withColumn(
+        "n", F.lit(1)
+    )
     every_column = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(schemas.TRIP_COLUMNS))).alias("column_name"), F.lit(0).alias("n")
     )
@@ -111,8 +116,13 @@ def audit_offsets(messages: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     offsets = F.col("offsets")
     steps = F.expr("transform(offsets, (offset, i) -> offset - offsets[greatest(i - 1, 0)] - 1)")
     blocks = (
-        messages.groupBy(*partition, clock.floor_div("msg_offset", _OFFSETS_PER_BLOCK).alias("block"))
-        .agg(F.count("*").alias("deliveries"), F.sort_array(F.collect_set("msg_offset")).alias("offsets"))
+        messages.groupBy(
+            *partition, clock.floor_div("msg_offset", _OFFSETS_PER_BLOCK).alias("block")
+        )
+        .agg(
+            F.count("*").alias("deliveries"),
+            F.sort_array(F.collect_set("msg_offset")).alias("offsets"),
+        )
         .withColumn("holes", F.filter(steps, lambda size: size > 0))
         .select(
             *partition,

@@ -10,9 +10,14 @@ from tripwright.operators import greedy
 from tripwright.operators.cleaning import DROPOFF, PICKUP, route_cells
 from tripwright.operators.matching import PAIRS_PER_TASK, match_best_first
 from tripwright.operators.ordered import with_row_index
-from tripwright.operators.proximity import Neighbours, near_pairs
+from tripwright.operators.proximity import (
+    Neighbours,
+    near_pairs,
+    pair_closest_first,
+    without_paired,
+)
 from tripwright.operators.tiles import Reach
-from tripwright.scratch import materialize, materialize_counted
+from tripwright.scratch import materialize, materialize_counted, materialize_measured
 
 # Two trips are compatible if they start within five minutes and 300 m, and end within 500 m.
 COMPATIBLE = Reach.of(seconds_before=300, seconds_after=300, pickup=300, dropoff=500)
@@ -27,13 +32,11 @@ _AREA_DEGREES = 0.02
 
 
 def _rides(trips: DataFrame) -> DataFrame:
-    return materialize(
-        trips.select(
-            F.col("trip_id").alias("id"),
-            clock.to_micros("pickup_datetime").alias("at"),
-            geo.point(*PICKUP).alias("pickup"),
-            geo.point(*DROPOFF).alias("dropoff"),
-        )
+    return trips.select(
+        F.col("trip_id").alias("id"),
+        clock.to_micros("pickup_datetime").alias("at"),
+        geo.point(*PICKUP).alias("pickup"),
+        geo.point(*DROPOFF).alias("dropoff"),
     )
 
 
@@ -42,23 +45,26 @@ def carpool_partners(trips: DataFrame, reach: Reach = COMPATIBLE) -> DataFrame:
 
     The gap is the distance between the pickups plus that between the dropoffs.
     """
-    rides = _rides(trips)
+    rides, ids = materialize_measured(_rides(trips), lowest=F.min("id"), highest=F.max("id"))
     # Every trip finds itself, so the two lowest ids of a place include a partner if there is one.
     found = Neighbours(rides, reach).around(rides, lowest=2)
-    partner = F.struct(geo.millimetres("distance_m"), "other_id", "distance_m")
+
+    # With gap and id packed into one number, Spark keeps a running best and sorts no pairs.
+    lowest, highest = ids["lowest"] or 0, ids["highest"] or 0
+    span = highest - lowest + 1
+    wide = "long" if span * (sum(reach.metres.values()) + 1) * 1_000 < 2**62 else "decimal(29, 0)"
+    rank = geo.millimetres("distance_m").cast(wide) * F.lit(str(span)).cast(wide) + (
+        F.col("other_id").cast(wide) - lowest
+    )
     return (
-        found.groupBy(F.col("id").alias("trip_id"))
+        found.withColumn("rank", F.when(F.col("other_id") != F.col("id"), rank))
+        .groupBy(F.col("id").alias("trip_id"))
         .agg(
             (F.sum("neighbours") - 1).alias("partners"),
-            F.min(F.when(F.col("other_id") != F.col("id"), partner)).alias("best"),
+            F.min_by("other_id", "rank").alias("best_trip_id"),
+            F.min_by("distance_m", "rank").alias("gap_m"),
         )
         .where(F.col("partners") > 0)
-        .select(
-            "trip_id",
-            "partners",
-            F.col("best.other_id").alias("best_trip_id"),
-            F.col("best.distance_m").alias("gap_m"),
-        )
     )
 
 
@@ -70,32 +76,40 @@ def carpool_pairs(
     Trips on the very same route rank before all others, and there can be any number of them. They
     are paired first, without listing their pairs. That leaves one trip per route and window.
     """
-    rides = _rides(trips)
-    same_route = materialize(_pairs_on_one_route(rides, reach.after))
-    paired = same_route.select(F.explode(F.array("low", "high")).alias("id"))
-    rest = materialize(rides.join(paired, "id", "anti"))
 
     def area(prefix: str) -> Column:
-        cells = [c for end in _ENDS for c in geo.cell(*geo.lat_lon(prefix + end), end, _AREA_DEGREES)]
         hour = clock.floor_div(f"{prefix}at", clock.HOUR * clock.MICROS_PER_SECOND)
-        return F.xxhash64(hour, *cells)
-
-    candidates = near_pairs(rest, rest, reach).where(F.col("id") < F.col("other_id"))
-    ranked = candidates.select(
-        F.col("id").alias("low"),
-        F.col("other_id").alias("high"),
-        geo.millimetres("distance_m").alias("cost"),
-        area("").alias("low_area"),
-        area("other_").alias("high_area"),
-    )
-    chosen = same_route.unionByName(match_best_first(ranked, pairs_per_task))
+        axes = (axis for end in _ENDS for axis in geo.lat_lon(prefix + end))
+        return F.xxhash64(hour, *(geo.cell_index(axis, _AREA_DEGREES) for axis in axes))
+
+    def choose(candidates: DataFrame) -> DataFrame:
+        ranked = candidates.select(
+            F.col("id").alias("low"),
+            F.col("other_id").alias("high"),
+            geo.millimetres("distance_m").alias("cost"),
+            area("").alias("low_area"),
+            area("other_").alias("high_area"),
+        )
+        return match_best_first(ranked, pairs_per_task)
 
-    partners = rides.select(F.col("id").alias("high"), *(F.col(e).alias(f"other_{e}") for e in _ENDS))
+    rides = materialize(_rides(trips))
+    same_route = materialize(_pairs_on_one_route(rides, reach.after))
+    rest = materialize(without_paired(rides, same_route))
+    widest_gap = sum(reach.metres.values()) + 1
+    chosen = same_route.unionByName(pair_closest_first(rest, reach, choose, widest_gap))
+
+    partners = rides.select(
+        F.col("id").alias("high"), *(F.col(e).alias(f"other_{e}") for e in _ENDS)
+    )
     gap = sum(geo.distance_m(*geo.lat_lon(end), *geo.lat_lon(f"other_{end}")) for end in _ENDS)
     return (
         chosen.join(rides.withColumnRenamed("id", "low"), "low")
         .join(partners, "high")
-        .select(F.col("low").alias("trip_id"), F.col("high").alias("partner_trip_id"), gap.alias("gap_m"))
+        .select(
+            F.col("low").alias("trip_id"),
+            F.col("high").alias("partner_trip_id"),
+            gap.alias("gap_m"),
+        )
     )
 
 
@@ -116,14 +130,17 @@ def _pairs_on_one_route(rides: DataFrame, window: int) -> DataFrame:
     # A different route less than a millimetre away would tie with these pairs. Such routes are
     # left to the general method.
     def routes(df: DataFrame) -> DataFrame:
-        return df.select(*_ENDS).distinct().select("*", F.xxhash64(*_ENDS).alias("id"), F.lit(0).alias("at"))
+        return (
+            df.select(*_ENDS)
+            .distinct()
+            .select("*", F.xxhash64(*_ENDS).alias("id"), F.lit(0).alias("at"))
+        )
 
     close = near_pairs(routes(slots), routes(routed), _HAIRS_BREADTH, scales=[16])
     rivalled = close.where(F.col("id") != F.col("other_id")).select(*_ENDS)
+    slots = materialize(slots.join(rivalled, list(_ENDS), "anti"))
     members = materialize(
-        routed.join(materialize(slots.join(rivalled, list(_ENDS), "anti")), [*_ENDS, "slot"]).select(
-            "run", "all_compatible", "id", "at"
-        )
+        routed.join(slots, [*_ENDS, "slot"]).select("run", "all_compatible", "id", "at")
     )
 
     # Where every trip of a run suits every other, the pairs are simply its ids, two by two.
@@ -174,14 +191,17 @@ def _slots_in_runs(routed: DataFrame, window: int) -> DataFrame:
 
 def carpool_savings(trips: DataFrame, slot_minutes: int = 10, seats: int = 4) -> DataFrame:
     """Estimate per day the vehicles needed if trips of one route and slot were pooled."""
+    riders = F.greatest("passenger_count", F.lit(1))
     pools = trips.groupBy(
         F.col("pickup_datetime").cast("date").alias("pickup_date"),
         clock.slot_number("pickup_datetime", slot_minutes * clock.MINUTE),
         *route_cells(),
-    ).agg(F.count("*").alias("size"), F.sum(F.greatest("passenger_count", F.lit(1))).alias("riders"))
+    ).agg(F.count("*").alias("size"), F.sum(riders).alias("riders"))
     days = pools.groupBy("pickup_date").agg(
         F.sum("size").alias("trips"),
         F.sum(F.when(F.col("size") > 1, F.col("size")).otherwise(0)).alias("pooled_trips"),
-        F.sum(F.least(clock.floor_div(F.col("riders") + seats - 1, seats), "size")).alias("vehicles"),
+        F.sum(
+            F.least(clock.floor_div(F.col("riders") + seats - 1, seats), "size")
+        ).alias("vehicles"),
     )
     return days.withColumn("saved_share", 1 - F.col("vehicles") / F.col("trips"))

@@ -113,6 +113,11 @@ def route_cells(cell_degrees: float = geo.CELL_DEGREES) -> list[Column]:
     return [*geo.cell(*PICKUP, "from", cell_degrees), *geo.cell(*DROPOFF, "to", cell_degrees)]
 
 
+def km_band() -> Column:
+    """Return the whole kilometres between a clean trip's ends."""
+    return F.floor(geo.distance_m(*PICKUP, *DROPOFF) / 1_000).cast("int")
+
+
 def cleaning_outcome(box: Box = SERVICE_AREA) -> Column:
     """Name the first rule that removes a typed trip, or ``kept``."""
 

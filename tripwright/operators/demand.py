@@ -57,12 +57,17 @@ def demand_spikes(
 def live_vs_history(requests: DataFrame, trips: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:
     """Compare each cell's share of the live requests with its share of the past pickups."""
     location = geo.lat_lon("pick_location")
-    live = requests.where(box.contains(*location)).select(*geo.cell(*location), F.lit(True).alias("live"))
+    live = requests.where(box.contains(*location)).select(
+        *geo.cell(*location), F.lit(True).alias("live")
+    )
     past = trips.select(*geo.cell(*PICKUP), F.lit(False).alias("live"))
     counts, totals = materialize_measured(
         live.unionByName(past)
         .groupBy(*CELL)
-        .agg(F.count_if("live").alias("live_requests"), F.count_if(~F.col("live")).alias("past_trips")),
+        .agg(
+            F.count_if("live").alias("live_requests"),
+            F.count_if(~F.col("live")).alias("past_trips"),
+        ),
         live=F.coalesce(F.sum("live_requests"), F.lit(0)),
         past=F.coalesce(F.sum("past_trips"), F.lit(0)),
     )

@@ -136,7 +136,9 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
     return newest.select(*key, "newest.*").select(*rows.columns)
 
 
-def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str) -> DataFrame:
+def apply_changes(
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str
+) -> DataFrame:
     """Return the current rows of a keyed table to which ``changes`` have not been merged yet.
 
     Only the changes are grouped. The stored rows are merely tested against the changed keys, so
@@ -146,7 +148,9 @@ def apply_changes(stored: DataFrame, changes: DataFrame, key: Sequence[str], ver
 
     def unbeaten(rows: DataFrame, rivals: DataFrame, loses_ties: bool) -> DataFrame:
         rivals = rivals.select(*(F.col(name).alias(f"rival_{name}") for name in (*key, version)))
-        own, rival = F.struct(F.col(version).alias("v")), F.struct(F.col(f"rival_{version}").alias("v"))
+        own, rival = (
+            F.struct(F.col(version).alias("v")), F.struct(F.col(f"rival_{version}").alias("v"))
+        )
         same_key = [F.col(name) == F.col(f"rival_{name}") for name in key]
         return rows.join(rivals, [*same_key, rival >= own if loses_ties else rival > own], "anti")
 
@@ -168,10 +172,15 @@ def merge_writes(stored: DataFrame, writes: DataFrame, version: str = "write_seq
         _newest(content, version), F.count_distinct(version).alias("writes")
     )
     stored_stays = F.isnull("newest") | (F.col(f"stored.{version}") > F.col(f"newest.{version}"))
-    outcome = F.when(F.isnull("stored"), "inserted").when(stored_stays, "kept").otherwise("replaced")
+    outcome = (
+        F.when(F.isnull("stored"), "inserted").when(stored_stays, "kept").otherwise("replaced")
+    )
     merged = stored.join(written, "doc_id", "full").withColumn(
         "winner", F.when(stored_stays, F.col("stored")).otherwise(F.col("newest"))
     )
     return merged.select(
-        "doc_id", "winner.*", F.coalesce("writes", F.lit(0)).alias("writes"), outcome.alias("outcome")
+        "doc_id",
+        "winner.*",
+        F.coalesce("writes", F.lit(0)).alias("writes"),
+        outcome.alias("outcome"),
     )

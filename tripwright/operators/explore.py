@@ -121,7 +121,9 @@ def sample_per_cell(docs: DataFrame, size: int = 20, seed: int = 0) -> DataFrame
     )
     drawn = top_per_group(points, CELL, [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"], size, "draw")
     weight = (F.count("*") / F.least(F.count("*"), F.lit(size))).alias("weight")
-    return drawn.join(points.groupBy(*CELL).agg(weight), list(CELL)).select(*points.columns, "weight")
+    return drawn.join(points.groupBy(*CELL).agg(weight), list(CELL)).select(
+        *points.columns, "weight"
+    )
 
 
 def named_requests(user_docs: DataFrame) -> DataFrame:
@@ -138,7 +140,10 @@ def approx_active_users(user_docs: DataFrame) -> DataFrame:
     hours = materialize(
         named_requests(user_docs)
         .groupBy(clock.slot_start("event_time", clock.HOUR).alias("hour"))
-        .agg(F.count("*").alias("requests"), F.hll_sketch_agg("user_key", _HLL_PRECISION).alias("users"))
+        .agg(
+            F.count("*").alias("requests"),
+            F.hll_sketch_agg("user_key", _HLL_PRECISION).alias("users"),
+        )
     )
     measures = (
         F.coalesce(F.sum("requests"), F.lit(0)).alias("requests"),
@@ -149,7 +154,9 @@ def approx_active_users(user_docs: DataFrame) -> DataFrame:
         "day": hours.groupBy(clock.slot_start("hour", clock.DAY).alias("period_start")),
         "all": hours.groupBy(),
     }
-    levels = (g.agg(*measures).select(F.lit(name).alias("grain"), "*") for name, g in grains.items())
+    levels = (
+        g.agg(*measures).select(F.lit(name).alias("grain"), "*") for name, g in grains.items()
+    )
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), levels)
 
 
@@ -180,17 +187,25 @@ def estimate_from_predictions(requests: DataFrame, predictions: DataFrame) -> Da
         .groupBy("route")
         .agg(
             estimate(F.sum("n"), F.sum("total")).alias("any_hour"),
-            F.map_from_entries(F.collect_list(F.when(F.isnotnull("hour"), hourly))).alias("by_hour"),
+            F.map_from_entries(
+                F.collect_list(F.when(F.isnotnull("hour"), hourly))
+            ).alias("by_hour"),
         )
     )
     same_hour = F.try_element_at("by_hour", F.hour("event_time"))
     matched_on = (
-        F.when(same_hour.isNotNull(), "route_hour").when(F.isnotnull("any_hour"), "route").otherwise("none")
+        F.when(same_hour.isNotNull(), "route_hour")
+        .when(F.isnotnull("any_hour"), "route")
+        .otherwise("none")
     )
     return (
         requests.select("doc_id", "event_time", route)
         .join(by_route, "route", "left")
-        .select("doc_id", matched_on.alias("matched_on"), F.coalesce(same_hour, "any_hour").alias("best"))
+        .select(
+            "doc_id",
+            matched_on.alias("matched_on"),
+            F.coalesce(same_hour, "any_hour").alias("best"),
+        )
         .select("doc_id", "matched_on", "best.*")
         .fillna(0, subset=["predictions"])
     )

@@ -31,12 +31,16 @@ def trips_in_progress(trips: DataFrame) -> DataFrame:
     def change(time: str, sign: int) -> Column:
         minute = clock.floor_div(clock.to_seconds(time) + clock.MINUTE - 1, clock.MINUTE)
         passengers = F.col("passenger_count").cast("long") * sign
-        return F.struct(minute.alias("minute"), F.lit(sign).alias("trips"), passengers.alias("passengers"))
+        return F.struct(
+            minute.alias("minute"), F.lit(sign).alias("trips"), passengers.alias("passengers")
+        )
 
     load = ("trips", "passengers")
     sums = [F.sum(name).alias(name) for name in load]
     changes = materialize(
-        trips.select(F.inline(F.array(change("pickup_datetime", 1), change("dropoff_datetime", -1))))
+        trips.select(
+            F.inline(F.array(change("pickup_datetime", 1), change("dropoff_datetime", -1)))
+        )
         .groupBy("minute")
         .agg(*sums)
         .withColumn("day", clock.floor_div("minute", _MINUTES_PER_DAY))
@@ -55,7 +59,9 @@ def trips_in_progress(trips: DataFrame) -> DataFrame:
     until = F.coalesce(F.lead("minute").over(in_day), (F.col("day") + 1) * _MINUTES_PER_DAY)
     return (
         changes.unionByName(left_at_midnight)
-        .select("minute", until.alias("until"), *(F.sum(name).over(in_day).alias(name) for name in load))
+        .select(
+            "minute", until.alias("until"), *(F.sum(name).over(in_day).alias(name) for name in load)
+        )
         .where((F.col("trips") > 0) & (F.col("until") > F.col("minute")))
         .withColumn("minute", F.explode(F.sequence("minute", F.col("until") - 1)))
         .select(clock.from_seconds(F.col("minute") * clock.MINUTE).alias("minute_start"), *load)
@@ -76,11 +82,16 @@ def _trip_ends(trips: DataFrame) -> DataFrame:
 def fleet_imbalance(trips: DataFrame) -> DataFrame:
     """Count arrivals against departures per cell and hour, with the balance since midnight."""
     hour_start = clock.from_seconds(clock.floor_div("second", clock.HOUR) * clock.HOUR)
-    since_midnight = Window.partitionBy(*CELL, F.col("hour_start").cast("date")).orderBy("hour_start")
+    since_midnight = Window.partitionBy(*CELL, F.col("hour_start").cast("date")).orderBy(
+        "hour_start"
+    )
     return (
         _trip_ends(trips)
         .groupBy(*CELL, hour_start.alias("hour_start"))
-        .agg(F.count_if("is_pickup").alias("pickups"), F.count_if(~F.col("is_pickup")).alias("dropoffs"))
+        .agg(
+            F.count_if("is_pickup").alias("pickups"),
+            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
+        )
         .withColumn("net_arrivals", F.col("dropoffs") - F.col("pickups"))
         .withColumn("day_balance", F.sum("net_arrivals").over(since_midnight))
     )
@@ -137,7 +148,9 @@ def trip_chains(trips: DataFrame, reach: Reach = NEXT_FARE) -> DataFrame:
 
     def side(end: str) -> DataFrame:
         at = clock.to_micros(f"{end}_time").alias("at")
-        return trips.select(F.col("trip_id").alias("id"), at, F.col(end).alias("place"), F.lit(1).alias("size"))
+        return trips.select(
+            F.col("trip_id").alias("id"), at, F.col(end).alias("place"), F.lit(1).alias("size")
+        )
 
     links = match_nearby(side("pickup"), side("dropoff"), reach).toDF("node", "previous")
     placed = graphs.follow_to_start(links).join(links, "node").withColumnRenamed("node", "trip_id")
@@ -173,7 +186,9 @@ def travel_time_reach(
 def steady_state(trips: DataFrame, follow: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Return each cell's long-run share of a fleet that takes its next trip where it stopped."""
     moves = _cell_moves(trips, F.count("*").alias("weight"))
-    departures = moves.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("departures"))
+    departures = moves.groupBy(F.col("source").alias("node")).agg(
+        F.sum("weight").alias("departures")
+    )
     return (
         graphs.stationary_shares(moves, follow, tolerance)
         .join(departures, "node", "left")

@@ -17,7 +17,9 @@ def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     best = origins.select("node", F.lit(0.0).alias("cost"), F.lit(True).alias("improved"))
     improved = 1
     while improved:
-        frontier = best.where("improved").select(F.col("node").alias("source"), F.col("cost").alias("so_far"))
+        frontier = best.where("improved").select(
+            F.col("node").alias("source"), F.col("cost").alias("so_far")
+        )
         offers = links.join(frontier, "source").select(
             F.col("target").alias("node"), (F.col("so_far") + F.col("cost")).alias("offer")
         )
@@ -52,21 +54,31 @@ def stationary_shares(moves: DataFrame, follow: float, tolerance: float) -> Data
     # A move within a node is solved for directly; followed step by step it converges slowly.
     is_loop = F.col("source") == F.col("target")
     guess = (
-        chances.select(F.explode(F.array("source", "target")).alias("node"), "chance", is_loop.alias("loop"))
+        chances.select(
+            F.explode(F.array("source", "target")).alias("node"), "chance", is_loop.alias("loop")
+        )
         .groupBy("node")
         .agg((1 - F.max(F.when(F.col("loop"), F.col("chance")).otherwise(0.0))).alias("leaves"))
         .withColumn("visits", 1 / F.col("leaves"))
     )
     links = chances.where(~is_loop)
     jumping = F.col("visits") * F.col("leaves") - F.col("arrivals")
-    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("leaves", "visits", "arrivals")]
-    measures = {"low": F.min(jumping), "high": F.max(jumping), "mean": F.avg(jumping), "total": F.sum("visits")}
+    sums = [
+        F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("leaves", "visits", "arrivals")
+    ]
+    measures = {
+        "low": F.min(jumping),
+        "high": F.max(jumping),
+        "mean": F.avg(jumping),
+        "total": F.sum("visits"),
+    }
     while True:
         arrivals = links.join(guess.selectExpr("node AS source", "visits"), "source").selectExpr(
             "target AS node", "visits * chance AS arrivals"
         )
         checked, seen = materialize_measured(
-            guess.unionByName(arrivals, allowMissingColumns=True).groupBy("node").agg(*sums), **measures
+            guess.unionByName(arrivals, allowMissingColumns=True).groupBy("node").agg(*sums),
+            **measures,
         )
         if seen["total"] is None or seen["high"] - seen["low"] <= tolerance * seen["low"]:
             return checked.select("node", (F.col("visits") / F.lit(seen["total"])).alias("share"))
@@ -126,7 +138,9 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         small_star = large_star.withColumn("least", F.min("b").over(around)).select(moved_down)
         links, seen = materialize_measured(
-            small_star.where("a != b").distinct(), links=F.count("*"), digest=F.bit_xor(F.xxhash64("a", "b"))
+            small_star.where("a != b").distinct(),
+            links=F.count("*"),
+            digest=F.bit_xor(F.xxhash64("a", "b")),
         )
         if seen == previous:
             return links.toDF("node", "least")

@@ -31,7 +31,9 @@ def _unit_vectors(table: pa.Table) -> np.ndarray:
     return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
 
 
-def take_nearest(needs: pa.Table, offers: pa.Table, angle: float, before: int, after: int) -> pa.Table:
+def take_nearest(
+    needs: pa.Table, offers: pa.Table, angle: float, before: int, after: int
+) -> pa.Table:
     """Let each need, in order of time, take the nearest free offer in reach that is large enough."""
     by_time = [("at", "ascending"), ("id", "ascending")]
     needs, offers = needs.sort_by(by_time), offers.sort_by(by_time)
@@ -51,7 +53,9 @@ def take_nearest(needs: pa.Table, offers: pa.Table, angle: float, before: int, a
 
     takers, taken, squared_chords = [], [], []
     hopeful = np.flatnonzero(starts < stops)
-    for need, start, stop in zip(hopeful.tolist(), starts[hopeful].tolist(), stops[hopeful].tolist()):
+    for need, start, stop in zip(
+        hopeful.tolist(), starts[hopeful].tolist(), stops[hopeful].tolist()
+    ):
         scores = free[start:stop].dot(weights[need])
         if wanted[need] > 1:
             scores[room[start:stop] < wanted[need]] = np.inf

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import clock, geo, parsing
-from tripwright.operators.cleaning import DROPOFF, PICKUP, ROUTE, route_cells
+from tripwright.operators.cleaning import PICKUP, ROUTE, km_band, route_cells
 from tripwright.operators.explore import CELL, hourly_profile, total_distance
 from tripwright.operators.ordered import exact_median, top_per_group
 from tripwright.scratch import materialize, materialize_measured
@@ -75,7 +75,9 @@ def route_flows(trips: DataFrame) -> DataFrame:
 
 def top_routes_per_hour(trips: DataFrame, size: int = 5) -> DataFrame:
     """Rank the routes between different cells within each hour of the day."""
-    counts = materialize(trips.groupBy("pick_up_hour", *route_cells()).agg(F.count("*").alias("trips")))
+    counts = materialize(
+        trips.groupBy("pick_up_hour", *route_cells()).agg(F.count("*").alias("trips"))
+    )
     totals = counts.groupBy("pick_up_hour").agg(F.sum("trips").alias("total"))
     moving = counts.where(
         (F.col("from_lat") != F.col("to_lat")) | (F.col("from_lon") != F.col("to_lon"))
@@ -109,8 +111,7 @@ def duration_outliers(trips: DataFrame, min_trips: int = 8, spread: float = 1.5)
 
     Quartiles come from each band's histogram of whole seconds.
     """
-    km_band = F.floor(geo.distance_m(*PICKUP, *DROPOFF) / 1_000).cast("int")
-    banded = materialize(trips.select("trip_id", km_band.alias("km_band"), "trip_seconds"))
+    banded = materialize(trips.select("trip_id", km_band().alias("km_band"), "trip_seconds"))
     band = Window.partitionBy("km_band")
 
     def quartile(quarters: int) -> Column:
@@ -165,7 +166,9 @@ def approx_busy_routes(trips: DataFrame, min_share: float = 0.002) -> DataFrame:
         trips.select(*route_cells())
         .select(packed.alias("route"), (F.spark_partition_id() % _SKETCH_GROUPS).alias("group"))
         .groupBy("group")
-        .agg(F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch")),
+        .agg(
+            F.count("*").alias("n"), F.expr(f"approx_top_k_accumulate(route, {tracked}) AS sketch")
+        ),
         trips=F.coalesce(F.sum("n"), F.lit(0)),
     )
     items = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")

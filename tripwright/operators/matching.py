@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -45,7 +46,9 @@ def match_nearby(
 
     def propose(blocks: tuple[DataFrame, DataFrame]) -> DataFrame:
         columns = ["block", "tile", "id", "at", "size", f"{end}.lat", f"{end}.lon"]
-        asking, offered = (df.select(*columns).repartition(tasks, "block").groupBy("block") for df in blocks)
+        asking, offered = (
+            df.select(*columns).repartition(tasks, "block").groupBy("block") for df in blocks
+        )
         return asking.cogroup(offered).applyInArrow(
             lambda left, right: greedy.take_nearest(left, right, angle, before, after),
             "tile long, id long, other_id long, apart double",
@@ -61,12 +64,16 @@ def match_nearby(
         if dealt:
             blocks = tiles.dealt(attempt)
         elif crowded:
-            blocks = Tiles.count(_few_copies(tiles.queries), _few_copies(tiles.targets), block_side).covered()
+            blocks = Tiles.count(
+                _few_copies(tiles.queries), _few_copies(tiles.targets), block_side
+            ).covered()
         else:
             blocks = tiles.covered()
 
         doubtful = F.lit(True) if crowded else ~F.col("won")
-        proposals, seen = materialize_measured(_judged(propose(blocks)), doubtful=F.count_if(doubtful))
+        proposals, seen = materialize_measured(
+            _judged(propose(blocks)), doubtful=F.count_if(doubtful)
+        )
         won = proposals.where("won").select("id", "other_id")
         matched = won if matched is None else matched.unionByName(won)
         if not dealt and not seen["doubtful"]:
@@ -76,11 +83,36 @@ def match_nearby(
         if dealt:
             open_tiles = open_tiles.unionByName(tiles.oversized.select("tile"))
         needs, offers = (
-            side.join(open_tiles, "tile", "semi").join(matched.select(F.col(name).alias("id")), "id", "anti")
+            side.join(open_tiles, "tile", "semi").join(
+                matched.select(F.col(name).alias("id")), "id", "anti"
+            )
             for side, name in ((everything.queries, "id"), (everything.targets, "other_id"))
         )
         # Tiles only shrink, so they need counting again only while some are oversized.
-        tiles = Tiles.count(needs, offers, block_side) if crowded else replace(tiles, queries=needs, targets=offers)
+        tiles = (
+            Tiles.count(needs, offers, block_side)
+            if crowded
+            else replace(tiles, queries=needs, targets=offers)
+        )
+
+
+def match_in_turn(
+    needs: DataFrame, offers: DataFrame, searches: Sequence[Reach]
+) -> tuple[DataFrame, DataFrame]:
+    """Run :func:`match_nearby` for each reach in turn, on what the ones before it have left.
+
+    Returns all matches, and the offers that are still free.
+    """
+    matches = []
+    for reach in searches:
+        if matches:
+            needs, waiting = materialize_counted(needs.join(matches[-1], "id", "anti"))
+            if not waiting:
+                break
+            offers = materialize(offers)
+        matches.append(match_nearby(needs, offers, reach))
+        offers = offers.join(matches[-1].select(F.col("other_id").alias("id")), "id", "anti")
+    return reduce(DataFrame.unionByName, matches), offers
 
 
 def _few_copies(rows: DataFrame) -> DataFrame:
@@ -142,7 +174,8 @@ def _for_each_owner(pairs: DataFrame, tasks: int, pairs_per_task: int) -> DataFr
                 .drop("parts")
             )
     task = F.col("task")
-    return pairs.withColumn("task", F.explode(F.array_distinct(F.array("low_task", "high_task")))).select(
+    owners = F.array_distinct(F.array("low_task", "high_task"))
+    return pairs.withColumn("task", F.explode(owners)).select(
         "task",
         "cost",
         "low",

@@ -37,7 +37,9 @@ def decode_messages(
     wrapped = F.concat(F.lit('{"pair":['), payload, F.lit(",{}]}"))
     record = ", ".join(f"`{name}`: string" for name in fields)
     parsed = F.from_json(wrapped, f"pair array<struct<{record}>>, broken string", _STRICT_JSON)
-    decoded = "if(_parsed.broken IS NULL AND size(_parsed.pair) = 2, _parsed.pair[0], NULL) AS _record"
+    decoded = (
+        "if(_parsed.broken IS NULL AND size(_parsed.pair) = 2, _parsed.pair[0], NULL) AS _record"
+    )
     return (
         with_columns_once(df, {"_parsed": parsed})
         .selectExpr("*", decoded)

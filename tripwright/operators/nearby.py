@@ -1,12 +1,15 @@
-"""The cars around each ride request."""
+"""The cars around each ride request, and which one to send."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import clock, geo
 from tripwright.operators import documents
+from tripwright.operators.matching import match_in_turn
 from tripwright.operators.proximity import Neighbours
 from tripwright.operators.search import DEFAULT_HITS, DEFAULT_RADIUS, DEFAULT_UNIT
 from tripwright.operators.tiles import Reach
@@ -15,26 +18,55 @@ from tripwright.scratch import materialize
 # The usual search, among the cars reported in the five minutes up to a request.
 RECENT_CARS = Reach.of(300, 0, place=geo.to_metres(DEFAULT_RADIUS, DEFAULT_UNIT))
 
+# Cars that are close by are given out first, so that nobody loses one to a rider far away.
+CLOSE_CARS_FIRST = (RECENT_CARS.within(1_000), RECENT_CARS)
+
 
-def _sightings(docs: DataFrame) -> DataFrame:
-    return materialize(
-        documents.located_in_time(docs).select(
-            F.col("doc_id").alias("id"),
-            clock.to_micros("event_time").alias("at"),
-            F.col("pick_location").alias("place"),
-        )
+def sightings(docs: DataFrame, *extra: Column) -> DataFrame:
+    """Shape the documents that have a pickup and a time for the joins by distance."""
+    return documents.located_in_time(docs).select(
+        F.col("doc_id").alias("id"),
+        clock.to_micros("event_time").alias("at"),
+        F.col("pick_location").alias("place"),
+        *extra,
     )
 
 
+def cars_with_room(cars: DataFrame, seats_if_unknown: int = 1) -> DataFrame:
+    """Return the sightings of cars that have a free seat, with their number as ``size``."""
+    seats = F.coalesce("seat_available", F.lit(seats_if_unknown))
+    return sightings(cars.where(seats > 0), seats.alias("size"))
+
+
+def _age_seconds() -> Column:
+    return ((F.col("at") - F.col("other_at")) / clock.MICROS_PER_SECOND).alias("age_seconds")
+
+
 def nearest_cars(
     requests: DataFrame, cars: DataFrame, reach: Reach = RECENT_CARS, size: int = DEFAULT_HITS
 ) -> DataFrame:
     """Return the nearest recently reported cars for every request. A car may serve many."""
-    hits = Neighbours(_sightings(cars), reach).nearest(_sightings(requests), size)
-    return hits.select(
+    around = Neighbours(materialize(sightings(cars)), reach)
+    return around.nearest(materialize(sightings(requests)), size).select(
         F.col("id").alias("user_doc_id"),
         "hit_rank",
         F.col("other_id").alias("car_doc_id"),
         "distance_m",
-        ((F.col("at") - F.col("other_at")) / clock.MICROS_PER_SECOND).alias("age_seconds"),
+        _age_seconds(),
+    )
+
+
+def assign_cars(
+    requests: DataFrame, cars: DataFrame, searches: Sequence[Reach] = CLOSE_CARS_FIRST
+) -> DataFrame:
+    """Give every request a car of its own if one is left in reach, or else nulls."""
+    asking = materialize(sightings(requests, F.lit(1).alias("size")))
+    offered = materialize(cars_with_room(cars))
+    matches, _ = match_in_turn(asking, offered, searches)
+    sent = matches.join(offered.toDF(*(f"other_{name}" for name in offered.columns)), "other_id")
+    return asking.join(sent, "id", "left").select(
+        F.col("id").alias("user_doc_id"),
+        F.col("other_id").alias("car_doc_id"),
+        geo.distance_m(*geo.lat_lon("place"), *geo.lat_lon("other_place")).alias("distance_m"),
+        _age_seconds(),
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions.clock import floor_div
+from tripwright.scratch import materialize
 
 # Up to this rank Spark trims each group inside every task, before the shuffle.
 _TRIMMED_BEFORE_SHUFFLE = 1_000
@@ -111,7 +112,7 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
         return (last_rank >= lower) & (last_rank - F.col("rows") < upper)
 
     group = Window.partitionBy(*keys)
-    middle_bins = (
+    middle_bins = materialize(
         binned.groupBy(*keys, "bin")
         .agg(F.count("*").alias("rows"))
         .withColumns(

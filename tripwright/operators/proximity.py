@@ -6,7 +6,7 @@ materialize them first. All results are exact.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -27,10 +27,10 @@ _PAIRS_PER_TASK = 50_000_000
 # More targets than this at one exact place, within one span of time, are looked up and not joined.
 _PILE_ROWS = 16
 
-# Candidates that have to be ranked cost more than those that are only tested.
+# Where candidates have to be ranked, crowded tiles are searched with a smaller radius first.
 _RANKED_PER_TILE = 16
 _RADIUS_STEP = 4
-_MIN_RADIUS_M = 1.0
+_MIN_RADIUS_M = 0.1
 
 
 def near_pairs(
@@ -40,12 +40,41 @@ def near_pairs(
 
     The target's columns get the prefix ``other_``. ``distance_m`` sums over the point columns.
     """
-    return _pairs_in(fitting_tiles(queries, targets, reach, scales, _TARGETS_PER_TILE, _BLOCK_SIDE), reach)
+    tiles = fitting_tiles(queries, targets, reach, scales, _TARGETS_PER_TILE, _BLOCK_SIDE)
+    return _pairs_in(tiles, reach)
+
+
+def pair_closest_first(
+    rows: DataFrame, reach: Reach, choose: Callable[[DataFrame], DataFrame], limit: float
+) -> DataFrame:
+    """Pair rows with each other, as ``low`` and ``high``, up to a ``distance_m`` of ``limit``.
+
+    ``choose`` picks disjoint pairs from candidates, closest first. Where rows are dense, it gets
+    the closest candidates alone first. The rows that are left after that are far apart, so they
+    have few candidates each, however dense the rows were.
+    """
+    reach, chosen = reach.within(limit), []
+    tiles = Tiling(reach, _SCALES[0]).lay(rows, rows, _BLOCK_SIDE)
+    if tiles.crowding > _TARGETS_PER_TILE and limit > _MIN_RADIUS_M:
+        chosen.append(pair_closest_first(rows, reach, choose, limit / _RADIUS_STEP))
+        rows = materialize(without_paired(rows, chosen[0]))
+        tiles = fitting_tiles(rows, rows, reach, _SCALES, _TARGETS_PER_TILE, _BLOCK_SIDE)
+    candidates = _pairs_in(tiles, reach).where(
+        (F.col("id") < F.col("other_id")) & (geo.millimetres("distance_m") <= round(limit * 1_000))
+    )
+    return reduce(DataFrame.unionByName, chosen, choose(candidates))
+
+
+def without_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Drop the rows whose id is the ``low`` or the ``high`` of a pair."""
+    return rows.join(pairs.select(F.explode(F.array("low", "high")).alias("id")), "id", "anti")
 
 
 def _pairs_in(tiles: Tiles, reach: Reach) -> DataFrame:
     asking, offered = (side.drop("tile") for side in tiles.covered())
-    offered = offered.toDF(*(name if name == "block" else f"other_{name}" for name in offered.columns))
+    offered = offered.toDF(
+        *(name if name == "block" else f"other_{name}" for name in offered.columns)
+    )
 
     light_work = tiles.pairs <= max(_BLOCK_SIDE**2, _TARGETS_PER_TILE * tiles.target_rows)
     if light_work and not tiles.oversized_tiles and tiles.query_rows <= BROADCAST_ROWS:
@@ -94,7 +123,8 @@ class Neighbours:
         A query's ``neighbours`` add up to the number of targets within its reach. Of the targets
         at one exact place, only the ``lowest`` ids are sure to be listed.
         """
-        return self._with_piles(near_pairs(queries, self._loose, self._reach), queries, self._reach, lowest)
+        loose_pairs = near_pairs(queries, self._loose, self._reach)
+        return self._with_piles(loose_pairs, queries, self._reach, lowest)
 
     def nearest(self, queries: DataFrame, size: int) -> DataFrame:
         """Return each query's ``size`` nearest targets, with ``hit_rank``; ties go to lower ids.
@@ -102,29 +132,28 @@ class Neighbours:
         Where targets are dense the search starts with a small radius. It widens only for the
         queries that have not found enough yet.
         """
-        ((end, radius),) = self._reach.metres.items()
-        reaches = [self._reach]
-        tiles = Tiling(self._reach).lay(queries, self._loose, _BLOCK_SIDE)
-        while tiles.crowding > _RANKED_PER_TILE and radius > _MIN_RADIUS_M:
-            radius /= _RADIUS_STEP
-            reaches.append(replace(self._reach, metres={end: radius}))
-            tiles = Tiling(reaches[-1]).lay(queries, self._loose, _BLOCK_SIDE)
-
-        answers, order = [], [geo.millimetres("distance_m"), "other_id"]
-        filled = F.count("*").over(Window.partitionBy("id")) == size
-        while True:
-            reach = reaches.pop()
-            found = self._with_piles(_pairs_in(tiles, reach), queries, reach, size).drop("neighbours")
-            hits = top_per_group(found, ["id"], order, size, "hit_rank")
-            if not reaches:
-                return reduce(DataFrame.unionByName, answers, hits)
-            answers.append(materialize(hits.withColumn("filled", filled).where("filled").drop("filled")))
-            queries = materialize(queries.join(answers[-1].where("hit_rank = 1"), "id", "anti"))
-            tiles = Tiling(reaches[-1]).lay(queries, self._loose, _BLOCK_SIDE)
+        (radius,) = self._reach.metres.values()
+        return self._nearest_within(radius, queries, size)
+
+    def _nearest_within(self, radius: float, queries: DataFrame, size: int) -> DataFrame:
+        reach, answered = self._reach.within(radius), []
+        tiles = Tiling(reach).lay(queries, self._loose, _BLOCK_SIDE)
+        if tiles.crowding > _RANKED_PER_TILE and radius > _MIN_RADIUS_M:
+            close = self._nearest_within(radius / _RADIUS_STEP, queries, size)
+            close = close.withColumn("hits", F.count("*").over(Window.partitionBy("id")))
+            answered.append(materialize(close.where(F.col("hits") == size).drop("hits")))
+            queries = materialize(queries.join(answered[0].where("hit_rank = 1"), "id", "anti"))
+            tiles = Tiling(reach).lay(queries, self._loose, _BLOCK_SIDE)
             if not tiles.query_rows:
-                return reduce(DataFrame.unionByName, answers)
-
-    def _with_piles(self, loose_pairs: DataFrame, queries: DataFrame, reach: Reach, lowest: int) -> DataFrame:
+                return answered[0]
+        found = self._with_piles(_pairs_in(tiles, reach), queries, reach, size).drop("neighbours")
+        order = [geo.millimetres("distance_m"), "other_id"]
+        hits = top_per_group(found, ["id"], order, size, "hit_rank")
+        return reduce(DataFrame.unionByName, answered, hits)
+
+    def _with_piles(
+        self, loose_pairs: DataFrame, queries: DataFrame, reach: Reach, lowest: int
+    ) -> DataFrame:
         columns = ["id", "at", "distance_m", "other_id", "other_at", "neighbours"]
         found = loose_pairs.withColumn("neighbours", F.lit(1)).select(*columns)
         if not self._pile_count:

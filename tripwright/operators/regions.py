@@ -63,7 +63,11 @@ def list_by_cell(
         regions.withColumn("grid", F.pow(F.lit(_BRANCHING), level).cast("long"))
         .withColumn("row", F.explode(F.sequence(_strip(south, columns), _strip(north, columns))))
         .withColumn("column", F.explode(F.sequence(first, last)))
-        .select(*regions.columns, "grid", _cell_key(columns, F.col("row"), F.col("column")).alias("cell"))
+        .select(
+            *regions.columns,
+            "grid",
+            _cell_key(columns, F.col("row"), F.col("column")).alias("cell"),
+        )
     )
     cells, seen = materialize_measured(listed, rows=F.count("*"), grids=F.bit_or("grid"))
     grids = [_BRANCHING**n for n in range(_FINEST_GRID + 1) if (seen["grids"] or 0) & _BRANCHING**n]

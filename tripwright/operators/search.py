@@ -175,45 +175,15 @@ def saved_search_hits(searches: DataFrame, indexes: Mapping[str, DataFrame]) ->
 
     close = search_matches(docs, search_cells(narrowed.dropna(subset=["radius_m"])), ["doc_id"])
     order = [geo.millimetres("distance_m"), "doc_id"]
-    ranked = top_per_group(close, ["search_id"], order, seen["most_wanted"], "hit_rank").alias("hit")
-    shown = (F.col("hit.search_id") == F.col("search.search_id")) & (F.col("hit_rank") <= F.col("wanted"))
+    ranked = top_per_group(
+        close, ["search_id"], order, seen["most_wanted"], "hit_rank"
+    ).alias("hit")
+    shown = (F.col("hit.search_id") == F.col("search.search_id")) & (
+        F.col("hit_rank") <= F.col("wanted")
+    )
     return (
         narrowed.alias("search")
         .join(ranked, shown, "left")
         .select("search.search_id", "hit_rank", "doc_id", "distance_m", "total_matches")
         .fillna(0, subset=["hit_rank"])
     )
-
-
-def geofence_counts(trips: DataFrame, fences: DataFrame) -> DataFrame:
-    """Count the trips that start in, end in and stay within each fence. Fences may overlap."""
-    bounds = ("min_lat", "max_lat", "min_lon", "max_lon")
-    south, north, west, east = map(F.col, bounds)
-    # Spark sorts NaN above every number, so a NaN upper bound would pass the plain comparison.
-    proper = (south < north) & (west < east) & ~F.isnan(north) & ~F.isnan(east)
-    boxes = list_by_cell(fences.where(proper).select("fence_id", *bounds), south, north, west, east)
-
-    def inside(lat: str, lon: str) -> Column:
-        return (south < F.col(lat)) & (F.col(lat) < north) & (west < F.col(lon)) & (F.col(lon) < east)
-
-    def end(name: str) -> Column:
-        return F.struct(
-            F.lit(name == "pickup").alias("is_pickup"),
-            F.col(f"{name}_latitude").alias("lat"),
-            F.col(f"{name}_longitude").alias("lon"),
-        )
-
-    dropoff = ("dropoff_latitude", "dropoff_longitude")
-    ends = trips.select(*dropoff, F.inline(F.array(end("pickup"), end("dropoff"))))
-    counts = (
-        boxes.candidates(ends)
-        .where(inside("lat", "lon"))
-        .groupBy("fence_id")
-        .agg(
-            F.count_if("is_pickup").alias("pickups"),
-            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
-            F.count_if(F.col("is_pickup") & inside(*dropoff)).alias("both_ends"),
-        )
-    )
-    named = fences.select("fence_id", "fence_name").join(counts, "fence_id", "left")
-    return named.fillna(0, subset=["pickups", "dropoffs", "both_ends"])

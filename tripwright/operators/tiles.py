@@ -8,7 +8,7 @@ the two meet exactly once if they are close. The grid covers the globe, poles an
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +34,10 @@ class Reach:
         micros = clock.MICROS_PER_SECOND
         return cls(metres, seconds_before * micros, seconds_after * micros)
 
+    def within(self, limit: float) -> Reach:
+        """Return this reach with no distance above ``limit`` metres."""
+        return replace(self, metres={end: min(m, limit) for end, m in self.metres.items()})
+
     @property
     def span(self) -> int:
         """The number of instants within reach of one query."""
@@ -95,7 +99,9 @@ class Tiling:
 
     def lay(self, queries: DataFrame, targets: DataFrame, block_side: int) -> Tiles:
         """Put both sides on the tiles, and count them there."""
-        return Tiles.count(self.with_reached_tiles(queries), self.with_home_tile(targets), block_side)
+        return Tiles.count(
+            self.with_reached_tiles(queries), self.with_home_tile(targets), block_side
+        )
 
 
 @dataclass(frozen=True)
@@ -122,7 +128,9 @@ class Tiles:
             fitting = f"greatest({block_side**2} / greatest({other}, 1), {block_side})"
             return f"greatest(ceil({own} / least({fitting}, {_MAX_BLOCK_ROWS})), 1)"
 
-        sides = queries.selectExpr("tile", "true AS asks").union(targets.selectExpr("tile", "false"))
+        sides = queries.selectExpr("tile", "true AS asks").union(
+            targets.selectExpr("tile", "false")
+        )
         too_big = F.expr("query_parts > 1 OR target_parts > 1")
         oversized, seen = materialize_measured(
             sides.groupBy("tile")
@@ -167,7 +175,9 @@ class Tiles:
         """Add a ``block`` of bounded size at random, copying nothing. Not all pairs meet."""
         part = F.pmod(F.xxhash64("id", F.lit(seed)), F.greatest("query_parts", "target_parts"))
         block = F.xxhash64("tile", part).alias("block")
-        return tuple(self._with_parts(df).select(*df.columns, block) for df in (self.queries, self.targets))
+        return tuple(
+            self._with_parts(df).select(*df.columns, block) for df in (self.queries, self.targets)
+        )
 
     def _with_parts(self, df: DataFrame) -> DataFrame:
         parts = broadcast_if_small(self.oversized, self.oversized_tiles)
@@ -175,7 +185,12 @@ class Tiles:
 
 
 def fitting_tiles(
-    queries: DataFrame, targets: DataFrame, reach: Reach, scales: Sequence[int], crowding: int, block_side: int
+    queries: DataFrame,
+    targets: DataFrame,
+    reach: Reach,
+    scales: Sequence[int],
+    crowding: int,
+    block_side: int,
 ) -> Tiles:
     """Take the first scale at which tiles are no more crowded than asked, or else the last.
 

@@ -36,7 +36,9 @@ def repeated_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_offset_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lost and the redelivered messages of every captured partition."""
     data = Dataset(spark, data_dir)
-    tables = (data.topics(name).read().withColumn("source_table", F.lit(name)) for name in MESSAGE_TABLES)
+    tables = (
+        data.topics(name).read().withColumn("source_table", F.lit(name)) for name in MESSAGE_TABLES
+    )
     return audits.audit_offsets(reduce(DataFrame.unionByName, tables), by=["source_table"])
 
 

@@ -47,7 +47,9 @@ def map_point_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def predicted_minutes_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored predictions by hour of day."""
     predictions = Dataset(spark, data_dir).index(PREDICTION_INDEX)
-    profile = explore.hourly_profile(predictions, "at_hour", {"minutes": F.col("predicted_timedelta")})
+    profile = explore.hourly_profile(
+        predictions, "at_hour", {"minutes": F.col("predicted_timedelta")}
+    )
     return profile.drop("measure").toDF(
         "at_hour", "docs", "predictions", "mean_minutes", "min_minutes", "max_minutes"
     )

@@ -35,6 +35,8 @@ def pickup_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return demand.pickup_hotspots(Dataset(spark, data_dir).clean_trips())
 
 
-def forecast_cell_demand(spark: SparkSession, data_dir: str, start: date = HOLDOUT_START) -> DataFrame:
+def forecast_cell_demand(
+    spark: SparkSession, data_dir: str, start: date = HOLDOUT_START
+) -> DataFrame:
     """A week's forecast of hourly pickups per cell, beside what then happened."""
     return forecast.forecast_week(Dataset(spark, data_dir).clean_trips(), start)

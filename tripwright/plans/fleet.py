@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.models import dispatch, evaluation, staging, trip_time
-from tripwright.operators import carpool, fleet
+from tripwright.operators import carpool, fleet, nearby
 from tripwright.schemas import CAR_INDEX, USER_INDEX
 from tripwright.sources.dataset import Dataset
 
@@ -60,6 +60,12 @@ def carpool_savings(spark: SparkSession, data_dir: str) -> DataFrame:
     return carpool.carpool_savings(Dataset(spark, data_dir).clean_trips())
 
 
+def assign_cars_to_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One recently reported car for each ride request, and no car for two."""
+    data = Dataset(spark, data_dir)
+    return nearby.assign_cars(data.index(USER_INDEX), data.index(CAR_INDEX))
+
+
 def shared_ride_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """A multi-stop ride, a car and predicted times for every request that can be served."""
     data = Dataset(spark, data_dir)

@@ -19,7 +19,9 @@ def index_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned events into new car and rider tables, and read the documents back."""
     work = scratch_folder(spark, "index-events")
     source = Dataset(spark, data_dir).topics("clean_messages")
-    indexing.run_stream_indexing(source, f"{work}/indexes", f"{work}/checkpoint", catch_up=True).awaitTermination()
+    indexing.run_stream_indexing(
+        source, f"{work}/indexes", f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
     return indexes.scan_documents(spark, f"{work}/indexes", EVENT_INDEXES).select(
         "doc_id", "index_name", "doc_type", *documents.flat_points(), *_CAR_FIELDS, "user_name"
     )
@@ -29,7 +31,9 @@ def index_prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the published predictions into a new table, and read the documents back."""
     work = scratch_folder(spark, "index-predictions")
     source = Dataset(spark, data_dir).topics("prediction_messages")
-    indexing.run_prediction_indexing(source, f"{work}/indexes", f"{work}/checkpoint", catch_up=True).awaitTermination()
+    indexing.run_prediction_indexing(
+        source, f"{work}/indexes", f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
     return indexes.scan_documents(spark, f"{work}/indexes", [PREDICTION_INDEX]).select(
         "doc_id",
         "index_name",
@@ -44,7 +48,9 @@ def upsert_car_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a batch of writes with the stored cars into a keyed table, and read it back."""
     data = Dataset(spark, data_dir)
     merged = documents.merge_writes(data.index(CAR_INDEX), data.table("car_doc_writes"))
-    table = indexes.document_table(spark, scratch_folder(spark, "cars"), "write_seq").replace(merged)
+    table = indexes.document_table(
+        spark, scratch_folder(spark, "cars"), "write_seq"
+    ).replace(merged)
     return table.read().select(
         "doc_id", *documents.flat_points(), *_CAR_FIELDS, "write_seq", "writes", "outcome"
     )
@@ -54,7 +60,9 @@ def stream_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the writes into a new keyed table, and read each car's newest version back."""
     work = scratch_folder(spark, "upserts")
     writes = Dataset(spark, data_dir).stream("car_doc_writes")
-    indexing.run_document_upserts(writes, f"{work}/cars", f"{work}/checkpoint", catch_up=True).awaitTermination()
+    indexing.run_document_upserts(
+        writes, f"{work}/cars", f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
     cars = indexes.read_documents(spark, f"{work}/cars")
     return cars.select("doc_id", "write_seq", *documents.flat_points(), *_CAR_FIELDS)
 
@@ -62,12 +70,16 @@ def stream_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def reindex_prediction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a predictions table under its declared fields; list what it took and what it did not."""
     work = scratch_folder(spark, "reindex")
-    target, set_aside = (indexes.document_table(spark, f"{work}/{name}") for name in ("predictions", "set_aside"))
+    target, set_aside = (
+        indexes.document_table(spark, f"{work}/{name}") for name in ("predictions", "set_aside")
+    )
     indexes.reindex_predictions(Dataset(spark, data_dir).index(PREDICTION_INDEX), target, set_aside)
     both = target.read().withColumn("accepted", F.lit(True)).unionByName(
         set_aside.read().withColumn("accepted", F.lit(False))
     )
-    return both.select("doc_id", "accepted", *documents.flat_points(), "prediction_mins", "pick_up_hour")
+    return both.select(
+        "doc_id", "accepted", *documents.flat_points(), "prediction_mins", "pick_up_hour"
+    )
 
 
 def scan_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,9 @@ def _numbers(names: Sequence[str]) -> list[Column]:
 
 
 def _published(sink: FileTopics, fields: Sequence[str]) -> DataFrame:
-    return messages.decode_messages(sink.read(), fields).withColumnRenamed("timestamp", "event_timestamp")
+    return messages.decode_messages(sink.read(), fields).withColumnRenamed(
+        "timestamp", "event_timestamp"
+    )
 
 
 def ingest_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,9 +59,14 @@ def clean_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "clean")
     sink = FileTopics(spark, f"{work}/topics").create()
     source = Dataset(spark, data_dir).topics("raw_messages")
-    cleaning.run_stream_cleaning(source, sink, f"{work}/checkpoint", catch_up=True).awaitTermination()
+    cleaning.run_stream_cleaning(
+        source, sink, f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
     return _published(sink, schemas.EVENT_FIELDS).select(
-        *messages.position_of("origin", "source_topic"), "topic", "event_timestamp", *_numbers(_MEASURES)
+        *messages.position_of("origin", "source_topic"),
+        "topic",
+        "event_timestamp",
+        *_numbers(_MEASURES),
     )
 
 
@@ -68,10 +75,16 @@ def route_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     work = scratch_folder(spark, "route")
     sink = FileTopics(spark, f"{work}/topics").create()
     source = Dataset(spark, data_dir).topics("raw_messages")
-    cleaning.run_stream_routing(source, sink, f"{work}/checkpoint", catch_up=True).awaitTermination()
+    cleaning.run_stream_routing(
+        source, sink, f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
     pickup = ("pickup_longitude", "pickup_latitude")
     return _published(sink, ["timestamp", *pickup]).select(
-        *messages.position_of("origin", "source_topic"), "topic", "payload", "event_timestamp", *_numbers(pickup)
+        *messages.position_of("origin", "source_topic"),
+        "topic",
+        "payload",
+        "event_timestamp",
+        *_numbers(pickup),
     )
 
 
@@ -79,7 +92,9 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep every live message that cleaning rejects, with the reason."""
     work = scratch_folder(spark, "quarantine")
     source = Dataset(spark, data_dir).topics("raw_messages")
-    cleaning.run_quarantine(source, f"{work}/rejects", f"{work}/checkpoint", catch_up=True).awaitTermination()
+    cleaning.run_quarantine(
+        source, f"{work}/rejects", f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
     return cleaning.read_quarantine(spark, f"{work}/rejects")
 
 
@@ -87,7 +102,9 @@ def stream_drop_retries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw messages without redeliveries and producer retries."""
     work = scratch_folder(spark, "retries")
     source = Dataset(spark, data_dir).topics("raw_messages")
-    cleaning.run_retry_filter(source, f"{work}/messages", f"{work}/checkpoint", catch_up=True).awaitTermination()
+    cleaning.run_retry_filter(
+        source, f"{work}/messages", f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
     return runner.read_result(spark, f"{work}/messages").select(*cleaning.CAPTURED_COLUMNS)
 
 
@@ -95,7 +112,9 @@ def archive_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Archive the raw events as CSV files, and read those as the batch job does."""
     work = scratch_folder(spark, "archive")
     source = Dataset(spark, data_dir).topics("raw_messages")
-    ingest.archive_csv(source, f"{work}/archive", f"{work}/checkpoint", catch_up=True).awaitTermination()
+    ingest.archive_csv(
+        source, f"{work}/archive", f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
     records = trip_files.read_trips_csv(spark, f"{work}/archive", multi_line=True)
     return lines.typed_records(records, schemas.NUMBER_COLUMNS + schemas.WHOLE_NUMBER_COLUMNS)
 

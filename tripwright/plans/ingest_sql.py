@@ -50,7 +50,11 @@ QUALIFY coalesce(message_ts - INTERVAL 600 SECONDS > lag(message_ts) OVER (
 
 
 def _archived(name: str) -> str:
-    return f"nullif({name}, '')" if name in schemas.TEXT_COLUMNS + schemas.TIME_COLUMNS else typed(name)
+    return (
+        f"nullif({name}, '')"
+        if name in schemas.TEXT_COLUMNS + schemas.TIME_COLUMNS
+        else typed(name)
+    )
 
 
 ARCHIVE_EVENTS_CSV = f"""

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripwright.scratch import scratch_folder
 from tripwright.sources.dataset import Dataset
-from tripwright.streaming import dashboards, riders, runner
+from tripwright.streaming import dashboards, nearby, riders, runner
 
 
 def caught_up(spark: SparkSession, job: Callable[..., StreamingQuery], *inputs) -> DataFrame:
@@ -38,6 +38,13 @@ def stream_search_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return caught_up(spark, dashboards.run_search_alerts, *inputs)
 
 
+def stream_geofence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live cars and ride requests in each geofence, per hour."""
+    data = Dataset(spark, data_dir)
+    inputs = data.topics("raw_messages"), data.table("geofences")
+    return caught_up(spark, dashboards.run_geofence_counts, *inputs)
+
+
 def stream_daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean trips per pickup date, with late files correcting earlier days."""
     return caught_up(spark, dashboards.run_daily_summary, Dataset(spark, data_dir).trip_lines())
@@ -45,7 +52,9 @@ def stream_daily_trip_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_user_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each rider's last known position."""
-    return caught_up(spark, riders.run_latest_positions, Dataset(spark, data_dir).stream("user_docs"))
+    return caught_up(
+        spark, riders.run_latest_positions, Dataset(spark, data_dir).stream("user_docs")
+    )
 
 
 def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +65,6 @@ def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_cars_near_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many cars were within 500 metres and two minutes of each rider's event."""
     source = Dataset(spark, data_dir).topics("raw_messages")
-    return caught_up(spark, riders.run_cars_near_users, source).select(
+    return caught_up(spark, nearby.run_cars_near_users, source).select(
         "msg_partition", "msg_offset", "event_time", "cars_near", "nearest_m"
     )

@@ -13,6 +13,7 @@ from tripwright.plans.sql_fragments import (
     clean_trips,
     decoded,
     event_time,
+    in_fence,
     metres,
     number,
     valid,
@@ -56,6 +57,15 @@ WHERE round(distance_m, 3) <= round(radius_m, 3)
 GROUP BY ALL
 """
 
+STREAM_GEOFENCE_COUNTS = f"""
+WITH {EVENTS}
+SELECT fence_id, date_trunc('hour', event_time) AS hour_start,
+       count(*) FILTER (topic = 'cars') AS cars, count(*) FILTER (topic = 'users') AS requests
+FROM timed JOIN geofences ON {in_fence(*PICKUP)}
+WHERE topic IN ('cars', 'users')
+GROUP BY ALL
+"""
+
 STREAM_DAILY_TRIP_SUMMARY = f"""
 WITH {LINES}, {clean_trips("records")}
 SELECT pickup_datetime::DATE AS pickup_date, count(*) AS trips, sum(minutes) AS total_minutes,

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 
 from tripwright import schemas, workflows
 from tripwright.functions import parsing
-from tripwright.models import evaluation, intervals, tree, trip_time
+from tripwright.models import evaluation, intervals, monitoring, tree, trip_time
 from tripwright.models.registry import ModelRegistry
 from tripwright.models.trip_time import MINUTES
-from tripwright.operators import documents, lines, messages
+from tripwright.operators import cleaning, documents, lines, messages
 from tripwright.plans.live import caught_up
 from tripwright.scratch import scratch_folder
 from tripwright.sources import indexes
@@ -78,7 +78,9 @@ def history_files_to_prediction_index(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
-def predict_ride_requests(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+def predict_ride_requests(
+    spark: SparkSession, data_dir: str, model_path: str | None = None
+) -> DataFrame:
     """Predict the minutes of the ride requests with a saved model, trained now unless given."""
     data = Dataset(spark, data_dir)
     if model_path is None:
@@ -111,7 +113,9 @@ def compare_trip_time_models(
 ) -> DataFrame:
     """A linear model, the tree, a forest, boosted trees and any own models on held-out trips."""
     regressors = {**evaluation.standard_models(), **(own_models or {})}
-    return _reported(evaluation.compare_models(Dataset(spark, data_dir).clean_trips(), cutoff, regressors))
+    return _reported(
+        evaluation.compare_models(Dataset(spark, data_dir).clean_trips(), cutoff, regressors)
+    )
 
 
 def trip_time_backtest(
@@ -121,12 +125,16 @@ def trip_time_backtest(
     return _reported(evaluation.backtest(Dataset(spark, data_dir).clean_trips(), week_starts))
 
 
-def route_baseline_r_squared(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def route_baseline_r_squared(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """The scores of a plain lookup of past route averages, which any model has to beat."""
     return evaluation.route_baseline(Dataset(spark, data_dir).clean_trips(), cutoff)
 
 
-def trip_time_intervals(spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START) -> DataFrame:
+def trip_time_intervals(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
     """For each held-out trip, a range that holds its minutes four times in five."""
     trips = evaluation.examples(Dataset(spark, data_dir).clean_trips(), "pickup_datetime")
     is_past = evaluation.picked_up_before(cutoff)
@@ -134,6 +142,29 @@ def trip_time_intervals(spark: SparkSession, data_dir: str, cutoff: date = HOLDO
     return ranges.select("trip_id", F.col(MINUTES).alias("minutes"), "low_minutes", "high_minutes")
 
 
+def trip_time_error_breakdown(
+    spark: SparkSession, data_dir: str, cutoff: date = HOLDOUT_START
+) -> DataFrame:
+    """The tree's error on held-out trips by hour of day, by length and overall."""
+    return monitoring.error_breakdown(Dataset(spark, data_dir).clean_trips(), cutoff)
+
+
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the hours, lengths and zones of live events have moved from those of the history."""
+    data = Dataset(spark, data_dir)
+    events = cleaning.geofence_trips(cleaning.timed_events(data.topics("raw_messages").read()))
+    live = cleaning.with_pickup_hour(events, "event_time")
+    once_each = live.select(messages.message_id(), *trip_time.FEATURES).distinct()
+    return monitoring.feature_drift(data.clean_trips(), once_each)
+
+
+def stored_prediction_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the stored predictions of each hour are from the trips observed on their routes."""
+    data = Dataset(spark, data_dir)
+    predictions = data.index(schemas.PREDICTION_INDEX)
+    return monitoring.stored_prediction_bias(predictions, data.clean_trips())
+
+
 def stream_trip_time_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a prediction for every live event, from a saved model of the history."""
     data = Dataset(spark, data_dir)
@@ -155,7 +186,9 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     registry = _new_registry(data)
-    trials = caught_up(spark, scoring.run_model_refresh, data.clean_trips(), data.trip_lines(), registry)
+    trials = caught_up(
+        spark, scoring.run_model_refresh, data.clean_trips(), data.trip_lines(), registry
+    )
     latest = trials.orderBy(F.desc("model_version")).limit(1)
     outcome = {
         "holdout_trips": "holdout_trips",

@@ -1,6 +1,18 @@
-"""The one trip-time predictor that SQL can state, for DuckDB."""
+"""The checks on trip-time prediction that need no trained model, stated in SQL for DuckDB."""
 
-from tripwright.plans.sql_fragments import ROUTE, TRIPS
+from tripwright.plans.sql_fragments import (
+    COORDINATES,
+    DROPOFF,
+    EVENTS,
+    FLAT_POINTS,
+    PICKUP,
+    ROUTE,
+    TRIPS,
+    cell,
+    in_area,
+    metres,
+    valid,
+)
 
 ROUTE_BASELINE_R_SQUARED = f"""
 WITH {TRIPS},
@@ -22,3 +34,45 @@ SELECT split, count(*) AS trips, 1 - avg(error * error) / nullif(var_pop(minutes
 FROM scored WHERE error IS NOT NULL
 GROUP BY ALL
 """
+
+LIVE_FEATURE_DRIFT = f"""
+WITH {TRIPS}, {EVENTS},
+asked AS (
+  SELECT false AS is_live, pick_up_hour, {COORDINATES} FROM trips
+  UNION ALL
+  SELECT true, hour(event_time), {COORDINATES} FROM timed WHERE {in_area(*DROPOFF)}
+),
+counts AS (
+  SELECT feature, bin, count(*) FILTER (NOT is_live) AS past, count(*) FILTER (is_live) AS live
+  FROM (SELECT *, {cell(*PICKUP, "from", 0.05)}, {cell(*DROPOFF, "to", 0.05)} FROM asked),
+       (VALUES ('hour', [pick_up_hour]), ('km', [floor({metres(*PICKUP, *DROPOFF)} / 1000)]),
+               ('pickup_zone', [from_lat, from_lon]), ('dropoff_zone', [to_lat, to_lon])
+       ) v(feature, bin)
+  GROUP BY ALL
+),
+shares AS (
+  SELECT *, (past + 0.5) / sum(past + 0.5) OVER (PARTITION BY feature) AS p,
+            (live + 0.5) / sum(live + 0.5) OVER (PARTITION BY feature) AS q
+  FROM counts
+)
+SELECT feature, count(*) AS bins, sum(past)::BIGINT AS past_trips, sum(live)::BIGINT AS live_events,
+       sum((q - p) * ln(q / p)) AS psi, sum(abs(q - p)) / 2 AS moved_share
+FROM shares GROUP BY ALL
+"""
+
+STORED_PREDICTION_BIAS = f"""
+WITH {TRIPS},
+observed AS (
+  SELECT pick_up_hour AS at_hour, {ROUTE}, avg(minutes) AS usual FROM trips GROUP BY ALL
+),
+predicted AS (
+  SELECT *, {cell("pick_lat", "pick_lon", "from")}, {cell("drop_lat", "drop_lon", "to")}
+  FROM (SELECT *, {FLAT_POINTS} FROM prediction_docs)
+  WHERE {valid("pick_lat", "pick_lon")} AND {valid("drop_lat", "drop_lon")}
+    AND at_hour BETWEEN 0 AND 23 AND isfinite(predicted_timedelta)
+)
+SELECT at_hour, count(*) AS predictions, count(usual) AS checked,
+       avg(predicted_timedelta - usual) AS bias_minutes
+FROM predicted LEFT JOIN observed USING (at_hour, from_lat, from_lon, to_lat, to_lon)
+GROUP BY ALL
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripwright.operators import cleaning, documents, nearby, search
+from tripwright.operators import cleaning, documents, geofences, nearby, search
 from tripwright.schemas import CAR_INDEX, EVENT_INDEXES, USER_INDEX
 from tripwright.sources.dataset import Dataset
 
@@ -45,7 +45,9 @@ def search_after_upserts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest cars while writes are still unmerged. A replaced position never matches."""
     data = Dataset(spark, data_dir)
     writes = data.table("car_doc_writes").select("doc_id", "write_seq", "pick_location")
-    stored = documents.conform_documents(data.index(CAR_INDEX), writes.schema).select(*writes.columns)
+    stored = documents.conform_documents(data.index(CAR_INDEX), writes.schema).select(
+        *writes.columns
+    )
     current = documents.apply_changes(stored, writes, ["doc_id"], "write_seq")
     return search.nearby_vehicles(current).select(
         "hit_rank",
@@ -66,4 +68,11 @@ def nearest_cars_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
 def geofence_trip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The historical trips that start in, end in and stay within each geofence."""
     data = Dataset(spark, data_dir)
-    return search.geofence_counts(cleaning.cast_trip_columns(data.history()), data.table("geofences"))
+    trips = cleaning.cast_trip_columns(data.history())
+    return geofences.geofence_counts(trips, data.table("geofences"))
+
+
+def geofence_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean trips from each geofence to each geofence, and their mean minutes."""
+    data = Dataset(spark, data_dir)
+    return geofences.geofence_flows(data.clean_trips(), data.table("geofences"))

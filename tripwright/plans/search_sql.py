@@ -9,6 +9,7 @@ from tripwright.plans.sql_fragments import (
     SEARCHES,
     TRIPS,
     from_centre,
+    in_fence,
     metres,
     seconds,
     valid,
@@ -90,17 +91,22 @@ FROM candidates WHERE {_IN_TEN_MILES}
 QUALIFY hit_rank <= 3
 """
 
-
-def _in_fence(lat: str, lon: str) -> str:
-    return f"(min_lat < {lat} AND {lat} < max_lat AND min_lon < {lon} AND {lon} < max_lon)"
-
-
 GEOFENCE_TRIP_COUNTS = f"""
 WITH {TRIPS}
 SELECT fence_id, fence_name,
-       count(*) FILTER ({_in_fence(*PICKUP)}) AS pickups,
-       count(*) FILTER ({_in_fence(*DROPOFF)}) AS dropoffs,
-       count(*) FILTER ({_in_fence(*PICKUP)} AND {_in_fence(*DROPOFF)}) AS both_ends
-FROM geofences LEFT JOIN typed_trips ON NOT isnan(max_lat) AND NOT isnan(max_lon)
+       count(*) FILTER ({in_fence(*PICKUP)}) AS pickups,
+       count(*) FILTER ({in_fence(*DROPOFF)}) AS dropoffs,
+       count(*) FILTER ({in_fence(*PICKUP)} AND {in_fence(*DROPOFF)}) AS both_ends
+FROM geofences LEFT JOIN typed_trips ON true
+GROUP BY ALL
+"""
+
+GEOFENCE_FLOWS = f"""
+WITH {TRIPS},
+starts AS (SELECT trip_id, minutes, fence_id FROM trips JOIN geofences ON {in_fence(*PICKUP)}),
+ends AS (SELECT trip_id, fence_id FROM trips JOIN geofences ON {in_fence(*DROPOFF)})
+SELECT starts.fence_id AS from_fence_id, ends.fence_id AS to_fence_id,
+       count(*) AS trips, avg(minutes) AS mean_minutes
+FROM starts JOIN ends USING (trip_id)
 GROUP BY ALL
 """

@@ -21,7 +21,9 @@ def finite(value: str) -> str:
 
 
 def _matching(text: str, pattern: str, data_type: str) -> str:
-    return f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {data_type}) END"
+    return (
+        f"CASE WHEN regexp_full_match({text}, '{pattern}') THEN TRY_CAST({text} AS {data_type}) END"
+    )
 
 
 def number(text: str) -> str:
@@ -53,6 +55,13 @@ def in_area(lat: str, lon: str) -> str:
     return f"({lat} > 40 AND {lat} < 41 AND {lon} > -74 AND {lon} < -73)"
 
 
+def in_fence(lat: str, lon: str) -> str:
+    return (
+        f"(min_lat < {lat} AND {lat} < max_lat AND min_lon < {lon} AND {lon} < max_lon"
+        " AND NOT isnan(max_lat) AND NOT isnan(max_lon))"
+    )
+
+
 def valid(lat: str, lon: str) -> str:
     return f"(abs({lat}) <= 90 AND abs({lon}) <= 180)"
 
@@ -73,7 +82,9 @@ def from_centre(lat: str, lon: str) -> str:
 
 def cell(lat: str, lon: str, name: str = "cell", degrees: float = 0.01) -> str:
     size = f"{degrees}::DOUBLE"
-    return f"floor({lat} / {size})::INTEGER AS {name}_lat, floor({lon} / {size})::INTEGER AS {name}_lon"
+    return (
+        f"floor({lat} / {size})::INTEGER AS {name}_lat, floor({lon} / {size})::INTEGER AS {name}_lon"
+    )
 
 
 def seconds(start: str, end: str) -> str:

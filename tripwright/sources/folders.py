@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import bisect
+import itertools
 import re
 import uuid
 from collections.abc import Callable
@@ -50,8 +52,13 @@ class Folder:
 
     def claim_number(self) -> int:
         """Return a number that no other caller gets from this folder, by leaving a marker in it."""
-        number = len(self.create()._files.listStatus(self._handle))
-        while not self._files.createNewFile((self / str(number))._handle):
+        # The markers count up from 0 without holes, so the first free one is found by bisection.
+        def is_free(number: int) -> bool:
+            return not (self / str(number)).exists()
+
+        bound = next(2**power for power in itertools.count() if is_free(2**power))
+        number = bisect.bisect_left(range(bound), True, key=is_free)
+        while not self._files.createNewFile((self.create() / str(number))._handle):
             number += 1
         return number
 

@@ -33,7 +33,9 @@ def index_schema(index_name: str) -> StructType:
     return StructType([*_BOOKKEEPING, *schemas.DECLARED_FIELDS[index_name], *undeclared])
 
 
-def ensure_table(spark: SparkSession, root: str, index_name: str, reset: bool = False) -> KeyedTable:
+def ensure_table(
+    spark: SparkSession, root: str, index_name: str, reset: bool = False
+) -> KeyedTable:
     """Create an index from its declared schema. An existing one stays, unless ``reset`` is set."""
     return document_table(spark, f"{root}/{index_name}").ensure(index_schema(index_name), reset)
 

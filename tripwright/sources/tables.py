@@ -47,6 +47,7 @@ class KeyedTable:
         self._folder = Folder(spark, path)
         self._layout = layout
         self._schema: StructType | None = None
+        self._base_sizes: dict[str, tuple[int, int]] = {}
 
     @property
     def schema(self) -> StructType:
@@ -120,6 +121,8 @@ class KeyedTable:
 
     def _needs_compaction(self) -> bool:
         generation = self._current()
-        base_files, base_bytes = (generation / "base").size()
+        if generation.path not in self._base_sizes:
+            self._base_sizes = {generation.path: (generation / "base").size()}
+        base_files, base_bytes = self._base_sizes[generation.path]
         files, size = (generation / "changes").size()
         return files > base_files + _SPARE_FILES or size > base_bytes + _SPARE_BYTES

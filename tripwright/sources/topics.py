@@ -95,7 +95,9 @@ class KafkaTopics:
 
     def read(self, topics: Sequence[str] | None = None, streaming: bool = False) -> DataFrame:
         reader = self.spark.readStream if streaming else self.spark.read
-        chosen = {"subscribePattern": "[^_].*"} if topics is None else {"subscribe": ",".join(topics)}
+        chosen = (
+            {"subscribePattern": "[^_].*"} if topics is None else {"subscribe": ",".join(topics)}
+        )
         settings = {"startingOffsets": "earliest", **self._settings(), **chosen}
         return from_kafka_records(reader.format("kafka").options(**settings).load())
 
@@ -118,8 +120,12 @@ def from_kafka_records(records: DataFrame) -> DataFrame:
 
 def to_kafka_records(messages: DataFrame) -> DataFrame:
     """Turn messages into keyless rows for Spark's Kafka sink."""
-    header = F.struct(F.lit(ORIGIN_HEADER).alias("key"), F.col("origin").cast("binary").alias("value"))
-    return messages.select("topic", F.col("payload").alias("value"), F.array(header).alias("headers"))
+    header = F.struct(
+        F.lit(ORIGIN_HEADER).alias("key"), F.col("origin").cast("binary").alias("value")
+    )
+    return messages.select(
+        "topic", F.col("payload").alias("value"), F.array(header).alias("headers")
+    )
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:

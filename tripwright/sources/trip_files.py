@@ -50,12 +50,18 @@ class CsvFolder:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return self.lines(self._with_place(self.spark.read.text(self.path, lineSep="\n")))
+        # Numbering reads the lines twice. A second scan could be split differently if executors
+        # came or went in between, so the first is kept. A micro-batch's splits are fixed anyway.
+        text = self._with_place(self.spark.read.text(self.path, lineSep="\n"))
+        return self._numbered(materialize(text.withColumn("row", F.monotonically_increasing_id())))
 
     def stream(self) -> DataFrame:
         reader = file_stream_reader(self.spark, self.files_per_batch)
         return self._with_place(reader.text(watched_path(self.spark, self.path), lineSep="\n"))
 
+    def lines(self, batch: DataFrame) -> DataFrame:
+        return self._numbered(batch.withColumn("row", F.monotonically_increasing_id()))
+
     @staticmethod
     def _with_place(text: DataFrame) -> DataFrame:
         escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
@@ -66,14 +72,18 @@ class CsvFolder:
             F.col("value").alias("line_text"),
         )
 
-    def lines(self, batch: DataFrame) -> DataFrame:
+    @staticmethod
+    def _numbered(rows: DataFrame) -> DataFrame:
         """Number the lines: each split counts its own, after those of the splits before it."""
-        rows = batch.withColumn("row", F.monotonically_increasing_id())
         in_file = Window.partitionBy("file_name").orderBy("split")
         shifts = (
             rows.groupBy("file_name", "split")
             .agg(F.count("*").alias("rows"), F.max("row").alias("last_row"))
-            .select("file_name", "split", (F.sum("rows").over(in_file) - F.col("last_row")).alias("shift"))
+            .select(
+                "file_name",
+                "split",
+                (F.sum("rows").over(in_file) - F.col("last_row")).alias("shift"),
+            )
         )
         numbered = rows.join(materialize(shifts), ["file_name", "split"])
         line_no = (F.col("row") + F.col("shift")).alias("line_no")
@@ -147,12 +157,15 @@ def _append_new_lines(rows: DataFrame, table: Folder, partitions: Sequence[str]
     if table.exists():
         arriving = rows.select("file_name", *partitions).distinct().alias("arriving")
         same_place = [
-            F.col(f"stored.{name}").eqNullSafe(F.col(f"arriving.{name}")) for name in arriving.columns
+            F.col(f"stored.{name}").eqNullSafe(F.col(f"arriving.{name}"))
+            for name in arriving.columns
         ]
         loaded = reader.parquet(table.path).alias("stored").join(arriving, same_place, "semi")
         fresh = rows.join(loaded.select(*line_ops.LINE_KEY), list(line_ops.LINE_KEY), "anti")
     # Rebalancing gathers each date into few files, and splits a date that holds most rows.
-    fresh.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(table.path, "append")
+    fresh.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(
+        table.path, "append"
+    )
     return reader.parquet(table.path)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -35,6 +35,14 @@ def clean_messages(raw: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:
     return events.select("topic", "payload", messages.message_id().alias("origin"))
 
 
+def live_events(
+    source: Topics, box: Box = SERVICE_AREA, topics: Sequence[str] | None = None
+) -> DataFrame:
+    """Return the stream of clean events that have a valid time, each message once."""
+    events = cleaning.timed_events(source.read(topics, streaming=True), box)
+    return runner.first_deliveries(events.drop("payload"))
+
+
 def run_stream_cleaning(
     source: Topics,
     sink: Topics,
@@ -98,20 +106,27 @@ def run_retry_filter(
         )
     )
     first = F.min(F.struct("message_ts", "msg_partition", "msg_offset", "topic", "payload"))
-    table = runner.result_table(source.spark, path, copies.withColumn("withdrawn", F.lit(False)).schema, key)
+    columns = copies.withColumn("withdrawn", F.lit(False)).schema
+    table = runner.result_table(source.spark, path, columns, key, checkpoint)
 
     def per_slot(rows: DataFrame) -> DataFrame:
         merged = rows.groupBy(*key).agg(
-            first.alias("first"), F.max("last_ts").alias("last_ts"), F.bool_or("arrived").alias("arrived")
+            first.alias("first"),
+            F.max("last_ts").alias("last_ts"),
+            F.bool_or("arrived").alias("arrived"),
         )
         return merged.select(*key, "last_ts", "first.*", "arrived")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         slots = per_slot(batch.withColumn("arrived", F.lit(True)))
         if not table.is_blank():
-            slots, seen = materialize_measured(slots, first=F.min("slot") - 1, last=F.max("slot") + 1)
+            slots, seen = materialize_measured(
+                slots, first=F.min("slot") - 1, last=F.max("slot") + 1
+            )
             stored = table.read().where(F.col("slot").between(seen["first"], seen["last"]))
-            stored = stored.join(slots, "content", "semi").select(*batch.columns, F.lit(False).alias("arrived"))
+            stored = stored.join(slots, "content", "semi").select(
+                *batch.columns, F.lit(False).alias("arrived")
+            )
             slots = per_slot(slots.unionByName(stored))
         slot_before = Window.partitionBy("content").orderBy("slot").rangeBetween(-1, -1)
         pause = clock.to_micros("message_ts") - clock.to_micros(F.max("last_ts").over(slot_before))

@@ -9,28 +9,30 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tripwright import schemas
 from tripwright.functions import clock, geo
 from tripwright.functions.geo import SERVICE_AREA, Box
-from tripwright.operators import cleaning, documents, lines, messages, search
+from tripwright.operators import cleaning, documents, geofences, lines, messages, search
 from tripwright.operators.explore import CELL, total_distance
 from tripwright.operators.ordered import top_per_group
 from tripwright.scratch import materialize
 from tripwright.sources.topics import Topics
 from tripwright.sources.trip_files import LineSource
 from tripwright.streaming import runner
+from tripwright.streaming.cleaning import live_events
 
-_BUSIEST_COLUMNS = "window_start timestamp_ntz, cell_rank int, cell_lat int, cell_lon int, events long"
-_DAY_COLUMNS = "pickup_date date, trips long, total_minutes double, max_minutes double, files long, last_read_at timestamp_ntz"
-_DELIVERY_COLUMNS = "pickup_date date, file_name string, trips long, seconds long, max_minutes double, last_read_at timestamp_ntz"
-
-
-def live_events(source: Topics, box: Box = SERVICE_AREA, topics=None) -> DataFrame:
-    """Return the stream of clean events that have a valid time, each message once."""
-    events = cleaning.timed_events(source.read(topics, streaming=True), box)
-    return runner.first_deliveries(events.drop("payload"))
+_BUSIEST_COLUMNS = """
+    window_start timestamp_ntz, cell_rank int, cell_lat int, cell_lon int, events long
+"""
+_DAY_COLUMNS = """
+    pickup_date date, trips long, total_minutes double, max_minutes double, files long,
+    last_read_at timestamp_ntz
+"""
+_DELIVERY_COLUMNS = """
+    pickup_date date, file_name string, batch_id long, trips long, seconds long,
+    max_minutes double, last_read_at timestamp_ntz
+"""
 
 
 def run_event_histogram(
@@ -42,7 +44,9 @@ def run_event_histogram(
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Keep the events and their total distance per topic and window."""
-    window_start = clock.slot_start("event_time", window_minutes * clock.MINUTE).alias("window_start")
+    window_start = clock.slot_start("event_time", window_minutes * clock.MINUTE).alias(
+        "window_start"
+    )
     totals = live_events(source, box).groupBy("topic", window_start).agg(
         F.count("*").alias("events"), total_distance()
     )
@@ -68,11 +72,14 @@ def run_busiest_cells(
     counts = (
         live_events(source, box)
         .withColumn("slot", F.explode(F.sequence(latest - slides_per_window + 1, latest)))
-        .groupBy(clock.from_seconds(F.col("slot") * slide).alias("window_start"), *geo.cell(*cleaning.PICKUP))
+        .groupBy(
+            clock.from_seconds(F.col("slot") * slide).alias("window_start"),
+            *geo.cell(*cleaning.PICKUP),
+        )
         .agg(F.count("*").alias("events"))
     )
-    schema = StructType.fromDDL(_BUSIEST_COLUMNS)
-    table = runner.result_table(source.spark, path, schema, ["window_start", "cell_rank"])
+    key = ["window_start", "cell_rank"]
+    table = runner.result_table(source.spark, path, _BUSIEST_COLUMNS, key, checkpoint)
 
     def rank(changed: DataFrame, batch_id: int) -> None:
         if not table.is_blank():
@@ -80,7 +87,9 @@ def run_busiest_cells(
             leaders = table.read().join(changed, "window_start", "semi").select(*changed.columns)
             contenders = changed.unionByName(leaders).groupBy("window_start", *CELL)
             changed = contenders.agg(F.max("events").alias("events"))
-        ranked = top_per_group(changed, ["window_start"], [F.desc("events"), *CELL], size, "cell_rank")
+        ranked = top_per_group(
+            changed, ["window_start"], [F.desc("events"), *CELL], size, "cell_rank"
+        )
         runner.upsert_batch(table, ranked, batch_id)
 
     return runner.for_each_batch(counts, rank, checkpoint, catch_up, "update")
@@ -98,7 +107,9 @@ def run_search_alerts(
     timed = runner.first_deliveries(docs.where(F.col("event_time").isNotNull()))
     circles = search.search_cells(search.usable_searches(searches))
     totals = (
-        search.search_matches(timed.withColumnRenamed("topic", "index_name"), circles, ["event_time"])
+        search.search_matches(
+            timed.withColumnRenamed("topic", "index_name"), circles, ["event_time"]
+        )
         .groupBy("search_id", clock.slot_start("event_time", clock.HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("matches"),
@@ -109,6 +120,28 @@ def run_search_alerts(
     return runner.keep_current(totals, ["hour_start", "search_id"], path, checkpoint, catch_up)
 
 
+def run_geofence_counts(
+    source: Topics,
+    fences: DataFrame,
+    path: str,
+    checkpoint: str,
+    box: Box = SERVICE_AREA,
+    catch_up: bool = False,
+) -> StreamingQuery:
+    """Keep the cars and the ride requests per geofence and hour.
+
+    The fences are read when the job starts.
+    """
+    events = live_events(source, box, schemas.RAW_TOPICS)
+    is_car = F.col("topic") == schemas.CARS_TOPIC
+    totals = (
+        geofences.in_fences(events, geofences.fence_cells(fences), cleaning.PICKUP, "fence_id")
+        .groupBy("fence_id", clock.slot_start("event_time", clock.HOUR).alias("hour_start"))
+        .agg(F.count_if(is_car).alias("cars"), F.count_if(~is_car).alias("requests"))
+    )
+    return runner.keep_current(totals, ["hour_start", "fence_id"], path, checkpoint, catch_up)
+
+
 def run_daily_summary(
     source: LineSource, path: str, checkpoint: str, box: Box = SERVICE_AREA, catch_up: bool = False
 ) -> StreamingQuery:
@@ -117,24 +150,23 @@ def run_daily_summary(
     What each batch adds per date and file is kept beside the checkpoint. The dates that a batch
     touches are summed anew from those few rows, so a replay changes nothing.
     """
-    spark = source.spark
-    days = runner.result_table(spark, path, StructType.fromDDL(_DAY_COLUMNS), ["pickup_date"])
+    spark, delivery = source.spark, ["pickup_date", "file_name", "batch_id"]
+    days = runner.result_table(spark, path, _DAY_COLUMNS, ["pickup_date"], checkpoint)
     deliveries = runner.result_table(
-        spark,
-        f"{checkpoint}/deliveries",
-        StructType.fromDDL(f"{_DELIVERY_COLUMNS}, batch_id long"),
-        ["pickup_date", "file_name", "batch_id"],
+        spark, f"{checkpoint}/deliveries", _DELIVERY_COLUMNS, delivery, checkpoint
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        trips = cleaning.clean_trips(lines.line_records(source.lines(batch)), box)
-        added = trips.groupBy(F.col("pickup_datetime").cast("date").alias("pickup_date"), "file_name").agg(
+        trips = cleaning.clean_trips(lines.line_records(source.lines(batch)), box).withColumns(
+            {"pickup_date": F.col("pickup_datetime").cast("date"), "batch_id": F.lit(batch_id)}
+        )
+        added = trips.groupBy(*delivery).agg(
             F.count("*").alias("trips"),
             F.sum("trip_seconds").alias("seconds"),
             F.max("time_delta").alias("max_minutes"),
             F.max("read_at").alias("last_read_at"),
         )
-        runner.upsert_batch(deliveries, added.withColumn("batch_id", F.lit(batch_id)), batch_id)
+        runner.upsert_batch(deliveries, added, batch_id)
         summary = deliveries.read().groupBy("pickup_date").agg(
             F.sum("trips").alias("trips"),
             (F.sum("seconds") / clock.MINUTE).alias("total_minutes"),

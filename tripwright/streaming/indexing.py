@@ -37,7 +37,9 @@ def _index(
     def store(batch: DataFrame, batch_id: int) -> None:
         indexes.write_by_topic(batch if len(tables) == 1 else materialize(batch), tables)
 
-    return runner.for_each_batch(shape(decoded, ["topic", "doc_id", "version"]), store, checkpoint, catch_up)
+    return runner.for_each_batch(
+        shape(decoded, ["topic", "doc_id", "version"]), store, checkpoint, catch_up
+    )
 
 
 def run_stream_indexing(
@@ -51,7 +53,9 @@ def run_stream_indexing(
 
     A document is named after its message, so a replay rewrites it and touches no other.
     """
-    return _index(source, topics, schemas.EVENT_FIELDS, documents.event_documents, root, checkpoint, catch_up)
+    return _index(
+        source, topics, schemas.EVENT_FIELDS, documents.event_documents, root, checkpoint, catch_up
+    )
 
 
 def run_prediction_indexing(
@@ -59,11 +63,17 @@ def run_prediction_indexing(
 ) -> StreamingQuery:
     """Store published predictions as documents in the predictions table below ``root``."""
     topics, fields = [schemas.PREDICTION_INDEX], schemas.PREDICTION_FIELDS
-    return _index(source, topics, fields, documents.prediction_documents, root, checkpoint, catch_up)
+    return _index(
+        source, topics, fields, documents.prediction_documents, root, checkpoint, catch_up
+    )
 
 
 def run_document_upserts(
-    writes: DataFrame, path: str, checkpoint: str, version: str = "write_seq", catch_up: bool = False
+    writes: DataFrame,
+    path: str,
+    checkpoint: str,
+    version: str = "write_seq",
+    catch_up: bool = False,
 ) -> StreamingQuery:
     """Apply a stream of whole-document writes. The greatest ``version`` wins, in any order."""
     table = indexes.document_table(writes.sparkSession, path, version).ensure(writes.schema)

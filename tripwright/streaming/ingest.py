@@ -42,7 +42,9 @@ def ingest_trip_files(
     return runner.for_each_batch(source.stream(), publish, checkpoint, catch_up)
 
 
-def archive_csv(source: Topics, path: str, checkpoint: str, catch_up: bool = False) -> StreamingQuery:
+def archive_csv(
+    source: Topics, path: str, checkpoint: str, catch_up: bool = False
+) -> StreamingQuery:
     """Archive every raw event once, unchecked, in CSV files that can be read as history."""
     decoded = messages.decode_messages(
         source.read(schemas.RAW_TOPICS, streaming=True),

@@ -1,38 +1,23 @@
-"""Live views of the riders: where they are, their sessions, and the cars around their requests."""
+"""Live views of the riders: where they are, and their sessions."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tripwright import schemas
 from tripwright.functions import clock, geo
-from tripwright.functions.geo import SERVICE_AREA, Box
-from tripwright.operators import cleaning, documents
+from tripwright.operators import documents
 from tripwright.operators.explore import named_requests, total_distance
-from tripwright.operators.proximity import Neighbours
-from tripwright.operators.tiles import Reach
-from tripwright.scratch import materialize, materialize_measured
-from tripwright.sources.topics import Topics
+from tripwright.scratch import materialize_measured
 from tripwright.streaming import runner
-from tripwright.streaming.dashboards import live_events
 
 SESSION_GAP_SECONDS = 1_800
 
-# A car is near a request within 500 m and two minutes, before or after it.
-NEAR = Reach.of(seconds_before=120, seconds_after=120, place=500)
-
-_SESSION_COLUMNS = (
-    "user_key string, session_start timestamp_ntz, session_end timestamp_ntz, "
-    "requests long, total_distance double, withdrawn boolean"
-)
-_SIGHTING_COLUMNS = "at long, id string, place struct<lat: double, lon: double>"
-_REQUEST_COLUMNS = (
-    f"{_SIGHTING_COLUMNS}, msg_partition int, msg_offset long, event_time timestamp_ntz, "
-    "cars_near long, nearest_m double"
-)
+_SESSION_COLUMNS = """
+    user_key string, session_start timestamp_ntz, session_end timestamp_ntz,
+    requests long, total_distance double, withdrawn boolean
+"""
 
 
 def run_latest_positions(
@@ -44,8 +29,20 @@ def run_latest_positions(
     riders = (
         documents.located(named_requests(user_docs))
         .groupBy("user_key")
-        .agg(F.max(report).alias("latest"), F.count("*").alias("reports"), F.min("event_time").alias("first_seen"))
-        .select("user_key", "latest.doc_id", "latest.event_time", "latest.pick_lat", "latest.pick_lon", "reports", "first_seen")
+        .agg(
+            F.max(report).alias("latest"),
+            F.count("*").alias("reports"),
+            F.min("event_time").alias("first_seen"),
+        )
+        .select(
+            "user_key",
+            "latest.doc_id",
+            "latest.event_time",
+            "latest.pick_lat",
+            "latest.pick_lon",
+            "reports",
+            "first_seen",
+        )
     )
     return runner.keep_current(riders, ["user_key"], path, checkpoint, catch_up)
 
@@ -63,32 +60,34 @@ def run_user_sessions(
     batch is first reduced to one piece per rider and slot of that length, which bounds what even
     the busiest account brings to a task.
     """
-    spark, gap = user_docs.sparkSession, gap_seconds * clock.MICROS_PER_SECOND
-    schema = StructType.fromDDL(_SESSION_COLUMNS)
-    table = runner.result_table(spark, path, schema, ["user_key", "session_start"])
+    key, gap = ["user_key", "session_start"], gap_seconds * clock.MICROS_PER_SECOND
+    table = runner.result_table(user_docs.sparkSession, path, _SESSION_COLUMNS, key, checkpoint)
     start, end = F.col("session_start"), F.col("session_end")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        pieces = batch.groupBy("user_key", clock.slot_number("event_time", gap_seconds).alias("slot")).agg(
-            F.min("event_time").alias("session_start"),
-            F.max("event_time").alias("session_end"),
-            F.count("*").alias("requests"),
-            total_distance(),
+        pieces = (
+            batch.groupBy("user_key", clock.slot_number("event_time", gap_seconds).alias("slot"))
+            .agg(
+                F.min("event_time").alias("session_start"),
+                F.max("event_time").alias("session_end"),
+                F.count("*").alias("requests"),
+                total_distance(),
+            )
+            .drop("slot")
+            .withColumn("version", F.lit(None).cast("long"))
         )
-        pieces = pieces.drop("slot").withColumn("version", F.lit(None).cast("long"))
         if not table.is_blank():
             pieces, span = materialize_measured(
-                pieces, first=F.min(clock.to_micros(start)) - gap, last=F.max(clock.to_micros(end)) + gap
-            )
-            first, last = (clock.from_micros(F.lit(span[edge]).cast("long")) for edge in ("first", "last"))
-            touched = table.read().where(~F.col("withdrawn") & (end >= first) & (start <= last))
-            stored, seen = materialize_measured(
-                touched.join(pieces, "user_key", "semi").drop("withdrawn"),
-                replayed=F.count_if(F.col("version") >= batch_id),
+                pieces,
+                first=F.min(clock.to_micros(start)) - gap,
+                last=F.max(clock.to_micros(end)) + gap,
             )
-            if seen["replayed"]:
+            first, last = (clock.from_micros(F.lit(span[e]).cast("long")) for e in ("first", "last"))
+            in_span = table.read().where(~F.col("withdrawn") & (end >= first) & (start <= last))
+            stored, replayed = runner.stored_rows(in_span.join(pieces, "user_key", "semi"), batch_id)
+            if replayed:
                 return
-            pieces = pieces.unionByName(stored)
+            pieces = pieces.unionByName(stored.drop("withdrawn"))
         runner.upsert_batch(table, _session_changes(pieces, gap), batch_id)
 
     return runner.for_each_batch(named_requests(user_docs), merge, checkpoint, catch_up)
@@ -106,7 +105,10 @@ def _session_changes(pieces: DataFrame, gap: int) -> DataFrame:
     is_new = F.isnull("version")
     return (
         pieces.withColumn("opens", F.coalesce(pause > gap, F.lit(True)))
-        .withColumn("session_no", F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn(
+            "session_no",
+            F.count_if("opens").over(in_order.rowsBetween(Window.unboundedPreceding, 0)),
+        )
         .withColumns(
             {
                 "changed": F.bool_or(is_new).over(session),
@@ -118,64 +120,3 @@ def _session_changes(pieces: DataFrame, gap: int) -> DataFrame:
         )
         .where(F.col("changed") & (F.col("opens") | ~is_new))
     )
-
-
-def run_cars_near_users(
-    source: Topics,
-    path: str,
-    checkpoint: str,
-    box: Box = SERVICE_AREA,
-    reach: Reach = NEAR,
-    catch_up: bool = False,
-) -> StreamingQuery:
-    """Keep, for every user event, how many car events were near it and how near the closest was.
-
-    A batch joins its users with all cars, and its cars with the earlier users, so each pair is
-    counted once whichever comes first. Only the stretch of time around the batch is read back.
-    """
-    spark, key = source.spark, ["at", "id"]
-    users = runner.result_table(spark, path, StructType.fromDDL(_REQUEST_COLUMNS), key)
-    cars = runner.result_table(spark, f"{checkpoint}/cars", StructType.fromDDL(_SIGHTING_COLUMNS), key)
-    sighting = ["id", "at", "place"]
-    events = live_events(source, box, schemas.RAW_TOPICS).select(
-        F.col("message_id").alias("id"),
-        clock.to_micros("event_time").alias("at"),
-        geo.point(*cleaning.PICKUP).alias("place"),
-        (F.col("topic") == schemas.CARS_TOPIC).alias("is_car"),
-        "msg_partition",
-        "msg_offset",
-        "event_time",
-    )
-
-    def counted(requests: DataFrame, sightings: DataFrame, how: str) -> DataFrame:
-        found = Neighbours(sightings.select(*sighting), reach).around(requests.select(*sighting), lowest=1)
-        totals = found.groupBy("id").agg(F.sum("neighbours").alias("more"), F.min("distance_m").alias("closest"))
-        return requests.join(totals, "id", how).withColumns(
-            {
-                "cars_near": F.col("cars_near") + F.coalesce("more", F.lit(0)),
-                "nearest_m": F.least("nearest_m", "closest"),
-            }
-        )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        margin = max(reach.before, reach.after)
-        batch, span = materialize_measured(batch, first=F.min("at") - margin, last=F.max("at") + margin)
-        in_span = F.col("at").between(span["first"], span["last"])
-        new_cars = all_cars = batch.where("is_car").select(*sighting)
-        new_users = batch.where(~F.col("is_car")).drop("is_car")
-        new_users = new_users.withColumns({"cars_near": F.lit(0).cast("long"), "nearest_m": F.lit(None).cast("double")})
-        if not cars.is_blank():
-            old_cars = cars.read().where(in_span & (F.col("version") < batch_id))
-            all_cars = materialize(new_cars.unionByName(old_cars.select(*sighting)))
-        if users.is_blank():
-            runner.upsert_batch(users, counted(new_users, all_cars, "left"), batch_id)
-        else:
-            old_users, seen = materialize_measured(
-                users.read().where(in_span), replayed=F.count_if(F.col("version") >= batch_id)
-            )
-            if not seen["replayed"]:
-                corrected = counted(old_users.drop("version"), new_cars, "inner")
-                runner.upsert_batch(users, counted(new_users, all_cars, "left").unionByName(corrected), batch_id)
-        runner.upsert_batch(cars, new_cars, batch_id)
-
-    return runner.for_each_batch(events, merge, checkpoint, catch_up)

@@ -10,8 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tripwright.operators.messages import message_id
-from tripwright.scratch import temporary_scratch
+from tripwright.scratch import materialize_measured, temporary_scratch
 from tripwright.session import default_settings, runs_locally
+from tripwright.sources.folders import Folder
 from tripwright.sources.tables import KeyedTable, Layout
 from tripwright.sources.topics import Topics
 
@@ -105,10 +106,25 @@ def first_deliveries(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) ->
     )
 
 
-def result_table(spark: SparkSession, path: str, schema: StructType, key: Sequence[str]) -> KeyedTable:
-    """Open or create a table whose rows are versioned by batch id. It belongs to one checkpoint."""
-    versioned = StructType([*schema, StructField("version", LongType())])
-    return KeyedTable(spark, path, Layout(key)).ensure(versioned)
+def result_table(
+    spark: SparkSession, path: str, columns: StructType | str, key: Sequence[str], checkpoint: str
+) -> KeyedTable:
+    """Open or create a table whose rows are versioned by the batch ids of one checkpoint."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    table = KeyedTable(spark, path, Layout(key))
+    # Batch ids start again with a new checkpoint, so its rows would all lose to the stored ones.
+    if table.exists() and not table.is_blank() and not Folder(spark, checkpoint).names("offsets"):
+        raise ValueError(f"{path} was filled from another checkpoint than {checkpoint}")
+    return table.ensure(StructType([*schema, StructField("version", LongType())]))
+
+
+def stored_rows(rows: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
+    """Materialize the rows that a batch builds on, and tell whether it has written them already.
+
+    A batch is written in one step, so a single row of its version shows that it is a replay.
+    """
+    stored, seen = materialize_measured(rows, own=F.count_if(F.col("version") >= batch_id))
+    return stored, seen["own"] > 0
 
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
@@ -127,7 +143,11 @@ def keep_current(
     totals: DataFrame, key: Sequence[str], path: str, checkpoint: str, catch_up: bool = False
 ) -> StreamingQuery:
     """Keep a streaming aggregation in a table. Each batch writes only the groups it changed."""
-    table = result_table(totals.sparkSession, path, totals.schema, key)
+    table = result_table(totals.sparkSession, path, totals.schema, key, checkpoint)
     return for_each_batch(
-        totals, lambda batch, batch_id: upsert_batch(table, batch, batch_id), checkpoint, catch_up, "update"
+        totals,
+        lambda batch, batch_id: upsert_batch(table, batch, batch_id),
+        checkpoint,
+        catch_up,
+        "update",
     )

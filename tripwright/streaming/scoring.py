@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from tripwright import schemas
 from tripwright.functions import clock
@@ -14,13 +13,12 @@ from tripwright.models import trip_time
 from tripwright.models.registry import ModelRegistry
 from tripwright.models.trip_time import FEATURES, MINUTES
 from tripwright.operators import cleaning, lines, messages
-from tripwright.operators.hints import small_table
-from tripwright.scratch import materialize, materialize_counted
+from tripwright.scratch import materialize, materialize_counted, small_table
 from tripwright.sources.folders import Folder
 from tripwright.sources.topics import Topics
 from tripwright.sources.trip_files import LineSource
 from tripwright.streaming import runner
-from tripwright.streaming.dashboards import live_events
+from tripwright.streaming.cleaning import live_events
 
 LIVE_PREDICTION_FIELDS = (*schemas.PREDICTION_FIELDS, "model_version")
 
@@ -53,9 +51,14 @@ def run_live_predictions(
             F.lit(release.version).alias("model_version"),
             *FEATURES,
         )
-        sink.publish(messages.encode_messages(predictions, LIVE_PREDICTION_FIELDS), runner.batch_name(batch, batch_id))
+        sink.publish(
+            messages.encode_messages(predictions, LIVE_PREDICTION_FIELDS),
+            runner.batch_name(batch, batch_id),
+        )
 
-    return runner.for_each_batch(requests.select("message_id", *FEATURES), publish, checkpoint, catch_up)
+    return runner.for_each_batch(
+        requests.select("message_id", *FEATURES), publish, checkpoint, catch_up
+    )
 
 
 def run_error_monitor(
@@ -80,7 +83,9 @@ def run_error_monitor(
         .agg(
             F.count("*").alias("trips"),
             F.avg(MINUTES).alias("mean_minutes"),
-            trip_time.mae(MINUTES, F.lit(release.mean_minutes).cast("double")).alias("baseline_mae"),
+            trip_time.mae(MINUTES, F.lit(release.mean_minutes).cast("double")).alias(
+                "baseline_mae"
+            ),
             trip_time.mae(MINUTES, "prediction").alias("model_mae"),
             F.avg(F.col("prediction") - F.col(MINUTES)).alias("model_bias"),
         )
@@ -109,7 +114,7 @@ def run_model_refresh(
     history = materialize(history.select(*columns))
     registry.ensure(history)
     arrived = Folder(spark, f"{checkpoint}/arrived")
-    trials = runner.result_table(spark, trials_path, StructType.fromDDL(_TRIAL_COLUMNS), ["model_version"])
+    trials = runner.result_table(spark, trials_path, _TRIAL_COLUMNS, ["model_version"], checkpoint)
 
     def retrain(batch: DataFrame, batch_id: int) -> None:
         version = batch_id + 1
@@ -117,9 +122,15 @@ def run_model_refresh(
             return
         trips = cleaning.clean_trips(lines.line_records(source.lines(batch)), box)
         # Copies of a trip fall on the same side, so none is judged on what it was trained on.
-        split = trip_time.with_split(trips, ["pickup_datetime", *columns], 1 - holdout).select(*columns, "split")
+        split = trip_time.with_split(trips, ["pickup_datetime", *columns], 1 - holdout).select(
+            *columns, "split"
+        )
         arrived.add_once(f"batch-{batch_id:010d}", split.write.parquet)
-        recent = spark.read.schema(split.schema).option("recursiveFileLookup", True).parquet(arrived.path)
+        recent = (
+            spark.read.schema(split.schema)
+            .option("recursiveFileLookup", True)
+            .parquet(arrived.path)
+        )
         held_out, held_out_trips = materialize_counted(recent.where("split = 'test'").drop("split"))
         if not held_out_trips:
             return

@@ -45,7 +45,9 @@ def run_batch_job(
     """
     if validate:
         scored, r2_test, r2_train = trip_time.validate_model(raw, box, key)
-        log.info("R-squared is %s on the training trips and %s on the test trips", r2_train, r2_test)
+        log.info(
+            "R-squared is %s on the training trips and %s on the test trips", r2_train, r2_test
+        )
         split_r2 = F.when(F.col("split") == "train", r2_train).otherwise(r2_test).cast("double")
         label = F.col(trip_time.MINUTES).alias("label")
         return scored.select(*key, "split", label, "prediction", split_r2.alias("split_r2"))
