@@ -309,7 +309,9 @@ def assign_cars_to_requests(result, data_dir):
     )
     facts.same("FROM sent", "FROM possible SEMI JOIN sent USING (user_doc_id, car_doc_id)")
     facts.none("SELECT car_doc_id FROM sent GROUP BY ALL HAVING count(*) > 1")
-    facts.none("FROM possible ANTI JOIN sent USING (user_doc_id) ANTI JOIN sent s USING (car_doc_id)")
+    facts.none(
+        "FROM possible ANTI JOIN sent USING (user_doc_id) ANTI JOIN sent s USING (car_doc_id)"
+    )
 
 
 @law

@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date, datetime, timedelta
 
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from tests.compare import as_rows, assert_same_rows
@@ -80,6 +81,14 @@ def test_the_top_of_a_deep_tree_is_the_shallow_tree(trips, model):
     assert_same_rows(cut, as_rows(shallow.select("trip_id", "prediction")))
 
 
+def test_training_on_the_summary_gives_the_tree_of_the_trips_themselves(trips):
+    on_summary = trip_time.fit_trip_time(trips, max_depth=4)
+    binned = PipelineModel(on_summary.stages[:-1]).transform(trips).withMetadata("features", {})
+    on_trips = DecisionTreeRegressor(labelCol="time_delta", maxDepth=4, maxBins=25).fit(binned)
+    expected = as_rows(on_trips.transform(binned).select("trip_id", "prediction"))
+    assert_same_rows(on_summary.transform(trips).select("trip_id", "prediction"), expected)
+
+
 def test_a_model_without_training_trips_predicts_for_no_row(trips):
     assert trip_time.score_trips(trip_time.fit_trip_time(trips.limit(0)), trips).count() == 0
 

@@ -1,4 +1,4 @@
-"""The shape of physical plans: what reaches the scan, what is shuffled, and what is computed twice."""
+"""Physical plans: what reaches the scan, what is shuffled, and what is computed twice."""
 
 from __future__ import annotations
 

@@ -12,7 +12,7 @@ from tripwright.plans.catalog import all_queries
 
 QUERIES = all_queries()
 
-# How well a model fits can be judged only on realistic trips.
+# How well a model fits can be measured only on realistic trips.
 NEED_REALISTIC_TRIPS = {
     "forecast_cell_demand",
     "staging_points",

@@ -22,7 +22,16 @@ from tripwright.plans import sql_fragments as sql
 from tripwright.sources import indexes, trip_files
 from tripwright.sources.dataset import Dataset, read_table_stream
 from tripwright.sources.topics import FileTopics
-from tripwright.streaming import cleaning, dashboards, indexing, ingest, nearby, riders, runner, scoring
+from tripwright.streaming import (
+    cleaning,
+    dashboards,
+    indexing,
+    ingest,
+    nearby,
+    riders,
+    runner,
+    scoring,
+)
 
 
 def forget_last_commit(checkpoint: Path) -> None:

@@ -1,4 +1,4 @@
-"""Judging trip-time models: against a lookup, against each other, over time and across settings."""
+"""Evaluating trip-time models: against a lookup, against each other, over time and across settings."""
 
 from __future__ import annotations
 
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tripwright.functions import clock
 from tripwright.models import tree, trip_time
+from tripwright.models.binning import OnBins
 from tripwright.models.trip_time import FEATURES, MINUTES, SEED
 from tripwright.operators.cleaning import ROUTE, route_cells
 from tripwright.scratch import materialize, materialize_measured, small_table
@@ -86,26 +87,25 @@ def route_baseline(trips: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def standard_models() -> dict[str, Estimator]:
+def standard_models() -> dict[str, Estimator | OnBins]:
     """Return the regressors that are compared unless others are given."""
     # Coordinates vary in their third decimal only. Centring keeps the normal equations accurate.
     centre = StandardScaler(inputCol="features", outputCol="centred", withMean=True, withStd=False)
+    linear = LinearRegression(featuresCol="centred", solver="normal")
+    forest = RandomForestRegressor(
+        numTrees=12, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="0.8", seed=SEED
+    )
+    boosted = GBTRegressor(maxIter=10, maxDepth=5, minInstancesPerNode=5, stepSize=0.4, seed=SEED)
     return {
-        "linear": Pipeline(
-            stages=[centre, LinearRegression(featuresCol="centred", solver="normal")]
-        ),
+        "linear": Pipeline(stages=[centre, linear]),
         "tree": trip_time.regression_tree(),
-        "forest": RandomForestRegressor(
-            numTrees=12, maxDepth=10, minInstancesPerNode=3, featureSubsetStrategy="0.8", seed=SEED
-        ),
-        "boosted": GBTRegressor(
-            maxIter=10, maxDepth=5, minInstancesPerNode=5, stepSize=0.4, seed=SEED
-        ),
+        "forest": OnBins(forest),
+        "boosted": OnBins(boosted),
     }
 
 
 def compare_models(
-    trips: DataFrame, cutoff: date, regressors: Mapping[str, Estimator] | None = None
+    trips: DataFrame, cutoff: date, regressors: Mapping[str, Estimator | OnBins] | None = None
 ) -> Evaluation:
     """Train each regressor before ``cutoff`` and add ``<name>_minutes`` to the trips after it.
 

@@ -31,7 +31,7 @@ def forecast_week(trips: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     The forecast is a product of the cell's size, the city's rhythm over the week, the cell's own
     deviation by hour and its deviation on weekends. Factors with little evidence stay near 1, and
     one-off crowds are cut off. ``hour_mean``, the plain mean at that hour over the last ``weeks``,
-    and ``actual_pickups`` are there to judge it by.
+    and ``actual_pickups`` are there to compare it with.
     """
     first_day, days = (start - date(1970, 1, 1)).days, weeks * _WEEK
     counts = materialize(hourly_pickups(trips))

@@ -10,6 +10,8 @@ from pyspark.ml.regression import DecisionTreeRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tripwright.models.binning import bin_tops
+from tripwright.models.trip_time import FEATURES
 from tripwright.operators.hints import broadcast_if_small
 from tripwright.scratch import scratch_folder, small_table
 
@@ -31,13 +33,14 @@ def _paths(spark: SparkSession, model: PipelineModel) -> Iterator[list[tuple[_No
     tree = model.stages[-1]
     if not isinstance(tree, DecisionTreeRegressionModel):
         return
-    # Spark exposes a tree's nodes only in its saved form, as a Parquet table.
+    # Spark exposes a tree's nodes only in its saved form, as a Parquet table. A node's first
+    # statistic is its total weight.
     folder = scratch_folder(spark, "tree")
     tree.write().save(folder)
     table = spark.read.parquet(f"{folder}/data").select(
         "id",
         "prediction",
-        "rawCount",
+        F.get("impurityStats", 0).cast("long"),
         "leftChild",
         "rightChild",
         "split.featureIndex",
@@ -59,11 +62,19 @@ def _paths(spark: SparkSession, model: PipelineModel) -> Iterator[list[tuple[_No
 def tree_rules(spark: SparkSession, model: PipelineModel) -> DataFrame:
     """Return one rule per leaf: ``low < value <= high`` for each feature, null being unbounded."""
     bounds = [f"{name}_{side}" for name in RULE_NAMES for side in ("low", "high")]
+    paths = list(_paths(spark, model))
+    tops = bin_tops(model.stages[0]) if paths else {}
+
+    def bound(node: _Node) -> float:
+        """Turn a threshold between two bin numbers into one between two values."""
+        name = FEATURES[node.feature]
+        return tops[name][int(node.threshold)] if name in tops else node.threshold
+
     rules = []
-    for leaf_no, (*splits, (leaf, _)) in enumerate(_paths(spark, model), start=1):
+    for leaf_no, (*splits, (leaf, _)) in enumerate(paths, start=1):
         # A split further down always narrows the range, so the last one on each side stands.
         limits = {
-            f"{RULE_NAMES[node.feature]}_{'high' if went_left else 'low'}": node.threshold
+            f"{RULE_NAMES[node.feature]}_{'high' if went_left else 'low'}": bound(node)
             for node, went_left in splits
         }
         rules.append((leaf_no, *map(limits.get, bounds), leaf.trips, leaf.prediction))
@@ -85,6 +96,6 @@ def score_at_depths(model: PipelineModel, df: DataFrame, depths: Sequence[int])
     leaves = broadcast_if_small(small_table(spark, cuts, columns), len(cuts))
     if not cuts:
         return df.limit(0).withColumn("leaf", F.lit(0.0)).join(leaves, "leaf").drop("leaf")
-    assembler, tree = model.stages
-    located = tree.copy().setLeafCol("leaf").transform(assembler.transform(df))
+    *preparation, tree = model.stages
+    located = PipelineModel([*preparation, tree.copy().setLeafCol("leaf")]).transform(df)
     return located.select(*df.columns, "leaf").join(leaves, "leaf").drop("leaf")

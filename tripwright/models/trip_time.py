@@ -15,7 +15,6 @@ from typing import NamedTuple
 from pyspark import inheritable_thread_target
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.ml.util import DefaultParamsReader
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +23,7 @@ from pyspark.sql import functions as F
 from tripwright import schemas
 from tripwright.functions import geo
 from tripwright.functions.geo import SERVICE_AREA, Box
+from tripwright.models.binning import OnBins
 from tripwright.operators import cleaning
 from tripwright.scratch import materialize
 
@@ -73,18 +73,20 @@ def split_train_test(
     return df.where(in_training), df.where(~in_training)
 
 
-def regression_tree(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> Estimator:
-    return DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=SEED)
+def regression_tree(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> OnBins:
+    return OnBins(DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=SEED))
 
 
-def fit_model(df: DataFrame, regressor: Estimator) -> PipelineModel:
-    """Fit any regressor of ``label`` on ``features``. ``df`` is read several times.
+def fit_model(df: DataFrame, regressor: Estimator | OnBins) -> PipelineModel:
+    """Fit any regressor of ``label`` on ``features``. ``df`` is read more than once.
 
     Without a single trip to learn from, the model predicts for no row.
     """
     if df.isEmpty():
         log.warning("there are no trips to learn from")
-        return PipelineModel([feature_assembler(), SQLTransformer(statement=_PREDICTS_NOTHING)])
+        return PipelineModel([SQLTransformer(statement=_PREDICTS_NOTHING)])
+    if isinstance(regressor, OnBins):
+        return regressor.fit(df, ["pick_up_hour"], schemas.COORDINATES, MINUTES)
     return PipelineModel([feature_assembler(), regressor.fit(assemble_features(df))])
 
 
@@ -139,14 +141,10 @@ def r_squared(
     )
 
 
-def flatten_predictions(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-    """Turn a model's ``prediction`` and ``features`` into the fields of a published prediction."""
-    values = vector_to_array("features")
-    features = (
-        values[at].cast("int" if name == "pick_up_hour" else "double").alias(name)
-        for at, name in enumerate(FEATURES)
-    )
-    return df.select(*keep, F.col("prediction").cast("float").alias("prediction_mins"), *features)
+def flatten_predictions(scored: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Give scored trips the fields of a published prediction, led by ``keep``."""
+    minutes = F.col("prediction").cast("float").alias("prediction_mins")
+    return scored.select(*keep, minutes, *FEATURES)
 
 
 def request_features(requests: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -157,7 +155,7 @@ def request_features(requests: DataFrame, keep: Sequence[str] = ("doc_id",)) ->
 
 
 def predict_requests(model: PipelineModel, df: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:
-    """Add ``predicted_minutes``. Rows without an hour or with an end outside the box are skipped."""
+    """Add ``predicted_minutes``. Rows with no hour or an end outside the box are skipped."""
     complete = cleaning.geofence_trips(df.where(F.col("pick_up_hour").isNotNull()), box)
     return score_trips(model, complete, "predicted_minutes")
 
@@ -186,4 +184,4 @@ def predict_history(
     """Clean raw history, train on all of it, and return a prediction per trip with the model."""
     trips = materialize(cleaning.prepare_training_set(raw, box, key))
     model = fit_trip_time(trips)
-    return flatten_predictions(model.transform(trips), keep=[*key, MINUTES]), model
+    return flatten_predictions(score_trips(model, trips), keep=[*key, MINUTES]), model

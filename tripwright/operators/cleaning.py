@@ -176,8 +176,8 @@ def rejected_events(messages: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:
         .when(F.isnull(PICKUP[0]) | F.isnull(PICKUP[1]), "no_pickup")
         .when(~box.contains(*PICKUP), "outside_area")
     )
-    judged = _typed_events(messages).select(*messages.columns, reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    marked = _typed_events(messages).select(*messages.columns, reason.alias("reason"))
+    return marked.where(F.col("reason").isNotNull())
 
 
 def with_event_time(events: DataFrame) -> DataFrame:

@@ -67,7 +67,7 @@ def prediction_documents(decoded: DataFrame, keep: Sequence[str] = ()) -> DataFr
 
 
 def conform_documents(documents: DataFrame, declared: StructType) -> DataFrame:
-    """Give documents a table's declared fields and types. Missing ones are null; extra ones stay."""
+    """Apply a table's declared fields and types. Missing fields are null; extra ones stay."""
     present = {field.name: field.dataType for field in documents.schema}
 
     def conformed(name: str, wanted: DataType) -> Column:
@@ -81,7 +81,7 @@ def conform_documents(documents: DataFrame, declared: StructType) -> DataFrame:
 
 
 def flat_points(*fields: str) -> list[Column]:
-    """Return the named points, or both, as ``pick_lat``, ``pick_lon``, ``drop_lat``, ``drop_lon``."""
+    """Return the named points, or both, as flat columns such as ``pick_lat``."""
     return [
         F.col(f"{field}.{axis}").alias(f"{field.removesuffix('_location')}_{axis}")
         for field in fields or schemas.GEO_FIELDS

@@ -27,7 +27,7 @@ def total_distance() -> Column:
 
 
 def time_histogram(docs: DataFrame, every_seconds: int, start: str, end: str) -> DataFrame:
-    """Count documents and sum their distance per bucket of ``[start, end)``, empty ones included."""
+    """Count documents and sum their distance in every bucket of ``[start, end)``."""
     span = datetime.fromisoformat(end) - datetime.fromisoformat(start)
     buckets = max(math.ceil(span.total_seconds() / every_seconds), 0)
     first, time = clock.wall_clock(start), F.col("event_time")
@@ -64,7 +64,7 @@ def location_density(
 def hourly_profile(
     df: DataFrame, hour: str, measures: Mapping[str, Column], by: Sequence[Column | str] = ()
 ) -> DataFrame:
-    """Profile each measure per hour of day: all ``rows``, and ``n``, mean and range of its values."""
+    """Per hour of day, count the ``rows`` and give each measure's ``n``, mean and range."""
 
     def summary(name: str, measure: Column) -> Column:
         value = parsing.finite(measure.cast("double"))

@@ -1,4 +1,4 @@
-"""What clean historical trips say about the fleet: its load, its drift and how small it could be."""
+"""What clean trips say about the fleet: its load, its drift and how small it could be."""
 
 from __future__ import annotations
 

@@ -34,7 +34,7 @@ def _unit_vectors(table: pa.Table) -> np.ndarray:
 def take_nearest(
     needs: pa.Table, offers: pa.Table, angle: float, before: int, after: int
 ) -> pa.Table:
-    """Let each need, in order of time, take the nearest free offer in reach that is large enough."""
+    """Let each need, in order of time, take the nearest free offer that is large enough."""
     by_time = [("at", "ascending"), ("id", "ascending")]
     needs, offers = needs.sort_by(by_time), offers.sort_by(by_time)
     need_at, offer_at = needs["at"].to_numpy(), offers["at"].to_numpy()
@@ -43,7 +43,7 @@ def take_nearest(
     wanted, room = needs["size"].to_numpy(), offers["size"].to_numpy()
     squared_limit = (2 * np.sin(angle / 2)) ** 2
 
-    # One product gives |offer|^2 - 2 offer.need. Measuring from a point of the block keeps its digits.
+    # One product gives |offer|^2 - 2 offer.need. A nearby origin keeps that precise.
     need_xyz, offer_xyz = _unit_vectors(needs), _unit_vectors(offers)
     origin = need_xyz[0].copy() if needs.num_rows else 0.0
     need_xyz, offer_xyz = need_xyz - origin, offer_xyz - origin

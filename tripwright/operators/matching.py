@@ -72,7 +72,7 @@ def match_nearby(
 
         doubtful = F.lit(True) if crowded else ~F.col("won")
         proposals, seen = materialize_measured(
-            _judged(propose(blocks)), doubtful=F.count_if(doubtful)
+            _with_winners(propose(blocks)), doubtful=F.count_if(doubtful)
         )
         won = proposals.where("won").select("id", "other_id")
         matched = won if matched is None else matched.unionByName(won)
@@ -121,7 +121,7 @@ def _few_copies(rows: DataFrame) -> DataFrame:
     return materialize(top_per_group(rows, alike, ["id"], _COPIES_PER_PASS, "copy").drop("copy"))
 
 
-def _judged(proposals: DataFrame) -> DataFrame:
+def _with_winners(proposals: DataFrame) -> DataFrame:
     order = ["apart", F.xxhash64("id", "other_id")]
     for_need = Window.partitionBy("id").orderBy(*order)
     for_offer = Window.partitionBy("other_id").orderBy(F.desc("won"), *order)

@@ -68,7 +68,7 @@ def stream_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reindex_prediction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refill a predictions table under its declared fields; list what it took and what it did not."""
+    """Refill a predictions table under its declared fields, and list what it took or refused."""
     work = scratch_folder(spark, "reindex")
     target, set_aside = (
         indexes.document_table(spark, f"{work}/{name}") for name in ("predictions", "set_aside")

@@ -6,7 +6,6 @@ from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripwright import schemas, workflows
 from tripwright.functions import parsing
@@ -128,7 +127,8 @@ def live_events_to_search(spark: SparkSession, data_dir: str) -> DataFrame:
     def nearest(index_name: str) -> DataFrame:
         docs = indexes.scan_documents(spark, f"{work}/indexes", [index_name])
         ties = ("msg_partition", "msg_offset")
-        return search.nearby_vehicles(docs.select("*", *messages.position_of("doc_id")), ties=ties).select(
+        positioned = docs.select("*", *messages.position_of("doc_id"))
+        return search.nearby_vehicles(positioned, ties=ties).select(
             "index_name",
             "hit_rank",
             *ties,

@@ -1,4 +1,4 @@
-"""Live result tables. Each query runs its streaming job until it has caught up, and reads the table."""
+"""Live result tables. Each query runs its streaming job to the end, and reads the table."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Training, judging and using the trip-time model."""
+"""Training, evaluating and using the trip-time model."""
 
 from __future__ import annotations
 
@@ -25,7 +25,7 @@ from tripwright.streaming import scoring
 
 log = logging.getLogger(__name__)
 
-# Models are judged on the history's last week, and replayed over its last four.
+# Models are tested on the history's last week, and replayed over its last four.
 HOLDOUT_START = date(2023, 3, 27)
 BACKTEST_WEEKS = (date(2023, 3, 6), date(2023, 3, 13), date(2023, 3, 20), date(2023, 3, 27))
 

@@ -27,14 +27,16 @@ _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", defau
 def shared_folder(spark: SparkSession) -> str:
     """Return this application's own folder below the one named in ``spark.checkpoint.dir``.
 
-    Only a local session without that setting falls back to a temporary folder.
+    Without that setting, the context's checkpoint folder is taken. Only a local session that has
+    neither falls back to a temporary folder.
     """
     context = spark.sparkContext
+    if configured := spark.conf.get(SHARED_FOLDER_SETTING, None):
+        return f"{configured.rstrip('/')}/{context.applicationId}"
     if not context.getCheckpointDir():
-        folder = spark.conf.get(SHARED_FOLDER_SETTING, None)
-        if not folder and not runs_locally(spark):
+        if not runs_locally(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="tripwright-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="tripwright-"))
     return context.getCheckpointDir()
 
 

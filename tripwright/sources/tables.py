@@ -67,8 +67,7 @@ class KeyedTable:
 
     def is_blank(self) -> bool:
         """Tell whether nothing has been written since the table was created or reset."""
-        generation = self._current()
-        return generation.path.endswith("empty") and not (generation / "changes").exists()
+        return self._current().path.endswith("empty")
 
     def ensure(self, schema: StructType, reset: bool = False) -> KeyedTable:
         """Create the table, empty. An existing one stays as it is, unless ``reset`` is set."""
@@ -82,23 +81,32 @@ class KeyedTable:
         self._start_generation(rows, "filled")
         return self
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Write whole rows in one step. Those older than the stored row of their key are void."""
+    def upsert(self, rows: DataFrame, unique: bool = False) -> None:
+        """Write whole rows in one step. Those older than the stored row of their key are void.
+
+        Rows that are known to be ``unique`` by key are written without a shuffle.
+        """
+        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        if not unique:
+            rows = latest_versions(rows, self.layout.key, self.layout.version)
+        if self.is_blank():
+            # The first batch is often a backlog. As the base, it costs readers no shuffle.
+            self.replace(rows)
+            return
         if self._needs_compaction():
             self.compact()
-        typed = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
-        (self._current() / "changes").add_once(uuid.uuid4().hex, typed.write.parquet)
+        (self._current() / "changes").add_once(uuid.uuid4().hex, rows.write.parquet)
 
     def read(self) -> DataFrame:
         """Return the current rows, including everything written before this call."""
-        generation, key, version = self._current(), self.layout.key, self.layout.version
+        generation = self._current()
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        base, changes = generation / "base", generation / "changes"
+        base, changes = reader.parquet((generation / "base").path), generation / "changes"
         if not changes.exists():
-            return reader.parquet(base.path)
-        if generation.path.endswith("empty"):
-            return latest_versions(reader.parquet(changes.path), key, version)
-        return apply_changes(reader.parquet(base.path), reader.parquet(changes.path), key, version)
+            return base
+        return apply_changes(
+            base, reader.parquet(changes.path), self.layout.key, self.layout.version
+        )
 
     def compact(self) -> None:
         """Fold the changes into the base, sorted so that range filters can skip most of it."""

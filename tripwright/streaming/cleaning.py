@@ -94,7 +94,7 @@ def run_retry_filter(
     facts per slot, so a message that turns up out of order can still withdraw a later one.
     """
     key = ["slot", "content"]
-    content = F.sha2(F.to_json(F.struct("topic", "payload")), 256)
+    content = F.unhex(F.sha2(F.concat_ws(":", F.length("topic"), "topic", "payload"), 256))
     copies = (
         source.read(streaming=True)
         .where(F.col("payload").isNotNull())
@@ -130,12 +130,12 @@ def run_retry_filter(
             slots = per_slot(slots.unionByName(stored))
         slot_before = Window.partitionBy("content").orderBy("slot").rangeBetween(-1, -1)
         pause = clock.to_micros("message_ts") - clock.to_micros(F.max("last_ts").over(slot_before))
-        judged = slots.withColumns(
+        marked = slots.withColumns(
             {
                 "withdrawn": F.coalesce(pause <= seconds * clock.MICROS_PER_SECOND, F.lit(False)),
                 "affected": F.col("arrived") | F.bool_or("arrived").over(slot_before),
             }
         )
-        runner.upsert_batch(table, judged.where("affected"), batch_id)
+        runner.upsert_batch(table, marked.where("affected"), batch_id)
 
     return runner.for_each_batch(copies, merge, checkpoint, catch_up)

@@ -79,6 +79,6 @@ def run_document_upserts(
     table = indexes.document_table(writes.sparkSession, path, version).ensure(writes.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        indexes.upsert_documents(documents.latest_versions(batch, ["doc_id"], version), table)
+        indexes.upsert_documents(batch, table)
 
     return runner.for_each_batch(writes, apply, checkpoint, catch_up)

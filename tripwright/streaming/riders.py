@@ -82,9 +82,13 @@ def run_user_sessions(
                 first=F.min(clock.to_micros(start)) - gap,
                 last=F.max(clock.to_micros(end)) + gap,
             )
-            first, last = (clock.from_micros(F.lit(span[e]).cast("long")) for e in ("first", "last"))
+            first, last = (
+                clock.from_micros(F.lit(span[e]).cast("long")) for e in ("first", "last")
+            )
             in_span = table.read().where(~F.col("withdrawn") & (end >= first) & (start <= last))
-            stored, replayed = runner.stored_rows(in_span.join(pieces, "user_key", "semi"), batch_id)
+            stored, replayed = runner.stored_rows(
+                in_span.join(pieces, "user_key", "semi"), batch_id
+            )
             if replayed:
                 return
             pieces = pieces.unionByName(stored.drop("withdrawn"))

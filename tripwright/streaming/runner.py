@@ -128,7 +128,8 @@ def stored_rows(rows: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
 
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
-    table.upsert(rows.withColumn("version", F.lit(batch_id)))
+    """Write what a batch changed, one row per key."""
+    table.upsert(rows.withColumn("version", F.lit(batch_id)), unique=True)
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:

@@ -107,7 +107,7 @@ def run_model_refresh(
     """Retrain as trip files arrive, and release the new model if it beats the one in use.
 
     A challenger learns from the clean ``history`` and from the arrived trips. A fixed share of
-    the arrived trips is never trained on, and both models are judged on it by mean absolute
+    the arrived trips is never trained on, and both models are compared on it by mean absolute
     error. Every trial is recorded in a table. Live scoring picks a release up with its next batch.
     """
     spark, columns = source.spark, [*FEATURES, MINUTES]
@@ -121,7 +121,7 @@ def run_model_refresh(
         if version in registry.versions():
             return
         trips = cleaning.clean_trips(lines.line_records(source.lines(batch)), box)
-        # Copies of a trip fall on the same side, so none is judged on what it was trained on.
+        # Copies of a trip fall on the same side, so none is tested on what it was trained on.
         split = trip_time.with_split(trips, ["pickup_datetime", *columns], 1 - holdout).select(
             *columns, "split"
         )
