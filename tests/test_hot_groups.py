@@ -6,6 +6,7 @@ import math
 import random
 import statistics
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -191,6 +192,19 @@ def test_shortest_paths_prefer_many_cheap_links(spark):
     assert_same_rows(costs, [(n, float(n)) for n in range(5)])
 
 
+@pytest.mark.parametrize("mixed_passes", [40, 2])
+def test_shares_of_a_walk_with_a_loop_and_a_dead_end(spark, monkeypatch, mixed_passes):
+    monkeypatch.setattr(graphs, "_MIXED_PASSES", mixed_passes)
+    moves = [(0, 0, 50), (0, 1, 1), (1, 0, 1), (1, 2, 3), (3, 2, 1)]
+    chances = np.zeros((4, 4))
+    for source, target, weight in moves:
+        chances[target, source] = 0.85 * weight / sum(w for s, _, w in moves if s == source)
+    visits = np.linalg.solve(np.eye(4) - chances, np.ones(4))
+    df = small_table(spark, moves, "source int, target int, weight long")
+    shares = dict(as_rows(graphs.stationary_shares(df, follow=0.85, tolerance=0.001)))
+    assert shares == pytest.approx(dict(enumerate(visits / visits.sum())), rel=0.001)
+
+
 def test_carpooling_in_a_crowd_of_different_routes(spark, tmp_path, awkward_tables):
     """Hundreds of trips leave one stand at one moment, for goals a few metres apart."""
     rng = random.Random(10)

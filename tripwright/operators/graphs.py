@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import itertools
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.scratch import materialize, materialize_measured
 
+_MIXED_GUESSES = 6
+_MIXED_PASSES = 40
+
 
 def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
     """Return the least ``cost`` of reaching each ``node`` from the nodes in ``origins``.
@@ -48,42 +54,75 @@ def stationary_shares(moves: DataFrame, follow: float, tolerance: float) -> Data
     Each pass works out what would have to jump to each node for the present guess to be exact. Once
     those amounts agree to within the tolerance, so does every node's share with its true one.
     """
-    leaving = moves.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    chance = (follow * F.col("weight") / F.col("leaving")).alias("chance")
-    chances = materialize(moves.join(leaving, "source").select("source", "target", chance))
-    # A move within a node is solved for directly; followed step by step it converges slowly.
-    is_loop = F.col("source") == F.col("target")
-    guess = (
-        chances.select(
-            F.explode(F.array("source", "target")).alias("node"), "chance", is_loop.alias("loop")
-        )
-        .groupBy("node")
-        .agg((1 - F.max(F.when(F.col("loop"), F.col("chance")).otherwise(0.0))).alias("leaves"))
-        .withColumn("visits", 1 / F.col("leaves"))
-    )
-    links = chances.where(~is_loop)
-    jumping = F.col("visits") * F.col("leaves") - F.col("arrivals")
-    sums = [
-        F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("leaves", "visits", "arrivals")
-    ]
-    measures = {
-        "low": F.min(jumping),
-        "high": F.max(jumping),
-        "mean": F.avg(jumping),
-        "total": F.sum("visits"),
-    }
-    while True:
-        arrivals = links.join(guess.selectExpr("node AS source", "visits"), "source").selectExpr(
-            "target AS node", "visits * chance AS arrivals"
+    nodes, links = _without_loops(moves, follow)
+    guess, mixer = nodes.withColumn("visits", F.lit(1.0)), _Mixer()
+    for step in itertools.count():
+        flows = links.join(guess.selectExpr("node AS source", "visits"), "source").selectExpr(
+            "target AS node", f"visits * chance AS arrivals_{step}"
         )
+        both = guess.unionByName(flows, allowMissingColumns=True)
+        sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in both.columns[1:])
         checked, seen = materialize_measured(
-            guess.unionByName(arrivals, allowMissingColumns=True).groupBy("node").agg(*sums),
-            **measures,
+            both.groupBy("node")
+            .agg(*sums)
+            .selectExpr("*", f"visits - arrivals_{step} AS jumps_{step}"),
+            low=F.min(f"jumps_{step}"),
+            high=F.max(f"jumps_{step}"),
+            total=F.expr("sum(visits * stays)"),
+            **mixer.measures(step),
         )
         if seen["total"] is None or seen["high"] - seen["low"] <= tolerance * seen["low"]:
-            return checked.select("node", (F.col("visits") / F.lit(seen["total"])).alias("share"))
-        visits = (F.col("arrivals") + seen["mean"]) / F.col("leaves")
-        guess = checked.select("node", "leaves", visits.alias("visits"))
+            share = F.expr("visits * stays") / F.lit(seen["total"])
+            return checked.select("node", share.alias("share"))
+        guess = checked.selectExpr("node", "stays", *mixer.next_guess(step, seen))
+
+
+def _without_loops(moves: DataFrame, follow: float) -> tuple[DataFrame, DataFrame]:
+    """Count a stay in one node as a single visit; followed move by move it converges slowly.
+
+    Returns each ``node`` with the mean length of its ``stays``, and the ``chance`` of each move on.
+    """
+    is_loop = F.col("source") == F.col("target")
+    leaving = F.sum("weight") - follow * F.sum(F.when(is_loop, F.col("weight")).otherwise(0))
+    sources = moves.groupBy("source").agg(
+        leaving.alias("leaving"), (F.sum("weight") / leaving).alias("stays")
+    )
+    chance = (follow * F.col("weight") / F.col("leaving")).alias("chance")
+    links = moves.where(~is_loop).join(sources, "source").select("source", "target", chance)
+    ends = sources.selectExpr("source AS node", "stays").union(moves.selectExpr("target", "1D"))
+    return ends.groupBy("node").agg(F.max("stays").alias("stays")), materialize(links)
+
+
+class _Mixer:
+    """Anderson acceleration: step on from the mix of recent guesses whose jumps are most even.
+
+    That halves the passes on real graphs but is not sure to converge, so plain steps take over
+    after a while.
+    """
+
+    def __init__(self) -> None:
+        self._steps: list[int] = []
+        self._means: dict[int, float] = {}
+        self._products: dict[tuple[int, int], float] = {}
+
+    def measures(self, step: int) -> dict[str, Column]:
+        self._steps = [*self._steps, step][-_MIXED_GUESSES:]
+        products = {f"with_{k}": F.expr(f"avg(jumps_{step} * jumps_{k})") for k in self._steps}
+        return {"mean": F.avg(f"jumps_{step}"), **products}
+
+    def next_guess(self, step: int, seen: dict) -> list[str]:
+        """Return the expressions for the next ``visits`` and for the columns to carry along."""
+        if step >= _MIXED_PASSES:
+            self._steps = []
+            return [f"arrivals_{step} + {seen['mean']!r}D AS visits"]
+        steps = self._steps
+        self._means[step] = seen["mean"]
+        for k in steps:
+            self._products[step, k] = self._products[k, step] = seen[f"with_{k}"]
+        gram = [[self._products[i, k] for k in steps] for i in steps]
+        weights = np.linalg.lstsq(gram, [self._means[k] for k in steps], rcond=1e-14)[0].tolist()
+        mix = " + ".join(f"{weight!r}D * arrivals_{k}" for weight, k in zip(weights, steps))
+        return [f"1 + {mix} AS visits", *(f"{c}_{k}" for k in steps for c in ("arrivals", "jumps"))]
 
 
 def follow_to_start(links: DataFrame) -> DataFrame:
