@@ -6,7 +6,7 @@ import json
 
 import pytest
 
-from tests.compare import assert_same_rows, connect, write_csv_files
+from tests.compare import as_rows, assert_same_rows, connect, write_csv_files
 from tripwright import cli, schemas
 from tripwright.plans import sql_fragments as sql
 from tripwright.sources import indexes
@@ -61,6 +61,16 @@ def test_the_batch_job_publishes_unless_it_validates(spark, run, tmp_path):
     assert (tmp_path / "model" / "metadata").exists()
 
 
+def test_merging_the_same_writes_again_gives_the_same_documents(spark, run, tmp_path, awkward_dir):
+    merge = f"merge-writes --table @cars --writes {awkward_dir}/car_doc_writes.parquet"
+    versions = []
+    for words in (f"{merge} --start-from {awkward_dir}/car_docs.parquet", merge):
+        run(words)
+        cars = indexes.read_documents(spark, f"{tmp_path}/cars")
+        versions.append(as_rows(cars.select("doc_id", "write_seq", "event_time", "seat_available")))
+    assert_same_rows(*versions)
+
+
 def test_running_the_history_path_again_doubles_no_document(spark, run, tmp_path):
     counts = []
     for _ in range(2):

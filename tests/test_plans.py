@@ -5,10 +5,14 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import as_rows, assert_same_rows
 from tripwright.operators import explore
+from tripwright.operators.cleaning import prepare_training_set
+from tripwright.operators.lines import LINE_KEY, line_records
 from tripwright.plans import history
 from tripwright.plans import search as searches
 from tripwright.session import default_settings
+from tripwright.sources import trip_files
 from tripwright.sources.dataset import Dataset
 from tripwright.streaming.cleaning import clean_messages
 
@@ -33,6 +37,17 @@ def test_batch_cleaning_reads_seven_columns_parses_each_once_and_does_not_shuffl
     assert filters and not any("RLIKE" in line for line in filters)
 
 
+def test_a_loaded_table_serves_as_history_and_is_fenced_in_the_scan(
+    spark, awkward_dir, tmp_path, plan_of
+):
+    source, table = Dataset(spark, awkward_dir).trip_lines(), str(tmp_path / "history")
+    trip_files.load_trip_files(source, table, str(tmp_path / "set_aside"))
+    loaded = prepare_training_set(trip_files.read_history(spark, table, "parquet"))
+    assert "GreaterThan(pickup_latitude,40.0)" in plan_of(loaded)
+    parsed = prepare_training_set(line_records(source.read()).drop("read_at"), keep=LINE_KEY)
+    assert_same_rows(loaded.drop("trip_id"), as_rows(parsed.drop(*LINE_KEY)))
+
+
 def test_stream_cleaning_decodes_once_and_does_not_shuffle(spark, sample_dir, plan_of):
     plan = plan_of(clean_messages(Dataset(spark, sample_dir).topics("raw_messages").read(["cars"])))
     assert plan.count("from_json") == 1

@@ -6,8 +6,9 @@ import importlib
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows, connect
 from tests.laws import LAWS
+from tripwright.plans import sql_fragments as sql
 from tripwright.plans.catalog import all_queries
 
 QUERIES = all_queries()
@@ -43,6 +44,22 @@ def test_on_awkward_data(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize(
+    ("lat", "lon", "km"),
+    [(89.97, 100.0, 12), (10.0, -179.995, 4), (-90.0, 0.0, 0), (0.0, 9.0, 25_000)],
+)
+def test_circles_over_a_pole_or_the_antimeridian(spark, awkward_dir, lat, lon, km):
+    circle = {"field": "drop_location", "lat": lat, "lon": lon, "radius": km, "unit": "km"}
+    found = QUERIES["documents_within_radius"](spark, awkward_dir, **circle)
+    expected = connect(awkward_dir).sql(
+        f"""WITH {sql.DOCUMENTS} SELECT index_name, doc_id FROM points
+            WHERE index_name <> 'predictions' AND geo_field = 'drop_location'
+              AND round({sql.metres("lat", "lon", f"({lat})", f"({lon})")}, 3) <= {km} * 1000"""
+    ).fetchall()
+    assert expected
+    assert_same_rows(found.select("index_name", "doc_id"), expected)
+
+
 @pytest.mark.parametrize("name", sorted(NEED_REALISTIC_TRIPS))
 def test_on_realistic_data(spark, sample_dir, name):
     check(spark, name, sample_dir)

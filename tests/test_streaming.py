@@ -196,7 +196,7 @@ def test_archive(spark, feed, awkward_dir):
     feed.run(
         "raw_messages", lambda: ingest.archive_csv(feed.topics, feed.output, feed.checkpoint, True)
     )
-    records = trip_files.read_trips_csv(spark, feed.output, multi_line=True)
+    records = trip_files.read_trips_csv(spark, feed.output)
     typed = lines.typed_records(records, schemas.NUMBER_COLUMNS + schemas.WHOLE_NUMBER_COLUMNS)
     assert_holds(typed, ingest_sql.ARCHIVE_EVENTS_CSV, awkward_dir)
 

@@ -62,6 +62,7 @@ _OPTIONS = {
     "sink": {"help": "where to publish: a folder, or kafka://host:port"},
     "size": {"type": int},
     "source": {"help": "the input folder; topics may also be at kafka://host:port"},
+    "start_from": {"help": "the documents to merge into, if not those of the table"},
     "topics": {"nargs": "+"},
     "unit": {"choices": list(METRES_PER_UNIT)},
     "validate": {"action": "store_true", "help": "report R-squared on a 60/40 split instead"},
@@ -152,6 +153,12 @@ def find(
     )
 
 
+@_command
+def read_files(spark, folder, output=None):
+    """Read dirty trip files as text columns, with the file and number of each line."""
+    return trip_files.read_csv_tolerant(spark, folder)
+
+
 @_command
 def load(spark, folder, table, set_aside):
     """Load trip files into a typed history table. Files that it holds already add nothing."""
@@ -195,6 +202,14 @@ def reset_index(spark, root, index):
     indexes.ensure_table(spark, root, index, reset=True)
 
 
+@_command
+def merge_writes(spark, table, writes, start_from=None):
+    """Merge a Parquet table of whole-document writes into a keyed table, by id."""
+    stored = indexes.read_documents(spark, start_from or table)
+    target = indexes.document_table(spark, table, "write_seq")
+    indexes.merge_into(target, stored, spark.read.parquet(writes))
+
+
 @_command
 def reindex(spark, table, target, set_aside):
     """Refill a table with stored predictions, under their declared field names."""

@@ -48,16 +48,14 @@ def route_baseline(trips: DataFrame, cutoff: date) -> DataFrame:
     """Score a lookup of the mean minutes before ``cutoff``, on the trips before and after it.
 
     The lookup goes by route and hour, then by route alone, then takes the overall mean. Trips are
-    reduced to their distinct durations first, so a busy route weighs no more than a quiet one.
+    reduced to their distinct durations first, which bounds what a busy route brings to a task.
     """
     is_train, n, minutes = F.col("is_train"), F.col("n"), F.col(MINUTES)
     trained, trained_minutes = F.when(is_train, n), F.when(is_train, n * minutes)
+    side = picked_up_before(cutoff).alias("is_train")
+    durations = trips.groupBy(*route_cells(), "pick_up_hour", side, MINUTES)
     histogram, seen = materialize_measured(
-        trips.groupBy(
-            *route_cells(), "pick_up_hour", picked_up_before(cutoff).alias("is_train"), MINUTES
-        )
-        .agg(F.count("*").alias("n")),
-        overall=F.sum(trained_minutes) / F.sum(trained),
+        durations.agg(F.count("*").alias("n")), overall=F.sum(trained_minutes) / F.sum(trained)
     )
 
     def mean_within(*keys: str) -> Column:
@@ -71,6 +69,7 @@ def route_baseline(trips: DataFrame, cutoff: date) -> DataFrame:
     lookup = F.coalesce(mean_within(*ROUTE, "pick_up_hour"), mean_within(*ROUTE), overall)
     error, centred = F.col("prediction") - minutes, minutes - overall
     variance = weighted_mean(centred * centred) - F.pow(weighted_mean(centred), 2)
+    r2 = F.when(F.min(minutes) < F.max(minutes), 1 - weighted_mean(error * error) / variance)
     return (
         histogram.where(overall.isNotNull())
         .repartition(*ROUTE)
@@ -78,9 +77,7 @@ def route_baseline(trips: DataFrame, cutoff: date) -> DataFrame:
         .groupBy(F.when(is_train, "train").otherwise("test").alias("split"))
         .agg(
             F.sum(n).alias("trips"),
-            F.when(
-                F.min(minutes) < F.max(minutes), 1 - weighted_mean(error * error) / variance
-            ).alias("r2"),
+            r2.alias("r2"),
             F.sqrt(weighted_mean(error * error)).alias("rmse"),
             weighted_mean(F.abs(error)).alias("mae"),
         )

@@ -1,4 +1,9 @@
-"""A forecast of hourly pickups per map cell for one week."""
+"""A forecast of hourly pickups per map cell for one week.
+
+The forecast is a product: the cell's size, the city's rhythm over the week, and the cell's own
+deviations from that rhythm. A factor with little evidence stays near 1, so a quiet cell follows
+the city and a busy one follows itself.
+"""
 
 from __future__ import annotations
 
@@ -9,107 +14,103 @@ from pyspark.sql import functions as F
 
 from tripwright.operators.demand import hourly_pickups, with_hour_start
 from tripwright.operators.explore import CELL
-from tripwright.scratch import materialize
+from tripwright.scratch import materialize, materialize_measured
 
 _WEEK = 7
-_HOURS = 24
+_SATURDAY = 5
 
-# A seasonal factor is drawn towards 1 as if this many more pickups had been just as expected.
-_PRIOR_PICKUPS = 30.0
+# An hour of the forecast week: ``weekday`` counts from its first day.
+_SLOT = ["weekday", "hour"]
 
-# One hour's count is cut off this many standard deviations above the cell's other days.
-_CROWD_SIGMAS = 5.0
+# The groups of a cell's slots that get a factor of their own, from coarse to fine.
+_DEVIATIONS = (["hour"], ["is_weekend"], ["hour", "is_weekend"])
 
+# A factor is drawn towards 1 as if this many more pickups had been just as expected.
+_PRIOR_PICKUPS = 30.0
 
-def _factor(observed: Column, expected: Column) -> Column:
-    return (observed + _PRIOR_PICKUPS) / (expected + _PRIOR_PICKUPS)
+# A count beyond this multiple of the cell's other days, plus this much noise, is a one-off crowd.
+_CROWD_FACTOR = 3.0
+_CROWD_SIGMAS = 5.0
 
 
 def forecast_week(trips: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     """Forecast the 168 hours from ``start`` for every cell that had a pickup before it.
 
-    The forecast is a product of the cell's size, the city's rhythm over the week, the cell's own
-    deviation by hour and its deviation on weekends. Factors with little evidence stay near 1, and
-    one-off crowds are cut off. ``hour_mean``, the plain mean at that hour over the last ``weeks``,
-    and ``actual_pickups`` are there to compare it with.
+    The forecast learns from the last ``weeks``. ``hour_mean``, the plain mean at that hour over
+    those weeks, and ``actual_pickups`` are there to compare it with.
     """
     first_day, days = (start - date(1970, 1, 1)).days, weeks * _WEEK
-    counts = materialize(hourly_pickups(trips))
-    offset, pickups = F.col("day") - first_day, F.col("pickups")
-
-    same_hour = Window.partitionBy(*CELL, "hour")
-    others = (F.sum(pickups).over(same_hour) - pickups) / (days - 1)
-    slots = materialize(
-        counts.where(offset.between(-days, -1))
-        .withColumn("usual", F.least(pickups, 3 * others + _CROWD_SIGMAS * F.sqrt(others + 0.25)))
-        .groupBy(*CELL, F.pmod(offset, F.lit(_WEEK)).alias("weekday"), "hour")
-        .agg(F.sum(pickups).alias("pickups"), F.sum("usual").alias("usual"))
+    offset = F.col("offset")
+    counts = materialize(hourly_pickups(trips)).withColumn("offset", F.col("day") - first_day)
+    past, totals = materialize_measured(
+        _per_slot(counts.where(offset.between(-days, -1)), days),
+        pickups=F.sum("pickups"),
+        usual=F.sum("usual"),
     )
-    total, total_usual = slots.agg(F.sum(pickups), F.sum("usual")).first()
-
-    # The city's share of a week's pickups in each of its 168 hours.
-    week = trips.sparkSession.range(_WEEK * _HOURS, numPartitions=1).select(
-        F.floor(F.col("id") / _HOURS).cast("int").alias("weekday"),
-        (F.col("id") % _HOURS).cast("int").alias("hour"),
-    )
-    city, is_weekend = F.col("city"), F.pmod(F.col("weekday") + start.weekday(), F.lit(_WEEK)) >= 5
-    any_day = F.avg(city).over(Window.partitionBy("hour"))
-    alike = Window.partitionBy("hour", "is_weekend")
-    like_days = F.col("any_day") * _factor(F.sum(city).over(alike), F.sum("any_day").over(alike))
-    rhythm = (
-        week.join(
-            slots.groupBy("weekday", "hour").agg(F.sum("usual").alias("city")),
-            ["weekday", "hour"],
-            "left",
-        )
-        .fillna(0.0, subset=["city"])
-        .withColumns({"is_weekend": is_weekend, "any_day": any_day})
-        .withColumn("like_days", like_days)
-        .withColumn(
-            "share", F.col("like_days") * _factor(city, F.col("like_days")) / (total_usual or 1.0)
-        )
-        .select("weekday", "hour", "is_weekend", "share")
-    )
-
-    cell, cell_weekend = Window.partitionBy(*CELL), Window.partitionBy(*CELL, "is_weekend")
-    cell_slot = Window.partitionBy(*CELL, "hour", "is_weekend")
-
-    def adjusted(group: Window) -> Column:
-        return F.col("expected") * _factor(
-            F.sum("usual").over(group), F.sum("expected").over(group)
-        )
 
+    # The rhythm has 168 rows. All windows below lie within one cell's 168 rows.
+    rhythm = _city_rhythm(past, start, totals["usual"] or 1.0)
     grid = (
-        counts.where(offset < 0)
-        .select(*CELL)
-        .distinct()
-        .withColumn("weekday", F.explode(F.sequence(F.lit(0), F.lit(_WEEK - 1))))
-        .withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(_HOURS - 1))))
-        .join(F.broadcast(rhythm), ["weekday", "hour"])
-        .join(slots, [*CELL, "weekday", "hour"], "left")
+        _for_every_slot(counts.where(offset < 0).select(*CELL).distinct())
+        .join(F.broadcast(rhythm), _SLOT)
+        .join(past, [*CELL, *_SLOT], "left")
         .fillna(0, subset=["pickups", "usual"])
         .repartition(*CELL)
-        .withColumn("hour_mean", F.sum(pickups).over(same_hour) / days)
-        .withColumn("expected", F.sum("usual").over(cell) * F.col("share"))
-        .withColumn("expected", adjusted(same_hour))
-        .withColumn("expected", adjusted(cell_weekend))
-        .withColumn("expected", adjusted(cell_slot))
-        .withColumn("day", F.col("weekday") + first_day)
+        .withColumn("hour_mean", _sum_over("pickups", *CELL, "hour") / days)
+        .withColumn("expected", _sum_over("usual", *CELL) * F.col("share"))
     )
+    for group in _DEVIATIONS:
+        grid = grid.withColumn("expected", _adjusted("expected", *CELL, *group))
+
     # What was cut off as crowds is spread over all cells, so that the week's total is kept.
-    scale = total / total_usual / weeks if total else 0.0
-    actual = counts.where(offset.between(0, _WEEK - 1)).withColumnRenamed(
-        "pickups", "actual_pickups"
-    )
+    per_week = totals["pickups"] / totals["usual"] / weeks if totals["usual"] else 0.0
+    actual = counts.withColumnRenamed("pickups", "actual_pickups").where(offset >= 0)
     return (
-        grid.join(actual, [*CELL, "day", "hour"], "left")
+        grid.withColumn("day", F.col("weekday") + first_day)
+        .join(actual, [*CELL, "day", "hour"], "left")
         .fillna(0, subset=["actual_pickups"])
         .transform(with_hour_start)
-        .select(
-            *CELL,
-            "hour_start",
-            "actual_pickups",
-            "hour_mean",
-            (F.col("expected") * scale).alias("forecast_pickups"),
-        )
+        .withColumn("forecast_pickups", F.col("expected") * per_week)
+        .select(*CELL, "hour_start", "actual_pickups", "hour_mean", "forecast_pickups")
+    )
+
+
+def _sum_over(name: str, *group: str) -> Column:
+    return F.sum(name).over(Window.partitionBy(*group))
+
+
+def _adjusted(expected: str, *group: str) -> Column:
+    """Scale an expectation towards what its group usually had."""
+    observed = _sum_over("usual", *group) + _PRIOR_PICKUPS
+    return F.col(expected) * observed / (_sum_over(expected, *group) + _PRIOR_PICKUPS)
+
+
+def _for_every_slot(df: DataFrame) -> DataFrame:
+    days = df.selectExpr("*", f"explode(sequence(0, {_WEEK - 1})) AS weekday")
+    return days.selectExpr("*", "explode(sequence(0, 23)) AS hour")
+
+
+def _per_slot(counts: DataFrame, days: int) -> DataFrame:
+    """Sum each cell's ``pickups`` per slot, and as ``usual`` the same without one-off crowds."""
+    others = (_sum_over("pickups", *CELL, "hour") - F.col("pickups")) / (days - 1)
+    ceiling = _CROWD_FACTOR * others + _CROWD_SIGMAS * F.sqrt(others + 0.25)
+    return (
+        counts.withColumn("usual", F.least("pickups", ceiling))
+        .groupBy(*CELL, F.pmod("offset", F.lit(_WEEK)).alias("weekday"), "hour")
+        .agg(F.sum("pickups").alias("pickups"), F.sum("usual").alias("usual"))
+    )
+
+
+def _city_rhythm(past: DataFrame, start: date, total: float) -> DataFrame:
+    """Return each slot's ``share`` of the city's pickups."""
+    city = past.groupBy(*_SLOT).agg(F.sum("usual").alias("usual"))
+    return (
+        _for_every_slot(past.sparkSession.range(1, numPartitions=1))
+        .join(city, _SLOT, "left")
+        .fillna(0.0, subset=["usual"])
+        .withColumn("is_weekend", (F.col("weekday") + start.weekday()) % _WEEK >= _SATURDAY)
+        .withColumn("expected", _sum_over("usual", "hour") / _WEEK)
+        .withColumn("expected", _adjusted("expected", "hour", "is_weekend"))
+        .withColumn("expected", _adjusted("expected", *_SLOT))
+        .select(*_SLOT, "is_weekend", (F.col("expected") / total).alias("share"))
     )

@@ -57,9 +57,8 @@ def profile_columns(raw: DataFrame) -> DataFrame:
     Values are counted first, so each distinct text is shuffled and parsed only once.
     """
     name, text = F.col("column_name"), F.col("text")
-    values = raw.unpivot([], list(schemas.TRIP_COLUMNS), "column_name", "text").withColumn(
-        "n", F.lit(1)
-    )
+    texts = raw.selectExpr(*(f"string({column}) AS {column}" for column in schemas.TRIP_COLUMNS))
+    values = texts.unpivot([], texts.columns, "column_name", "text").withColumn("n", F.lit(1))
     every_column = raw.sparkSession.range(1, numPartitions=1).select(
         F.explode(F.lit(list(schemas.TRIP_COLUMNS))).alias("column_name"), F.lit(0).alias("n")
     )

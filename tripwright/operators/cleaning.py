@@ -38,9 +38,15 @@ def select_by_position(
     return df.select(*keep, *chosen)
 
 
+def _readers(df: DataFrame, names: Sequence[str]) -> dict[str, Column]:
+    """Return a parser for each of the named columns that ``df`` has and holds as text."""
+    texts = {name for name, data_type in df.dtypes if data_type == "string"}
+    return {name: parsing.trip_field(name) for name in names if name in texts}
+
+
 def parse_trip_times(df: DataFrame) -> DataFrame:
     """Turn both times from text into wall-clock times; bad text becomes null."""
-    return with_columns_once(df, {name: parsing.trip_time(name) for name in schemas.TIME_COLUMNS})
+    return with_columns_once(df, _readers(df, schemas.TIME_COLUMNS))
 
 
 def cast_trip_columns(df: DataFrame, tested: Sequence[str] = schemas.COORDINATES) -> DataFrame:
@@ -49,9 +55,8 @@ def cast_trip_columns(df: DataFrame, tested: Sequence[str] = schemas.COORDINATES
     The ``tested`` ones are about to be filtered on. The others cost nothing unless they are used.
     """
     numeric = ("trip_distance", "passenger_count", *schemas.COORDINATES)
-    typed = {name: parsing.trip_field(name) for name in df.columns if name in numeric}
-    eager = {name: typed.pop(name) for name in tested}
-    return with_columns_once(df, eager).withColumns(typed)
+    others = _readers(df, [name for name in numeric if name not in tested])
+    return with_columns_once(df, _readers(df, tested)).withColumns(others)
 
 
 def drop_incomplete_trips(df: DataFrame) -> DataFrame:

@@ -137,25 +137,26 @@ def latest_versions(rows: DataFrame, key: Sequence[str], version: str) -> DataFr
 
 
 def apply_changes(
-    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str
+    stored: DataFrame, changes: DataFrame, key: Sequence[str], version: str, in_order: bool = False
 ) -> DataFrame:
     """Return the current rows of a keyed table to which ``changes`` have not been merged yet.
 
     Only the changes are grouped. The stored rows are merely tested against the changed keys, so
-    a filter on the result still reaches their scan, and a replaced row can never pass it.
+    a filter on the result still reaches their scan, and a replaced row can never pass it. With
+    ``in_order``, no change is older than a stored row, which saves testing the other way too.
     """
     changes = latest_versions(changes.select(*stored.columns), key, version)
 
-    def unbeaten(rows: DataFrame, rivals: DataFrame, loses_ties: bool) -> DataFrame:
-        rivals = rivals.select(*(F.col(name).alias(f"rival_{name}") for name in (*key, version)))
-        own, rival = (
-            F.struct(F.col(version).alias("v")), F.struct(F.col(f"rival_{version}").alias("v"))
-        )
-        same_key = [F.col(name) == F.col(f"rival_{name}") for name in key]
-        return rows.join(rivals, [*same_key, rival >= own if loses_ties else rival > own], "anti")
+    def unbeaten(rows: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
+        rivals = rivals.selectExpr(*(f"{name} AS rival_{name}" for name in (*key, version)))
+        same_key = " AND ".join(f"{name} = rival_{name}" for name in key)
+        newer = f"coalesce(rival_{version} {beats} {version}, {version} IS NULL)"
+        return rows.join(rivals, F.expr(f"{same_key} AND {newer}"), "anti")
 
-    versioned = stored.where(F.col(version).isNotNull())
-    return unbeaten(stored, changes, True).unionByName(unbeaten(changes, versioned, False))
+    if not in_order:
+        current = unbeaten(changes, stored.where(F.col(version).isNotNull()), ">")
+        return unbeaten(stored, changes, ">=").unionByName(current)
+    return stored.join(changes, list(key), "anti").select(*stored.columns).unionByName(changes)
 
 
 def merge_writes(stored: DataFrame, writes: DataFrame, version: str = "write_seq") -> DataFrame:

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import geo
@@ -39,61 +39,38 @@ def match_nearby(
     Every tile proposes a matching. A need near a border may get several proposals, and the
     nearest wins. Only tiles that lost a proposal go on to another pass.
     """
-    ((end, metres),) = reach.metres.items()
-    angle = (metres + _HALF_MILLIMETRE_M) / geo.EARTH_RADIUS_M
-    before, after = reach.before, reach.after
-    tasks = task_count(needs.sparkSession)
-
-    def propose(blocks: tuple[DataFrame, DataFrame]) -> DataFrame:
-        columns = ["block", "tile", "id", "at", "size", f"{end}.lat", f"{end}.lon"]
-        asking, offered = (
-            df.select(*columns).repartition(tasks, "block").groupBy("block") for df in blocks
-        )
-        return asking.cogroup(offered).applyInArrow(
-            lambda left, right: greedy.take_nearest(left, right, angle, before, after),
-            "tile long, id long, other_id long, apart double",
-        )
-
     everything = tiles = fitting_tiles(needs, offers, reach, _SCALES, _OFFERS_PER_TILE, block_side)
-    matched = None
+    winners = []
     for attempt in itertools.count():
         # Oversized tiles take turns. Dealing their rows out matches most of them cheaply. Letting
         # all distinct rows meet finds the rest, and shows when there is nothing left to find.
-        crowded = bool(tiles.oversized_tiles)
-        dealt = crowded and attempt % 2 == 0
+        oversized = bool(tiles.oversized_tiles)
+        dealt = oversized and attempt % 2 == 0
         if dealt:
             blocks = tiles.dealt(attempt)
-        elif crowded:
-            blocks = Tiles.count(
-                _few_copies(tiles.queries), _few_copies(tiles.targets), block_side
-            ).covered()
+        elif oversized:
+            stand_ins = map(_few_copies, (tiles.queries, tiles.targets))
+            blocks = Tiles.count(*stand_ins, block_side).covered()
         else:
             blocks = tiles.covered()
 
-        doubtful = F.lit(True) if crowded else ~F.col("won")
-        proposals, seen = materialize_measured(
-            _with_winners(propose(blocks)), doubtful=F.count_if(doubtful)
-        )
-        won = proposals.where("won").select("id", "other_id")
-        matched = won if matched is None else matched.unionByName(won)
-        if not dealt and not seen["doubtful"]:
+        reopens = F.lit(True) if oversized else ~F.col("won")
+        proposals, seen = materialize_measured(_propose(*blocks, reach), open=F.count_if(reopens))
+        winners.append(proposals.where("won").select("id", "other_id"))
+        matched = reduce(DataFrame.unionByName, winners)
+        if not dealt and not seen["open"]:
             return matched
 
-        open_tiles = proposals.where(doubtful).select("tile")
+        open_tiles = proposals.where(reopens).select("tile")
         if dealt:
             open_tiles = open_tiles.unionByName(tiles.oversized.select("tile"))
-        needs, offers = (
-            side.join(open_tiles, "tile", "semi").join(
-                matched.select(F.col(name).alias("id")), "id", "anti"
-            )
-            for side, name in ((everything.queries, "id"), (everything.targets, "other_id"))
-        )
+        needs = _without(everything.queries.join(open_tiles, "tile", "semi"), matched, "id")
+        offers = _without(everything.targets.join(open_tiles, "tile", "semi"), matched, "other_id")
         # Tiles only shrink, so they need counting again only while some are oversized.
-        tiles = (
-            Tiles.count(needs, offers, block_side)
-            if crowded
-            else replace(tiles, queries=needs, targets=offers)
-        )
+        if oversized:
+            tiles = Tiles.count(needs, offers, block_side)
+        else:
+            tiles = replace(tiles, queries=needs, targets=offers)
 
 
 def match_in_turn(
@@ -106,27 +83,46 @@ def match_in_turn(
     matches = []
     for reach in searches:
         if matches:
-            needs, waiting = materialize_counted(needs.join(matches[-1], "id", "anti"))
+            needs, waiting = materialize_counted(_without(needs, matches[-1], "id"))
             if not waiting:
                 break
             offers = materialize(offers)
         matches.append(match_nearby(needs, offers, reach))
-        offers = offers.join(matches[-1].select(F.col("other_id").alias("id")), "id", "anti")
+        offers = _without(offers, matches[-1], "other_id")
     return reduce(DataFrame.unionByName, matches), offers
 
 
+def _without(rows: DataFrame, matches: DataFrame, side: str) -> DataFrame:
+    return rows.join(matches.select(F.col(side).alias("id")), "id", "anti")
+
+
 def _few_copies(rows: DataFrame) -> DataFrame:
     """Let some of a set of identical rows stand in for it; the others move up in later passes."""
     alike = [name for name in rows.columns if name != "id"]
     return materialize(top_per_group(rows, alike, ["id"], _COPIES_PER_PASS, "copy").drop("copy"))
 
 
-def _with_winners(proposals: DataFrame) -> DataFrame:
+def _propose(needs: DataFrame, offers: DataFrame, reach: Reach) -> DataFrame:
+    """Match within each block, and mark as ``won`` the proposals that are best for both ends."""
+    ((end, metres),) = reach.metres.items()
+    limits = (metres + _HALF_MILLIMETRE_M) / geo.EARTH_RADIUS_M, reach.before, reach.after
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        flat = rows.select("block", "tile", "id", "at", "size", f"{end}.lat", f"{end}.lon")
+        return flat.repartition(task_count(rows.sparkSession), "block").groupBy("block")
+
     order = ["apart", F.xxhash64("id", "other_id")]
-    for_need = Window.partitionBy("id").orderBy(*order)
-    for_offer = Window.partitionBy("other_id").orderBy(F.desc("won"), *order)
-    return proposals.withColumn("won", F.row_number().over(for_need) == 1).withColumn(
-        "won", F.col("won") & (F.row_number().over(for_offer) == 1)
+    for_need = F.row_number().over(Window.partitionBy("id").orderBy(*order))
+    for_offer = F.row_number().over(Window.partitionBy("other_id").orderBy(F.desc("won"), *order))
+    return (
+        by_block(needs)
+        .cogroup(by_block(offers))
+        .applyInArrow(
+            lambda asking, offered: greedy.take_nearest(asking, offered, *limits),
+            "tile long, id long, other_id long, apart double",
+        )
+        .withColumn("won", for_need == 1)
+        .withColumn("won", F.col("won") & (for_offer == 1))
     )
 
 

@@ -47,10 +47,8 @@ def index_prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_car_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a batch of writes with the stored cars into a keyed table, and read it back."""
     data = Dataset(spark, data_dir)
-    merged = documents.merge_writes(data.index(CAR_INDEX), data.table("car_doc_writes"))
-    table = indexes.document_table(
-        spark, scratch_folder(spark, "cars"), "write_seq"
-    ).replace(merged)
+    table = indexes.document_table(spark, scratch_folder(spark, "cars"), "write_seq")
+    indexes.merge_into(table, data.index(CAR_INDEX), data.table("car_doc_writes"))
     return table.read().select(
         "doc_id", *documents.flat_points(), *_CAR_FIELDS, "write_seq", "writes", "outcome"
     )

@@ -114,7 +114,7 @@ def archive_events_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.archive_csv(
         source, f"{work}/archive", f"{work}/checkpoint", catch_up=True
     ).awaitTermination()
-    records = trip_files.read_trips_csv(spark, f"{work}/archive", multi_line=True)
+    records = trip_files.read_trips_csv(spark, f"{work}/archive")
     return lines.typed_records(records, schemas.NUMBER_COLUMNS + schemas.WHOLE_NUMBER_COLUMNS)
 
 

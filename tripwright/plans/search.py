@@ -9,9 +9,12 @@ from tripwright.schemas import CAR_INDEX, EVENT_INDEXES, USER_INDEX
 from tripwright.sources.dataset import Dataset
 
 
-def nearby_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The three cars nearest to the city centre within ten miles, and how many match in all."""
-    return search.nearby_vehicles(Dataset(spark, data_dir).index(CAR_INDEX)).select(
+def nearby_vehicles(spark: SparkSession, data_dir: str, **options) -> DataFrame:
+    """The three cars nearest to the city centre within ten miles, and how many match in all.
+
+    ``options`` change the ``field``, ``lat``, ``lon``, ``radius``, ``unit`` or ``size``.
+    """
+    return search.nearby_vehicles(Dataset(spark, data_dir).index(CAR_INDEX), **options).select(
         "hit_rank",
         "doc_id",
         *documents.flat_points(),
@@ -22,10 +25,13 @@ def nearby_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def documents_within_radius(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every car and rider whose pickup is within ten miles of the city centre."""
+def documents_within_radius(spark: SparkSession, data_dir: str, **circle) -> DataFrame:
+    """Every car and rider whose pickup is within ten miles of the city centre.
+
+    ``circle`` changes the ``field``, ``lat``, ``lon``, ``radius`` or ``unit``.
+    """
     docs = documents.union_indexes(Dataset(spark, data_dir).indexes(*EVENT_INDEXES))
-    return search.within_radius(docs).select(
+    return search.within_radius(docs, **circle).select(
         "index_name", "doc_id", *documents.flat_points("pick_location"), "event_time", "distance_m"
     )
 

@@ -64,6 +64,14 @@ def scan_documents(spark: SparkSession, root: str, index_names: Sequence[str]) -
     return document_ops.union_indexes(tables)
 
 
+def merge_into(table: KeyedTable, stored: DataFrame, writes: DataFrame) -> KeyedTable:
+    """Make the table hold ``stored``, which may be its own rows, with ``writes`` merged in.
+
+    The table changes in one step, and merging the same writes again gives the same documents.
+    """
+    return table.replace(document_ops.merge_writes(stored, writes, table.layout.version))
+
+
 def reindex_predictions(source: DataFrame, target: KeyedTable, set_aside: KeyedTable) -> None:
     """Refill ``target`` with stored predictions under their declared names and types.
 

@@ -8,9 +8,10 @@ retention rules to remove. One job writes to a table at a time.
 
 from __future__ import annotations
 
+import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,11 +30,16 @@ _SPARE_BYTES = 256 * 1024 * 1024
 
 @dataclass(frozen=True)
 class Layout:
-    """The ``key`` columns, the ``version`` column, and the ``order`` that compaction sorts by."""
+    """The ``key`` columns and the ``version`` column of a table.
+
+    ``order`` is what compaction sorts by, before the key. ``in_order`` promises that no write is
+    older than an earlier one, which makes reading cheaper.
+    """
 
     key: Sequence[str]
     version: str = "version"
     order: Sequence[str] = ()
+    in_order: bool = False
 
 
 class KeyedTable:
@@ -58,8 +64,8 @@ class KeyedTable:
     @property
     def layout(self) -> Layout:
         if self._layout is None:
-            version = next(field for field in self.schema if "key" in field.metadata)
-            self._layout = Layout(version.metadata["key"], version.name, version.metadata["order"])
+            stored = next(f.metadata["layout"] for f in self.schema if "layout" in f.metadata)
+            self._layout = Layout(**json.loads(stored))
         return self._layout
 
     def exists(self) -> bool:
@@ -104,8 +110,9 @@ class KeyedTable:
         base, changes = reader.parquet((generation / "base").path), generation / "changes"
         if not changes.exists():
             return base
+        layout = self.layout
         return apply_changes(
-            base, reader.parquet(changes.path), self.layout.key, self.layout.version
+            base, reader.parquet(changes.path), layout.key, layout.version, layout.in_order
         )
 
     def compact(self) -> None:
@@ -120,8 +127,7 @@ class KeyedTable:
         return self._folder / generations[-1]
 
     def _start_generation(self, rows: DataFrame, start: str) -> None:
-        layout = self.layout
-        rows = rows.withMetadata(layout.version, {"key": [*layout.key], "order": [*layout.order]})
+        rows = rows.withMetadata(self.layout.version, {"layout": json.dumps(asdict(self.layout))})
         numbers = [int(name.split("-")[1]) for name in self._folder.names(_GENERATION)]
         name = f"{_GENERATION}{max(numbers, default=0) + 1:08d}-{start}"
         self._folder.add_once(name, lambda path: rows.write.parquet(f"{path}/base"))

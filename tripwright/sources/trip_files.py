@@ -23,6 +23,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# Spark keeps this folder wherever a stream writes files.
+_STREAM_LOG = "_spark_metadata"
+
 _COPIES_PER_TASK = 1_000_000
 
 
@@ -109,13 +112,16 @@ class LineTable:
         return batch
 
 
-def read_trips_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read header CSV files as the 18 trip columns, by position and as text.
 
-    Set ``multi_line`` if quoted fields hold line breaks. Each file is then read by one task.
+    Delivered files have one record per line, and are split over tasks. An archive that a stream
+    wrote may have line breaks in quoted fields, so its files, which are small, are read whole.
     """
     reader = spark.read.schema(schemas.RAW_TRIP).options(**CSV_OPTIONS)
-    return reader.csv(path, multiLine=True, lineSep="\n") if multi_line else reader.csv(path)
+    if (Folder(spark, path) / _STREAM_LOG).exists():
+        reader = reader.options(multiLine=True, lineSep="\n")
+    return reader.csv(path)
 
 
 def read_csv_tolerant(
@@ -143,12 +149,19 @@ def with_trip_ids(records: DataFrame) -> DataFrame:
 
 
 def read_history(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
-    """Read raw history, ``trip_id`` and the 18 text columns, from ``csv`` or ``parquet`` files."""
-    if file_format == "parquet":
-        return spark.read.parquet(path)
+    """Read history as ``trip_id`` and the 18 trip columns, from ``csv`` or ``parquet`` files.
+
+    Parquet may hold the columns as text, or be a table from :func:`load_trip_files`. That one is
+    the cheapest to use: nothing is parsed again, and the fence is tested in the scan.
+    """
     if file_format == "csv":
         return with_trip_ids(read_trips_csv(spark, path))
-    raise ValueError(f"history is read from csv or parquet, not {file_format!r}")
+    if file_format != "parquet":
+        raise ValueError(f"history is read from csv or parquet, not {file_format!r}")
+    table = spark.read.parquet(path)
+    if "trip_id" in table.columns:
+        return table
+    return table.select(F.xxhash64(*line_ops.LINE_KEY).alias("trip_id"), *schemas.TRIP_COLUMNS)
 
 
 def _append_new_lines(rows: DataFrame, table: Folder, partitions: Sequence[str] = ()) -> DataFrame:
@@ -163,9 +176,8 @@ def _append_new_lines(rows: DataFrame, table: Folder, partitions: Sequence[str]
         loaded = reader.parquet(table.path).alias("stored").join(arriving, same_place, "semi")
         fresh = rows.join(loaded.select(*line_ops.LINE_KEY), list(line_ops.LINE_KEY), "anti")
     # Rebalancing gathers each date into few files, and splits a date that holds most rows.
-    fresh.hint("rebalance", *partitions).write.partitionBy(*partitions).parquet(
-        table.path, "append"
-    )
+    balanced = fresh.hint("rebalance", *partitions)
+    balanced.write.mode("append").partitionBy(*partitions).parquet(table.path)
     return reader.parquet(table.path)
 
 

@@ -111,7 +111,7 @@ def result_table(
 ) -> KeyedTable:
     """Open or create a table whose rows are versioned by the batch ids of one checkpoint."""
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    table = KeyedTable(spark, path, Layout(key))
+    table = KeyedTable(spark, path, Layout(key, in_order=True))
     # Batch ids start again with a new checkpoint, so its rows would all lose to the stored ones.
     if table.exists() and not table.is_blank() and not Folder(spark, checkpoint).names("offsets"):
         raise ValueError(f"{path} was filled from another checkpoint than {checkpoint}")

@@ -74,6 +74,7 @@ def run_error_monitor(
     The baseline always predicts the training mean. The release is the latest when the job starts.
     """
     release = registry.latest()
+    baseline = F.lit(release.mean_minutes).cast("double")
     fields = [schemas.TRIP_COLUMNS[at] for at in cleaning.MODEL_POSITIONS]
     decoded = messages.decode_messages(source.read(streaming=True), fields)
     trips = cleaning.clean_trips(decoded.drop("payload"), box)
@@ -83,9 +84,7 @@ def run_error_monitor(
         .agg(
             F.count("*").alias("trips"),
             F.avg(MINUTES).alias("mean_minutes"),
-            trip_time.mae(MINUTES, F.lit(release.mean_minutes).cast("double")).alias(
-                "baseline_mae"
-            ),
+            trip_time.mae(MINUTES, baseline).alias("baseline_mae"),
             trip_time.mae(MINUTES, "prediction").alias("model_mae"),
             F.avg(F.col("prediction") - F.col(MINUTES)).alias("model_bias"),
         )
