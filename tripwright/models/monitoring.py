@@ -32,6 +32,7 @@ def feature_drift(history: DataFrame, live: DataFrame) -> DataFrame:
         "pickup_zone": F.concat_ws(",", *geo.cell(*PICKUP, cell_degrees=ZONE_DEGREES)),
         "dropoff_zone": F.concat_ws(",", *geo.cell(*DROPOFF, cell_degrees=ZONE_DEGREES)),
     }
+    binned = (F.struct(F.lit(name).alias("feature"), b.alias("bin")) for name, b in bins.items())
     both = history.select(*FEATURES, F.lit(False).alias("is_live")).unionByName(
         live.select(*FEATURES, F.lit(True).alias("is_live"))
     )
@@ -42,8 +43,7 @@ def feature_drift(history: DataFrame, live: DataFrame) -> DataFrame:
 
     gap = F.col("live_share") - F.col("past_share")
     return (
-        both.select("is_live", *(value.alias(name) for name, value in bins.items()))
-        .unpivot("is_live", list(bins), "feature", "bin")
+        both.select("is_live", F.inline(F.array(*binned)))
         .groupBy("feature", "bin")
         .agg(F.count_if(~F.col("is_live")).alias("past"), F.count_if("is_live").alias("live"))
         .withColumns({"past_share": share("past"), "live_share": share("live")})

@@ -77,24 +77,21 @@ def carpool_pairs(
     are paired first, without listing their pairs. That leaves one trip per route and window.
     """
 
-    def area(prefix: str) -> Column:
-        hour = clock.floor_div(f"{prefix}at", clock.HOUR * clock.MICROS_PER_SECOND)
-        axes = (axis for end in _ENDS for axis in geo.lat_lon(prefix + end))
-        return F.xxhash64(hour, *(geo.cell_index(axis, _AREA_DEGREES) for axis in axes))
-
     def choose(candidates: DataFrame) -> DataFrame:
         ranked = candidates.select(
             F.col("id").alias("low"),
             F.col("other_id").alias("high"),
             geo.millimetres("distance_m").alias("cost"),
-            area("").alias("low_area"),
-            area("other_").alias("high_area"),
+            F.col("area").alias("low_area"),
+            F.col("other_area").alias("high_area"),
         )
         return match_best_first(ranked, pairs_per_task)
 
     rides = materialize(_rides(trips))
     same_route = materialize(_pairs_on_one_route(rides, reach.after))
-    rest = materialize(without_paired(rides, same_route))
+    hour = clock.floor_div("at", clock.HOUR * clock.MICROS_PER_SECOND)
+    cells = (geo.cell_index(axis, _AREA_DEGREES) for end in _ENDS for axis in geo.lat_lon(end))
+    rest = materialize(without_paired(rides, same_route).withColumn("area", F.hash(hour, *cells)))
     widest_gap = sum(reach.metres.values()) + 1
     chosen = same_route.unionByName(pair_closest_first(rest, reach, choose, widest_gap))
 

@@ -49,14 +49,13 @@ def parse_trip_times(df: DataFrame) -> DataFrame:
     return with_columns_once(df, _readers(df, schemas.TIME_COLUMNS))
 
 
-def cast_trip_columns(df: DataFrame, tested: Sequence[str] = schemas.COORDINATES) -> DataFrame:
+def cast_trip_columns(df: DataFrame) -> DataFrame:
     """Turn the coordinates, the distance and the passenger count from text into numbers.
 
-    The ``tested`` ones are about to be filtered on. The others cost nothing unless they are used.
+    No filter tests the last two, so they cost nothing unless they are used.
     """
-    numeric = ("trip_distance", "passenger_count", *schemas.COORDINATES)
-    others = _readers(df, [name for name in numeric if name not in tested])
-    return with_columns_once(df, _readers(df, tested)).withColumns(others)
+    located = with_columns_once(df, _readers(df, schemas.COORDINATES))
+    return located.withColumns(_readers(df, ["trip_distance", "passenger_count"]))
 
 
 def drop_incomplete_trips(df: DataFrame) -> DataFrame:
@@ -156,7 +155,7 @@ def geofence_pickups(df: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:
 
 
 def _typed_events(messages: DataFrame) -> DataFrame:
-    return cast_trip_columns(decode_messages(messages, schemas.EVENT_FIELDS), tested=PICKUP)
+    return cast_trip_columns(decode_messages(messages, schemas.EVENT_FIELDS))
 
 
 def clean_events(messages: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:

@@ -24,7 +24,7 @@ _BLOCK_SIDE = 16_384
 _COPIES_PER_PASS = 1_000
 _HALF_MILLIMETRE_M = 0.0005
 
-PAIRS_PER_TASK = 2_000_000
+PAIRS_PER_TASK = 1_000_000
 
 
 def match_nearby(
@@ -139,7 +139,7 @@ def match_best_first(pairs: DataFrame, pairs_per_task: int = PAIRS_PER_TASK) ->
         tasks = math.ceil(count / pairs_per_task)
         votes = (
             _for_each_owner(pairs, tasks, pairs_per_task)
-            .repartition(tasks, "task")
+            .repartitionById(tasks, F.col("task").cast("int"))
             .sortWithinPartitions("cost", "low", "high")
             .mapInArrow(greedy.vote_for_pairs, "low long, high long, votes long")
         )

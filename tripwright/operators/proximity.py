@@ -10,11 +10,16 @@ from collections.abc import Callable, Sequence
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import geo
-from tripwright.operators.hints import BROADCAST_ROWS, broadcast_if_small, task_count
+from tripwright.operators.hints import (
+    BROADCAST_ROWS,
+    broadcast_if_small,
+    task_count,
+    with_columns_once,
+)
 from tripwright.operators.ordered import top_per_group
 from tripwright.operators.tiles import Reach, Tiles, Tiling, fitting_tiles
 from tripwright.scratch import materialize, materialize_counted
@@ -59,8 +64,9 @@ def pair_closest_first(
         chosen.append(pair_closest_first(rows, reach, choose, limit / _RADIUS_STEP))
         rows = materialize(without_paired(rows, chosen[0]))
         tiles = fitting_tiles(rows, rows, reach, _SCALES, _TARGETS_PER_TILE, _BLOCK_SIDE)
-    candidates = _pairs_in(tiles, reach).where(
-        (F.col("id") < F.col("other_id")) & (geo.millimetres("distance_m") <= round(limit * 1_000))
+    once_each = _pairs_in(tiles, reach, F.col("id") < F.col("other_id"))
+    candidates = with_columns_once(once_each, {"distance_m": F.col("distance_m")}).where(
+        geo.millimetres("distance_m") <= round(limit * 1_000)
     )
     return reduce(DataFrame.unionByName, chosen, choose(candidates))
 
@@ -70,7 +76,7 @@ def without_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.join(pairs.select(F.explode(F.array("low", "high")).alias("id")), "id", "anti")
 
 
-def _pairs_in(tiles: Tiles, reach: Reach) -> DataFrame:
+def _pairs_in(tiles: Tiles, reach: Reach, wanted: Column | None = None) -> DataFrame:
     asking, offered = (side.drop("tile") for side in tiles.covered())
     offered = offered.toDF(
         *(name if name == "block" else f"other_{name}" for name in offered.columns)
@@ -85,7 +91,10 @@ def _pairs_in(tiles: Tiles, reach: Reach) -> DataFrame:
         spread = offered.repartition(tasks, "block").hint("merge")
         candidates = asking.repartition(tasks, "block").join(spread, "block")
 
+    # The cheap tests come first.
     close = (F.col("other_at") - F.col("at")).between(-reach.before, reach.after)
+    if wanted is not None:
+        close &= wanted
     distances = {}
     for end, metres in reach.metres.items():
         (lat, lon), (other_lat, other_lon) = geo.lat_lon(end), geo.lat_lon(f"other_{end}")

@@ -7,6 +7,10 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# The JVM never compiles a method above 8,000 bytes, and interpreting one is ten times slower. With
+# this, Spark splits a wide stage, such as typing all 18 trip columns, into smaller methods instead.
+COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -21,7 +25,7 @@ def build_session(
     )
     if master:
         builder = builder.master(master)
-    return builder.config(map=dict(settings or {})).getOrCreate()
+    return builder.config(map={**COMPILABLE_STAGES, **(settings or {})}).getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:

@@ -13,6 +13,7 @@ from tripwright import schemas
 from tripwright.functions import clock
 from tripwright.operators import lines as line_ops
 from tripwright.scratch import materialize
+from tripwright.session import COMPILABLE_STAGES, default_settings
 from tripwright.sources.folders import Folder, file_stream_reader, watched_path
 
 # The dialect of history files: a header, and quotes that are doubled inside quoted fields.
@@ -191,4 +192,5 @@ def load_trip_files(source: LineSource, table: str, set_aside: str) -> DataFrame
     trips = line_ops.typed_records(line_ops.line_records(lines)).drop("read_at")
     dated = trips.withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
     _append_new_lines(line_ops.over_long_lines(lines), Folder(source.spark, set_aside))
-    return _append_new_lines(dated, Folder(source.spark, table), ["pickup_date"])
+    with default_settings(source.spark, COMPILABLE_STAGES):
+        return _append_new_lines(dated, Folder(source.spark, table), ["pickup_date"])

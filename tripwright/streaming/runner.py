@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tripwright.operators.messages import message_id
 from tripwright.scratch import materialize_measured, temporary_scratch
-from tripwright.session import default_settings, runs_locally
+from tripwright.session import COMPILABLE_STAGES, default_settings, runs_locally
 from tripwright.sources.folders import Folder
 from tripwright.sources.tables import KeyedTable, Layout
 from tripwright.sources.topics import Topics
@@ -40,7 +40,7 @@ def start(
 ) -> StreamingQuery:
     """Start a query that runs until stopped or, with ``catch_up``, until its input is used up."""
     trigger = {"availableNow": True} if catch_up else {"processingTime": every}
-    settings = dict(_STATE_SETTINGS)
+    settings = {**_STATE_SETTINGS, **COMPILABLE_STAGES}
     if runs_locally(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):
