@@ -143,6 +143,24 @@ def test_neighbours_are_counted_and_ranked_exactly(spark, monkeypatch):
     )
 
 
+def test_nearest_among_many_piles(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_RANKED_PER_TILE", 2)
+    rng, reach = random.Random(11), Reach.of(30, 0, place=800)
+    stands = [(40.7 + rng.gauss(0, 0.003), -73.9 + rng.gauss(0, 0.003)) for _ in range(20)]
+    targets = [(n, rng.randrange(25) * SECOND, rng.choice(stands), 1) for n in range(700)]
+    queries = [
+        (n, rng.randrange(60) * SECOND, (lat + n * 3e-5, lon), 1)
+        for n, (lat, lon) in enumerate(stands * 5)
+    ]
+    nearest = proximity.Neighbours(frame(spark, targets), reach).nearest(frame(spark, queries), 3)
+    expected = [
+        (query[0], rank, hit[1])
+        for query in queries
+        for rank, hit in enumerate(in_reach(query, targets, reach)[:3], 1)
+    ]
+    assert_same_rows(nearest.select("id", "hit_rank", "other_id"), expected)
+
+
 def test_matching_leaves_no_free_pair_in_oversized_tiles(spark, monkeypatch):
     monkeypatch.setattr(matching, "_COPIES_PER_PASS", 10)
     reach, needs, offers = Reach.of(30, 0, place=150), scatter(6, 400), scatter(7, 400)

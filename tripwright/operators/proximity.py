@@ -6,21 +6,17 @@ materialize them first. All results are exact.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import geo
-from tripwright.operators.hints import (
-    BROADCAST_ROWS,
-    broadcast_if_small,
-    task_count,
-    with_columns_once,
-)
+from tripwright.operators.hints import BROADCAST_ROWS, task_count, with_columns_once
 from tripwright.operators.ordered import top_per_group
+from tripwright.operators.piles import Piles
 from tripwright.operators.tiles import Reach, Tiles, Tiling, fitting_tiles
 from tripwright.scratch import materialize, materialize_counted
 
@@ -29,8 +25,7 @@ _TARGETS_PER_TILE = 64
 _BLOCK_SIDE = 2_048
 _PAIRS_PER_TASK = 50_000_000
 
-# More targets than this at one exact place, within one span of time, are looked up and not joined.
-_PILE_ROWS = 16
+_HIT = ("id", "at", "distance_m", "other_id", "other_at")
 
 # Where candidates have to be ranked, crowded tiles are searched with a smaller radius first.
 _RANKED_PER_TILE = 16
@@ -106,25 +101,11 @@ def _pairs_in(tiles: Tiles, reach: Reach, wanted: Column | None = None) -> DataF
 
 
 class Neighbours:
-    """Targets prepared for counting and ranking around queries.
-
-    Thousands of rows can sit on one exact spot, such as a taxi stand. Joining them to every query
-    would be quadratic. Such a pile takes part in the join as a single row, and how many of its
-    members fall into a query's window of time is then read off a running count.
-    """
+    """Targets prepared for counting and ranking around queries, with their piles set apart."""
 
     def __init__(self, targets: DataFrame, reach: Reach):
         self._reach = reach
-        self._pile = [*reach.metres, "since"]
-        placed = targets.withColumn("since", F.col("at") - F.pmod("at", F.lit(reach.span)))
-        sizes = placed.groupBy(*self._pile).count()
-        piles, self._pile_count = materialize_counted(sizes.where(F.col("count") > _PILE_ROWS))
-        self._piles = piles.drop("count")
-        self._loose = targets
-        if self._pile_count:
-            piles = broadcast_if_small(self._piles, self._pile_count)
-            self._loose = placed.join(piles, self._pile, "anti").select(*targets.columns)
-            self._piled = placed.join(piles, self._pile, "semi")
+        self._piles, self._loose = Piles.split(targets, reach)
 
     def around(self, queries: DataFrame, lowest: int) -> DataFrame:
         """Return ``id``, ``at``, ``distance_m``, ``other_id``, ``other_at`` and ``neighbours``.
@@ -132,8 +113,12 @@ class Neighbours:
         A query's ``neighbours`` add up to the number of targets within its reach. Of the targets
         at one exact place, only the ``lowest`` ids are sure to be listed.
         """
-        loose_pairs = near_pairs(queries, self._loose, self._reach)
-        return self._with_piles(loose_pairs, queries, self._reach, lowest)
+        pairs = near_pairs(queries, self._loose, self._reach)
+        found = pairs.select(*_HIT, F.lit(1).alias("neighbours"))
+        if not self._piles:
+            return found
+        heads = near_pairs(queries, self._piles.heads, self._piles.reach_to_heads(self._reach))
+        return found.unionByName(self._piles.open(heads, lowest))
 
     def nearest(self, queries: DataFrame, size: int) -> DataFrame:
         """Return each query's ``size`` nearest targets, with ``hit_rank``; ties go to lower ids.
@@ -142,94 +127,46 @@ class Neighbours:
         queries that have not found enough yet.
         """
         (radius,) = self._reach.metres.values()
-        return self._nearest_within(radius, queries, size)
+        return self._nearest_within(radius, queries, size, piled=None)
 
-    def _nearest_within(self, radius: float, queries: DataFrame, size: int) -> DataFrame:
+    def _nearest_within(
+        self, radius: float, queries: DataFrame, size: int, piled: DataFrame | None
+    ) -> DataFrame:
+        """``piled`` holds the candidates from piles, if a wider search has listed them already."""
         reach, answered = self._reach.within(radius), []
+        if self._piles and piled is None:
+            piled = self._from_piles(queries, reach, size, crowding=_RANKED_PER_TILE)
+        piles_crowded = self._piles and piled is None
         tiles = Tiling(reach).lay(queries, self._loose, _BLOCK_SIDE)
-        if tiles.crowding > _RANKED_PER_TILE and radius > _MIN_RADIUS_M:
-            close = self._nearest_within(radius / _RADIUS_STEP, queries, size)
+
+        if (piles_crowded or tiles.crowding > _RANKED_PER_TILE) and radius > _MIN_RADIUS_M:
+            close = self._nearest_within(radius / _RADIUS_STEP, queries, size, piled)
             close = close.withColumn("hits", F.count("*").over(Window.partitionBy("id")))
             answered.append(materialize(close.where(F.col("hits") == size).drop("hits")))
-            queries = materialize(queries.join(answered[0].where("hit_rank = 1"), "id", "anti"))
-            tiles = Tiling(reach).lay(queries, self._loose, _BLOCK_SIDE)
-            if not tiles.query_rows:
+            queries, waiting = materialize_counted(
+                queries.join(answered[0].where("hit_rank = 1"), "id", "anti")
+            )
+            if not waiting:
                 return answered[0]
-        found = self._with_piles(_pairs_in(tiles, reach), queries, reach, size).drop("neighbours")
-        order = [geo.millimetres("distance_m"), "other_id"]
-        hits = top_per_group(found, ["id"], order, size, "hit_rank")
-        return reduce(DataFrame.unionByName, answered, hits)
+            tiles = Tiling(reach).lay(queries, self._loose, _BLOCK_SIDE)
 
-    def _with_piles(
-        self, loose_pairs: DataFrame, queries: DataFrame, reach: Reach, lowest: int
-    ) -> DataFrame:
-        columns = ["id", "at", "distance_m", "other_id", "other_at", "neighbours"]
-        found = loose_pairs.withColumn("neighbours", F.lit(1)).select(*columns)
-        if not self._pile_count:
-            return found
-        return found.unionByName(self._from_piles(queries, reach, lowest).select(*columns))
-
-    def _from_piles(self, queries: DataFrame, reach: Reach, lowest: int) -> DataFrame:
-        # A window is as long as a pile's span, so it takes either the start of a pile, up to the
-        # window's end, or the end of one. With time mirrored, the second case is like the first.
-        piles = self._piles.select(
-            F.xxhash64(*self._pile).alias("id"), F.col("since").alias("at"), *reach.metres
-        )
-        overlap = replace(reach, before=reach.before + reach.span - 1)
-        first, last = F.col("at") - reach.before, F.col("at") + reach.after
-        takes_start = F.col("other_at") >= first
-        probes = materialize(
-            near_pairs(queries, piles, overlap).select(
-                "id",
-                "at",
-                "distance_m",
-                *(F.col(f"other_{end}").alias(end) for end in reach.metres),
-                F.col("other_at").alias("since"),
-                F.when(takes_start, 1).otherwise(-1).alias("direction"),
-                F.when(takes_start, last).otherwise(-first).alias("up_to"),
+        found, distance = _pairs_in(tiles, reach).select(*_HIT), geo.millimetres("distance_m")
+        if piles_crowded:
+            piled = self._from_piles(queries, reach, size, crowding=math.inf)
+        if piled is not None:
+            in_radius = piled.where(distance <= round(radius * 1_000))
+            found = found.unionByName(
+                in_radius.join(queries, "id", "semi") if answered else in_radius
             )
-        )
-        key = [*self._pile, "direction", "up_to"]
-        answers = materialize(self._look_up(probes.select(*key).distinct(), lowest))
-        return (
-            probes.join(answers, key)
-            .select("*", F.posexplode("members").alias("rank", "member"))
-            .withColumns(
-                {
-                    "other_id": F.col("member.id"),
-                    "other_at": F.col("member.at"),
-                    "neighbours": F.when(F.col("rank") == 0, F.col("rows")).otherwise(0),
-                }
-            )
-        )
-
-    def _look_up(self, probes: DataFrame, lowest: int) -> DataFrame:
-        """Add the number of a pile's ``rows`` up to each probe, and the lowest ``members``."""
-        instant = [*self._pile, "at"]
-        counts = self._piled.groupBy(*instant).agg(F.count("*").alias("rows"))
-        members = top_per_group(self._piled, instant, ["id"], lowest, "rank").select(
-            *instant, F.struct("id", "at").alias("member")
-        )
-        timeline = (
-            counts.unionByName(members, allowMissingColumns=True)
-            .withColumn("direction", F.explode(F.lit([1, -1])))
-            .withColumn("up_to", F.col("at") * F.col("direction"))
-            .unionByName(probes, allowMissingColumns=True)
-            .withColumn("is_probe", F.isnull("at"))
-        )
-        so_far = (
-            Window.partitionBy(*self._pile, "direction")
-            .orderBy("up_to", "is_probe")
-            .rowsBetween(Window.unboundedPreceding, -1)
-        )
-        # A newcomer competes for second place with the greater of itself and the leader, and so on.
-        places = [f"lowest_{n}" for n in range(lowest)]
-        contender = member = F.col("member")
-        for place in places:
-            timeline = timeline.withColumn(place, F.min(contender).over(so_far))
-            contender = F.when(member.isNotNull() & F.isnotnull(place), F.greatest(member, place))
-        return (
-            timeline.withColumn("rows", F.sum("rows").over(so_far))
-            .where("is_probe")
-            .select(*probes.columns, "rows", F.array_compact(F.array(*places)).alias("members"))
-        )
+        hits = top_per_group(found, ["id"], [distance, "other_id"], size, "hit_rank")
+        return reduce(DataFrame.unionByName, answered, hits)
+
+    def _from_piles(
+        self, queries: DataFrame, reach: Reach, size: int, crowding: float
+    ) -> DataFrame | None:
+        """List the candidates from piles, unless the piles themselves are too crowded for that."""
+        reach = self._piles.reach_to_heads(reach)
+        tiles = Tiling(reach).lay(queries, self._piles.heads, _BLOCK_SIDE)
+        if tiles.crowding > crowding:
+            return None
+        return materialize(self._piles.open(_pairs_in(tiles, reach), size).select(*_HIT))
