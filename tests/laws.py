@@ -57,7 +57,8 @@ class Facts:
 
     def leaves_are_means(self, scored: str, prediction: str, tolerance: float) -> None:
         self.none(
-            f"SELECT {prediction} FROM {scored} GROUP BY ALL HAVING abs(avg(minutes) / {prediction} - 1) > {tolerance}"
+            f"SELECT {prediction} FROM {scored} GROUP BY ALL"
+            f" HAVING abs(avg(minutes) / {prediction} - 1) > {tolerance}"
         )
 
     def error_ratio(self, scored: str, prediction: str, training: str = "trips") -> float:
@@ -83,7 +84,8 @@ def ingest_trip_files(result, data_dir):
     values = ", ".join(name if name in texts else sql.number(name) for name in schemas.TRIP_COLUMNS)
     filed = connect(data_dir, result=result).sql(
         f"WITH {sql.LINES} SELECT payload, {values}, event_timestamp"
-        " FROM records JOIN (SELECT file_name, line_no, payload, event_timestamp FROM result) USING (file_name, line_no)"
+        " FROM records JOIN (SELECT file_name, line_no, payload, event_timestamp"
+        " FROM result) USING (file_name, line_no)"
     )
     for payload, *expected in filed.fetchall():
         assert json.loads(payload) == dict(zip([*schemas.TRIP_COLUMNS, "timestamp"], expected))
@@ -93,9 +95,11 @@ def ingest_trip_files(result, data_dir):
 def route_event_stream(result, data_dir):
     assert_matches_sql(result.drop_columns("payload"), ingest_sql.ROUTED_EVENTS, data_dir)
     sent = connect(data_dir, result=result).sql(
-        f"WITH {sql.EVENTS} SELECT DISTINCT r.payload, {', '.join(f'e.{name}' for name in schemas.EVENT_FIELDS)}"
+        f"WITH {sql.EVENTS} SELECT DISTINCT r.payload,"
+        f" {', '.join(f'e.{name}' for name in schemas.EVENT_FIELDS)}"
         " FROM result r JOIN events e"
-        " ON (e.topic, e.msg_partition, e.msg_offset) = (r.source_topic, r.msg_partition, r.msg_offset)"
+        " ON (e.topic, e.msg_partition, e.msg_offset) = (r.source_topic, r.msg_partition,"
+        " r.msg_offset)"
     )
     for payload, *expected in sent.fetchall():
         assert json.loads(payload) == {
@@ -115,14 +119,16 @@ def map_point_sample(result, data_dir):
     )
     facts.same(
         "SELECT * FROM result",
-        "SELECT doc_id, cell_lat, cell_lon, lat, lon, n / least(n, 20) FROM cars SEMI JOIN result USING (doc_id)",
+        "SELECT doc_id, cell_lat, cell_lon, lat, lon, n / least(n, 20)"
+        " FROM cars SEMI JOIN result USING (doc_id)",
     )
     facts.same(
         "SELECT cell_lat, cell_lon, count(*) FROM result GROUP BY ALL",
         "SELECT DISTINCT cell_lat, cell_lon, least(n, 20) FROM cars",
     )
     ((drawn, mean),) = facts.rows(
-        "SELECT count(*), avg((place - 0.5) / n) FROM cars SEMI JOIN result USING (doc_id) WHERE n > 20"
+        "SELECT count(*), avg((place - 0.5) / n) FROM cars SEMI JOIN result USING (doc_id)"
+        " WHERE n > 20"
     )
     assert not drawn or abs(mean - 0.5) <= 1.5 / math.sqrt(drawn)
 
@@ -178,18 +184,23 @@ def forecast_cell_demand(result, data_dir):
     facts = Facts(result, data_dir)
     facts.same(
         "SELECT * EXCLUDE (forecast_pickups) FROM result",
-        f"""WITH pickups AS (SELECT {sql.cell(*sql.PICKUP)}, date_trunc('hour', pickup_datetime) AS at_hour FROM trips),
+        f"""WITH pickups AS (SELECT {sql.cell(*sql.PICKUP)},
+              date_trunc('hour', pickup_datetime) AS at_hour FROM trips),
                  grid AS (SELECT DISTINCT cell_lat, cell_lon, hour_start FROM pickups,
-                            range({CUTOFF}, {CUTOFF} + INTERVAL 7 DAYS, INTERVAL 1 HOUR) h(hour_start)
+                            range({CUTOFF}, {CUTOFF} + INTERVAL 7 DAYS,
+                              INTERVAL 1 HOUR) h(hour_start)
                           WHERE at_hour < {CUTOFF})
             SELECT g.*, count(*) FILTER (at_hour = hour_start),
-                   count(*) FILTER (at_hour < {CUTOFF} AND at_hour >= {CUTOFF} - INTERVAL 28 DAYS) / 28
+                   count(*) FILTER (at_hour < {CUTOFF}
+                     AND at_hour >= {CUTOFF} - INTERVAL 28 DAYS) / 28
             FROM grid g LEFT JOIN pickups p
-              ON (g.cell_lat, g.cell_lon, hour(hour_start)) = (p.cell_lat, p.cell_lon, hour(at_hour))
+              ON (g.cell_lat, g.cell_lon, hour(hour_start)) = (p.cell_lat, p.cell_lon,
+                hour(at_hour))
             GROUP BY ALL""",
     )
     facts.none(
-        "SELECT * FROM result WHERE NOT coalesce(isfinite(forecast_pickups) AND forecast_pickups >= 0, false)"
+        "SELECT * FROM result WHERE NOT coalesce(isfinite(forecast_pickups)"
+        " AND forecast_pickups >= 0, false)"
     )
     assert (
         facts.value("SELECT sum(forecast_pickups) / sum(hour_mean) FROM result")
@@ -200,7 +211,8 @@ def forecast_cell_demand(result, data_dir):
     )
     assert facts.value(f"SELECT {against_mean} FROM result") < 1
     city = (
-        f"SELECT {sql.each('sum({})'.format, ['forecast_pickups', 'actual_pickups', 'hour_mean'])} FROM result GROUP BY hour_start"
+        f"SELECT {sql.each('sum({})'.format, ['forecast_pickups', 'actual_pickups', 'hour_mean'])}"
+        " FROM result GROUP BY hour_start"
     )
     assert facts.value(f"SELECT {against_mean} FROM ({city})") <= 1.25
 
@@ -221,16 +233,20 @@ def fleet_trip_chains(result, data_dir):
     )
     facts.db.execute("CREATE TABLE legs AS SELECT * FROM result JOIN trips USING (trip_id)")
     facts.none(
-        "SELECT previous_trip_id FROM legs WHERE previous_trip_id IS NOT NULL GROUP BY ALL HAVING count(*) > 1"
+        "SELECT previous_trip_id FROM legs WHERE previous_trip_id IS NOT NULL GROUP BY ALL"
+        " HAVING count(*) > 1"
     )
     facts.none(
         f"""SELECT b.trip_id FROM legs b LEFT JOIN legs a ON a.trip_id = b.previous_trip_id
-            WHERE NOT coalesce(CASE WHEN b.previous_trip_id IS NULL THEN b.leg = 1 AND b.chain_id = b.trip_id
-                                    ELSE {follows} AND b.leg = a.leg + 1 AND b.chain_id = a.chain_id END, false)"""
+            WHERE NOT coalesce(CASE WHEN b.previous_trip_id IS NULL THEN b.leg = 1
+              AND b.chain_id = b.trip_id
+                                    ELSE {follows} AND b.leg = a.leg + 1
+                                      AND b.chain_id = a.chain_id END, false)"""
     )
     facts.none(
         f"""SELECT a.trip_id, b.trip_id
-            FROM (SELECT * FROM legs ANTI JOIN (SELECT previous_trip_id AS trip_id FROM legs) USING (trip_id)) a
+            FROM (SELECT * FROM legs ANTI JOIN (SELECT previous_trip_id AS trip_id
+              FROM legs) USING (trip_id)) a
             JOIN (SELECT * FROM legs WHERE leg = 1) b ON {follows}"""
     )
 
@@ -326,7 +342,8 @@ def shared_ride_routes(result, data_dir):
     facts.none("SELECT * FROM result WHERE (status = 'served') <> (car_doc_id IS NOT NULL)")
     facts.none(
         """SELECT * FROM served WHERE NOT coalesce(
-             riders <= seats AND pickup_stop < dropoff_stop AND pickup_eta >= greatest(asked_at, reported_at)
+             riders <= seats AND pickup_stop < dropoff_stop
+               AND pickup_eta >= greatest(asked_at, reported_at)
              AND dropoff_eta >= pickup_eta AND ride_minutes <= 1.5 * direct_minutes + 5, false)"""
     )
     facts.none(
@@ -341,10 +358,13 @@ def shared_ride_routes(result, data_dir):
         *(f"{side}.pick_location.{axis}" for side in "uc" for axis in ("lat", "lon"))
     )
     facts.none(
-        f"""SELECT u.doc_id FROM (SELECT * FROM user_docs SEMI JOIN (FROM result WHERE status = 'no_car') USING (doc_id)) u
+        f"""SELECT u.doc_id FROM (SELECT *
+                   FROM user_docs SEMI JOIN (FROM result WHERE status = 'no_car') USING (doc_id)) u
             JOIN (SELECT * FROM car_docs WHERE doc_id NOT IN (SELECT car_doc_id FROM served)) c
-              ON c.event_time BETWEEN u.event_time - INTERVAL 12 HOURS AND u.event_time + INTERVAL 1 HOUR
-            WHERE coalesce(seat_available, 1) > 0 AND {sql.valid("c.pick_location.lat", "c.pick_location.lon")}
+              ON c.event_time BETWEEN u.event_time - INTERVAL 12 HOURS
+                AND u.event_time + INTERVAL 1 HOUR
+            WHERE coalesce(seat_available, 1) > 0
+              AND {sql.valid("c.pick_location.lat", "c.pick_location.lon")}
               AND {apart} <= 60000"""
     )
     assert facts.value("SELECT count(*) FROM served") >= 0.8 * facts.value(
@@ -377,7 +397,8 @@ def validate_trip_time_model(result, data_dir):
     facts.leaves_are_means(train, "prediction", 1e-6)
     facts.same(
         "SELECT DISTINCT split, split_r2 FROM result",
-        "SELECT split, 1 - avg(pow(label - prediction, 2)) / var_pop(label) FROM result GROUP BY ALL",
+        "SELECT split, 1 - avg(pow(label - prediction, 2)) / var_pop(label)"
+        " FROM result GROUP BY ALL",
     )
     assert facts.error_ratio(test, "prediction", train) <= 0.85
 
@@ -387,7 +408,8 @@ def history_files_to_prediction_index(result, data_dir):
     facts = Facts(result, data_dir, f"{sql.LINES}, {sql.clean_trips('records')}")
     facts.same(
         "SELECT * EXCLUDE (predicted_timedelta) FROM result",
-        f"SELECT file_name, line_no, {', '.join(sql.PICKUP + sql.DROPOFF)}, pick_up_hour FROM trips",
+        f"SELECT file_name, line_no, {', '.join(sql.PICKUP + sql.DROPOFF)}, pick_up_hour"
+        " FROM trips",
     )
     scored = "(SELECT * FROM result JOIN trips USING (file_name, line_no))"
     facts.is_a_tree(scored, "predicted_timedelta")
@@ -412,7 +434,8 @@ def stream_trip_time_predictions(result, data_dir):
     facts = Facts(result, data_dir)
     facts.same(
         f"SELECT topic, msg_partition, msg_offset, {FEATURES} FROM result",
-        f"WITH {sql.EVENTS} SELECT topic, msg_partition, msg_offset, hour(event_time), {sql.COORDINATES}"
+        f"WITH {sql.EVENTS} SELECT topic, msg_partition, msg_offset, hour(event_time),"
+        f" {sql.COORDINATES}"
         f" FROM timed WHERE {sql.in_area(*sql.DROPOFF)}",
     )
     facts.follows_trip_length()
@@ -423,7 +446,8 @@ def stream_model_refresh(result, data_dir):
     stream_trip_time_predictions(result, data_dir)
     connection = connect(data_dir, result=result)
     ((version, released, challenger, incumbent),) = connection.sql(
-        "SELECT DISTINCT model_version, challenger_released, challenger_mae, incumbent_mae FROM result"
+        "SELECT DISTINCT model_version, challenger_released, challenger_mae, incumbent_mae"
+        " FROM result"
     ).fetchall()
     assert released == (challenger < incumbent) == (version > 0)
 
@@ -434,8 +458,10 @@ def stream_prediction_error(result, data_dir):
     mean = facts.value("SELECT avg(minutes) FROM trips")
     facts.same(
         "SELECT hour_start, trips, mean_minutes, baseline_mae FROM result",
-        f"""WITH {sql.decoded("(SELECT DISTINCT * FROM raw_messages)", schemas.TRIP_COLUMNS)}, {sql.clean_trips("decoded")}
-            SELECT date_trunc('hour', pickup_datetime), count(*), avg(minutes), avg(abs(minutes - {mean}::DOUBLE))
+        f"""WITH {sql.decoded("(SELECT DISTINCT * FROM raw_messages)", schemas.TRIP_COLUMNS)},
+              {sql.clean_trips("decoded")}
+            SELECT date_trunc('hour', pickup_datetime), count(*), avg(minutes),
+                   avg(abs(minutes - {mean}::DOUBLE))
             FROM trips GROUP BY ALL""",
     )
     facts.none("SELECT * FROM result WHERE abs(model_bias) > model_mae + 1e-9")
@@ -490,7 +516,8 @@ def tune_tree_depth(result, data_dir):
         "SELECT max_depth, max_bins FROM result ORDER BY test_r2 DESC, max_depth, max_bins LIMIT 1",
     )
     facts.none(
-        "SELECT * FROM result QUALIFY train_r2 < lag(train_r2) OVER (PARTITION BY max_bins ORDER BY max_depth)"
+        "SELECT * FROM result QUALIFY train_r2 < lag(train_r2) OVER (PARTITION BY max_bins"
+        " ORDER BY max_depth)"
     )
     assert facts.value("SELECT min(test_mae / baseline_mae) FROM result") <= 0.85
 
@@ -521,7 +548,8 @@ def trip_time_backtest(result, data_dir):
     facts = Facts(result, data_dir)
     facts.db.execute(
         """CREATE TABLE weeks AS
-           SELECT week::DATE AS week_start, count(*) AS n, avg(minutes) AS mean, min(minutes) AS low, max(minutes) AS high
+           SELECT week::DATE AS week_start, count(*) AS n, avg(minutes) AS mean,
+                  min(minutes) AS low, max(minutes) AS high
            FROM range(TIMESTAMP '2023-03-06', TIMESTAMP '2023-03-28', INTERVAL 7 DAYS) w(week)
            JOIN trips ON dropoff_datetime < week GROUP BY ALL"""
     )
@@ -572,7 +600,8 @@ def trip_time_intervals(result, data_dir):
         f"SELECT trip_id, minutes FROM trips WHERE pickup_datetime >= {CUTOFF}",
     )
     facts.none(
-        "SELECT * FROM result WHERE NOT coalesce(0 <= low_minutes AND low_minutes <= high_minutes, false)"
+        "SELECT * FROM result WHERE NOT coalesce(0 <= low_minutes AND low_minutes <= high_minutes,"
+        " false)"
     )
     facts.none(
         f"SELECT {FEATURES} FROM result JOIN trips USING (trip_id) GROUP BY ALL"
@@ -583,6 +612,7 @@ def trip_time_intervals(result, data_dir):
     )
     assert abs(held - 0.8) <= 0.05 + 1.5 / math.sqrt(result.num_rows)
     spread = (
-        f"SELECT quantile_cont(minutes, 0.9) - quantile_cont(minutes, 0.1) FROM trips WHERE pickup_datetime < {CUTOFF}"
+        "SELECT quantile_cont(minutes, 0.9) - quantile_cont(minutes, 0.1) FROM trips"
+        f" WHERE pickup_datetime < {CUTOFF}"
     )
     assert facts.value("SELECT avg(high_minutes - low_minutes) FROM result") < facts.value(spread)

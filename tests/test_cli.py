@@ -38,11 +38,13 @@ def test_from_files_to_a_search(spark, run, tmp_path, awkward_dir):
     run("publish-files --folder @files --sink @raw --checkpoint @publishing --catch-up")
     run("live-path --source @raw --root @indexes --work @work --catch-up")
     run(
-        "find --table @indexes/stream_cars --lat 40.75 --lon -73.97 --radius 900 --unit m --size 2 --output @hits"
+        "find --table @indexes/stream_cars --lat 40.75 --lon -73.97 --radius 900 --unit m --size 2"
+        " --output @hits"
     )
     distance = sql.metres(*sql.PICKUP, "40.75", "-73.97")
     expected = connect(awkward_dir).sql(
-        f"WITH {sql.LINES}, {sql.clean_trips('records')} SELECT {distance} AS m, count(*) OVER () FROM typed_trips"
+        f"WITH {sql.LINES}, {sql.clean_trips('records')} SELECT {distance} AS m, count(*) OVER ()"
+        " FROM typed_trips"
         f" WHERE {sql.in_area(*sql.PICKUP)} AND m <= 900 ORDER BY m LIMIT 2"
     )
     assert_same_rows(

@@ -225,7 +225,8 @@ def test_files_come_back_as_the_same_history_through_topic_and_archive(
     ).awaitTermination()
     trips = rules.prepare_training_set(trip_files.read_history(spark, str(tmp_path / "archive")))
     expected = connect(awkward_dir).sql(
-        f"WITH {sql.LINES}, {sql.clean_trips('records')} SELECT pick_up_hour, passengers, {sql.COORDINATES}, minutes FROM trips"
+        f"WITH {sql.LINES}, {sql.clean_trips('records')} SELECT pick_up_hour, passengers,"
+        f" {sql.COORDINATES}, minutes FROM trips"
     )
     assert_same_rows(trips.drop("trip_id"), expected.fetchall())
 
@@ -272,7 +273,8 @@ def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(
         for origin, payload in as_rows(sink.read(["predictions"]).select("origin", "payload"))
     ]
     expected = connect(sample_dir).sql(
-        f"WITH {sql.EVENTS} SELECT concat_ws('-', topic, msg_partition, msg_offset) FROM timed WHERE {sql.in_area(*sql.DROPOFF)}"
+        f"WITH {sql.EVENTS} SELECT concat_ws('-', topic, msg_partition, msg_offset) FROM timed"
+        f" WHERE {sql.in_area(*sql.DROPOFF)}"
     )
     assert_same_rows([(origin,) for origin, _ in published], expected.fetchall())
     assert {

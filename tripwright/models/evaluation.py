@@ -1,4 +1,4 @@
-"""Evaluating trip-time models: against a lookup, against each other, over time and across settings."""
+"""Evaluating trip-time models: against a lookup and each other, over time and by setting."""
 
 from __future__ import annotations
 

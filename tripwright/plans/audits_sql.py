@@ -18,12 +18,15 @@ from tripwright.plans.sql_fragments import (
 TRIP_FILE_AUDIT = f"""
 WITH {LINES}
 SELECT file_name, count(*) AS total_lines,
-       count(*) FILTER (kind = 'header') AS header_lines, count(*) FILTER (kind = 'empty') AS empty_lines,
-       count(*) FILTER (kind = 'long') AS long_lines, count(*) FILTER (kind = 'short') AS short_lines,
+       count(*) FILTER (kind = 'header') AS header_lines,
+       count(*) FILTER (kind = 'empty') AS empty_lines,
+       count(*) FILTER (kind = 'long') AS long_lines,
+       count(*) FILTER (kind = 'short') AS short_lines,
        count(*) FILTER (kind = 'full') AS full_lines,
        count(*) FILTER (is_record AND pickup IS NULL) AS bad_pickup_times,
        min(pickup) FILTER (is_record) AS first_pickup, max(pickup) FILTER (is_record) AS last_pickup
-FROM (SELECT *, kind IN ('short', 'full') AS is_record, {trip_time("fields[2]")} AS pickup FROM split_lines)
+FROM (SELECT *, kind IN ('short', 'full') AS is_record, {trip_time("fields[2]")} AS pickup
+  FROM split_lines)
 GROUP BY ALL
 """
 
@@ -32,7 +35,8 @@ WITH {TRIPS},
 counts AS (
   SELECT {VENDOR} AS vendor,
          CASE WHEN pickup_datetime IS NULL OR dropoff_datetime IS NULL THEN 'missing_time'
-              WHEN {" OR ".join(f"{name} IS NULL" for name in schemas.COORDINATES)} THEN 'missing_point'
+              WHEN {" OR ".join(f"{name} IS NULL" for name in schemas.COORDINATES)}
+                THEN 'missing_point'
               WHEN NOT {in_area(*PICKUP)} THEN 'pickup_outside'
               WHEN NOT {in_area(*DROPOFF)} THEN 'dropoff_outside'
               WHEN {seconds(*schemas.TIME_COLUMNS)} <= 60 THEN 'too_short'
@@ -80,14 +84,17 @@ steps AS (
   FROM offsets
 )
 SELECT source_table, topic, msg_partition, sum(n)::BIGINT AS deliveries, count(*) AS messages,
-       sum(n - 1)::BIGINT AS redeliveries, min(msg_offset) AS first_offset, max(msg_offset) AS last_offset,
-       count(*) FILTER (gap > 0) AS gaps, sum(gap)::BIGINT AS missing_offsets, max(gap) AS longest_gap
+       sum(n - 1)::BIGINT AS redeliveries, min(msg_offset) AS first_offset,
+       max(msg_offset) AS last_offset,
+       count(*) FILTER (gap > 0) AS gaps, sum(gap)::BIGINT AS missing_offsets,
+       max(gap) AS longest_gap
 FROM steps GROUP BY ALL
 """
 
 EVENT_DELAY_REPORT = f"""
 WITH {decoded("raw_messages", ["timestamp"])},
-sent AS (SELECT DISTINCT *, {event_time("timestamp")} AS sent_at FROM decoded WHERE sent_at IS NOT NULL),
+sent AS (SELECT DISTINCT *, {event_time("timestamp")} AS sent_at FROM decoded
+  WHERE sent_at IS NOT NULL),
 delays AS (
   SELECT *, {seconds("sent_at", "message_ts")} AS delay,
          max(sent_at) OVER (PARTITION BY topic, msg_partition ORDER BY msg_offset) AS latest

@@ -7,7 +7,8 @@ EVENT_TIME_HISTOGRAM = f"""
 WITH {DOCUMENTS},
 buckets AS (
   SELECT * FROM (VALUES ('stream_cars'), ('stream_users')) a(index_name),
-       range(TIMESTAMP '2023-04-03 06:00', TIMESTAMP '2023-04-05 18:00', INTERVAL 15 MINUTES) b(bucket_start)
+       range(TIMESTAMP '2023-04-03 06:00', TIMESTAMP '2023-04-05 18:00',
+         INTERVAL 15 MINUTES) b(bucket_start)
 )
 SELECT b.index_name, bucket_start, count(doc_id) AS events, {TOTAL_DISTANCE} AS total_distance
 FROM buckets b LEFT JOIN docs d
@@ -58,13 +59,16 @@ routed AS MATERIALIZED (
   FROM docs WHERE {valid("pick_lat", "pick_lon")} AND {valid("drop_lat", "drop_lon")}
 ),
 matched AS (
-  SELECT u.doc_id, p.predicted_timedelta, coalesce(p.at_hour = hour(u.event_time), false) AS same_hour
+  SELECT u.doc_id, p.predicted_timedelta,
+         coalesce(p.at_hour = hour(u.event_time), false) AS same_hour
   FROM routed u JOIN routed p USING (from_lat, from_lon, to_lat, to_lon)
-  WHERE u.index_name = 'stream_users' AND p.index_name = 'predictions' AND isfinite(p.predicted_timedelta)
+  WHERE u.index_name = 'stream_users' AND p.index_name = 'predictions'
+    AND isfinite(p.predicted_timedelta)
   QUALIFY same_hour = max(same_hour) OVER (PARTITION BY u.doc_id)
 )
 SELECT doc_id,
-       CASE max(same_hour) WHEN true THEN 'route_hour' WHEN false THEN 'route' ELSE 'none' END AS matched_on,
+       CASE max(same_hour) WHEN true THEN 'route_hour' WHEN false THEN 'route'
+         ELSE 'none' END AS matched_on,
        count(predicted_timedelta) AS predictions, avg(predicted_timedelta) AS estimated_minutes
 FROM user_docs LEFT JOIN matched USING (doc_id)
 GROUP BY doc_id

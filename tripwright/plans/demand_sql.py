@@ -27,7 +27,8 @@ live AS (
   FROM user_docs WHERE {in_area("pick_location.lat", "pick_location.lon")} GROUP BY ALL
 ),
 past AS (SELECT {cell(*PICKUP)}, count(*) AS pickups FROM trips GROUP BY ALL)
-SELECT cell_lat, cell_lon, coalesce(requests, 0) AS live_requests, coalesce(pickups, 0) AS past_trips,
+SELECT cell_lat, cell_lon, coalesce(requests, 0) AS live_requests,
+       coalesce(pickups, 0) AS past_trips,
        live_requests / sum(requests) OVER () AS live_share,
        past_trips / sum(pickups) OVER () AS past_share,
        live_share / nullif(past_share, 0) AS lift
@@ -55,16 +56,19 @@ dense AS MATERIALIZED (
 ),
 links AS MATERIALIZED (
   SELECT a.cell_lat, a.cell_lon, b.cell_lat AS next_lat, b.cell_lon AS next_lon
-  FROM dense a JOIN dense b ON abs(a.cell_lat - b.cell_lat) <= 1 AND abs(a.cell_lon - b.cell_lon) <= 1
+  FROM dense a JOIN dense b ON abs(a.cell_lat - b.cell_lat) <= 1
+    AND abs(a.cell_lon - b.cell_lon) <= 1
 ),
 reached AS (
   SELECT cell_lat AS start_lat, cell_lon AS start_lon, cell_lat, cell_lon FROM dense
   UNION
   SELECT start_lat, start_lon, next_lat, next_lon FROM reached JOIN links USING (cell_lat, cell_lon)
 ),
-named AS (SELECT cell_lat, cell_lon, min([start_lat, start_lon]) AS least_cell FROM reached GROUP BY ALL)
+named AS (SELECT cell_lat, cell_lon, min([start_lat, start_lon]) AS least_cell
+  FROM reached GROUP BY ALL)
 SELECT cell_lat, cell_lon, pickups, least_cell[1] AS hotspot_lat, least_cell[2] AS hotspot_lon,
-       count(*) OVER hotspot AS hotspot_cells, (sum(pickups) OVER hotspot)::BIGINT AS hotspot_pickups
+       count(*) OVER hotspot AS hotspot_cells,
+       (sum(pickups) OVER hotspot)::BIGINT AS hotspot_pickups
 FROM dense JOIN named USING (cell_lat, cell_lon)
 WINDOW hotspot AS (PARTITION BY least_cell)
 """

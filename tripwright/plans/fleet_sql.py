@@ -34,7 +34,8 @@ FROM hours
 
 NEXT_PICKUP_WAIT = f"""
 WITH {TRIPS},
-pickups AS (SELECT {cell(*PICKUP)}, pickup_datetime, min(trip_id) AS next_trip_id FROM trips GROUP BY ALL),
+pickups AS (SELECT {cell(*PICKUP)}, pickup_datetime, min(trip_id) AS next_trip_id
+  FROM trips GROUP BY ALL),
 dropoffs AS (SELECT trip_id, {cell(*DROPOFF)}, dropoff_datetime FROM trips)
 SELECT trip_id, d.cell_lat, d.cell_lon, next_trip_id,
        date_diff('second', dropoff_datetime, pickup_datetime) AS wait_seconds

@@ -23,7 +23,8 @@ WITH {TRIPS}
 SELECT isodow(pickup_datetime)::INTEGER AS weekday, pick_up_hour, measure, count(value) AS n,
        avg(value) AS mean_value, min(value) AS min_value, max(value) AS max_value
 FROM trips,
-     (VALUES ('minutes', minutes), ('distance', trip_distance), ('passengers', passengers)) m(measure, value)
+     (VALUES ('minutes', minutes), ('distance', trip_distance),
+       ('passengers', passengers)) m(measure, value)
 GROUP BY ALL
 """
 
@@ -50,7 +51,8 @@ counts AS (SELECT pick_up_hour, {ROUTE}, count(*) AS trips FROM trips GROUP BY A
 shares AS (SELECT *, trips / sum(trips) OVER (PARTITION BY pick_up_hour) AS share FROM counts)
 SELECT pick_up_hour,
        row_number() OVER (PARTITION BY pick_up_hour
-                          ORDER BY trips DESC, from_lat, from_lon, to_lat, to_lon)::INTEGER AS route_rank,
+                          ORDER BY trips DESC, from_lat, from_lon, to_lat,
+                            to_lon)::INTEGER AS route_rank,
        from_lat, from_lon, to_lat, to_lon, trips, share
 FROM shares WHERE (from_lat, from_lon) <> (to_lat, to_lon)
 QUALIFY route_rank <= 5
@@ -72,7 +74,8 @@ GROUP BY cell_lat, cell_lon, pick_up_hour
 TRIP_TIME_OUTLIERS = f"""
 WITH {TRIPS},
 banded AS (
-  SELECT trip_id, floor({metres(*PICKUP, *DROPOFF)} / 1000)::INTEGER AS km_band, trip_seconds FROM trips
+  SELECT trip_id, floor({metres(*PICKUP, *DROPOFF)} / 1000)::INTEGER AS km_band, trip_seconds
+  FROM trips
 ),
 quartiles AS (
   SELECT km_band,
@@ -82,7 +85,8 @@ quartiles AS (
 )
 SELECT trip_id, km_band, trip_seconds, q1_seconds, q3_seconds,
        CASE WHEN trip_seconds > q3_seconds + 1.5 * (q3_seconds - q1_seconds) THEN 'slow'
-            WHEN trip_seconds < q1_seconds - 1.5 * (q3_seconds - q1_seconds) THEN 'fast' END AS verdict
+            WHEN trip_seconds < q1_seconds - 1.5 * (q3_seconds - q1_seconds)
+              THEN 'fast' END AS verdict
 FROM banded JOIN quartiles USING (km_band)
 WHERE verdict IS NOT NULL
 """

@@ -65,10 +65,12 @@ FROM (SELECT DISTINCT * FROM decoded WHERE is_object AND {_LIVE_TOPIC})
 
 LIVE_EVENTS_TO_SEARCH = f"""
 WITH {EVENTS},
-measured AS (SELECT DISTINCT *, {from_centre(*PICKUP)} AS distance_m FROM events WHERE {_LIVE_TOPIC})
+measured AS (SELECT DISTINCT *, {from_centre(*PICKUP)} AS distance_m FROM events
+  WHERE {_LIVE_TOPIC})
 SELECT 'stream_' || topic AS index_name,
        row_number() OVER (PARTITION BY topic
-                          ORDER BY round(distance_m, 3), msg_partition, msg_offset)::INTEGER AS hit_rank,
+                          ORDER BY round(distance_m, 3), msg_partition,
+                            msg_offset)::INTEGER AS hit_rank,
        msg_partition, msg_offset, pickup_latitude AS pick_lat, pickup_longitude AS pick_lon,
        {event_time("timestamp")} AS event_time, distance_m,
        count(*) OVER (PARTITION BY topic) AS total_matches
@@ -80,7 +82,8 @@ QUALIFY hit_rank <= 3
 INGESTED_LINES = f"""
 WITH {LINES}
 SELECT file_name, line_no, 'cars' AS topic,
-       strftime(read_at, '%Y-%m-%d %H:%M:%S.%f')[:23] AS event_timestamp, vendor_id, pickup_datetime,
+       strftime(read_at, '%Y-%m-%d %H:%M:%S.%f')[:23] AS event_timestamp, vendor_id,
+       pickup_datetime,
        {each(typed, ["trip_distance", *schemas.COORDINATES])}
 FROM records
 """

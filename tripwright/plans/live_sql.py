@@ -23,7 +23,8 @@ _FIVE_MINUTES = "time_bucket(INTERVAL 5 MINUTES, event_time)"
 
 STREAM_EVENT_HISTOGRAM = f"""
 WITH {EVENTS}
-SELECT topic, {_FIVE_MINUTES} AS window_start, count(*) AS events, {TOTAL_DISTANCE} AS total_distance
+SELECT topic, {_FIVE_MINUTES} AS window_start, count(*) AS events,
+       {TOTAL_DISTANCE} AS total_distance
 FROM timed GROUP BY ALL
 """
 
@@ -34,7 +35,8 @@ counts AS (
   FROM timed, (VALUES (0), (5), (10)) v(back) GROUP BY ALL
 )
 SELECT window_start,
-       row_number() OVER (PARTITION BY window_start ORDER BY events DESC, cell_lat, cell_lon)::INTEGER
+       row_number() OVER (PARTITION BY window_start ORDER BY events DESC, cell_lat,
+         cell_lon)::INTEGER
          AS cell_rank,
        cell_lat, cell_lon, events
 FROM counts QUALIFY cell_rank <= 3
@@ -46,7 +48,8 @@ timed AS (SELECT DISTINCT *, {event_time("timestamp")} AS event_time FROM decode
 points AS MATERIALIZED (
   SELECT topic AS index_name, event_time, geo_field, lat, lon
   FROM timed, (VALUES ('pick_location', {number(PICKUP[0])}, {number(PICKUP[1])}),
-                      ('drop_location', {number(DROPOFF[0])}, {number(DROPOFF[1])})) v(geo_field, lat, lon)
+                      ('drop_location', {number(DROPOFF[0])}, {number(DROPOFF[1])})) v(geo_field,
+                        lat, lon)
   WHERE event_time IS NOT NULL AND {valid("lat", "lon")}
 )
 SELECT search_id, date_trunc('hour', event_time) AS hour_start, count(*) AS matches,
@@ -75,7 +78,8 @@ FROM trips GROUP BY ALL
 
 _REQUESTS = f"""
 requests AS (
-  SELECT *, {USER_KEY} AS user_key FROM user_docs WHERE user_key IS NOT NULL AND event_time IS NOT NULL
+  SELECT *, {USER_KEY} AS user_key FROM user_docs
+  WHERE user_key IS NOT NULL AND event_time IS NOT NULL
 )"""
 
 STREAM_LATEST_USER_POSITION = f"""
@@ -95,7 +99,8 @@ marked AS (
   FROM requests
 ),
 numbered AS (
-  SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_key ORDER BY event_time) AS session_no FROM marked
+  SELECT *, sum(opens::INTEGER) OVER (PARTITION BY user_key ORDER BY event_time) AS session_no
+  FROM marked
 )
 SELECT user_key, min(event_time) AS session_start, max(event_time) AS session_end,
        count(*) AS requests, {TOTAL_DISTANCE} AS total_distance
@@ -110,10 +115,12 @@ near AS (
   SELECT u.msg_partition, u.msg_offset,
          {metres(*(f"{side}.{name}" for side in "uc" for name in PICKUP))} AS distance_m
   FROM users u JOIN cars c
-    ON c.event_time BETWEEN u.event_time - INTERVAL 120 SECONDS AND u.event_time + INTERVAL 120 SECONDS
+    ON c.event_time BETWEEN u.event_time - INTERVAL 120 SECONDS
+      AND u.event_time + INTERVAL 120 SECONDS
   WHERE round(distance_m, 3) <= 500
 )
-SELECT msg_partition, msg_offset, event_time, count(distance_m) AS cars_near, min(distance_m) AS nearest_m
+SELECT msg_partition, msg_offset, event_time, count(distance_m) AS cars_near,
+       min(distance_m) AS nearest_m
 FROM users LEFT JOIN near USING (msg_partition, msg_offset)
 GROUP BY ALL
 """

@@ -42,7 +42,8 @@ rings AS (
                 (VALUES ('pick_location'), ('drop_location')) b(geo_field), range(1, 11) c(ring)
 )
 SELECT index_name, geo_field, ring::INTEGER AS ring,
-       count(*) FILTER (mm <= ring * 1609344 AND (ring = 1 OR mm > (ring - 1) * 1609344)) AS in_ring,
+       count(*) FILTER (mm <= ring * 1609344 AND (ring = 1 OR mm > (ring - 1) * 1609344))
+         AS in_ring,
        count(*) FILTER (mm <= ring * 1609344) AS within_ring
 FROM rings LEFT JOIN measured USING (index_name, geo_field)
 GROUP BY ALL
@@ -53,7 +54,8 @@ WITH {DOCUMENTS}, {SEARCHES},
 matches AS (
   SELECT search_id, doc_id, coalesce(max_hits, 3) AS wanted,
          {metres("lat", "lon", "centre_lat", "centre_lon")} AS distance_m,
-         row_number() OVER (PARTITION BY search_id ORDER BY round(distance_m, 3), doc_id) AS hit_rank
+         row_number() OVER (PARTITION BY search_id ORDER BY round(distance_m, 3),
+           doc_id) AS hit_rank
   FROM searches JOIN points USING (index_name, geo_field)
   WHERE round(distance_m, 3) <= round(radius_m, 3)
 )
@@ -84,7 +86,8 @@ candidates AS (
   WHERE u.index_name = 'stream_users' AND c.index_name = 'stream_cars'
 )
 SELECT user_doc_id,
-       row_number() OVER (PARTITION BY user_doc_id ORDER BY round(distance_m, 3), car_doc_id)::INTEGER
+       row_number() OVER (PARTITION BY user_doc_id ORDER BY round(distance_m, 3),
+         car_doc_id)::INTEGER
          AS hit_rank,
        car_doc_id, distance_m, age_seconds
 FROM candidates WHERE {_IN_TEN_MILES}

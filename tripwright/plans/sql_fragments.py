@@ -69,7 +69,8 @@ def valid(lat: str, lon: str) -> str:
 def metres(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     haversine = (
         f"pow(sin(radians({lat2} - {lat1}) / 2), 2)"
-        f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2)"
+        f" + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2),"
+        " 2)"
     )
     return f"(2 * 6371008.7714 * asin(sqrt(least(greatest({haversine}, 0), 1))))"
 
@@ -83,7 +84,8 @@ def from_centre(lat: str, lon: str) -> str:
 def cell(lat: str, lon: str, name: str = "cell", degrees: float = 0.01) -> str:
     size = f"{degrees}::DOUBLE"
     return (
-        f"floor({lat} / {size})::INTEGER AS {name}_lat, floor({lon} / {size})::INTEGER AS {name}_lon"
+        f"floor({lat} / {size})::INTEGER AS {name}_lat,"
+        f" floor({lon} / {size})::INTEGER AS {name}_lon"
     )
 
 
@@ -127,7 +129,8 @@ _LINE_FIELDS = ", ".join(
 
 LINES = rf"""
     split_lines AS (
-      SELECT *, regexp_replace(line_text, '\r$', '') AS content, string_split(content, ',') AS fields,
+      SELECT *, regexp_replace(line_text, '\r$', '') AS content,
+             string_split(content, ',') AS fields,
              CASE WHEN line_no = 1 OR starts_with(content, 'vendor_id,') THEN 'header'
                   WHEN content IS NULL OR content = '' THEN 'empty'
                   WHEN len(fields) > 18 THEN 'long'
@@ -147,7 +150,8 @@ def decoded(table: str, fields: Iterable[str]) -> str:
     decoded AS (
       SELECT *, {each(lambda name: f"CASE WHEN is_object THEN payload ->> '$.{name}' END", fields)}
       FROM (
-        SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false)
+        SELECT *, coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END,
+               false)
                   AND NOT regexp_matches(payload, ',\\s*\\}}\\s*$') AS is_object
         FROM {table}
       )
@@ -159,7 +163,8 @@ EVENTS = f"""{decoded("raw_messages", schemas.EVENT_FIELDS)},
     typed_events AS (SELECT * REPLACE ({each(number, schemas.EVENT_FIELDS[1:])}) FROM decoded),
     events AS (SELECT * FROM typed_events WHERE timestamp IS NOT NULL AND {in_area(*PICKUP)}),
     timed AS (
-      SELECT DISTINCT *, {event_time("timestamp")} AS event_time FROM events WHERE event_time IS NOT NULL
+      SELECT DISTINCT *, {event_time("timestamp")} AS event_time FROM events
+      WHERE event_time IS NOT NULL
     )"""
 
 DOCUMENTS = f"""
@@ -172,7 +177,8 @@ DOCUMENTS = f"""
     ),
     points AS (
       SELECT * FROM (
-        SELECT index_name, doc_id, 'pick_location' AS geo_field, pick_lat AS lat, pick_lon AS lon FROM docs
+        SELECT index_name, doc_id, 'pick_location' AS geo_field, pick_lat AS lat, pick_lon AS lon
+        FROM docs
         UNION ALL
         SELECT index_name, doc_id, 'drop_location', drop_lat, drop_lon FROM docs
       ) WHERE {valid("lat", "lon")}
@@ -181,7 +187,8 @@ DOCUMENTS = f"""
 SEARCHES = f"""
     searches AS (
       SELECT *, center.lat AS centre_lat, center.lon AS centre_lon,
-             radius * CASE radius_unit WHEN 'miles' THEN 1609.344 WHEN 'km' THEN 1000 WHEN 'm' THEN 1 END
+             radius * CASE radius_unit WHEN 'miles' THEN 1609.344 WHEN 'km' THEN 1000 WHEN 'm'
+               THEN 1 END
                AS radius_m
       FROM saved_searches
       WHERE geo_field IN ('pick_location', 'drop_location') AND radius_unit IN ('miles', 'km', 'm')
