@@ -71,7 +71,7 @@ _ODD_NUMBERS = [
 _ODD_TIMES = [
     *(None, "None", "2023-03-21", "2023-02-30 08:15:00", "2023-03-09 24:00:00"),
     *("2023-03-09 10:00:60", "2023-3-9 10:00:00", "2023-03-09T10:00:00", " 2023-03-09 10:00:00"),
-    *("2023-03-09 10:00:00.5", "2023-03-12 02:30:00"),
+    *("2023-03-09 10:00:00.5", "2023-03-09 10:00"),
 ]
 _ODD_POINTS = [
     *(None, (None, None), (40.7, None), (None, -73.9), (NAN, -73.9), (40.7, INF), (91.0, 0.0)),
@@ -375,6 +375,16 @@ def tables(seed: int = 0) -> dict[str, pa.Table]:
     }
 
 
+def with_regular_history(content: dict[str, pa.Table], seed: int = 0) -> dict[str, pa.Table]:
+    """Swap in five weeks of trips with a daily and weekly rhythm, for models to learn from."""
+    rng = random.Random(seed)
+    hours = [datetime(2023, 2, 27) + timedelta(hours=n) for n in range(35 * 24)]
+    busy = [(1 + 4 * (h.hour in (8, 18) if h.weekday() < 5 else h.hour >= 22)) for h in hours]
+    trips = _trips(rng, 3_000, rng.choices(hours, busy, k=20_000))
+    rows = [trip | {"trip_id": 3 * n} for n, trip in enumerate(trips + trips[:40])]
+    return content | {"trip_history": pa.Table.from_pylist(rows, content["trip_history"].schema)}
+
+
 def write(folder: Path, content: dict[str, pa.Table], files: int = 3) -> str:
     """Store each table as a folder of several files."""
     for name, table in content.items():

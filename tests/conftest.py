@@ -11,6 +11,12 @@ from tests import awkward
 from tripwright.session import build_session
 
 
+def pytest_addoption(parser):
+    parser.addoption(
+        "--whole-sample", action="store_true", help="run every query on the sample dataset too"
+    )
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
@@ -44,3 +50,10 @@ def awkward_tables():
 def awkward_dir(tmp_path_factory, awkward_tables) -> str:
     """A dense, skewed and dirty dataset."""
     return awkward.write(tmp_path_factory.mktemp("awkward"), awkward_tables)
+
+
+@pytest.fixture(scope="session")
+def regular_dir(tmp_path_factory, awkward_tables) -> str:
+    """The same, with a history that is regular enough to learn from."""
+    content = awkward.with_regular_history(awkward_tables)
+    return awkward.write(tmp_path_factory.mktemp("regular"), content)

@@ -13,14 +13,22 @@ from tripwright.plans.catalog import all_queries
 
 QUERIES = all_queries()
 
-# How well a model fits can be measured only on realistic trips.
-NEED_REALISTIC_TRIPS = {
+# How well a model fits can be measured only on trips with a pattern.
+NEED_REGULAR_TRIPS = {
     "forecast_cell_demand",
     "staging_points",
     "shared_ride_routes",
     *(name for name in LAWS if QUERIES[name].__module__.endswith("prediction")),
 }
 
+CORE = {
+    "prepare_training_set",
+    "validate_trip_time_model",
+    "clean_event_stream",
+    "index_event_stream",
+    "nearby_vehicles",
+}
+
 
 def statement_of(name: str) -> str | None:
     return getattr(importlib.import_module(f"{QUERIES[name].__module__}_sql"), name.upper(), None)
@@ -39,7 +47,7 @@ def test_every_query_has_a_statement_or_laws():
     assert [name for name in QUERIES if (name in LAWS) == bool(statement_of(name))] == []
 
 
-@pytest.mark.parametrize("name", sorted(set(QUERIES) - NEED_REALISTIC_TRIPS))
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - NEED_REGULAR_TRIPS))
 def test_on_awkward_data(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
@@ -60,6 +68,16 @@ def test_circles_over_a_pole_or_the_antimeridian(spark, awkward_dir, lat, lon, k
     assert_same_rows(found.select("index_name", "doc_id"), expected)
 
 
-@pytest.mark.parametrize("name", sorted(NEED_REALISTIC_TRIPS))
-def test_on_realistic_data(spark, sample_dir, name):
-    check(spark, name, sample_dir)
+@pytest.mark.parametrize("name", sorted(NEED_REGULAR_TRIPS))
+def test_on_regular_trips(spark, regular_dir, name):
+    check(spark, name, regular_dir)
+
+
+def pytest_generate_tests(metafunc):
+    if "sampled" in metafunc.fixturenames:
+        everything = metafunc.config.getoption("--whole-sample", False)
+        metafunc.parametrize("sampled", sorted(QUERIES if everything else CORE))
+
+
+def test_on_the_sample(spark, sample_dir, sampled):
+    check(spark, sampled, sample_dir)

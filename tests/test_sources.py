@@ -91,7 +91,9 @@ def test_a_batch_is_published_once_and_every_message_has_its_own_position(spark,
 
 
 def test_addresses_choose_the_kind_of_topics(spark):
-    assert open_topics(spark, "kafka://a:1,b:2") == KafkaTopics(spark, "a:1,b:2")
+    assert open_topics(spark, "kafka://a:1,b:2/x,y") == KafkaTopics(spark, "a:1,b:2", ("x", "y"))
+    with pytest.raises(ValueError, match="name the topics"):
+        open_topics(spark, "kafka://a:1").read()
     assert open_topics(spark, "/topics") == FileTopics(spark, "/topics")
 
 

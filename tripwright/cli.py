@@ -61,7 +61,7 @@ _OPTIONS = {
     "route": {"action": "store_true", "help": "publish cars and users to separate topics"},
     "sink": {"help": "where to publish: a folder, or kafka://host:port"},
     "size": {"type": int},
-    "source": {"help": "the input folder; topics may also be at kafka://host:port"},
+    "source": {"help": "the input folder; topics may also be at kafka://host:port/topic,topic"},
     "start_from": {"help": "the documents to merge into, if not those of the table"},
     "topics": {"nargs": "+"},
     "unit": {"choices": list(METRES_PER_UNIT)},

@@ -20,9 +20,10 @@ def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame
     if not columns:
         return df
     computed = df.withColumns(dict(columns))
-    others = [name for name in computed.columns if name not in columns]
-    settled = F.inline(F.array(F.struct(*columns)))
-    return computed.select(*others, settled).select(*computed.columns)
+    names = {name: f"`{name}`" for name in computed.columns}
+    others = (quoted for name, quoted in names.items() if name not in columns)
+    settled = f"inline(array(struct({', '.join(names[name] for name in columns)})))"
+    return computed.selectExpr(*others, settled).selectExpr(*names.values())
 
 
 def broadcast_if_small(df: DataFrame, rows: int) -> DataFrame:

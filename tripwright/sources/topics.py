@@ -83,22 +83,24 @@ class FileTopics:
 class KafkaTopics:
     """Topics on a Kafka cluster; needs Spark's Kafka connector on the class path.
 
-    Kafka publishing is at least once. The ``origin`` header lets readers recognise a repeat.
+    A cluster holds other topics too, so a job that reads all topics gets those in ``topics``.
+    Publishing is at least once. The ``origin`` header lets readers recognise a repeat.
     """
 
     spark: SparkSession
     servers: str
+    topics: Sequence[str] = ()
     options: Mapping[str, str] = field(default_factory=dict)
 
     def _settings(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **self.options}
 
     def read(self, topics: Sequence[str] | None = None, streaming: bool = False) -> DataFrame:
+        names = ",".join(topics or self.topics)
+        if not names:
+            raise ValueError(f"name the topics to read, as in {KAFKA_SCHEME}{self.servers}/a,b")
         reader = self.spark.readStream if streaming else self.spark.read
-        chosen = (
-            {"subscribePattern": "[^_].*"} if topics is None else {"subscribe": ",".join(topics)}
-        )
-        settings = {"startingOffsets": "earliest", **self._settings(), **chosen}
+        settings = {"startingOffsets": "earliest", "subscribe": names, **self._settings()}
         return from_kafka_records(reader.format("kafka").options(**settings).load())
 
     def publish(self, messages: DataFrame, name: str) -> None:
@@ -129,9 +131,10 @@ def to_kafka_records(messages: DataFrame) -> DataFrame:
 
 
 def open_topics(spark: SparkSession, address: str) -> Topics:
-    """Open ``kafka://host:port[,host:port]`` or a folder."""
+    """Open a folder, or ``kafka://host:port[,host:port][/topic,topic]``."""
     if address.startswith(KAFKA_SCHEME):
-        return KafkaTopics(spark, address.removeprefix(KAFKA_SCHEME))
+        servers, _, names = address.removeprefix(KAFKA_SCHEME).partition("/")
+        return KafkaTopics(spark, servers, tuple(filter(None, names.split(","))))
     return FileTopics(spark, address)
 
 

@@ -6,6 +6,8 @@ losing late events. Here both sides are kept in tables, and each batch adds to r
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,7 +17,7 @@ from tripwright.functions import clock, geo
 from tripwright.functions.geo import SERVICE_AREA, Box
 from tripwright.operators.cleaning import PICKUP
 from tripwright.operators.proximity import Neighbours
-from tripwright.operators.tiles import Reach
+from tripwright.operators.tiles import Reach, Tiling
 from tripwright.scratch import materialize, materialize_measured
 from tripwright.sources.topics import Topics
 from tripwright.streaming import runner
@@ -33,6 +35,14 @@ _USER_COLUMNS = f"""
 """
 
 
+def _close_to(stored: DataFrame, batch: DataFrame, reach: Reach) -> DataFrame:
+    """Keep the stored rows in the tiles around a batch's events; a late one touches only a few."""
+    margin = max(reach.before, reach.after)
+    tiling = Tiling(replace(reach, before=margin, after=margin))
+    touched = tiling.with_reached_tiles(batch.select(*_SIGHTING))
+    return tiling.with_home_tile(stored).join(touched, "tile", "semi").drop("tile")
+
+
 def _counting(users: DataFrame, cars: DataFrame, reach: Reach, how: str) -> DataFrame:
     """Add these cars to the users' counts. ``inner`` keeps only the users that changed."""
     found = Neighbours(cars.select(*_SIGHTING), reach).around(users.select(*_SIGHTING), lowest=1)
@@ -57,7 +67,7 @@ def run_cars_near_users(
     """Keep, for every user event, how many car events were near it and how near the closest was.
 
     A batch joins its users with all cars, and its cars with the earlier users, so each pair is
-    counted once whichever comes first. Only the stretch of time around the batch is read back.
+    counted once whichever comes first. Only what lies around the batch is read back.
     """
     users = runner.result_table(source.spark, path, _USER_COLUMNS, _KEY, checkpoint)
     cars = runner.result_table(source.spark, f"{checkpoint}/cars", _CAR_COLUMNS, _KEY, checkpoint)
@@ -83,11 +93,13 @@ def run_cars_near_users(
         new_cars = all_cars = batch.where("is_car").select(*_SIGHTING)
         if not cars.is_blank():
             old_cars = cars.read().where(in_span & (F.col("version") < batch_id))
-            all_cars = materialize(new_cars.unionByName(old_cars.select(*_SIGHTING)))
+            old_cars = _close_to(old_cars.select(*_SIGHTING), new_users, reach)
+            all_cars = materialize(new_cars.unionByName(old_cars))
 
         old_users, replayed = None, False
         if not users.is_blank():
-            old_users, replayed = runner.stored_rows(users.read().where(in_span), batch_id)
+            affected = _close_to(users.read().where(in_span), batch, reach)
+            old_users, replayed = runner.stored_rows(affected, batch_id)
         if not replayed:
             changes = _counting(new_users, all_cars, reach, "left")
             if old_users is not None:

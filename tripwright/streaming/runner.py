@@ -19,7 +19,8 @@ from tripwright.sources.topics import Topics
 BATCH_INTERVAL = "2 seconds"
 
 # A broker cannot deliver a message again once it has dropped it, by default after a week.
-REDELIVERY_HORIZON = "7 days"
+HORIZON_SETTING = "spark.tripwright.redeliveryHorizon"
+DEFAULT_HORIZON = "7 days"
 
 # State lives on disk, and each batch stores only what it changed. A session may choose otherwise.
 _STATE_SETTINGS = {
@@ -92,12 +93,13 @@ def publish_stream(
     return for_each_batch(messages, publish, checkpoint, catch_up)
 
 
-def first_deliveries(messages: DataFrame, horizon: str = REDELIVERY_HORIZON) -> DataFrame:
+def first_deliveries(messages: DataFrame) -> DataFrame:
     """Drop the redeliveries from a stream of messages, and add ``message_id``.
 
-    An id is remembered for ``horizon`` after it was processed. That clock only moves forward, so
-    the state is bounded and still no message is ever dropped for being late.
+    An id is remembered for the session's horizon after it was processed. That clock only moves
+    forward, so the state is bounded and still no message is ever dropped for being late.
     """
+    horizon = messages.sparkSession.conf.get(HORIZON_SETTING, DEFAULT_HORIZON)
     return (
         messages.withColumns({"message_id": message_id(), "processed_at": F.current_timestamp()})
         .withWatermark("processed_at", horizon)
