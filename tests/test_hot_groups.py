@@ -206,7 +206,7 @@ def test_components_of_long_shuffled_chains(spark):
 def test_shortest_paths_prefer_many_cheap_links(spark):
     links = [(n, n + 1, 1.0) for n in range(4)] + [(0, 4, 9.0), (4, 0, 1.0), (7, 0, 1.0)]
     df = small_table(spark, links, "source int, target int, cost double")
-    costs = graphs.shortest_paths(df, small_table(spark, [(0,)], "node int"))
+    costs = graphs.shortest_paths(df, F.lit(0))
     assert_same_rows(costs, [(n, float(n)) for n in range(5)])
 
 

@@ -175,11 +175,10 @@ def travel_time_reach(
     """Return the least minutes from a point's cell to every cell that chained trips lead to."""
     links = _cell_moves(trips, F.avg("time_delta").alias("cost")).where("source != target")
     origin = F.struct(*geo.cell(F.lit(lat), F.lit(lon)))
-    start = trips.sparkSession.range(1, numPartitions=1).select(origin.alias("node"))
     direct = links.where(F.col("source") == origin).select(
         F.col("target").alias("node"), F.col("cost").alias("direct_minutes")
     )
-    best = graphs.shortest_paths(links, start).join(direct, "node", "left")
+    best = graphs.shortest_paths(links, origin).join(direct, "node", "left")
     return best.select("node.*", F.col("cost").alias("best_minutes"), "direct_minutes")
 
 

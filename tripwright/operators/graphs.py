@@ -14,13 +14,17 @@ _MIXED_GUESSES = 6
 _MIXED_PASSES = 40
 
 
-def shortest_paths(links: DataFrame, origins: DataFrame) -> DataFrame:
-    """Return the least ``cost`` of reaching each ``node`` from the nodes in ``origins``.
+def shortest_paths(links: DataFrame, origin: Column) -> DataFrame:
+    """Return the least ``cost`` of reaching each ``node`` from the constant node ``origin``.
 
     ``links`` has ``source``, ``target`` and a positive ``cost``. Only nodes that improved in one
     pass offer their links in the next.
     """
-    best = origins.select("node", F.lit(0.0).alias("cost"), F.lit(True).alias("improved"))
+    start = links.sparkSession.range(1, numPartitions=1).select(
+        origin.alias("node"), F.lit(0.0).alias("cost"), F.lit(False).alias("improved")
+    )
+    direct = links.where(F.col("source") == origin).select("target", "cost", F.lit(True))
+    best = start.union(direct)
     improved = 1
     while improved:
         frontier = best.where("improved").select(

@@ -103,7 +103,7 @@ def first_deliveries(messages: DataFrame) -> DataFrame:
     return (
         messages.withColumns({"message_id": message_id(), "processed_at": F.current_timestamp()})
         .withWatermark("processed_at", horizon)
-        .dropDuplicatesWithinWatermark(["message_id"])
+        .dropDuplicatesWithinWatermark(["topic", "message_id"])
         .drop("processed_at")
     )
 
