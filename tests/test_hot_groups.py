@@ -143,6 +143,17 @@ def test_neighbours_are_counted_and_ranked_exactly(spark, monkeypatch):
     )
 
 
+def test_crowds_of_distinct_points_are_counted_exactly(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "_CROWD_ROWS", 5)
+    reach, queries, targets = Reach.of(30, 10, place=600), scatter(12, 300), scatter(13, 3_000)
+    asking = frame(spark, queries).drop("size")
+    found = materialize(proximity.Neighbours(frame(spark, targets), reach).around(asking, lowest=1))
+    assert found.where("other_id IS NULL AND neighbours > 5").count() > 0
+    totals = found.groupBy("id").agg(F.sum("neighbours"), F.rint(F.min("distance_m") * 1_000))
+    hits = {query[0]: in_reach(query, targets, reach) for query in queries}
+    assert_same_rows(totals, [(n, len(near), near[0][0]) for n, near in hits.items() if near])
+
+
 def test_nearest_among_many_piles(spark, monkeypatch):
     monkeypatch.setattr(proximity, "_RANKED_PER_TILE", 2)
     rng, reach = random.Random(11), Reach.of(30, 0, place=800)
@@ -223,8 +234,9 @@ def test_shares_of_a_walk_with_a_loop_and_a_dead_end(spark, monkeypatch, mixed_p
     assert shares == pytest.approx(dict(enumerate(visits / visits.sum())), rel=0.001)
 
 
-def test_carpooling_in_a_crowd_of_different_routes(spark, tmp_path, awkward_tables):
+def test_carpooling_in_a_crowd_of_different_routes(spark, tmp_path, awkward_tables, monkeypatch):
     """Hundreds of trips leave one stand at one moment, for goals a few metres apart."""
+    monkeypatch.setattr(proximity, "_CROWD_ROWS", 8)
     rng = random.Random(10)
     crowd = [
         {

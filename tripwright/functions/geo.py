@@ -61,6 +61,12 @@ def lat_lon(location: str) -> tuple[Column, Column]:
     return F.col(f"{location}.lat"), F.col(f"{location}.lon")
 
 
+def snapped(location: str, degrees: float) -> Column:
+    """Move a valid point to the nearest corner of a grid with that spacing."""
+    lat, lon = (F.rint(axis / degrees) * degrees for axis in lat_lon(location))
+    return point(F.greatest(F.least(lat, F.lit(90.0)), F.lit(-90.0)), lon)
+
+
 def is_valid(lat: Column | str, lon: Column | str) -> Column:
     """Tell whether a point lies on the globe. The comparisons reach a Parquet scan."""
     return as_column(lat).between(-90.0, 90.0) & as_column(lon).between(-180.0, 180.0)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import clock, geo
@@ -25,7 +25,7 @@ COMPATIBLE = Reach.of(seconds_before=300, seconds_after=300, pickup=300, dropoff
 _ENDS = ("pickup", "dropoff")
 
 # Coordinates that agree to nine decimals are a fraction of a millimetre apart: the same route.
-_ROUTE_STEPS_PER_DEGREE = 1e9
+_ROUTE_DEGREES = 1e-9
 _HAIRS_BREADTH = Reach({"pickup": 0.002, "dropoff": 0.002})
 
 _AREA_DEGREES = 0.02
@@ -52,7 +52,7 @@ def carpool_partners(trips: DataFrame, reach: Reach = COMPATIBLE) -> DataFrame:
     # With gap and id packed into one number, Spark keeps a running best and sorts no pairs.
     lowest, highest = ids["lowest"] or 0, ids["highest"] or 0
     span = highest - lowest + 1
-    wide = "long" if span * (sum(reach.metres.values()) + 1) * 1_000 < 2**62 else "decimal(29, 0)"
+    wide = "long" if span * reach.widest * 1_000 < 2**62 else "decimal(29, 0)"
     rank = geo.millimetres("distance_m").cast(wide) * F.lit(str(span)).cast(wide) + (
         F.col("other_id").cast(wide) - lowest
     )
@@ -92,8 +92,7 @@ def carpool_pairs(
     hour = clock.floor_div("at", clock.HOUR * clock.MICROS_PER_SECOND)
     cells = (geo.cell_index(axis, _AREA_DEGREES) for end in _ENDS for axis in geo.lat_lon(end))
     rest = materialize(without_paired(rides, same_route).withColumn("area", F.hash(hour, *cells)))
-    widest_gap = sum(reach.metres.values()) + 1
-    chosen = same_route.unionByName(pair_closest_first(rest, reach, choose, widest_gap))
+    chosen = same_route.unionByName(pair_closest_first(rest, reach, choose, reach.widest))
 
     partners = rides.select(
         F.col("id").alias("high"), *(F.col(e).alias(f"other_{e}") for e in _ENDS)
@@ -112,14 +111,8 @@ def carpool_pairs(
 
 def _pairs_on_one_route(rides: DataFrame, window: int) -> DataFrame:
     """Choose among the pairs whose gap is zero, as ``low`` and ``high``."""
-
-    def snapped(end: str) -> Column:
-        steps = (F.rint(axis * _ROUTE_STEPS_PER_DEGREE) for axis in geo.lat_lon(end))
-        return geo.point(*(step / _ROUTE_STEPS_PER_DEGREE for step in steps))
-
-    routed = rides.withColumns({end: snapped(end) for end in _ENDS}).withColumn(
-        "slot", clock.floor_div("at", window + 1)
-    )
+    routed = rides.withColumns({end: geo.snapped(end, _ROUTE_DEGREES) for end in _ENDS})
+    routed = routed.withColumn("slot", clock.floor_div("at", window + 1))
     slots, count = materialize_counted(_slots_in_runs(routed, window))
     if not count:
         return rides.select(F.col("id").alias("low"), F.col("id").alias("high")).limit(0)

@@ -17,34 +17,34 @@ from tripwright.operators.ordered import top_per_group
 from tripwright.operators.tiles import Reach
 from tripwright.scratch import materialize, materialize_counted
 
-# More targets than this at one place, within one span of time, are a pile.
-PILE_ROWS = 16
-
 
 @dataclass(frozen=True)
 class Piles:
-    """The piles among some targets: ``heads`` has one row for each, ``members`` all their rows."""
+    """The piles among some targets.
+
+    ``heads`` has one row for each pile. ``members`` has all their rows, with the ``head``'s id.
+    """
 
     reach: Reach
     heads: DataFrame
     members: DataFrame
 
     @classmethod
-    def split(cls, targets: DataFrame, reach: Reach) -> tuple[Piles | None, DataFrame]:
-        """Return the piles, if there are any, and the targets that are in none."""
+    def split(cls, targets: DataFrame, reach: Reach, rows: int) -> tuple[Piles | None, DataFrame]:
+        """Return the piles, if there are any, and the targets that are in none.
+
+        A pile is more than ``rows`` targets at one place, within one span of time.
+        """
         key = [*reach.metres, "since"]
         placed = targets.withColumn("since", F.col("at") - F.pmod("at", F.lit(reach.span)))
-        found, count = materialize_counted(
-            placed.groupBy(*key).count().where(F.col("count") > PILE_ROWS)
-        )
+        large = placed.groupBy(*key).count().where(F.col("count") > rows)
+        found, count = materialize_counted(large.select(*key, F.xxhash64(*key).alias("head")))
         if not count:
             return None, targets
         marked = materialize(placed.join(broadcast_if_small(found, count), key, "left"))
-        heads = found.select(
-            F.xxhash64(*key).alias("id"), F.col("since").alias("at"), *reach.metres
-        )
-        piles = cls(reach, heads, marked.where("count IS NOT NULL"))
-        return piles, marked.where("count IS NULL").select(*targets.columns)
+        heads = found.selectExpr("head AS id", "since AS at", *reach.metres)
+        piles = cls(reach, heads, marked.where("head IS NOT NULL"))
+        return piles, marked.where("head IS NULL").select(*targets.columns)
 
     def reach_to_heads(self, reach: Reach) -> Reach:
         """Lengthen a reach so that it finds the head of every pile that it overlaps."""

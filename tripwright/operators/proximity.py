@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,12 @@ _TARGETS_PER_TILE = 64
 _BLOCK_SIDE = 2_048
 _PAIRS_PER_TASK = 50_000_000
 
+# More targets than this on one exact spot are a pile, and on one small patch a crowd. Below these
+# sizes, testing them one by one is cheaper than looking them up.
+_PILE_ROWS = 16
+_CROWD_ROWS = 512
+_PATCHES_PER_RADIUS = 4
+
 _HIT = ("id", "at", "distance_m", "other_id", "other_at")
 
 # Where candidates have to be ranked, crowded tiles are searched with a smaller radius first.
@@ -60,10 +67,7 @@ def pair_closest_first(
         rows = materialize(without_paired(rows, chosen[0]))
         tiles = fitting_tiles(rows, rows, reach, _SCALES, _TARGETS_PER_TILE, _BLOCK_SIDE)
     once_each = _pairs_in(tiles, reach, F.col("id") < F.col("other_id"))
-    candidates = with_columns_once(once_each, {"distance_m": F.col("distance_m")}).where(
-        geo.millimetres("distance_m") <= round(limit * 1_000)
-    )
-    return reduce(DataFrame.unionByName, chosen, choose(candidates))
+    return reduce(DataFrame.unionByName, chosen, choose(_up_to(once_each, limit)))
 
 
 def without_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -100,21 +104,76 @@ def _pairs_in(tiles: Tiles, reach: Reach, wanted: Column | None = None) -> DataF
     return candidates.where(close).drop("block").withColumn("distance_m", sum(distances.values()))
 
 
+def _up_to(pairs: DataFrame, limit: float) -> DataFrame:
+    measured = with_columns_once(pairs, {"distance_m": F.col("distance_m")})
+    return measured.where(geo.millimetres("distance_m") <= round(limit * 1_000))
+
+
+def _counted(pairs: DataFrame) -> DataFrame:
+    return pairs.select(*_HIT, F.lit(1).alias("neighbours"))
+
+
+def _count_crowds(queries: DataFrame, targets: DataFrame, reach: Reach) -> DataFrame | None:
+    """Count each query's targets if some of them form crowds, or else return nothing.
+
+    A crowd is treated as a pile at the middle of its patch. One that lies wholly within reach is
+    counted without looking at its members, so only the crowds on a query's rim are tested.
+    """
+    patch = {end: metres / _PATCHES_PER_RADIUS for end, metres in reach.metres.items()}
+    moved = targets.withColumns({f"exact_{end}": F.col(end) for end in patch}).withColumns(
+        {end: geo.snapped(end, metres / geo.METRES_PER_DEGREE) for end, metres in patch.items()}
+    )
+    crowds, scattered = Piles.split(moved, reach, _CROWD_ROWS)
+    if not crowds:
+        return None
+
+    # No member is further from its crowd's middle than half the diagonal of a patch.
+    slack = {end: 0.75 * side for end, side in patch.items()}
+    padded = replace(reach, metres={end: reach.metres[end] + slack[end] for end in slack})
+    met = materialize(near_pairs(queries, crowds.heads, crowds.reach_to_heads(padded)))
+    inside = F.lit(True)
+    for end, metres in reach.metres.items():
+        to_middle = geo.distance_m(*geo.lat_lon(end), *geo.lat_lon(f"other_{end}"))
+        inside &= to_middle <= metres - slack[end]
+
+    exact = ["id", "at", *(f"exact_{end} AS {end}" for end in patch)]
+    rim = Tiles.count(
+        met.where(~inside).selectExpr(*queries.columns, "other_id AS tile"),
+        crowds.members.selectExpr(*exact, "head AS tile"),
+        _BLOCK_SIDE,
+    )
+    whole = crowds.open(met.where(inside), lowest=1).select("id", "at", "neighbours")
+    return (
+        _counted(_pairs_in(rim, reach))
+        .unionByName(_counted(near_pairs(queries, scattered.selectExpr(*exact), reach)))
+        .unionByName(whole, allowMissingColumns=True)
+    )
+
+
 class Neighbours:
     """Targets prepared for counting and ranking around queries, with their piles set apart."""
 
     def __init__(self, targets: DataFrame, reach: Reach):
         self._reach = reach
-        self._piles, self._loose = Piles.split(targets, reach)
+        self._piles, self._loose = Piles.split(targets, reach, _PILE_ROWS)
 
     def around(self, queries: DataFrame, lowest: int) -> DataFrame:
         """Return ``id``, ``at``, ``distance_m``, ``other_id``, ``other_at`` and ``neighbours``.
 
-        A query's ``neighbours`` add up to the number of targets within its reach. Of the targets
-        at one exact place, only the ``lowest`` ids are sure to be listed.
+        A query's ``neighbours`` add up to the number of targets within its reach. Only its
+        ``lowest`` nearest targets are sure to be listed; a row that only counts has nulls instead.
         """
-        pairs = near_pairs(queries, self._loose, self._reach)
-        found = pairs.select(*_HIT, F.lit(1).alias("neighbours"))
+        tiles = fitting_tiles(
+            queries, self._loose, self._reach, _SCALES, _TARGETS_PER_TILE, _BLOCK_SIDE
+        )
+        found = None
+        if tiles.crowding > _CROWD_ROWS:
+            found = _count_crowds(queries, self._loose, self._reach)
+        if found is None:
+            found = _counted(_pairs_in(tiles, self._reach))
+        else:
+            nearest = self.nearest(queries, lowest).select(*_HIT, F.lit(0).alias("neighbours"))
+            found = found.unionByName(nearest)
         if not self._piles:
             return found
         heads = near_pairs(queries, self._piles.heads, self._piles.reach_to_heads(self._reach))
@@ -126,8 +185,7 @@ class Neighbours:
         Where targets are dense the search starts with a small radius. It widens only for the
         queries that have not found enough yet.
         """
-        (radius,) = self._reach.metres.values()
-        return self._nearest_within(radius, queries, size, piled=None)
+        return self._nearest_within(self._reach.widest, queries, size, piled=None)
 
     def _nearest_within(
         self, radius: float, queries: DataFrame, size: int, piled: DataFrame | None
@@ -150,15 +208,13 @@ class Neighbours:
                 return answered[0]
             tiles = Tiling(reach).lay(queries, self._loose, _BLOCK_SIDE)
 
-        found, distance = _pairs_in(tiles, reach).select(*_HIT), geo.millimetres("distance_m")
+        found = _pairs_in(tiles, reach).select(*_HIT)
         if piles_crowded:
             piled = self._from_piles(queries, reach, size, crowding=math.inf)
         if piled is not None:
-            in_radius = piled.where(distance <= round(radius * 1_000))
-            found = found.unionByName(
-                in_radius.join(queries, "id", "semi") if answered else in_radius
-            )
-        hits = top_per_group(found, ["id"], [distance, "other_id"], size, "hit_rank")
+            found = found.unionByName(piled.join(queries, "id", "semi") if answered else piled)
+        order = [geo.millimetres("distance_m"), "other_id"]
+        hits = top_per_group(_up_to(found, radius), ["id"], order, size, "hit_rank")
         return reduce(DataFrame.unionByName, answered, hits)
 
     def _from_piles(

@@ -38,6 +38,11 @@ class Reach:
         """Return this reach with no distance above ``limit`` metres."""
         return replace(self, metres={end: min(m, limit) for end, m in self.metres.items()})
 
+    @property
+    def widest(self) -> float:
+        """A limit that no sum of the distances within reach exceeds."""
+        return sum(self.metres.values()) + 1
+
     @property
     def span(self) -> int:
         """The number of instants within reach of one query."""

@@ -38,7 +38,10 @@ class Topics(Protocol):
 
 @dataclass(frozen=True)
 class FileTopics:
-    """Topics in a folder. Each batch appears whole, and once however often it is published."""
+    """Topics in a folder. Each batch appears whole, and once however often it is published.
+
+    Offsets rise from batch to batch, but leave a gap between batches.
+    """
 
     spark: SparkSession
     path: str
