@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,13 +15,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tripwright.session import runs_locally
+from tripwright.session import default_settings, runs_locally
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Small row groups let even a single file be read back by many tasks.
 _ROW_GROUP_BYTES = 4 * 1024 * 1024
 
+# A stored step is never computed again, so its shuffle files need not wait for garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_block: ContextVar[list[str] | None] = ContextVar("made_in_block", default=None)
 
 
@@ -71,11 +75,27 @@ def materialize(df: DataFrame) -> DataFrame:
     This cuts the lineage as ``checkpoint()`` does. It also gives Spark the true size to plan
     joins with, where a checkpoint keeps an estimate that doubles its digits in every self-join.
     """
-    path = scratch_folder(df.sparkSession, "step")
-    df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
+    return _store(df, scratch_folder(df.sparkSession, "step"))
+
+
+def _store(df: DataFrame, path: str) -> DataFrame:
+    with default_settings(df.sparkSession, _FREE_SHUFFLES):
+        df.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def keeps_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate a job on a frame so that its result is stored and its own steps are removed."""
+
+    @functools.wraps(job)
+    def run(df: DataFrame, *args, **kwargs) -> DataFrame:
+        path = scratch_folder(df.sparkSession, "result")
+        with temporary_scratch(df.sparkSession):
+            return _store(job(df, *args, **kwargs), path)
+
+    return run
+
+
 def materialize_measured(
     df: DataFrame, keep: Column | None = None, **aggregates: Column
 ) -> tuple[DataFrame, dict]:
