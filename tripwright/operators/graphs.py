@@ -5,15 +5,16 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.scratch import materialize, materialize_measured
+from tripwright.scratch import keeps_only_result, materialize, materialize_measured
 
 _MIXED_GUESSES = 6
 _MIXED_PASSES = 40
 
 
+@keeps_only_result
 def shortest_paths(links: DataFrame, origin: Column) -> DataFrame:
     """Return the least ``cost`` of reaching each ``node`` from the constant node ``origin``.
 
@@ -47,6 +48,7 @@ def shortest_paths(links: DataFrame, origin: Column) -> DataFrame:
     return best.drop("improved")
 
 
+@keeps_only_result
 def stationary_shares(moves: DataFrame, follow: float, tolerance: float) -> DataFrame:
     """Return each ``node``'s long-run ``share`` of a walk along weighted moves (PageRank).
 
@@ -129,6 +131,7 @@ class _Mixer:
         return [f"1 + {mix} AS visits", *(f"{c}_{k}" for k in steps for c in ("arrivals", "jumps"))]
 
 
+@keeps_only_result
 def follow_to_start(links: DataFrame) -> DataFrame:
     """Return, for each ``node`` of disjoint chains, its chain's ``start`` and the ``steps`` to it.
 
@@ -160,6 +163,7 @@ def follow_to_start(links: DataFrame) -> DataFrame:
     return reached.drop("open")
 
 
+@keeps_only_result
 def connected_components(links: DataFrame) -> DataFrame:
     """Return each linked ``node`` with ``least``, the least node of its component, bar that one.
 
@@ -167,24 +171,23 @@ def connected_components(links: DataFrame) -> DataFrame:
     et al., "Connected Components in MapReduce and Beyond" (2014): links are moved towards ever
     lower nodes until each component is a star. A long chain takes logarithmically many passes.
     """
-    around = Window.partitionBy("a")
     both_ways = F.expr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
     moved_down = F.expr("inline(array(struct(a, least AS b), struct(b AS a, least AS b)))")
-    previous = None
+    links = materialize(links.select("a", "b").where("a != b"))
     while True:
+        # Minima are aggregated and joined back, so the links of a hub never meet in one task.
+        nodes, seen = materialize_measured(
+            links.select(both_ways).groupBy("a").agg(F.expr("min(b) least"), F.expr("max(b) most")),
+            unsettled=F.count_if(F.expr("least < a AND least != most")),
+        )
+        if not seen["unsettled"]:
+            return nodes.where("least < a").selectExpr("a AS node", "least")
         # Every node hands its greater neighbours, and then its lesser ones, to the least it knows.
         large_star = (
-            links.select(both_ways)
-            .withColumn("least", F.least("a", F.min("b").over(around)))
-            .where("b > a")
-            .selectExpr("b AS a", "least AS b")
-        )
-        small_star = large_star.withColumn("least", F.min("b").over(around)).select(moved_down)
-        links, seen = materialize_measured(
-            small_star.where("a != b").distinct(),
-            links=F.count("*"),
-            digest=F.bit_xor(F.xxhash64("a", "b")),
+            links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+            .join(nodes, "a")
+            .selectExpr("b AS a", "least(a, least) AS b")
         )
-        if seen == previous:
-            return links.toDF("node", "least")
-        previous = seen
+        lowest = large_star.groupBy("a").agg(F.min("b").alias("least"))
+        small_star = large_star.join(lowest, "a").select(moved_down)
+        links = materialize(small_star.where("a != b").distinct())
