@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.llm.batches import (
@@ -158,11 +158,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     the model learned no language. Unknown letters give the most common language, and a tie gives
     the first by name.
     """
-    limit = 4 * _SCORE_CELLS // max(len(model.languages), 4)
-    found = text_function(model.identify, "lang_pred string, score double", limit)(text_of("text"))
+    found = language_of(model)
     return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
 
 
+def language_of(model: LanguageModel, column: str = "text") -> Column:
+    """Return the columns of ``identify_languages`` as one struct, for use in a filter."""
+    limit = 4 * _SCORE_CELLS // max(len(model.languages), 4)
+    return text_function(model.identify, "lang_pred string, score double", limit)(text_of(column))
+
+
 def _letter_words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """Return the lower-cased runs of letters in the tokens, and the bounds of each token's runs."""
     # Combining marks belong to a word once a letter has begun it.

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.llm.batches import (
@@ -91,11 +91,16 @@ def score_quality(
     ``attention``, replace any of the same name. Every row stays, and equal texts get equal scores.
     A null or empty text is scored as one passage without words.
     """
-    found = text_function(model.judge, "score double, attention array<float>")(text_of("text"))
+    found = quality_of(model)
     scored = docs.withColumns({"score": found["score"], "attention": found["attention"]})
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def quality_of(model: AttentionModel, column: str = "text") -> Column:
+    """Return ``score`` and ``attention`` as one struct, for use in a filter."""
+    return text_function(model.judge, "score double, attention array<float>")(text_of(column))
+
+
 def encode_passages(texts: pa.Array, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
     """Cut each text into even passages; return their statistics and the bounds of each bag."""
     words = Words(texts)

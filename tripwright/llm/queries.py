@@ -3,9 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tripwright.llm import language, quality_classifier, quality_rules
+from tripwright.llm import (
+    language,
+    near_duplicates,
+    packing,
+    quality_classifier,
+    quality_rules,
+    repeats,
+)
 from tripwright.llm.training import in_fold, labelled_sample
+from tripwright.llm.vocabulary import read_ranks
 from tripwright.sources.dataset import Dataset
 
 # The number of folds, and the one that is held out from learning.
@@ -38,3 +47,27 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = Dataset(spark, data_dir).table("documents"), in_fold(*LANGUAGE_HOLDOUT)
     found = language.identify_languages(docs, language.fit_language_model(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
+    cut = repeats.remove_repeats(Dataset(spark, data_dir).table("documents"))
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cut.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The least id that each document reaches by links of 80% shared five-word shingles."""
+    groups = near_duplicates.near_duplicate_groups(Dataset(spark, data_dir).table("documents"))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents as training sequences of 512, 1,024, 2,048 or 4,096 tokens."""
+    return packing.pack_documents(Dataset(spark, data_dir).table("documents"), read_ranks())
