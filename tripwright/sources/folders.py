@@ -36,6 +36,12 @@ class Folder:
         self._files.mkdirs(self._handle)
         return self
 
+    def rename(self, name: str) -> None:
+        """Give this entry another name in the same folder, which must be free."""
+        target = Folder(self.spark, f"{self.path.rpartition('/')[0]}/{name}")
+        if target.exists() or not self._files.rename(self._handle, target._handle):
+            raise OSError(f"cannot rename {self.path} to {name}")
+
     def names(self, prefix: str) -> list[str]:
         """List, in order, the entries whose names start with ``prefix``."""
         if not self._files.isDirectory(self._handle):
