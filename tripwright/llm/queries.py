@@ -6,15 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.llm import (
+    bpe,
     language,
     near_duplicates,
+    neighbours,
     packing,
     quality_classifier,
     quality_rules,
     repeats,
+    warc,
 )
 from tripwright.llm.training import in_fold, labelled_sample
 from tripwright.llm.vocabulary import read_ranks
+from tripwright.scratch import scratch_folder
 from tripwright.sources.dataset import Dataset
 
 # The number of folds, and the one that is held out from learning.
@@ -71,3 +75,30 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents as training sequences of 512, 1,024, 2,048 or 4,096 tokens."""
     return packing.pack_documents(Dataset(spark, data_dir).table("documents"), read_ranks())
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the pages as WARC archives, and describe each page from what is read back."""
+    folder = scratch_folder(spark, "warc")
+    warc.write_warc(Dataset(spark, data_dir).table("pages"), folder)
+    return warc.describe_pages(warc.read_warc(spark, folder).records)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest other embeddings of each one whose id is divisible by 100."""
+    vectors = Dataset(spark, data_dir).table("embeddings")
+    queries = vectors.where(F.col("vec_id") % 100 == 0)
+    return neighbours.search(neighbours.build_index(vectors), queries)
+
+
+def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of tokens, and digests of its ids and of what they decode to."""
+    tokens, ids = read_ranks(), F.col("token_ids")
+    # The JSON writer prints numbers several times faster than a cast of each to a string.
+    spaced = F.replace(F.btrim(F.to_json(ids), F.lit("[]")), F.lit(","), F.lit(" "))
+    return bpe.encode_documents(Dataset(spark, data_dir).table("documents"), tokens).select(
+        "doc_id",
+        F.size(ids).cast("long").alias("n_tokens"),
+        F.sha2(spaced, 256).alias("ids_sha256"),
+        F.sha2(bpe.decode_ids(ids, tokens), 256).alias("decoded_sha256"),
+    )
