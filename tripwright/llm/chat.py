@@ -117,7 +117,7 @@ def format_reply_trees(
     )
     if branches is not None:
         chosen = chosen.where(F.col("branch_rank") <= branches)
-    turns = steps.join(chosen, ["tree", "leaf"]).join(nodes, ["tree", "node"])
+    turns = steps.join(materialize(chosen), ["tree", "leaf"]).join(nodes, ["tree", "node"])
     return _format(turns, template, loss_role)
 
 

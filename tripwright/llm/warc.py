@@ -18,7 +18,12 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from tripwright.llm.batches import SLICE_BYTES, sliced_batches
 from tripwright.llm.warc_format import Gap, format_record, salvage, sha1_label
 from tripwright.operators.hints import broadcast_if_small
-from tripwright.scratch import materialize_counted, materialize_measured, temporary_scratch
+from tripwright.scratch import (
+    materialize,
+    materialize_counted,
+    materialize_measured,
+    temporary_scratch,
+)
 from tripwright.sources.folders import Folder
 
 MIN_REVISIT_BYTES = 1000
@@ -151,7 +156,7 @@ def describe_pages(records: DataFrame) -> DataFrame:
     revisits = (
         pages.where("record_type = 'revisit'")
         .selectExpr("page_id", "url", "record_type", "refers_to AS original")
-        .join(originals, "original", "left")
+        .join(materialize(originals), "original", "left")
     )
     return responses.unionByName(revisits, allowMissingColumns=True).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url"
