@@ -31,7 +31,8 @@ THRESHOLD = 0.3
 
 _ENCODING, _ATTENTION = 24, 12
 _BAGS_PER_STEP = 128
-_DECAY = 1e-4
+# The attention weights do not decay, which would draw them towards a plain mean.
+_DECAY = {"encode": 1e-4, "output": 1e-4}
 _MOST_DEVIATIONS = 6
 
 
@@ -177,7 +178,7 @@ def _train(model, passages, bounds, labels, steps, random) -> None:
         found = gradients(model.weights, batch, bounds_of(sizes[bags]), labels[bags])
         rate = 0.01 * (1 - step / (steps + 1)) * (1 - 0.999**step) ** 0.5 / (1 - 0.9**step)
         for name, weight in model.weights.items():
-            gradient = found[name] + _DECAY * weight
+            gradient = found[name] + _DECAY.get(name, 0) * weight
             means[name] += 0.1 * (gradient - means[name])
             squares[name] += 0.001 * (gradient**2 - squares[name])
             weight -= rate * means[name] / (np.sqrt(squares[name]) + 1e-8)
