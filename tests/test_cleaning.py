@@ -146,6 +146,13 @@ def test_only_whole_json_objects_are_decoded(spark, rng):
     ] == []
 
 
+def test_a_payload_cannot_close_the_decoder_s_wrapper(spark):
+    # Deliberately broken payloads that begin with a whole object.
+    tails = [',{}],"x":[1', '],"pair":[{"a":"2"}', ",{}]}", "]}", ',{"b":[1']
+    decoded = messages.decode_messages(topic(spark, ['{"a":"1"}' + tail for tail in tails]), ["a"])
+    assert as_rows(decoded.select("malformed", "a")) == [(True, None)] * len(tails)
+
+
 def test_verbatim_fields_keep_the_spelling_of_numbers(spark):
     raw = topic(spark, ['{"a": 1.50, "b": 1.50, "c": "\\"a\\": 2"}', '{"a": 01}'])
     decoded = messages.decode_messages(raw, "abc", verbatim=["a"]).select("malformed", *"abc")
@@ -179,8 +186,9 @@ def test_a_message_name_leads_back_to_its_position(spark):
 
 
 def test_a_line_name_leads_back_to_its_file_and_number(spark):
-    line = small_table(spark, [("12:30.csv:4", 56)], "file_name string, line_no long")
-    assert as_rows(line.select(*lines.line_of(lines.line_name()))) == [("12:30.csv:4", 56)]
+    rows = [(folder, "12:30.csv:4", 56) for folder in ("", "file:/", "hdfs://host:8020/a/b/")]
+    line = small_table(spark, rows, "folder string, file_name string, line_no long")
+    assert as_rows(line.select(*lines.line_of(lines.line_name()))) == [("12:30.csv:4", 56)] * 3
 
 
 def test_messages_keep_their_origin_through_kafka_records(spark):

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import as_rows, assert_same_rows
+from tests.compare import as_rows, assert_same_rows, write_csv_files
 from tripwright.operators import explore
 from tripwright.operators.cleaning import prepare_training_set
 from tripwright.operators.lines import LINE_KEY, line_records
@@ -37,6 +37,13 @@ def test_batch_cleaning_reads_seven_columns_parses_each_once_and_does_not_shuffl
     assert filters and not any("RLIKE" in line for line in filters)
 
 
+def test_cleaning_csv_files_is_one_scan_of_seven_columns(spark, tmp_path, awkward_tables, plan_of):
+    folder = write_csv_files(awkward_tables["trip_lines"], tmp_path / "delivered")
+    plan = plan_of(prepare_training_set(trip_files.read_history(spark, folder)))
+    assert "Exchange" not in plan and "fare_amount" not in plan
+    assert plan.count("FileScan csv") == 1
+
+
 def test_a_loaded_table_serves_as_history_and_is_fenced_in_the_scan(
     spark, awkward_dir, tmp_path, plan_of
 ):

@@ -11,7 +11,8 @@ from tripwright import schemas
 from tripwright.functions import parsing
 from tripwright.operators.hints import with_columns_once
 
-LINE_KEY = ("file_name", "line_no")
+# ``folder`` is the address of a file up to its name, or empty for captured lines.
+LINE_KEY = ("folder", "file_name", "line_no")
 LINE_KINDS = ("header", "empty", "long", "short", "full")
 RECORD_KINDS = ("short", "full")
 
@@ -72,13 +73,13 @@ def event_values(records: DataFrame) -> DataFrame:
 
 
 def line_name() -> Column:
-    """Name a line by its file and number."""
-    return F.concat_ws(":", *LINE_KEY)
+    """Name a line by the full address of its file, and its number."""
+    return F.concat_ws(":", F.concat_ws("", "folder", "file_name"), "line_no")
 
 
 def line_of(name: Column | str) -> list[Column]:
     """Split the name of a line into ``file_name`` and ``line_no`` again."""
     return [
-        F.regexp_replace(name, r":-?\d+\z", "").alias("file_name"),
+        F.regexp_replace(name, r"(?s)^[a-z][a-z\d+.-]*:/(.*/)?|:-?\d+\z", "").alias("file_name"),
         F.substring_index(name, ":", -1).try_cast("long").alias("line_no"),
     ]

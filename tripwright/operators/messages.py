@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,7 @@ POSITION = ("topic", "msg_partition", "msg_offset")
 
 EVENT_ROUTES = {schemas.CARS_TOPIC: schemas.CAR_INDEX, schemas.USERS_TOPIC: schemas.USER_INDEX}
 
+_MARK = f"m{secrets.token_hex(12)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
 _POSITION_TEXT = r"(?s)^(.*?)-(-?\d+)-(-?\d+)\z"
@@ -32,18 +34,19 @@ def decode_messages(
     if verbatim:
         bare_number = rf'("(?:{"|".join(verbatim)})"\s*+:\s*+)({_JSON_NUMBER})'
         payload = F.regexp_replace(payload, bare_number, '$1"$2"')
-    # ``from_json`` ignores whatever follows the first value. As the first of exactly two elements
-    # of an array, the payload has to be well formed to its end.
-    wrapped = F.concat(F.lit('{"pair":['), payload, F.lit(",{}]}"))
-    record = ", ".join(f"`{name}`: string" for name in fields)
-    parsed = F.from_json(wrapped, f"pair array<struct<{record}>>, broken string", _STRICT_JSON)
-    decoded = (
-        "if(_parsed.broken IS NULL AND size(_parsed.pair) = 2, _parsed.pair[0], NULL) AS _record"
-    )
+    # ``from_json`` ignores whatever follows the first value. So the payload is put in an array,
+    # before a marker that it cannot know, and has to be well formed for the marker to be reached.
+    wrapped = F.concat(F.lit(f'{{"{_MARK}":['), payload, F.lit(f',{{"{_MARK}":""}}]}}'))
+    record = ", ".join(f"`{name}`: string" for name in (*fields, _MARK))
+    parsed = F.from_json(wrapped, f"{_MARK} array<struct<{record}>>, broken string", _STRICT_JSON)
+    pair = f"_parsed.{_MARK}"
+    is_whole = f"_parsed.broken IS NULL AND size({pair}) = 2 AND get({pair}, 1).{_MARK} IS NOT NULL"
+    decoded = f"if({is_whole}, {pair}[0], NULL) AS _record"
     return (
         with_columns_once(df, {"_parsed": parsed})
         .selectExpr("*", decoded)
         .selectExpr(*df.columns, "_record IS NULL AS malformed", "_record.*")
+        .drop(_MARK)
     )
 
 

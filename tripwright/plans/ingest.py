@@ -50,7 +50,8 @@ def load_trip_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the delivered files into a typed history table that is split by pickup date."""
     work = scratch_folder(spark, "load")
     source = Dataset(spark, data_dir).trip_lines()
-    return trip_files.load_trip_files(source, f"{work}/history", f"{work}/set_aside")
+    loaded = trip_files.load_trip_files(source, f"{work}/history", f"{work}/set_aside")
+    return loaded.drop("folder", "trip_id")
 
 
 def clean_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:

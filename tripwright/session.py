@@ -11,6 +11,8 @@ from pyspark.sql import SparkSession
 # this, Spark splits a wide stage, such as typing all 18 trip columns, into smaller methods instead.
 COMPILABLE_STAGES = {"spark.sql.codegen.hugeMethodLimit": "8000"}
 
+_LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -28,6 +30,12 @@ def build_session(
     return builder.config(map={**COMPILABLE_STAGES, **(settings or {})}).getOrCreate()
 
 
+def fix_file_splits(spark: SparkSession) -> None:
+    """Make every scan of the same files split them alike, even as executors come and go."""
+    if spark.conf.get(_LEAST_SPLITS, None) is None:
+        spark.conf.set(_LEAST_SPLITS, spark.sparkContext.defaultParallelism)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Tell whether the whole application lives on this machine."""
     return spark.sparkContext.master.startswith("local")

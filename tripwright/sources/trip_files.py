@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tripwright import schemas
 from tripwright.functions import clock
 from tripwright.operators import lines as line_ops
-from tripwright.scratch import materialize
-from tripwright.session import COMPILABLE_STAGES, default_settings
+from tripwright.operators.hints import broadcast_if_small
+from tripwright.scratch import materialize_counted
+from tripwright.session import COMPILABLE_STAGES, default_settings, fix_file_splits
 from tripwright.sources.folders import Folder, file_stream_reader, watched_path
 
 # The dialect of history files: a header, and quotes that are doubled inside quoted fields.
@@ -27,11 +28,12 @@ CSV_OPTIONS = {
 # Spark keeps this folder wherever a stream writes files.
 _STREAM_LOG = "_spark_metadata"
 
-_COPIES_PER_TASK = 1_000_000
+# A loaded trip's id has these many bits for its row in a task, and for its task in a load.
+_ROW_BITS, _TASK_BITS = 26, 20
 
 
 class LineSource(Protocol):
-    """Delivered files, as rows of ``schemas.TRIP_LINE``."""
+    """Delivered files, as rows of ``schemas.TRIP_LINE`` with their ``folder``."""
 
     spark: SparkSession
 
@@ -54,10 +56,9 @@ class CsvFolder:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        # Numbering reads the lines twice. A second scan could be split differently if executors
-        # came or went in between, so the first is kept. A micro-batch's splits are fixed anyway.
-        text = self._with_place(self.spark.read.text(self.path, lineSep="\n"))
-        return self._numbered(materialize(text.withColumn("row", F.monotonically_increasing_id())))
+        # Numbering counts the lines of each split first, so both scans must have the same splits.
+        fix_file_splits(self.spark)
+        return self.lines(self._with_place(self.spark.read.text(self.path, lineSep="\n")))
 
     def stream(self) -> DataFrame:
         reader = file_stream_reader(self.spark, self.files_per_batch)
@@ -70,6 +71,7 @@ class CsvFolder:
     def _with_place(text: DataFrame) -> DataFrame:
         escaped_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
         return text.select(
+            F.regexp_replace("_metadata.file_path", r"[^/]*\z", "").alias("folder"),
             F.url_decode(escaped_name).alias("file_name"),
             F.col("_metadata.file_block_start").alias("split"),
             clock.utc_wall_clock(F.current_timestamp()).alias("read_at"),
@@ -79,19 +81,16 @@ class CsvFolder:
     @staticmethod
     def _numbered(rows: DataFrame) -> DataFrame:
         """Number the lines: each split counts its own, after those of the splits before it."""
-        in_file = Window.partitionBy("file_name").orderBy("split")
+        place = ["folder", "file_name", "split"]
+        in_file = Window.partitionBy(*place[:-1]).orderBy("split")
         shifts = (
-            rows.groupBy("file_name", "split")
+            rows.groupBy(*place)
             .agg(F.count("*").alias("rows"), F.max("row").alias("last_row"))
-            .select(
-                "file_name",
-                "split",
-                (F.sum("rows").over(in_file) - F.col("last_row")).alias("shift"),
-            )
+            .select(*place, (F.sum("rows").over(in_file) - F.col("last_row")).alias("shift"))
         )
-        numbered = rows.join(materialize(shifts), ["file_name", "split"])
+        numbered = rows.join(broadcast_if_small(*materialize_counted(shifts)), place)
         line_no = (F.col("row") + F.col("shift")).alias("line_no")
-        return numbered.select("file_name", line_no, "read_at", "line_text")
+        return numbered.select("folder", "file_name", line_no, "read_at", "line_text")
 
 
 @dataclass(frozen=True)
@@ -103,14 +102,14 @@ class LineTable:
     files_per_batch: int | None = None
 
     def read(self) -> DataFrame:
-        return self.spark.read.schema(schemas.TRIP_LINE).parquet(self.path)
+        return self.lines(self.spark.read.schema(schemas.TRIP_LINE).parquet(self.path))
 
     def stream(self) -> DataFrame:
         reader = file_stream_reader(self.spark, self.files_per_batch).schema(schemas.TRIP_LINE)
         return reader.parquet(watched_path(self.spark, self.path))
 
     def lines(self, batch: DataFrame) -> DataFrame:
-        return batch
+        return batch.select(F.lit("").alias("folder"), "*")
 
 
 def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -132,44 +131,41 @@ def read_csv_tolerant(
     return line_ops.line_records(CsvFolder(spark, path).read(), columns)
 
 
-def with_trip_ids(records: DataFrame) -> DataFrame:
-    """Give records without a key a ``trip_id`` that does not depend on the files they came in.
-
-    The id is a hash of the record and of its number among its exact copies.
-    """
-    last_copy = F.col("copies") - 1
-    counted = records.groupBy(*records.columns).agg(F.count("*").alias("copies"))
-    starts = F.sequence(F.lit(0), last_copy, F.lit(_COPIES_PER_TASK))
-    shares = counted.withColumn("start", F.explode(starts))
-    crowded = F.col("copies") > _COPIES_PER_TASK
-    shares = shares.where(~crowded).unionByName(shares.where(crowded).repartition("start"))
-    numbers = F.sequence("start", F.least(F.col("start") + _COPIES_PER_TASK - 1, last_copy))
-    copies = shares.withColumn("copy", F.explode(numbers))
-    trip_id = F.xxhash64(F.to_json(F.struct(*records.columns)), "copy")
-    return copies.select(trip_id.alias("trip_id"), *records.columns)
-
-
 def read_history(spark: SparkSession, path: str, file_format: str = "csv") -> DataFrame:
     """Read history as ``trip_id`` and the 18 trip columns, from ``csv`` or ``parquet`` files.
 
     Parquet may hold the columns as text, or be a table from :func:`load_trip_files`. That one is
     the cheapest to use: nothing is parsed again, and the fence is tested in the scan.
+
+    The id of a CSV record is its place in the scan: the number of its split, then its row. It is
+    unique, needs no shuffle and holds throughout a session. Load the files for ids that last.
     """
     if file_format == "csv":
-        return with_trip_ids(read_trips_csv(spark, path))
+        fix_file_splits(spark)
+        trip_id = F.monotonically_increasing_id().alias("trip_id")
+        return read_trips_csv(spark, path).select(trip_id, "*")
     if file_format != "parquet":
         raise ValueError(f"history is read from csv or parquet, not {file_format!r}")
-    table = spark.read.parquet(path)
-    if "trip_id" in table.columns:
-        return table
-    return table.select(F.xxhash64(*line_ops.LINE_KEY).alias("trip_id"), *schemas.TRIP_COLUMNS)
+    return spark.read.parquet(path).select("trip_id", *schemas.TRIP_COLUMNS)
+
+
+def _with_trip_ids(trips: DataFrame, table: Folder) -> DataFrame:
+    """Number trips by load, task and row, so that no two in a table ever share an id."""
+    load = (table / "_loads").claim_number()
+    task = F.spark_partition_id().cast("long")
+    row = F.col("trip_id").bitwiseAND(2**33 - 1)
+    trip_id = F.shiftleft(task + (load << _TASK_BITS), _ROW_BITS) + row
+    fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
+    too_large = F.raise_error("too many splits, or rows in one; load fewer files at a time")
+    numbered = trips.withColumn("trip_id", F.monotonically_increasing_id())
+    return numbered.withColumn("trip_id", F.when(fits, trip_id).otherwise(too_large))
 
 
 def _append_new_lines(rows: DataFrame, table: Folder, partitions: Sequence[str] = ()) -> DataFrame:
     reader = table.spark.read.schema(rows.schema)
     fresh = rows
-    if table.exists():
-        arriving = rows.select("file_name", *partitions).distinct().alias("arriving")
+    if table.names("[!_.]"):
+        arriving = rows.select("folder", "file_name", *partitions).distinct().alias("arriving")
         same_place = [
             F.col(f"stored.{name}").eqNullSafe(F.col(f"arriving.{name}"))
             for name in arriving.columns
@@ -185,11 +181,13 @@ def _append_new_lines(rows: DataFrame, table: Folder, partitions: Sequence[str]
 def load_trip_files(source: LineSource, table: str, set_aside: str) -> DataFrame:
     """Load delivered files into a typed table split by ``pickup_date``, and return that table.
 
-    Over-long lines go to the table ``set_aside``. Lines that a table already holds are skipped,
-    so loading a file again adds nothing and completes a load that failed halfway.
+    Over-long lines go to the table ``set_aside``. A line is its file's full address and its number.
+    Lines that a table already holds are skipped, so loading a file again adds nothing and completes
+    a load that failed halfway, while a file of the same name in another folder is new.
     """
     lines = source.read()
     trips = line_ops.typed_records(line_ops.line_records(lines)).drop("read_at")
+    trips = _with_trip_ids(trips, Folder(source.spark, table))
     dated = trips.withColumn("pickup_date", F.col("pickup_datetime").cast("date"))
     _append_new_lines(line_ops.over_long_lines(lines), Folder(source.spark, set_aside))
     with default_settings(source.spark, COMPILABLE_STAGES):

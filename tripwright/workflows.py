@@ -37,11 +37,13 @@ def run_batch_job(
     box: Box = SERVICE_AREA,
     key: Sequence[str] = ("trip_id",),
     model_path: str | None = None,
+    origin: Column | None = None,
 ) -> DataFrame:
     """Clean raw history, train the trip-time tree, and return a prediction for every clean trip.
 
     By default the tree learns from all trips and its predictions are published to ``sink``. With
     ``validate`` it learns from 60%, R-squared is reported for both sides and nothing is published.
+    A message is named by ``origin``, an expression on the ``key`` columns, or else by those joined.
     """
     if validate:
         scored, r2_test, r2_train = trip_time.validate_model(raw, box, key)
@@ -57,7 +59,7 @@ def run_batch_job(
     predictions, model = trip_time.predict_history(raw, box, key)
     if model_path:
         model.write().save(model_path)
-    origin = F.concat_ws(":", *key)
+    origin = F.concat_ws(":", *key) if origin is None else origin
     publish_batch(predictions, sink, schemas.PREDICTION_INDEX, schemas.PREDICTION_FIELDS, origin)
     return predictions.select(*key, *trip_time.FEATURES, trip_time.MINUTES, "prediction_mins")
 
@@ -72,7 +74,7 @@ def run_history_path(
     """
     topics = topics or FileTopics(source.spark, f"{work}/topics")
     records = lines.line_records(source.read()).drop("read_at")
-    run_batch_job(records, topics, box=box, key=lines.LINE_KEY)
+    run_batch_job(records, topics, box=box, key=lines.LINE_KEY, origin=lines.line_name())
     run_prediction_indexing(topics, root, f"{work}/indexing", catch_up=True).awaitTermination()
 
 
