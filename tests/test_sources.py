@@ -35,7 +35,8 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, delivered, awkwar
     with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         assert spark.read.text(delivered).rdd.getNumPartitions() > 10
         lines = trip_files.CsvFolder(spark, delivered).read()
-        assert_same_rows(lines.drop("read_at"), expected)
+        assert_same_rows(lines.drop("folder", "read_at"), expected)
+        assert any(name.endswith(".csv") for name in lines.inputFiles())
 
 
 def test_tolerant_reading_pads_short_lines_and_skips_long_ones(spark, tmp_path):
@@ -56,21 +57,61 @@ def test_loading_again_adds_nothing_and_completes_a_partial_load(
         loaded = trip_files.load_trip_files(
             trip_files.CsvFolder(spark, delivered), table, set_aside
         )
-    assert_matches_sql(loaded, ingest_sql.LOAD_TRIP_FILES, awkward_dir)
+    assert loaded.select("trip_id").distinct().count() == loaded.count()
+    assert_matches_sql(loaded.drop("folder", "trip_id"), ingest_sql.LOAD_TRIP_FILES, awkward_dir)
     long_lines = spark.read.parquet(set_aside)
     assert long_lines.count() == long_lines.select("file_name", "line_no").distinct().count() == 3
 
 
-def test_trip_ids_do_not_depend_on_the_layout(spark, monkeypatch):
-    monkeypatch.setattr(trip_files, "_COPIES_PER_TASK", 7)
-    records = small_table(
-        spark, [("a", None)] * 30 + [(None, "a"), ("b", "c")], "x string, y string"
-    )
-    first, second = (
-        as_rows(trip_files.with_trip_ids(df)) for df in (records, records.repartition(5))
+def test_files_of_one_name_in_two_folders_both_load_once(spark, tmp_path):
+    for month in ("01", "02"):
+        (tmp_path / month).mkdir()
+        (tmp_path / month / "trips.csv").write_text(f"vendor_id,\nfleet-{month}\n")
+    for month in ("01", "02", "01", "02"):
+        source = trip_files.CsvFolder(spark, str(tmp_path / month))
+        loaded = trip_files.load_trip_files(source, f"{tmp_path}/history", f"{tmp_path}/set_aside")
+    assert_same_rows(
+        loaded.select("file_name", "line_no", "vendor_id"),
+        [("trips.csv", 2, "fleet-01"), ("trips.csv", 2, "fleet-02")],
     )
+    assert loaded.select("trip_id").distinct().count() == 2
+
+
+def test_copies_in_csv_files_get_ids_of_their_own_in_every_scan(spark, tmp_path):
+    for name in "ab":
+        (tmp_path / f"{name}.csv").write_text("vendor_id\n" + "same\n" * 3_000 + f"{name}\n")
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        history = trip_files.read_history(spark, str(tmp_path)).select("trip_id", "vendor_id")
+        first, second = as_rows(history), as_rows(history)
     assert_same_rows(first, second)
-    assert len({trip_id for trip_id, *_ in first}) == 32
+    assert len({trip_id for trip_id, _ in first}) == 6_002
+
+
+def test_published_offsets_have_no_holes(spark, tmp_path):
+    batch = spark.range(50, numPartitions=3).selectExpr(
+        "if(id % 4 = 0, 'users', 'cars') AS topic", "'x' AS payload", "string(id) AS origin"
+    )
+    first, second = (FileTopics(spark, str(tmp_path)) for _ in range(2))
+    for number, topics in enumerate((first, first, second, first, first)):
+        topics.publish(batch.where(f"{number} != 3"), f"batch-{number}")
+    partitions = first.read().groupBy("topic", "msg_partition").agg(F.collect_list("msg_offset"))
+    offsets = [sorted(row[2]) for row in partitions.collect()]
+    assert offsets == [list(range(len(own))) for own in offsets] and sum(map(len, offsets)) == 200
+
+
+def test_a_kafka_stream_starts_at_the_beginning_in_bounded_batches(spark):
+    topics = KafkaTopics(spark, "a:1", ("x", "y"))
+    shared = {
+        "kafka.bootstrap.servers": "a:1",
+        "includeHeaders": "true",
+        "startingOffsets": "earliest",
+    }
+    assert topics.read_settings(["z"], streaming=False) == {**shared, "subscribe": "z"}
+    streamed = topics.read_settings(None, streaming=True)
+    assert int(streamed.pop("maxOffsetsPerTrigger")) > 0
+    assert streamed == {**shared, "subscribe": "x,y"}
+    own = KafkaTopics(spark, "a:1", ("x",), {"maxOffsetsPerTrigger": "5"})
+    assert own.read_settings(None, streaming=True)["maxOffsetsPerTrigger"] == "5"
 
 
 def test_a_batch_is_published_once_and_every_message_has_its_own_position(spark, tmp_path):
@@ -125,13 +166,30 @@ def test_the_greatest_version_wins_before_and_after_compaction(spark, tmp_path):
     assert_same_rows(table.read(), expected)
 
 
-def test_changes_are_compacted_once_they_pile_up(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_SPARE_FILES", 2)
+def test_small_changes_are_merged_without_rewriting_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_GROUP_SIZE", 3)
+    table = KeyedTable(spark, str(tmp_path), Layout(["id"]))
+    table.replace(small_table(spark, [(n, 0, "stored") for n in range(100)], ROWS))
+    for version in range(1, 32):
+        table.upsert(small_table(spark, [(version % 7, version, "new")], ROWS), unique=True)
+    expected = [(version % 7, version, "new") for version in range(25, 32)]
+    expected += [(n, 0, "stored") for n in range(7, 100)]
+    assert len(list(tmp_path.glob("generation-*"))) == 1
+    table.remove_superseded()
+    # Three merges of nine changes, one of three, and the last change.
+    assert len(list(tmp_path.glob("*/*/*/change-*"))) == 5
+    assert_same_rows(KeyedTable(spark, str(tmp_path)).read(), expected)
+
+
+def test_changes_are_compacted_once_they_outgrow_the_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "_SPARE_BYTES", 0)
     rows = [small_table(spark, [(n % 2, n, "x")], ROWS) for n in range(5)]
     table = KeyedTable(spark, str(tmp_path), Layout(["id"])).ensure(rows[0].schema)
     for row in rows:
         table.upsert(row)
     assert len(list(tmp_path.glob("generation-*"))) > 1
+    table.remove_superseded()
+    assert len(list(tmp_path.glob("generation-*"))) == 1
     assert_same_rows(table.read(), [(0, 4, "x"), (1, 3, "x")])
 
 

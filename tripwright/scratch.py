@@ -65,8 +65,13 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
     finally:
         _made_in_block.reset(token)
         for folder in made:
-            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
-            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+            remove_own(spark, folder)
+
+
+def remove_own(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller has itself named and written in this run."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def materialize(df: DataFrame) -> DataFrame:

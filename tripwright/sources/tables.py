@@ -2,14 +2,14 @@
 
 A table is a base with one row per key, plus the batches of changes written since. Readers keep
 the greatest version of each key, so an upsert costs only its own rows and a replay is harmless.
-Emptying or compacting a table starts a new generation; earlier ones are left for the storage's
-retention rules to remove. One job writes to a table at a time.
+Every sixteen batches are merged into one, and so on upwards, which keeps the files few without
+touching the base. Emptying or compacting a table starts a new generation. One job writes to a table
+at a time.
 """
 
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -18,15 +18,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tripwright.operators.documents import apply_changes, latest_versions
+from tripwright.scratch import remove_own
 from tripwright.sources.folders import Folder
 
 _GENERATION = "generation-"
 
 # Changes are folded into the base once they outgrow it by this much, so the cost of compacting
 # stays in proportion to what was written.
-_SPARE_FILES = 200
 _SPARE_BYTES = 256 * 1024 * 1024
 
+_LEVEL = "changes-"
+_GROUP_SIZE = 16
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -53,7 +56,8 @@ class KeyedTable:
         self._folder = Folder(spark, path)
         self._layout = layout
         self._schema: StructType | None = None
-        self._base_sizes: dict[str, tuple[int, int]] = {}
+        self._base_bytes: dict[str, int] = {}
+        self._written: list[str] = []
 
     @property
     def schema(self) -> StructType:
@@ -97,28 +101,67 @@ class KeyedTable:
             rows = latest_versions(rows, self.layout.key, self.layout.version)
         if self.is_blank():
             # The first batch is often a backlog. As the base, it costs readers no shuffle.
-            self.replace(rows)
+            self.replace(self._in_order(rows))
             return
         if self._needs_compaction():
             self.compact()
-        (self._current() / "changes").add_once(uuid.uuid4().hex, rows.write.parquet)
+        self._add_change(rows, level=0)
 
     def read(self) -> DataFrame:
         """Return the current rows, including everything written before this call."""
-        generation = self._current()
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        base, changes = reader.parquet((generation / "base").path), generation / "changes"
-        if not changes.exists():
+        generation, layout = self._current(), self.layout
+        base = self._read(generation / "base")
+        if not (groups := [group for group, size in self._open_groups(generation) if size]):
             return base
-        layout = self.layout
-        return apply_changes(
-            base, reader.parquet(changes.path), layout.key, layout.version, layout.in_order
-        )
+        return apply_changes(base, self._read(*groups), layout.key, layout.version, layout.in_order)
+
+    def remove_superseded(self) -> None:
+        """Remove the generations and changes that this object wrote and has since replaced.
+
+        Call it when no reader can still be at work on an earlier state. What other runs wrote is
+        left to the storage's retention rules.
+        """
+        generation = self._current()
+        groups = {group.path for group, _ in self._open_groups(generation)}
+        for path in list(self._written):
+            if path != generation.path and path.rpartition("/")[0] not in groups:
+                remove_own(self.spark, path)
+                self._written.remove(path)
 
     def compact(self) -> None:
         """Fold the changes into the base, sorted so that range filters can skip most of it."""
-        order = list(dict.fromkeys([*self.layout.order, *self.layout.key]))
-        self.replace(self.read().repartitionByRange(*order).sortWithinPartitions(*order))
+        self.replace(self._in_order(self.read().repartitionByRange(*self._order())))
+
+    def _order(self) -> list[str]:
+        return list(dict.fromkeys([*self.layout.order, *self.layout.key]))
+
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self._order()[0])
+
+    def _read(self, *folders: Folder) -> DataFrame:
+        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
+        return reader.parquet(*(folder.path for folder in folders))
+
+    def _open_groups(self, generation: Folder) -> list[tuple[Folder, int]]:
+        """Return, from level 0 up, the group of changes that is not merged yet, and its size.
+
+        The n-th change of a level is the n-th group of the level below, merged.
+        """
+        groups, number = [], 0
+        for level in reversed(range(len(generation.names(_LEVEL)) + 1)):
+            group = generation / f"{_LEVEL}{level}/group-{number:08d}"
+            groups.append((group, len(group.names("change-"))))
+            number = number * _GROUP_SIZE + groups[-1][1]
+        return groups[::-1]
+
+    def _add_change(self, rows: DataFrame, level: int) -> None:
+        group, size = self._open_groups(self._current())[level]
+        if size == _GROUP_SIZE:
+            merged = latest_versions(self._read(group), self.layout.key, self.layout.version)
+            self._add_change(merged, level + 1)
+            group, size = self._open_groups(self._current())[level]
+        group.add_once(f"change-{size:02d}", self._in_order(rows).write.parquet)
+        self._written.append(f"{group.path}/change-{size:02d}")
 
     def _current(self) -> Folder:
         generations = self._folder.names(_GENERATION)
@@ -132,11 +175,11 @@ class KeyedTable:
         name = f"{_GENERATION}{max(numbers, default=0) + 1:08d}-{start}"
         self._folder.add_once(name, lambda path: rows.write.parquet(f"{path}/base"))
         self._schema = rows.schema.toNullable()
+        self._written.append(f"{self._folder.path}/{name}")
 
     def _needs_compaction(self) -> bool:
         generation = self._current()
-        if generation.path not in self._base_sizes:
-            self._base_sizes = {generation.path: (generation / "base").size()}
-        base_files, base_bytes = self._base_sizes[generation.path]
-        files, size = (generation / "changes").size()
-        return files > base_files + _SPARE_FILES or size > base_bytes + _SPARE_BYTES
+        if generation.path not in self._base_bytes:
+            self._base_bytes = {generation.path: (generation / "base").size()[1]}
+        changes = sum(group.size()[1] for group, size in self._open_groups(generation) if size)
+        return changes > self._base_bytes[generation.path] + _SPARE_BYTES

@@ -10,18 +10,19 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tripwright import schemas
 from tripwright.functions import clock
+from tripwright.scratch import small_table
 from tripwright.sources.folders import Folder, file_stream_reader, watched_path
 
 KAFKA_SCHEME = "kafka://"
 ORIGIN_HEADER = "origin"
 
-# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
-_ROW_BITS = 33
+# Without a bound, the first micro-batch would be the whole log.
+_MESSAGES_PER_CORE_AND_BATCH = 1_000_000
 
 
 class Topics(Protocol):
@@ -36,16 +37,27 @@ class Topics(Protocol):
         """Publish a batch. ``name`` is the same whenever the same batch is published again."""
 
 
+@dataclass
+class _Ends:
+    """The next offset of each topic and partition, as known after the batch ``number``."""
+
+    number: int = -1
+    offsets: dict[tuple[str, int], int] = field(default_factory=dict)
+    uncounted: str | None = None
+
+
 @dataclass(frozen=True)
 class FileTopics:
     """Topics in a folder. Each batch appears whole, and once however often it is published.
 
-    Offsets rise from batch to batch, but leave a gap between batches.
+    The offsets of each topic and partition count up from 0 without holes. For that, only one job
+    at a time may publish to a topic.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
+    _ends: _Ends = field(default_factory=_Ends, init=False, repr=False, compare=False)
 
     def create(self) -> FileTopics:
         """Make the folder, so that a reader can start before the first publisher."""
@@ -65,13 +77,20 @@ class FileTopics:
         folder = Folder(self.spark, self.path)
 
         def write(path: str) -> None:
-            # Each task fills one partition, and each batch has its own range of offsets.
-            first_offset = (folder / "_batches").claim_number() << _ROW_BITS
-            row = F.monotonically_increasing_id().bitwiseAND((1 << _ROW_BITS) - 1)
-            positioned = messages.select(
+            ends = self._next_offsets(folder, name)
+            placed = messages.withColumns(
+                {"msg_partition": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+            )
+            in_order = Window.partitionBy("topic", "msg_partition").orderBy("row")
+            offset = F.row_number().over(in_order).cast("long") - 1
+            if ends:
+                known = small_table(self.spark, ends, "topic string, msg_partition int, next long")
+                placed = placed.join(F.broadcast(known), ["topic", "msg_partition"], "left")
+                offset += F.coalesce("next", F.lit(0))
+            positioned = placed.select(
                 "topic",
-                F.spark_partition_id().alias("msg_partition"),
-                (row + first_offset).alias("msg_offset"),
+                "msg_partition",
+                offset.alias("msg_offset"),
                 clock.utc_wall_clock(F.current_timestamp()).alias("message_ts"),
                 "payload",
                 "origin",
@@ -81,6 +100,20 @@ class FileTopics:
 
         folder.add_once(name, write)
 
+    def _next_offsets(self, folder: Folder, name: str) -> list[tuple[str, int, int]]:
+        """Return where each partition goes on, before the batch ``name`` is written.
+
+        Only the last batch is counted, unless somebody else has published since.
+        """
+        ends, number = self._ends, (folder / "_batches").claim_number()
+        uncounted = ends.uncounted if ends.uncounted and number == ends.number + 1 else self.path
+        if Folder(self.spark, uncounted).names("[!_.]"):
+            partitions = FileTopics(self.spark, uncounted).read().groupBy("topic", "msg_partition")
+            for topic, partition, last in partitions.max("msg_offset").dropna().collect():
+                ends.offsets[topic, partition] = last + 1
+        ends.number, ends.uncounted = number, (folder / name).path
+        return [(*partition, offset) for partition, offset in ends.offsets.items()]
+
 
 @dataclass(frozen=True)
 class KafkaTopics:
@@ -98,13 +131,21 @@ class KafkaTopics:
     def _settings(self) -> dict[str, str]:
         return {"kafka.bootstrap.servers": self.servers, "includeHeaders": "true", **self.options}
 
-    def read(self, topics: Sequence[str] | None = None, streaming: bool = False) -> DataFrame:
+    def read_settings(self, topics: Sequence[str] | None, streaming: bool) -> dict[str, str]:
+        """Return the connector's options for reading. ``options`` override the defaults."""
         names = ",".join(topics or self.topics)
         if not names:
             raise ValueError(f"name the topics to read, as in {KAFKA_SCHEME}{self.servers}/a,b")
+        defaults = {"startingOffsets": "earliest", "subscribe": names}
+        if streaming:
+            cores = self.spark.sparkContext.defaultParallelism
+            defaults["maxOffsetsPerTrigger"] = str(_MESSAGES_PER_CORE_AND_BATCH * cores)
+        return defaults | self._settings()
+
+    def read(self, topics: Sequence[str] | None = None, streaming: bool = False) -> DataFrame:
         reader = self.spark.readStream if streaming else self.spark.read
-        settings = {"startingOffsets": "earliest", "subscribe": names, **self._settings()}
-        return from_kafka_records(reader.format("kafka").options(**settings).load())
+        records = reader.format("kafka").options(**self.read_settings(topics, streaming)).load()
+        return from_kafka_records(records)
 
     def publish(self, messages: DataFrame, name: str) -> None:
         to_kafka_records(messages).write.format("kafka").options(**self._settings()).save()
