@@ -6,25 +6,32 @@ import json
 import time
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests import laws
 from tests.compare import as_rows, assert_matches_sql, assert_same_rows, connect, write_csv_files
 from tripwright import schemas, workflows
 from tripwright.models.registry import ModelRegistry
+from tripwright.models.trip_time import fit_trip_time
 from tripwright.operators import cleaning as rules
 from tripwright.operators import documents, lines, messages
 from tripwright.plans import indexing_sql, ingest_sql, live_sql
 from tripwright.plans import sql_fragments as sql
+from tripwright.scratch import materialize
 from tripwright.sources import indexes, trip_files
 from tripwright.sources.dataset import Dataset, read_table_stream
 from tripwright.sources.topics import FileTopics
 from tripwright.streaming import (
     cleaning,
     dashboards,
+    deliveries,
     indexing,
     ingest,
     nearby,
@@ -116,6 +123,61 @@ def test_tables_of_riders(spark, feed, awkward_dir, job, statement):
     assert_holds(feed.result(), statement, awkward_dir)
 
 
+@given(st.lists(st.lists(st.integers(-1, 30))))
+def test_ranges_remember_exactly_the_numbers_seen(batches):
+    starts = stops = np.zeros(0, int)
+    seen = set()
+    for numbers in batches:
+        starts, stops, firsts = deliveries.add_to_ranges(starts, stops, np.array(numbers, int))
+        assert firsts.tolist() == sorted(numbers.index(number) for number in set(numbers) - seen)
+        seen.update(numbers)
+        assert starts.tolist() == sorted(number for number in seen if number - 1 not in seen)
+        assert stops.tolist() == sorted(number + 1 for number in seen if number + 1 not in seen)
+
+
+def test_redeliveries_count_once_after_restarts_from_a_few_ranges(spark, feed):
+    def deliver(part: int, offsets: list[int], origins: list[str]) -> None:
+        rows = [{"topic": "cars", "msg_offset": offset} for offset in offsets]
+        rows += [{"topic": "cars", "msg_offset": -1, "origin": origin} for origin in origins]
+        columns = pa.schema({"topic": pa.string(), "msg_offset": pa.int64(), "origin": pa.string()})
+        pq.write_table(pa.Table.from_pylist(rows, columns), f"{feed.input}/part-{part}.parquet")
+        firsts = deliveries.first_deliveries(feed.topics.read(streaming=True))
+        writer = firsts.writeStream.format("parquet").option("path", feed.output)
+        runner.start(spark, writer, feed.checkpoint, catch_up=True).awaitTermination()
+
+    names = ["a.csv:7", "a.csv:07", "b.csv:7", "no number", "9" * 30]
+    deliver(0, [*range(0, 20_000, 2), 2**62 + 1], names)
+    deliver(1, [*range(20_000), *range(10), 2**62 + 1, 2**62], names)
+    found = spark.read.parquet(feed.output).selectExpr("coalesce(origin, string(msg_offset))")
+    assert_same_rows(found, [(str(name),) for name in (*range(20_000), 2**62, 2**62 + 1, *names)])
+    state = spark.read.format("statestore").load(feed.checkpoint)
+    ranges = state.select("value.groupState.starts")
+    assert sum(len(row.starts) for row in ranges.collect()) == 2 + len(names)
+
+
+def test_a_late_event_adds_only_its_own_hours_to_a_scan(spark):
+    hours = spark.range(-50, 5_000)
+    touched = runner.around([4_000, 3, 4_001, 4_004], 1, F.col("id").between)
+    assert [row.id for row in hours.where(touched).collect()] == [2, 3, 4, *range(3_999, 4_006)]
+    scattered = runner.around(range(0, 5_000, 10), 0, F.col("id").between)
+    assert hours.where(scattered & (F.col("id") % 10 == 0)).count() == 500
+    assert hours.where(runner.around([], 1, F.col("id").between)).count() == 0
+
+
+def test_files_of_one_name_in_two_folders_are_both_indexed(spark, tmp_path, awkward_tables):
+    topics, root = FileTopics(spark, str(tmp_path / "topics")), str(tmp_path / "indexes")
+    counts = []
+    for run, month in enumerate(("01", "02", "01")):
+        if not (tmp_path / month).exists():
+            write_csv_files(awkward_tables["trip_lines"], tmp_path / month)
+        source = trip_files.CsvFolder(spark, str(tmp_path / month))
+        ingesting = ingest.ingest_trip_files(source, topics, f"{tmp_path}/{run}", catch_up=True)
+        ingesting.awaitTermination()
+        workflows.run_live_path(topics, root, str(tmp_path / "work"), catch_up=True)
+        counts.append(indexes.scan_documents(spark, root, [schemas.CAR_INDEX]).count())
+    assert counts[0] > 0 and counts == [counts[0], 2 * counts[0], 2 * counts[0]]
+
+
 def test_a_result_table_refuses_a_new_checkpoint(spark, feed, awkward_dir):
     requests = Dataset(spark, awkward_dir).stream("user_docs")
     riders.run_latest_positions(requests, feed.output, feed.checkpoint, True).awaitTermination()
@@ -282,15 +344,36 @@ def test_live_scoring_resumes_with_its_model_and_switches_to_a_better_one(
     } >= {(0, True), (1, False)}
 
 
-def test_error_monitor(spark, sample_feed, sample_dir):
+def test_a_new_checkpoint_on_an_old_registry_loses_no_trip_and_can_release(
+    spark, tmp_path, sample_dir
+):
+    data = Dataset(spark, sample_dir)
+    stale = materialize(data.clean_trips().limit(30).withColumn("time_delta", F.lit(500.0)))
+    registry = ModelRegistry(spark, str(tmp_path / "models")).ensure(stale)
+    registry.release(1, registry.latest().model, stale)
+    for run in ("first", "second"):
+        paths = str(tmp_path / "trials"), str(tmp_path / run)
+        query = scoring.run_model_refresh(stale, data.trip_lines(), registry, *paths, catch_up=True)
+        query.awaitTermination()
+    assert registry.versions()[:3] == [0, 1, 2]
+    arrived = rules.clean_trips(lines.line_records(data.trip_lines().read())).count()
+    trials = runner.read_result(spark, str(tmp_path / "trials")).collect()
+    assert [trial.training_trips + trial.holdout_trips for trial in trials] == [30 + arrived] * 2
+
+
+def test_the_error_monitor_keeps_its_model_through_a_release(spark, sample_feed, sample_dir):
     feed = sample_feed
     trips = Dataset(spark, sample_dir).clean_trips()
 
     def start():
         registry = ModelRegistry(spark, str(feed.folder / "models")).ensure(trips)
-        return scoring.run_error_monitor(
+        query = scoring.run_error_monitor(
             feed.topics, registry, feed.output, feed.checkpoint, catch_up=True
         )
+        if registry.versions() == [0]:
+            far_off = trips.limit(30).withColumn("time_delta", F.lit(500.0))
+            registry.release(1, fit_trip_time(far_off), far_off)
+        return query
 
     feed.run("raw_messages", start)
     laws.stream_prediction_error(feed.result().toArrow(), sample_dir)

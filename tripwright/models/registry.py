@@ -35,6 +35,9 @@ class ModelRegistry:
     def versions(self) -> list[int]:
         return [int(name.removeprefix(_VERSION)) for name in self._folder.names(_VERSION)]
 
+    def next_version(self) -> int:
+        return max(self.versions(), default=-1) + 1
+
     def release(self, version: int, model: PipelineModel, training: DataFrame) -> None:
         """Save a model under a new version. Readers see it only once it is complete."""
 
@@ -58,10 +61,22 @@ class ModelRegistry:
         versions = self.versions()
         if not versions:
             raise FileNotFoundError(f"no model has been released in {self._folder.path}")
-        if self._loaded is None or self._loaded.version != versions[-1]:
-            path = f"{self._folder.path}/{_VERSION}{versions[-1]:08d}"
+        return self.load(versions[-1])
+
+    def load(self, version: int) -> Release:
+        if self._loaded is None or self._loaded.version != version:
+            path = f"{self._folder.path}/{_VERSION}{version:08d}"
             training = self.spark.read.schema("trips long, mean double").json(f"{path}/training")
-            self._loaded = Release(
-                versions[-1], PipelineModel.load(f"{path}/model"), *training.first()
-            )
+            self._loaded = Release(version, PipelineModel.load(f"{path}/model"), *training.first())
         return self._loaded
+
+    def pinned(self, path: str) -> Release:
+        """Return the release that is noted in the folder ``path``, at first noting the latest."""
+        notes = Folder(self.spark, path)
+        if not notes.names(_VERSION):
+            (notes / f"{_VERSION}{self.latest().version:08d}").create()
+        return self.load(int(notes.names(_VERSION)[0].removeprefix(_VERSION)))
+
+    def arrivals(self) -> Folder:
+        """Return the folder of the trips that arrived for retraining, from every job so far."""
+        return self._folder / "arrived"

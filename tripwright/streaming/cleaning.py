@@ -16,6 +16,7 @@ from tripwright.operators import cleaning, messages
 from tripwright.scratch import materialize_measured
 from tripwright.sources.topics import Topics
 from tripwright.streaming import runner
+from tripwright.streaming.deliveries import first_deliveries
 
 RETRY_SECONDS = 600
 CAPTURED_COLUMNS = (*messages.POSITION, "message_ts", "payload")
@@ -39,8 +40,8 @@ def live_events(
     source: Topics, box: Box = SERVICE_AREA, topics: Sequence[str] | None = None
 ) -> DataFrame:
     """Return the stream of clean events that have a valid time, each message once."""
-    events = cleaning.timed_events(source.read(topics, streaming=True), box)
-    return runner.first_deliveries(events.drop("payload"))
+    events = cleaning.timed_events(first_deliveries(source.read(topics, streaming=True)), box)
+    return events.drop("payload").withColumn("message_id", messages.message_id())
 
 
 def run_stream_cleaning(
@@ -73,8 +74,8 @@ def run_quarantine(
     source: Topics, path: str, checkpoint: str, box: Box = SERVICE_AREA, catch_up: bool = False
 ) -> StreamingQuery:
     """Write every message that cleaning rejects to a Parquet table, once, with the reason."""
-    rejected = cleaning.rejected_events(source.read(schemas.RAW_TOPICS, streaming=True), box)
-    rows = runner.first_deliveries(rejected).select(*_QUARANTINE.names)
+    received = first_deliveries(source.read(schemas.RAW_TOPICS, streaming=True))
+    rows = cleaning.rejected_events(received, box).select(*_QUARANTINE.names)
     writer = rows.writeStream.format("parquet").option("path", path)
     return runner.start(source.spark, writer, checkpoint, catch_up)
 
@@ -93,7 +94,7 @@ def run_retry_filter(
     and it does unless the last copy in the slot before is close enough. The table holds those two
     facts per slot, so a message that turns up out of order can still withdraw a later one.
     """
-    key = ["slot", "content"]
+    key, per_hour = ["slot", "content"], max(clock.HOUR // seconds, 1)
     content = F.unhex(F.sha2(F.concat_ws(":", F.length("topic"), "topic", "payload"), 256))
     copies = (
         source.read(streaming=True)
@@ -121,9 +122,14 @@ def run_retry_filter(
         slots = per_slot(batch.withColumn("arrived", F.lit(True)))
         if not table.is_blank():
             slots, seen = materialize_measured(
-                slots, first=F.min("slot") - 1, last=F.max("slot") + 1
+                slots, hours=F.collect_set(clock.floor_div(F.col("slot"), per_hour))
             )
-            stored = table.read().where(F.col("slot").between(seen["first"], seen["last"]))
+            touched = runner.around(
+                seen["hours"],
+                1,
+                lambda first, last: F.col("slot").between(first * per_hour, (last + 1) * per_hour),
+            )
+            stored = table.read().where(touched)
             stored = stored.join(slots, "content", "semi").select(
                 *batch.columns, F.lit(False).alias("arrived")
             )

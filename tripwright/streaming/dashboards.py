@@ -6,7 +6,7 @@ window and group, so it grows with the calendar and the map, not with the traffi
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -16,11 +16,12 @@ from tripwright.functions.geo import SERVICE_AREA, Box
 from tripwright.operators import cleaning, documents, geofences, lines, messages, search
 from tripwright.operators.explore import CELL, total_distance
 from tripwright.operators.ordered import top_per_group
-from tripwright.scratch import materialize
+from tripwright.scratch import materialize_measured
 from tripwright.sources.topics import Topics
 from tripwright.sources.trip_files import LineSource
 from tripwright.streaming import runner
 from tripwright.streaming.cleaning import live_events
+from tripwright.streaming.deliveries import first_deliveries
 
 _BUSIEST_COLUMNS = """
     window_start timestamp_ntz, cell_rank int, cell_lat int, cell_lon int, events long
@@ -83,8 +84,13 @@ def run_busiest_cells(
 
     def rank(changed: DataFrame, batch_id: int) -> None:
         if not table.is_blank():
-            changed = materialize(changed)
-            leaders = table.read().join(changed, "window_start", "semi").select(*changed.columns)
+            start = F.col("window_start")
+            changed, seen = materialize_measured(
+                changed, hours=F.collect_set(clock.slot_number(start, clock.HOUR))
+            )
+            touched = runner.around(seen["hours"], 0, runner.overlapping(start, start))
+            stored = table.read().where(touched)
+            leaders = stored.join(changed, "window_start", "semi").select(*changed.columns)
             contenders = changed.unionByName(leaders).groupBy("window_start", *CELL)
             changed = contenders.agg(F.max("events").alias("events"))
         ranked = top_per_group(
@@ -102,9 +108,9 @@ def run_search_alerts(
 
     The searches are read when the job starts.
     """
-    decoded = messages.decode_messages(source.read(streaming=True), schemas.EVENT_FIELDS)
-    docs = documents.event_documents(decoded, keep=[*messages.POSITION, "origin"])
-    timed = runner.first_deliveries(docs.where(F.col("event_time").isNotNull()))
+    received = first_deliveries(source.read(streaming=True))
+    decoded = messages.decode_messages(received, schemas.EVENT_FIELDS)
+    timed = documents.event_documents(decoded, keep=["topic"]).where(F.isnotnull("event_time"))
     circles = search.search_cells(search.usable_searches(searches))
     totals = (
         search.search_matches(
@@ -142,6 +148,10 @@ def run_geofence_counts(
     return runner.keep_current(totals, ["hour_start", "fence_id"], path, checkpoint, catch_up)
 
 
+def _picked_up_between(*days: int) -> Column:
+    return F.col("pickup_date").between(*(F.date_from_unix_date(F.lit(day)) for day in days))
+
+
 def run_daily_summary(
     source: LineSource, path: str, checkpoint: str, box: Box = SERVICE_AREA, catch_up: bool = False
 ) -> StreamingQuery:
@@ -158,7 +168,11 @@ def run_daily_summary(
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         trips = cleaning.clean_trips(lines.line_records(source.lines(batch)), box).withColumns(
-            {"pickup_date": F.col("pickup_datetime").cast("date"), "batch_id": F.lit(batch_id)}
+            {
+                "pickup_date": F.col("pickup_datetime").cast("date"),
+                "file_name": F.concat("folder", "file_name"),
+                "batch_id": F.lit(batch_id),
+            }
         )
         added = trips.groupBy(*delivery).agg(
             F.count("*").alias("trips"),
@@ -166,8 +180,10 @@ def run_daily_summary(
             F.max("time_delta").alias("max_minutes"),
             F.max("read_at").alias("last_read_at"),
         )
+        added, seen = materialize_measured(added, days=F.collect_set(F.unix_date("pickup_date")))
         runner.upsert_batch(deliveries, added, batch_id)
-        summary = deliveries.read().groupBy("pickup_date").agg(
+        touched = runner.around(seen["days"], 0, _picked_up_between)
+        summary = deliveries.read().where(touched).groupBy("pickup_date").agg(
             F.sum("trips").alias("trips"),
             (F.sum("seconds") / clock.MINUTE).alias("total_minutes"),
             F.max("max_minutes").alias("max_minutes"),

@@ -11,6 +11,7 @@ from tripwright.operators import lines, messages
 from tripwright.sources.topics import Topics
 from tripwright.sources.trip_files import CSV_OPTIONS, LineSource
 from tripwright.streaming import runner
+from tripwright.streaming.deliveries import first_deliveries
 
 RAW_EVENT_FIELDS = (*schemas.TRIP_COLUMNS, "timestamp")
 
@@ -47,11 +48,11 @@ def archive_csv(
 ) -> StreamingQuery:
     """Archive every raw event once, unchecked, in CSV files that can be read as history."""
     decoded = messages.decode_messages(
-        source.read(schemas.RAW_TOPICS, streaming=True),
+        first_deliveries(source.read(schemas.RAW_TOPICS, streaming=True)),
         schemas.TRIP_COLUMNS,
         verbatim=schemas.TEXT_COLUMNS + schemas.TIME_COLUMNS,
     )
-    events = runner.first_deliveries(decoded.where(~F.col("malformed")).drop("payload"))
+    events = decoded.where(~F.col("malformed"))
     records = events.selectExpr(*(f"nullif({name}, '') AS {name}" for name in schemas.TRIP_COLUMNS))
     writer = records.writeStream.format("csv").options(
         path=path, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE, **CSV_OPTIONS

@@ -26,6 +26,7 @@ from tripwright.streaming.cleaning import live_events
 # A car is near a request within 500 m and two minutes, before or after it.
 NEAR = Reach.of(seconds_before=120, seconds_after=120, place=500)
 
+_HOUR_MICROS = clock.HOUR * clock.MICROS_PER_SECOND
 _KEY = ("at", "id")
 _SIGHTING = (*_KEY, "place")
 _CAR_COLUMNS = "at long, id string, place struct<lat: double, lon: double>"
@@ -85,10 +86,14 @@ def run_cars_near_users(
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        batch, span = materialize_measured(
-            batch, first=F.min("at") - margin, last=F.max("at") + margin
+        batch, seen = materialize_measured(
+            batch, hours=F.collect_set(clock.floor_div(F.col("at"), _HOUR_MICROS))
+        )
+        in_span = runner.around(
+            seen["hours"],
+            margin // _HOUR_MICROS + 1,
+            lambda a, b: F.col("at").between(a * _HOUR_MICROS, (b + 1) * _HOUR_MICROS),
         )
-        in_span = F.col("at").between(span["first"], span["last"])
         new_users = batch.where(~F.col("is_car")).drop("is_car")
         new_cars = all_cars = batch.where("is_car").select(*_SIGHTING)
         if not cars.is_blank():

@@ -61,7 +61,9 @@ def run_user_sessions(
     the busiest account brings to a task.
     """
     key, gap = ["user_key", "session_start"], gap_seconds * clock.MICROS_PER_SECOND
-    table = runner.result_table(user_docs.sparkSession, path, _SESSION_COLUMNS, key, checkpoint)
+    table = runner.result_table(
+        user_docs.sparkSession, path, _SESSION_COLUMNS, key, checkpoint, order=["session_start"]
+    )
     start, end = F.col("session_start"), F.col("session_end")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -77,15 +79,13 @@ def run_user_sessions(
             .withColumn("version", F.lit(None).cast("long"))
         )
         if not table.is_blank():
-            pieces, span = materialize_measured(
-                pieces,
-                first=F.min(clock.to_micros(start)) - gap,
-                last=F.max(clock.to_micros(end)) + gap,
-            )
-            first, last = (
-                clock.from_micros(F.lit(span[e]).cast("long")) for e in ("first", "last")
+            pieces, seen = materialize_measured(
+                pieces, hours=F.collect_set(clock.slot_number(start, clock.HOUR))
             )
-            in_span = table.read().where(~F.col("withdrawn") & (end >= first) & (start <= last))
+            # A piece is shorter than the gap, so it meets nothing beyond two gaps from its start.
+            margin = 2 * gap_seconds // clock.HOUR + 1
+            touched = runner.around(seen["hours"], margin, runner.overlapping(start, end))
+            in_span = table.read().where(~F.col("withdrawn") & touched)
             stored, replayed = runner.stored_rows(
                 in_span.join(pieces, "user_key", "semi"), batch_id
             )

@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tripwright.operators.messages import message_id
+from tripwright.functions import clock
 from tripwright.scratch import materialize_measured, temporary_scratch
 from tripwright.session import COMPILABLE_STAGES, default_settings, runs_locally
 from tripwright.sources.folders import Folder
@@ -18,9 +20,8 @@ from tripwright.sources.topics import Topics
 
 BATCH_INTERVAL = "2 seconds"
 
-# A broker cannot deliver a message again once it has dropped it, by default after a week.
-HORIZON_SETTING = "spark.tripwright.redeliveryHorizon"
-DEFAULT_HORIZON = "7 days"
+# More ranges than this in a filter cost more to test than they save in reading.
+_MOST_RANGES = 32
 
 # State lives on disk, and each batch stores only what it changed. A session may choose otherwise.
 _STATE_SETTINGS = {
@@ -93,27 +94,44 @@ def publish_stream(
     return for_each_batch(messages, publish, checkpoint, catch_up)
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Drop the redeliveries from a stream of messages, and add ``message_id``.
+def around(units: Iterable[int], margin: int, is_within: Callable[[int, int], Column]) -> Column:
+    """Return a filter for the stretches of time that a batch touches, ``margin`` units wider.
 
-    An id is remembered for the session's horizon after it was processed. That clock only moves
-    forward, so the state is bounded and still no message is ever dropped for being late.
+    ``units`` are numbers of hours or days, and ``is_within`` tests a stored row against a stretch's
+    first and last. A late event thus adds its own units to the scan, not all up to the present. If
+    there are very many stretches, those closest together are read as one.
     """
-    horizon = messages.sparkSession.conf.get(HORIZON_SETTING, DEFAULT_HORIZON)
-    return (
-        messages.withColumns({"message_id": message_id(), "processed_at": F.current_timestamp()})
-        .withWatermark("processed_at", horizon)
-        .dropDuplicatesWithinWatermark(["topic", "message_id"])
-        .drop("processed_at")
-    )
+    units = sorted(units)
+    gaps = sorted(zip(units, units[1:]), key=lambda gap: gap[0] - gap[1])[: _MOST_RANGES - 1]
+    gaps = sorted(gap for gap in gaps if gap[1] - gap[0] > 2 * margin + 1)
+    firsts, lasts = units[:1] + [gap[1] for gap in gaps], [gap[0] for gap in gaps] + units[-1:]
+    tests = (is_within(first - margin, last + margin) for first, last in zip(firsts, lasts))
+    return reduce(operator.or_, tests, F.lit(False))
+
+
+def overlapping(start: Column, end: Column) -> Callable[[int, int], Column]:
+    """Return a test in hours for :func:`around`, of the time from ``start`` to ``end``."""
+
+    def start_of(hour: int) -> Column:
+        return clock.from_seconds(F.lit(hour * clock.HOUR).cast("long"))
+
+    return lambda first, last: (end >= start_of(first)) & (start < start_of(last + 1))
 
 
 def result_table(
-    spark: SparkSession, path: str, columns: StructType | str, key: Sequence[str], checkpoint: str
+    spark: SparkSession,
+    path: str,
+    columns: StructType | str,
+    key: Sequence[str],
+    checkpoint: str,
+    order: Sequence[str] = (),
 ) -> KeyedTable:
-    """Open or create a table whose rows are versioned by the batch ids of one checkpoint."""
+    """Open or create a table whose rows are versioned by the batch ids of one checkpoint.
+
+    It is stored by ``order`` and then by its key, so that batches can read just their own hours.
+    """
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    table = KeyedTable(spark, path, Layout(key, in_order=True))
+    table = KeyedTable(spark, path, Layout(key, order=order, in_order=True))
     # Batch ids start again with a new checkpoint, so its rows would all lose to the stored ones.
     if table.exists() and not table.is_blank() and not Folder(spark, checkpoint).names("offsets"):
         raise ValueError(f"{path} was filled from another checkpoint than {checkpoint}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripwright import schemas
 from tripwright.functions import clock
@@ -14,16 +15,17 @@ from tripwright.models.registry import ModelRegistry
 from tripwright.models.trip_time import FEATURES, MINUTES
 from tripwright.operators import cleaning, lines, messages
 from tripwright.scratch import materialize, materialize_counted, small_table
-from tripwright.sources.folders import Folder
+from tripwright.sources.tables import KeyedTable, Layout
 from tripwright.sources.topics import Topics
 from tripwright.sources.trip_files import LineSource
 from tripwright.streaming import runner
 from tripwright.streaming.cleaning import live_events
+from tripwright.streaming.deliveries import first_deliveries
 
 LIVE_PREDICTION_FIELDS = (*schemas.PREDICTION_FIELDS, "model_version")
 
 _TRIAL_COLUMNS = (
-    "model_version long, training_trips long, holdout_trips long, "
+    "batch string, model_version long, training_trips long, holdout_trips long, "
     "holdout_mae double, incumbent_mae double, released boolean"
 )
 
@@ -71,15 +73,16 @@ def run_error_monitor(
 ) -> StreamingQuery:
     """Keep the model's error per pickup hour, on the events that report a whole clean trip.
 
-    The baseline always predicts the training mean. The release is the latest when the job starts.
+    The baseline always predicts the training mean. The release is the latest when the job first
+    starts, and stays with the checkpoint, so that no hour's sums mix two models.
     """
-    release = registry.latest()
+    release = registry.pinned(f"{checkpoint}/model")
     baseline = F.lit(release.mean_minutes).cast("double")
     fields = [schemas.TRIP_COLUMNS[at] for at in cleaning.MODEL_POSITIONS]
-    decoded = messages.decode_messages(source.read(streaming=True), fields)
+    decoded = messages.decode_messages(first_deliveries(source.read(streaming=True)), fields)
     trips = cleaning.clean_trips(decoded.drop("payload"), box)
     totals = (
-        trip_time.score_trips(release.model, runner.first_deliveries(trips))
+        trip_time.score_trips(release.model, trips)
         .groupBy(clock.slot_start("pickup_datetime", clock.HOUR).alias("hour_start"))
         .agg(
             F.count("*").alias("trips"),
@@ -105,31 +108,32 @@ def run_model_refresh(
 ) -> StreamingQuery:
     """Retrain as trip files arrive, and release the new model if it beats the one in use.
 
-    A challenger learns from the clean ``history`` and from the arrived trips. A fixed share of
-    the arrived trips is never trained on, and both models are compared on it by mean absolute
-    error. Every trial is recorded in a table. Live scoring picks a release up with its next batch.
+    A challenger learns from the clean ``history`` and from the arrived trips, which are kept with
+    the registry, each line once. A fixed share of them is never trained on, and both models are
+    compared on it by mean absolute error. Every trial is recorded in a table, under the version
+    that it would take in the registry. Live scoring picks a release up with its next batch.
     """
     spark, columns = source.spark, [*FEATURES, MINUTES]
     history = materialize(history.select(*columns))
     registry.ensure(history)
-    arrived = Folder(spark, f"{checkpoint}/arrived")
-    trials = runner.result_table(spark, trials_path, _TRIAL_COLUMNS, ["model_version"], checkpoint)
+    arrived = registry.arrivals().create()
+    trials = KeyedTable(spark, trials_path, Layout(["batch"]))
+    trials.ensure(StructType.fromDDL(f"{_TRIAL_COLUMNS}, version long"))
 
     def retrain(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        if version in registry.versions():
+        name, version = runner.batch_name(batch, batch_id), registry.next_version()
+        tried = trials.read().where(F.col("batch") == name).first()
+        if tried and (not tried.released or tried.model_version < version):
             return
         trips = cleaning.clean_trips(lines.line_records(source.lines(batch)), box)
         # Copies of a trip fall on the same side, so none is tested on what it was trained on.
         split = trip_time.with_split(trips, ["pickup_datetime", *columns], 1 - holdout).select(
-            *columns, "split"
-        )
-        arrived.add_once(f"batch-{batch_id:010d}", split.write.parquet)
-        recent = (
-            spark.read.schema(split.schema)
-            .option("recursiveFileLookup", True)
-            .parquet(arrived.path)
+            *lines.LINE_KEY, *columns, "split"
         )
+        reader = spark.read.schema(split.schema).option("recursiveFileLookup", True)
+        unseen = split.join(reader.parquet(arrived.path), list(lines.LINE_KEY), "anti")
+        arrived.add_once(name, unseen.write.parquet)
+        recent = reader.parquet(arrived.path).select(*columns, "split")
         held_out, held_out_trips = materialize_counted(recent.where("split = 'test'").drop("split"))
         if not held_out_trips:
             return
@@ -140,7 +144,7 @@ def run_model_refresh(
             for model in (challenger, registry.latest().model)
         )
         better = new_error is not None and (old_error is None or new_error < old_error)
-        trial = (version, training.count(), held_out_trips, new_error, old_error, better)
+        trial = (name, version, training.count(), held_out_trips, new_error, old_error, better)
         runner.upsert_batch(trials, small_table(spark, [trial], _TRIAL_COLUMNS), batch_id)
         if better:
             registry.release(version, challenger, training)
