@@ -336,40 +336,48 @@ def shared_ride_routes(result, data_dir):
     facts.same("SELECT doc_id FROM result", "SELECT doc_id FROM user_docs")
     facts.db.execute(
         "CREATE TABLE served AS SELECT r.*, u.event_time AS asked_at, c.event_time AS reported_at,"
-        " coalesce(seat_available, 1) AS seats FROM result r JOIN user_docs u USING (doc_id)"
-        " LEFT JOIN car_docs c ON c.doc_id = car_doc_id WHERE status = 'served'"
+        " coalesce(seat_available, 3) AS seats, c.pick_location AS reported_place,"
+        " u.drop_location FROM result r JOIN user_docs u USING (doc_id)"
+        " LEFT JOIN car_docs c ON c.doc_id = car_doc_id WHERE status = 'served';"
+        " CREATE TABLE rides AS SELECT ride_id, min(car_doc_id) AS car_doc_id,"
+        " max(asked_at) AS ready_at, min(reported_at) AS reported_at, max(dropoff_eta) AS ends_at,"
+        " arg_max(drop_location, dropoff_stop) AS last_stop FROM served GROUP BY ALL"
     )
     facts.none("SELECT * FROM result WHERE (status = 'served') <> (car_doc_id IS NOT NULL)")
     facts.none(
         """SELECT * FROM served WHERE NOT coalesce(
              riders <= seats AND pickup_stop < dropoff_stop
-               AND pickup_eta >= greatest(asked_at, reported_at)
+             AND pickup_eta BETWEEN asked_at AND asked_at + INTERVAL 52 MINUTES
              AND dropoff_eta >= pickup_eta AND ride_minutes <= 1.5 * direct_minutes + 5, false)"""
     )
     facts.none(
-        """SELECT car_doc_id FROM served GROUP BY ALL
-           HAVING count(DISTINCT ride_id) > 1 OR count(*) <> max(riders)
+        """SELECT ride_id FROM served GROUP BY ALL
+           HAVING count(DISTINCT car_doc_id) > 1 OR count(*) <> max(riders)
                OR list_sort(list(pickup_stop) || list(dropoff_stop)) <> range(1, 2 * count(*) + 1)
                OR list(pickup_eta ORDER BY pickup_stop) <> list(pickup_eta ORDER BY pickup_eta)"""
     )
-    facts.none("SELECT ride_id FROM served GROUP BY ALL HAVING count(DISTINCT car_doc_id) > 1")
-    # Nobody goes without while a free car with a seat is within the last search's reach.
-    apart = sql.metres(
-        *(f"{side}.pick_location.{axis}" for side in "uc" for axis in ("lat", "lon"))
+    # A car has been reported, and has ended its last ride, when it is sent on a ride.
+    facts.none(
+        """FROM rides QUALIFY ready_at < coalesce(
+             lag(ends_at) OVER (PARTITION BY car_doc_id ORDER BY ready_at, ends_at), reported_at)"""
     )
+    # Nobody goes without while a free car with a seat is within the last search's reach.
+    apart = sql.metres("u.pick_location.lat", "u.pick_location.lon", "place.lat", "place.lon")
     facts.none(
-        f"""SELECT u.doc_id FROM (SELECT *
+        f"""WITH free AS (
+              SELECT coalesce(max(ends_at), min(event_time)) AS free_at,
+                     coalesce(arg_max(last_stop, ends_at), any_value(pick_location)) AS place
+              FROM car_docs c LEFT JOIN rides ON c.doc_id = car_doc_id
+              WHERE coalesce(seat_available, 3) > 0 GROUP BY c.doc_id)
+            SELECT u.doc_id FROM (SELECT *
                    FROM user_docs SEMI JOIN (FROM result WHERE status = 'no_car') USING (doc_id)) u
-            JOIN (SELECT * FROM car_docs WHERE doc_id NOT IN (SELECT car_doc_id FROM served)) c
-              ON c.event_time BETWEEN u.event_time - INTERVAL 12 HOURS
-                AND u.event_time + INTERVAL 1 HOUR
-            WHERE coalesce(seat_available, 1) > 0
-              AND {sql.valid("c.pick_location.lat", "c.pick_location.lon")}
-              AND {apart} <= 60000"""
+            JOIN free ON free_at BETWEEN u.event_time - INTERVAL 4 HOURS AND u.event_time
+            WHERE {sql.valid("place.lat", "place.lon")} AND {apart} <= 10000"""
     )
     assert facts.value("SELECT count(*) FROM served") >= 0.8 * facts.value(
         "SELECT count(*) FROM result WHERE status <> 'unplannable'"
     )
+    assert facts.value("SELECT avg((riders > 1)::INT) FROM served") >= 0.1
 
 
 @law

@@ -255,3 +255,14 @@ def test_carpooling_in_a_crowd_of_different_routes(spark, tmp_path, awkward_tabl
     laws.carpool_pairing(fleet.carpool_pairing(spark, data_dir).toArrow(), data_dir)
     partners = fleet.carpool_partners(spark, data_dir)
     assert_matches_sql(partners, fleet_sql.CARPOOL_PARTNERS, data_dir)
+
+
+@pytest.mark.parametrize("block_side", [16, 10_000])
+def test_close_cars_come_first_however_small_the_blocks(spark, block_side):
+    # Riders stand 11 m apart in a crowd, each with a car a tenth of that away.
+    spots = [(40.7 + n // 9 * 1e-4, -73.9 + n % 9 * 1.3e-4) for n in range(81)]
+    needs = [(n, 0, spot, 1) for n, spot in enumerate(spots)]
+    offers = [(n, 0, (lat + 1e-5, lon), 1) for n, (lat, lon) in enumerate(spots)]
+    reach = Reach.of(seconds_before=60, seconds_after=0, place=250)
+    matches = matching.match_nearby(frame(spark, needs), frame(spark, offers), reach, block_side)
+    assert_same_rows(matches, [(n, n) for n in range(len(spots))])

@@ -11,7 +11,8 @@ from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import functions as F
 
 from tests.compare import as_rows, assert_same_rows
-from tripwright.models import dispatch, evaluation, staging, tree, trip_time
+from tripwright import schemas
+from tripwright.models import dispatch, evaluation, forecast, intervals, staging, tree, trip_time
 from tripwright.operators import fleet
 from tripwright.scratch import small_table
 from tripwright.sources.dataset import Dataset
@@ -157,3 +158,49 @@ def test_riders_share_a_car_only_if_it_has_the_seats_and_they_go_the_same_way(sp
     )
     served = [(1, "served", 12, 2), (2, "served", 12, 2), (3, "served", 11, 1)]
     assert_same_rows(plan, [*served, (4, "unplannable", None, None), (5, "no_car", None, None)])
+
+
+def test_a_cell_with_only_old_pickups_still_gets_a_forecast(spark):
+    rows = [(datetime(2023, 3, 20, 8), 40.705), (datetime(2022, 3, 20, 8), 40.805)]
+    pickups = small_table(spark, rows, "pickup_datetime timestamp_ntz, pickup_latitude double")
+    pickups = pickups.selectExpr("*", "-73.95d AS pickup_longitude", "8 AS pick_up_hour")
+    week = forecast.forecast_week(pickups, date(2023, 3, 27))
+    recent, old = sorted(week.groupBy("cell_lat").sum("forecast_pickups", "hour_mean").collect())
+    assert recent[1] > old[1] > 0 == old[2]
+
+
+@pytest.mark.parametrize("size", [40, 400])
+def test_intervals_rest_on_left_out_errors_at_every_size(spark, size):
+    def noisy_trips(start: int, count: int):
+        rows = spark.range(start, start + count, numPartitions=1)
+        for seed, name in enumerate(schemas.COORDINATES, start):
+            rows = rows.withColumn(name, F.rand(seed) / 10 + (40.7 if "lat" in name else -73.99))
+        minutes = F.exp(2 + F.randn(start + 9))
+        return rows.withColumns({"pick_up_hour": F.col("id") % 24, "time_delta": minutes})
+
+    training = noisy_trips(0, size)
+    model = intervals.fit_intervals(training)
+    inside = F.col("time_delta").between(F.col("low_minutes"), F.col("high_minutes"))
+    assert 0.68 < model.transform(noisy_trips(1_000, 2_000)).where(inside).count() / 2_000 < 0.92
+    copies = training.limit(1).withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(size))))
+    weighted = intervals.fit_intervals(training.unionByName(copies.drop("copy")))
+    assert weighted.high - weighted.low < model.high - model.low
+
+
+def test_indexed_riders_share_a_car_that_is_free_again_and_never_one_from_the_future(spark, model):
+    start, goal = {"lat": 40.751, "lon": -73.971}, {"lat": 40.771, "lon": -73.951}
+    at, minute = datetime(2023, 4, 3, 8, 1), timedelta(minutes=1)
+    columns = f"doc_id string, event_time timestamp_ntz, pick_location {_POINT}"
+    asked = [
+        ("early", at - 30 * minute, start, goal),
+        ("a", at, start, goal),
+        ("b", at, start, goal),
+        ("later", at + 180 * minute, goal, start),
+    ]
+    requests = small_table(spark, asked, f"{columns}, drop_location {_POINT}")
+    cars = small_table(spark, [("car", at - minute, start, None)], f"{columns}, seat_available int")
+    plan = dispatch.plan_shared_rides(requests, cars, model)
+    assert_same_rows(
+        plan.select("doc_id", "car_doc_id", "riders"),
+        [("early", None, None), ("a", "car", 2), ("b", "car", 2), ("later", "car", 1)],
+    )

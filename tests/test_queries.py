@@ -27,6 +27,12 @@ CORE = {
     "clean_event_stream",
     "index_event_stream",
     "nearby_vehicles",
+    "forecast_cell_demand",
+    "predict_trip_history",
+    "predict_ride_requests",
+    "stream_prediction_error",
+    "trip_time_backtest",
+    "trip_time_intervals",
 }
 
 

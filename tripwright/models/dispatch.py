@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tripwright.functions import clock, geo
 from tripwright.functions.geo import Box
 from tripwright.models.trip_time import FEATURES, score_trips
-from tripwright.operators.matching import match_in_turn, match_nearby
+from tripwright.operators.matching import match_nearby
 from tripwright.operators.nearby import cars_with_room
 from tripwright.operators.ordered import with_row_index
 from tripwright.operators.tiles import Reach
-from tripwright.scratch import materialize, materialize_measured
+from tripwright.scratch import keeps_only_result, materialize, materialize_counted
 
 _MICROS_PER_MINUTE = clock.MINUTE * clock.MICROS_PER_SECOND
 
 # Stops closer than this are one stop, with no drive between them.
 _SAME_STOP_M = 50
 
+# The tree cannot see beyond the trips it learned from, so its minutes are held to these speeds, in
+# metres of straight line a minute: no drive is faster, and no empty car on its way slower.
+_TOP_SPEED, _LEAST_APPROACH_SPEED = 1_000, 1_000 / 3
+_START_MINUTES = 2.0
+
 
 @dataclass(frozen=True)
 class DispatchRules:
@@ -35,14 +43,16 @@ class DispatchRules:
     max_riders: int = 3
     max_detour: float = 1.5
     spare_minutes: float = 5.0
-    seats_if_unknown: int = 1
+    max_boarding_minutes: float = 10.0
+    seats_if_unknown: int = 3
     searches: Sequence[Reach] = (
         Reach.of(seconds_before=900, seconds_after=0, place=2_000),
-        Reach.of(seconds_before=3_600, seconds_after=900, place=16_000),
+        Reach.of(seconds_before=3_600, seconds_after=0, place=5_000),
     )
-    last_search: Reach = Reach.of(seconds_before=12 * 3_600, seconds_after=3_600, place=60_000)
+    last_search: Reach = Reach.of(seconds_before=4 * 3_600, seconds_after=0, place=10_000)
 
 
+@keeps_only_result
 def plan_shared_rides(
     requests: DataFrame,
     cars: DataFrame,
@@ -53,10 +63,34 @@ def plan_shared_rides(
 
     1. Requests from one zone and slot that head the same way form parties.
     2. A party picks everyone up and then drops everyone off, in the order of its heading. It is
-       broken up if the model predicts too long a detour for anyone.
-    3. Parties take the nearest free car with enough seats, in ever wider searches. Those that
-       find none are broken up for a last search. A car report serves one ride.
+       broken up if the model predicts too long a detour or boarding for anyone.
+    3. Parties take the nearest car with enough seats that was free when their last rider asked, in
+       ever wider searches. After its ride, a car is free again at its last stop.
+    4. Parties without a car are broken up, and the last search repeats while it serves anyone.
+
+    With the default rules nobody waits over 52 minutes: 10 for the party, 32 for the car to come
+    and 10 for the stops before theirs.
     """
+    if all(isinstance(df.schema["doc_id"].dataType, IntegralType) for df in (requests, cars)):
+        return _plan(requests, cars, model, rules)
+    requests, cars = _numbered(requests), _numbered(cars)
+    plan = _plan(requests, cars, model, rules)
+    for column, named in {"doc_id": requests, "ride_id": requests, "car_doc_id": cars}.items():
+        names = named.select(F.col("doc_id").alias(column), "doc_name")
+        renamed = plan.join(names, column, "left").withColumn(column, F.col("doc_name"))
+        plan = renamed.select(plan.columns)
+    return plan
+
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Give documents that are named by text, as those of an index are, a number to match on."""
+    renamed = docs.withColumnRenamed("doc_id", "doc_name")
+    return materialize(renamed.withColumn("doc_id", F.monotonically_increasing_id()))
+
+
+def _plan(
+    requests: DataFrame, cars: DataFrame, model: PipelineModel, rules: DispatchRules
+) -> DataFrame:
     pickup, dropoff = geo.lat_lon("pick_location"), geo.lat_lon("drop_location")
     in_area = rules.area.contains(*pickup) & rules.area.contains(*dropoff)
     plannable = F.isnotnull("event_time") & in_area
@@ -68,27 +102,32 @@ def plan_shared_rides(
     )
 
     longest = rules.max_detour * F.col("direct_minutes") + rules.spare_minutes
-    too_long = F.bool_or(F.col("ride_minutes") > longest).over(Window.partitionBy("ride_id"))
-    seated = materialize(_alone_where(_routed(model, _parties(riders, rules)), too_long))
+    boards_late = F.col("pickup_minute") > rules.max_boarding_minutes
+    suffers = (F.col("ride_minutes") > longest) | boards_late
+    too_long = F.bool_or(suffers).over(Window.partitionBy("ride_id"))
+    waiting = materialize(_alone_where(_routed(model, _parties(riders, rules)), too_long))
 
     fleet = materialize(cars_with_room(cars, rules.seats_if_unknown))
-    matches, free = match_in_turn(materialize(_rides(seated)), fleet, rules.searches)
-    seated, seen = materialize_measured(
-        _alone_where(_with_cars(seated, matches, "left"), F.isnull("car_doc_id")),
-        waiting=F.count_if(F.isnull("car_doc_id")),
-    )
-    served = seated.where(F.isnotnull("car_doc_id"))
-    if seen["waiting"]:
-        waiting = seated.where(F.isnull("car_doc_id")).drop("car_doc_id")
-        late = match_nearby(materialize(_rides(waiting)), materialize(free), rules.last_search)
-        served = served.unionByName(_with_cars(waiting, late, "inner"))
+    rounds = []
+    for number in itertools.count():
+        is_last = number >= len(rules.searches)
+        if number == len(rules.searches):
+            waiting = _alone_where(waiting, F.lit(True))
+        reach = rules.last_search if is_last else rules.searches[number]
+        matches = match_nearby(materialize(_rides(waiting)), fleet, reach)
+        served, count = materialize_counted(_timed(model, _with_cars(waiting, matches), fleet))
+        rounds.append(served.drop("drop_location"))
+        waiting, left = materialize_counted(waiting.join(served, "doc_id", "anti"))
+        if not left or (is_last and not count):
+            break
+        fleet = materialize(_after_rides(fleet, served))
 
     status = (
         F.when(F.isnotnull("car_doc_id"), "served")
         .when(plannable, "no_car")
         .otherwise("unplannable")
     )
-    schedule = _timed(model, served, fleet)
+    schedule = reduce(DataFrame.unionByName, rounds)
     return requests.join(schedule, "doc_id", "left").select(
         "doc_id", status.alias("status"), *schedule.columns[1:]
     )
@@ -101,8 +140,9 @@ def _with_drive(
     (start_lat, start_lon), (goal_lat, goal_lon) = geo.lat_lon(start), geo.lat_lon(goal)
     values = (F.hour(clock.from_micros(at)), start_lon, start_lat, goal_lon, goal_lat)
     scored = score_trips(model, df.withColumns(dict(zip(FEATURES, values))), name)
-    drives = geo.distance_m(start_lat, start_lon, goal_lat, goal_lon) > _SAME_STOP_M
-    return scored.withColumn(name, F.when(drives, F.col(name)).otherwise(0.0)).drop(*FEATURES)
+    metres = geo.distance_m(start_lat, start_lon, goal_lat, goal_lon)
+    minutes = F.when(metres > _SAME_STOP_M, F.greatest(name, metres / _TOP_SPEED)).otherwise(0.0)
+    return scored.withColumn(name, minutes).drop(*FEATURES)
 
 
 def _travel() -> tuple[Column, Column]:
@@ -180,24 +220,36 @@ def _rides(seated: DataFrame) -> DataFrame:
     )
 
 
-def _with_cars(seated: DataFrame, matches: DataFrame, how: str) -> DataFrame:
-    return seated.join(matches.toDF("ride_id", "car_doc_id"), "ride_id", how)
+def _with_cars(seated: DataFrame, matches: DataFrame) -> DataFrame:
+    return seated.join(matches.toDF("ride_id", "car_doc_id"), "ride_id")
+
+
+def _after_rides(fleet: DataFrame, served: DataFrame) -> DataFrame:
+    """Move each car that got a ride to the time and place of its last stop."""
+    ends = served.groupBy(F.col("car_doc_id").alias("id")).agg(
+        F.max(clock.to_micros("dropoff_eta")).alias("free_at"),
+        F.max_by("drop_location", "dropoff_stop").alias("last_stop"),
+    )
+    moved = {"at": F.coalesce("free_at", "at"), "place": F.coalesce("last_stop", "place")}
+    return fleet.join(ends, "id", "left").withColumns(moved).select(fleet.columns)
 
 
 def _timed(model: PipelineModel, served: DataFrame, fleet: DataFrame) -> DataFrame:
     """Turn minutes from the first stop into times, after the car's drive to that stop."""
     ride = Window.partitionBy("ride_id")
-    cars = fleet.select(F.col("id").alias("car_doc_id"), F.col("at").alias("reported_at"), "place")
+    cars = fleet.select(F.col("id").alias("car_doc_id"), F.col("at").alias("free_at"), "place")
     rows = served.join(cars, "car_doc_id").withColumns(
         {
             "riders": F.count("*").over(ride).cast("int"),
             "first_stop": F.min_by("pick_location", "pickup_stop").over(ride),
-            "sets_off": F.greatest(F.max("asked_at").over(ride), "reported_at"),
+            "sets_off": F.greatest(F.max("asked_at").over(ride), "free_at"),
         }
     )
 
     def eta(minutes: Column) -> Column:
-        elapsed = (F.col("approach") + minutes) * _MICROS_PER_MINUTE
+        metres = geo.distance_m(*geo.lat_lon("place"), *geo.lat_lon("first_stop"))
+        approach = F.least("approach", _START_MINUTES + metres / _LEAST_APPROACH_SPEED)
+        elapsed = (approach + minutes) * _MICROS_PER_MINUTE
         return clock.from_micros(F.col("sets_off") + elapsed.cast("long"))
 
     return _with_drive(model, rows, "place", "first_stop", "sets_off", "approach").select(
@@ -211,4 +263,5 @@ def _timed(model: PipelineModel, served: DataFrame, fleet: DataFrame) -> DataFra
         eta(F.col("pickup_minute") + F.col("ride_minutes")).alias("dropoff_eta"),
         "ride_minutes",
         "direct_minutes",
+        "drop_location",
     )

@@ -36,14 +36,15 @@ _CROWD_SIGMAS = 5.0
 def forecast_week(trips: DataFrame, start: date, weeks: int = 4) -> DataFrame:
     """Forecast the 168 hours from ``start`` for every cell that had a pickup before it.
 
-    The forecast learns from the last ``weeks``. ``hour_mean``, the plain mean at that hour over
-    those weeks, and ``actual_pickups`` are there to compare it with.
+    The forecast learns from all earlier trips. Those of the last ``weeks`` count in full and set
+    the city's total, and older ones count for less with every week. ``hour_mean``, the plain mean
+    at that hour over those weeks, and ``actual_pickups`` are there to compare it with.
     """
     first_day, days = (start - date(1970, 1, 1)).days, weeks * _WEEK
     offset = F.col("offset")
     counts = materialize(hourly_pickups(trips)).withColumn("offset", F.col("day") - first_day)
     past, totals = materialize_measured(
-        _per_slot(counts.where(offset.between(-days, -1)), days),
+        _per_slot(counts.where(offset < 0), days),
         pickups=F.sum("pickups"),
         usual=F.sum("usual"),
     )
@@ -91,13 +92,17 @@ def _for_every_slot(df: DataFrame) -> DataFrame:
 
 
 def _per_slot(counts: DataFrame, days: int) -> DataFrame:
-    """Sum each cell's ``pickups`` per slot, and as ``usual`` the same without one-off crowds."""
-    others = (_sum_over("pickups", *CELL, "hour") - F.col("pickups")) / (days - 1)
+    """Sum each cell's recent ``pickups`` per slot, and as ``usual`` all by weight, less crowds."""
+    weeks_older = F.ceil((-F.col("offset") - days) / _WEEK)
+    weight = F.when(weeks_older > 0, 1 / (1 + weeks_older) ** 2).otherwise(1.0)
+    others = (_sum_over("weighted", *CELL, "hour") - F.col("weighted")) / (days - 1)
     ceiling = _CROWD_FACTOR * others + _CROWD_SIGMAS * F.sqrt(others + 0.25)
+    recent = F.when(weeks_older > 0, 0).otherwise(F.col("pickups"))
     return (
-        counts.withColumn("usual", F.least("pickups", ceiling))
+        counts.withColumn("weighted", weight * F.col("pickups"))
+        .withColumn("usual", weight * F.least("pickups", ceiling))
         .groupBy(*CELL, F.pmod("offset", F.lit(_WEEK)).alias("weekday"), "hour")
-        .agg(F.sum("pickups").alias("pickups"), F.sum("usual").alias("usual"))
+        .agg(F.sum(recent).alias("pickups"), F.sum("usual").alias("usual"))
     )
 
 

@@ -1,38 +1,35 @@
-"""Ranges for a trip's minutes, by split conformal prediction.
+"""Ranges for a trip's minutes, by the jackknife.
 
 Delays are roughly proportional to a trip's length, so a linear model predicts the logarithm of
-the minutes. Its errors on trips that it has not seen then give the two ends of the range.
+the minutes. The error that each trip would have if it were left out follows from its leverage,
+without fitting again, and those errors give the two ends of the range.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripwright.functions import geo
-from tripwright.models import trip_time
 from tripwright.models.trip_time import FEATURES, MINUTES
 from tripwright.operators.cleaning import DROPOFF, PICKUP
 from tripwright.operators.search import CITY_CENTRE
-from tripwright.scratch import materialize_counted
+from tripwright.scratch import materialize
+from tripwright.session import COMPILABLE_STAGES, default_settings
 
-_FIT_FRACTION = 0.6
 _DAILY_HARMONICS = 4
-_RIDGE = 0.001
-
-# With fewer trips than this, none are held back for calibration.
-_MIN_TRIPS_TO_SPLIT = 100
+_RIDGE = 0.1
 
 
 def _with_terms(df: DataFrame) -> tuple[DataFrame, list[str]]:
     centre = [F.lit(degrees) for degrees in CITY_CENTRE]
     km = geo.distance_m(*PICKUP, *DROPOFF) / 1_000
     terms = {
+        "one": F.lit(1.0),
         "km": km,
         "log_km": F.log(km + 0.2),
         "start_from_centre": F.log1p(geo.distance_m(*PICKUP, *centre) / 1_000),
@@ -44,45 +41,48 @@ def _with_terms(df: DataFrame) -> tuple[DataFrame, list[str]]:
     return df.withColumns(terms), list(terms)
 
 
+def _weighted_sum(weights: Iterable[float], terms: Iterable[str]) -> str:
+    return " + ".join(f"{float(weight)!r}D * {term}" for weight, term in zip(weights, terms))
+
+
 @dataclass(frozen=True)
 class IntervalModel:
-    """A model of log minutes, and the errors below and above which the range ends."""
+    """The weights of a model of log minutes, and the errors at which the range ends."""
 
-    model: PipelineModel | None
+    weights: np.ndarray | None
     low: float = 0.0
     high: float = 0.0
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Add ``low_minutes`` and ``high_minutes``. A model that learned nothing gives no rows."""
-        if self.model is None:
-            scored = df.limit(0).withColumn("prediction", F.lit(0.0))
+        rows, terms = _with_terms(df)
+        if self.weights is None:
+            rows, prediction = rows.limit(0), F.lit(0.0)
         else:
-            scored = self.model.transform(_with_terms(df)[0])
-        return scored.select(
+            prediction = F.expr(_weighted_sum(self.weights, terms))
+        return rows.select(
             *df.columns,
-            F.exp(F.col("prediction") + self.low).alias("low_minutes"),
-            F.exp(F.col("prediction") + self.high).alias("high_minutes"),
+            F.exp(prediction + self.low).alias("low_minutes"),
+            F.exp(prediction + self.high).alias("high_minutes"),
         )
 
 
 def fit_intervals(trips: DataFrame, coverage: float = 0.8) -> IntervalModel:
-    """Learn ranges that hold a new trip's minutes with the given chance.
-
-    A trip that was filed many times counts once, or its copies would narrow every range.
-    """
-    key = ["pickup_datetime", *FEATURES, MINUTES]
-    distinct, count = materialize_counted(trips.select(*key).distinct())
-    if not count:
-        return IntervalModel(None)
-    rows, terms = _with_terms(distinct.withColumn("label", F.log(MINUTES)))
-    fitting, calibrating = rows, rows
-    if count >= _MIN_TRIPS_TO_SPLIT:
-        fitting, calibrating = trip_time.split_train_test(rows, key, _FIT_FRACTION)
-    stages = [
-        VectorAssembler(inputCols=terms, outputCol="features"),
-        LinearRegression(solver="normal", regParam=_RIDGE),
-    ]
-    model = Pipeline(stages=stages).fit(fitting)
-    tail = (1 - coverage) / 2
-    errors = F.percentile_approx(F.col("label") - F.col("prediction"), [tail, 1 - tail])
-    return IntervalModel(model, *model.transform(calibrating).agg(errors).first()[0])
+    """Learn ranges that hold a new trip's minutes with the given chance. Repeated trips count."""
+    rows, terms = _with_terms(materialize(trips.select(*FEATURES, F.log(MINUTES).alias("label"))))
+    names = [*terms, "label"]
+    upper = np.triu_indices(len(names))
+    with default_settings(trips.sparkSession, COMPILABLE_STAGES):
+        sums = rows.selectExpr(*(f"sum({names[a]} * {names[b]})" for a, b in zip(*upper))).first()
+        if sums[0] is None:
+            return IntervalModel(None)
+        products = np.zeros((len(names), len(names)))
+        products[upper] = products.T[upper] = sums
+        gram = products[:-1, :-1] + _RIDGE * np.eye(len(terms))
+        weights = np.linalg.solve(gram, products[:-1, -1])
+        whitening = np.linalg.inv(np.linalg.cholesky(gram))
+        leverage = " + ".join(f"pow({_weighted_sum(row, terms)}, 2)" for row in whitening)
+        error = F.expr(f"(label - ({_weighted_sum(weights, terms)})) / (1 - ({leverage}))")
+        tail = (1 - coverage) / 2
+        ends = rows.select(error.alias("error")).agg(F.percentile_approx("error", [tail, 1 - tail]))
+        return IntervalModel(weights, *ends.first()[0])

@@ -152,7 +152,8 @@ def trip_chains(trips: DataFrame, reach: Reach = NEXT_FARE) -> DataFrame:
             F.col("trip_id").alias("id"), at, F.col(end).alias("place"), F.lit(1).alias("size")
         )
 
-    links = match_nearby(side("pickup"), side("dropoff"), reach).toDF("node", "previous")
+    matches = match_nearby(side("pickup"), side("dropoff"), reach, any_will_do=True)
+    links = matches.toDF("node", "previous")
     placed = graphs.follow_to_start(links).join(links, "node").withColumnRenamed("node", "trip_id")
     return trips.join(placed, "trip_id", "left").select(
         "trip_id",

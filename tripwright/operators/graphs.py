@@ -188,6 +188,6 @@ def connected_components(links: DataFrame) -> DataFrame:
             .join(nodes, "a")
             .selectExpr("b AS a", "least(a, least) AS b")
         )
-        lowest = large_star.groupBy("a").agg(F.min("b").alias("least"))
+        lowest = materialize(large_star.groupBy("a").agg(F.min("b").alias("least")))
         small_star = large_star.join(lowest, "a").select(moved_down)
         links = materialize(small_star.where("a != b").distinct())

@@ -23,12 +23,18 @@ _OFFERS_PER_TILE = 4_096
 _BLOCK_SIDE = 16_384
 _COPIES_PER_PASS = 1_000
 _HALF_MILLIMETRE_M = 0.0005
+_SAME_SPOT_M = 1.0
+_SHRINK = 8
 
 PAIRS_PER_TASK = 1_000_000
 
 
 def match_nearby(
-    needs: DataFrame, offers: DataFrame, reach: Reach, block_side: int = _BLOCK_SIDE
+    needs: DataFrame,
+    offers: DataFrame,
+    reach: Reach,
+    block_side: int = _BLOCK_SIDE,
+    any_will_do: bool = False,
 ) -> DataFrame:
     """Give needs an offer each, until no free offer is within reach of a free need.
 
@@ -38,14 +44,30 @@ def match_nearby(
 
     Every tile proposes a matching. A need near a border may get several proposals, and the
     nearest wins. Only tiles that lost a proposal go on to another pass.
+
+    In a tile too large for one task, ever smaller radii are matched first, and what is left still
+    meets every offer. Only if ``any_will_do``, or all lie on one spot, is such a tile dealt out.
     """
-    everything = tiles = fitting_tiles(needs, offers, reach, _SCALES, _OFFERS_PER_TILE, block_side)
-    winners = []
+
+    def lay() -> Tiles:
+        return fitting_tiles(needs, offers, reach, _SCALES, _OFFERS_PER_TILE, block_side)
+
+    tiles, winners = lay(), []
+    radius = max(reach.metres.values())
+    may_deal = any_will_do or radius <= _SAME_SPOT_M
+    if tiles.oversized_tiles and not may_deal:
+        in_crowds = needs.join(tiles.queries.join(tiles.oversized, "tile", "semi"), "id", "semi")
+        closer = reach.within(radius / _SHRINK)
+        winners.append(match_nearby(materialize(in_crowds), offers, closer, block_side))
+        needs = materialize(_without(needs, winners[0], "id"))
+        offers = materialize(_without(offers, winners[0], "other_id"))
+        tiles = lay()
+    everything = tiles
     for attempt in itertools.count():
         # Oversized tiles take turns. Dealing their rows out matches most of them cheaply. Letting
         # all distinct rows meet finds the rest, and shows when there is nothing left to find.
         oversized = bool(tiles.oversized_tiles)
-        dealt = oversized and attempt % 2 == 0
+        dealt = oversized and may_deal and attempt % 2 == 0
         if dealt:
             blocks = tiles.dealt(attempt)
         elif oversized:
@@ -73,13 +95,8 @@ def match_nearby(
             tiles = replace(tiles, queries=needs, targets=offers)
 
 
-def match_in_turn(
-    needs: DataFrame, offers: DataFrame, searches: Sequence[Reach]
-) -> tuple[DataFrame, DataFrame]:
-    """Run :func:`match_nearby` for each reach in turn, on what the ones before it have left.
-
-    Returns all matches, and the offers that are still free.
-    """
+def match_in_turn(needs: DataFrame, offers: DataFrame, searches: Sequence[Reach]) -> DataFrame:
+    """Run :func:`match_nearby` for each reach in turn, on what the ones before it have left."""
     matches = []
     for reach in searches:
         if matches:
@@ -89,7 +106,7 @@ def match_in_turn(
             offers = materialize(offers)
         matches.append(match_nearby(needs, offers, reach))
         offers = _without(offers, matches[-1], "other_id")
-    return reduce(DataFrame.unionByName, matches), offers
+    return reduce(DataFrame.unionByName, matches)
 
 
 def _without(rows: DataFrame, matches: DataFrame, side: str) -> DataFrame:

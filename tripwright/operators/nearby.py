@@ -62,7 +62,7 @@ def assign_cars(
     """Give every request a car of its own if one is left in reach, or else nulls."""
     asking = materialize(sightings(requests, F.lit(1).alias("size")))
     offered = materialize(cars_with_room(cars))
-    matches, _ = match_in_turn(asking, offered, searches)
+    matches = match_in_turn(asking, offered, searches)
     sent = matches.join(offered.toDF(*(f"other_{name}" for name in offered.columns)), "other_id")
     return asking.join(sent, "id", "left").select(
         F.col("id").alias("user_doc_id"),
