@@ -266,3 +266,25 @@ def test_close_cars_come_first_however_small_the_blocks(spark, block_side):
     reach = Reach.of(seconds_before=60, seconds_after=0, place=250)
     matches = matching.match_nearby(frame(spark, needs), frame(spark, offers), reach, block_side)
     assert_same_rows(matches, [(n, n) for n in range(len(spots))])
+
+
+def test_the_pairs_tested_grow_with_the_rim_and_not_with_the_area(spark, monkeypatch):
+    tested, pairs_in = [], proximity._pairs_in
+
+    def counting(tiles, reach):
+        tested.append(tiles.pairs)
+        return pairs_in(tiles, reach)
+
+    monkeypatch.setattr(proximity, "_CROWD_ROWS", 4)
+    monkeypatch.setattr(proximity, "_pairs_in", counting)
+    rng, reach = random.Random(3), Reach.of(seconds_before=0, seconds_after=0, place=100)
+    queries = [(n, 0, (0.001 + n * 1e-5, 0.001), 1) for n in range(20)]
+    totals = []
+    for count in (4_000, 16_000):
+        targets = [(n, 0, (rng.uniform(0, 0.002), rng.uniform(0, 0.002)), 1) for n in range(count)]
+        found = proximity._count_crowds(frame(spark, queries), frame(spark, targets), reach)
+        expected = [(query[0], len(in_reach(query, targets, reach))) for query in queries]
+        assert_same_rows(found.groupBy("id").sum("neighbours"), expected)
+        totals.append(sum(tested) - sum(totals))
+    # Four times the targets, for the same queries: testing every pair would be four times the work.
+    assert totals[1] < 2.5 * totals[0]

@@ -7,7 +7,7 @@ materialize them first. All results are exact.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import replace
 from functools import reduce
 
@@ -31,6 +31,8 @@ _PAIRS_PER_TASK = 50_000_000
 _PILE_ROWS = 16
 _CROWD_ROWS = 512
 _PATCHES_PER_RADIUS = 4
+# No member is further from its crowd's middle than half the diagonal of a patch.
+_SLACK = 0.75
 
 _HIT = ("id", "at", "distance_m", "other_id", "other_at")
 
@@ -117,7 +119,8 @@ def _count_crowds(queries: DataFrame, targets: DataFrame, reach: Reach) -> DataF
     """Count each query's targets if some of them form crowds, or else return nothing.
 
     A crowd is treated as a pile at the middle of its patch. One that lies wholly within reach is
-    counted without looking at its members, so only the crowds on a query's rim are tested.
+    counted without looking at its members. Those on a query's rim are quartered and counted the
+    same way, level by level, so only a thin rim of members is tested however dense the area is.
     """
     patch = {end: metres / _PATCHES_PER_RADIUS for end, metres in reach.metres.items()}
     moved = targets.withColumns({f"exact_{end}": F.col(end) for end in patch}).withColumns(
@@ -127,27 +130,48 @@ def _count_crowds(queries: DataFrame, targets: DataFrame, reach: Reach) -> DataF
     if not crowds:
         return None
 
-    # No member is further from its crowd's middle than half the diagonal of a patch.
-    slack = {end: 0.75 * side for end, side in patch.items()}
-    padded = replace(reach, metres={end: reach.metres[end] + slack[end] for end in slack})
-    met = materialize(near_pairs(queries, crowds.heads, crowds.reach_to_heads(padded)))
-    inside = F.lit(True)
+    exact = ["id", "at", *(f"exact_{end} AS {end}" for end in patch)]
+    found = [_counted(near_pairs(queries, scattered.selectExpr(*exact), reach))]
+    padded = replace(reach, metres={end: reach.metres[end] + _SLACK * patch[end] for end in patch})
+    met = near_pairs(queries, crowds.heads, crowds.reach_to_heads(padded))
+    while True:
+        met, inside = materialize(met), _middle_within(reach, patch, -_SLACK)
+        found.append(crowds.open(met.where(inside), lowest=1).select("id", "at", "neighbours"))
+        on_rim = met.where(~inside).selectExpr(*queries.columns, "other_id AS tile")
+
+        patch = {end: side / 2 for end, side in patch.items()}
+        quarters = {end: _quarter(end, side) for end, side in patch.items()}
+        scattered = crowds.members.selectExpr(*moved.columns, "head AS tile").withColumns(quarters)
+        crowds = None
+        if max(patch.values()) > _MIN_RADIUS_M:
+            crowds, scattered = Piles.split(scattered, reach, _CROWD_ROWS)
+        rim = Tiles.count(on_rim, scattered.selectExpr(*exact, "tile"), _BLOCK_SIDE)
+        found.append(_counted(_pairs_in(rim, reach)))
+        if not crowds:
+            return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), found)
+        middles = (f"{end} AS other_{end}" for end in patch)
+        heads = crowds.members.selectExpr("tile", "head other_id", "since other_at", *middles)
+        met = (
+            on_rim.join(materialize(heads.distinct()), "tile")
+            .where(_middle_within(reach, patch, _SLACK))
+            .withColumn("distance_m", F.lit(None).cast("double"))
+        )
+
+
+def _middle_within(reach: Reach, patch: Mapping[str, float], sides: float) -> Column:
+    """Test the middle of a crowd against a reach that is wider by so many ``sides`` of a patch."""
+    within = F.lit(True)
     for end, metres in reach.metres.items():
         to_middle = geo.distance_m(*geo.lat_lon(end), *geo.lat_lon(f"other_{end}"))
-        inside &= to_middle <= metres - slack[end]
+        within &= to_middle <= metres + sides * patch[end]
+    return within
 
-    exact = ["id", "at", *(f"exact_{end} AS {end}" for end in patch)]
-    rim = Tiles.count(
-        met.where(~inside).selectExpr(*queries.columns, "other_id AS tile"),
-        crowds.members.selectExpr(*exact, "head AS tile"),
-        _BLOCK_SIDE,
-    )
-    whole = crowds.open(met.where(inside), lowest=1).select("id", "at", "neighbours")
-    return (
-        _counted(_pairs_in(rim, reach))
-        .unionByName(_counted(near_pairs(queries, scattered.selectExpr(*exact), reach)))
-        .unionByName(whole, allowMissingColumns=True)
-    )
+
+def _quarter(end: str, side: float) -> Column:
+    """Move from the middle of a patch to that of its quarter which holds the exact point."""
+    step = side / 2 / geo.METRES_PER_DEGREE
+    axes = zip(geo.lat_lon(end), geo.lat_lon(f"exact_{end}"))
+    return geo.point(*(at + F.when(exact < at, -step).otherwise(step) for at, exact in axes))
 
 
 class Neighbours:
