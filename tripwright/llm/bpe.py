@@ -8,6 +8,7 @@ only cuts texts into words and copies the ids of words that were folded before.
 from __future__ import annotations
 
 import base64
+import itertools
 import json
 import zlib
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -19,14 +20,24 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripwright.llm.batches import bounds_of, expand_ranges, sliced_batches, text_function, text_of
+from tripwright.llm.batches import (
+    bounds_of,
+    byte_lengths,
+    expand_ranges,
+    sliced_batches,
+    text_function,
+    text_of,
+)
 from tripwright.llm.expressions import let
-from tripwright.llm.vocabulary import SPLIT_PATTERN
+from tripwright.llm.vocabulary import SPLIT_PATTERN, Chunks
 from tripwright.scratch import materialize, temporary_scratch
 
 KNOWN_WORDS = 1_000_000
 
 _SHORT_WORD_BYTES = 64
+# A piece of a short word is one number: a rank, and in the low bits where the piece starts.
+_START_BITS = 7
+_NO_RANK = 2 ** (31 - _START_BITS) - 1
 _ENTRIES_PER_BUCKET = 3
 _SLICE_BYTES = 4 * 1024 * 1024
 # Two characters that no byte stands for.
@@ -36,12 +47,9 @@ Lookup = Callable[[Column], Column]
 
 
 def encode_documents(
-    docs: DataFrame,
-    tokens: Sequence[bytes],
-    pattern: str = SPLIT_PATTERN,
-    known_words: int = KNOWN_WORDS,
+    docs: DataFrame, tokens: Sequence[bytes], known_words: int = KNOWN_WORDS
 ) -> DataFrame:
-    """Add ``token_ids``: each match of ``pattern`` in ``text``, encoded by the ranks of ``tokens``.
+    """Add ``token_ids``: each match of ``SPLIT_PATTERN`` in ``text``, encoded with ``tokens``.
 
     The distinct words of the corpus are counted first, and those that recur are folded once each.
     Up to ``known_words`` of them, the most frequent, travel with the query, so no text is shuffled.
@@ -51,9 +59,9 @@ def encode_documents(
     column replaces any of the same name.
     """
     ranks = {token.decode("latin-1"): rank for rank, token in enumerate(tokens)}
-    known = _fold_frequent_words(docs, ranks, pattern, known_words)
+    known = _fold_frequent_words(docs, ranks, known_words)
     parts = text_function(
-        lambda texts: _copy_known(texts, pattern, known),
+        lambda texts: _copy_known(texts, known),
         "parts array<struct<ids array<int>, word string>>",
         _SLICE_BYTES,
     )(text_of("text"))["parts"]
@@ -75,21 +83,22 @@ def decode_ids(ids: Column, tokens: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda id_: F.get(pieces, id_)), "").cast("binary")
 
 
-def _split(texts: pa.Array, pattern: str) -> tuple[pa.DictionaryArray, np.ndarray]:
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Return all words as codes into the distinct ones, and the bounds of each text's words."""
-    find = regex.compile(pattern).findall
-    words = [pa.array(find(text, concurrent=False), pa.string()) for text in texts.to_pylist()]
-    return pa.concat_arrays(words).dictionary_encode(), bounds_of([len(own) for own in words])
+    chunks, find = Chunks(texts), regex.compile(SPLIT_PATTERN).findall
+    found = (find(run, concurrent=False) for run in chunks.distinct())
+    matches = pa.array(list(itertools.chain.from_iterable(found)), pa.string())
+    words = matches.dictionary_encode()
+    codes, bounds = chunks.spread(words.indices.to_numpy(), byte_lengths(matches))
+    return pa.DictionaryArray.from_arrays(codes, words.dictionary), bounds
 
 
-def _fold_frequent_words(
-    docs: DataFrame, ranks: Mapping[str, int], pattern: str, most: int
-) -> pa.RecordBatch:
+def _fold_frequent_words(docs: DataFrame, ranks: Mapping[str, int], most: int) -> pa.RecordBatch:
     """Return at most ``most`` distinct short words, all that reach some count, with their ids."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in sliced_batches(batches, "text", _SLICE_BYTES):
-            words = _split(batch["text"], pattern)[0]
+            words = _split(batch["text"])[0]
             counts = np.bincount(words.indices.to_numpy(), minlength=len(words.dictionary))
             yield pa.record_batch([words.dictionary, counts], ["word", "n"])
 
@@ -115,12 +124,12 @@ def _fold_frequent_words(
     return pa.record_batch([column.combine_chunks() for column in table.columns], ["word", "ids"])
 
 
-def _copy_known(texts: pa.Array, pattern: str, known: pa.RecordBatch) -> dict[str, pa.Array]:
+def _copy_known(texts: pa.Array, known: pa.RecordBatch) -> dict[str, pa.Array]:
     """Cut each text into parts: the ids of a run of known words, and the unknown word after it.
 
     The last part of a text has the empty word.
     """
-    words, text_bounds = _split(texts, pattern)
+    words, text_bounds = _split(texts)
     codes, offsets = words.indices.to_numpy(), known["ids"].offsets.to_numpy()
     matches = pc.index_in(known["word"], words.dictionary).fill_null(-1).to_numpy()
     rows = np.flatnonzero(matches >= 0)
@@ -161,54 +170,54 @@ def _with_map(entries: Mapping[str, int], use: Callable[[Lookup], Column]) -> Co
 
 def _encode(word: Column, rank_of: Lookup) -> Column:
     def of_bytes(data: Column) -> Column:
-        pieces = (
+        framed = F.concat(F.lit(_OPEN), data, F.lit(_CLOSE))
+        short = let(framed, lambda text: _merge_one_by_one(text, rank_of))
+        long = F.transform(_merge_rank_by_rank(data, rank_of), lambda piece: rank_of(piece))
+        return (
             F.when(data == "", F.array())
-            .when(rank_of(data).isNotNull(), F.array(data))
-            .when(F.length(data) <= _SHORT_WORD_BYTES, _merge_one_by_one(data, rank_of))
-            .otherwise(_merge_rank_by_rank(data, rank_of))
+            .when(rank_of(data).isNotNull(), F.array(rank_of(data)))
+            .when(F.length(data) <= _SHORT_WORD_BYTES, short)
+            .otherwise(long)
         )
-        return F.transform(pieces, lambda piece: rank_of(piece))
 
     return let(F.decode(word.cast("binary"), "ISO-8859-1"), of_bytes)
 
 
-def _single_bytes(data: Column) -> Column:
-    return F.split(data, "")
+def _merge_one_by_one(text: Column, rank_of: Lookup) -> Column:
+    """Fold a word's bytes, framed by two pieces that merge with nothing, into its ids.
 
+    Each piece keeps the rank that it would have together with the next. So the least number in the
+    array is the next merge, the leftmost on a tie, and a merge needs only two new lookups.
+    """
 
-def _merge_one_by_one(data: Column, rank_of: Lookup) -> Column:
-    """Fold with the rank of each neighbouring pair kept, so that a merge needs two lookups."""
-
-    def start(pieces: Column) -> Column:
-        ranks = F.transform(pieces, lambda piece, i: rank_of(F.concat(piece, F.get(pieces, i + 1))))
-        return F.struct(pieces.alias("pieces"), ranks.alias("ranks"))
+    def start_of(number: Column) -> Column:
+        return number.bitwiseAND(2**_START_BITS - 1)
 
-    def step(state: Column, _: Column) -> Column:
-        pieces, ranks = state["pieces"], state["ranks"]
+    def piece(start: Column, pair_bytes: Column | int) -> Column:
+        rank = F.coalesce(rank_of(F.substring(text, start, pair_bytes)), F.lit(_NO_RANK))
+        return F.shiftleft(rank, _START_BITS).bitwiseOR(start)
 
+    def step(pieces: Column, _: Column) -> Column:
         def merge_at(i: Column) -> Column:
-            before, left, right, after = (F.get(pieces, i + offset) for offset in range(-2, 2))
-            rest = (i + 2, F.size(pieces))
-            merged = F.array(F.concat(left, right))
-            around = [rank_of(F.concat(before, left, right)), rank_of(F.concat(left, right, after))]
-            return F.struct(
-                F.concat(F.slice(pieces, 1, i - 1), merged, F.slice(pieces, *rest)).alias("pieces"),
-                F.concat(F.slice(ranks, 1, i - 2), F.array(around), F.slice(ranks, *rest)).alias(
-                    "ranks"
-                ),
-            )
-
-        best = F.array_position(ranks, F.array_min(ranks)).cast("int")
-        return let(best, lambda i: F.when(i.isNull(), state).otherwise(merge_at(i)))
-
-    # A first piece that merges with nothing gives every real piece a left neighbour.
-    pieces = _single_bytes(F.concat(F.lit(_OPEN), data))
-    return F.aggregate(
-        F.sequence(F.lit(2), F.length(data)),
-        let(pieces, start),
-        step,
-        lambda state: F.slice(state["pieces"], 2, F.size(state["pieces"])),
-    )
+            before, own, after, beyond = (start_of(pieces[i + step]) for step in (-2, -1, 1, 2))
+            merged = F.array(piece(before, after - before), piece(own, beyond - own))
+            rest = F.slice(pieces, i + 2, F.size(pieces))
+            return F.concat(F.slice(pieces, 1, i - 2), merged, rest)
+
+        best = F.array_min(pieces)
+        merging = let(F.array_position(pieces, best).cast("int"), merge_at)
+        return F.when(best < _NO_RANK << _START_BITS, merging).otherwise(pieces)
+
+    def ids(pieces: Column) -> Column:
+        def id_of(number: Column, i: Column) -> Column:
+            start = start_of(number)
+            return rank_of(F.substring(text, start, start_of(pieces[i + 2]) - start))
+
+        return F.transform(F.slice(pieces, 2, F.size(pieces) - 3), id_of)
+
+    starts = F.sequence(F.lit(1), F.length(text) + 1)
+    single_bytes = F.transform(starts, lambda start: piece(start, 2))
+    return F.aggregate(F.sequence(F.lit(4), F.length(text)), single_bytes, step, ids)
 
 
 def _merge_rank_by_rank(data: Column, rank_of: Lookup) -> Column:
@@ -227,21 +236,22 @@ def _merge_rank_by_rank(data: Column, rank_of: Lookup) -> Column:
         def best_pair(pieces: Column) -> Column:
             def ranked(left: Column, i: Column) -> Column:
                 right = F.get(pieces, i + 1)
-                rank = F.coalesce(rank_of(F.concat(left, right)), F.lit(2**31 - 1))
+                rank = F.coalesce(rank_of(F.concat(left, right)), F.lit(_NO_RANK))
                 return F.struct(rank.alias("rank"), left.alias("left"), right.alias("right"))
 
             return F.array_min(F.transform(pieces, ranked))
 
         def merge(pair: Column) -> Column:
-            left, right, done = pair["left"], pair["right"], pair["rank"] == 2**31 - 1
-            merged = F.replace(state["marked"], F.concat(mark(left), mark(right)), mark(left, right))
+            left, right, done = pair["left"], pair["right"], pair["rank"] == _NO_RANK
+            apart = F.concat(mark(left), mark(right))
+            merged = F.replace(state["marked"], apart, mark(left, right))
             marked = F.when(done, state["marked"]).otherwise(merged)
             return F.struct(marked.alias("marked"), done.alias("done"))
 
         best = let(pieces_of(state["marked"]), best_pair)
         return F.when(state["done"], state).otherwise(let(best, merge))
 
-    marked = mark(F.array_join(_single_bytes(data), _CLOSE + _OPEN))
+    marked = mark(F.array_join(F.split(data, ""), _CLOSE + _OPEN))
     return F.aggregate(
         F.sequence(F.lit(2), F.length(data)),
         F.struct(marked.alias("marked"), F.lit(False).alias("done")),

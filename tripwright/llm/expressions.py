@@ -16,7 +16,7 @@ def row_key() -> Column:
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
     """Compute ``value`` once for ``use``. A lambda would otherwise redo or copy it per element."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
+    return F.aggregate(F.array(), value, lambda bound, _: bound, lambda bound: use(bound))
 
 
 def join_bytes(pieces: Column) -> Column:

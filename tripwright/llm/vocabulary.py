@@ -1,4 +1,4 @@
-"""Reading the ranks of a byte-level BPE vocabulary."""
+"""The ranks of a byte-level BPE vocabulary, and cutting texts where no token can cross."""
 
 from __future__ import annotations
 
@@ -6,6 +6,11 @@ import base64
 import os
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+
+from tripwright.llm.batches import binary_array, bounds_of, flat_bytes
+
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 
 # How the public byte-level vocabularies cut a text into words before merging.
@@ -13,7 +18,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 
 def read_ranks(path: str | None = None) -> list[bytes]:
-    """Return the tokens of a ``.tiktoken`` file by rank; by default the one in ``TOKENIZER_DIR``."""
+    """Return a ``.tiktoken`` file's tokens by rank; by default, of one in ``TOKENIZER_DIR``."""
     lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_bytes().splitlines()
     tokens = {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
     if sorted(tokens) != list(range(len(tokens))):
@@ -21,3 +26,38 @@ def read_ranks(path: str | None = None) -> list[bytes]:
     if missing := {bytes([byte]) for byte in range(256)} - set(tokens.values()):
         raise ValueError(f"the vocabulary lacks {len(missing)} single bytes")
     return [tokens[rank] for rank in range(len(tokens))]
+
+
+class Chunks:
+    """Texts cut between a visible character and a space, which no match of the pattern spans.
+
+    Most chunks of a batch recur, so a slow step need only see the ``distinct`` ones.
+    """
+
+    def __init__(self, texts: pa.Array):
+        data, text_bounds = flat_bytes(texts)
+        is_cut = _word_ends(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        self._chunks = binary_array(data, cuts).dictionary_encode()
+        self._text_bounds = np.searchsorted(cuts, text_bounds)
+
+    def distinct(self) -> list[str]:
+        """Return the distinct chunks in order, joined wherever they would be cut apart again."""
+        data, bounds = flat_bytes(self._chunks.dictionary)
+        return binary_array(data, bounds[~_word_ends(data)[bounds]]).view(pa.string()).to_pylist()
+
+    def spread(self, pieces: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Take pieces that make up the distinct chunks, and their sizes in bytes.
+
+        Returns the pieces of all texts in order, and the bounds of each text's pieces.
+        """
+        bounds = np.searchsorted(bounds_of(sizes), flat_bytes(self._chunks.dictionary)[1])
+        in_order = pa.ListArray.from_arrays(bounds, pieces).take(self._chunks.indices)
+        return in_order.flatten().to_numpy(), in_order.offsets.to_numpy()[self._text_bounds]
+
+
+def _word_ends(data: np.ndarray) -> np.ndarray:
+    is_end = np.zeros(len(data) + 1, bool)
+    is_end[1:-1] = (data[1:] == 0x20) & (data[:-1] > 0x20) & (data[:-1] < 0x7F)
+    return is_end
