@@ -16,4 +16,4 @@ def tokens() -> list[bytes]:
 @pytest.fixture(scope="session")
 def encoder(tokens) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})

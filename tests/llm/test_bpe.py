@@ -35,7 +35,8 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokens, encod
 
 def test_decoding_part_of_a_character_and_unknown_ids(spark, tokens):
     half = tokens.index(b"\xc3")
-    ids = small_table(spark, [([half],), ([-1, None, half, len(tokens)],), (None,)], "ids array<int>")
+    rows = [([half],), ([-1, None, half, len(tokens)],), (None,)]
+    ids = small_table(spark, rows, "ids array<int>")
     decoded = ids.select(bpe.decode_ids(F.col("ids"), tokens)).toArrow()[0].to_pylist()
     assert decoded == [b"\xc3", b"\xc3", None]
 

@@ -63,12 +63,14 @@ def test_orphans_cycles_and_repeated_messages(spark):
 
 def test_any_text_comes_back_and_the_mask_covers_the_answers(spark):
     pick = random.Random(2)
-    pieces = [*chat.RESERVED, "<|turn|>", "<|text|>", "</s>", "<", "[", "\\", "/s>", "INST]", "😀", "$0"]
+    pieces = [*chat.RESERVED, "<|turn|>", "<|text|>", "</s>"]
+    pieces += ["<", "[", "\\", "/s>", "INST]", "😀", "$0"]
     texts = [*ODD_TEXTS, "<" + "\\" * 50_000, "long " * 200_000]
     texts += ["".join(pick.choices(pieces, k=pick.randint(1, 6))) for _ in range(400)]
     roles = [pick.choice(["user", "assistant", "assistant", "<|text|>", None]) for _ in texts]
     rows = [(7, number, *turn) for number, turn in enumerate(zip(roles, texts))]
-    turns = small_table(spark, [rows[0], *reversed(rows), (8, None, "user", "b"), (8, 5, "user", "a")], TURNS)
+    unnumbered = [(8, None, "user", "b"), (8, 5, "user", "a")]
+    turns = small_table(spark, [rows[0], *reversed(rows), *unnumbered], TURNS)
     long, short = sorted(read(chat.format_reply_trees(chat.turns_as_replies(turns))))
     expected = [(role or "", text or "") for _, _, role, text in [rows[0], *rows]]
     assert [tuple(turn) for turn in long.turns] == expected
@@ -78,7 +80,7 @@ def test_any_text_comes_back_and_the_mask_covers_the_answers(spark):
     assert short.formatted == "<|turn|>user<|text|>a</s><|turn|>user<|text|>b</s>"
 
 
-@pytest.mark.parametrize("markers", [("<a>", "<a>", "<b>"), ("#", "<a>", "<b>"), ("<<a", "<b>", "<c>")])
+@pytest.mark.parametrize("markers", ["<a> <a> <b>", "# <a> <b>", "<<a <b> <c>"])
 def test_a_template_that_could_be_misread_is_refused(markers):
     with pytest.raises(ValueError):
-        chat.Template(*markers)
+        chat.Template(*markers.split())

@@ -126,7 +126,8 @@ def test_quality_of_odd_rows(spark, labelled):
 
 def test_known_words_come_first_and_unknown_ones_back_off(spark):
     # "abab" is a word of yy, although its n-grams are far more common in xx.
-    taught = documents(spark, ["ababab " * 99 + "q", "abab cdcd cdcd", "x"], lang=["xx", "yy", None])
+    lessons = ["ababab " * 99 + "q", "abab cdcd cdcd", "x"]
+    taught = documents(spark, lessons, lang=["xx", "yy", None])
     model = language.fit_language_model(taught)
     texts = ["ABAB!", "abababab", "zcdz", "zqz"]
     found = model.identify(pa.array(texts))
@@ -149,7 +150,7 @@ def test_languages_of_odd_rows_with_a_small_model(spark):
     assert all(0 <= row["score"] <= 1 for row in found.values())
 
     untaught = language.fit_language_model(taught.limit(0))
-    assert {row.lang_pred for row in language.identify_languages(docs, untaught).collect()} == {"und"}
+    assert set(by_id(language.identify_languages(docs, untaught), "lang_pred")) == {"und"}
     assert language.identify_languages(docs.limit(0), model).count() == 0
 
 
@@ -159,12 +160,13 @@ def test_held_out_accuracy_on_the_sample(spark, sample_dir):
         return {n: row for n, row in rows.items() if zlib.crc32(str(n).encode()) % folds == fold}
 
     docs = by_id(spark.read.parquet(f"{sample_dir}/documents.parquet"))
-    good = {n: r["quality"] for n, r in by_id(spark.read.parquet(f"{sample_dir}/labels.parquet")).items()}
+    labels = spark.read.parquet(f"{sample_dir}/labels.parquet").collect()
+    good = {row.doc_id: row.quality for row in labels}
     languages = held_out(queries.document_languages, 4, 2)
     scores = held_out(queries.passage_attention_quality, 5, 0)
     verdicts = held_out(queries.boosted_quality_rules, 5, 0)
     assert all(row["held_out"] for row in (*languages.values(), *scores.values()))
     assert np.mean([row["lang_pred"] == docs[n]["lang"] for n, row in languages.items()]) >= 0.99
     assert np.mean([row["predicted"] == good[n] for n, row in scores.items() if n in good]) >= 0.97
-    judged = [(row["kept"], good[n]) for n, row in verdicts.items() if n in good and not row["base_failed"]]
-    assert np.mean([kept == label for kept, label in judged]) >= 0.97
+    judged = [n for n, row in verdicts.items() if n in good and not row["base_failed"]]
+    assert np.mean([verdicts[n]["kept"] == good[n] for n in judged]) >= 0.97

@@ -39,7 +39,8 @@ def tree_of(sets) -> SignatureTree:
 )
 def test_the_tree_finds_every_link_and_every_group(sets, percent):
     expected = all_links(sets, percent)
-    assert sorted(tuple(sorted(link[:2])) for link in tree_of(sets).links(percent, True)) == expected
+    found = tree_of(sets).links(percent, True)
+    assert sorted(tuple(sorted(link[:2])) for link in found) == expected
     tree = tree_of(sets)
     assert len(list(tree.links(percent, False))) == len(sets) - len(set(tree.leaders()))
     assert tree.leaders().tolist() == components(len(sets), expected)

@@ -15,15 +15,21 @@ VECTORS = "vec_id long, embedding array<double>"
 
 
 def brute_force(vectors: dict[int, list[float]], asked, k: int = 10) -> list[tuple]:
+    def nearest(query: int) -> list[tuple[float, int]]:
+        others = (n for n in vectors if n != query)
+        return sorted((math.dist(vectors[query], vectors[n]), n) for n in others)[:k]
+
     return [
         (query, rank, other, pytest.approx(score))
         for query in sorted(asked)
-        for rank, (score, other) in enumerate(
-            sorted((math.dist(vectors[query], v), n) for n, v in vectors.items() if n != query)[:k], 1
-        )
+        for rank, (score, other) in enumerate(nearest(query), 1)
     ]
 
 
+def pairs(found) -> set[tuple[int, int]]:
+    return {(row.query_id, row.vec_id) for row in found.collect()}
+
+
 def test_cells_come_once_each_by_summed_distance():
     first, second = np.random.default_rng(0).integers(0, 9, (2, 7)).astype(float)
     cells = list(nearest_cells(first, second))
@@ -59,7 +65,7 @@ def test_clustered_vectors_need_few_cells(spark):
     vectors = dict(enumerate(points.tolist()))
     table = small_table(spark, list(vectors.items()), VECTORS)
     index = neighbours.build_index(table, sample_rows=1000)
-    found = {(r.query_id, r.vec_id) for r in neighbours.search(index, table.where("vec_id % 20 = 0")).collect()}
+    found = pairs(neighbours.search(index, table.where("vec_id % 20 = 0")))
     expected = {(query, other) for query, _, other, _ in brute_force(vectors, range(0, 2000, 20))}
     assert index.share < 0.1 and len(found & expected) >= 0.9 * len(expected)
 
@@ -68,6 +74,6 @@ def test_recall_on_the_sample(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/embeddings.parquet").collect()
     vectors = {row.vec_id: row.embedding for row in rows}
     expected = brute_force(vectors, [number for number in vectors if number % 100 == 0])
-    found = {(row.query_id, row.vec_id) for row in queries.nearest_embeddings(spark, sample_dir).collect()}
+    found = pairs(queries.nearest_embeddings(spark, sample_dir))
     assert len(found) == len(expected)
     assert sum((query, other) in found for query, _, other, _ in expected) >= 0.9 * len(expected)

@@ -29,7 +29,9 @@ def blocks_of(data: bytes) -> list[bytes]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.booleans(), st.integers(0, 5), st.floats(0, 0.99), st.integers(1, 60), st.binary(max_size=9))
+@given(
+    st.booleans(), st.integers(0, 5), st.floats(0, 0.99), st.integers(1, 60), st.binary(max_size=9)
+)
 def test_damage_costs_only_the_record_it_hits(compressed, hit, where, lost, noise):
     members = [gzip.compress(record(b), mtime=0) if compressed else record(b) for b in BLOCKS]
     at = int(where * len(members[hit]))
@@ -70,7 +72,7 @@ def test_one_member_may_hold_many_records_and_a_record_may_quote_another():
 def test_pages_come_back_with_revisits_resolved(spark, tmp_path):
     large, small = "é" * 500, "x" * 999
     htmls = [*ODD_TEXTS, large, small, large, small, large, "<p>" * 6_000_000]
-    rows = [(number, f"http://a.example/\r\n{number} é", html) for number, html in enumerate(htmls)]
+    rows = [(n, f"http://a.example/\r\n{n} é", html) for n, html in enumerate(htmls)]
     pages = small_table(spark, [*rows, rows[8], rows[12], (None, None, large)], PAGES)
     warc.write_warc(pages.selectExpr("*", "'mine' AS payload").repartition(3), str(tmp_path / "w"))
     archive = warc.read_warc(spark, str(tmp_path / "w"))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import functools
+import itertools
 import re
 from dataclasses import dataclass
 
@@ -36,8 +37,8 @@ class Template:
         markers = (self.turn_start, self.text_start, self.turn_end)
         if any(len(control) < 2 or "\\" in control for control in (*markers, *self.reserved)):
             raise ValueError("a control string needs two characters, and no backslash")
-        if any(a[0] in b[1:] or (i != j and a.startswith(b))
-               for i, a in enumerate(markers) for j, b in enumerate(markers)):
+        nested = any(a.startswith(b) for a, b in itertools.permutations(markers, 2))
+        if nested or any(a[0] in b[1:] for a in markers for b in markers):
             raise ValueError("markers must not be able to overlap each other")
 
     def escape(self, text: Column) -> Column:
@@ -54,7 +55,8 @@ class Template:
 
     def _openings(self, between: str, taken: str = "") -> str:
         controls = (self.turn_start, self.text_start, self.turn_end, *self.reserved)
-        return "|".join(f"{re.escape(c[0])}{taken}(?={between}{re.escape(c[1:])})" for c in controls)
+        parts = ((re.escape(control[0]), re.escape(control[1:])) for control in controls)
+        return "|".join(f"{first}{taken}(?={between}{rest})" for first, rest in parts)
 
     @functools.cached_property
     def _escaped(self) -> re.Pattern:
@@ -68,8 +70,7 @@ def turns_as_replies(turns: DataFrame) -> DataFrame:
     So repeated rows and turn numbers all stay. Rows without ``conv_id`` are one conversation.
     """
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(in_order).alias("number"))
-    return numbered.selectExpr(
+    return turns.withColumn("number", F.row_number().over(in_order)).selectExpr(
         "conv_id",
         "number AS message_id",
         "nullif(number - 1, 0) AS parent_id",
@@ -98,7 +99,8 @@ def format_reply_trees(
     parent, role and text stands. Those without an id, or on or below a cycle, are on no path.
     """
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
-    content = F.struct("parent_id", text_of("role").alias("role"), text_of("text").alias("text"), score.alias("score"))
+    texts = (text_of(name).alias(name) for name in ("role", "text"))
+    content = F.struct("parent_id", *texts, score.alias("score"))
     nodes = materialize(
         messages.where(F.col("message_id").isNotNull())
         # A struct key lets a null conv_id join like any other.
@@ -122,7 +124,7 @@ def format_reply_trees(
 
 
 def read_back(formatted: Column, loss_spans: Column, template: Template = Template()) -> Column:
-    """Return a formatted conversation's ``turns``, and the unescaped ``loss_text`` under its mask."""
+    """Return a conversation's ``turns``, and the unescaped ``loss_text`` under its mask."""
     turn = pa.struct({"role": pa.string(), "text": pa.string()})
     result = pa.struct({"turns": pa.list_(turn), "loss_text": pa.string()})
 
@@ -181,20 +183,17 @@ def _format(turns: DataFrame, template: Template, loss_role: str) -> DataFrame:
     rendered = turns.withColumn("head", head).withColumn(
         "turn", F.concat("head", template.escape(F.col("text")), F.lit(template.turn_end))
     )
-    end = F.sum(F.length("turn")).over(Window.partitionBy("tree", "leaf").orderBy(F.desc("distance")))
+    from_the_root = Window.partitionBy("tree", "leaf").orderBy(F.desc("distance"))
     span = F.struct(
         (F.col("end") - F.length("turn") + F.length("head")).alias("start"),
         (F.col("end") - len(template.turn_end)).alias("stop"),
     )
+    spans = F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, span)))
     in_order = F.sort_array(F.collect_list(F.struct("end", "turn")))["turn"]
     return (
-        rendered.withColumn("end", end)
+        rendered.withColumn("end", F.sum(F.length("turn")).over(from_the_root))
         .groupBy("tree", "leaf", "branch_rank", "branch_score")
-        .agg(
-            F.array_join(in_order, "").alias("formatted"),
-            F.sort_array(F.collect_list(F.when(F.col("role") == loss_role, span))).alias("loss_spans"),
-        )
-        .selectExpr(
-            "tree.conv_id", "leaf AS leaf_id", "branch_rank", "branch_score", "formatted", "loss_spans"
-        )
+        .agg(F.array_join(in_order, "").alias("formatted"), spans.alias("loss_spans"))
+        .withColumnsRenamed({"leaf": "leaf_id"})
+        .select("tree.conv_id", "leaf_id", "branch_rank", "branch_score", "formatted", "loss_spans")
     )

@@ -52,7 +52,7 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
-    usable = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda x: x != 0))
+    usable = vectors.where(F.isnotnull("vec_id") & finite & F.exists(vector, lambda x: x != 0))
     return usable.groupBy(F.col("vec_id").cast("long")).agg(F.min(vector).alias("embedding"))
 
 
@@ -75,14 +75,15 @@ def build_index(
     length, count = commonest
     usable = usable.where(F.size("embedding") == length)
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
-    drawn = usable.where(draw < sample_rows).select("embedding", F.xxhash64("vec_id").alias("order"))
+    drawn = usable.where(draw < sample_rows).withColumn("order", F.xxhash64("vec_id"))
     sample = _matrix(drawn.toArrow().sort_by("order")["embedding"], length)
     codebooks = fit_codebooks(sample, centroids)
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            first, second = codebooks.cells(_matrix(batch["embedding"], length))
-            yield batch.append_column("first", pa.array(first)).append_column("second", pa.array(second))
+            cells = codebooks.cells(_matrix(batch["embedding"], length))
+            names = [*batch.column_names, "first", "second"]
+            yield pa.record_batch([*batch.columns, *cells], names)
 
     columns = "vec_id long, embedding array<double>, first long, second long"
     entries = materialize(usable.mapInArrow(assign, columns))
@@ -173,7 +174,8 @@ def _rerank(queries: pa.Table, entries: pa.Table, codebooks: Codebooks, k: int)
     """Return each query's ``k`` nearest among the entries of the cells that it wants."""
     entries = entries.sort_by("vec_id")
     query_ids, ids = queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
-    asked, stored = (_matrix(side["embedding"], codebooks.dimensions) for side in (queries, entries))
+    asked = _matrix(queries["embedding"], codebooks.dimensions)
+    stored = _matrix(entries["embedding"], codebooks.dimensions)
     seconds, cells = queries["seconds"].combine_chunks(), entries["second"].to_numpy()
     longest = (stored**2).sum(axis=1).max(initial=0)
     found = [(query_ids[:0], ids[:0], np.zeros(0))]

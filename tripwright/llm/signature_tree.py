@@ -102,7 +102,8 @@ class SignatureTree:
             possible = self._levels[height].may_link(a, b, percent)
             a, b = a[possible], b[possible]
             if height and len(a):
-                a, b = (2 * a[:, None] + [0, 0, 1, 1]).ravel(), (2 * b[:, None] + [0, 1, 0, 1]).ravel()
+                a = (2 * a[:, None] + [0, 0, 1, 1]).ravel()
+                b = (2 * b[:, None] + [0, 1, 0, 1]).ravel()
                 exists = b < len(self._levels[height - 1].hidden)
                 stack.append((height - 1, a[exists], b[exists]))
             elif found := list(self._verify(self._leaves[a], self._leaves[b], percent, every)):

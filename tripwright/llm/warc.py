@@ -30,7 +30,9 @@ MIN_REVISIT_BYTES = 1000
 PAGE_ID_HEADER = "X-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _URL_CHARACTERS = "".join(map(chr, range(0x21, 0x7F)))
 _RECORDS_PER_FILE = 20_000
 
@@ -72,7 +74,7 @@ def write_warc(
     date: str = "1970-01-01T00:00:00Z",
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
 ) -> None:
-    """Write a record for each ``page_id``, ``url`` and ``html`` as ``.warc.gz`` files in a new folder.
+    """Write each row of ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new folder.
 
     Each record is a gzip member of its own and carries the capture ``date``. Of pages with equal
     payloads of ``min_revisit_bytes`` or more, the one with the largest id is the response and the
@@ -169,7 +171,7 @@ def _members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.Record
         members = [gzip.compress(_record(page, date), 4, mtime=0) for page in batch.to_pylist()]
         # A member ends with its size, so in a zero unless it is large. An empty member always does.
         ended = [m + gzip.compress(b"", mtime=0) if m[-1] else m for m in members]
-        yield pa.record_batch([pa.array([member[:-1] for member in ended], pa.binary())], ["member"])
+        yield pa.record_batch({"member": pa.array([member[:-1] for member in ended], pa.binary())})
 
 
 def _record(page: dict, date: str) -> bytes:
@@ -186,8 +188,9 @@ def _record(page: dict, date: str) -> bytes:
     block = _HTTP_HEAD.format(len(page["payload"])).encode()
     if not page["refers_to"]:
         return format_record(headers, block + page["payload"])
-    original = f"<{uuid.UUID(page['refers_to'], version=3).urn}>"
-    return format_record(headers | {"WARC-Profile": _REVISIT_PROFILE, "WARC-Refers-To": original}, block)
+    headers["WARC-Profile"] = _REVISIT_PROFILE
+    headers["WARC-Refers-To"] = f"<{uuid.UUID(page['refers_to'], version=3).urn}>"
+    return format_record(headers, block)
 
 
 def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

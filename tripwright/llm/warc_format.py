@@ -160,4 +160,5 @@ def _digest_holds(label: str, block: bytes) -> bool:
     if algorithm not in _HASHES:
         return True
     digest = hashlib.new(algorithm, block).digest()
-    return stated.rstrip("=") in (digest.hex(), base64.b32encode(digest).decode().lower().rstrip("="))
+    base32 = base64.b32encode(digest).decode().lower()
+    return stated.rstrip("=") in (digest.hex(), base32.rstrip("="))
