@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import bisect
 import collections
+import itertools
 from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
@@ -15,16 +16,18 @@ from pyspark.sql import functions as F
 from tripwright.llm.batches import (
     binary_array,
     bounds_of,
+    expand_ranges,
     flat_bytes,
     sliced_batches,
     text_of,
 )
-from tripwright.llm.vocabulary import SPLIT_PATTERN
+from tripwright.llm.vocabulary import SPLIT_PATTERN, Chunks
 
 # What one sequence costs to train on, in tokens: a fixed part, its length, and attention.
 COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096)}
 
 _SECTION_CHARS = 32 * 1024
+_SLICE_BYTES = 4 * 1024 * 1024
 
 _PIECES = "doc_id long, start long, copy int, tokens binary"
 _SEQUENCES = (
@@ -118,28 +121,28 @@ def _sections(text: str) -> Iterator[str]:
 def _cut(
     batches: Iterator[pa.RecordBatch], tokens: Sequence[bytes], longest: int, width: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    """Tokenise texts and cut them into pieces. ``copy`` lets repeated rows go to different shards."""
+    """Tokenise texts and cut them into pieces. ``copy`` spreads repeated rows over the shards."""
     ranks = {token: rank for rank, token in enumerate(tokens)}
-    encoder = tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    separator = np.array([len(tokens)], np.uint32)
-    for batch in sliced_batches(batches, "text"):
-        ids, owners, starts, sizes, copies = [], [], [], [], []
-        seen = collections.Counter()
-        for row, key in enumerate(zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())):
-            own = [encoder.encode_to_numpy(s, disallowed_special=()) for s in _sections(key[1])]
-            ids += [*own, separator]
-            total = sum(map(len, own)) + 1
-            seen[key] += 1
-            for start in range(0, total, longest):
-                owners.append(row)
-                starts.append(start)
-                sizes.append(min(longest, total - start))
-                copies.append(seen[key])
+    encoder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    token_bytes = np.array([len(token) for token in tokens])
+    for batch in sliced_batches(batches, "text", _SLICE_BYTES):
+        chunks = Chunks(batch["text"])
+        sections = (section for run in chunks.distinct() for section in _sections(run))
+        encoded = [encoder.encode_to_numpy(section, disallowed_special=()) for section in sections]
+        distinct = np.concatenate([np.zeros(0, np.uint32), *encoded]).astype(width)
+        ids, bounds = chunks.spread(distinct, token_bytes[distinct])
+        ids, totals = np.insert(ids, bounds[1:], len(tokens)), np.diff(bounds) + 1
+
+        counts = -(-totals // longest)
+        owners = np.repeat(np.arange(len(counts)), counts)
+        starts = expand_ranges(np.zeros_like(counts), counts) * longest
+        seen = collections.defaultdict(itertools.count)
+        copies = [next(seen[row]) for row in zip(batch["doc_id"].to_pylist(), totals.tolist())]
         pieces = {
             "doc_id": batch["doc_id"].take(owners),
-            "start": pa.array(starts, pa.int64()),
-            "copy": pa.array(copies, pa.int32()),
-            "tokens": binary_array(np.concatenate(ids).astype(width), bounds_of(sizes)),
+            "start": starts,
+            "copy": np.array(copies, np.int32)[owners],
+            "tokens": binary_array(ids, bounds_of(np.minimum(totals[owners] - starts, longest))),
         }
         yield pa.RecordBatch.from_pydict(pieces)
 
