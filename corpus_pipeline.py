@@ -6,6 +6,8 @@ works on all that the stage before it kept, and all but the last return the colu
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,8 @@ from tripwright.llm import language, near_duplicates, packing, quality_classifie
 from tripwright.llm.expressions import unused_name
 from tripwright.llm.training import labelled_sample
 from tripwright.llm.vocabulary import read_ranks
-from tripwright.scratch import materialize
+from tripwright.scratch import materialize, temporary_scratch
+from tripwright.session import build_session
 from tripwright.sources.dataset import Dataset
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -32,7 +35,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the dataset's labels; without any, all stay."""
+    """Drop what the classifier rejects. It learns from the labels; without any, all rows stay."""
     sample = labelled_sample(docs, Dataset(spark, sf_dir).table("labels"))
     quality = quality_classifier.quality_of(quality_classifier.fit_quality_classifier(sample))
     return docs.where(quality["score"] >= quality_classifier.THRESHOLD)
@@ -50,8 +53,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     kept, spans = (unused_name(docs.columns, name) for name in ("kept_bytes", "removed_spans"))
     cut = repeats.remove_repeats(docs, kept_column=kept, spans_column=spans)
-    text = F.when(F.col("text").isNotNull(), repeats.kept_text(F.col(kept)))
-    shortened = cut.withColumn("text", text).drop(kept, spans)
+    shortened = cut.withColumn("text", repeats.kept_text(F.col(spans))).drop(kept, spans)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
@@ -77,3 +79,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new Parquet folder for the sequences")
+    options, spark = parser.parse_args(), build_session()
+    with temporary_scratch(spark):
+        run(spark, options.data).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()

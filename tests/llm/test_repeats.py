@@ -82,6 +82,8 @@ def test_an_empty_table(spark):
     assert repeats.remove_repeats(documents(spark, [])).count() == 0
 
 
-def test_kept_text_drops_the_remains_of_a_divided_character(spark):
-    divided = F.lit("aé".encode()[:2] + "b漢".encode())
-    assert spark.range(1).select(repeats.kept_text(divided)).first()[0] == "ab漢"
+def test_kept_text_drops_the_remains_of_divided_characters(spark):
+    texts = ["aé-shared-é漢", "bũ-shared-èz", "\ufffd stays", None]
+    cut = repeats.remove_repeats(documents(spark, texts), 8)
+    kept = by_id(cut.withColumn("text", repeats.kept_text(F.col("removed_spans"))))
+    assert [kept[number]["text"] for number in range(4)] == ["a漢", "bz", "\ufffd stays", None]

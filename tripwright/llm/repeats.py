@@ -80,17 +80,15 @@ def remove_repeats(
     )
     removed = F.coalesce(found, F.array().cast(spans.schema[found].dataType))
     joined = docs.withColumn(key, row_key()).join(spans, key, "left")
-    added = {spans_column: removed, kept_column: _without(_bytes(), removed)}
+    added = {spans_column: removed, kept_column: join_bytes(_between(removed))}
     return joined.withColumns(added).drop(key, found)
 
 
-def kept_text(kept_bytes: Column) -> Column:
-    """Decode what is left of a text, without the remains of characters that a cut divided."""
-
-    def decode(values: pa.Array) -> pa.Array:
-        return pa.array([value.decode(errors="ignore") for value in values.to_pylist()], pa.string())
-
-    return F.arrow_udf(decode, "string")(kept_bytes)
+def kept_text(spans: Column) -> Column:
+    """Return ``text`` without the spans, and without the remains of characters that they divide."""
+    pieces = _between(spans).cast("array<string>")
+    whole = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\ufffd")))
+    return F.when(F.size(spans) > 0, F.array_join(whole, "")).otherwise(F.col("text"))
 
 
 @keeps_only_result
@@ -139,15 +137,15 @@ def _bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
-def _without(data: Column, spans: Column) -> Column:
-    starts, stops = F.array_prepend(spans["stop"], 0), F.array_append(spans["start"], F.length(data))
+def _between(spans: Column) -> Column:
+    """Return the bytes of ``text`` before, between and after the spans."""
 
-    def between(whole: Column) -> Column:
-        return F.zip_with(
-            starts, stops, lambda a, b: F.substring(whole, (a + 1).cast("int"), (b - a).cast("int"))
-        )
+    def pieces(data: Column) -> Column:
+        starts = F.array_prepend(spans["stop"], 0).cast("array<int>")
+        stops = F.array_append(spans["start"], F.length(data)).cast("array<int>")
+        return F.zip_with(starts, stops, lambda a, b: F.substring(data, a + 1, b - a))
 
-    return join_bytes(let(data, between))
+    return let(_bytes(), pieces)
 
 
 def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
