@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 * 1024 * 1024
+SLICE_BYTES = 1024 * 1024
 
 
 def text_of(name: str) -> Column:
@@ -85,6 +85,8 @@ def sliced_batches(
     for batch in batches:
         for rows in slices(byte_lengths(batch[column]), limit):
             yield batch[rows]
+        # A worker outlives its task, and would otherwise hold on to its greatest need.
+        pa.default_memory_pool().release_unused()
 
 
 def text_function(
@@ -97,6 +99,7 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         parts = [compute(texts[rows]) for rows in slices(byte_lengths(texts), limit)]
         tables = [pa.RecordBatch.from_pydict(dict(part), arrow_schema) for part in parts]
+        pa.default_memory_pool().release_unused()
         structs = [table.to_struct_array() for table in tables]
         return pa.chunked_array(structs, pa.struct(arrow_schema)).combine_chunks()
 

@@ -36,8 +36,8 @@ MAX_LANGUAGES = 1000
 _WORD = 0
 _BACKOFF = (_WORD, 4, 3, 2, 1)
 _UNSEEN_COUNT = 0.1
-_COUNTING_BYTES = 8 * 1024 * 1024
-_SCORE_CELLS = 4_000_000
+_COUNTING_BYTES = 4 * 1024 * 1024
+_SCORE_CELLS = 2_000_000
 
 
 @dataclass(frozen=True)
