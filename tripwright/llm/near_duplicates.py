@@ -99,7 +99,9 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
         .join(renamed.select("digest", "leader"), "digest", "left")
         .withColumn("group", group)
     )
-    firsts = grouped.groupBy("group").agg(_first_row().alias("first"))
+    # Stored, an aggregate gets a shuffle of its own, and only then can Spark split a hot key.
+    grouped = materialize(grouped)
+    firsts = materialize(grouped.groupBy("group").agg(_first_row().alias("first")))
     return grouped.join(firsts, "group").select(
         "doc_id",
         "key",
@@ -229,7 +231,7 @@ def _blocks(sets: DataFrame, rule: Similarity) -> tuple[DataFrame, bool]:
     ``may_miss`` places of both, and within ``larger_may_miss`` places of the smaller one.
     """
     held = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    shared = (
+    shared = materialize(
         held.groupBy("shingle")
         .agg(F.count("*").alias("holders"), F.min("node").alias("block"))
         .where("holders > 1")
@@ -279,7 +281,7 @@ def _unsettled_tile_pairs(members: DataFrame, rule: Similarity) -> DataFrame:
     )
     tile = "if(label = main, outer + pmod(hash(node), inner), pmod(hash(node), outer))"
     return (
-        members.join(blocks, "block")
+        members.join(materialize(blocks), "block")
         .withColumn("tile", F.expr(tile))
         .withColumn("other", F.expr("explode(sequence(0, outer + if(label = main, 0, inner) - 1))"))
         .where("tile != other")

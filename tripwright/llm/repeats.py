@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +31,7 @@ from tripwright.llm.batches import (
     SLICE_BYTES,
     binary_array,
     bounds_of,
+    byte_lengths,
     expand_ranges,
     flat_bytes,
     sliced_batches,
@@ -47,7 +48,7 @@ _SECTION_BYTES = 256 * 1024
 _MULTIPLIER = 0x9E3779B97F4A7C15
 
 _RUNS = "key binary, start long, windows int, lead int, route long"
-_PIECES = "key binary, start long, lead int, route long, bytes binary"
+_PIECES = "key binary, start long, stop long, lead int, route long, bytes binary"
 _SHARDS = (
     "bucket int, symbols binary, opens binary, "
     "pieces array<struct<key binary, start long, pad long, length long>>"
@@ -118,7 +119,7 @@ def repeated_spans(
         total_bytes += seen["bytes"] or 0
         if not seen["hot"]:
             break
-        pieces = _narrow(different.where(hot), windows, min_bytes)
+        pieces = _narrow(different.where(hot), windows, min_bytes).mapInArrow(_collapse, _PIECES)
     buckets = total_bytes // bucket_bytes + 1
     merged = (
         functools.reduce(DataFrame.union, comparable)
@@ -151,14 +152,16 @@ def _between(spans: Column) -> Column:
 def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Return the pieces whose route occurs more than once. Only their places are shuffled first."""
     runs = materialize(texts.mapInArrow(lambda batches: _find_runs(batches, min_bytes), _RUNS))
-    repeated = runs.groupBy("route").count().where("count > 1")
+    # Stored, the counts get a shuffle of their own, and only then can Spark split a hot route.
+    repeated = materialize(runs.groupBy("route").count().where("count > 1").drop("count"))
     # Sections keep both the list of runs and the bytes beside it small, however long a text is.
     wanted = (
         runs.join(repeated, "route", "semi")
         .groupBy("key", (F.col("start") - F.col("start") % _SECTION_BYTES).alias("section"))
         .agg(F.collect_set(F.struct("start", "windows", "lead", "route")).alias("runs"))
     )
-    section = F.substring("bytes", (F.col("section") + 1).cast("int"), _SECTION_BYTES + 2 * min_bytes)
+    first_byte = (F.col("section") + 1).cast("int")
+    section = F.substring("bytes", first_byte, _SECTION_BYTES + 2 * min_bytes)
     sections = texts.join(wanted, "key").withColumn("bytes", section)
     return sections.mapInArrow(lambda batches: _cut_pieces(batches, min_bytes), _PIECES)
 
@@ -222,7 +225,31 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[p
                 **{name: runs.field(name) for name in ("start", "lead", "route")},
                 "bytes": binary_array(data[places], bounds_of(sizes)),
             }
-            yield pa.RecordBatch.from_pydict(pieces)
+            yield from _collapse([pa.RecordBatch.from_pydict(pieces)])
+
+
+def _collapse(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on one of each batch's equal pieces. Where those lie follows as rows without bytes.
+
+    So a passage that many texts share, or a text that repeats itself, is counted before a shuffle.
+    """
+    for batch in batches:
+        kinds, keys = (batch[c].dictionary_encode().indices.to_numpy() for c in ("bytes", "key"))
+        stops = batch["start"].to_numpy() + byte_lengths(batch["bytes"])
+        batch = batch.add_column(2, "stop", pa.array(stops))
+        _, firsts, copies = np.unique(kinds, return_index=True, return_counts=True)
+        yield batch.take(firsts)
+
+        # With the texts far apart on one line, a single sweep unites the copies that overlap.
+        origins = keys.astype(np.int64) << 32
+        starts, stops = origins + batch["start"].to_numpy(), origins + stops
+        rows = np.flatnonzero(copies[kinds] > 1)
+        if len(rows):
+            rows = rows[np.argsort(starts[rows])]
+            opens = np.append(True, starts[rows[1:]] > np.maximum.accumulate(stops[rows[:-1]]))
+            ends = np.maximum.reduceat(stops[rows], np.flatnonzero(opens)) - origins[rows[opens]]
+            spans = batch.take(rows[opens]).set_column(2, "stop", pa.array(ends))
+            yield spans.set_column(5, "bytes", pa.nulls(len(ends), batch["bytes"].type))
 
 
 def _count_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -231,12 +258,14 @@ def _count_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     Rivals are other kinds on the same route; ``variants`` counts them. The windows of one piece
     have their anchor in different places, so they never equal each other.
     """
-    added = {"digest": F.unhex(F.md5("bytes")), "stop": F.col("start") + F.length("bytes")}
-    pieces, kind = materialize(pieces.withColumns(added)), ["route", "digest"]
+    kind = ["route", "digest"]
+    stored = materialize(pieces.withColumn("digest", F.unhex(F.md5("bytes"))))
+    pieces, collapsed = stored.where("digest IS NOT NULL"), stored.where("digest IS NULL")
     kinds = materialize(pieces.groupBy(*kind).count())
-    equal = pieces.join(kinds.where("count > 1"), kind, "semi").select("key", "start", "stop")
+    equal = pieces.join(kinds.where("count > 1"), kind, "semi").unionByName(collapsed)
     contested = kinds.groupBy("route").agg(F.count("*").alias("variants")).where("variants > 1")
-    return equal, pieces.dropDuplicates(kind).join(contested, "route")
+    different = pieces.dropDuplicates(kind).join(materialize(contested), "route")
+    return equal.select("key", "start", "stop"), different
 
 
 def _narrow(pieces: DataFrame, windows: int, min_bytes: int) -> DataFrame:
