@@ -209,7 +209,7 @@ def _linkable_sets(
         .join(own, "tag", "left")
         .withColumn("tag_is_shared", F.count("*").over(Window.partitionBy("tag")) > 1)
         .where(is_linkable | F.col("tag_is_shared"))
-        .select(F.monotonically_increasing_id().alias("node"), "digest", "first.doc_id", "first.key")
+        .selectExpr("monotonically_increasing_id() AS node", "digest", "first.doc_id", "first.key")
     )
     shingles = text_function(
         lambda texts: {"all": shingle_sets(texts, rule.shingle_words)}, "all array<long>"
@@ -242,7 +242,8 @@ def _blocks(sets: DataFrame, rule: Similarity) -> tuple[DataFrame, bool]:
         held.join(shared, "shingle")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle", "block"))).alias("shared"))
-        .select("node", "size", own.alias("own"), F.posexplode(prefix["block"]).alias("at", "block"))
+        .withColumn("own", own)
+        .select("node", "size", "own", F.posexplode(prefix["block"]).alias("at", "block"))
         .groupBy("node", "size", "block")
         .agg(F.bool_or(F.col("own") + F.col("at") <= rule.larger_may_miss(size)).alias("early"))
         .select("block", "node", "early", (size + _SET_OVERHEAD).alias("weight"))

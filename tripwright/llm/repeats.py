@@ -152,13 +152,19 @@ def _between(spans: Column) -> Column:
 def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     """Return the pieces whose route occurs more than once. Only their places are shuffled first."""
     runs = materialize(texts.mapInArrow(lambda batches: _find_runs(batches, min_bytes), _RUNS))
-    # Stored, the counts get a shuffle of their own, and only then can Spark split a hot route.
-    repeated = materialize(runs.groupBy("route").count().where("count > 1").drop("count"))
+    # A lone route names its one run, so the runs of a hot route are summed and never joined.
+    place = (F.max(name).alias(name) for name in ("key", "start"))
+    lone = runs.groupBy("route").agg(*place, F.count("*").alias("n")).where("n = 1")
+    run, is_run = F.struct("start", "windows", "lead", "route"), F.isnotnull("route")
     # Sections keep both the list of runs and the bytes beside it small, however long a text is.
     wanted = (
-        runs.join(repeated, "route", "semi")
+        runs.unionByName(lone.select("key", "start"), allowMissingColumns=True)
         .groupBy("key", (F.col("start") - F.col("start") % _SECTION_BYTES).alias("section"))
-        .agg(F.collect_set(F.struct("start", "windows", "lead", "route")).alias("runs"))
+        .agg(
+            F.collect_set(F.when(is_run, run)).alias("runs"),
+            F.collect_set(F.when(~is_run, F.col("start"))).alias("lone"),
+        )
+        .where("size(runs) > size(lone)")
     )
     first_byte = (F.col("section") + 1).cast("int")
     section = F.substring("bytes", first_byte, _SECTION_BYTES + 2 * min_bytes)
@@ -215,9 +221,13 @@ def _cut_pieces(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[p
     for batch in sliced_batches(batches, "bytes"):
         data, bounds = flat_bytes(batch["bytes"])
         origins = bounds[:-1] - batch["section"].to_numpy()
-        all_runs, parents = batch["runs"].flatten(), pc.list_parent_indices(batch["runs"])
+        all_runs = batch["runs"].flatten()
+        parents = pc.list_parent_indices(batch["runs"]).to_numpy()
+        lone = origins[pc.list_parent_indices(batch["lone"])] + batch["lone"].flatten().to_numpy()
+        is_shared = ~np.isin(origins[parents] + all_runs.field("start").to_numpy(), lone)
+        all_runs, parents = all_runs.filter(is_shared), parents[is_shared]
         for first in range(0, len(all_runs), at_once):
-            runs, owners = all_runs.slice(first, at_once), parents.slice(first, at_once).to_numpy()
+            runs, owners = all_runs.slice(first, at_once), parents[first : first + at_once]
             sizes = runs.field("windows").to_numpy() + min_bytes - 1
             places = expand_ranges(origins[owners] + runs.field("start").to_numpy(), sizes)
             pieces = {
