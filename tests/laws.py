@@ -5,6 +5,7 @@ Each check takes a query's result and its dataset, and works the truth out again
 
 from __future__ import annotations
 
+import itertools
 import json
 import math
 
@@ -624,3 +625,98 @@ def trip_time_intervals(result, data_dir):
         f" WHERE pickup_datetime < {CUTOFF}"
     )
     assert facts.value("SELECT avg(high_minutes - low_minutes) FROM result") < facts.value(spread)
+
+
+@law
+def archived_events_to_model(result, data_dir):
+    events = sql.decoded("(SELECT DISTINCT * FROM raw_messages)", schemas.TRIP_COLUMNS)
+    columns = ", ".join(schemas.TRIP_COLUMNS)
+    both = f"""(SELECT 'live' AS source, {columns} FROM decoded
+                WHERE is_object AND topic IN ('cars', 'users')
+                UNION ALL SELECT 'history', {columns} FROM trip_history)"""
+    facts = Facts(result, data_dir, f"{events}, {sql.clean_trips(both)}")
+    facts.same(
+        f"SELECT source, {FEATURES}, time_delta FROM result",
+        f"SELECT source, {FEATURES}, minutes FROM trips",
+    )
+    scored = "(SELECT *, time_delta AS minutes FROM result)"
+    facts.is_a_tree(scored, "prediction_mins")
+    facts.leaves_are_means(scored, "prediction_mins", 1e-5)
+    assert facts.error_ratio(scored, "prediction_mins") <= 0.55
+
+
+def least_driving(sources: np.ndarray, targets: np.ndarray) -> float:
+    """Give each vehicle, at a point in the complex plane, one target by the Hungarian method."""
+    n = len(sources)
+    price, owner, paid = np.zeros(n), np.full(n, -1), np.zeros(n)
+    for vehicle in range(n):
+        cost, via = np.abs(targets - sources[vehicle]) - price, np.full(n, -1)
+        reached = np.zeros(n, bool)
+        while owner[at := np.where(reached, np.inf, cost).argmin()] >= 0:
+            reached[at] = True
+            onward = cost[at] + np.abs(targets - sources[owner[at]]) - price - paid[at] + price[at]
+            closer = ~reached & (onward < cost)
+            cost[closer], via[closer] = onward[closer], at
+        price[reached] += cost[reached] - cost[at]
+        while at >= 0:
+            owner[at] = owner[via[at]] if via[at] >= 0 else vehicle
+            paid[at], at = abs(targets[at] - sources[owner[at]]), via[at]
+    return paid.sum()
+
+
+@law
+def fleet_rebalancing_plan(result, data_dir):
+    facts = Facts(result, data_dir)
+    balances = f"""
+        SELECT day, cell_lat, cell_lon, sum(change)::BIGINT AS balance FROM (
+          SELECT pickup_datetime::DATE AS day, {sql.cell(*sql.PICKUP)}, -1 AS change FROM trips
+          UNION ALL SELECT pickup_datetime::DATE, {sql.cell(*sql.DROPOFF)}, 1 FROM trips
+        ) GROUP BY ALL HAVING balance <> 0 ORDER BY day"""
+    facts.same(
+        "SELECT pickup_date, from_lat, from_lon, sum(vehicles) FROM result GROUP BY ALL"
+        " UNION ALL SELECT pickup_date, to_lat, to_lon, -sum(vehicles) FROM result GROUP BY ALL",
+        balances,
+    )
+    facts.none(
+        "SELECT * FROM result WHERE vehicles < 1 OR abs(distance_km - sqrt("
+        "pow((to_lat - from_lat) * 1.112, 2) + pow((to_lon - from_lon) * 0.843, 2))) > 1e-9"
+    )
+    facts.none("SELECT * EXCLUDE (vehicles), count(*) AS n FROM result GROUP BY ALL HAVING n > 1")
+    driven = dict(
+        facts.rows("SELECT pickup_date, sum(vehicles * distance_km) FROM result GROUP BY ALL")
+    )
+    for day, cells in itertools.groupby(facts.rows(balances), lambda row: row[0]):
+        lat, lon, balance = np.array([cell[1:] for cell in cells]).T
+        places = lat * 1.112j + lon * 0.843
+        least = least_driving(*(places.repeat(np.maximum(sign * balance, 0)) for sign in (1, -1)))
+        assert least - 1e-6 <= driven[day] <= least / 0.98 + 1e-6
+
+
+@law
+def service_zones(result, data_dir):
+    facts = Facts(result, data_dir)
+    rows = facts.rows("SELECT * FROM result ORDER BY cell_lat, cell_lon")
+    cells = {row[:2]: number for number, row in enumerate(rows)}
+    links = np.zeros((len(rows), len(rows)))
+    for *route, trips in facts.rows(f"SELECT {sql.ROUTE}, count(*) FROM trips GROUP BY ALL"):
+        links[cells[tuple(route[:2])], cells[tuple(route[2:])]] = trips
+    links += links.T
+    ends = links.sum(axis=1)
+    assert ends.all() and ends.tolist() == [row[2] for row in rows]
+    excess = links / ends.sum() - np.outer(ends, ends) / ends.sum() ** 2
+
+    def members(zones) -> np.ndarray:
+        numbers = np.unique(np.array(zones), axis=0, return_inverse=True)[1].ravel()
+        return np.eye(numbers.max() + 1)[numbers]
+
+    def modularity(zones: np.ndarray) -> float:
+        return np.trace(zones.T @ excess @ zones)
+
+    zones = members([row[3:5] for row in rows])
+    assert [row[3:5] for row in rows] == [rows[zones[:, z].argmax()][:2] for z in zones.argmax(1)]
+    assert [row[5] for row in rows] == pytest.approx([modularity(zones)] * len(rows), abs=1e-9)
+    for side in range(1, 11):
+        assert modularity(zones) >= modularity(members(np.array(list(cells)) // side)) - 1e-9
+    pulls = (excess - np.diag(np.diag(excess))) @ zones
+    assert 2 * (np.maximum(pulls.max(axis=1), 0) - (pulls * zones).sum(axis=1)).max() <= 0.001
+    assert 2 * np.triu(zones.T @ excess @ zones, 1).max() <= 0.001

@@ -33,6 +33,9 @@ CORE = {
     "stream_prediction_error",
     "trip_time_backtest",
     "trip_time_intervals",
+    "archived_events_to_model",
+    "fleet_rebalancing_plan",
+    "service_zones",
 }
 
 

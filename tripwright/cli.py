@@ -22,7 +22,7 @@ from tripwright.operators import cleaning, search
 from tripwright.plans.catalog import all_queries
 from tripwright.scratch import temporary_scratch
 from tripwright.session import build_session
-from tripwright.sources import indexes, trip_files
+from tripwright.sources import indexes, retention, trip_files
 from tripwright.sources.dataset import read_table_stream
 from tripwright.sources.tables import KeyedTable
 from tripwright.sources.topics import open_topics, read_topics
@@ -38,8 +38,10 @@ def _box(text: str) -> Box:
 
 
 _OPTIONS = {
+    "archive": {"help": "the folder of the archived CSV files, live and historical"},
     "catch_up": {"action": "store_true", "help": "stop once the present input is used up"},
     "checkpoint": {"help": "the folder that the job resumes from"},
+    "cutoff": {"help": "a date, with an optional time of day: older documents expire"},
     "data": {"help": "a dataset folder"},
     "fence": {"type": _box, "help": "min_lat,max_lat,min_lon,max_lon"},
     "field": {"choices": schemas.GEO_FIELDS},
@@ -63,6 +65,7 @@ _OPTIONS = {
     "size": {"type": int},
     "source": {"help": "the input folder; topics may also be at kafka://host:port/topic,topic"},
     "start_from": {"help": "the documents to merge into, if not those of the table"},
+    "summary": {"help": "the folder of the hourly counts of expired documents"},
     "topics": {"nargs": "+"},
     "unit": {"choices": list(METRES_PER_UNIT)},
     "validate": {"action": "store_true", "help": "report R-squared on a 60/40 split instead"},
@@ -129,6 +132,17 @@ def history_path(spark, folder, root, work, fence=SERVICE_AREA):
     workflows.run_history_path(CsvFolder(spark, folder), root, work, fence)
 
 
+@_command
+def feedback_path(
+    spark, source, history, archive, sink, work, file_format="csv", fence=SERVICE_AREA, output=None
+):
+    """Archive the live events beside the history, learn from both and publish the predictions."""
+    raw = trip_files.read_history(spark, history, file_format)
+    return workflows.run_feedback_path(
+        open_topics(spark, source), raw, archive, open_topics(spark, sink), work, fence
+    )
+
+
 @_command
 def live_path(spark, source, root, work, fence=SERVICE_AREA, catch_up=False):
     """Clean, publish and index the live events, ready to be searched."""
@@ -217,6 +231,13 @@ def reindex(spark, table, target, set_aside):
     indexes.reindex_predictions(indexes.read_documents(spark, table), *tables)
 
 
+@_command
+def expire(spark, root, summary, cutoff, topics=schemas.EVENT_INDEXES, output=None):
+    """Replace old documents by hourly map counts, while no job writes to their tables."""
+    retention.expire_documents(spark, root, summary, cutoff, topics)
+    return retention.read_summaries(spark, summary)
+
+
 @_command
 def compact(spark, table):
     """Fold a keyed table's changes into its base, while no job writes to it."""

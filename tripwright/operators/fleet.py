@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import clock, geo
-from tripwright.operators import graphs
-from tripwright.operators.cleaning import DROPOFF, PICKUP
+from tripwright.operators import graphs, transport
+from tripwright.operators.cleaning import DROPOFF, PICKUP, ROUTE
 from tripwright.operators.explore import CELL
+from tripwright.operators.hints import task_count
 from tripwright.operators.matching import match_nearby
 from tripwright.operators.ordered import with_earlier
 from tripwright.operators.search import CITY_CENTRE
@@ -18,6 +19,9 @@ from tripwright.scratch import materialize
 # A vehicle can take a pickup that is at most 500 m from its dropoff and 15 minutes after it.
 NEXT_FARE = Reach.of(seconds_before=900, seconds_after=0, place=500)
 
+# The kilometres from a map cell to the next one northwards and eastwards, at the city's latitude.
+CELL_KM = (1.112, 0.843)
+
 _MINUTES_PER_DAY = clock.DAY // clock.MINUTE
 
 
@@ -97,6 +101,42 @@ def fleet_imbalance(trips: DataFrame) -> DataFrame:
     )
 
 
+def rebalancing_plan(
+    trips: DataFrame, cell_km: tuple[float, float] = CELL_KM, tolerance: float = 0.02
+) -> DataFrame:
+    """Move the vehicles that each day's trips left over in some cells to those they drained.
+
+    The straight-line driving of a day is within the share ``tolerance`` of the least possible.
+    Trips are summed to a balance per pickup date and cell first. The dates are then planned side by
+    side, and a task holds at most the cells of the service area, however many trips there are.
+    """
+    ends = (
+        F.struct(F.struct(*geo.cell(*place)).alias("place"), F.lit(change).alias("change"))
+        for place, change in ((PICKUP, -1), (DROPOFF, 1))
+    )
+    pickup_date = F.col("pickup_datetime").cast("date").alias("pickup_date")
+    north, east = cell_km
+    place = "struct<cell_lat int, cell_lon int>"
+    moves = (
+        trips.select(pickup_date, F.inline(F.array(*ends)))
+        .groupBy("pickup_date", "place.cell_lat", "place.cell_lon")
+        .agg(F.sum("change").alias("balance"))
+        .where("balance != 0")
+        .withColumn("place", F.struct(*CELL))
+        .withColumns({"y": F.col("cell_lat") * north, "x": F.col("cell_lon") * east})
+        .repartition(task_count(trips.sparkSession), "pickup_date")
+        .groupBy("pickup_date")
+        .applyInArrow(
+            lambda day: transport.plan_moves(day, "pickup_date", tolerance),
+            f"pickup_date date, source {place}, target {place}, vehicles long",
+        )
+        .select("pickup_date", "source.*", "target.*", "vehicles")
+        .toDF("pickup_date", *ROUTE, "vehicles")
+    )
+    steps = F.col("to_lat") - F.col("from_lat"), F.col("to_lon") - F.col("from_lon")
+    return moves.withColumn("distance_km", F.hypot(steps[0] * north, steps[1] * east))
+
+
 def next_pickup_wait(trips: DataFrame) -> DataFrame:
     """Find, for each trip, the first pickup in its dropoff cell at or after its dropoff.
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripwright.models import dispatch, evaluation, staging, trip_time
-from tripwright.operators import carpool, fleet, nearby
+from tripwright.operators import carpool, fleet, nearby, zones
 from tripwright.schemas import CAR_INDEX, USER_INDEX
 from tripwright.sources.dataset import Dataset
 
@@ -20,6 +20,16 @@ def fleet_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
     return fleet.fleet_imbalance(Dataset(spark, data_dir).clean_trips())
 
 
+def fleet_rebalancing_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each night's moves of empty vehicles back to where the day's trips started."""
+    return fleet.rebalancing_plan(Dataset(spark, data_dir).clean_trips())
+
+
+def service_zones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The map cells divided into operating zones that keep their trips within themselves."""
+    return zones.service_zones(Dataset(spark, data_dir).clean_trips())
+
+
 def next_pickup_wait(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each vehicle would have waited for the next fare in its dropoff cell."""
     return fleet.next_pickup_wait(Dataset(spark, data_dir).clean_trips())

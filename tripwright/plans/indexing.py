@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from tripwright.operators import documents
 from tripwright.schemas import CAR_INDEX, EVENT_INDEXES, PREDICTION_INDEX
 from tripwright.scratch import scratch_folder
-from tripwright.sources import indexes
+from tripwright.sources import indexes, retention
 from tripwright.sources.dataset import Dataset
 from tripwright.streaming import indexing
 
 _CAR_FIELDS = ("trip_distance", "event_time", "seat_available")
 
+# Documents from before the last stored day are old.
+RETENTION_START = "2023-04-05"
+
 
 def index_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the cleaned events into new car and rider tables, and read the documents back."""
@@ -92,3 +95,19 @@ def scan_all_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "predicted_timedelta",
         "at_hour",
     )
+
+
+def expire_old_documents(
+    spark: SparkSession, data_dir: str, cutoff: str = RETENTION_START
+) -> DataFrame:
+    """Sum old car and rider documents into hourly map counts, remove them, and read both back."""
+    work = scratch_folder(spark, "expiry")
+    root, summary = f"{work}/indexes", f"{work}/summary"
+    for name, docs in Dataset(spark, data_dir).indexes(*EVENT_INDEXES).items():
+        unversioned = docs.withColumn("version", F.lit(None).cast("long"))
+        indexes.document_table(spark, f"{root}/{name}").replace(unversioned)
+    retention.expire_documents(spark, root, summary, cutoff)
+    staying = indexes.scan_documents(spark, root, EVENT_INDEXES)
+    return retention.hourly_counts(staying, ["index_name", "doc_id"]).unionByName(
+        retention.read_summaries(spark, summary), allowMissingColumns=True
+    )

@@ -6,6 +6,8 @@ from tripwright.plans.sql_fragments import (
     DOCUMENTS,
     FLAT_POINTS,
     POINTS,
+    TOTAL_DISTANCE,
+    cell,
     decoded,
     event_time,
     finite,
@@ -69,3 +71,13 @@ SELECT index_name, doc_id, index_name[:-2] AS doc_type, {POINTS}, trip_distance,
        seat_available, user_name, predicted_timedelta, at_hour
 FROM docs
 """
+
+EXPIRE_OLD_DOCUMENTS = f"""
+WITH {DOCUMENTS}
+SELECT index_name, if(event_time < TIMESTAMP '2023-04-05', NULL, doc_id) AS doc_id,
+       date_trunc('hour', event_time) AS hour_start, {cell("lat", "lon")},
+       count(*) AS docs, {TOTAL_DISTANCE} AS total_distance
+FROM docs LEFT JOIN (FROM points WHERE geo_field = 'pick_location') USING (index_name, doc_id)
+WHERE index_name <> 'predictions'
+GROUP BY 1, 2, 3, 4, 5
+"""

@@ -78,6 +78,15 @@ def history_files_to_prediction_index(spark: SparkSession, data_dir: str) -> Dat
     )
 
 
+def archived_events_to_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive the live events as CSV beside the history, and predict all trips from the files."""
+    data, work = Dataset(spark, data_dir), scratch_folder(spark, "feedback-path")
+    sink = FileTopics(spark, f"{work}/topics")
+    return workflows.run_feedback_path(
+        data.topics("raw_messages"), data.history(), f"{work}/archive", sink, work
+    )
+
+
 def predict_ride_requests(
     spark: SparkSession, data_dir: str, model_path: str | None = None
 ) -> DataFrame:

@@ -10,7 +10,7 @@ at a time.
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,11 +86,21 @@ class KeyedTable:
             self._start_generation(self.spark.range(0).select(*columns), "empty")
         return self
 
-    def replace(self, rows: DataFrame) -> KeyedTable:
-        """Make ``rows``, which are unique by key, the table's whole content in one step."""
-        self._start_generation(rows, "filled")
+    def replace(
+        self, rows: DataFrame, attached: Mapping[str, DataFrame] | None = None
+    ) -> KeyedTable:
+        """Make ``rows``, which are unique by key, the table's whole content in one step.
+
+        ``attached`` frames are stored by name in that same step, so they exist only if it was made.
+        """
+        self._start_generation(rows, "filled", attached)
         return self
 
+    def attachments(self, prefix: str) -> dict[str, str]:
+        """Return the paths of all frames that were attached under a name with this prefix."""
+        generations = (self._folder / name for name in self._folder.names(_GENERATION))
+        return {name: (at / name).path for at in generations for name in at.names(prefix)}
+
     def upsert(self, rows: DataFrame, unique: bool = False) -> None:
         """Write whole rows in one step. Those older than the stored row of their key are void.
 
@@ -169,11 +179,18 @@ class KeyedTable:
             raise FileNotFoundError(f"there is no table at {self._folder.path}")
         return self._folder / generations[-1]
 
-    def _start_generation(self, rows: DataFrame, start: str) -> None:
+    def _start_generation(
+        self, rows: DataFrame, start: str, attached: Mapping[str, DataFrame] | None = None
+    ) -> None:
         rows = rows.withMetadata(self.layout.version, {"layout": json.dumps(asdict(self.layout))})
         numbers = [int(name.split("-")[1]) for name in self._folder.names(_GENERATION)]
         name = f"{_GENERATION}{max(numbers, default=0) + 1:08d}-{start}"
-        self._folder.add_once(name, lambda path: rows.write.parquet(f"{path}/base"))
+
+        def write(path: str) -> None:
+            for part, frame in {**(attached or {}), "base": rows}.items():
+                frame.write.parquet(f"{path}/{part}")
+
+        self._folder.add_once(name, write)
         self._schema = rows.schema.toNullable()
         self._written.append(f"{self._folder.path}/{name}")
 

@@ -25,6 +25,9 @@ CSV_OPTIONS = {
     "ignoreTrailingWhiteSpace": "false",
 }
 
+# An archive may have line breaks in quoted fields. Such files cannot be split, so they stay small.
+ARCHIVE_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
+
 # Spark keeps this folder wherever a stream writes files.
 _STREAM_LOG = "_spark_metadata"
 
@@ -112,14 +115,19 @@ class LineTable:
         return batch.select(F.lit("").alias("folder"), "*")
 
 
-def read_trips_csv(spark: SparkSession, path: str) -> DataFrame:
+def write_archive(trips: DataFrame, path: str) -> None:
+    """Write the 18 trip columns unchanged, as header CSV files in a new folder."""
+    trips.select(*schemas.TRIP_COLUMNS).write.options(**ARCHIVE_OPTIONS).csv(path)
+
+
+def read_trips_csv(spark: SparkSession, path: str, archive: bool = False) -> DataFrame:
     """Read header CSV files as the 18 trip columns, by position and as text.
 
-    Delivered files have one record per line, and are split over tasks. An archive that a stream
-    wrote may have line breaks in quoted fields, so its files, which are small, are read whole.
+    Delivered files have one record per line, and are split over tasks. The files of an ``archive``
+    are read whole. One that a stream wrote is recognised as such.
     """
     reader = spark.read.schema(schemas.RAW_TRIP).options(**CSV_OPTIONS)
-    if (Folder(spark, path) / _STREAM_LOG).exists():
+    if archive or (Folder(spark, path) / _STREAM_LOG).exists():
         reader = reader.options(multiLine=True, lineSep="\n")
     return reader.csv(path)
 

@@ -9,14 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 from tripwright import schemas
 from tripwright.operators import lines, messages
 from tripwright.sources.topics import Topics
-from tripwright.sources.trip_files import CSV_OPTIONS, LineSource
+from tripwright.sources.trip_files import ARCHIVE_OPTIONS, LineSource
 from tripwright.streaming import runner
 from tripwright.streaming.deliveries import first_deliveries
 
 RAW_EVENT_FIELDS = (*schemas.TRIP_COLUMNS, "timestamp")
 
-_RECORDS_PER_FILE = 1_000_000
-
 
 def line_events(file_lines: DataFrame, topic: str) -> DataFrame:
     """Turn every record line into one raw event, stamped with the time at which it was read."""
@@ -54,7 +52,5 @@ def archive_csv(
     )
     events = decoded.where(~F.col("malformed"))
     records = events.selectExpr(*(f"nullif({name}, '') AS {name}" for name in schemas.TRIP_COLUMNS))
-    writer = records.writeStream.format("csv").options(
-        path=path, lineSep="\n", maxRecordsPerFile=_RECORDS_PER_FILE, **CSV_OPTIONS
-    )
+    writer = records.writeStream.format("csv").options(path=path, **ARCHIVE_OPTIONS)
     return runner.start(source.spark, writer, checkpoint, catch_up)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import hashlib
 import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,20 +15,31 @@ from tripwright import schemas
 from tripwright.functions.geo import SERVICE_AREA, Box
 from tripwright.models import trip_time
 from tripwright.operators import lines, messages
+from tripwright.sources import trip_files
+from tripwright.sources.folders import Folder
 from tripwright.sources.topics import FileTopics, Topics
 from tripwright.sources.trip_files import LineSource
 from tripwright.streaming.cleaning import run_stream_routing
 from tripwright.streaming.indexing import run_prediction_indexing, run_stream_indexing
+from tripwright.streaming.ingest import archive_csv
 
 log = logging.getLogger(__name__)
 
 
 def publish_batch(
-    df: DataFrame, sink: Topics, topic: str, fields: Sequence[str], origin: Column
+    df: DataFrame,
+    sink: Topics,
+    topic: str,
+    fields: Sequence[str],
+    origin: Column,
+    name: str | None = None,
 ) -> None:
-    """Publish each row's ``fields`` as one keyless JSON message that is named by ``origin``."""
+    """Publish each row's ``fields`` as one keyless JSON message that is named by ``origin``.
+
+    Topics in a folder take a batch of the same ``name`` only once.
+    """
     addressed = df.withColumns({"topic": F.lit(topic), "origin": origin})
-    sink.publish(messages.encode_messages(addressed, fields), uuid.uuid4().hex)
+    sink.publish(messages.encode_messages(addressed, fields), name or uuid.uuid4().hex)
 
 
 def run_batch_job(
@@ -78,6 +90,50 @@ def run_history_path(
     run_prediction_indexing(topics, root, f"{work}/indexing", catch_up=True).awaitTermination()
 
 
+def run_feedback_path(
+    source: Topics,
+    history: DataFrame,
+    archive: str,
+    sink: Topics,
+    work: str,
+    box: Box = SERVICE_AREA,
+) -> DataFrame:
+    """Archive the live events beside the history, learn from both and publish the predictions.
+
+    ``archive`` gets the CSV folders ``live`` and ``history``; the latter is written by the first
+    run only. The model sees nothing but these files, and each clean trip is returned with its
+    folder as ``source``. ``work`` holds the checkpoint and the predictions.
+
+    A run over the same files as an earlier one only completes it. Once more events are archived,
+    all trips are predicted anew under their old names, so they replace their indexed documents.
+    """
+    spark, editions = source.spark, Folder(source.spark, f"{work}/predictions")
+    archive_csv(source, f"{archive}/live", f"{work}/archiving", catch_up=True).awaitTermination()
+    Folder(spark, archive).add_once("history", lambda new: trip_files.write_archive(history, new))
+
+    def records(name: str) -> DataFrame:
+        return trip_files.read_trips_csv(spark, f"{archive}/{name}", archive=True).select(
+            F.lit(name).alias("source"),
+            F.col("_metadata.file_path").alias("file"),
+            F.monotonically_increasing_id().alias("row"),
+            "*",
+        )
+
+    raw = records("live").unionByName(records("history"))
+
+    def predict(path: str) -> None:
+        predictions, _ = trip_time.predict_history(raw, box, key=("source", "file", "row"))
+        place = F.row_number().over(Window.partitionBy("file").orderBy("row"))
+        predictions.withColumn("origin", F.concat_ws(":", "file", place)).write.parquet(path)
+
+    edition = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
+    editions.add_once(edition, predict)
+    stored = spark.read.parquet((editions / edition).path)
+    topic, fields = schemas.PREDICTION_INDEX, schemas.PREDICTION_FIELDS
+    publish_batch(stored, sink, topic, fields, F.col("origin"), edition)
+    return stored.select("source", *trip_time.FEATURES, trip_time.MINUTES, "prediction_mins")
+
+
 def run_live_path(
     source: Topics,
     root: str,
