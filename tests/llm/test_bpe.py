@@ -33,6 +33,12 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokens, encod
         assert (found[number]["decoded"], found[number]["word"]) == ((text or "").encode(), "mine")
 
 
+def test_a_word_of_a_hundred_thousand_random_letters(spark, tokens, encoder):
+    word = "".join(random.Random(0).choices(string.ascii_lowercase, k=100_000))
+    found = bpe.encode_documents(documents(spark, [word]), tokens).first()["token_ids"]
+    assert found == encoder.encode_ordinary(word)
+
+
 def test_decoding_part_of_a_character_and_unknown_ids(spark, tokens):
     half = tokens.index(b"\xc3")
     rows = [([half],), ([-1, None, half, len(tokens)],), (None,)]

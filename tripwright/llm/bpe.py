@@ -58,7 +58,7 @@ def encode_documents(
     No string is a special token. A null or empty text gives no ids. Every row stays, and the new
     column replaces any of the same name.
     """
-    ranks = {token.decode("latin-1"): rank for rank, token in enumerate(tokens)}
+    ranks = _rank_map(tokens)
     known = _fold_frequent_words(docs, ranks, known_words)
     parts = text_function(
         lambda texts: _copy_known(texts, known),
@@ -83,6 +83,12 @@ def decode_ids(ids: Column, tokens: Sequence[bytes]) -> Column:
     return F.array_join(F.transform(ids, lambda id_: F.get(pieces, id_)), "").cast("binary")
 
 
+def _rank_map(tokens: Sequence[bytes]) -> dict[str, int]:
+    """Map each token to its rank. Two bytes that meet in a token are listed after ``_CLOSE``."""
+    ranks = {token.decode("latin-1"): rank for rank, token in enumerate(tokens)}
+    return ranks | {_CLOSE + a + b: 0 for token in ranks for a, b in itertools.pairwise(token)}
+
+
 def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Return all words as codes into the distinct ones, and the bounds of each text's words."""
     chunks, find = Chunks(texts), regex.compile(SPLIT_PATTERN).findall
@@ -172,7 +178,8 @@ def _encode(word: Column, rank_of: Lookup) -> Column:
     def of_bytes(data: Column) -> Column:
         framed = F.concat(F.lit(_OPEN), data, F.lit(_CLOSE))
         short = let(framed, lambda text: _merge_one_by_one(text, rank_of))
-        long = F.transform(_merge_rank_by_rank(data, rank_of), lambda piece: rank_of(piece))
+        merged = F.transform(_stretches(data, rank_of), lambda s: _merge_rank_by_rank(s, rank_of))
+        long = F.transform(F.flatten(merged), lambda piece: rank_of(piece))
         return (
             F.when(data == "", F.array())
             .when(rank_of(data).isNotNull(), F.array(rank_of(data)))
@@ -220,6 +227,20 @@ def _merge_one_by_one(text: Column, rank_of: Lookup) -> Column:
     return F.aggregate(F.sequence(F.lit(4), F.length(text)), single_bytes, step, ids)
 
 
+def _stretches(data: Column, rank_of: Lookup) -> Column:
+    """Cut a long word between bytes that meet in no token. No merge can reach across such a cut."""
+
+    def marked(chars: Column) -> Column:
+        def with_cut(char: Column, i: Column) -> Column:
+            before = F.get(chars, i - 1)
+            apart = before.isNotNull() & rank_of(F.concat(F.lit(_CLOSE), before, char)).isNull()
+            return F.when(apart, F.concat(F.lit(_CLOSE), char)).otherwise(char)
+
+        return F.array_join(F.transform(chars, with_cut), "")
+
+    return F.split(let(F.split(data, ""), marked), _CLOSE)
+
+
 def _merge_rank_by_rank(data: Column, rank_of: Lookup) -> Column:
     """Fold a long word with one step for all pairs of a rank, so a run of a million takes few.
 
