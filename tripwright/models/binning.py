@@ -38,6 +38,31 @@ def bin_tops(binning: Bucketizer) -> dict[str, list[float]]:
     }
 
 
+def summarise(
+    binning: Bucketizer, df: DataFrame, discrete: Sequence[str], label: str
+) -> DataFrame:
+    """Return the mean ``label`` and the number of ``trips`` for each combination of bins."""
+    return (
+        binning.transform(df)
+        .groupBy(*discrete, *binning.getOutputCols())
+        .agg(F.avg(label).alias("label"), F.count("*").alias("trips"))
+    )
+
+
+def merge_summaries(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Return the summary of the trips of two summaries that were made with the same bins."""
+    mean = F.sum(F.col("label") * F.col("trips")) / F.sum("trips")
+    return (
+        first.unionByName(second)
+        .groupBy(*_features(first))
+        .agg(mean.alias("label"), F.sum("trips").alias("trips"))
+    )
+
+
+def _features(summary: DataFrame) -> list[str]:
+    return summary.drop("label", "trips").columns
+
+
 @dataclass(frozen=True)
 class OnBins:
     """A Spark ML tree, forest or boosting regressor that is to be trained on the summary."""
@@ -48,22 +73,24 @@ class OnBins:
         self, df: DataFrame, discrete: Sequence[str], continuous: Sequence[str], label: str
     ) -> PipelineModel:
         """Return the stages that bin, assemble and predict. ``discrete`` columns are not binned."""
+        binning = self.place_bins(df, continuous)
+        return self.fit_summary(binning, materialize(summarise(binning, df, discrete, label)))
+
+    def place_bins(self, df: DataFrame, continuous: Sequence[str]) -> Bucketizer:
+        """Cut each ``continuous`` column at its quantiles. ``df`` must have a row."""
         bins = self.regressor.getMaxBins()
         steps = bins * _QUANTILES_PER_BIN
         shares = [step / steps for step in range(steps)]
         quantiles = df.approxQuantile(list(continuous), shares, _RANK_ERROR)
-        binning = Bucketizer(
+        return Bucketizer(
             inputCols=list(continuous),
             outputCols=[f"{name}_bin" for name in continuous],
             splitsArray=[_splits(values, bins) for values in quantiles],
         )
-        features = [*discrete, *binning.getOutputCols()]
-        summary = materialize(
-            binning.transform(df)
-            .groupBy(*features)
-            .agg(F.avg(label).alias("label"), F.count("*").alias("trips"))
-        )
-        assembler = VectorAssembler(inputCols=features, outputCol="features")
+
+    def fit_summary(self, binning: Bucketizer, summary: DataFrame) -> PipelineModel:
+        """Train on a stored summary that was made with ``binning``."""
+        assembler = VectorAssembler(inputCols=_features(summary), outputCol="features")
         # Spark marks bins as categories, which a tree would group in any order.
         ordered = assembler.transform(summary).withMetadata("features", {})
         weighted = self.regressor.copy().setWeightCol("trips")

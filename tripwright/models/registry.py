@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright.models.trip_time import FEATURES, MINUTES, fit_trip_time
-from tripwright.scratch import materialize
+from tripwright.scratch import materialize, small_table
 from tripwright.sources.folders import Folder
 
 _VERSION = "version-"
+_TRAINING_COLUMNS = "trips long, mean double"
 
 
 class Release(NamedTuple):
@@ -39,15 +40,18 @@ class ModelRegistry:
         return max(self.versions(), default=-1) + 1
 
     def release(self, version: int, model: PipelineModel, training: DataFrame) -> None:
-        """Save a model under a new version. Readers see it only once it is complete."""
+        """Save a model under a new version, with the size and the mean of its ``training``."""
+        self.save(Release(version, model, *training.agg(F.count("*"), F.avg(MINUTES)).first()))
+
+    def save(self, release: Release) -> None:
+        """Store a release. Readers see it only once it is complete."""
 
         def write(path: str) -> None:
-            model.write().save(f"{path}/model")
-            training.agg(F.count("*").alias("trips"), F.avg(MINUTES).alias("mean")).write.json(
-                f"{path}/training"
-            )
+            release.model.write().save(f"{path}/model")
+            facts = release.training_trips, release.mean_minutes
+            small_table(self.spark, [facts], _TRAINING_COLUMNS).write.json(f"{path}/training")
 
-        self._folder.add_once(f"{_VERSION}{version:08d}", write)
+        self._folder.add_once(f"{_VERSION}{release.version:08d}", write)
 
     def ensure(self, trips: DataFrame) -> ModelRegistry:
         """Train version 0 on clean trips, unless a model has been released already."""
@@ -66,7 +70,7 @@ class ModelRegistry:
     def load(self, version: int) -> Release:
         if self._loaded is None or self._loaded.version != version:
             path = f"{self._folder.path}/{_VERSION}{version:08d}"
-            training = self.spark.read.schema("trips long, mean double").json(f"{path}/training")
+            training = self.spark.read.schema(_TRAINING_COLUMNS).json(f"{path}/training")
             self._loaded = Release(version, PipelineModel.load(f"{path}/model"), *training.first())
         return self._loaded
 

@@ -77,14 +77,19 @@ def regression_tree(max_depth: int = MAX_DEPTH, max_bins: int = MAX_BINS) -> OnB
     return OnBins(DecisionTreeRegressor(maxDepth=max_depth, maxBins=max_bins, seed=SEED))
 
 
+def predicts_nothing() -> PipelineModel:
+    """Return the model that stands in when there is no trip to learn from."""
+    log.warning("there are no trips to learn from")
+    return PipelineModel([SQLTransformer(statement=_PREDICTS_NOTHING)])
+
+
 def fit_model(df: DataFrame, regressor: Estimator | OnBins) -> PipelineModel:
     """Fit any regressor of ``label`` on ``features``. ``df`` is read more than once.
 
     Without a single trip to learn from, the model predicts for no row.
     """
     if df.isEmpty():
-        log.warning("there are no trips to learn from")
-        return PipelineModel([SQLTransformer(statement=_PREDICTS_NOTHING)])
+        return predicts_nothing()
     if isinstance(regressor, OnBins):
         return regressor.fit(df, ["pick_up_hour"], schemas.COORDINATES, MINUTES)
     return PipelineModel([feature_assembler(), regressor.fit(assemble_features(df))])

@@ -11,7 +11,8 @@ from tripwright import schemas
 from tripwright.functions import clock
 from tripwright.functions.geo import SERVICE_AREA, Box
 from tripwright.models import trip_time
-from tripwright.models.registry import ModelRegistry
+from tripwright.models.growing import GrowingTree
+from tripwright.models.registry import ModelRegistry, Release
 from tripwright.models.trip_time import FEATURES, MINUTES
 from tripwright.operators import cleaning, lines, messages
 from tripwright.scratch import materialize, materialize_counted, small_table
@@ -112,6 +113,9 @@ def run_model_refresh(
     the registry, each line once. A fixed share of them is never trained on, and both models are
     compared on it by mean absolute error. Every trial is recorded in a table, under the version
     that it would take in the registry. Live scoring picks a release up with its next batch.
+
+    The first trial after a start sums up all training trips; later ones add only their own to
+    that ``GrowingTree``.
     """
     spark, columns = source.spark, [*FEATURES, MINUTES]
     history = materialize(history.select(*columns))
@@ -119,6 +123,7 @@ def run_model_refresh(
     arrived = registry.arrivals().create()
     trials = KeyedTable(spark, trials_path, Layout(["batch"]))
     trials.ensure(StructType.fromDDL(f"{_TRIAL_COLUMNS}, version long"))
+    tree, summed = GrowingTree(spark), set()
 
     def retrain(batch: DataFrame, batch_id: int) -> None:
         name, version = runner.batch_name(batch, batch_id), registry.next_version()
@@ -133,20 +138,28 @@ def run_model_refresh(
         reader = spark.read.schema(split.schema).option("recursiveFileLookup", True)
         unseen = split.join(reader.parquet(arrived.path), list(lines.LINE_KEY), "anti")
         arrived.add_once(name, unseen.write.parquet)
-        recent = reader.parquet(arrived.path).select(*columns, "split")
-        held_out, held_out_trips = materialize_counted(recent.where("split = 'test'").drop("split"))
+        parts = {part for part in arrived.names("") if not part.startswith(("_", "."))}
+
+        def stored(names: set[str], side: str) -> DataFrame:
+            paths = (f"{arrived.path}/{part}" for part in sorted(names))
+            return reader.parquet(*paths).where(F.col("split") == side).select(*columns)
+
+        held_out, held_out_trips = materialize_counted(stored(parts, "test"))
         if not held_out_trips:
             return
-        training = history.unionByName(recent.where("split = 'train'").drop("split"))
-        challenger = trip_time.fit_trip_time(training)
+        if fresh := parts - summed:
+            training = history.unionByName(stored(parts, "train"))
+            tree.add(stored(fresh, "train") if summed else training, training)
+            summed.update(fresh)
+        challenger = tree.fit()
         new_error, old_error = (
             trip_time.r_squared(trip_time.score_trips(model, held_out)).first()["mae"]
             for model in (challenger, registry.latest().model)
         )
         better = new_error is not None and (old_error is None or new_error < old_error)
-        trial = (name, version, training.count(), held_out_trips, new_error, old_error, better)
+        trial = (name, version, tree.trips, held_out_trips, new_error, old_error, better)
         runner.upsert_batch(trials, small_table(spark, [trial], _TRIAL_COLUMNS), batch_id)
         if better:
-            registry.release(version, challenger, training)
+            registry.save(Release(version, challenger, tree.trips, tree.mean_minutes()))
 
     return runner.for_each_batch(source.stream(), retrain, checkpoint, catch_up, every=every)
