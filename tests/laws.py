@@ -181,7 +181,7 @@ def approx_busy_routes(result, data_dir):
 
 
 @law
-def forecast_cell_demand(result, data_dir):
+def forecast_cell_demand(result, data_dir, learnable=True):
     facts = Facts(result, data_dir)
     facts.same(
         "SELECT * EXCLUDE (forecast_pickups) FROM result",
@@ -203,6 +203,8 @@ def forecast_cell_demand(result, data_dir):
         "SELECT * FROM result WHERE NOT coalesce(isfinite(forecast_pickups)"
         " AND forecast_pickups >= 0, false)"
     )
+    if not learnable:
+        return
     assert (
         facts.value("SELECT sum(forecast_pickups) / sum(hour_mean) FROM result")
         == pytest.approx(1, abs=0.2)
@@ -382,7 +384,7 @@ def shared_ride_routes(result, data_dir):
 
 
 @law
-def predict_trip_history(result, data_dir):
+def predict_trip_history(result, data_dir, learnable=True):
     facts = Facts(result, data_dir)
     facts.same(
         "SELECT * EXCLUDE (prediction_mins) FROM result",
@@ -391,11 +393,13 @@ def predict_trip_history(result, data_dir):
     scored = "(SELECT *, time_delta AS minutes FROM result)"
     facts.is_a_tree(scored, "prediction_mins")
     facts.leaves_are_means(scored, "prediction_mins", 1e-5)
+    if not learnable:
+        return
     assert facts.error_ratio(scored, "prediction_mins") <= 0.55
 
 
 @law
-def validate_trip_time_model(result, data_dir):
+def validate_trip_time_model(result, data_dir, learnable=True):
     facts = Facts(result, data_dir)
     facts.same("SELECT trip_id, label FROM result", "SELECT trip_id, minutes FROM trips")
     scored = "(SELECT * FROM result JOIN trips USING (trip_id))"
@@ -409,6 +413,8 @@ def validate_trip_time_model(result, data_dir):
         "SELECT split, 1 - avg(pow(label - prediction, 2)) / var_pop(label)"
         " FROM result GROUP BY ALL",
     )
+    if not learnable:
+        return
     assert facts.error_ratio(test, "prediction", train) <= 0.85
 
 
@@ -427,7 +433,7 @@ def history_files_to_prediction_index(result, data_dir):
 
 
 @law
-def predict_ride_requests(result, data_dir):
+def predict_ride_requests(result, data_dir, learnable=True):
     facts = Facts(result, data_dir)
     facts.same(
         "SELECT * EXCLUDE (predicted_minutes) FROM result",
@@ -435,11 +441,13 @@ def predict_ride_requests(result, data_dir):
             FROM (SELECT *, {sql.FLAT_POINTS} FROM user_docs) WHERE event_time IS NOT NULL
              AND {sql.in_area("pick_lat", "pick_lon")} AND {sql.in_area("drop_lat", "drop_lon")}""",
     )
+    if not learnable:
+        return
     facts.follows_trip_length()
 
 
 @law
-def stream_trip_time_predictions(result, data_dir):
+def stream_trip_time_predictions(result, data_dir, learnable=True):
     facts = Facts(result, data_dir)
     facts.same(
         f"SELECT topic, msg_partition, msg_offset, {FEATURES} FROM result",
@@ -447,12 +455,14 @@ def stream_trip_time_predictions(result, data_dir):
         f" {sql.COORDINATES}"
         f" FROM timed WHERE {sql.in_area(*sql.DROPOFF)}",
     )
+    if not learnable:
+        return
     facts.follows_trip_length()
 
 
 @law
-def stream_model_refresh(result, data_dir):
-    stream_trip_time_predictions(result, data_dir)
+def stream_model_refresh(result, data_dir, learnable=True):
+    stream_trip_time_predictions(result, data_dir, learnable)
     connection = connect(data_dir, result=result)
     ((version, released, challenger, incumbent),) = connection.sql(
         "SELECT DISTINCT model_version, challenger_released, challenger_mae, incumbent_mae"
@@ -553,7 +563,7 @@ def compare_trip_time_models(result, data_dir):
 
 
 @law
-def trip_time_backtest(result, data_dir):
+def trip_time_backtest(result, data_dir, learnable=True):
     facts = Facts(result, data_dir)
     facts.db.execute(
         """CREATE TABLE weeks AS
@@ -576,6 +586,8 @@ def trip_time_backtest(result, data_dir):
     facts.none(
         f"SELECT * FROM {scored} WHERE predicted_minutes NOT BETWEEN low - 1e-9 AND high + 1e-9"
     )
+    if not learnable:
+        return
     assert facts.value(
         f"SELECT avg(abs(minutes - predicted_minutes)) / avg(abs(minutes - mean)) FROM {scored}"
     ) <= 0.85
@@ -602,7 +614,7 @@ def trip_time_error_breakdown(result, data_dir):
 
 
 @law
-def trip_time_intervals(result, data_dir):
+def trip_time_intervals(result, data_dir, learnable=True):
     facts = Facts(result, data_dir)
     facts.same(
         "SELECT trip_id, minutes FROM result",
@@ -616,6 +628,8 @@ def trip_time_intervals(result, data_dir):
         f"SELECT {FEATURES} FROM result JOIN trips USING (trip_id) GROUP BY ALL"
         " HAVING count(DISTINCT (low_minutes, high_minutes)) > 1"
     )
+    if not learnable:
+        return
     held = facts.value(
         "SELECT avg((minutes BETWEEN low_minutes AND high_minutes)::INTEGER) FROM result"
     )

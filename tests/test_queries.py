@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 
 import pytest
 
@@ -21,6 +22,11 @@ NEED_REGULAR_TRIPS = {
     *(name for name in LAWS if QUERIES[name].__module__.endswith("prediction")),
 }
 
+# These laws can leave accuracy aside; all that they say of rows and leaves holds on any data.
+HOLD_WITHOUT_A_PATTERN = {
+    name for name, law in LAWS.items() if "learnable" in inspect.signature(law).parameters
+}
+
 CORE = {
     "prepare_training_set",
     "validate_trip_time_model",
@@ -61,6 +67,13 @@ def test_on_awkward_data(spark, awkward_dir, name):
     check(spark, name, awkward_dir)
 
 
+@pytest.mark.parametrize("name", sorted(HOLD_WITHOUT_A_PATTERN))
+def test_models_on_awkward_data(spark, awkward_dir, name):
+    result = QUERIES[name](spark, awkward_dir).toArrow()
+    assert result.num_rows > 0
+    LAWS[name](result, awkward_dir, learnable=False)
+
+
 @pytest.mark.parametrize(
     ("lat", "lon", "km"),
     [(89.97, 100.0, 12), (10.0, -179.995, 4), (-90.0, 0.0, 0), (0.0, 9.0, 25_000)],
