@@ -20,6 +20,7 @@ from tripwright.session import build_session
 from tripwright.sources.dataset import Dataset
 
 MIN_LANGUAGE_SCORE = 0.5
+MIN_PASSAGE_WORDS = 51
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,12 +48,14 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every 400-byte passage that still occurs twice, and update ``n_chars``.
+    """Cut every passage of 400 bytes or over 50 words that still occurs twice; update ``n_chars``.
 
     Every row stays, even if nothing is left of its text. A null text stays null.
     """
     kept, spans = (unused_name(docs.columns, name) for name in ("kept_bytes", "removed_spans"))
-    cut = repeats.remove_repeats(docs, kept_column=kept, spans_column=spans)
+    cut = repeats.remove_repeats(
+        docs, kept_column=kept, spans_column=spans, min_words=MIN_PASSAGE_WORDS
+    )
     shortened = cut.withColumn("text", repeats.kept_text(F.col(spans))).drop(kept, spans)
     if "n_chars" not in docs.columns:
         return shortened

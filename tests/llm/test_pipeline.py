@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import ODD_TEXTS, documents, edited, junk, prose
+from tests.llm.corpus import ODD_TEXTS, by_id, documents, edited, junk, prose
 from tripwright.scratch import materialize, small_table
 
 CLEAN, JUNK, COPIES, QUOTING, ODD = range(0, 60), range(60, 80), (80, 81), (82, 83), range(84, 92)
@@ -52,6 +52,21 @@ def test_each_stage_takes_effect_and_leaves_clean_documents_alone(spark, corpus_
     assert {doc_id for row in packed for doc_id in row.doc_ids} == set(shortened)
 
 
+def test_passages_of_over_fifty_words_are_cut_however_few_bytes_they_have(spark):
+    shortest, usual, fifty = " ".join("abcdefghijklmnopq" * 3), prose(1, 51), prose(2, 50)
+    few_long_words = " ".join(f"{number:020d}" for number in range(20))
+    assert len(shortest) == 101 and max(len(usual), len(fifty)) < 390 < 400 < len(few_long_words)
+    passages = [shortest, usual, few_long_words, fifty]
+    texts = [
+        f"{n}é{side}{gap}{passage}{gap}{side}{n}"
+        for n, passage in enumerate(passages)
+        for side, gap in (("x", " "), ("y", "\n"))
+    ]
+    cut = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), ""))
+    expected = [text.replace(passages[n // 2], "") for n, text in enumerate(texts[:6])] + texts[6:]
+    assert [cut[number]["text"] for number in range(8)] == expected
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import collections
+import re
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
@@ -67,6 +70,25 @@ def test_hot_routes_are_narrowed_without_changing_the_result(spark, min_bytes):
     assert_matches_counting(spark, texts, min_bytes, route_pieces=2, bucket_bytes=4000)
 
 
+def test_word_windows_match_counting(spark):
+    words = prose(8, 40, "bb").split()
+    texts = [*ODD_TEXTS, "la " * 13, "lu " * 12, "\n ".join(words[20:]), *[prose(9, 12)] * 2]
+    texts += [f"{prose(n, n % 5)} {' '.join(words[n : n + 8 + n % 7])} é{n}" for n in range(24)]
+    # Two short repeats that overlap do not make a long one.
+    other = prose(10, 16).split()
+    texts += [" ".join(part) for part in (other, other[:11], other[5:])]
+    found = by_id(repeats.remove_repeats(documents(spark, texts), min_words=12, route_pieces=2))
+
+    matches = [list(re.finditer(rb"\S+", (text or "").encode())) for text in texts]
+    windows = [[own[at : at + 12] for at in range(len(own) - 11)] for own in matches]
+    counts = collections.Counter(tuple(w[0] for w in window) for own in windows for window in own)
+    for number, own in enumerate(windows):
+        twice = [window for window in own if counts[tuple(w[0] for w in window)] > 1]
+        cut = {at for window in twice for at in range(window[0].start(), window[-1].end())}
+        spans = found[number]["removed_spans"]
+        assert [at for span in spans for at in range(span["start"], span["stop"])] == sorted(cut)
+
+
 def test_repeated_rows_shared_ids_and_clashing_columns(spark):
     texts = [prose(1, 30), prose(1, 30), prose(2, 30), prose(3, 30), None]
     extra = {name: ["mine"] * 5 for name in ("key", "found", "start", "kept_bytes")}

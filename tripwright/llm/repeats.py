@@ -12,6 +12,9 @@ anywhere, so the work is split without losing a match:
    Burrows-Wheeler transform, on words of eight bytes that are aligned at the anchor.
 4. The next stage merges a bucket's transforms (``bwt.merge``). The common prefixes give the
    intervals of suffixes that share a window's whole words; the two part words decide the rest.
+
+Passages of a given number of words take the same way. Each word is first replaced by a code of
+eight bytes, so that one window holds that many words however long they are.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,6 +50,7 @@ _NARROWER_WINDOWS = (64, 8, 1)
 _SCAN_BITS = 16
 _SECTION_BYTES = 256 * 1024
 _MULTIPLIER = 0x9E3779B97F4A7C15
+_CODE_BYTES = 8
 
 _RUNS = "key binary, start long, windows int, lead int, route long"
 _PIECES = "key binary, start long, stop long, lead int, route long, bytes binary"
@@ -61,23 +66,26 @@ def remove_repeats(
     min_bytes: int = MIN_BYTES,
     spans_column: str = "removed_spans",
     kept_column: str = "kept_bytes",
+    min_words: int | None = None,
     **limits: int,
 ) -> DataFrame:
     """Add two columns: the spans that are cut from each ``text``, and the bytes that are left.
 
     A byte is cut if a window that covers it also starts anywhere else, in any text or in its own.
     All occurrences go. Spans are the maximal cut runs, as ``start`` and ``stop`` in UTF-8 bytes, in
-    order. A cut can divide a character; ``kept_text`` drops such remains.
+    order. A cut can divide a character; ``kept_text`` drops such remains. With ``min_words``, every
+    run of that many words that occurs twice is cut as well, however few bytes it has.
 
     Every row stays, and the new columns replace any of the same name. A null text is empty. A row
     that is repeated is a copy like any other, and ``doc_id`` may be null or shared. ``limits`` go
     to ``repeated_spans``.
     """
     key, found = (unused_name(docs.columns, name) for name in ("key", "found"))
-    spans = (
-        repeated_spans(docs, min_bytes, **limits)
-        .groupBy(F.col("key").alias(key))
-        .agg(F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(found))
+    runs = repeated_spans(docs, min_bytes, **limits)
+    if min_words is not None:
+        runs = _maximal(runs.unionByName(repeated_word_spans(docs, min_words, **limits)))
+    spans = runs.groupBy(F.col("key").alias(key)).agg(
+        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(found)
     )
     removed = F.coalesce(found, F.array().cast(spans.schema[found].dataType))
     joined = docs.withColumn(key, row_key()).join(spans, key, "left")
@@ -93,20 +101,40 @@ def kept_text(spans: Column) -> Column:
 
 
 @keeps_only_result
-def repeated_spans(
-    docs: DataFrame,
-    min_bytes: int = MIN_BYTES,
-    bucket_bytes: int = 4 * 1024 * 1024,
-    route_pieces: int = 2048,
-) -> DataFrame:
+def repeated_spans(docs: DataFrame, min_bytes: int = MIN_BYTES, **limits: int) -> DataFrame:
     """Return the maximal repeated runs as ``start`` and ``stop``, under each row's ``row_key``.
 
-    A merge takes about ``bucket_bytes`` of pieces, and a route with more than ``route_pieces``
-    different ones is narrowed. Neither limit changes the result.
+    Of the ``limits``, a merge takes about ``bucket_bytes`` of pieces, and a route with more than
+    ``route_pieces`` different ones is narrowed. Neither changes the result.
     """
     if min_bytes < 2:
         raise ValueError("min_bytes must be at least 2")
-    pieces = _pieces(docs.select(row_key().alias("key"), _bytes().alias("bytes")), min_bytes)
+    return _repeated_runs(_keyed_bytes(docs), min_bytes, **limits)
+
+
+@keeps_only_result
+def repeated_word_spans(docs: DataFrame, min_words: int, **limits: int) -> DataFrame:
+    """Like ``repeated_spans``, for windows of ``min_words`` words.
+
+    Words lie between ASCII white space, whose kind and amount do not matter, and are compared by
+    64-bit hashes. A span reaches from the first byte of a word to the last byte of one.
+    """
+    if min_words < 1:
+        raise ValueError("min_words must be at least 1")
+    texts = _keyed_bytes(docs)
+    coded = texts.mapInArrow(_code_words, "key binary, bytes binary")
+    runs = _repeated_runs(coded, min_words * _CODE_BYTES, **limits)
+    # A run may reach into codes that share a byte by chance, so only whole codes count.
+    first, end = F.ceil(F.col("start") / _CODE_BYTES), F.floor(F.col("stop") / _CODE_BYTES)
+    words = F.collect_list(F.struct(first.alias("first"), end.alias("end"))).alias("words")
+    found = materialize(runs.where(end - first >= min_words).groupBy("key").agg(words))
+    return texts.join(found, "key").mapInArrow(_place_words, _SPANS)
+
+
+def _repeated_runs(
+    texts: DataFrame, min_bytes: int, bucket_bytes: int = 4 * 1024 * 1024, route_pieces: int = 2048
+) -> DataFrame:
+    pieces = _pieces(texts, min_bytes)
     copies, comparable, total_bytes = [], [], 0
     for windows in (*(size for size in _NARROWER_WINDOWS if size < min_bytes), None):
         equal, different = _count_copies(pieces)
@@ -138,6 +166,47 @@ def _bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
+def _keyed_bytes(docs: DataFrame) -> DataFrame:
+    return docs.select(row_key().alias("key"), _bytes().alias("bytes"))
+
+
+def _find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return where the words start and stop, in texts that lie end to end."""
+    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
+    joined = np.zeros(len(data) + 1, bool)
+    joined[1:-1] = in_word[1:] & in_word[:-1]
+    joined[bounds] = False
+    return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
+
+
+def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace each text by the hashes of its words."""
+    for batch in sliced_batches(batches, "bytes"):
+        data, bounds = flat_bytes(batch["bytes"])
+        starts, stops = _find_words(data, bounds)
+        words_and_gaps = binary_array(data, np.append(np.column_stack([starts, stops]), len(data)))
+        words = words_and_gaps.take(2 * np.arange(len(starts))).dictionary_encode()
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
+        codes = binary_array(hashes[words.indices.to_numpy()], np.searchsorted(starts, bounds))
+        yield pa.RecordBatch.from_pydict({"key": batch["key"], "bytes": codes})
+
+
+def _place_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn each text's ranges of ``words`` into spans of its bytes."""
+    for batch in sliced_batches(batches, "bytes"):
+        data, bounds = flat_bytes(batch["bytes"])
+        starts, stops = _find_words(data, bounds)
+        ranges, owners = batch["words"].flatten(), pc.list_parent_indices(batch["words"]).to_numpy()
+        origins = bounds[owners]
+        before = np.searchsorted(starts, origins)
+        spans = {
+            "key": batch["key"].take(owners),
+            "start": starts[before + ranges.field("first").to_numpy()] - origins,
+            "stop": stops[before + ranges.field("end").to_numpy() - 1] - origins,
+        }
+        yield pa.RecordBatch.from_pydict(spans)
+
+
 def _between(spans: Column) -> Column:
     """Return the bytes of ``text`` before, between and after the spans."""
 
