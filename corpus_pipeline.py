@@ -32,7 +32,9 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language.language_of(model)["score"] >= MIN_LANGUAGE_SCORE)
+    found = unused_name(docs.columns, "language")
+    judged = language.with_language(docs, model, found)
+    return judged.where(F.col(found)["score"] >= MIN_LANGUAGE_SCORE).drop(found)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

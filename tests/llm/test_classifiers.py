@@ -154,6 +154,22 @@ def test_languages_of_odd_rows_with_a_small_model(spark):
     assert language.identify_languages(docs.limit(0), model).count() == 0
 
 
+@pytest.mark.parametrize("room", [0, 30])
+def test_the_size_of_the_head_changes_no_score(spark, room):
+    # "kaka" is frequent in aa and rare in bb; "lomituralo" is a word of bb that looks like aa.
+    lessons = [prose(1, 400) + " kaka" * 50, prose(2, 300, "bb") + " kaka lomituralo"]
+    taught = documents(spark, lessons, lang=["aa", "bb"])
+    texts = [*ODD_TEXTS, "kaka", "lomituralo", "Kaka-lomituralo,zqü lomituralo", *lessons]
+    texts += [prose(3, 40), prose(4, 40, "bb"), prose(3, 40)]
+    docs = documents(spark, texts, digest=["mine"] * len(texts))
+    whole = language.fit_language_model(taught).identify(pa.array(texts))
+    small = language.fit_language_model(taught, max_words=room, max_ngrams=room)
+    rows = language.identify_languages(docs, small).orderBy("doc_id").collect()
+    assert [row.lang_pred for row in rows] == whole["lang_pred"].to_pylist()
+    assert [row.score for row in rows] == pytest.approx(whole["score"].tolist(), abs=1e-9)
+    assert rows[9].lang_pred == "bb" and {row.digest for row in rows} == {"mine"}
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     def held_out(query, folds: int, fold: int) -> dict:
         rows = by_id(query(spark, sample_dir))

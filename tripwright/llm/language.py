@@ -3,17 +3,20 @@
 A word that the model knows is scored by its log frequency in each language. Any other word gets
 the mean score of its known character 4-grams; if it has none, of its 3-grams, and so on down to
 single letters (Jauhiainen, Linden and Jauhiainen, "HeLI, a Word-Based Backoff Method", 2016).
+
+The model knows every feature that it counted. The most frequent ones, its *head*, go to all
+executors. The others, its *tail*, stay in a table and are joined to the words that need them.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.llm.batches import (
@@ -26,8 +29,9 @@ from tripwright.llm.batches import (
     text_function,
     text_of,
 )
+from tripwright.llm.expressions import unused_name
 from tripwright.llm.words import Words
-from tripwright.scratch import materialize, temporary_scratch
+from tripwright.scratch import keeps_only_result, materialize
 
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
@@ -39,6 +43,9 @@ _UNSEEN_COUNT = 0.1
 _COUNTING_BYTES = 4 * 1024 * 1024
 _SCORE_CELLS = 2_000_000
 
+_VERDICT = "lang_pred string, score double"
+_HEAD_SUMS = "digest binary, n_words long, gains array<double>, rare array<string>"
+
 
 @dataclass(frozen=True)
 class FeatureTable:
@@ -52,65 +59,129 @@ class FeatureTable:
     language: np.ndarray
     gain: np.ndarray
 
-    def mean_gains(self, keys, owners, words: int, languages: int) -> tuple[np.ndarray, np.ndarray]:
-        """Return each word's mean gains over its known features, and whether it has any."""
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return the place of each key, and whether the table has it."""
         places = np.searchsorted(self.keys, keys)
         known = places < len(self.keys)
         known[known] = self.keys[places[known]] == keys[known]
+        return places, known
+
+    def sum_gains(self, keys, owners, words: int, languages: int) -> tuple[np.ndarray, np.ndarray]:
+        """Return each word's gains summed over its known features, and how many those are."""
+        places, known = self.find(keys)
         places, owners = places[known], owners[known]
         sizes = self.bounds[places + 1] - self.bounds[places]
         entries = expand_ranges(self.bounds[places], sizes)
         cells = np.repeat(owners, sizes) * languages + self.language[entries]
         sums = np.bincount(cells, self.gain[entries], words * languages).reshape(words, languages)
-        found = np.bincount(owners, minlength=words)
-        return sums / np.maximum(found, 1)[:, None], found > 0
+        return sums, np.bincount(owners, minlength=words)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned ``languages`` in name order, their log shares of all documents, and features."""
+    """The learned ``languages`` in name order, their log shares of all documents, and features.
+
+    ``tables`` are the head. ``tail`` has the other features, and is ``None`` if there are none.
+    """
 
     languages: list[str]
     log_priors: np.ndarray
     tables: dict[int, FeatureTable]
+    tail: DataFrame | None = None
 
     def identify(self, texts: pa.Array) -> dict[str, object]:
         """Return the likeliest language of each text, and the confidence in it."""
+        if self.tail is not None:
+            raise ValueError("a model with a tail needs Spark; use identify_languages")
         if not self.languages:
             return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
         tokens = Words(texts)
         words, word_bounds = _letter_words(tokens.vocabulary)
-        token_gains = sum_runs(self._word_gains(words), word_bounds)
-        sums = [sum_runs(column[tokens.codes], tokens.bounds) for column in token_gains.T.copy()]
-        n_words = sum_runs(np.diff(word_bounds)[tokens.codes], tokens.bounds)
+        return self._verdicts(*_sum_texts(tokens, word_bounds, self._word_gains(words)))
+
+    def _verdicts(self, sums: np.ndarray, n_words: np.ndarray) -> dict[str, object]:
         # The words of one text are far from independent, so n of them weigh as the root of n.
-        logits = (np.column_stack(sums) + self.log_priors) / np.maximum(n_words, 1)[:, None] ** 0.5
+        logits = (sums + self.log_priors) / np.maximum(n_words, 1)[:, None] ** 0.5
         confidence = 1 / np.exp(logits - logits.max(1, keepdims=True)).sum(1)
         best = np.where(n_words > 0, logits.argmax(1), len(self.languages))
         names = pa.array([*self.languages, UNDETERMINED]).take(best)
         return {"lang_pred": names, "score": np.where(n_words > 0, confidence, 0.0)}
 
-    def _word_gains(self, words: pa.Array) -> np.ndarray:
+    def _word_gains(self, words: pa.Array, *fetched: dict[int, FeatureTable]) -> np.ndarray:
         gains = np.zeros((len(words), len(self.languages)))
         unscored = np.arange(len(words))
         for level in _BACKOFF:
             keys, owners = _features(words.take(unscored), level)
-            means, known = self.tables[level].mean_gains(
-                keys, owners, len(unscored), len(self.languages)
-            )
-            gains[unscored[known]] = means[known]
+            parts = [
+                tables[level].sum_gains(keys, owners, len(unscored), len(self.languages))
+                for tables in (self.tables, *fetched)
+            ]
+            sums, found = map(sum, zip(*parts))
+            known = found > 0
+            gains[unscored[known]] = sums[known] / found[known, None]
             unscored = unscored[~known]
         return gains
 
+    def _slice_bytes(self) -> int:
+        return 4 * _SCORE_CELLS // max(len(self.languages), 4)
+
+    def _sum_head(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sum each text's gains over the words of the head, and list its other words."""
+        for batch in sliced_batches(batches, "text", self._slice_bytes()):
+            tokens = Words(batch["text"])
+            words, word_bounds = _letter_words(tokens.vocabulary)
+            gains, found = self.tables[_WORD].sum_gains(
+                *_features(words, _WORD), len(words), len(self.languages)
+            )
+            sums, n_words = _sum_texts(tokens, word_bounds, gains)
+            rare_bounds = bounds_of(found == 0)[word_bounds]
+            by_token = pa.ListArray.from_arrays(rare_bounds, words.filter(found == 0))
+            rare = by_token.take(tokens.codes)
+            text_bounds = rare.offsets.to_numpy()[tokens.bounds]
+            summed = {
+                "digest": batch["digest"],
+                "n_words": n_words,
+                "gains": _row_lists(sums),
+                "rare": pa.ListArray.from_arrays(text_bounds, rare.flatten()),
+            }
+            yield pa.RecordBatch.from_pydict(summed)
+
+    def _list_missing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """List the features of each word that the head lacks."""
+        for batch in sliced_batches(batches, "word"):
+            for level in _BACKOFF:
+                keys, owners = _features(batch["word"], level)
+                missing = ~self.tables[level].find(keys)[1]
+                wanted = {
+                    "word_id": batch["word_id"].take(owners[missing]),
+                    "level": np.full(missing.sum(), level, np.int32),
+                    "key": keys[missing],
+                }
+                yield pa.RecordBatch.from_pydict(wanted)
+
+    def _score_rare(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Score words by the head together with the ``features`` fetched for them."""
+        for batch in sliced_batches(batches, "word", self._slice_bytes()):
+            fetched = pa.table(pa.RecordBatch.from_struct_array(batch["features"].flatten()))
+            distinct = fetched.group_by(fetched.column_names, use_threads=False).aggregate([])
+            gains = self._word_gains(batch["word"], _tables(distinct))
+            yield pa.RecordBatch.from_pydict({"word": batch["word"], "gains": _row_lists(gains)})
+
+    def _judge_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sums = batch["gains"].flatten().to_numpy().reshape(-1, len(self.languages))
+            verdicts = self._verdicts(sums, batch["n_words"].to_numpy())
+            yield pa.RecordBatch.from_pydict({"digest": batch["digest"], **verdicts})
+
 
 def fit_language_model(
     docs: DataFrame, max_words: int = 600_000, max_ngrams: int = 100_000
 ) -> LanguageModel:
     """Count the words and n-grams of every ``text`` that has a ``lang``.
 
-    All rows count, repeated ones too. The model keeps the most frequent ``max_words`` words and
-    ``max_ngrams`` n-grams of each length, shared equally between the languages. That bounds what
-    is collected and sent to executors; rarer words are scored by backing off.
+    All rows count, repeated ones too, and every feature is kept. The head takes up to ``max_words``
+    entries for words and ``max_ngrams`` for the n-grams of each length. That bounds what is
+    collected and sent to executors, and changes the speed but not the scores.
     """
     labelled = docs.select(F.col("lang").cast("string"), text_of("text").alias("text"))
     labelled = labelled.where(F.col("lang").isNotNull() & (F.col("lang") != UNDETERMINED))
@@ -121,51 +192,113 @@ def fit_language_model(
     if not languages:
         return LanguageModel([], documents, {})
     numbers = F.array_position(F.lit(languages), F.col("lang")) - 1
-    room = F.when(F.col("level") == _WORD, max_words).otherwise(max_ngrams) / len(languages)
-    with temporary_scratch(docs.sparkSession):
-        counts = materialize(
-            labelled.select(numbers.alias("language"), "text")
-            .mapInArrow(_count_words, "language long, word string, n long")
-            .groupBy("language", "word")
-            .agg(F.sum("n").alias("n"))
-            .mapInArrow(_count_features, "level int, language long, key long, n long")
-            .groupBy("level", "language", "key")
-            .agg(F.sum("n").alias("n"))
-        )
-        # A table of how many features share each count finds the cut without ranking them all.
-        table = Window.partitionBy("level", "language")
-        cuts = (
-            counts.groupBy("level", "language", "n")
-            .agg(F.count("*").alias("features"))
-            .withColumn("so_far", F.sum("features").over(table.orderBy(F.desc("n"))))
-            .groupBy("level", "language")
-            .agg(
-                F.min(F.when(F.col("so_far") <= room, F.col("n"))).alias("least"),
-                F.sum(F.col("n") * F.col("features")).alias("total"),
-            )
-        )
-        kept = counts.join(F.broadcast(cuts), ["level", "language"]).where("n >= least")
-        features = kept.select("level", "language", "key", "n", "total").toArrow()
-    tables = {level: _table(features.filter(pc.field("level") == level)) for level in _BACKOFF}
-    return LanguageModel(languages, np.log(documents / documents.sum()), tables)
+    features = _learn_features(labelled.select(numbers.alias("language"), "text"))
+    # A table of how many entries share each count finds the cut without ranking them all.
+    room = F.when(F.col("level") == _WORD, max_words).otherwise(max_ngrams)
+    by_count = Window.partitionBy("level").orderBy(F.desc("overall"))
+    cuts = (
+        features.groupBy("level", "overall")
+        .agg(F.count("*").alias("entries"))
+        .withColumn("so_far", F.sum("entries").over(by_count))
+        .where(F.col("so_far") > room)
+        .groupBy("level")
+        .agg(F.max("overall"))
+        .collect()
+    )
+    in_tail = F.lit(False)
+    for level, overall in cuts:
+        in_tail |= (F.col("level") == level) & (F.col("overall") <= overall)
+    head, tail = (features.where(part).drop("overall") for part in (~in_tail, in_tail))
+    log_priors = np.log(documents / documents.sum())
+    return LanguageModel(languages, log_priors, _tables(head.toArrow()), tail if cuts else None)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred`` and its confidence ``score`` (0 to 1), in one pass without a shuffle.
+    """Add ``lang_pred`` and its confidence ``score`` (0 to 1).
 
     Only ``text`` is read, all of it. The new columns replace any of the same name, and every row
     stays. A text that is null or has no letter is ``und`` with score 0, and so is every text if
     the model learned no language. Unknown letters give the most common language, and a tie gives
-    the first by name.
+    the first by name. A model without a tail needs one pass and no shuffle.
     """
-    found = language_of(model)
-    return docs.withColumns({"lang_pred": found["lang_pred"], "score": found["score"]})
+    found = unused_name(docs.columns, "language")
+    added = {name: F.col(found)[name] for name in ("lang_pred", "score")}
+    return with_language(docs, model, found).withColumns(added).drop(found)
+
+
+def with_language(docs: DataFrame, model: LanguageModel, column: str) -> DataFrame:
+    """Add the columns of ``identify_languages`` as one struct, under a name not yet in use."""
+    text = text_of("text")
+    if model.tail is None:
+        identify = text_function(model.identify, _VERDICT, model._slice_bytes())
+        return docs.withColumn(column, identify(text))
+    key, digest = unused_name([*docs.columns, column], "digest"), F.unhex(F.md5(text))
+    verdicts = _judge_with_tail(docs.select(digest.alias("digest"), text.alias("text")), model)
+    verdict = F.struct("lang_pred", "score").alias(column)
+    found = verdicts.select(F.col("digest").alias(key), verdict)
+    return docs.withColumn(key, digest).join(found, key, "left").drop(key)
+
+
+@keeps_only_result
+def _learn_features(labelled: DataFrame) -> DataFrame:
+    """Return each feature's ``gain`` in each language that has it, and its ``overall`` count."""
+    counts = materialize(
+        labelled.mapInArrow(_count_words, "language long, word string, n long")
+        .groupBy("language", "word")
+        .agg(F.sum("n").alias("n"))
+        .mapInArrow(_count_features, "level int, language long, key long, n long")
+        .groupBy("level", "language", "key")
+        .agg(F.sum("n").alias("n"))
+    )
+    totals = counts.groupBy("level", "language").agg(F.sum("n").alias("total"))
+    totals = totals.withColumn("greatest", F.max("total").over(Window.partitionBy("level")))
+    gain = F.log(F.col("n") / F.col("total")) - F.log(_UNSEEN_COUNT / F.col("greatest"))
+    overall = F.sum("n").over(Window.partitionBy("level", "key"))
+    return counts.join(F.broadcast(totals), ["level", "language"]).select(
+        "level", "key", "language", gain.cast("float").alias("gain"), overall.alias("overall")
+    )
+
+
+@keeps_only_result
+def _judge_with_tail(texts: DataFrame, model: LanguageModel) -> DataFrame:
+    """Return the verdict on each distinct text. Of the words, only those outside the head move."""
+    head = replace(model, tail=None)
+    summed = materialize(texts.mapInArrow(head._sum_head, _HEAD_SUMS).dropDuplicates(["digest"]))
+    uses = summed.select("digest", F.explode("rare").alias("word"))
+    word_id = F.unhex(F.md5("word")).alias("word_id")
+    words = materialize(uses.select("word").distinct().select("word", word_id))
+    fetched = (
+        words.mapInArrow(head._list_missing, "word_id binary, level int, key long")
+        .join(model.tail, ["level", "key"])
+        .groupBy("word_id")
+        .agg(F.collect_set(F.struct(*model.tail.columns)).alias("features"))
+    )
+    word_gains = materialize(
+        words.join(fetched, "word_id", "left").mapInArrow(
+            head._score_rare, "word string, gains array<double>"
+        )
+    )
+    rare = uses.join(word_gains, "word").select("digest", F.lit(0).alias("n_words"), "gains")
+    sums = F.array(*(F.sum(F.col("gains")[number]) for number in range(len(model.languages))))
+    return (
+        summed.drop("rare")
+        .unionByName(rare)
+        .groupBy("digest")
+        .agg(F.sum("n_words").alias("n_words"), sums.alias("gains"))
+        .mapInArrow(head._judge_sums, f"digest binary, {_VERDICT}")
+    )
 
 
-def language_of(model: LanguageModel, column: str = "text") -> Column:
-    """Return the columns of ``identify_languages`` as one struct, for use in a filter."""
-    limit = 4 * _SCORE_CELLS // max(len(model.languages), 4)
-    return text_function(model.identify, "lang_pred string, score double", limit)(text_of(column))
+def _sum_texts(tokens: Words, word_bounds, gains: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return each text's summed gains and number of words, from the words of its tokens."""
+    token_gains = sum_runs(gains, word_bounds)
+    sums = [sum_runs(column[tokens.codes], tokens.bounds) for column in token_gains.T.copy()]
+    return np.column_stack(sums), sum_runs(np.diff(word_bounds)[tokens.codes], tokens.bounds)
+
+
+def _row_lists(matrix: np.ndarray) -> pa.Array:
+    bounds = np.arange(len(matrix) + 1) * matrix.shape[1]
+    return pa.ListArray.from_arrays(bounds, matrix.ravel().astype(np.float64))
 
 
 def _letter_words(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
@@ -226,10 +359,12 @@ def _count_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
             yield from sums.select(["level", "language", "key", "n"]).to_batches()
 
 
+def _tables(features: pa.Table) -> dict[int, FeatureTable]:
+    return {level: _table(features.filter(pc.field("level") == level)) for level in _BACKOFF}
+
+
 def _table(features: pa.Table) -> FeatureTable:
     features = features.sort_by([("key", "ascending"), ("language", "ascending")])
     keys, sizes = np.unique(features["key"].to_numpy(), return_counts=True)
-    n, totals = features["n"].to_numpy(), features["total"].to_numpy()
-    gain = np.log(n / totals) - np.log(_UNSEEN_COUNT / totals.max(initial=1))
     languages = features["language"].to_numpy().astype(np.int16)
-    return FeatureTable(keys, bounds_of(sizes), languages, gain.astype(np.float32))
+    return FeatureTable(keys, bounds_of(sizes), languages, features["gain"].to_numpy())
