@@ -11,20 +11,29 @@ from tripwright.llm import (
     near_duplicates,
     neighbours,
     packing,
+    phrases,
     quality_classifier,
     quality_rules,
     repeats,
+    token_counts,
     warc,
+    whitening,
 )
 from tripwright.llm.training import in_fold, labelled_sample
 from tripwright.llm.vocabulary import read_ranks
-from tripwright.scratch import scratch_folder
+from tripwright.scratch import materialize, scratch_folder
 from tripwright.sources.dataset import Dataset
 
 # The number of folds, and the one that is held out from learning.
 QUALITY_HOLDOUT = (5, 0)
 LANGUAGE_HOLDOUT = (4, 2)
 
+# The steps per unit and the origin of the grid that embeddings are put on before whitening.
+EMBEDDING_GRID = (64, 1_000_000)
+WHITENED_COMPONENTS = 16
+
+CONTEXT_TOKENS = 2_048
+
 
 def passage_attention_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chance that each document is of good quality; a fifth of the labels is held out."""
@@ -102,3 +111,27 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(spaced, 256).alias("ids_sha256"),
         F.sha2(bpe.decode_ids(ids, tokens), 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 16 whitened coordinates of each embedding; copies count once in the fit."""
+    gridded = whitening.on_grid(F.col("embedding"), *EMBEDDING_GRID).alias("embedding")
+    vectors = Dataset(spark, data_dir).table("embeddings").select("vec_id", gridded)
+    distinct = materialize(vectors.select("embedding").distinct())
+    return whitening.component_report(vectors, distinct, WHITENED_COMPONENTS)
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's bytes and tokens, and whether it exceeds a context of 2,048 tokens."""
+    docs = Dataset(spark, data_dir).table("documents")
+    return token_counts.count_tokens(docs, token_counts.read_counter()).select(
+        "doc_id",
+        F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+        "n_tokens",
+        (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"),
+    )
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations among the phrases that occur 100 times."""
+    return phrases.find_collocations(Dataset(spark, data_dir).table("documents"))
