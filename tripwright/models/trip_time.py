@@ -25,6 +25,7 @@ from tripwright.functions import geo
 from tripwright.functions.geo import SERVICE_AREA, Box
 from tripwright.models.binning import OnBins
 from tripwright.operators import cleaning
+from tripwright.operators.identity import IDENTITY, with_identity
 from tripwright.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -176,8 +177,14 @@ class Validation(NamedTuple):
 def validate_model(
     raw: DataFrame, box: Box = SERVICE_AREA, key: Sequence[str] = ("trip_id",)
 ) -> Validation:
-    """Clean raw history, train on 60% of it and score all of it."""
-    trips = materialize(with_split(cleaning.prepare_training_set(raw, box, key), key))
+    """Clean raw history, train on 60% of it and score all of it.
+
+    A trip's side is drawn from its seven cleaned values and its number among their copies. So the
+    split is the same for any layout or format of the files, and each copy has its own draw.
+    """
+    clean = materialize(cleaning.prepare_training_set(raw, box, key))
+    named = with_identity(clean, cleaning.TRAINING_COLUMNS, key)
+    trips = materialize(with_split(named, IDENTITY).drop(*IDENTITY))
     scored = score_trips(fit_trip_time(trips.where("split = 'train'")), trips)
     scores = dict(r_squared(scored, ["split"]).select("split", "r2").collect())
     return Validation(scored, scores.get("test"), scores.get("train"))

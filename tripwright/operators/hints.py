@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 BROADCAST_ROWS = 500_000
 
+# The low bits of ``monotonically_increasing_id``, which count the rows of a task.
+ROW_BITS = 33
+
 
 def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Like ``withColumns``, for costly expressions that filters will test.
