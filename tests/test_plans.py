@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import as_rows, assert_same_rows, write_csv_files
-from tripwright.operators import explore
+from tripwright.operators import explore, search
 from tripwright.operators.cleaning import prepare_training_set
 from tripwright.operators.lines import LINE_KEY, line_records
 from tripwright.plans import history
@@ -61,15 +61,25 @@ def test_stream_cleaning_decodes_once_and_does_not_shuffle(spark, sample_dir, pl
     assert "Exchange" not in plan and "EqualTo(topic,cars)" in plan
 
 
-def test_a_search_pushes_its_box_to_the_scan_and_never_sorts_all_matches(
-    spark, sample_dir, plan_of
-):
+def test_a_search_pushes_its_box_to_one_scan_and_shuffles_no_matches(spark, sample_dir, plan_of):
     plan = plan_of(searches.nearby_vehicles(spark, sample_dir))
     assert (
         "GreaterThanOrEqual(pick_location.lat,40.60" in plan
         and "LessThanOrEqual(pick_location.lon,-73.79" in plan
     )
-    assert "TakeOrderedAndProject" in plan
+    assert plan.count("FileScan") == 1 and "rangepartitioning" not in plan
+    steps = plan.splitlines()
+    assert all("partial_" in below for step, below in zip(steps, steps[1:]) if "Exchange" in step)
+
+
+@pytest.mark.parametrize("size", [0, 5, 2_000])
+def test_hits_and_total_do_not_depend_on_the_tasks(spark, size):
+    rows = spark.range(1_000, numPartitions=7).selectExpr("id", "nullif(id * 37 % 10, 3) AS score")
+    ordered = as_rows(rows.orderBy("score", "id").limit(size))
+    assert_same_rows(
+        search.top_hits(rows, size, ["score", "id"]),
+        [(rank, *row, 1_000) for rank, row in enumerate(ordered, 1)],
+    )
 
 
 def test_unmerged_writes_do_not_block_that_pushdown(spark, sample_dir, plan_of):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tripwright import schemas
 from tripwright.functions import geo, parsing
 from tripwright.operators import documents
+from tripwright.operators.hints import ROW_BITS
 from tripwright.operators.ordered import top_per_group
 from tripwright.operators.regions import RegionCells, list_by_cell
 from tripwright.scratch import materialize_measured
@@ -21,6 +22,7 @@ DEFAULT_UNIT = "miles"
 DEFAULT_HITS = 3
 
 _BANDS_PER_LOG_UNIT = 8
+_TASK_GROUPS = 512
 
 
 def with_distance(df: DataFrame, field: str, lat: float, lon: float) -> DataFrame:
@@ -60,9 +62,32 @@ def count_matches(df: DataFrame) -> DataFrame:
 
 
 def top_hits(df: DataFrame, size: int, order_by: Sequence[Column | str]) -> DataFrame:
-    """Return the first ``size`` rows of a total order, with ``hit_rank`` from 1."""
-    first = df.orderBy(*order_by).limit(size)
-    return first.select(F.row_number().over(Window.orderBy(*order_by)).alias("hit_rank"), "*")
+    """Return the first ``size`` rows of a rising order, with ``hit_rank`` and ``total_matches``.
+
+    Both come from one scan. Each task counts all its rows and passes on only its own first ones,
+    and the tasks are combined in groups, so the last step is small however many there are.
+    """
+    keys = [f"_key{at}" for at in range(len(order_by))]
+    keyed = df.withColumns(dict(zip(keys, map(parsing.as_column, order_by))))
+    place = F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
+    hit = F.struct(F.struct(*keys).alias("key"), F.struct(*df.columns).alias("row"))
+
+    def first(hits: Column) -> Column:
+        return F.slice(F.array_sort(hits, _by_key), 1, size).alias("hits")
+
+    return (
+        keyed.sortWithinPartitions(*keys)
+        .withColumns({"_place": place, "_group": F.spark_partition_id() % _TASK_GROUPS})
+        .groupBy("_group")
+        .agg(first(F.collect_list(F.when(F.col("_place") < size, hit))), F.count("*").alias("n"))
+        .agg(first(F.flatten(F.collect_list("hits"))), F.sum("n").alias("total_matches"))
+        .select(F.posexplode("hits"), "total_matches")
+        .select((F.col("pos") + 1).alias("hit_rank"), "col.row.*", "total_matches")
+    )
+
+
+def _by_key(one: Column, other: Column) -> Column:
+    return F.when(one["key"] < other["key"], -1).when(one["key"] > other["key"], 1).otherwise(0)
 
 
 def nearby_vehicles(
@@ -77,8 +102,7 @@ def nearby_vehicles(
 ) -> DataFrame:
     """Return the nearest documents in a circle, each with the number of all that match."""
     matches = within_radius(df, field, lat, lon, radius, unit)
-    hits = top_hits(matches, size, [geo.millimetres("distance_m"), *ties])
-    return hits.withColumn("total_matches", count_matches(matches).scalar())
+    return top_hits(matches, size, [geo.millimetres("distance_m"), *ties])
 
 
 def ring_counts(
