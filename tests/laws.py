@@ -8,6 +8,7 @@ from __future__ import annotations
 import itertools
 import json
 import math
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -108,6 +109,80 @@ def route_event_stream(result, data_dir):
         }
 
 
+def described_fields(events: list[tuple]) -> list[tuple]:
+    """List the fields of distinct messages, which are given as their arrival and payload."""
+    docs, values = 0, {}
+    for arrival, payload in events:
+        try:
+            items = json.loads(payload).items()
+        except (AttributeError, TypeError, ValueError):
+            continue
+        docs += 1
+        for key, value in items:
+            if value is not None:
+                decimal = re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", str(value))
+                number = float(value) if decimal and math.isfinite(float(value)) else None
+                chars = len(value) if isinstance(value, str) and number is None else 0
+                values.setdefault(key, []).append((arrival, number, chars))
+    rows = []
+    for key, own in values.items():
+        arrivals, numbers, chars = zip(*own)
+        numbers = [number for number in numbers if number is not None]
+        measured = len(numbers), min(numbers, default=None), max(numbers, default=None), sum(chars)
+        rows.append((key, len(own), docs - len(own), min(arrivals), *measured))
+    return rows
+
+
+@law
+def index_evolving_fields(result, data_dir):
+    expected = []
+    for topic in schemas.RAW_TOPICS:
+        events = connect(data_dir).sql(
+            "SELECT message_ts, payload FROM (SELECT DISTINCT * FROM raw_messages)"
+            f" WHERE topic = '{topic}'"
+        )
+        expected += [(topic, *row) for row in described_fields(events.fetchall())]
+    assert_same_rows(result, expected)
+
+
+@law
+def compact_car_table(result, data_dir):
+    facts = Facts(result, data_dir)
+    facts.same(
+        "SELECT * EXCLUDE (block_no) FROM result",
+        """SELECT doc_id, write_seq, event_time::DATE, pick_location.lat, pick_location.lon
+           FROM (FROM car_docs UNION ALL BY NAME FROM car_doc_writes)
+           QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY write_seq DESC) = 1""",
+    )
+    placed = f"coalesce(event_date IS NOT NULL AND {sql.valid('pick_lat', 'pick_lon')}, false)"
+    facts.none(f"FROM result WHERE NOT if({placed}, block_no BETWEEN 1 AND 64, block_no = 0)")
+    facts.db.execute("CREATE TABLE placed AS FROM result WHERE block_no > 0")
+    facts.none(
+        """SELECT event_date, block_no FROM placed GROUP BY event_date, block_no
+           QUALIFY count(*) > 2 * ceil(sum(count(*)) OVER (PARTITION BY event_date) / 64)"""
+    )
+    for axis in ("pick_lat", "pick_lon"):
+        facts.none(
+            f"""WITH blocks AS (SELECT event_date, block_no, min({axis}) AS low, max({axis}) AS high
+                                FROM placed GROUP BY ALL)
+                SELECT doc_id FROM placed JOIN blocks USING (event_date)
+                WHERE low < {axis} AND {axis} < high GROUP BY ALL HAVING count(*) > 8"""
+        )
+
+
+@law
+def stream_progress_log(result, data_dir):
+    db, log = connect(data_dir), result.sort_by("batch_id").to_pydict()
+    received = len(db.sql(f"FROM raw_messages WHERE topic IN {schemas.RAW_TOPICS}"))
+    assert log["batch_id"] == list(range(result.num_rows)) and result.num_rows > 1
+    assert sum(log["messages"]) == received
+    assert log["backlog"] == (received - np.cumsum(log["messages"])).tolist()
+    assert sum(log["published"]) == len(db.sql(ingest_sql.CLEAN_EVENT_STREAM))
+    assert log["started_at"] == sorted(log["started_at"]) and min(log["duration_ms"]) > 0
+    for took, messages, kept_pace in zip(log["duration_ms"], log["messages"], log["kept_pace"]):
+        assert kept_pace == (took <= max(2_000, 10 * messages))
+
+
 @law
 def map_point_sample(result, data_dir):
     facts = Facts(result, data_dir)

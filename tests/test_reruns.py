@@ -37,7 +37,7 @@ def write_cars(spark, table, *cars: tuple[str, int | None]) -> None:
     indexes.upsert_documents(small_table(spark, rows, columns), table)
 
 
-@pytest.mark.parametrize("stopped_at", ["generation-", "expired-"])
+@pytest.mark.parametrize("stopped_at", ["_snapshot=", "expired-"])
 def test_expiry_survives_a_stop_and_adds_late_documents(spark, tmp_path, monkeypatch, stopped_at):
     root, summary = str(tmp_path / "indexes"), str(tmp_path / "summary")
     table = indexes.ensure_table(spark, root, CARS)
@@ -91,10 +91,24 @@ def test_the_feedback_path_publishes_each_trip_once(spark, tmp_path, monkeypatch
     assert minutes == pytest.approx(sorted(trip[-1] for trip in trips))
     assert {trip[0] for trip in trips} == {"live", "history"}
 
+    inputs = inputs[0], data.history().union(data.history()), inputs[2]
+    grown = run()
+    historical = [trip for trip in trips if trip[0] == "history"]
+    assert_same_rows([trip[:-1] for trip in grown], [trip[:-1] for trip in trips + historical])
+    names = sink.read([schemas.PREDICTION_INDEX]).select("origin").distinct()
+    assert names.count() == len(grown)
+
 
 @pytest.mark.parametrize(
     "name",
-    ["archived_events_to_model", "expire_old_documents", "fleet_rebalancing_plan", "service_zones"],
+    [
+        "archived_events_to_model",
+        "compact_car_table",
+        "expire_old_documents",
+        "fleet_rebalancing_plan",
+        "index_evolving_fields",
+        "service_zones",
+    ],
 )
 def test_empty_tables_give_no_rows(spark, tmp_path, awkward_tables, name):
     empty = {table: rows.slice(0, 0) for table, rows in awkward_tables.items()}

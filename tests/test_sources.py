@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -14,7 +15,7 @@ from tripwright.operators import search
 from tripwright.plans import ingest_sql
 from tripwright.scratch import materialize, shared_folder, small_table, temporary_scratch
 from tripwright.session import default_settings
-from tripwright.sources import indexes, tables, trip_files
+from tripwright.sources import indexes, trip_files
 from tripwright.sources.folders import Folder
 from tripwright.sources.tables import KeyedTable, Layout
 from tripwright.sources.topics import FileTopics, KafkaTopics, open_topics
@@ -87,16 +88,22 @@ def test_copies_in_csv_files_get_ids_of_their_own_in_every_scan(spark, tmp_path)
     assert len({trip_id for trip_id, _ in first}) == 6_002
 
 
-def test_published_offsets_have_no_holes(spark, tmp_path):
+def test_publishers_need_no_shuffle_and_no_knowledge_of_each_other(spark, tmp_path):
     batch = spark.range(50, numPartitions=3).selectExpr(
         "if(id % 4 = 0, 'users', 'cars') AS topic", "'x' AS payload", "string(id) AS origin"
     )
-    first, second = (FileTopics(spark, str(tmp_path)) for _ in range(2))
-    for number, topics in enumerate((first, first, second, first, first)):
-        topics.publish(batch.where(f"{number} != 3"), f"batch-{number}")
-    partitions = first.read().groupBy("topic", "msg_partition").agg(F.collect_list("msg_offset"))
-    offsets = [sorted(row[2]) for row in partitions.collect()]
-    assert offsets == [list(range(len(own))) for own in offsets] and sum(map(len, offsets)) == 200
+
+    def publish(name: str) -> None:
+        spark.sparkContext.setJobGroup(tmp_path.name, name)
+        FileTopics(spark, str(tmp_path)).publish(batch, name)
+
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(publish, "abcd"))
+    tracker = spark.sparkContext.statusTracker()
+    jobs = tracker.getJobIdsForGroup(tmp_path.name)
+    assert [len(tracker.getJobInfo(job).stageIds) for job in jobs] == [1] * 4
+    positions = FileTopics(spark, str(tmp_path)).read().select("msg_partition", "msg_offset")
+    assert len(set(as_rows(positions))) == 200
 
 
 def test_a_kafka_stream_starts_at_the_beginning_in_bounded_batches(spark):
@@ -166,33 +173,6 @@ def test_the_greatest_version_wins_before_and_after_compaction(spark, tmp_path):
     assert_same_rows(table.read(), expected)
 
 
-def test_small_changes_are_merged_without_rewriting_the_base(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_GROUP_SIZE", 3)
-    table = KeyedTable(spark, str(tmp_path), Layout(["id"]))
-    table.replace(small_table(spark, [(n, 0, "stored") for n in range(100)], ROWS))
-    for version in range(1, 32):
-        table.upsert(small_table(spark, [(version % 7, version, "new")], ROWS), unique=True)
-    expected = [(version % 7, version, "new") for version in range(25, 32)]
-    expected += [(n, 0, "stored") for n in range(7, 100)]
-    assert len(list(tmp_path.glob("generation-*"))) == 1
-    table.remove_superseded()
-    # Three merges of nine changes, one of three, and the last change.
-    assert len(list(tmp_path.glob("*/*/*/change-*"))) == 5
-    assert_same_rows(KeyedTable(spark, str(tmp_path)).read(), expected)
-
-
-def test_changes_are_compacted_once_they_outgrow_the_base(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "_SPARE_BYTES", 0)
-    rows = [small_table(spark, [(n % 2, n, "x")], ROWS) for n in range(5)]
-    table = KeyedTable(spark, str(tmp_path), Layout(["id"])).ensure(rows[0].schema)
-    for row in rows:
-        table.upsert(row)
-    assert len(list(tmp_path.glob("generation-*"))) > 1
-    table.remove_superseded()
-    assert len(list(tmp_path.glob("generation-*"))) == 1
-    assert_same_rows(table.read(), [(0, 4, "x"), (1, 3, "x")])
-
-
 def test_an_index_stays_until_it_is_reset_and_searches_see_the_latest_write(spark, tmp_path):
     def car(version, lat):
         place = F.struct(F.lit(lat).alias("lat"), F.lit(-73.98).alias("lon"))

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import json
+import statistics
 import time
+from datetime import UTC, datetime
 from pathlib import Path
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import laws
@@ -35,6 +35,7 @@ from tripwright.streaming import (
     indexing,
     ingest,
     nearby,
+    progress,
     riders,
     runner,
     scoring,
@@ -123,36 +124,78 @@ def test_tables_of_riders(spark, feed, awkward_dir, job, statement):
     assert_holds(feed.result(), statement, awkward_dir)
 
 
-@given(st.lists(st.lists(st.integers(-1, 30))))
-def test_ranges_remember_exactly_the_numbers_seen(batches):
-    starts = stops = np.zeros(0, int)
-    seen = set()
-    for numbers in batches:
-        starts, stops, firsts = deliveries.add_to_ranges(starts, stops, np.array(numbers, int))
-        assert firsts.tolist() == sorted(numbers.index(number) for number in set(numbers) - seen)
-        seen.update(numbers)
-        assert starts.tolist() == sorted(number for number in seen if number - 1 not in seen)
-        assert stops.tolist() == sorted(number + 1 for number in seen if number + 1 not in seen)
+def test_redeliveries_count_once_through_restarts_and_compactions(spark, feed, monkeypatch):
+    monkeypatch.setattr(runner, "COMPACT_EVERY", 2)
+    handled = {}
 
+    def handle(fresh, batch_id: int) -> None:
+        handled[batch_id] = as_rows(fresh.selectExpr("coalesce(origin, string(msg_offset))"))
 
-def test_redeliveries_count_once_after_restarts_from_a_few_ranges(spark, feed):
-    def deliver(part: int, offsets: list[int], origins: list[str]) -> None:
+    def run(step=handle) -> None:
+        received = feed.topics.read(streaming=True)
+        deliveries.for_each_first_delivery(received, step, feed.checkpoint, True).awaitTermination()
+
+    def deliver(part: int, offsets: list[int], origins: list[str], topic: str = "cars") -> None:
         rows = [{"topic": "cars", "msg_offset": offset} for offset in offsets]
-        rows += [{"topic": "cars", "msg_offset": -1, "origin": origin} for origin in origins]
+        rows += [{"topic": topic, "msg_offset": -1, "origin": origin} for origin in origins]
         columns = pa.schema({"topic": pa.string(), "msg_offset": pa.int64(), "origin": pa.string()})
         pq.write_table(pa.Table.from_pylist(rows, columns), f"{feed.input}/part-{part}.parquet")
-        firsts = deliveries.first_deliveries(feed.topics.read(streaming=True))
-        writer = firsts.writeStream.format("parquet").option("path", feed.output)
-        runner.start(spark, writer, feed.checkpoint, catch_up=True).awaitTermination()
 
     names = ["a.csv:7", "a.csv:07", "b.csv:7", "no number", "9" * 30]
-    deliver(0, [*range(0, 20_000, 2), 2**62 + 1], names)
-    deliver(1, [*range(20_000), *range(10), 2**62 + 1, 2**62], names)
-    found = spark.read.parquet(feed.output).selectExpr("coalesce(origin, string(msg_offset))")
-    assert_same_rows(found, [(str(name),) for name in (*range(20_000), 2**62, 2**62 + 1, *names)])
-    state = spark.read.format("statestore").load(feed.checkpoint)
-    ranges = state.select("value.groupState.starts")
-    assert sum(len(row.starts) for row in ranges.collect()) == 2 + len(names)
+    deliver(0, [*range(0, 40_000, 2), *[6] * 20_000, 2**62 + 1], names)
+    run()
+    deliver(1, [*range(40_000), *range(10), 2**62 + 1, 2**62, -7], names)
+    with pytest.raises(StreamingQueryException):
+        run(lambda *_: 1 / 0)
+    run()
+    deliver(2, [0, 32_767, 32_768, 40_000], names[:1], "users")
+    run()
+    expected = (*range(40_001), 2**62, 2**62 + 1, -7, *names, names[0])
+    assert sorted(sum(handled.values(), [])) == sorted((str(name),) for name in expected)
+    assert runner.read_result(spark, f"{feed.checkpoint}/{deliveries.LEDGER}").count() == 10
+
+
+def test_a_payload_that_is_not_utf8_is_quarantined_and_stops_nothing(spark, feed, awkward_dir):
+    # Made-up bytes that no text decoder accepts.
+    broken = spark.sql(
+        "SELECT 'cars' AS topic, 99 AS msg_partition, 0L AS msg_offset,"
+        " TIMESTAMP_NTZ '2023-04-03' AS message_ts, string(X'FFFE7B80') AS payload FROM range(2)"
+    )
+    broken.write.mode("append").parquet(feed.input)
+    pq.write_table(feed.tables["raw_messages"], f"{feed.input}/sound.parquet")
+    for job in (ingest.archive_csv, cleaning.run_quarantine, dashboards.run_event_histogram):
+        paths = (f"{folder}/{job.__name__}" for folder in (feed.output, feed.checkpoint))
+        job(feed.topics, *paths, catch_up=True).awaitTermination()
+    kept = cleaning.read_quarantine(spark, f"{feed.output}/run_quarantine")
+    assert as_rows(kept.where("msg_partition = 99").selectExpr("reason", "hex(payload)")) == [
+        ("malformed", "FFFE7B80")
+    ]
+    chart = runner.read_result(spark, f"{feed.output}/run_event_histogram")
+    assert_holds(chart, live_sql.STREAM_EVENT_HISTOGRAM, awkward_dir)
+    archived = trip_files.read_trips_csv(spark, f"{feed.output}/archive_csv")
+    assert archived.count() == len(connect(awkward_dir).sql(ingest_sql.ARCHIVE_EVENTS_CSV))
+
+
+def test_cleaning_keeps_a_two_second_pace_at_100_messages_a_second(spark, sample_feed):
+    feed, seconds = sample_feed, 14
+    sink, log = FileTopics(spark, feed.output), str(feed.folder / "log")
+    with progress.logging_progress(spark, log):
+        query = cleaning.run_stream_cleaning(feed.topics, sink, feed.checkpoint)
+        try:
+            for second in range(seconds):
+                due = feed.tables["raw_messages"].slice(100 * second, 100).drop(["message_ts"])
+                now = [datetime.now(UTC).replace(tzinfo=None)] * 100
+                pq.write_table(due.append_column("message_ts", [now]), feed.folder / "next")
+                (feed.folder / "next").rename(f"{feed.input}/{second}.parquet")
+                time.sleep(1)
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    batches = progress.pace_report(feed.topics.read(), log).orderBy("batch_id").collect()
+    assert sum(batch.messages for batch in batches) == 100 * seconds and len(batches) >= 5
+    assert statistics.median(batch.duration_ms for batch in batches) < 2_000
+    assert statistics.median(batch.backlog for batch in batches) <= 200
+    assert batches[-1].backlog == 0
 
 
 def test_a_late_event_adds_only_its_own_hours_to_a_scan(spark):

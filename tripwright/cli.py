@@ -7,6 +7,7 @@ default are required.
 from __future__ import annotations
 
 import argparse
+import contextlib
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -18,7 +19,7 @@ from tripwright import schemas, workflows
 from tripwright.functions.geo import METRES_PER_UNIT, SERVICE_AREA, Box
 from tripwright.models import trip_time
 from tripwright.models.registry import ModelRegistry
-from tripwright.operators import cleaning, search
+from tripwright.operators import cleaning, fields, search
 from tripwright.plans.catalog import all_queries
 from tripwright.scratch import temporary_scratch
 from tripwright.session import build_session
@@ -28,7 +29,16 @@ from tripwright.sources.tables import KeyedTable
 from tripwright.sources.topics import open_topics, read_topics
 from tripwright.sources.trip_files import CsvFolder
 from tripwright.streaming import cleaning as live_cleaning
-from tripwright.streaming import dashboards, indexing, ingest, nearby, riders, runner, scoring
+from tripwright.streaming import (
+    dashboards,
+    indexing,
+    ingest,
+    nearby,
+    progress,
+    riders,
+    runner,
+    scoring,
+)
 
 PREVIEW_ROWS = 20
 
@@ -41,8 +51,10 @@ _OPTIONS = {
     "archive": {"help": "the folder of the archived CSV files, live and historical"},
     "catch_up": {"action": "store_true", "help": "stop once the present input is used up"},
     "checkpoint": {"help": "the folder that the job resumes from"},
+    "compact_every": {"type": int, "help": "the batches between compactions; 0 for none"},
     "cutoff": {"help": "a date, with an optional time of day: older documents expire"},
     "data": {"help": "a dataset folder"},
+    "end": {"help": "a date, with an optional time of day: only earlier documents are read"},
     "fence": {"type": _box, "help": "min_lat,max_lat,min_lon,max_lon"},
     "field": {"choices": schemas.GEO_FIELDS},
     "file_format": {"choices": ["csv", "parquet"], "help": "the format of the history"},
@@ -57,6 +69,7 @@ _OPTIONS = {
         "help": "see the command 'queries'",
     },
     "output": {"help": "a new Parquet folder for the result; without it, a preview is printed"},
+    "progress_log": {"help": "the folder that holds a report of each batch"},
     "radius": {"type": float},
     "registry": {"help": "the folder of the released models"},
     "root": {"help": "the folder that holds one table per index"},
@@ -64,6 +77,7 @@ _OPTIONS = {
     "sink": {"help": "where to publish: a folder, or kafka://host:port"},
     "size": {"type": int},
     "source": {"help": "the input folder; topics may also be at kafka://host:port/topic,topic"},
+    "start": {"help": "a date, with an optional time of day: earlier documents are not read"},
     "start_from": {"help": "the documents to merge into, if not those of the table"},
     "summary": {"help": "the folder of the hourly counts of expired documents"},
     "topics": {"nargs": "+"},
@@ -159,12 +173,15 @@ def find(
     radius=search.DEFAULT_RADIUS,
     unit=search.DEFAULT_UNIT,
     size=search.DEFAULT_HITS,
+    start=None,
+    end=None,
     output=None,
 ):
-    """Search a document table for the nearest documents within a radius."""
-    return search.nearby_vehicles(
-        indexes.read_documents(spark, table), lat, lon, radius, unit, size, field
-    )
+    """Search a document table for the nearest documents within a radius; size 0 only counts."""
+    docs = indexes.read_documents(spark, table, start, end)
+    if not size:
+        return search.count_matches(search.within_radius(docs, field, lat, lon, radius, unit))
+    return search.nearby_vehicles(docs, lat, lon, radius, unit, size, field)
 
 
 @_command
@@ -197,17 +214,57 @@ def clean(spark, source, sink, checkpoint, fence=SERVICE_AREA, route=False, catc
 
 
 @_command
-def index_events(spark, source, root, checkpoint, topics=schemas.EVENT_INDEXES, catch_up=False):
+def pace(spark, progress_log, source, topics=schemas.RAW_TOPICS, output=None):
+    """Show each logged batch's messages, backlog and duration, and whether it kept pace."""
+    return progress.pace_report(read_topics(spark, source, topics), progress_log)
+
+
+@_command
+def index_events(
+    spark,
+    source,
+    root,
+    checkpoint,
+    topics=schemas.EVENT_INDEXES,
+    catch_up=False,
+    compact_every=indexing.COMPACT_EVERY,
+):
     """Load cleaned events into one document table per topic."""
     return indexing.run_stream_indexing(
-        open_topics(spark, source), root, checkpoint, topics, catch_up
+        open_topics(spark, source), root, checkpoint, topics, catch_up, compact_every
     )
 
 
 @_command
-def index_predictions(spark, source, root, checkpoint, catch_up=False):
+def index_whole_events(
+    spark,
+    source,
+    root,
+    checkpoint,
+    topics=schemas.RAW_TOPICS,
+    catch_up=False,
+    compact_every=indexing.COMPACT_EVERY,
+):
+    """Store events with all their keys, in one table per topic that grows with them."""
+    return indexing.run_whole_event_indexing(
+        open_topics(spark, source), root, checkpoint, topics, catch_up, compact_every
+    )
+
+
+@_command
+def list_fields(spark, table, start=None, end=None, output=None):
+    """Describe each field of a table of whole events."""
+    return fields.list_fields(indexes.read_documents(spark, table, start, end))
+
+
+@_command
+def index_predictions(
+    spark, source, root, checkpoint, catch_up=False, compact_every=indexing.COMPACT_EVERY
+):
     """Load published predictions into the predictions table."""
-    return indexing.run_prediction_indexing(open_topics(spark, source), root, checkpoint, catch_up)
+    return indexing.run_prediction_indexing(
+        open_topics(spark, source), root, checkpoint, catch_up, compact_every
+    )
 
 
 @_command
@@ -233,15 +290,17 @@ def reindex(spark, table, target, set_aside):
 
 @_command
 def expire(spark, root, summary, cutoff, topics=schemas.EVENT_INDEXES, output=None):
-    """Replace old documents by hourly map counts, while no job writes to their tables."""
-    retention.expire_documents(spark, root, summary, cutoff, topics)
+    """Replace old documents by hourly map counts, and print the folders that are now unused."""
+    print(*retention.expire_documents(spark, root, summary, cutoff, topics), sep="\n")
     return retention.read_summaries(spark, summary)
 
 
 @_command
 def compact(spark, table):
-    """Fold a keyed table's changes into its base, while no job writes to it."""
-    KeyedTable(spark, table).compact()
+    """Rewrite a table's changed days for fast searches, and print the folders now unused."""
+    stored = KeyedTable(spark, table)
+    stored.compact()
+    print(*stored.remove_superseded(), sep="\n")
 
 
 @_command
@@ -345,6 +404,10 @@ def build_parser() -> argparse.ArgumentParser:
                 **({"required": True} if required else {"default": parameter.default}),
                 **_OPTIONS.get(parameter.name, {}),
             )
+            if parameter.name == "catch_up":
+                options.add_argument(
+                    "--progress-log", dest="log_to", metavar="FOLDER", **_OPTIONS["progress_log"]
+                )
     return parser
 
 
@@ -352,12 +415,14 @@ def run(spark: SparkSession | None, arguments: Sequence[str] | None = None) -> N
     """Run one command, and wait for it. A session is started unless one is given."""
     options = vars(build_parser().parse_args(arguments))
     spark = spark or build_session()
-    with temporary_scratch(spark):
+    log_to = options.pop("log_to", None)
+    logged = progress.logging_progress(spark, log_to) if log_to else contextlib.nullcontext()
+    with temporary_scratch(spark), logged:
         result = COMMANDS[options.pop("command")](spark, **options)
         if isinstance(result, DataFrame) and options["output"]:
             result.write.parquet(options["output"])
         elif isinstance(result, DataFrame):
-            result.show(options.get("size", PREVIEW_ROWS), truncate=False)
+            result.show(options.get("size") or PREVIEW_ROWS, truncate=False)
         elif result is not None:
             runner.await_all([result] if isinstance(result, StreamingQuery) else result)
 

@@ -25,6 +25,12 @@ def wall_clock(text: str) -> Column:
     return F.lit(text).cast("timestamp_ntz")
 
 
+def is_during(time: str | None, start: str | None, end: str | None) -> Column:
+    """Test a column for a time from ``start`` on and before ``end``. Either may be left open."""
+    after = F.col(time) >= wall_clock(start) if start else F.lit(True)
+    return after & (F.col(time) < wall_clock(end)) if end else after
+
+
 def utc_wall_clock(instant: Column | str) -> Column:
     """Return what a clock in UTC shows at an instant (a ``timestamp``)."""
     return from_micros(F.unix_micros(instant))

@@ -20,6 +20,8 @@ CELL_DEGREES = 0.01
 # Distances are compared in millimetres, so a point this far past a rim may still be a match.
 _RIM_SLACK_M = 0.01
 
+_CURVE_BITS = 30
+
 
 @dataclass(frozen=True)
 class Box:
@@ -117,3 +119,13 @@ def cell(
         cell_index(lat, cell_degrees).alias(f"{name}_lat"),
         cell_index(lon, cell_degrees).alias(f"{name}_lon"),
     ]
+
+
+def z_order(lat: Column, lon: Column) -> Column:
+    """Return a valid point's place on the Z-order curve, on which neighbours mostly stay close."""
+
+    def spread_bits(share: Column) -> Column:
+        # Binary digits that are read in base 4 have a zero bit between every two of them.
+        return F.conv(F.bin(F.floor(share * 2**_CURVE_BITS)), 4, 10).cast("long")
+
+    return 2 * spread_bits((lat + 90) / 360) + spread_bits((lon + 180) / 360)

@@ -148,9 +148,9 @@ def apply_changes(
     changes = latest_versions(changes.select(*stored.columns), key, version)
 
     def unbeaten(rows: DataFrame, rivals: DataFrame, beats: str) -> DataFrame:
-        rivals = rivals.selectExpr(*(f"{name} AS rival_{name}" for name in (*key, version)))
-        same_key = " AND ".join(f"{name} = rival_{name}" for name in key)
-        newer = f"coalesce(rival_{version} {beats} {version}, {version} IS NULL)"
+        rivals = rivals.selectExpr(*(f"{name} AS _rival_{name}" for name in (*key, version)))
+        same_key = " AND ".join(f"{name} = _rival_{name}" for name in key)
+        newer = f"coalesce(_rival_{version} {beats} {version}, {version} IS NULL)"
         return rows.join(rivals, F.expr(f"{same_key} AND {newer}"), "anti")
 
     if not in_order:

@@ -16,6 +16,8 @@ POSITION = ("topic", "msg_partition", "msg_offset")
 
 EVENT_ROUTES = {schemas.CARS_TOPIC: schemas.CAR_INDEX, schemas.USERS_TOPIC: schemas.USER_INDEX}
 
+ANY_JSON = {"spark.sql.variant.allowDuplicateKeys": "true"}
+
 _MARK = f"m{secrets.token_hex(12)}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "columnNameOfCorruptRecord": "broken"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
@@ -34,20 +36,40 @@ def decode_messages(
     if verbatim:
         bare_number = rf'("(?:{"|".join(verbatim)})"\s*+:\s*+)({_JSON_NUMBER})'
         payload = F.regexp_replace(payload, bare_number, '$1"$2"')
+    record = ", ".join(f"`{name}`: string" for name in (*fields, _MARK))
+    parsed = _with_record(df, payload, f"struct<{record}>")
+    return parsed.selectExpr(*df.columns, "_record IS NULL AS malformed", "_record.*").drop(_MARK)
+
+
+def decode_objects(df: DataFrame) -> DataFrame:
+    """Keep the messages that are one JSON object, and add all their ``fields`` as variants by key.
+
+    Of a repeated key the last value counts, and a key whose value is null is left out. Repeated
+    keys in nested objects need the settings ``ANY_JSON``.
+    """
+    objects = _with_record(df, F.col("payload"), "map<string, variant>")
+    keys, size = F.map_keys("_record"), F.size("_record")
+
+    def counts(entry: Column, at: Column) -> Column:
+        is_last = F.col("_distinct") | ~F.array_contains(F.slice(keys, at + 2, size), entry["key"])
+        return is_last & F.isnotnull(entry["value"]) & ~F.is_variant_null(entry["value"])
+
+    distinct = {"_record": F.col("_record"), "_distinct": F.size(F.array_distinct(keys)) == size}
+    fields = F.map_from_entries(F.filter(F.map_entries("_record"), counts))
+    whole = with_columns_once(objects, distinct).where(F.isnotnull("_record"))
+    return whole.select(*df.columns, fields.alias("fields"))
+
+
+def _with_record(df: DataFrame, payload: Column, record_type: str) -> DataFrame:
+    """Add ``_record``: the parsed payload, or null if it is not one JSON object."""
     # ``from_json`` ignores whatever follows the first value. So the payload is put in an array,
     # before a marker that it cannot know, and has to be well formed for the marker to be reached.
     wrapped = F.concat(F.lit(f'{{"{_MARK}":['), payload, F.lit(f',{{"{_MARK}":""}}]}}'))
-    record = ", ".join(f"`{name}`: string" for name in (*fields, _MARK))
-    parsed = F.from_json(wrapped, f"{_MARK} array<struct<{record}>>, broken string", _STRICT_JSON)
+    parsed = F.from_json(wrapped, f"{_MARK} array<{record_type}>, broken string", _STRICT_JSON)
     pair = f"_parsed.{_MARK}"
     is_whole = f"_parsed.broken IS NULL AND size({pair}) = 2 AND get({pair}, 1).{_MARK} IS NOT NULL"
     decoded = f"if({is_whole}, {pair}[0], NULL) AS _record"
-    return (
-        with_columns_once(df, {"_parsed": parsed})
-        .selectExpr("*", decoded)
-        .selectExpr(*df.columns, "_record IS NULL AS malformed", "_record.*")
-        .drop(_MARK)
-    )
+    return with_columns_once(df, {"_parsed": parsed}).selectExpr("*", decoded)
 
 
 def encode_messages(df: DataFrame, fields: Sequence[str], keep_nulls: bool = False) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripwright.operators import documents
-from tripwright.schemas import CAR_INDEX, EVENT_INDEXES, PREDICTION_INDEX
+from tripwright.operators import documents, fields
+from tripwright.schemas import CAR_INDEX, EVENT_INDEXES, PREDICTION_INDEX, RAW_TOPICS
 from tripwright.scratch import scratch_folder
 from tripwright.sources import indexes, retention
 from tripwright.sources.dataset import Dataset
@@ -47,6 +47,18 @@ def index_prediction_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def index_evolving_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the raw events whole, in tables that gain a column per new key, and list the fields."""
+    work = scratch_folder(spark, "whole-events")
+    source = Dataset(spark, data_dir).topics("raw_messages")
+    indexing.run_whole_event_indexing(
+        source, f"{work}/indexes", f"{work}/checkpoint", catch_up=True
+    ).awaitTermination()
+    tables = {name: indexes.read_documents(spark, f"{work}/indexes/{name}") for name in RAW_TOPICS}
+    lists = {topic: fields.list_fields(docs) for topic, docs in tables.items()}
+    return documents.union_indexes(lists).withColumnRenamed("index_name", "topic")
+
+
 def upsert_car_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge a batch of writes with the stored cars into a keyed table, and read it back."""
     data = Dataset(spark, data_dir)
@@ -68,6 +80,19 @@ def stream_upsert_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return cars.select("doc_id", "write_seq", *documents.flat_points(), *_CAR_FIELDS)
 
 
+def compact_car_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append the writes to the stored cars, and rewrite them by day and neighbourhood."""
+    data = Dataset(spark, data_dir)
+    table = indexes.document_table(spark, scratch_folder(spark, "cars"), "write_seq")
+    table.replace(data.index(CAR_INDEX).withColumn("write_seq", F.lit(None).cast("long")))
+    indexes.upsert_documents(data.table("car_doc_writes"), table)
+    table.compact()
+    table.remove_superseded()
+    return table.read_compacted().select(
+        "doc_id", "write_seq", "event_date", *documents.flat_points("pick_location"), "block_no"
+    )
+
+
 def reindex_prediction_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refill a predictions table under its declared fields, and list what it took or refused."""
     work = scratch_folder(spark, "reindex")

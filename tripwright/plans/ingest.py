@@ -13,8 +13,8 @@ from tripwright.operators import documents, lines, messages, search
 from tripwright.scratch import scratch_folder
 from tripwright.sources import indexes, trip_files
 from tripwright.sources.dataset import Dataset
-from tripwright.sources.topics import FileTopics
-from tripwright.streaming import cleaning, ingest, runner
+from tripwright.sources.topics import FileTopics, in_instalments
+from tripwright.streaming import cleaning, ingest, progress, runner
 
 _MEASURES = ("trip_distance", *schemas.COORDINATES)
 
@@ -70,6 +70,18 @@ def clean_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_progress_log(spark: SparkSession, data_dir: str, batches: int = 12) -> DataFrame:
+    """Clean the captured events in several batches, and log each one's size, backlog and time."""
+    work = scratch_folder(spark, "progress")
+    captured = Dataset(spark, data_dir).topics("raw_messages").read()
+    source = in_instalments(captured, f"{work}/raw", batches)
+    with progress.logging_progress(spark, f"{work}/log"):
+        cleaning.run_stream_cleaning(
+            source, FileTopics(spark, f"{work}/topics"), f"{work}/checkpoint", catch_up=True
+        ).awaitTermination()
+    return progress.pace_report(source.read(schemas.RAW_TOPICS), f"{work}/log").drop("job_id")
+
+
 def route_event_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean the car and rider events, and publish each kind to its own topic."""
     work = scratch_folder(spark, "route")

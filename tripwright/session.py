@@ -22,6 +22,8 @@ def build_session(
         SparkSession.builder.appName("tripwright")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # A streaming job runs several plans per batch, whose code should all stay compiled.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         # Recording the Python call site of every column expression triples the time to build one.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

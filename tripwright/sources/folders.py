@@ -5,8 +5,10 @@ from __future__ import annotations
 import bisect
 import itertools
 import re
+import time
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -26,6 +28,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def address(self) -> str:
+        """The absolute path, with its file system."""
+        return self._files.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._files.exists(self._handle)
 
@@ -49,12 +56,21 @@ class Folder:
         wanted = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(f"{prefix}*")
         return sorted(e.getPath().getName() for e in self._files.listStatus(self._handle, wanted))
 
-    def size(self) -> tuple[int, int]:
-        """Return the number of files and of bytes below this folder."""
-        if not self.exists():
-            return 0, 0
-        summary = self._files.getContentSummary(self._handle)
-        return summary.getFileCount(), summary.getLength()
+    def date_in_order(self, prefix: str) -> None:
+        """Give the files with this prefix rising times, by which a stream orders its input."""
+        names, now = self.names(prefix), int(time.time())
+        for second, name in enumerate(names, now - len(names)):
+            self._files.setTimes((self / name)._handle, second * 1_000, -1)
+
+    def read_text(self) -> str:
+        """Return the content of the small file at this path."""
+        with closing(self._files.open(self._handle)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        """Create a small file at this path, which must be free."""
+        with closing(self._files.create(self._handle, False)) as stream:
+            stream.write(bytearray(text.encode()))
 
     def claim_number(self) -> int:
         """Return a number that no other caller gets from this folder, by leaving a marker in it."""
@@ -68,19 +84,20 @@ class Folder:
             number += 1
         return number
 
-    def add_once(self, name: str, write: Callable[[str], None]) -> None:
-        """Create the subfolder ``name`` in one step, unless it is there already.
+    def add_once(self, name: str, write: Callable[[str], None]) -> bool:
+        """Create the entry ``name`` in one step unless it is there, and tell whether it was made.
 
-        ``write`` fills a hidden folder, which then takes the name. Readers therefore see all of
+        ``write`` fills a hidden path, which then takes the name. Readers therefore see all of
         the content or none, and a job that is run again after a failure adds nothing twice.
         """
         target = self / name
         if target.exists():
-            return
+            return False
         draft = self.create() / f"_draft-{uuid.uuid4().hex}"
         write(draft.path)
         if target.exists() or not self._files.rename(draft._handle, target._handle):
             raise OSError(f"another writer created {target.path}")
+        return True
 
 
 def file_stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tripwright import schemas
-from tripwright.functions import parsing
+from tripwright.functions import clock, parsing
 from tripwright.operators import documents as document_ops
 from tripwright.sources.tables import KeyedTable, Layout
 
@@ -21,8 +21,8 @@ _BOOKKEEPING = (
 
 
 def document_table(spark: SparkSession, path: str, version: str = "version") -> KeyedTable:
-    """Open a table of documents. It is kept in order of latitude, which searches filter on."""
-    return KeyedTable(spark, path, Layout(["doc_id"], version, order=["pick_location.lat"]))
+    """Open a table of documents. It is kept by day and pickup, which searches filter on."""
+    return KeyedTable(spark, path, Layout(["doc_id"], version, "event_time", "pick_location"))
 
 
 def index_schema(index_name: str) -> StructType:
@@ -41,7 +41,10 @@ def ensure_table(
 
 
 def upsert_documents(documents: DataFrame, table: KeyedTable) -> None:
-    """Store documents by id, in the table's types. A later version replaces the whole document."""
+    """Store documents by id, in the table's types. A later version replaces the whole document.
+
+    A field that the table does not know yet is added to it, and reads as null in older documents.
+    """
     table.upsert(document_ops.conform_documents(documents, table.schema))
 
 
@@ -49,13 +52,19 @@ def write_by_topic(documents: DataFrame, tables: dict[str, KeyedTable]) -> None:
     """Store each document in the table of its ``topic``."""
     typed = documents.withColumn("doc_type", document_ops.document_type("topic"))
     for topic, table in tables.items():
-        upsert_documents(typed.where(F.col("topic") == topic), table)
+        upsert_documents(typed.where(F.col("topic") == topic).drop("topic"), table)
 
 
-def read_documents(spark: SparkSession, path: str) -> DataFrame:
-    """Read a keyed table or a plain Parquet table of documents, as it is at this moment."""
-    table = KeyedTable(spark, path)
-    return table.read() if table.exists() else spark.read.parquet(path)
+def read_documents(
+    spark: SparkSession, path: str, start: str | None = None, end: str | None = None
+) -> DataFrame:
+    """Read a keyed table or a plain Parquet table of documents, as it is at this moment.
+
+    ``start`` and ``end`` keep the documents from the one time on and before the other.
+    """
+    if (table := KeyedTable(spark, path)).exists():
+        return table.read(start, end)
+    return spark.read.parquet(path).where(clock.is_during("event_time", start, end))
 
 
 def scan_documents(spark: SparkSession, root: str, index_names: Sequence[str]) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import uuid
 from collections.abc import Sequence
 
@@ -40,25 +41,30 @@ def expire_documents(
     summary: str,
     cutoff: str,
     index_names: Sequence[str] = EVENT_INDEXES,
-) -> None:
+) -> list[str]:
     """Sum the documents from before ``cutoff`` into the table ``summary``, and remove them.
 
-    Documents without a time stay. An index loses its old documents and records their counts in one
-    step, and the counts are copied to ``summary`` once from there. A run that stops anywhere is
-    therefore completed by the next, which also adds what has expired or arrived late since. That
-    includes a document that was written again after it expired, as its id is no longer known.
+    Documents without a time stay, and later days are neither read nor written unless they have
+    unmerged writes. An index loses its old documents and records their counts in one step, and the
+    counts are copied to ``summary`` once from there. A run that stops anywhere is therefore
+    completed by the next, which also adds what has expired or arrived late since. That includes a
+    document that was written again after it expired, as its id is no longer known.
+
+    Expired folders that this run wrote are deleted. The others are returned; nothing reads them.
     """
-    is_old = F.col("event_time") < clock.wall_clock(cutoff)
-    summaries = Folder(spark, summary).create()
+    summaries, unused = Folder(spark, summary).create(), []
     for name in index_names:
         table = KeyedTable(spark, f"{root}/{name}")
-        docs = table.read()
-        old = docs.where(is_old).withColumn("index_name", F.lit(name))
-        if not old.isEmpty():
-            counts = {f"{_EXPIRED}{uuid.uuid4().hex}": hourly_counts(old, ["index_name"])}
-            table.replace(docs.where(~is_old | F.isnull("event_time")), attached=counts)
-        for part, path in table.attachments(_EXPIRED).items():
+        table.remove_before(cutoff, functools.partial(_record, name))
+        for part, path in table.records(_EXPIRED).items():
             summaries.add_once(part, lambda new: spark.read.parquet(path).write.parquet(new))
+        unused += table.remove_superseded()
+    return unused
+
+
+def _record(index_name: str, old: DataFrame) -> dict[str, DataFrame]:
+    counts = hourly_counts(old.withColumn("index_name", F.lit(index_name)), ["index_name"])
+    return {f"{_EXPIRED}{uuid.uuid4().hex}": counts}
 
 
 def read_summaries(spark: SparkSession, summary: str) -> DataFrame:

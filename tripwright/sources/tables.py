@@ -1,202 +1,376 @@
-"""Keyed tables on plain Parquet.
+"""Keyed tables on plain Parquet: rows split by day, and the batches that were appended since.
 
-A table is a base with one row per key, plus the batches of changes written since. Readers keep
-the greatest version of each key, so an upsert costs only its own rows and a replay is harmless.
-Every sixteen batches are merged into one, and so on upwards, which keeps the files few without
-touching the base. Emptying or compacting a table starts a new generation. One job writes to a table
-at a time.
+    days/_snapshot=2/event_date=2023-04-05/...   one row per key
+    batches/batch-0000000007/...                 a Spark table that is bucketed by key
+
+An upsert appends a batch, so it costs only its own rows and a replay is harmless. Readers find the
+latest versions in one aggregation, which the buckets spare a shuffle. ``compact`` is a Spark job
+that merges the batches into the days they touch. Nothing is overwritten: days are written anew into
+a snapshot folder, whose ``_table.json`` also says where the untouched days are.
+
+One job may append to a table while one other compacts it.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass
+import re
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripwright.functions import clock
+from tripwright.operators import neighbourhoods
 from tripwright.operators.documents import apply_changes, latest_versions
-from tripwright.scratch import remove_own
+from tripwright.operators.neighbourhoods import BLOCK
+from tripwright.scratch import materialize_counted, remove_own, temporary_scratch
+from tripwright.sources.bucketed import read_bucketed, write_bucketed
 from tripwright.sources.folders import Folder
 
-_GENERATION = "generation-"
+DAY = "event_date"
+
+_SNAPSHOT, _BATCH, _WIDER = "_snapshot=", "batch-", "-wider"
+_NO_DAY = "__HIVE_DEFAULT_PARTITION__"
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Changes are folded into the base once they outgrow it by this much, so the cost of compacting
-# stays in proportion to what was written.
-_SPARE_BYTES = 256 * 1024 * 1024
+# A filter skips whole row groups, so they are kept small.
+_ROW_GROUP_BYTES = 8 * 1024 * 1024
 
-_LEVEL = "changes-"
-_GROUP_SIZE = 16
+_written_in_this_run: set[str] = set()
 
 
 @dataclass(frozen=True)
 class Layout:
-    """The ``key`` columns and the ``version`` column of a table.
+    """How a table is stored.
 
-    ``order`` is what compaction sorts by, before the key. ``in_order`` promises that no write is
-    older than an earlier one, which makes reading cheaper.
+    Rows are split by the date of the column ``time``. Within a day they are grouped by the
+    neighbourhood of the column ``point``, or else sorted by ``order`` and the key. ``buckets``
+    defaults to the session's shuffle partitions, if set, or else to its cores.
+
+    Two promises make reading and compacting cheaper. ``in_order``: no write is older than an
+    earlier one. ``fixed_days``: all versions of a key have the same date.
     """
 
     key: Sequence[str]
     version: str = "version"
+    time: str | None = None
+    point: str | None = None
     order: Sequence[str] = ()
+    buckets: int | None = None
     in_order: bool = False
+    fixed_days: bool = False
+
+    def day(self) -> Column:
+        return (F.col(self.time) if self.time else F.lit(None)).cast("date")
+
+
+@dataclass(frozen=True)
+class _State:
+    """A table at one moment. ``days`` says in which snapshot each day's rows are."""
+
+    layout: Layout
+    schema: StructType
+    snapshot: int = 0
+    days: dict[str, int] = field(default_factory=dict)
+    unsorted_days: Sequence[str] = ()
+    merged_batches: int = 0
+    last_batch: int = 0
+
+    @property
+    def has_batches(self) -> bool:
+        return self.last_batch > self.merged_batches
 
 
 class KeyedTable:
     """A table whose current row for a key is the one with the greatest version.
 
-    The layout is stored with the schema, so only the job that creates a table has to state it.
+    The layout is stored with the table, so only the job that creates it has to state it.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout | None = None):
         self.spark = spark
-        self._folder = Folder(spark, path)
+        self._days, self._batches = (Folder(spark, path) / name for name in ("days", "batches"))
         self._layout = layout
-        self._schema: StructType | None = None
-        self._base_bytes: dict[str, int] = {}
-        self._written: list[str] = []
 
     @property
     def schema(self) -> StructType:
-        if self._schema is None:
-            self._schema = self.spark.read.parquet((self._current() / "base").path).schema
-        return self._schema
+        return self._state().schema
 
     @property
     def layout(self) -> Layout:
-        if self._layout is None:
-            stored = next(f.metadata["layout"] for f in self.schema if "layout" in f.metadata)
-            self._layout = Layout(**json.loads(stored))
-        return self._layout
+        return self._layout or self._state().layout
 
     def exists(self) -> bool:
-        return bool(self._folder.names(_GENERATION))
+        return bool(self._snapshots())
 
     def is_blank(self) -> bool:
-        """Tell whether nothing has been written since the table was created or reset."""
-        return self._current().path.endswith("empty")
+        """Tell whether the table has neither a stored day nor an appended batch."""
+        state = self._state()
+        return not state.days and not state.has_batches
 
     def ensure(self, schema: StructType, reset: bool = False) -> KeyedTable:
         """Create the table, empty. An existing one stays as it is, unless ``reset`` is set."""
         if reset or not self.exists():
-            columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in schema.toNullable())
-            self._start_generation(self.spark.range(0).select(*columns), "empty")
+            self._commit(self._emptied(schema), None)
         return self
 
-    def replace(
-        self, rows: DataFrame, attached: Mapping[str, DataFrame] | None = None
-    ) -> KeyedTable:
+    def replace(self, rows: DataFrame) -> KeyedTable:
         """Make ``rows``, which are unique by key, the table's whole content in one step.
 
-        ``attached`` frames are stored by name in that same step, so they exist only if it was made.
+        They are only split by day. The next compaction sorts them.
         """
-        self._start_generation(rows, "filled", attached)
+        state = self._emptied(rows.schema)
+        dated = rows.withColumn(DAY, state.layout.day())
+        if state.layout.time:
+            dated = dated.hint("rebalance", DAY)
+        if state.layout.point:
+            dated = dated.withColumn(BLOCK, F.lit(0))
+        self._commit(state, dated, is_sorted=False)
         return self
 
-    def attachments(self, prefix: str) -> dict[str, str]:
-        """Return the paths of all frames that were attached under a name with this prefix."""
-        generations = (self._folder / name for name in self._folder.names(_GENERATION))
-        return {name: (at / name).path for at in generations for name in at.names(prefix)}
-
     def upsert(self, rows: DataFrame, unique: bool = False) -> None:
-        """Write whole rows in one step. Those older than the stored row of their key are void.
+        """Append whole rows in one step. Those older than the stored row of their key are void.
 
-        Rows that are known to be ``unique`` by key are written without a shuffle.
+        A column that the table lacks is added to it, and is null in all earlier rows. One that the
+        rows lack is null in them. Unless the rows are known to be ``unique`` by key, each task
+        first drops its older versions, so a hot key costs one row per task.
         """
-        rows = rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
+        state = self._state()
+        layout, known = state.layout, {name.lower() for name in state.schema.names}
+        added = [column for column in _storable(rows.schema) if column.name.lower() not in known]
+        schema = StructType([*state.schema, *added])
+        rows = _as(rows, schema)
         if not unique:
-            rows = latest_versions(rows, self.layout.key, self.layout.version)
-        if self.is_blank():
-            # The first batch is often a backlog. As the base, it costs readers no shuffle.
-            self.replace(self._in_order(rows))
-            return
-        if self._needs_compaction():
-            self.compact()
-        self._add_change(rows, level=0)
-
-    def read(self) -> DataFrame:
-        """Return the current rows, including everything written before this call."""
-        generation, layout = self._current(), self.layout
-        base = self._read(generation / "base")
-        if not (groups := [group for group, size in self._open_groups(generation) if size]):
-            return base
-        return apply_changes(base, self._read(*groups), layout.key, layout.version, layout.in_order)
-
-    def remove_superseded(self) -> None:
-        """Remove the generations and changes that this object wrote and has since replaced.
-
-        Call it when no reader can still be at work on an earlier state. What other runs wrote is
-        left to the storage's retention rules.
+            rows = latest_versions(rows, layout.key, layout.version)
+        if unique or int(rows.sparkSession.conf.get(_SHUFFLE_PARTITIONS)) != layout.buckets:
+            rows = rows.repartition(layout.buckets, *layout.key)
+
+        def write(path: str) -> None:
+            write_bucketed(rows, Folder(self.spark, path), layout.key, layout.buckets)
+            if added:
+                Folder(self.spark, f"{path}/_schema.json").write_text(schema.json())
+
+        name = f"{_BATCH}{state.last_batch + 1:010d}{_WIDER if added else ''}"
+        self._add(self._batches, name, write)
+
+    def read(self, start: str | None = None, end: str | None = None) -> DataFrame:
+        """Return the current rows, or those from the time ``start`` on and before ``end``.
+
+        The folders of other days are skipped. Only their keys and versions are read, and only
+        while there are unmerged batches whose rows they might outrank.
         """
-        generation = self._current()
-        groups = {group.path for group, _ in self._open_groups(generation)}
-        for path in list(self._written):
-            if path != generation.path and path.rpartition("/")[0] not in groups:
-                remove_own(self.spark, path)
-                self._written.remove(path)
+        return self._read(self._state(), start, end)
+
+    def read_compacted(self) -> DataFrame:
+        """Return the rows as of the last compaction, with the day and block that hold them."""
+        state = self._state()
+        return self._stored(state, state.days)
 
     def compact(self) -> None:
-        """Fold the changes into the base, sorted so that range filters can skip most of it."""
-        self.replace(self._in_order(self.read().repartitionByRange(*self._order())))
+        """Merge the batches into the days that they touch, and sort those days for searches."""
+        state = self._state()
+        if state.has_batches or state.unsorted_days:
+            self._rewrite(state, state.unsorted_days, F.lit(True), {})
 
-    def _order(self) -> list[str]:
-        return list(dict.fromkeys([*self.layout.order, *self.layout.key]))
+    def remove_before(
+        self, cutoff: str, records: Callable[[DataFrame], Mapping[str, DataFrame]]
+    ) -> None:
+        """Remove the rows from before a time, and merge the batches. Other days are not touched.
 
-    def _in_order(self, rows: DataFrame) -> DataFrame:
-        return rows.sortWithinPartitions(self._order()[0])
+        The ``records`` made of the removed rows are stored by name in that same step, so they
+        exist exactly if the rows are gone.
+        """
+        state = self._state()
+        if not (old := self._read(state, None, cutoff)).isEmpty():
+            stays = ~F.coalesce(F.col(state.layout.time) < clock.wall_clock(cutoff), F.lit(False))
+            self._rewrite(state, _days_between(state, None, cutoff), stays, records(old))
 
-    def _read(self, *folders: Folder) -> DataFrame:
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(folder.path for folder in folders))
+    def records(self, prefix: str) -> dict[str, str]:
+        """Return the paths of all records of removed rows whose name has this prefix."""
+        folders = map(self._snapshot, self._snapshots())
+        return {name: (at / name).path for at in folders for name in at.names(prefix)}
 
-    def _open_groups(self, generation: Folder) -> list[tuple[Folder, int]]:
-        """Return, from level 0 up, the group of changes that is not merged yet, and its size.
+    def remove_superseded(self) -> list[str]:
+        """Remove the replaced days and merged batches that this run wrote itself.
 
-        The n-th change of a level is the n-th group of the level below, merged.
+        Call it when no reader can still be at work on an earlier state. Those that other runs
+        wrote are returned instead, for their owner or the storage's retention rules to remove.
         """
-        groups, number = [], 0
-        for level in reversed(range(len(generation.names(_LEVEL)) + 1)):
-            group = generation / f"{_LEVEL}{level}/group-{number:08d}"
-            groups.append((group, len(group.names("change-"))))
-            number = number * _GROUP_SIZE + groups[-1][1]
-        return groups[::-1]
-
-    def _add_change(self, rows: DataFrame, level: int) -> None:
-        group, size = self._open_groups(self._current())[level]
-        if size == _GROUP_SIZE:
-            merged = latest_versions(self._read(group), self.layout.key, self.layout.version)
-            self._add_change(merged, level + 1)
-            group, size = self._open_groups(self._current())[level]
-        group.add_once(f"change-{size:02d}", self._in_order(rows).write.parquet)
-        self._written.append(f"{group.path}/change-{size:02d}")
-
-    def _current(self) -> Folder:
-        generations = self._folder.names(_GENERATION)
-        if not generations:
-            raise FileNotFoundError(f"there is no table at {self._folder.path}")
-        return self._folder / generations[-1]
-
-    def _start_generation(
-        self, rows: DataFrame, start: str, attached: Mapping[str, DataFrame] | None = None
+        state = self._state()
+        merged = [name for name in self._batches.names(_BATCH) if _is_merged(name, state)]
+        parts = [(self._batches / name, self._batches / name) for name in merged]
+        for number in (number for number in self._snapshots() if number < state.snapshot):
+            at = self._snapshot(number)
+            stale = (day for day in _day_folders(at) if state.days.get(day) != number)
+            parts += [(at, at / f"{DAY}={day}") for day in stale]
+        others = []
+        for written, part in parts:
+            if written.address in _written_in_this_run:
+                remove_own(self.spark, part.path)
+                _written_in_this_run.discard(part.address)
+            else:
+                others.append(part.path)
+        return others
+
+    def _read(self, state: _State, start: str | None, end: str | None) -> DataFrame:
+        if (start or end) and not state.layout.time:
+            raise ValueError("the table has no time to filter by")
+        has_rivals = state.has_batches and not (state.layout.in_order or state.layout.fixed_days)
+        rows = self._current(state, state.days if has_rivals else _days_between(state, start, end))
+        if start:
+            rows = rows.where(F.col(DAY) >= clock.wall_clock(start).cast("date"))
+        if end:
+            rows = rows.where(F.col(DAY) <= clock.wall_clock(end).cast("date"))
+        return rows.where(clock.is_during(state.layout.time, start, end)).drop(DAY)
+
+    def _current(self, state: _State, days: Collection[str]) -> DataFrame:
+        layout = state.layout
+        if not state.has_batches:
+            return self._stored(state, days).drop(BLOCK)
+        if not days:
+            return latest_versions(self._appended(state), layout.key, layout.version)
+        stored, appended = self._stored(state, days).drop(BLOCK), self._appended(state)
+        return apply_changes(stored, appended, layout.key, layout.version, layout.in_order)
+
+    def _stored(self, state: _State, days: Collection[str]) -> DataFrame:
+        schema = StructType([*state.schema, *StructType.fromDDL(f"{DAY} date, {BLOCK} int")])
+        if not days:
+            return _as(self.spark.range(0).drop("id"), schema)
+        paths = (f"{self._days.path}/{_SNAPSHOT}{state.days[day]}/{DAY}={day}" for day in days)
+        reader = self.spark.read.schema(schema).option("basePath", self._days.path)
+        return reader.parquet(*paths).drop(_SNAPSHOT.removesuffix("="))
+
+    def _appended(self, state: _State) -> DataFrame:
+        rows = read_bucketed(self._batches, state.schema, state.layout.key, state.layout.buckets)
+        number = F.regexp_extract("_metadata.file_path", rf"{_BATCH}(\d+)[^/]*/[^/]*\z", 1)
+        unmerged = number.cast("long").between(state.merged_batches + 1, state.last_batch)
+        return rows.where(unmerged).withColumn(DAY, state.layout.day())
+
+    def _rewrite(
+        self, state: _State, days: Collection[str], keep: Column, records: Mapping[str, DataFrame]
+    ) -> None:
+        """Write the given days anew, and with them all that gain or lose a row by the batches."""
+        if state.has_batches:
+            touched = self._appended(state)
+            if not state.layout.fixed_days:
+                stored = self._stored(state, state.days)
+                replaced = stored.join(touched, list(state.layout.key), "semi")
+                touched = touched.select(DAY).union(replaced.select(DAY))
+            names = touched.select(F.col(DAY).cast("string")).distinct().collect()
+            days = {*days, *(name or _NO_DAY for (name,) in names)} & state.days.keys()
+        untouched = {day: number for day, number in state.days.items() if day not in days}
+        with temporary_scratch(self.spark):
+            rows, count = materialize_counted(self._current(state, days).where(keep))
+            arranged = _arranged(rows, state.layout) if count else None
+            self._commit(replace(state, days=untouched), arranged, records)
+
+    def _commit(
+        self,
+        kept: _State,
+        rows: DataFrame | None,
+        records: Mapping[str, DataFrame] | None = None,
+        is_sorted: bool = True,
     ) -> None:
-        rows = rows.withMetadata(self.layout.version, {"layout": json.dumps(asdict(self.layout))})
-        numbers = [int(name.split("-")[1]) for name in self._folder.names(_GENERATION)]
-        name = f"{_GENERATION}{max(numbers, default=0) + 1:08d}-{start}"
+        """Add the snapshot that holds ``rows`` and refers to the days of ``kept``."""
+        number, folders = kept.snapshot + 1, [DAY, BLOCK] if kept.layout.point else [DAY]
 
         def write(path: str) -> None:
-            for part, frame in {**(attached or {}), "base": rows}.items():
-                frame.write.parquet(f"{path}/{part}")
-
-        self._folder.add_once(name, write)
-        self._schema = rows.schema.toNullable()
-        self._written.append(f"{self._folder.path}/{name}")
-
-    def _needs_compaction(self) -> bool:
-        generation = self._current()
-        if generation.path not in self._base_bytes:
-            self._base_bytes = {generation.path: (generation / "base").size()[1]}
-        changes = sum(group.size()[1] for group, size in self._open_groups(generation) if size)
-        return changes > self._base_bytes[generation.path] + _SPARE_BYTES
+            if rows is not None:
+                writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+                writer.partitionBy(*folders).parquet(path)
+            for name, record in (records or {}).items():
+                record.write.parquet(f"{path}/{name}")
+            written = _day_folders(Folder(self.spark, path))
+            unsorted = [day for day in kept.unsorted_days if day in kept.days]
+            description = {
+                "layout": asdict(kept.layout),
+                "schema": kept.schema.jsonValue(),
+                "days": kept.days | dict.fromkeys(written, number),
+                "unsorted_days": unsorted if is_sorted else written,
+                "merged_batches": kept.last_batch,
+            }
+            Folder(self.spark, f"{path}/_table.json").write_text(json.dumps(description))
+
+        self._add(self._days, f"{_SNAPSHOT}{number}", write)
+
+    def _add(self, parent: Folder, name: str, write: Callable[[str], None]) -> None:
+        if not parent.add_once(name, write):
+            raise OSError(f"another writer created {parent.path}/{name}")
+        _written_in_this_run.add((parent / name).address)
+
+    def _state(self) -> _State:
+        # In this order, a batch that is merged and removed meanwhile is found in the snapshot.
+        batches, snapshots = self._batches.names(_BATCH), self._snapshots()
+        if not snapshots:
+            raise FileNotFoundError(f"there is no table at {self._days.path.rpartition('/')[0]}")
+        stored = json.loads((self._snapshot(snapshots[-1]) / "_table.json").read_text())
+        layout, schema = Layout(**stored.pop("layout")), StructType.fromJson(stored.pop("schema"))
+        state = _State(layout, schema, snapshots[-1], **stored)
+        unmerged = [name for name in batches if not _is_merged(name, state)]
+        if wider := [name for name in unmerged if name.endswith(_WIDER)]:
+            text = (self._batches / f"{wider[-1]}/_schema.json").read_text()
+            state = replace(state, schema=StructType.fromJson(json.loads(text)))
+        return replace(state, last_batch=state.merged_batches + len(unmerged))
+
+    def _emptied(self, schema: StructType) -> _State:
+        """Return the state without rows. A time or point that ``schema`` lacks is unset."""
+        layout, cores = self.layout, self.spark.sparkContext.defaultParallelism
+        layout = replace(
+            layout,
+            time=layout.time if layout.time in schema.names else None,
+            point=layout.point if layout.point in schema.names else None,
+            buckets=layout.buckets or int(self.spark.conf.get(_SHUFFLE_PARTITIONS, str(cores))),
+        )
+        before = self._state() if self.exists() else _State(layout, schema)
+        return replace(before, layout=layout, schema=_storable(schema), days={})
+
+    def _snapshots(self) -> list[int]:
+        return sorted(int(name.removeprefix(_SNAPSHOT)) for name in self._days.names(_SNAPSHOT))
+
+    def _snapshot(self, number: int) -> Folder:
+        return self._days / f"{_SNAPSHOT}{number}"
+
+
+def _arranged(rows: DataFrame, layout: Layout) -> DataFrame:
+    if layout.point:
+        placed = F.isnotnull(DAY) if layout.time else F.lit(True)
+        return neighbourhoods.arrange(rows, layout.point, DAY, layout.key, placed)
+    order = list(dict.fromkeys([DAY, *layout.order, *layout.key]))
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def _as(rows: DataFrame, schema: StructType) -> DataFrame:
+    present = {name.lower(): F.col(f"`{name}`") for name in rows.columns}
+    values = (present.get(name.lower(), F.lit(None)) for name in schema.names)
+    return rows.select(*(value.cast(f.dataType).alias(f.name) for value, f in zip(values, schema)))
+
+
+def _storable(schema: StructType) -> StructType:
+    if taken := {DAY, BLOCK} & {name.lower() for name in schema.names}:
+        raise ValueError(f"a table names its folders {sorted(taken)}, so no column can")
+    return schema.toNullable()
+
+
+def _is_merged(batch: str, state: _State) -> bool:
+    return int(batch.split("-")[1]) <= state.merged_batches
+
+
+def _day_folders(snapshot: Folder) -> list[str]:
+    return [name.partition("=")[2] for name in snapshot.names(f"{DAY}=")]
+
+
+def _days_between(state: _State, start: str | None, end: str | None) -> list[str]:
+    """Return the stored days that can hold a time from ``start`` on and before ``end``."""
+    if not start and not end:
+        return list(state.days)
+    first = datetime.fromisoformat(start) if start else datetime.min
+    last = datetime.fromisoformat(end) - timedelta(microseconds=1) if end else datetime.max
+    return [
+        day
+        for day in state.days.keys() - {_NO_DAY}
+        if not re.match(r"(?!0000)\d{4}-", day) or str(first.date()) <= day <= str(last.date())
+    ]

@@ -6,16 +6,18 @@ every job runs on either. Executors write the messages themselves.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from hashlib import sha256
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripwright import schemas
 from tripwright.functions import clock
-from tripwright.scratch import small_table
+from tripwright.operators.hints import ROW_BITS
 from tripwright.sources.folders import Folder, file_stream_reader, watched_path
 
 KAFKA_SCHEME = "kafka://"
@@ -37,27 +39,18 @@ class Topics(Protocol):
         """Publish a batch. ``name`` is the same whenever the same batch is published again."""
 
 
-@dataclass
-class _Ends:
-    """The next offset of each topic and partition, as known after the batch ``number``."""
-
-    number: int = -1
-    offsets: dict[tuple[str, int], int] = field(default_factory=dict)
-    uncounted: str | None = None
-
-
 @dataclass(frozen=True)
 class FileTopics:
     """Topics in a folder. Each batch appears whole, and once however often it is published.
 
-    The offsets of each topic and partition count up from 0 without holes. For that, only one job
-    at a time may publish to a topic.
+    Every task of a batch writes a partition of its own, and its rows' numbers are the offsets. Both
+    start from a hash of the batch's name. So publishing is one write without a shuffle, and any
+    number of jobs may publish at once.
     """
 
     spark: SparkSession
     path: str
     files_per_batch: int | None = None
-    _ends: _Ends = field(default_factory=_Ends, init=False, repr=False, compare=False)
 
     def create(self) -> FileTopics:
         """Make the folder, so that a reader can start before the first publisher."""
@@ -74,45 +67,18 @@ class FileTopics:
         return messages if topics is None else messages.where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame, name: str) -> None:
-        folder = Folder(self.spark, self.path)
-
-        def write(path: str) -> None:
-            ends = self._next_offsets(folder, name)
-            placed = messages.withColumns(
-                {"msg_partition": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
-            )
-            in_order = Window.partitionBy("topic", "msg_partition").orderBy("row")
-            offset = F.row_number().over(in_order).cast("long") - 1
-            if ends:
-                known = small_table(self.spark, ends, "topic string, msg_partition int, next long")
-                placed = placed.join(F.broadcast(known), ["topic", "msg_partition"], "left")
-                offset += F.coalesce("next", F.lit(0))
-            positioned = placed.select(
-                "topic",
-                "msg_partition",
-                offset.alias("msg_offset"),
-                clock.utc_wall_clock(F.current_timestamp()).alias("message_ts"),
-                "payload",
-                "origin",
-                F.col("topic").alias("to"),
-            )
-            positioned.write.partitionBy("to").parquet(path)
-
-        folder.add_once(name, write)
-
-    def _next_offsets(self, folder: Folder, name: str) -> list[tuple[str, int, int]]:
-        """Return where each partition goes on, before the batch ``name`` is written.
-
-        Only the last batch is counted, unless somebody else has published since.
-        """
-        ends, number = self._ends, (folder / "_batches").claim_number()
-        uncounted = ends.uncounted if ends.uncounted and number == ends.number + 1 else self.path
-        if Folder(self.spark, uncounted).names("[!_.]"):
-            partitions = FileTopics(self.spark, uncounted).read().groupBy("topic", "msg_partition")
-            for topic, partition, last in partitions.max("msg_offset").dropna().collect():
-                ends.offsets[topic, partition] = last + 1
-        ends.number, ends.uncounted = number, (folder / name).path
-        return [(*partition, offset) for partition, offset in ends.offsets.items()]
+        first_partition, high_offset = struct.unpack_from(">II", sha256(name.encode()).digest())
+        row = F.monotonically_increasing_id().bitwiseAND(2**ROW_BITS - 1)
+        positioned = messages.select(
+            "topic",
+            (F.spark_partition_id() + first_partition % 2**30).alias("msg_partition"),
+            (row + (high_offset % 2**30 << ROW_BITS)).alias("msg_offset"),
+            clock.utc_wall_clock(F.current_timestamp()).alias("message_ts"),
+            "payload",
+            "origin",
+            F.col("topic").alias("to"),
+        )
+        Folder(self.spark, self.path).add_once(name, positioned.write.partitionBy("to").parquet)
 
 
 @dataclass(frozen=True)
@@ -151,6 +117,15 @@ class KafkaTopics:
         to_kafka_records(messages).write.format("kafka").options(**self._settings()).save()
 
 
+def in_instalments(captured: DataFrame, path: str, batches: int) -> FileTopics:
+    """Copy captured messages to a new folder that a stream reads in order, in so many batches."""
+    spark = captured.sparkSession
+    files_per_batch = captured.count() // (batches * _MESSAGES_PER_CORE_AND_BATCH) + 1
+    captured.repartitionByRange(batches * files_per_batch, "message_ts").write.parquet(path)
+    Folder(spark, path).date_in_order("part-")
+    return FileTopics(spark, path, files_per_batch)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Turn the rows of Spark's Kafka source into messages."""
     origins = F.filter("headers", lambda header: header["key"] == ORIGIN_HEADER)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tripwright import schemas
 from tripwright.functions import clock
 from tripwright.operators import lines as line_ops
-from tripwright.operators.hints import broadcast_if_small
+from tripwright.operators.hints import ROW_BITS, broadcast_if_small
 from tripwright.scratch import materialize_counted
 from tripwright.session import COMPILABLE_STAGES, default_settings, fix_file_splits
 from tripwright.sources.folders import Folder, file_stream_reader, watched_path
@@ -28,8 +28,8 @@ CSV_OPTIONS = {
 # An archive may have line breaks in quoted fields. Such files cannot be split, so they stay small.
 ARCHIVE_OPTIONS = {**CSV_OPTIONS, "lineSep": "\n", "maxRecordsPerFile": "1000000"}
 
-# Spark keeps this folder wherever a stream writes files.
-_STREAM_LOG = "_spark_metadata"
+# An archive that a stream wrote has one subfolder per batch.
+ARCHIVE_BATCH = "batch="
 
 # A loaded trip's id has these many bits for its row in a task, and for its task in a load.
 _ROW_BITS, _TASK_BITS = 26, 20
@@ -127,8 +127,8 @@ def read_trips_csv(spark: SparkSession, path: str, archive: bool = False) -> Dat
     are read whole. One that a stream wrote is recognised as such.
     """
     reader = spark.read.schema(schemas.RAW_TRIP).options(**CSV_OPTIONS)
-    if archive or (Folder(spark, path) / _STREAM_LOG).exists():
-        reader = reader.options(multiLine=True, lineSep="\n")
+    if archive or Folder(spark, path).names(ARCHIVE_BATCH):
+        reader = reader.options(multiLine=True, lineSep="\n", recursiveFileLookup=True)
     return reader.csv(path)
 
 
@@ -161,7 +161,7 @@ def _with_trip_ids(trips: DataFrame, table: Folder) -> DataFrame:
     """Number trips by load, task and row, so that no two in a table ever share an id."""
     load = (table / "_loads").claim_number()
     task = F.spark_partition_id().cast("long")
-    row = F.col("trip_id").bitwiseAND(2**33 - 1)
+    row = F.col("trip_id").bitwiseAND(2**ROW_BITS - 1)
     trip_id = F.shiftleft(task + (load << _TASK_BITS), _ROW_BITS) + row
     fits = (task < 1 << _TASK_BITS) & (row < 1 << _ROW_BITS)
     too_large = F.raise_error("too many splits, or rows in one; load fewer files at a time")

@@ -14,9 +14,10 @@ from tripwright.functions import clock
 from tripwright.functions.geo import SERVICE_AREA, Box
 from tripwright.operators import cleaning, messages
 from tripwright.scratch import materialize_measured
+from tripwright.sources.folders import Folder
 from tripwright.sources.topics import Topics
-from tripwright.streaming import runner
-from tripwright.streaming.deliveries import first_deliveries
+from tripwright.streaming import progress, runner
+from tripwright.streaming.deliveries import for_each_first_delivery
 
 RETRY_SECONDS = 600
 CAPTURED_COLUMNS = (*messages.POSITION, "message_ts", "payload")
@@ -36,12 +37,9 @@ def clean_messages(raw: DataFrame, box: Box = SERVICE_AREA) -> DataFrame:
     return events.select("topic", "payload", messages.message_id().alias("origin"))
 
 
-def live_events(
-    source: Topics, box: Box = SERVICE_AREA, topics: Sequence[str] | None = None
-) -> DataFrame:
-    """Return the stream of clean events that have a valid time, each message once."""
-    events = cleaning.timed_events(first_deliveries(source.read(topics, streaming=True)), box)
-    return events.drop("payload").withColumn("message_id", messages.message_id())
+def _cleaned_stream(source: Topics, topics: Sequence[str], box: Box) -> DataFrame:
+    received = progress.count_received(source.read(topics, streaming=True))
+    return progress.count_published(clean_messages(received, box))
 
 
 def run_stream_cleaning(
@@ -53,7 +51,7 @@ def run_stream_cleaning(
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Clean car and user events and publish them all to one topic. The job keeps no state."""
-    cleaned = clean_messages(source.read(schemas.RAW_TOPICS, streaming=True), box)
+    cleaned = _cleaned_stream(source, schemas.RAW_TOPICS, box)
     return runner.publish_stream(messages.merge_topics(cleaned, to), sink, checkpoint, catch_up)
 
 
@@ -66,7 +64,7 @@ def run_stream_routing(
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Clean the events of each topic in ``routes`` and publish them to that topic's own target."""
-    cleaned = clean_messages(source.read(list(routes), streaming=True), box)
+    cleaned = _cleaned_stream(source, list(routes), box)
     return runner.publish_stream(messages.route_topics(cleaned, routes), sink, checkpoint, catch_up)
 
 
@@ -74,15 +72,19 @@ def run_quarantine(
     source: Topics, path: str, checkpoint: str, box: Box = SERVICE_AREA, catch_up: bool = False
 ) -> StreamingQuery:
     """Write every message that cleaning rejects to a Parquet table, once, with the reason."""
-    received = first_deliveries(source.read(schemas.RAW_TOPICS, streaming=True))
-    rows = cleaning.rejected_events(received, box).select(*_QUARANTINE.names)
-    writer = rows.writeStream.format("parquet").option("path", path)
-    return runner.start(source.spark, writer, checkpoint, catch_up)
+    table = Folder(source.spark, path).create()
+
+    def keep(fresh: DataFrame, batch_id: int) -> None:
+        rejected = cleaning.rejected_events(fresh, box).select(*_QUARANTINE.names)
+        table.add_once(f"batch={runner.batch_name(fresh, batch_id)}", rejected.write.parquet)
+
+    received = source.read(schemas.RAW_TOPICS, streaming=True)
+    return for_each_first_delivery(received, keep, checkpoint, catch_up)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
     """Return the rejected messages of all finished batches."""
-    return spark.read.schema(_QUARANTINE).parquet(path)
+    return spark.read.schema(_QUARANTINE).option("recursiveFileLookup", True).parquet(path)
 
 
 def run_retry_filter(
@@ -108,7 +110,8 @@ def run_retry_filter(
     )
     first = F.min(F.struct("message_ts", "msg_partition", "msg_offset", "topic", "payload"))
     columns = copies.withColumn("withdrawn", F.lit(False)).schema
-    table = runner.result_table(source.spark, path, columns, key, checkpoint)
+    time = "message_ts" if clock.DAY % seconds == 0 else None
+    table = runner.result_table(source.spark, path, columns, key, checkpoint, time)
 
     def per_slot(rows: DataFrame) -> DataFrame:
         merged = rows.groupBy(*key).agg(

@@ -16,13 +16,13 @@ from tripwright.functions.geo import SERVICE_AREA, Box
 from tripwright.operators import cleaning, documents, geofences, lines, messages, search
 from tripwright.operators.explore import CELL, total_distance
 from tripwright.operators.ordered import top_per_group
-from tripwright.scratch import materialize_measured
+from tripwright.scratch import materialize, materialize_measured
 from tripwright.sources.topics import Topics
 from tripwright.sources.trip_files import LineSource
-from tripwright.streaming import runner
-from tripwright.streaming.cleaning import live_events
-from tripwright.streaming.deliveries import first_deliveries
+from tripwright.streaming import runner, totals
+from tripwright.streaming.deliveries import for_each_first_delivery
 
+_CELL_COLUMNS = "window_start timestamp_ntz, cell_lat int, cell_lon int, events long"
 _BUSIEST_COLUMNS = """
     window_start timestamp_ntz, cell_rank int, cell_lat int, cell_lon int, events long
 """
@@ -45,13 +45,14 @@ def run_event_histogram(
     catch_up: bool = False,
 ) -> StreamingQuery:
     """Keep the events and their total distance per topic and window."""
-    window_start = clock.slot_start("event_time", window_minutes * clock.MINUTE).alias(
-        "window_start"
-    )
-    totals = live_events(source, box).groupBy("topic", window_start).agg(
-        F.count("*").alias("events"), total_distance()
-    )
-    return runner.keep_current(totals, ["window_start", "topic"], path, checkpoint, catch_up)
+    start = clock.slot_start("event_time", window_minutes * clock.MINUTE).alias("window_start")
+
+    def summarise(fresh: DataFrame) -> DataFrame:
+        windows = cleaning.timed_events(fresh, box).groupBy("topic", start)
+        return windows.agg(F.count("*").alias("events"), total_distance())
+
+    received, key = source.read(streaming=True), ["window_start", "topic"]
+    return totals.keep_totals(received, summarise, key, path, checkpoint, catch_up)
 
 
 def run_busiest_cells(
@@ -70,35 +71,32 @@ def run_busiest_cells(
     """
     slide = slide_minutes * clock.MINUTE
     latest = clock.slot_number("event_time", slide)
-    counts = (
-        live_events(source, box)
-        .withColumn("slot", F.explode(F.sequence(latest - slides_per_window + 1, latest)))
-        .groupBy(
-            clock.from_seconds(F.col("slot") * slide).alias("window_start"),
-            *geo.cell(*cleaning.PICKUP),
-        )
-        .agg(F.count("*").alias("events"))
+    spark, start = source.spark, "window_start"
+    counts = runner.result_table(
+        spark, f"{checkpoint}/cells", _CELL_COLUMNS, [start, *CELL], checkpoint, start
+    )
+    table = runner.result_table(
+        spark, path, _BUSIEST_COLUMNS, [start, "cell_rank"], checkpoint, start
     )
-    key = ["window_start", "cell_rank"]
-    table = runner.result_table(source.spark, path, _BUSIEST_COLUMNS, key, checkpoint)
 
-    def rank(changed: DataFrame, batch_id: int) -> None:
-        if not table.is_blank():
-            start = F.col("window_start")
-            changed, seen = materialize_measured(
-                changed, hours=F.collect_set(clock.slot_number(start, clock.HOUR))
-            )
-            touched = runner.around(seen["hours"], 0, runner.overlapping(start, start))
-            stored = table.read().where(touched)
-            leaders = stored.join(changed, "window_start", "semi").select(*changed.columns)
-            contenders = changed.unionByName(leaders).groupBy("window_start", *CELL)
-            changed = contenders.agg(F.max("events").alias("events"))
-        ranked = top_per_group(
-            changed, ["window_start"], [F.desc("events"), *CELL], size, "cell_rank"
+    def rank(fresh: DataFrame, batch_id: int) -> None:
+        added = (
+            cleaning.timed_events(fresh, box)
+            .withColumn("slot", F.explode(F.sequence(latest - slides_per_window + 1, latest)))
+            .withColumn(start, clock.from_seconds(F.col("slot") * slide))
+            .groupBy(start, *geo.cell(*cleaning.PICKUP))
+            .agg(F.count("*").alias("events"))
         )
+        changed = totals.add_totals(counts, materialize(added), batch_id)
+        if not table.is_blank():
+            changed, in_hours = totals.with_touched_hours(changed, start)
+            leaders = table.read().where(in_hours).join(changed, start, "semi")
+            contenders = changed.unionByName(leaders.select(*changed.columns))
+            changed = contenders.groupBy(start, *CELL).agg(F.max("events").alias("events"))
+        ranked = top_per_group(changed, [start], [F.desc("events"), *CELL], size, "cell_rank")
         runner.upsert_batch(table, ranked, batch_id)
 
-    return runner.for_each_batch(counts, rank, checkpoint, catch_up, "update")
+    return for_each_first_delivery(source.read(streaming=True), rank, checkpoint, catch_up)
 
 
 def run_search_alerts(
@@ -108,22 +106,25 @@ def run_search_alerts(
 
     The searches are read when the job starts.
     """
-    received = first_deliveries(source.read(streaming=True))
-    decoded = messages.decode_messages(received, schemas.EVENT_FIELDS)
-    timed = documents.event_documents(decoded, keep=["topic"]).where(F.isnotnull("event_time"))
     circles = search.search_cells(search.usable_searches(searches))
-    totals = (
-        search.search_matches(
-            timed.withColumnRenamed("topic", "index_name"), circles, ["event_time"]
-        )
-        .groupBy("search_id", clock.slot_start("event_time", clock.HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("matches"),
-            F.min("distance_m").alias("nearest_m"),
-            F.min("event_time").alias("first_match"),
+
+    def summarise(fresh: DataFrame) -> DataFrame:
+        decoded = messages.decode_messages(fresh, schemas.EVENT_FIELDS)
+        docs = documents.event_documents(decoded, keep=["topic"])
+        timed = docs.where(F.isnotnull("event_time")).withColumnRenamed("topic", "index_name")
+        return (
+            search.search_matches(timed, circles, ["event_time"])
+            .groupBy("search_id", clock.slot_start("event_time", clock.HOUR).alias("hour_start"))
+            .agg(
+                F.count("*").alias("matches"),
+                F.min("distance_m").alias("nearest_m"),
+                F.min("event_time").alias("first_match"),
+            )
         )
-    )
-    return runner.keep_current(totals, ["hour_start", "search_id"], path, checkpoint, catch_up)
+
+    received, key = source.read(streaming=True), ["hour_start", "search_id"]
+    least = dict.fromkeys(("nearest_m", "first_match"), F.min)
+    return totals.keep_totals(received, summarise, key, path, checkpoint, catch_up, least)
 
 
 def run_geofence_counts(
@@ -138,14 +139,18 @@ def run_geofence_counts(
 
     The fences are read when the job starts.
     """
-    events = live_events(source, box, schemas.RAW_TOPICS)
-    is_car = F.col("topic") == schemas.CARS_TOPIC
-    totals = (
-        geofences.in_fences(events, geofences.fence_cells(fences), cleaning.PICKUP, "fence_id")
-        .groupBy("fence_id", clock.slot_start("event_time", clock.HOUR).alias("hour_start"))
-        .agg(F.count_if(is_car).alias("cars"), F.count_if(~is_car).alias("requests"))
-    )
-    return runner.keep_current(totals, ["hour_start", "fence_id"], path, checkpoint, catch_up)
+    cells, is_car = geofences.fence_cells(fences), F.col("topic") == schemas.CARS_TOPIC
+
+    def summarise(fresh: DataFrame) -> DataFrame:
+        events = cleaning.timed_events(fresh, box)
+        return (
+            geofences.in_fences(events, cells, cleaning.PICKUP, "fence_id")
+            .groupBy("fence_id", clock.slot_start("event_time", clock.HOUR).alias("hour_start"))
+            .agg(F.count_if(is_car).alias("cars"), F.count_if(~is_car).alias("requests"))
+        )
+
+    received, key = source.read(schemas.RAW_TOPICS, streaming=True), ["hour_start", "fence_id"]
+    return totals.keep_totals(received, summarise, key, path, checkpoint, catch_up)
 
 
 def _picked_up_between(*days: int) -> Column:

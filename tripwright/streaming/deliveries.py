@@ -1,70 +1,101 @@
 """Recognising redelivered messages exactly, however long after the first delivery they come.
 
-The name of a message ends in a number: its offset in a partition, or its line in a file. So what
-has been seen of a partition or file is a few ranges of numbers, and never needs to be forgotten.
+The name of a message ends in a number: its offset in a partition, or its line in a file. What has
+been seen of such a *series* is kept as one bit per number, in Spark's bitmaps of 32,768 numbers.
+A billion messages thus take 125 MB before compression, and nothing ever needs to be forgotten.
+
+Only the names of a batch are grouped. The few that turn out to be repeats are joined back, so the
+payloads are neither shuffled nor handed to Python.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming import StreamingQuery
 
+from tripwright.operators.hints import broadcast_if_small
 from tripwright.operators.messages import message_id
+from tripwright.scratch import materialize_counted
+from tripwright.sources.tables import KeyedTable
+from tripwright.streaming import runner
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+LEDGER = "delivered"
 
-# Each block of numbers has its own state, so a busy partition is shared between tasks.
 _BLOCK_BITS = 15
 _LAST_NUMBER = r"(0|[1-9]\d{0,17})\z"
 
+# Bitmaps are stored in the order of a hash of this many values, so a batch can look up its own.
+_SHELVES = 1 << 16
+_NARROW_ROWS_PER_BITMAP = 100
+
+_KEY = ["shelf", "series", "block"]
+_COLUMNS = "shelf int, series string, block long, seen binary"
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """Drop the redeliveries from a stream of messages.
 
-    Call it before any filter, which would leave holes between the ranges.
+def for_each_first_delivery(
+    messages: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    catch_up: bool = False,
+) -> StreamingQuery:
+    """Hand each micro-batch of a stream of messages to ``handle``, without the redeliveries.
+
+    A batch's messages count as seen only once ``handle`` has returned. After a stop it therefore
+    gets the same rows under the same id again, or none if it had finished with them.
     """
-    name = message_id()
+    ledger = runner.result_table(
+        messages.sparkSession, f"{checkpoint}/{LEDGER}", _COLUMNS, _KEY, checkpoint
+    )
+
+    def deliver(batch: DataFrame, batch_id: int) -> None:
+        placed = _with_place(batch)
+        names = placed.groupBy(*_KEY, "bit").agg(
+            F.min("row").alias("first_row"), F.count("*").alias("copies")
+        )
+        bitmaps = placed.groupBy(*_KEY).agg(F.bitmap_construct_agg("bit").alias("seen"))
+        if not ledger.is_blank():
+            earlier, count = _stored_bitmaps(ledger, placed)
+            lookup = broadcast_if_small(earlier, count * _NARROW_ROWS_PER_BITMAP)
+            first_row = F.when(~_is_set(F.col("seen"), F.col("bit")), F.col("first_row"))
+            names = names.join(lookup, _KEY, "left").withColumn("first_row", first_row)
+            both = bitmaps.unionByName(earlier).groupBy(*_KEY)
+            bitmaps = both.agg(F.bitmap_or_agg("seen").alias("seen"))
+        repeats = names.where((F.col("copies") > 1) | F.isnull("first_row")).drop("seen")
+        repeats = broadcast_if_small(*materialize_counted(repeats))
+        marked = placed.join(repeats, [*_KEY, "bit"], "left")
+        fresh = marked.where(F.isnull("copies") | (F.col("row") == F.col("first_row")))
+        handle(fresh.select(*batch.columns), batch_id)
+        runner.upsert_batch(ledger, bitmaps, batch_id)
+
+    return runner.for_each_batch(messages, deliver, checkpoint, catch_up)
+
+
+def _with_place(batch: DataFrame) -> DataFrame:
+    """Add each message's bitmap and bit, and a ``row`` that is the same in every scan."""
+    name = F.concat_ws(":", F.length("topic"), "topic", message_id())
     digits = F.regexp_extract(name, _LAST_NUMBER, 1)
     number = F.coalesce(digits.try_cast("long"), F.lit(-1))
-    # As text, nulls, large numbers and odd dates all come back from pandas as they went in.
-    texts = messages.select(
-        *(F.col(column).cast("string") for column in messages.columns),
-        F.left(name, F.length(name) - F.length(digits)).alias("series"),
-        F.shiftright(number, _BLOCK_BITS).alias("block"),
-        number.alias("number"),
-    )
-    unseen = texts.groupBy("topic", "series", "block").applyInPandasWithState(
-        _keep_unseen,
-        texts.select(messages.columns).schema,
-        "starts array<long>, stops array<long>",
-        "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    return unseen.select([F.col(field.name).cast(field.dataType) for field in messages.schema])
-
-
-def add_to_ranges(
-    starts: np.ndarray, stops: np.ndarray, numbers: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Add numbers to sorted half-open ranges. Also return where each new one first occurs."""
-    distinct, firsts = np.unique(numbers, return_index=True)
-    is_new = np.searchsorted(starts, distinct, "right") == np.searchsorted(stops, distinct, "right")
-    starts, stops = np.append(starts, distinct[is_new]), np.append(stops, distinct[is_new] + 1)
-    return np.setdiff1d(starts, stops), np.setdiff1d(stops, starts), np.sort(firsts[is_new])
-
-
-def _keep_unseen(
-    key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    starts, stops = (np.array(ends, np.int64) for ends in (state.get if state.exists else ([], [])))
-    for chunk in chunks:
-        starts, stops, firsts = add_to_ranges(starts, stops, chunk["number"].to_numpy())
-        yield chunk.iloc[firsts].drop(columns=["series", "block", "number"])
-    state.update((starts.tolist(), stops.tolist()))
+    return batch.withColumns(
+        {
+            "row": F.monotonically_increasing_id(),
+            "series": F.left(name, F.length(name) - F.length(digits)),
+            "block": F.shiftright(number, _BLOCK_BITS),
+            "bit": number.bitwiseAND(2**_BLOCK_BITS - 1),
+        }
+    ).withColumn("shelf", F.pmod(F.hash("series", "block"), F.lit(_SHELVES)))
+
+
+def _stored_bitmaps(ledger: KeyedTable, placed: DataFrame) -> tuple[DataFrame, int]:
+    shelves = [row.shelf for row in placed.select("shelf").distinct().collect()]
+    stored = ledger.read().where(runner.around(shelves, 0, F.col("shelf").between))
+    wanted = stored.join(placed.select(*_KEY).distinct(), _KEY, "semi")
+    return materialize_counted(wanted.select(*_KEY, "seen"))
+
+
+def _is_set(bitmap: Column, bit: Column) -> Column:
+    byte = F.substring(bitmap, F.shiftright(bit, 3).cast("int") + 1, 1)
+    value = F.coalesce(F.conv(F.hex(byte), 16, 10).cast("int"), F.lit(0))
+    return F.getbit(value, (bit % 8).cast("int")) == 1

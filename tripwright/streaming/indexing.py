@@ -1,4 +1,8 @@
-"""Loading topics and streams of writes into keyed document tables."""
+"""Loading topics and streams of writes into keyed document tables.
+
+Each job compacts its tables after every ``compact_every`` batches. With 0 it only appends, which
+suits large tables that a separate job compacts.
+"""
 
 from __future__ import annotations
 
@@ -7,28 +11,35 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tripwright import schemas
 from tripwright.functions import clock
-from tripwright.operators import documents, messages
+from tripwright.operators import documents, fields, messages
 from tripwright.scratch import materialize
+from tripwright.session import default_settings
 from tripwright.sources import indexes
+from tripwright.sources.tables import KeyedTable, Layout
 from tripwright.sources.topics import Topics
 from tripwright.streaming import runner
 
+# Ten minutes of batches.
+COMPACT_EVERY = 300
+
 
 def _index(
     source: Topics,
     topics: Sequence[str],
-    fields: Sequence[str],
+    keys: Sequence[str],
     shape: Callable[[DataFrame, Sequence[str]], DataFrame],
     root: str,
     checkpoint: str,
     catch_up: bool,
+    compact_every: int,
 ) -> StreamingQuery:
     tables = {topic: indexes.ensure_table(source.spark, root, topic) for topic in topics}
     decoded = (
-        messages.decode_messages(source.read(topics, streaming=True), fields)
+        messages.decode_messages(source.read(topics, streaming=True), keys)
         .where(~F.col("malformed"))
         .transform(documents.assign_document_ids)
         .withColumn("version", clock.to_micros("message_ts"))
@@ -36,6 +47,8 @@ def _index(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         indexes.write_by_topic(batch if len(tables) == 1 else materialize(batch), tables)
+        for table in tables.values():
+            runner.compact_on_schedule(table, batch_id, compact_every)
 
     return runner.for_each_batch(
         shape(decoded, ["topic", "doc_id", "version"]), store, checkpoint, catch_up
@@ -48,24 +61,56 @@ def run_stream_indexing(
     checkpoint: str,
     topics: Sequence[str] = schemas.EVENT_INDEXES,
     catch_up: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Store cleaned events as documents, in one table per topic below ``root``.
 
     A document is named after its message, so a replay rewrites it and touches no other.
     """
-    return _index(
-        source, topics, schemas.EVENT_FIELDS, documents.event_documents, root, checkpoint, catch_up
-    )
+    keys, shape = schemas.EVENT_FIELDS, documents.event_documents
+    return _index(source, topics, keys, shape, root, checkpoint, catch_up, compact_every)
 
 
 def run_prediction_indexing(
-    source: Topics, root: str, checkpoint: str, catch_up: bool = False
+    source: Topics,
+    root: str,
+    checkpoint: str,
+    catch_up: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Store published predictions as documents in the predictions table below ``root``."""
-    topics, fields = [schemas.PREDICTION_INDEX], schemas.PREDICTION_FIELDS
-    return _index(
-        source, topics, fields, documents.prediction_documents, root, checkpoint, catch_up
-    )
+    topics, keys = [schemas.PREDICTION_INDEX], schemas.PREDICTION_FIELDS
+    shape = documents.prediction_documents
+    return _index(source, topics, keys, shape, root, checkpoint, catch_up, compact_every)
+
+
+def run_whole_event_indexing(
+    source: Topics,
+    root: str,
+    checkpoint: str,
+    topics: Sequence[str] = schemas.RAW_TOPICS,
+    catch_up: bool = False,
+    compact_every: int = COMPACT_EVERY,
+    most_columns: int = fields.MOST_COLUMNS,
+) -> StreamingQuery:
+    """Store every JSON object whole, in one table per topic that gains a column with each new key.
+
+    Nothing is declared, checked or fenced, and a message that is no object costs only itself.
+    """
+    spark, layout = source.spark, Layout(["_id"], "_version", "_message_ts", order=["_message_ts"])
+    schema = StructType.fromDDL(fields.BOOKKEEPING)
+    tables = {name: KeyedTable(spark, f"{root}/{name}", layout).ensure(schema) for name in topics}
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        docs = materialize(fields.whole_documents(batch))
+        for topic, table in tables.items():
+            own, known = docs.where(F.col("topic") == topic), fields.field_names(table.schema)
+            table.upsert(fields.with_own_columns(own.drop("topic"), known, most_columns))
+            runner.compact_on_schedule(table, batch_id, compact_every)
+
+    received = source.read(topics, streaming=True)
+    with default_settings(spark, messages.ANY_JSON):
+        return runner.for_each_batch(received, store, checkpoint, catch_up)
 
 
 def run_document_upserts(
@@ -74,11 +119,13 @@ def run_document_upserts(
     checkpoint: str,
     version: str = "write_seq",
     catch_up: bool = False,
+    compact_every: int = COMPACT_EVERY,
 ) -> StreamingQuery:
     """Apply a stream of whole-document writes. The greatest ``version`` wins, in any order."""
     table = indexes.document_table(writes.sparkSession, path, version).ensure(writes.schema)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         indexes.upsert_documents(batch, table)
+        runner.compact_on_schedule(table, batch_id, compact_every)
 
     return runner.for_each_batch(writes, apply, checkpoint, catch_up)

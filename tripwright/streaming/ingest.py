@@ -8,10 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tripwright import schemas
 from tripwright.operators import lines, messages
+from tripwright.sources.folders import Folder
 from tripwright.sources.topics import Topics
-from tripwright.sources.trip_files import ARCHIVE_OPTIONS, LineSource
+from tripwright.sources.trip_files import ARCHIVE_BATCH, LineSource, write_archive
 from tripwright.streaming import runner
-from tripwright.streaming.deliveries import first_deliveries
+from tripwright.streaming.deliveries import for_each_first_delivery
 
 RAW_EVENT_FIELDS = (*schemas.TRIP_COLUMNS, "timestamp")
 
@@ -45,12 +46,16 @@ def archive_csv(
     source: Topics, path: str, checkpoint: str, catch_up: bool = False
 ) -> StreamingQuery:
     """Archive every raw event once, unchecked, in CSV files that can be read as history."""
-    decoded = messages.decode_messages(
-        first_deliveries(source.read(schemas.RAW_TOPICS, streaming=True)),
-        schemas.TRIP_COLUMNS,
-        verbatim=schemas.TEXT_COLUMNS + schemas.TIME_COLUMNS,
-    )
-    events = decoded.where(~F.col("malformed"))
-    records = events.selectExpr(*(f"nullif({name}, '') AS {name}" for name in schemas.TRIP_COLUMNS))
-    writer = records.writeStream.format("csv").options(path=path, **ARCHIVE_OPTIONS)
-    return runner.start(source.spark, writer, checkpoint, catch_up)
+    archive = Folder(source.spark, path).create()
+    fields = [f"nullif({name}, '') AS {name}" for name in schemas.TRIP_COLUMNS]
+
+    def store(fresh: DataFrame, batch_id: int) -> None:
+        decoded = messages.decode_messages(
+            fresh, schemas.TRIP_COLUMNS, verbatim=schemas.TEXT_COLUMNS + schemas.TIME_COLUMNS
+        )
+        records = decoded.where(~F.col("malformed")).selectExpr(*fields)
+        name = ARCHIVE_BATCH + runner.batch_name(fresh, batch_id)
+        archive.add_once(name, lambda new: write_archive(records, new))
+
+    received = source.read(schemas.RAW_TOPICS, streaming=True)
+    return for_each_first_delivery(received, store, checkpoint, catch_up)

@@ -15,13 +15,14 @@ from pyspark.sql.streaming import StreamingQuery
 from tripwright import schemas
 from tripwright.functions import clock, geo
 from tripwright.functions.geo import SERVICE_AREA, Box
-from tripwright.operators.cleaning import PICKUP
+from tripwright.operators.cleaning import PICKUP, timed_events
+from tripwright.operators.messages import message_id
 from tripwright.operators.proximity import Neighbours
 from tripwright.operators.tiles import Reach, Tiling
 from tripwright.scratch import materialize, materialize_measured
 from tripwright.sources.topics import Topics
 from tripwright.streaming import runner
-from tripwright.streaming.cleaning import live_events
+from tripwright.streaming.deliveries import for_each_first_delivery
 
 # A car is near a request within 500 m and two minutes, before or after it.
 NEAR = Reach.of(seconds_before=120, seconds_after=120, place=500)
@@ -29,9 +30,10 @@ NEAR = Reach.of(seconds_before=120, seconds_after=120, place=500)
 _HOUR_MICROS = clock.HOUR * clock.MICROS_PER_SECOND
 _KEY = ("at", "id")
 _SIGHTING = (*_KEY, "place")
-_CAR_COLUMNS = "at long, id string, place struct<lat: double, lon: double>"
+_SIGHTING_COLUMNS = "at long, id string, place struct<lat: double, lon: double>"
+_CAR_COLUMNS = f"{_SIGHTING_COLUMNS}, event_time timestamp_ntz"
 _USER_COLUMNS = f"""
-    {_CAR_COLUMNS}, msg_partition int, msg_offset long, event_time timestamp_ntz,
+    {_SIGHTING_COLUMNS}, msg_partition int, msg_offset long, event_time timestamp_ntz,
     cars_near long, nearest_m double
 """
 
@@ -57,6 +59,20 @@ def _counting(users: DataFrame, cars: DataFrame, reach: Reach, how: str) -> Data
     return users.join(totals, "id", how).withColumns(updated).select(*users.columns)
 
 
+def _sightings(received: DataFrame, box: Box) -> DataFrame:
+    return timed_events(received, box).select(
+        (F.col("topic") == schemas.CARS_TOPIC).alias("is_car"),
+        clock.to_micros("event_time").alias("at"),
+        message_id().alias("id"),
+        geo.point(*PICKUP).alias("place"),
+        "msg_partition",
+        "msg_offset",
+        "event_time",
+        F.lit(0).cast("long").alias("cars_near"),
+        F.lit(None).cast("double").alias("nearest_m"),
+    )
+
+
 def run_cars_near_users(
     source: Topics,
     path: str,
@@ -70,24 +86,15 @@ def run_cars_near_users(
     A batch joins its users with all cars, and its cars with the earlier users, so each pair is
     counted once whichever comes first. Only what lies around the batch is read back.
     """
-    users = runner.result_table(source.spark, path, _USER_COLUMNS, _KEY, checkpoint)
-    cars = runner.result_table(source.spark, f"{checkpoint}/cars", _CAR_COLUMNS, _KEY, checkpoint)
-    margin = max(reach.before, reach.after)
-    events = live_events(source, box, schemas.RAW_TOPICS).select(
-        (F.col("topic") == schemas.CARS_TOPIC).alias("is_car"),
-        clock.to_micros("event_time").alias("at"),
-        F.col("message_id").alias("id"),
-        geo.point(*PICKUP).alias("place"),
-        "msg_partition",
-        "msg_offset",
-        "event_time",
-        F.lit(0).cast("long").alias("cars_near"),
-        F.lit(None).cast("double").alias("nearest_m"),
+    users, cars = (
+        runner.result_table(source.spark, at, columns, _KEY, checkpoint, "event_time")
+        for at, columns in ((path, _USER_COLUMNS), (f"{checkpoint}/cars", _CAR_COLUMNS))
     )
+    margin = max(reach.before, reach.after)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def merge(fresh: DataFrame, batch_id: int) -> None:
         batch, seen = materialize_measured(
-            batch, hours=F.collect_set(clock.floor_div(F.col("at"), _HOUR_MICROS))
+            _sightings(fresh, box), hours=F.collect_set(clock.floor_div("at", _HOUR_MICROS))
         )
         in_span = runner.around(
             seen["hours"],
@@ -111,6 +118,7 @@ def run_cars_near_users(
                 corrected = _counting(old_users.drop("version"), new_cars, reach, "inner")
                 changes = changes.unionByName(corrected)
             runner.upsert_batch(users, changes, batch_id)
-        runner.upsert_batch(cars, new_cars, batch_id)
+        runner.upsert_batch(cars, batch.where("is_car"), batch_id)
 
-    return runner.for_each_batch(events, merge, checkpoint, catch_up)
+    received = source.read(schemas.RAW_TOPICS, streaming=True)
+    return for_each_first_delivery(received, merge, checkpoint, catch_up)

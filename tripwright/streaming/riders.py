@@ -62,7 +62,7 @@ def run_user_sessions(
     """
     key, gap = ["user_key", "session_start"], gap_seconds * clock.MICROS_PER_SECOND
     table = runner.result_table(
-        user_docs.sparkSession, path, _SESSION_COLUMNS, key, checkpoint, order=["session_start"]
+        user_docs.sparkSession, path, _SESSION_COLUMNS, key, checkpoint, "session_start"
     )
     start, end = F.col("session_start"), F.col("session_end")
 

@@ -18,7 +18,11 @@ from tripwright.sources.folders import Folder
 from tripwright.sources.tables import KeyedTable, Layout
 from tripwright.sources.topics import Topics
 
-BATCH_INTERVAL = "2 seconds"
+BATCH_SECONDS = 2
+BATCH_INTERVAL = f"{BATCH_SECONDS} seconds"
+
+# A job reads its result tables in every batch, so it compacts them after this many.
+COMPACT_EVERY = 50
 
 # More ranges than this in a filter cost more to test than they save in reading.
 _MOST_RANGES = 32
@@ -124,14 +128,16 @@ def result_table(
     columns: StructType | str,
     key: Sequence[str],
     checkpoint: str,
-    order: Sequence[str] = (),
+    time: str | None = None,
 ) -> KeyedTable:
     """Open or create a table whose rows are versioned by the batch ids of one checkpoint.
 
-    It is stored by ``order`` and then by its key, so that batches can read just their own hours.
+    It is stored by ``time``, whose date must follow from the key, so that a batch can read just
+    its own hours and a compaction rewrites just the days that changed.
     """
     schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
-    table = KeyedTable(spark, path, Layout(key, order=order, in_order=True))
+    layout = Layout(key, time=time, order=[time] if time else [], in_order=True, fixed_days=True)
+    table = KeyedTable(spark, path, layout)
     # Batch ids start again with a new checkpoint, so its rows would all lose to the stored ones.
     if table.exists() and not table.is_blank() and not Folder(spark, checkpoint).names("offsets"):
         raise ValueError(f"{path} was filled from another checkpoint than {checkpoint}")
@@ -149,7 +155,19 @@ def stored_rows(rows: DataFrame, batch_id: int) -> tuple[DataFrame, bool]:
 
 def upsert_batch(table: KeyedTable, rows: DataFrame, batch_id: int) -> None:
     """Write what a batch changed, one row per key."""
-    table.upsert(rows.withColumn("version", F.lit(batch_id)), unique=True)
+    versioned = rows.withColumn("version", F.lit(batch_id))
+    table.upsert(versioned.select(*table.schema.names), unique=True)
+    compact_on_schedule(table, batch_id, COMPACT_EVERY)
+
+
+def compact_on_schedule(table: KeyedTable, batch_id: int, every: int) -> None:
+    """Compact after ``every`` batches, or never if that is 0.
+
+    What one compaction replaces is removed before the next, which gives readers time to finish.
+    """
+    if every and (batch_id + 1) % every == 0:
+        table.remove_superseded()
+        table.compact()
 
 
 def read_result(spark: SparkSession, path: str) -> DataFrame:

@@ -19,9 +19,8 @@ from tripwright.scratch import materialize, materialize_counted, small_table
 from tripwright.sources.tables import KeyedTable, Layout
 from tripwright.sources.topics import Topics
 from tripwright.sources.trip_files import LineSource
-from tripwright.streaming import runner
-from tripwright.streaming.cleaning import live_events
-from tripwright.streaming.deliveries import first_deliveries
+from tripwright.streaming import runner, totals
+from tripwright.streaming.deliveries import for_each_first_delivery
 
 LIVE_PREDICTION_FIELDS = (*schemas.PREDICTION_FIELDS, "model_version")
 
@@ -43,13 +42,14 @@ def run_live_predictions(
 
     Each batch is scored with the registry's latest release, which the message names.
     """
-    requests = cleaning.with_pickup_hour(live_events(source, box), "event_time")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         release = registry.latest()
-        predictions = trip_time.predict_requests(release.model, materialize(batch), box).select(
+        events = cleaning.with_pickup_hour(cleaning.timed_events(batch, box), "event_time")
+        requests = events.select(messages.message_id().alias("origin"), *FEATURES)
+        predictions = trip_time.predict_requests(release.model, requests, box).select(
             F.lit(schemas.PREDICTION_INDEX).alias("topic"),
-            F.col("message_id").alias("origin"),
+            "origin",
             F.col("predicted_minutes").alias("prediction_mins"),
             F.lit(release.version).alias("model_version"),
             *FEATURES,
@@ -59,9 +59,7 @@ def run_live_predictions(
             runner.batch_name(batch, batch_id),
         )
 
-    return runner.for_each_batch(
-        requests.select("message_id", *FEATURES), publish, checkpoint, catch_up
-    )
+    return for_each_first_delivery(source.read(streaming=True), publish, checkpoint, catch_up)
 
 
 def run_error_monitor(
@@ -80,20 +78,24 @@ def run_error_monitor(
     release = registry.pinned(f"{checkpoint}/model")
     baseline = F.lit(release.mean_minutes).cast("double")
     fields = [schemas.TRIP_COLUMNS[at] for at in cleaning.MODEL_POSITIONS]
-    decoded = messages.decode_messages(first_deliveries(source.read(streaming=True)), fields)
-    trips = cleaning.clean_trips(decoded.drop("payload"), box)
-    totals = (
-        trip_time.score_trips(release.model, trips)
-        .groupBy(clock.slot_start("pickup_datetime", clock.HOUR).alias("hour_start"))
-        .agg(
-            F.count("*").alias("trips"),
-            F.avg(MINUTES).alias("mean_minutes"),
-            trip_time.mae(MINUTES, baseline).alias("baseline_mae"),
-            trip_time.mae(MINUTES, "prediction").alias("model_mae"),
-            F.avg(F.col("prediction") - F.col(MINUTES)).alias("model_bias"),
+    means = {
+        "mean_minutes": F.avg(MINUTES),
+        "baseline_mae": trip_time.mae(MINUTES, baseline),
+        "model_mae": trip_time.mae(MINUTES, "prediction"),
+        "model_bias": F.avg(F.col("prediction") - F.col(MINUTES)),
+    }
+
+    def summarise(fresh: DataFrame) -> DataFrame:
+        trips = cleaning.clean_trips(messages.decode_messages(fresh, fields).drop("payload"), box)
+        return (
+            trip_time.score_trips(release.model, trips)
+            .groupBy(clock.slot_start("pickup_datetime", clock.HOUR).alias("hour_start"))
+            .agg(F.count("*").alias("trips"), *(mean.alias(name) for name, mean in means.items()))
         )
-    )
-    return runner.keep_current(totals, ["hour_start"], path, checkpoint, catch_up)
+
+    received, key = source.read(streaming=True), ["hour_start"]
+    mergers = dict.fromkeys(means, totals.weighted_by("trips"))
+    return totals.keep_totals(received, summarise, key, path, checkpoint, catch_up, mergers)
 
 
 def run_model_refresh(
@@ -121,7 +123,7 @@ def run_model_refresh(
     history = materialize(history.select(*columns))
     registry.ensure(history)
     arrived = registry.arrivals().create()
-    trials = KeyedTable(spark, trials_path, Layout(["batch"]))
+    trials = KeyedTable(spark, trials_path, Layout(["batch"], buckets=1))
     trials.ensure(StructType.fromDDL(f"{_TRIAL_COLUMNS}, version long"))
     tree, summed = GrowingTree(spark), set()
 

@@ -7,7 +7,7 @@ import logging
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,8 @@ from tripwright import schemas
 from tripwright.functions.geo import SERVICE_AREA, Box
 from tripwright.models import trip_time
 from tripwright.operators import lines, messages
+from tripwright.operators.identity import IDENTITY, with_identity
+from tripwright.scratch import materialize
 from tripwright.sources import trip_files
 from tripwright.sources.folders import Folder
 from tripwright.sources.topics import FileTopics, Topics
@@ -100,31 +102,31 @@ def run_feedback_path(
 ) -> DataFrame:
     """Archive the live events beside the history, learn from both and publish the predictions.
 
-    ``archive`` gets the CSV folders ``live`` and ``history``; the latter is written by the first
-    run only. The model sees nothing but these files, and each clean trip is returned with its
-    folder as ``source``. ``work`` holds the checkpoint and the predictions.
+    ``archive`` gets the CSV folders ``live`` and ``history``. The latter has a subfolder for each
+    content that the history has had, and only the present one is used. The model sees nothing but
+    these files, and each clean trip is returned with its ``source``. ``work`` holds the checkpoint
+    and the predictions.
 
-    A run over the same files as an earlier one only completes it. Once more events are archived,
-    all trips are predicted anew under their old names, so they replace their indexed documents.
+    A run over the same trips as an earlier one only completes it. Once there are more, all trips
+    are predicted anew. They are named by their content, so they replace their indexed documents.
     """
     spark, editions = source.spark, Folder(source.spark, f"{work}/predictions")
     archive_csv(source, f"{archive}/live", f"{work}/archiving", catch_up=True).awaitTermination()
-    Folder(spark, archive).add_once("history", lambda new: trip_files.write_archive(history, new))
-
-    def records(name: str) -> DataFrame:
-        return trip_files.read_trips_csv(spark, f"{archive}/{name}", archive=True).select(
-            F.lit(name).alias("source"),
-            F.col("_metadata.file_path").alias("file"),
-            F.monotonically_increasing_id().alias("row"),
-            "*",
+    content, histories = _fingerprint(history), Folder(spark, f"{archive}/history")
+    histories.add_once(content, lambda new: trip_files.write_archive(history, new))
+
+    def records(name: str, folder: str) -> DataFrame:
+        return trip_files.read_trips_csv(spark, f"{archive}/{folder}", archive=True).select(
+            F.lit(name).alias("source"), F.monotonically_increasing_id().alias("row"), "*"
         )
 
-    raw = records("live").unionByName(records("history"))
+    raw = records("live", "live").unionByName(records("history", f"history/{content}"))
 
     def predict(path: str) -> None:
-        predictions, _ = trip_time.predict_history(raw, box, key=("source", "file", "row"))
-        place = F.row_number().over(Window.partitionBy("file").orderBy("row"))
-        predictions.withColumn("origin", F.concat_ws(":", "file", place)).write.parquet(path)
+        predictions, _ = trip_time.predict_history(raw, box, key=("source", "row"))
+        values = ("source", *trip_time.FEATURES, trip_time.MINUTES)
+        named = with_identity(materialize(predictions), values, ["row"])
+        named.withColumn("origin", F.concat_ws(":", "source", *IDENTITY)).write.parquet(path)
 
     edition = hashlib.sha256("\n".join(sorted(raw.inputFiles())).encode()).hexdigest()
     editions.add_once(edition, predict)
@@ -134,6 +136,13 @@ def run_feedback_path(
     return stored.select("source", *trip_time.FEATURES, trip_time.MINUTES, "prediction_mins")
 
 
+def _fingerprint(trips: DataFrame) -> str:
+    """Name a bag of raw trips, whatever their order."""
+    row_hash = F.xxhash64(F.to_json(F.struct(*schemas.TRIP_COLUMNS))).cast("decimal(28, 0)")
+    count, total = trips.agg(F.count("*"), F.sum(row_hash)).first()
+    return f"{count}-{int(total or 0) % 2**64:016x}"
+
+
 def run_live_path(
     source: Topics,
     root: str,
