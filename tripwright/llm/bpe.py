@@ -16,7 +16,6 @@ from collections.abc import Callable, Iterator, Mapping, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +28,7 @@ from tripwright.llm.batches import (
     text_of,
 )
 from tripwright.llm.expressions import let
-from tripwright.llm.vocabulary import SPLIT_PATTERN, Chunks
+from tripwright.llm.vocabulary import Chunks, word_finder
 from tripwright.scratch import materialize, temporary_scratch
 
 KNOWN_WORDS = 1_000_000
@@ -56,7 +55,7 @@ def encode_documents(
     Any other word is folded where it stands. That bound changes the time taken, never the ids.
 
     No string is a special token. A null or empty text gives no ids. Every row stays, and the new
-    column replaces any of the same name.
+    column replaces any of the same name. An empty table gives no rows.
     """
     ranks = _rank_map(tokens)
     known = _fold_frequent_words(docs, ranks, known_words)
@@ -91,8 +90,9 @@ def _rank_map(tokens: Sequence[bytes]) -> dict[str, int]:
 
 def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
     """Return all words as codes into the distinct ones, and the bounds of each text's words."""
-    chunks, find = Chunks(texts), regex.compile(SPLIT_PATTERN).findall
-    found = (find(run, concurrent=False) for run in chunks.distinct())
+    chunks = Chunks(texts)
+    runs = chunks.distinct()
+    found = map(word_finder(runs), runs)
     matches = pa.array(list(itertools.chain.from_iterable(found)), pa.string())
     words = matches.dictionary_encode()
     codes, bounds = chunks.spread(words.indices.to_numpy(), byte_lengths(matches))

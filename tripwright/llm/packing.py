@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import bisect
 import collections
+import functools
 import itertools
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -21,12 +23,13 @@ from tripwright.llm.batches import (
     sliced_batches,
     text_of,
 )
-from tripwright.llm.vocabulary import SPLIT_PATTERN, Chunks
+from tripwright.llm.vocabulary import SPLIT_PATTERN, Chunks, word_finder
 
 # What one sequence costs to train on, in tokens: a fixed part, its length, and attention.
 COSTS = {length: 128 + length + length**2 / 32768 for length in (512, 1024, 2048, 4096)}
 
 _SECTION_CHARS = 32 * 1024
+_WORD_END = regex.compile(r"(?<=\S)\s")
 _SLICE_BYTES = 4 * 1024 * 1024
 
 _PIECES = "doc_id long, start long, copy int, tokens binary"
@@ -48,6 +51,7 @@ def pack_documents(
     length. A document is its tokens and then a separator, the first free id; so a null or empty
     text is the separator alone. Only a document above the greatest length is cut, into pieces of
     that length and a rest. Repeated rows are packed as often as they occur, and a null id stays.
+    An empty table gives no sequence.
 
     The columns are ``shard`` and ``number``, which name a sequence; its ``capacity``, ``n_tokens``
     and ``padding``; the ``doc_ids``, ``starts`` within their documents and ``lengths`` of its
@@ -105,30 +109,43 @@ def best_fit(lengths: Sequence[int], costs: Mapping[int, float]) -> list[tuple[i
 
 
 def _sections(text: str) -> Iterator[str]:
-    """Cut a long text where a word ends, so that the tokenizer's time and stack stay bounded.
-
-    That changes no token, except in a section that has no such place and is cut at its end.
-    """
+    """Cut a long text where a word ends, which no match of the split pattern spans."""
     start = 0
-    while len(text) - start > _SECTION_CHARS:
-        section = text[start : start + _SECTION_CHARS]
-        section = section[: max(section.rfind(" "), section.rfind("\n"), 0)].rstrip() or section
-        yield section
-        start += len(section)
+    while end := _WORD_END.search(text, start + _SECTION_CHARS):
+        yield text[start : end.start()]
+        start = end.start()
     yield text[start:]
 
 
+def _encoder(tokens: Sequence[bytes]) -> Callable[[str], np.ndarray]:
+    """Return a function from a section to its ids.
+
+    tiktoken's own split runs out of stack on a huge word, so a long section is split here, and
+    each of its words is encoded whole.
+    """
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+
+    @functools.cache
+    def with_pattern(pattern: str) -> Callable[[str], np.ndarray]:
+        encoding = tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        return functools.partial(encoding.encode_to_numpy, disallowed_special=())
+
+    def encode(section: str) -> np.ndarray:
+        if len(section) <= 2 * _SECTION_CHARS:
+            return with_pattern(SPLIT_PATTERN)(section)
+        return np.concatenate(list(map(with_pattern("(?s).+"), word_finder([section])(section))))
+
+    return encode
+
+
 def _cut(
     batches: Iterator[pa.RecordBatch], tokens: Sequence[bytes], longest: int, width: np.dtype
 ) -> Iterator[pa.RecordBatch]:
     """Tokenise texts and cut them into pieces. ``copy`` spreads repeated rows over the shards."""
-    ranks = {token: rank for rank, token in enumerate(tokens)}
-    encoder = tiktoken.Encoding("", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    token_bytes = np.array([len(token) for token in tokens])
+    encode, token_bytes = _encoder(tokens), np.array([len(token) for token in tokens])
     for batch in sliced_batches(batches, "text", _SLICE_BYTES):
         chunks = Chunks(batch["text"])
-        sections = (section for run in chunks.distinct() for section in _sections(run))
-        encoded = [encoder.encode_to_numpy(section, disallowed_special=()) for section in sections]
+        encoded = [encode(section) for run in chunks.distinct() for section in _sections(run)]
         distinct = np.concatenate([np.zeros(0, np.uint32), *encoded]).astype(width)
         ids, bounds = chunks.spread(distinct, token_bytes[distinct])
         ids, totals = np.insert(ids, bounds[1:], len(tokens)), np.diff(bounds) + 1

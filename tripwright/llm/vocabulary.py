@@ -3,11 +3,16 @@
 from __future__ import annotations
 
 import base64
+import functools
 import os
+import re
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import regex
+import tiktoken
 
 from tripwright.llm.batches import binary_array, bounds_of, flat_bytes
 
@@ -16,6 +21,8 @@ DEFAULT_FILE = "byte_bpe_50k.tiktoken"
 # How the public byte-level vocabularies cut a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_BEYOND_LATIN = re.compile(r"[^\x00-\u024f]+")
+
 
 def read_ranks(path: str | None = None) -> list[bytes]:
     """Return a ``.tiktoken`` file's tokens by rank; by default, of one in ``TOKENIZER_DIR``."""
@@ -28,6 +35,22 @@ def read_ranks(path: str | None = None) -> list[bytes]:
     return [tokens[rank] for rank in range(len(tokens))]
 
 
+def word_finder(texts: Sequence[str]) -> Callable[[str], list[str]]:
+    """Return a function that cuts any of these texts by ``SPLIT_PATTERN``, as tiktoken would.
+
+    Each Unicode version adds letters and digits, and the two libraries may know different versions.
+    So tiktoken is asked about the rarer characters of the texts, and the pattern follows it.
+    """
+    rare, pattern = set("".join(_BEYOND_LATIN.findall("".join(texts)))), SPLIT_PATTERN
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+    for kind in (r"\p{L}", r"\p{N}") if rare else ():
+        sieve = tiktoken.Encoding("", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        theirs = set(sieve.decode(sieve.encode_ordinary("".join(rare))))
+        if disputed := theirs ^ set(regex.findall(kind, "".join(rare))):
+            pattern = pattern.replace(kind, f"[{kind}~~[{''.join(sorted(disputed))}]]")
+    return functools.partial(regex.compile(pattern, regex.VERSION1).findall, concurrent=False)
+
+
 class Chunks:
     """Texts cut between a visible character and a space, which no match of the pattern spans.
 
