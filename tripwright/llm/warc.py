@@ -80,7 +80,8 @@ def write_warc(
     payloads of ``min_revisit_bytes`` or more, the one with the largest id is the response and the
     others revisit it. Rows that tie for that id are all responses, and a null id is the smallest.
     A null ``html`` is empty, a null ``url`` is ``about:blank``, and a repeated row is written again
-    under the same record id. Other columns are ignored, and an empty table gives no record.
+    under the same record id. Other columns are ignored, and an empty table gives no record. A URL
+    may have any length; a record above 1 GiB raises.
     """
     spark = pages.sparkSession
     rows = pages.select(

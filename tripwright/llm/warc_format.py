@@ -11,13 +11,14 @@ from dataclasses import dataclass
 
 GZIP_MAGIC = b"\x1f\x8b\x08"
 RECORD_END = b"\r\n\r\n"
+MAX_RECORD_BYTES = 1 << 30
 
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
 _RECORD_START = re.compile(re.escape(GZIP_MAGIC) + b"|" + _VERSION_LINE.pattern)
+_HEAD_END = re.compile(RECORD_END + b"|\n" + _VERSION_LINE.pattern)
 _HEADER_NAME = re.compile(r"[\w!#$%&'*+.^`|~-]+", re.ASCII)
 _REQUIRED = ("warc-type", "warc-record-id", "content-length")
 _HASHES = ("md5", "sha1", "sha256", "sha512")
-_MAX_HEADER_BYTES = 1024 * 1024
 _READ_BYTES = 16 * 1024
 
 
@@ -61,10 +62,13 @@ def format_record(headers: Mapping[str, str], block: bytes) -> bytes:
         "Content-Length": len(block),
     }
     lines = "".join(f"{name}: {value}\r\n" for name, value in {**headers, **checks}.items())
-    return b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + RECORD_END
+    record = b"WARC/1.1\r\n" + lines.encode() + b"\r\n" + block + RECORD_END
+    if len(record) > MAX_RECORD_BYTES:
+        raise ValueError(f"a record of {len(record)} bytes could not be read back")
+    return record
 
 
-def salvage(data: bytes, max_member_bytes: int = 1 << 30) -> Iterator[Record | Gap]:
+def salvage(data: bytes, max_member_bytes: int = MAX_RECORD_BYTES) -> Iterator[Record | Gap]:
     """Yield the records and the gaps of a plain, gzipped or mixed file, in order.
 
     After a failed check the search goes on from the next byte, not from where the broken record
@@ -124,13 +128,13 @@ def _parse_record(data: bytes, at: int) -> Record:
     version = _VERSION_LINE.match(data, at)
     if not version:
         raise Damage("no version line")
-    head_end = data.find(RECORD_END, at, at + _MAX_HEADER_BYTES)
-    if head_end < 0:
+    head_end = _HEAD_END.search(data, at)
+    if not head_end or head_end[0] != RECORD_END:
         raise Damage("unfinished header")
-    headers = _parse_headers(data[version.end() : head_end])
+    headers = _parse_headers(data[version.end() : head_end.start()])
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise Damage("bad length")
-    start = head_end + len(RECORD_END)
+    start = head_end.end()
     end = start + int(headers["content-length"])
     if not data.startswith(RECORD_END, end):
         raise Damage("truncated record" if end + len(RECORD_END) > len(data) else "wrong length")
