@@ -43,7 +43,7 @@ def test_visiting_every_cell_is_exact_with_a_hot_vector_split_over_tasks(spark):
     vectors = dict(enumerate(points.tolist()))
     table = small_table(spark, list(vectors.items()), VECTORS)
     index = neighbours.build_index(table, centroids=4)
-    assert index.cell_sizes.sum() == 300
+    assert index[5].cell_sizes.sum() == 300
     found = neighbours.search(index, table.where("vec_id % 5 = 0"), share=1, task_rows=25)
     assert sorted(map(tuple, found.collect())) == brute_force(vectors, range(0, 300, 5))
 
@@ -59,6 +59,15 @@ def test_odd_vectors_take_no_part(spark):
     assert neighbours.search(neighbours.build_index(table.limit(0)), table).count() == 0
 
 
+def test_vectors_of_every_length_are_searched_among_themselves(spark):
+    flat = {n: [1.0, n * n / 3] for n in range(5)}
+    solid = {n: [1.0, 2.0, n * n / 3] for n in range(5, 8)}
+    table = small_table(spark, [*flat.items(), *solid.items()], VECTORS)
+    found = neighbours.search(neighbours.build_index(table), table)
+    expected = brute_force(flat, flat) + brute_force(solid, solid)
+    assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_clustered_vectors_need_few_cells(spark):
     random = np.random.default_rng(2)
     points = random.normal(size=(40, 16)).repeat(50, axis=0) + random.normal(0, 0.1, (2000, 16))
@@ -67,7 +76,7 @@ def test_clustered_vectors_need_few_cells(spark):
     index = neighbours.build_index(table, sample_rows=1000)
     found = pairs(neighbours.search(index, table.where("vec_id % 20 = 0")))
     expected = {(query, other) for query, _, other, _ in brute_force(vectors, range(0, 2000, 20))}
-    assert index.share < 0.1 and len(found & expected) >= 0.9 * len(expected)
+    assert index[16].share < 0.1 and len(found & expected) >= 0.9 * len(expected)
 
 
 def test_recall_on_the_sample(spark, sample_dir):

@@ -8,8 +8,9 @@ with the cells it wants. There its candidates are reranked on their original vec
 from __future__ import annotations
 
 import collections
+import functools
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
@@ -62,18 +63,29 @@ def build_index(
     sample_rows: int = 20_000,
     k: int = 10,
     recall: float = 0.97,
-) -> MultiIndex | None:
-    """Index all ``usable_vectors`` of the commonest length; without any, return None.
+) -> dict[int, MultiIndex]:
+    """Index all ``usable_vectors``, in one index per length. An empty table gives none.
 
     The ``centroids`` of each half are fitted on about ``sample_rows`` rows, chosen by a hash of
     their id. The same sample shows how far a search must go for the wanted ``recall`` at ``k``.
     """
-    usable = materialize(usable_vectors(vectors))
-    lengths = usable.groupBy(F.size("embedding").alias("length")).count()
-    if not (commonest := lengths.orderBy(F.desc("count"), "length").first()):
-        return None
-    length, count = commonest
-    usable = usable.where(F.size("embedding") == length)
+    usable, size = materialize(usable_vectors(vectors)), F.size("embedding")
+    options = centroids, sample_rows, k, recall
+    return {
+        length: _index(usable.where(size == length), length, count, *options)
+        for length, count in usable.groupBy(size).count().collect()
+    }
+
+
+def _index(
+    usable: DataFrame,
+    length: int,
+    count: int,
+    centroids: int,
+    sample_rows: int,
+    k: int,
+    recall: float,
+) -> MultiIndex:
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
     drawn = usable.where(draw < sample_rows).withColumn("order", F.xxhash64("vec_id"))
     sample = _matrix(drawn.toArrow().sort_by("order")["embedding"], length)
@@ -94,7 +106,7 @@ def build_index(
 
 
 def search(
-    index: MultiIndex | None,
+    indexes: Mapping[int, MultiIndex],
     queries: DataFrame,
     k: int = 10,
     share: float | None = None,
@@ -105,12 +117,17 @@ def search(
     ``queries`` are read like the indexed rows. The result has ``query_id``, ``rank`` from 1,
     ``vec_id`` and the exact distance as ``score``; ties go to the smaller id. A ``share`` of 1
     visits every cell and is exact. A task gets about ``task_rows`` entries and as many queries,
-    however many rows share a cell.
+    however many rows share a cell. A query meets the entries of its own length.
     """
-    spark = queries.sparkSession
-    if index is None:
-        return _ranked(small_table(spark, [], _RESULT), k)
-    codebooks, cell_sizes = index.codebooks, index.cell_sizes
+    found = [_nearest_per_list(index, queries, k, share, task_rows) for index in indexes.values()]
+    parts = found or [small_table(queries.sparkSession, [], _RESULT)]
+    return _ranked(functools.reduce(DataFrame.union, parts), k)
+
+
+def _nearest_per_list(
+    index: MultiIndex, queries: DataFrame, k: int, share: float | None, task_rows: int
+) -> DataFrame:
+    spark, codebooks, cell_sizes = queries.sparkSession, index.codebooks, index.cell_sizes
     asked, count = materialize_counted(
         usable_vectors(queries).where(F.size("embedding") == codebooks.dimensions)
     )
@@ -130,12 +147,11 @@ def search(
         "block", F.explode(F.sequence(zero, F.lit(blocks - 1)))
     )
     task = ("first", "split", "block")
-    found = (
+    return (
         probes.groupBy(*task)
         .cogroup(lists.groupBy(*task))
         .applyInArrow(lambda own, entries: _rerank(own, entries, codebooks, k), _RESULT)
     )
-    return _ranked(found, k)
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
