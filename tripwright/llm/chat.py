@@ -96,7 +96,8 @@ def format_reply_trees(
 
     A null role or text is empty. Null and NaN scores do not count, and a path with none ranks last.
     A message whose parent is null or absent is a root. Of messages that share an id, the first by
-    parent, role and text stands. Those without an id, or on or below a cycle, are on no path.
+    parent, role and text stands. Those without an id, or on or below a cycle, are on no path. An
+    empty table gives no rows.
     """
     score = F.nanvl(F.col("score").cast("double"), F.lit(None))
     texts = (text_of(name).alias(name) for name in ("role", "text"))

@@ -72,7 +72,8 @@ def near_duplicate_groups(docs: DataFrame, rule: Similarity = Similarity()) -> D
 
     Words are runs of characters between ASCII white space, with A to Z lower-cased. A text shorter
     than a shingle is one shingle. A null or blank text has none and is linked with nothing.
-    Repeated rows are copies. Ids may be null or shared; they never link anything.
+    Repeated rows are copies. Ids may be null or shared; they never link anything. An empty table
+    gives no rows.
     """
     rows = _describe(docs, rule)
     nodes, sets = _linkable_sets(docs, rows, rule)
