@@ -45,7 +45,8 @@ def test_expiry_survives_a_stop_and_adds_late_documents(spark, tmp_path, monkeyp
     add_once = Folder.add_once
 
     def add_or_stop(folder, name, write):
-        add_once(folder, name, lambda path: (write(path), name.startswith(stopped_at) and stop()))
+        stops = name.startswith(stopped_at)
+        return add_once(folder, name, lambda path: (write(path), stops and stop()))
 
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setattr(Folder, "add_once", add_or_stop)

@@ -26,6 +26,7 @@ def cars(spark, ids: range, version: int, day: str):
         "id AS doc_id",
         f"{version}L AS version",
         f"named_struct('lat', double({lat}), 'lon', double({lon})) AS pick_location",
+        "2D AS trip_distance",
         f"make_timestamp_ntz(2023, 4, int({day}), int(id % 24), 0, 0) AS event_time",
     )
 
