@@ -97,8 +97,9 @@ def whiten(
             bounds, pa.array(values, mask=np.isnan(values)), mask=pa.array(sizes == 0)
         )
 
-    whitened = F.arrow_udf(project, "array<double>")(F.col(column).cast("array<double>"))
-    return vectors.withColumn(output, whitened)
+    # Spark would otherwise copy the call into every filter on its result.
+    once = F.arrow_udf(project, "array<double>").asNondeterministic()
+    return vectors.withColumn(output, once(F.col(column).cast("array<double>")))
 
 
 def identity_errors(
