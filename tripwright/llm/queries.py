@@ -63,15 +63,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that occur twice, and what is left."""
-    cut = repeats.remove_repeats(Dataset(spark, data_dir).table("documents"))
+    """How much of each document lies in 400-byte strings that occur twice, and what is left.
+
+    A copied passage of short words can have fewer bytes. ``n_removed_with_passages`` and
+    ``clean_text`` therefore also leave out every run of over 50 words that occurs twice.
+    """
+    docs = Dataset(spark, data_dir).table("documents").select("doc_id", "text")
+    strings = repeats.repeated_spans(docs)
+    either = repeats.unite(strings, repeats.repeated_word_spans(docs, repeats.PASSAGE_WORDS))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
-    return cut.select(
+    kept, least_kept = (repeats.kept_bytes(F.col(name)) for name in ("strings", "either"))
+    return repeats.with_spans(docs, {"strings": strings, "either": either}).select(
         "doc_id",
         n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
-        F.size("removed_spans").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (n_bytes - F.length(kept)).alias("n_removed"),
+        F.size("strings").cast("long").alias("n_spans"),
+        F.sha2(kept, 256).alias("kept_sha256"),
+        (n_bytes - F.length(least_kept)).alias("n_removed_with_passages"),
+        repeats.kept_text(F.col("either")).alias("clean_text"),
     )
 
 

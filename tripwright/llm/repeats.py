@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import functools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,7 @@ from tripwright.llm.expressions import join_bytes, let, row_key, unused_name
 from tripwright.scratch import keeps_only_result, materialize, materialize_measured
 
 MIN_BYTES = 400
+PASSAGE_WORDS = 51
 
 _SHARDS_PER_BUCKET = 4
 _NARROWER_WINDOWS = (64, 8, 1)
@@ -52,6 +53,11 @@ _SECTION_BYTES = 256 * 1024
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _CODE_BYTES = 8
 
+# In UTF-8: the last bytes of a character at the start, or too few of its first bytes at the end.
+_DIVIDED_CHARACTER = (
+    r"^[\x80-\xBF]+|([\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
+)
+
 _RUNS = "key binary, start long, windows int, lead int, route long"
 _PIECES = "key binary, start long, stop long, lead int, route long, bytes binary"
 _SHARDS = (
@@ -78,26 +84,52 @@ def remove_repeats(
 
     Every row stays, and the new columns replace any of the same name. A null text is empty. A row
     that is repeated is a copy like any other, and ``doc_id`` may be null or shared. ``limits`` go
-    to ``repeated_spans``.
+    to ``repeated_spans``. An empty table gives no rows.
     """
-    key, found = (unused_name(docs.columns, name) for name in ("key", "found"))
     runs = repeated_spans(docs, min_bytes, **limits)
     if min_words is not None:
-        runs = _maximal(runs.unionByName(repeated_word_spans(docs, min_words, **limits)))
-    spans = runs.groupBy(F.col("key").alias(key)).agg(
-        F.sort_array(F.collect_list(F.struct("start", "stop"))).alias(found)
-    )
-    removed = F.coalesce(found, F.array().cast(spans.schema[found].dataType))
+        runs = unite(runs, repeated_word_spans(docs, min_words, **limits))
+    cut = with_spans(docs, {spans_column: runs})
+    return cut.withColumn(kept_column, kept_bytes(F.col(spans_column)))
+
+
+def with_spans(docs: DataFrame, runs: Mapping[str, DataFrame]) -> DataFrame:
+    """Add each table of runs to the rows that it was found in, as a sorted array of that name."""
+    key, found = (unused_name([*docs.columns, *runs], name) for name in ("key", "found"))
+    tagged = (own.withColumn("name", F.lit(name)) for name, own in runs.items())
+
+    def listed(name: str) -> Column:
+        own = F.when(F.col("name") == name, F.struct("start", "stop"))
+        return F.sort_array(F.collect_list(own)).alias(name)
+
+    by_text = functools.reduce(DataFrame.unionByName, tagged).groupBy(F.col("key").alias(key))
+    spans = by_text.agg(F.struct(*map(listed, runs)).alias(found))
+    none = F.array().cast("array<struct<start long, stop long>>")
+    added = {name: F.coalesce(F.col(found)[name], none) for name in runs}
     joined = docs.withColumn(key, row_key()).join(spans, key, "left")
-    added = {spans_column: removed, kept_column: join_bytes(_between(removed))}
     return joined.withColumns(added).drop(key, found)
 
 
+def unite(runs: DataFrame, more: DataFrame) -> DataFrame:
+    """Return the maximal runs that two tables of runs cover together."""
+    return _maximal(runs.unionByName(more))
+
+
+def kept_bytes(spans: Column) -> Column:
+    """Return the bytes of ``text`` without the spans."""
+    return join_bytes(_between(spans))
+
+
 def kept_text(spans: Column) -> Column:
     """Return ``text`` without the spans, and without the remains of characters that they divide."""
-    pieces = _between(spans).cast("array<string>")
-    whole = F.transform(pieces, lambda piece: F.btrim(F.make_valid_utf8(piece), F.lit("\ufffd")))
-    return F.when(F.size(spans) > 0, F.array_join(whole, "")).otherwise(F.col("text"))
+
+    def whole(piece: Column) -> Column:
+        trimmed = F.regexp_replace(F.decode(piece, "ISO-8859-1"), _DIVIDED_CHARACTER, "")
+        is_whole = F.is_valid_utf8(piece.cast("string"))
+        return F.when(is_whole, piece).otherwise(F.encode(trimmed, "ISO-8859-1"))
+
+    kept = join_bytes(F.transform(_between(spans), whole)).cast("string")
+    return F.when(F.size(spans) > 0, kept).otherwise(F.col("text"))
 
 
 @keeps_only_result
