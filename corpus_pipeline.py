@@ -2,11 +2,14 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder. It
 works on all that the stage before it kept, and all but the last return the columns they were given.
+Texts of any length are read whole, no column of the caller clashes with a working one, and an empty
+table gives an empty one.
 """
 
 from __future__ import annotations
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,32 +23,43 @@ from tripwright.session import build_session
 from tripwright.sources.dataset import Dataset
 
 MIN_LANGUAGE_SCORE = 0.5
-MIN_PASSAGE_WORDS = 51
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] = ()
+) -> DataFrame:
     """Drop texts that are null, have no letter, or fit no language with confidence.
 
-    The model learns from the ``lang`` of these documents. If none has one, nothing can be judged,
-    and every text with a letter stays.
+    If ``languages`` are named, texts of any other go too. The model learns from the ``lang`` of
+    these documents, and its prediction fills that column where it is null. If no document has one,
+    nothing can be judged, and every text with a letter stays.
     """
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = unused_name(docs.columns, "language")
+    predicted, score = F.col(found)["lang_pred"], F.col(found)["score"]
+    is_wanted = predicted.isin(*languages) if languages else F.lit(True)
     judged = language.with_language(docs, model, found)
-    return judged.where(F.col(found)["score"] >= MIN_LANGUAGE_SCORE).drop(found)
+    kept = judged.where(is_wanted & (score >= MIN_LANGUAGE_SCORE))
+    return kept.withColumn("lang", F.coalesce("lang", predicted)).drop(found)
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the classifier rejects. It learns from the labels; without any, all rows stay."""
+    """Drop what the classifier rejects. It learns from the labels; without any, all rows stay.
+
+    A null text is scored as an empty one, and repeated rows are judged alike.
+    """
     sample = labelled_sample(docs, Dataset(spark, sf_dir).table("labels"))
     quality = quality_classifier.quality_of(quality_classifier.fit_quality_classifier(sample))
     return docs.where(quality["score"] >= quality_classifier.THRESHOLD)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of copies, near copies and repeated rows, keep the row with the least id."""
+    """Of each group of copies, near copies and repeated rows, keep the row with the least id.
+
+    A null or blank text is a copy of no other document.
+    """
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -56,7 +70,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """
     kept, spans = (unused_name(docs.columns, name) for name in ("kept_bytes", "removed_spans"))
     cut = repeats.remove_repeats(
-        docs, kept_column=kept, spans_column=spans, min_words=MIN_PASSAGE_WORDS
+        docs, kept_column=kept, spans_column=spans, min_words=repeats.PASSAGE_WORDS
     )
     shortened = cut.withColumn("text", repeats.kept_text(F.col(spans))).drop(kept, spans)
     if "n_chars" not in docs.columns:
@@ -78,11 +92,12 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, languages: Sequence[str] = ()) -> DataFrame:
     """Apply the stages to the dataset's documents, storing each result as Parquet for the next."""
     docs = Dataset(spark, sf_dir).table("documents")
+    options = {keep_known_languages: {"languages": languages}}
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, docs, sf_dir, **options.get(stage, {})))
     return docs
 
 
@@ -90,9 +105,10 @@ def main() -> None:
     parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
     parser.add_argument("data", help="the folder of documents.parquet and labels.parquet")
     parser.add_argument("output", help="a new Parquet folder for the sequences")
+    parser.add_argument("--languages", nargs="+", default=(), help="those to keep; by default, all")
     options, spark = parser.parse_args(), build_session()
     with temporary_scratch(spark):
-        run(spark, options.data).write.parquet(options.output)
+        run(spark, options.data, options.languages).write.parquet(options.output)
 
 
 if __name__ == "__main__":
