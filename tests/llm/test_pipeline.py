@@ -67,6 +67,32 @@ def test_passages_of_over_fifty_words_are_cut_however_few_bytes_they_have(spark)
     assert [cut[number]["text"] for number in range(8)] == expected
 
 
+def test_unwanted_languages_go_and_a_missing_one_is_filled_in(spark, corpus_dir):
+    docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").where(f"doc_id < {JUNK[0]}")
+    docs = docs.selectExpr("doc_id", "text", "if(doc_id < 9, NULL, lang) AS lang")
+    kept = corpus_pipeline.keep_known_languages(spark, docs, corpus_dir, ["bb"])
+    assert dict(kept.select("doc_id", "lang").collect()) == dict.fromkeys(CLEAN[2::3], "bb")
+
+
+def test_a_cut_takes_divided_characters_and_no_whole_one(spark):
+    shared = "".join(f"{number:04d}" for number in range(100))
+    texts = [f"\ufffda\ufffd{shared}é\ufffd", f"b{shared}è", f"½{shared}😀", f"c{shared}😁!"]
+    cut = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), ""))
+    assert [cut[number]["text"] for number in range(4)] == ["\ufffda\ufffd", "b", "", "c!"]
+
+
+def test_every_stage_takes_a_very_long_text_and_a_repeated_row(spark, corpus_dir):
+    source = spark.read.parquet(f"{corpus_dir}/documents.parquet")
+    long_text = prose(5_000, 150_000)
+    docs = source.union(source.where("doc_id = 3")).unionByName(
+        documents(spark, [long_text], [500], lang=["aa"]), allowMissingColumns=True
+    )
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        rows = stage(spark, docs, corpus_dir).where("doc_id IN (3, 500)").collect()
+        assert sum(row.doc_id == 3 for row in rows) == (1 if name == "near_duplicates" else 2)
+        assert all(row.text == long_text for row in rows if row.doc_id == 500)
+
+
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
     docs = spark.read.parquet(f"{corpus_dir}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
