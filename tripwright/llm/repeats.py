@@ -38,6 +38,7 @@ from tripwright.llm.batches import (
     byte_lengths,
     expand_ranges,
     flat_bytes,
+    scramble,
     sliced_batches,
 )
 from tripwright.llm.expressions import join_bytes, let, row_key, unused_name
@@ -52,6 +53,7 @@ _SCAN_BITS = 16
 _SECTION_BYTES = 256 * 1024
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _CODE_BYTES = 8
+_LONG_WORD_BYTES = 64
 
 # In UTF-8: the last bytes of a character at the start, or too few of its first bytes at the end.
 _DIVIDED_CHARACTER = (
@@ -155,7 +157,7 @@ def repeated_word_spans(docs: DataFrame, min_words: int, **limits: int) -> DataF
         raise ValueError("min_words must be at least 1")
     texts = _keyed_bytes(docs)
     coded = texts.mapInArrow(_code_words, "key binary, bytes binary")
-    runs = _repeated_runs(coded, min_words * _CODE_BYTES, **limits)
+    runs = _repeated_runs(coded, min_words * _CODE_BYTES, _CODE_BYTES, **limits)
     # A run may reach into codes that share a byte by chance, so only whole codes count.
     first, end = F.ceil(F.col("start") / _CODE_BYTES), F.floor(F.col("stop") / _CODE_BYTES)
     words = F.collect_list(F.struct(first.alias("first"), end.alias("end"))).alias("words")
@@ -164,9 +166,14 @@ def repeated_word_spans(docs: DataFrame, min_words: int, **limits: int) -> DataF
 
 
 def _repeated_runs(
-    texts: DataFrame, min_bytes: int, bucket_bytes: int = 4 * 1024 * 1024, route_pieces: int = 2048
+    texts: DataFrame,
+    min_bytes: int,
+    unit: int = 1,
+    bucket_bytes: int = 4 * 1024 * 1024,
+    route_pieces: int = 2048,
 ) -> DataFrame:
-    pieces = _pieces(texts, min_bytes)
+    """Find every repeated window that starts at a multiple of ``unit`` bytes."""
+    pieces = _pieces(texts, min_bytes, unit)
     copies, comparable, total_bytes = [], [], 0
     for windows in (*(size for size in _NARROWER_WINDOWS if size < min_bytes), None):
         equal, different = _count_copies(pieces)
@@ -204,22 +211,38 @@ def _keyed_bytes(docs: DataFrame) -> DataFrame:
 
 def _find_words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return where the words start and stop, in texts that lie end to end."""
-    in_word = (data != 0x20) & ((data < 0x09) | (data > 0x0D))
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = in_word[1:] & in_word[:-1]
-    joined[bounds] = False
-    return np.flatnonzero(in_word & ~joined[:-1]), np.flatnonzero(in_word & ~joined[1:]) + 1
+    low = np.flatnonzero(data <= 0x20)
+    blanks = low[np.isin(data[low], list(b" \t\n\x0b\x0c\r"), kind="table")]
+    at = np.searchsorted(blanks, bounds)
+    starts, stops = np.insert(blanks + 1, at, bounds)[:-1], np.insert(blanks, at, bounds)[1:]
+    is_word = stops > starts
+    return starts[is_word], stops[is_word]
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Mix each word's length and bytes into 64 bits, eight bytes of all words at a time."""
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    eights = np.ndarray(len(data), "<u8", padded, strides=1)
+    masks = np.array([256**size - 1 for size in range(9)], np.uint64)
+    sizes = stops - starts
+    hashes = scramble(scramble(sizes) ^ eights[starts] & masks[np.minimum(sizes, 8)])
+    longer = np.flatnonzero(sizes > 8)
+    for done in range(8, _LONG_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        following = eights[starts[longer] + done] & masks[np.minimum(left, 8)]
+        hashes[longer] = scramble(hashes[longer] ^ following)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxhash.xxh3_64_intdigest(data[starts[word] : stops[word]])
+    return hashes
 
 
 def _code_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each text by the hashes of its words."""
-    for batch in sliced_batches(batches, "bytes"):
+    for batch in sliced_batches(batches, "bytes", SLICE_BYTES // 4):
         data, bounds = flat_bytes(batch["bytes"])
         starts, stops = _find_words(data, bounds)
-        words_and_gaps = binary_array(data, np.append(np.column_stack([starts, stops]), len(data)))
-        words = words_and_gaps.take(2 * np.arange(len(starts))).dictionary_encode()
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_pylist()), np.uint64)
-        codes = binary_array(hashes[words.indices.to_numpy()], np.searchsorted(starts, bounds))
+        codes = binary_array(_hash_words(data, starts, stops), np.searchsorted(starts, bounds))
         yield pa.RecordBatch.from_pydict({"key": batch["key"], "bytes": codes})
 
 
@@ -250,9 +273,9 @@ def _between(spans: Column) -> Column:
     return let(_bytes(), pieces)
 
 
-def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
+def _pieces(texts: DataFrame, min_bytes: int, unit: int) -> DataFrame:
     """Return the pieces whose route occurs more than once. Only their places are shuffled first."""
-    runs = materialize(texts.mapInArrow(lambda batches: _find_runs(batches, min_bytes), _RUNS))
+    runs = materialize(texts.mapInArrow(lambda rows: _find_runs(rows, min_bytes, unit), _RUNS))
     # A lone route names its one run, so the runs of a hot route are summed and never joined.
     place = (F.max(name).alias(name) for name in ("key", "start"))
     lone = runs.groupBy("route").agg(*place, F.count("*").alias("n")).where("n = 1")
@@ -269,38 +292,45 @@ def _pieces(texts: DataFrame, min_bytes: int) -> DataFrame:
     )
     first_byte = (F.col("section") + 1).cast("int")
     section = F.substring("bytes", first_byte, _SECTION_BYTES + 2 * min_bytes)
-    sections = texts.join(wanted, "key").withColumn("bytes", section)
+    sections = texts.join(materialize(wanted), "key").withColumn("bytes", section)
     return sections.mapInArrow(lambda batches: _cut_pieces(batches, min_bytes), _PIECES)
 
 
-def _find_runs(batches: Iterator[pa.RecordBatch], min_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Emit each run of windows with one anchor. ``lead`` is the anchor's place in the first."""
-    anchor_bytes, step = min_bytes // 2, 1 << _SCAN_BITS
+def _find_runs(
+    batches: Iterator[pa.RecordBatch], min_bytes: int, unit: int
+) -> Iterator[pa.RecordBatch]:
+    """Emit each run of windows with one anchor. ``lead`` is the anchor's place in the first.
+
+    The scan goes by symbols of ``unit`` bytes, and its results are in bytes.
+    """
+    window, step = min_bytes // unit, 1 << _SCAN_BITS
+    anchor = max(window // 2, 1)
     powers, inverses = (
-        np.cumprod(np.full(step + min_bytes, factor, np.uint64))
+        np.cumprod(np.full(step + window, factor, np.uint64))
         for factor in (_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64))
     )
     for batch in sliced_batches(batches, "bytes"):
         data, bounds = flat_bytes(batch["bytes"])
-        edges = np.sort(np.concatenate([bounds, bounds - min_bytes + 1]))
-        for base in range(0, len(data) - min_bytes + 1, step):
-            block = data[base : base + step + min_bytes - 1]
+        data, bounds = data.view(f"<u{unit}"), bounds // unit
+        edges = np.sort(np.concatenate([bounds, bounds - window + 1]))
+        for base in range(0, len(data) - window + 1, step):
+            block = data[base : base + step + window - 1]
             sums = np.zeros(len(block) + 1, np.uint64)
             np.cumsum(block * powers[: len(block)], out=sums[1:])
-            hashes = sums[anchor_bytes:] - sums[:-anchor_bytes]
+            hashes = sums[anchor:] - sums[:-anchor]
             hashes *= inverses[: len(hashes)]
-            anchors = _leftmost_minima(hashes, min_bytes - anchor_bytes + 1)
+            anchors = _leftmost_minima(hashes, window - anchor + 1)
             inside = edges[slice(*np.searchsorted(edges, [base, base + len(anchors)]))] - base
             changes = np.flatnonzero(anchors[1:] != anchors[:-1]) + 1
             cuts = np.unique(np.concatenate([[0, len(anchors)], changes, inside]))
             owners = np.searchsorted(bounds, base + cuts[:-1], "right") - 1
-            in_text = base + cuts[:-1] + min_bytes <= bounds[owners + 1]
+            in_text = base + cuts[:-1] + window <= bounds[owners + 1]
             starts, owners = cuts[:-1][in_text], owners[in_text]
             runs = {
                 "key": batch["key"].take(owners),
-                "start": base + starts - bounds[owners],
-                "windows": np.diff(cuts)[in_text].astype(np.int32),
-                "lead": (anchors[starts] - starts).astype(np.int32),
+                "start": (base + starts - bounds[owners]) * unit,
+                "windows": ((np.diff(cuts)[in_text] - 1) * unit + 1).astype(np.int32),
+                "lead": ((anchors[starts] - starts) * unit).astype(np.int32),
                 "route": hashes[anchors[starts]].view(np.int64),
             }
             yield pa.RecordBatch.from_pydict(runs)
