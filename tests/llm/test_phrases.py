@@ -6,12 +6,14 @@ import collections
 import random
 import re
 
+import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from tests.compare import as_rows
 from tests.llm.corpus import ODD_TEXTS, documents
-from tripwright.llm import phrases, queries
+from tripwright.llm import phrases, queries, queries_sql
 from tripwright.scratch import small_table
 
 
@@ -118,3 +120,5 @@ def test_the_query_equals_counting_every_phrase(spark, sample_dir):
     assert {kind for _, kind in result.dtypes} == {"string", "bigint"}
     expected = collocations(all_counts(sample["text"], sample["lang"]), 100, 2_000)
     assert expected and in_order(result) == expected
+    stated = duckdb.connect().register("documents", pa.table(sample))
+    assert sorted(as_rows(stated.sql(queries_sql.PHRASE_COLLOCATIONS).to_arrow_table())) == expected
