@@ -21,6 +21,7 @@ TABLES = (
     "car_doc_writes",
     "saved_searches",
     "geofences",
+    "documents",
 )
 
 

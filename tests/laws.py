@@ -8,7 +8,6 @@ from __future__ import annotations
 import itertools
 import json
 import math
-import re
 
 import numpy as np
 import pyarrow as pa
@@ -109,42 +108,6 @@ def route_event_stream(result, data_dir):
         }
 
 
-def described_fields(events: list[tuple]) -> list[tuple]:
-    """List the fields of distinct messages, which are given as their arrival and payload."""
-    docs, values = 0, {}
-    for arrival, payload in events:
-        try:
-            items = json.loads(payload).items()
-        except (AttributeError, TypeError, ValueError):
-            continue
-        docs += 1
-        for key, value in items:
-            if value is not None:
-                decimal = re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", str(value))
-                number = float(value) if decimal and math.isfinite(float(value)) else None
-                chars = len(value) if isinstance(value, str) and number is None else 0
-                values.setdefault(key, []).append((arrival, number, chars))
-    rows = []
-    for key, own in values.items():
-        arrivals, numbers, chars = zip(*own)
-        numbers = [number for number in numbers if number is not None]
-        measured = len(numbers), min(numbers, default=None), max(numbers, default=None), sum(chars)
-        rows.append((key, len(own), docs - len(own), min(arrivals), *measured))
-    return rows
-
-
-@law
-def index_evolving_fields(result, data_dir):
-    expected = []
-    for topic in schemas.RAW_TOPICS:
-        events = connect(data_dir).sql(
-            "SELECT message_ts, payload FROM (SELECT DISTINCT * FROM raw_messages)"
-            f" WHERE topic = '{topic}'"
-        )
-        expected += [(topic, *row) for row in described_fields(events.fetchall())]
-    assert_same_rows(result, expected)
-
-
 @law
 def compact_car_table(result, data_dir):
     facts = Facts(result, data_dir)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import json
+import math
+import re
 from datetime import datetime
 
 import pyarrow as pa
@@ -10,7 +13,6 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql.types import StructField, StructType, VariantType
 
-from tests import laws
 from tests.compare import assert_same_rows
 from tests.test_streaming import forget_last_commit
 from tripwright.operators import fields
@@ -27,6 +29,30 @@ SECOND = [
 ]
 
 
+def described_fields(events: list[tuple]) -> list[tuple]:
+    """List the fields of distinct messages, which are given as their arrival and payload."""
+    docs, values = 0, {}
+    for arrival, payload in events:
+        try:
+            items = json.loads(payload).items()
+        except (AttributeError, TypeError, ValueError):
+            continue
+        docs += 1
+        for key, value in items:
+            if value is not None:
+                decimal = re.fullmatch(r"\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*", str(value))
+                number = float(value) if decimal and math.isfinite(float(value)) else None
+                chars = len(value) if isinstance(value, str) and number is None else 0
+                values.setdefault(key, []).append((arrival, number, chars))
+    rows = []
+    for key, own in values.items():
+        arrivals, numbers, chars = zip(*own)
+        numbers = [number for number in numbers if number is not None]
+        measured = len(numbers), min(numbers, default=None), max(numbers, default=None), sum(chars)
+        rows.append((key, len(own), docs - len(own), min(arrivals), *measured))
+    return rows
+
+
 @given(st.sets(st.text() | st.sampled_from(["%", "%25", "_id", "event_date", "A", "a"])))
 def test_every_key_has_a_column_of_its_own_whatever_the_case(keys):
     columns = [fields.column_name(key) for key in keys]
@@ -63,4 +89,4 @@ def test_keys_and_types_of_later_batches_are_kept_through_a_restart(spark, tmp_p
         + [('{"x":2}', True, 0), ("-0.5", False, 0), (None, True, 2)],
     )
     events = [(row["message_ts"], row["payload"]) for row in rows]
-    assert_same_rows(fields.list_fields(table.read()), laws.described_fields(events))
+    assert_same_rows(fields.list_fields(table.read()), described_fields(events))

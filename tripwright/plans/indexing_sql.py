@@ -81,3 +81,20 @@ FROM docs LEFT JOIN (FROM points WHERE geo_field = 'pick_location') USING (index
 WHERE index_name <> 'predictions'
 GROUP BY 1, 2, 3, 4, 5
 """
+
+INDEX_EVOLVING_FIELDS = f"""
+WITH objects AS (
+  SELECT *, count(*) OVER (PARTITION BY topic) AS total FROM (SELECT DISTINCT * FROM raw_messages)
+  WHERE topic IN ('cars', 'users')
+    AND CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END
+), entries AS (
+  SELECT topic, total, message_ts, entry.key, entry.type, entry.value ->> '$' AS text
+  FROM objects, json_each(payload) AS entry
+  QUALIFY entry.id = max(entry.id) OVER (PARTITION BY topic, msg_partition, msg_offset, entry.key)
+), filled AS (SELECT *, {number("text")} AS number FROM entries WHERE type <> 'NULL')
+SELECT topic, key AS field_name, count(*) AS docs, max(total) - count(*) AS missing_docs,
+       min(message_ts) AS first_seen, count(number) AS numbers,
+       min(number) AS min_number, max(number) AS max_number,
+       sum(if(type = 'VARCHAR' AND number IS NULL, length(text), 0))::BIGINT AS text_chars
+FROM filled GROUP BY topic, key
+"""
