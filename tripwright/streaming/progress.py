@@ -137,7 +137,7 @@ def _backlogs(batches: DataFrame, source: DataFrame) -> DataFrame:
         F.coalesce("count", F.lit(0)),
         keys=[],
         position=F.col("at") * 2 + F.isnotnull("job_id").cast("int"),
-        block_width=2 * clock.MINUTE * clock.MICROS_PER_SECOND,
+        block_width=2 * clock.HOUR * clock.MICROS_PER_SECOND,
         include_own=True,
     )
     difference = F.sum(F.col("arrived") * (2 * F.col("is_end") - 1)).alias("backlog")
