@@ -3,9 +3,9 @@
 A window is a run of ``min_bytes`` bytes of one text. One suffix array over all texts would not fit
 anywhere, so the work is split without losing a match:
 
-1. A window's *anchor* is its half-length substring of least hash. Equal windows have equal anchors
-   in the same place, so windows with an anchor that occurs once are dropped. Consecutive windows
-   with the same anchor form a *piece*, and the anchor's hash is the piece's *route*.
+1. A window's *anchor* is its quarter-length substring of least hash. Equal windows have equal
+   anchors in the same place, so windows with an anchor that occurs once are dropped. Consecutive
+   windows with the same anchor form a *piece*, and the anchor's hash is the piece's *route*.
 2. Equal pieces are counted and go on as one. A route with too many different pieces is cut into
    narrower ones that share more bytes, until none is too large for a task.
 3. Routes are dealt into buckets and their pieces into shards. One stage builds each shard's
@@ -304,7 +304,7 @@ def _find_runs(
     The scan goes by symbols of ``unit`` bytes, and its results are in bytes.
     """
     window, step = min_bytes // unit, 1 << _SCAN_BITS
-    anchor = max(window // 2, 1)
+    anchor = max(window // 4, 1)
     powers, inverses = (
         np.cumprod(np.full(step + window, factor, np.uint64))
         for factor in (_MULTIPLIER, pow(_MULTIPLIER, -1, 1 << 64))
