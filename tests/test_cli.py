@@ -80,3 +80,16 @@ def test_running_the_history_path_again_doubles_no_document(spark, run, tmp_path
         docs = indexes.scan_documents(spark, f"{tmp_path}/indexes", ["predictions"])
         counts.append(docs.where("prediction_mins IS NULL AND `@hour` IS NOT NULL").count())
     assert counts[0] == counts[1] > 0
+
+
+def test_whole_events_are_stored_logged_compacted_and_listed(spark, run, tmp_path, awkward_dir):
+    source = f"--source {awkward_dir}/raw_messages.parquet --topics cars"
+    run(f"index-whole-events {source} --root @all --checkpoint @at --catch-up --progress-log @log")
+    run(f"pace {source} --progress-log @log --output @pace")
+    assert [batch.batch_id for batch in spark.read.parquet(f"{tmp_path}/pace").collect()] == [0]
+    run("list-fields --table @all/cars --output @before")
+    run("compact --table @all/cars")
+    run("list-fields --table @all/cars --start 2000-01-01 --output @after")
+    before, after = (as_rows(spark.read.parquet(f"{tmp_path}/{at}")) for at in ("before", "after"))
+    assert before
+    assert_same_rows(after, before)
