@@ -13,7 +13,8 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, by_id, prose
 from tripwright.llm import warc
-from tripwright.llm.warc_format import Gap, Record, format_record, salvage
+from tripwright.llm.byte_source import ByteSource, can_open
+from tripwright.llm.warc_format import Extent, Gap, Record, format_record, salvage, salvage_range
 from tripwright.scratch import small_table
 
 PAGES = "page_id long, url string, html string"
@@ -106,6 +107,70 @@ def test_damaged_files_are_salvaged_and_logged(spark, tmp_path, caplog):
     assert "in 2 gaps" in caplog.text
 
 
+def misleading_parts() -> list[bytes]:
+    """Sound and broken records, and some that mislead a reader who starts inside them."""
+    plain = [record(block) for block in BLOCKS]
+    members = [gzip.compress(data, mtime=0) for data in plain]
+    # The head of a quoted record, whose stated length takes in the two records that follow.
+    swallowed = b"\r\n\r\n" + plain[0] + plain[1][:-4]
+    head = b"WARC/1.1\r\nWARC-Type: a\r\nWARC-Record-ID: b\r\nContent-Length: %d\r\n\r\n"
+    return [
+        *plain[:2],
+        *members[:2],
+        plain[2][:150],
+        members[2][:-9],
+        gzip.compress(b"", mtime=0),
+        bytes(5000),
+        gzip.compress(plain[3] + b"noise" + plain[4], 0, mtime=0),
+        record(b"x" * 700 + plain[5] + members[5] + b"y" * 700 + plain[4]),
+        record(b"z" * 700 + head % len(swallowed)) + plain[0] + plain[1],
+    ]
+
+
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.sampled_from(misleading_parts()), max_size=12), st.integers(1, 3000))
+def test_ranges_together_give_what_one_reader_finds(parts, size):
+    data, found, reach = b"".join(parts), [], 0
+    for begin in range(0, len(data), size):
+        for item in salvage_range(ByteSource.of(data, 64), max(begin, reach), begin + size):
+            if isinstance(item, Extent):
+                reach = item.stop
+            else:
+                found.append(item)
+    assert found == list(salvage(data))
+
+
+def test_a_range_fetches_little_more_than_itself_and_little_at_a_time():
+    data = b"".join(gzip.compress(record(prose(number, 200).encode())) for number in range(900))
+    fetched = []
+
+    def fetch(count: int, start: int) -> bytes:
+        fetched.append(range(start, start + count))
+        return data[start : start + count]
+
+    *found, _ = salvage_range(ByteSource(len(data), fetch, 32_768), 200_000, 400_000)
+    assert found == [item for item in salvage(data) if 200_000 <= item.start < 400_000]
+    assert all(200_000 <= part.start and part.stop < 440_000 < len(data) for part in fetched)
+    assert max(map(len, fetched)) == 32_768
+
+
+@pytest.mark.parametrize("range_bytes", [600, 4001])
+def test_many_tasks_read_a_damaged_file_as_one_would(spark, tmp_path, range_bytes):
+    files = {"large é%20#.warc.gz": b"noise" + b"".join(misleading_parts())[:-3]}
+    files |= {"small.warc": record(b"abc"), "empty.warc": b""}
+    for name, data in files.items():
+        Path(tmp_path, name).write_bytes(data)
+    assert all(can_open(f"file:{tmp_path}/{name}") for name in files)
+    whole, ranged = (warc.read_warc(spark, str(tmp_path), size) for size in (10**6, range_bytes))
+    for expected, found in ((whole.records, ranged.records), (whole.gaps, ranged.gaps)):
+        order = [name for name in expected.columns if name != "headers"]
+        assert found.sort(order).collect() == expected.sort(order).collect() != []
+
+
+def test_storage_that_only_spark_can_open_is_not_read_in_ranges():
+    assert not can_open("unknown://host/pages.warc.gz")
+
+
 def test_an_empty_table(spark, tmp_path):
     warc.write_warc(small_table(spark, [], PAGES), str(tmp_path / "w"))
     assert warc.describe_pages(warc.read_warc(spark, str(tmp_path / "w")).records).count() == 0

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+import functools
 import gzip
 import itertools
 import logging
 import urllib.parse
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from tripwright.llm.batches import SLICE_BYTES, sliced_batches
-from tripwright.llm.warc_format import Gap, format_record, salvage, sha1_label
-from tripwright.operators.hints import broadcast_if_small
-from tripwright.scratch import (
-    materialize,
-    materialize_counted,
-    materialize_measured,
-    temporary_scratch,
+from tripwright.llm.byte_source import can_open, open_source
+from tripwright.llm.warc_format import (
+    Extent,
+    Gap,
+    Record,
+    format_record,
+    salvage,
+    salvage_range,
+    sha1_label,
 )
+from tripwright.operators.hints import broadcast_if_small
+from tripwright.scratch import materialize, materialize_counted, temporary_scratch
 from tripwright.sources.folders import Folder
 
 MIN_REVISIT_BYTES = 1000
+RANGE_BYTES = 64 * 1024 * 1024
 PAGE_ID_HEADER = "X-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -54,6 +60,12 @@ _ENTRIES = pa.schema(
     }
 )
 
+# One reading of a file's range, which is named by its end.
+_READING = ["file", "end", "attempt"]
+_RANGE_ENTRIES = pa.schema(
+    [*_ENTRIES, ("end", pa.int64()), ("attempt", pa.int32()), ("is_extent", pa.bool_())]
+)
+
 _log = logging.getLogger(__name__)
 
 
@@ -116,23 +128,30 @@ def write_warc(
         (folder / name).rename(name.removesuffix(".txt") + ".warc.gz")
 
 
-def read_warc(spark: SparkSession, path: str) -> Archive:
+def read_warc(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> Archive:
     """Read all ``.warc`` and ``.warc.gz`` files at ``path``, salvaging what is sound.
 
     A record must pass the gzip CRC, the header syntax, its stated length and its block digest.
     Damage costs only the bytes up to the next sound record; they are listed in ``gaps`` and their
-    total is logged. A task holds one file at a time, so a file must be under 2 GB.
+    total is logged.
+
+    A file above ``range_bytes`` is read by one task for each range of that size, which holds a few
+    megabytes and one gzip member or record. The result does not depend on ``range_bytes``. Ranges
+    need storage that Arrow can open; elsewhere a task holds a whole file, which fails above 2 GB.
     """
     files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(path)
+    is_large = F.col("length") > range_bytes
+    large = files.where(is_large).select(F.col("path").alias("file"), "length")
+    example = large.agg(F.min("file")).first()[0]
+    if example and can_open(example):
+        entries = _read_whole(files.where(~is_large)).union(_read_ranges(large, range_bytes))
+    else:
+        entries = _read_whole(files)
     is_gap = F.col("reason").isNotNull()
-    entries, seen = materialize_measured(
-        files.select("path", "content").mapInArrow(_entries, from_arrow_schema(_ENTRIES)),
-        gaps=F.count_if(is_gap),
-        bytes=F.sum(F.when(is_gap, F.col("stop") - F.col("start"))),
-    )
-    if seen["gaps"]:
-        _log.warning("quarantined %d bytes in %d gaps of %s", seen["bytes"], seen["gaps"], path)
     gaps = entries.where(is_gap).select("file", "start", "stop", "reason")
+    size, count = gaps.agg(F.sum(F.col("stop") - F.col("start")), F.count("*")).first()
+    if count:
+        _log.warning("quarantined %d bytes in %d gaps of %s", size, count, path)
     return Archive(entries.where(~is_gap).drop("reason"), gaps)
 
 
@@ -194,20 +213,80 @@ def _record(page: dict, date: str) -> bytes:
     return format_record(headers, block)
 
 
-def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    files = itertools.chain.from_iterable(zip(batch["path"], batch["content"]) for batch in batches)
+def _read_whole(files: DataFrame) -> DataFrame:
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in batches:
+            for name, content in zip(batch["path"].to_pylist(), batch["content"]):
+                yield from (_entry(item) | {"file": name} for item in salvage(content.as_py()))
+
+    entries = files.select("path", "content").mapInArrow(
+        lambda batches: _batched(rows(batches), _ENTRIES), from_arrow_schema(_ENTRIES)
+    )
+    return materialize(entries)
+
+
+def _read_ranges(files: DataFrame, range_bytes: int) -> DataFrame:
+    """Salvage all ranges at once, and find exactly what one reader of each file would.
+
+    A range that begins inside a record can be misled by a record or gzip member quoted there. That
+    shows when the ranges before it reach beyond its first find, and it is read again from where
+    they end. Each attempt settles at least a file's first misled range, and usually all.
+    """
+    begins = F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes))
+    pending, total = materialize_counted(
+        files.select("file", F.explode(begins).alias("begin")).withColumns(
+            {"end": F.col("begin") + range_bytes, "attempt": F.lit(0)}
+        )
+    )
+    earlier = Window.partitionBy("file").orderBy("end").rowsBetween(Window.unboundedPreceding, -1)
+    due = F.greatest(F.col("end") - range_bytes, F.max("stop").over(earlier))
+    holds = F.col("due").between(F.col("begin"), F.coalesce("start", "due"))
+    attempts, readings, count = [], None, total
+    while count:
+        found = materialize(
+            pending.repartition(count).mapInArrow(
+                lambda batches: _batched(_range_rows(batches), _RANGE_ENTRIES),
+                from_arrow_schema(_RANGE_ENTRIES),
+            )
+        )
+        attempts.append(found.where("NOT is_extent"))
+        extents = found.where("is_extent").select(*_READING, "start", "stop")
+        latest = pending.join(extents, _READING, "left")
+        if readings is not None:
+            latest = latest.unionByName(readings.where(holds).drop("due"))
+        readings = materialize(latest.withColumn("due", due))
+        misled = readings.where(~holds).selectExpr("file", "due AS begin", "end")
+        pending, count = materialize_counted(misled.withColumn("attempt", F.lit(len(attempts))))
+    entries = functools.reduce(DataFrame.union, attempts)
+    if len(attempts) > 1:
+        final = broadcast_if_small(readings.select(_READING), total)
+        entries = entries.join(final, _READING, "semi")
+    return entries.select(_ENTRIES.names)
+
+
+def _range_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    for reading in itertools.chain.from_iterable(batch.to_pylist() for batch in batches):
+        with open_source(reading["file"]) as source:
+            for item in salvage_range(source, reading["begin"], reading["end"]):
+                yield _entry(item) | reading | {"is_extent": isinstance(item, Extent)}
+
+
+def _entry(item: Record | Gap | Extent) -> dict:
+    row = {"start": item.start, "stop": item.stop}
+    if isinstance(item, Gap):
+        row["reason"] = item.reason
+    elif isinstance(item, Record):
+        row |= {column: item.headers.get(header) for column, header in _COLUMNS.items()}
+        row |= {"headers": item.headers, "payload": item.payload()}
+    return row
+
+
+def _batched(entries: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     rows, held = [], 0
-    for name, content in files:
-        for item in salvage(content.as_py()):
-            row = {"file": name.as_py(), "start": item.start, "stop": item.stop}
-            if isinstance(item, Gap):
-                row["reason"] = item.reason
-            else:
-                row |= {column: item.headers.get(header) for column, header in _COLUMNS.items()}
-                row |= {"headers": item.headers, "payload": item.payload()}
-            rows.append(row)
-            held += len(row.get("payload", b"")) + 512
-            if held > SLICE_BYTES:
-                yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
-                rows, held = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _ENTRIES)
+    for row in entries:
+        rows.append(row)
+        held += len(row.get("payload", b"")) + 512
+        if held > SLICE_BYTES:
+            yield pa.RecordBatch.from_pylist(rows, schema)
+            rows, held = [], 0
+    yield pa.RecordBatch.from_pylist(rows, schema)

@@ -9,6 +9,8 @@ import zlib
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 
+from tripwright.llm.byte_source import LONGEST_MATCH, ByteSource
+
 GZIP_MAGIC = b"\x1f\x8b\x08"
 RECORD_END = b"\r\n\r\n"
 MAX_RECORD_BYTES = 1 << 30
@@ -51,6 +53,14 @@ class Gap:
     reason: str
 
 
+@dataclass(frozen=True)
+class Extent:
+    """From the start of a range's first sound member or record to the end of its last."""
+
+    start: int
+    stop: int
+
+
 def sha1_label(digest: bytes) -> str:
     return "sha1:" + base64.b32encode(digest).decode()
 
@@ -75,30 +85,47 @@ def salvage(data: bytes, max_member_bytes: int = MAX_RECORD_BYTES) -> Iterator[R
     claims to end, for the next gzip member or version line that passes all checks. Records inside a
     gzip member have the place of the whole member, and so has damage inside a sound member.
     """
-    at, gap = 0, None
-    while at < len(data):
+    found = salvage_range(ByteSource.of(data), 0, len(data), max_member_bytes)
+    return (item for item in found if not isinstance(item, Extent))
+
+
+def salvage_range(
+    source: ByteSource, begin: int, end: int, max_member_bytes: int = MAX_RECORD_BYTES
+) -> Iterator[Record | Gap | Extent]:
+    """Salvage the records that start from ``begin`` to before ``end``, and the gap after each.
+
+    Both are followed beyond ``end``. So the bytes before the first record belong to an earlier
+    range, and are a gap of this one only if it begins the file. Last comes the range's ``Extent``,
+    if anything in it was sound.
+    """
+    at, gap, extent = begin, None, None
+    while at < (limit := source.size if extent or not begin else min(end, source.size)):
         try:
-            found, stop = _read_at(data, at, max_member_bytes)
+            found, stop = _read_at(source, at, max_member_bytes)
         except Damage as damage:
-            gap = gap or (at, str(damage))
-            candidate = _RECORD_START.search(data, at + 1)
-            at = candidate.start() if candidate else len(data)
+            if extent or not begin:
+                gap = gap or (at, str(damage))
+            at = source.find(_RECORD_START, at + 1, limit)
             continue
+        if at >= end:
+            break
         if gap:
             yield Gap(gap[0], at, gap[1])
         yield from found
-        at, gap = stop, None
+        at, gap, extent = stop, None, Extent(extent.start if extent else at, stop)
     if gap:
-        yield Gap(gap[0], len(data), gap[1])
+        yield Gap(gap[0], at, gap[1])
+    if extent:
+        yield extent
 
 
-def _read_at(data: bytes, at: int, max_member_bytes: int) -> tuple[list[Record | Gap], int]:
-    if not data.startswith(GZIP_MAGIC, at):
-        record = _parse_record(data, at)
+def _read_at(source: ByteSource, at: int, max_member_bytes: int) -> tuple[list[Record | Gap], int]:
+    if not source.has(GZIP_MAGIC, at):
+        record = _parse_record(source, at)
         return [record], record.stop
     if not max_member_bytes:
         raise Damage("nested gzip member")
-    content, stop = _inflate(data, at, max_member_bytes)
+    content, stop = _inflate(source, at, max_member_bytes)
     return [
         Gap(at, stop, f"inside member: {item.reason}")
         if isinstance(item, Gap)
@@ -107,13 +134,12 @@ def _read_at(data: bytes, at: int, max_member_bytes: int) -> tuple[list[Record |
     ], stop
 
 
-def _inflate(data: bytes, at: int, max_bytes: int) -> tuple[bytes, int]:
+def _inflate(source: ByteSource, at: int, max_bytes: int) -> tuple[bytes, int]:
     """Return the content of the gzip member at ``at``, checked by its CRC, and where it ends."""
     inflater, parts, size = zlib.decompressobj(wbits=31), [], 0
     while not inflater.eof:
-        if at >= len(data):
+        if not (chunk := source.read(at, _READ_BYTES)):
             raise Damage("truncated gzip member")
-        chunk = data[at : at + _READ_BYTES]
         try:
             parts.append(inflater.decompress(chunk))
         except zlib.error as error:
@@ -124,24 +150,24 @@ def _inflate(data: bytes, at: int, max_bytes: int) -> tuple[bytes, int]:
     return b"".join(parts), at - len(inflater.unused_data)
 
 
-def _parse_record(data: bytes, at: int) -> Record:
-    version = _VERSION_LINE.match(data, at)
+def _parse_record(source: ByteSource, at: int) -> Record:
+    version = _VERSION_LINE.match(source.read(at, LONGEST_MATCH))
     if not version:
         raise Damage("no version line")
-    head_end = _HEAD_END.search(data, at)
-    if not head_end or head_end[0] != RECORD_END:
+    head_end = source.find(_HEAD_END, at, at + MAX_RECORD_BYTES)
+    if not source.has(RECORD_END, head_end):
         raise Damage("unfinished header")
-    headers = _parse_headers(data[version.end() : head_end.start()])
+    headers = _parse_headers(source.read(at, head_end - at)[version.end() :])
     if not re.fullmatch("[0-9]{1,18}", headers["content-length"]):
         raise Damage("bad length")
-    start = head_end.end()
-    end = start + int(headers["content-length"])
-    if not data.startswith(RECORD_END, end):
-        raise Damage("truncated record" if end + len(RECORD_END) > len(data) else "wrong length")
-    block = data[start:end]
+    start, length = head_end + len(RECORD_END), int(headers["content-length"])
+    stop = start + length + len(RECORD_END)
+    if not source.has(RECORD_END, start + length):
+        raise Damage("truncated record" if stop > source.size else "wrong length")
+    block = source.read(start, length)
     if not _digest_holds(headers.get("warc-block-digest", ""), block):
         raise Damage("wrong block digest")
-    return Record(at, end + len(RECORD_END), headers, block)
+    return Record(at, stop, headers, block)
 
 
 def _parse_headers(head: bytes) -> dict[str, str]:
