@@ -66,13 +66,16 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every passage of 400 bytes or over 50 words that still occurs twice; update ``n_chars``.
 
-    Every row stays, even if nothing is left of its text. A null text stays null.
+    A row goes if the cuts leave nothing of its text but white space. An uncut text stays as it is,
+    also a null or blank one.
     """
     kept, spans = (unused_name(docs.columns, name) for name in ("kept_bytes", "removed_spans"))
     cut = repeats.remove_repeats(
         docs, kept_column=kept, spans_column=spans, min_words=repeats.PASSAGE_WORDS
     )
-    shortened = cut.withColumn("text", repeats.kept_text(F.col(spans))).drop(kept, spans)
+    is_uncut, has_content = F.size(spans) == 0, F.col("text").rlike(r"\S")
+    shortened = cut.withColumn("text", repeats.kept_text(F.col(spans)))
+    shortened = shortened.where(is_uncut | has_content).drop(kept, spans)
     if "n_chars" not in docs.columns:
         return shortened
     return shortened.withColumn("n_chars", F.length("text").cast("long"))
