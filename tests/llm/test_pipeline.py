@@ -78,7 +78,13 @@ def test_a_cut_takes_divided_characters_and_no_whole_one(spark):
     shared = "".join(f"{number:04d}" for number in range(100))
     texts = [f"\ufffda\ufffd{shared}é\ufffd", f"b{shared}è", f"½{shared}😀", f"c{shared}😁!"]
     cut = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), ""))
-    assert [cut[number]["text"] for number in range(4)] == ["\ufffda\ufffd", "b", "", "c!"]
+    assert {n: row["text"] for n, row in cut.items()} == {0: "\ufffda\ufffd", 1: "b", 3: "c!"}
+
+
+def test_a_text_that_is_cut_to_nothing_goes_and_an_uncut_blank_one_stays(spark):
+    texts = [PASSAGE, f"\n{PASSAGE}\t", f"own {PASSAGE}", "", " ", None]
+    cut = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), ""))
+    assert {n: row["text"] for n, row in cut.items()} == {2: "own ", 3: "", 4: " ", 5: None}
 
 
 def test_every_stage_takes_a_very_long_text_and_a_repeated_row(spark, corpus_dir):
