@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripwright.llm.memory import release_after_task, release_freed
+
 SLICE_BYTES = 1024 * 1024
 
 
@@ -82,11 +84,11 @@ def sliced_batches(
     batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches so that each holds about ``limit`` bytes of ``column``."""
+    release_after_task()
     for batch in batches:
         for rows in slices(byte_lengths(batch[column]), limit):
             yield batch[rows]
-        # A worker outlives its task, and would otherwise hold on to its greatest need.
-        pa.default_memory_pool().release_unused()
+        release_freed()
 
 
 def text_function(
@@ -99,7 +101,8 @@ def text_function(
     def apply(texts: pa.Array) -> pa.Array:
         parts = [compute(texts[rows]) for rows in slices(byte_lengths(texts), limit)]
         tables = [pa.RecordBatch.from_pydict(dict(part), arrow_schema) for part in parts]
-        pa.default_memory_pool().release_unused()
+        release_freed()
+        release_after_task()
         structs = [table.to_struct_array() for table in tables]
         return pa.chunked_array(structs, pa.struct(arrow_schema)).combine_chunks()
 
