@@ -3,7 +3,7 @@
 Each stage is a function of ``(spark, docs, sf_dir)``, where ``sf_dir`` is the dataset folder. It
 works on all that the stage before it kept, and all but the last return the columns they were given.
 Texts of any length are read whole, no column of the caller clashes with a working one, and an empty
-table gives an empty one.
+table gives an empty one. The stages bound the session's Arrow batches, unless it has done so itself.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tripwright.llm import language, near_duplicates, packing, quality_classifier, repeats
 from tripwright.llm.expressions import unused_name
+from tripwright.llm.memory import bound_batches
 from tripwright.llm.training import labelled_sample
 from tripwright.llm.vocabulary import read_ranks
 from tripwright.scratch import materialize, temporary_scratch
@@ -34,6 +35,7 @@ def keep_known_languages(
     these documents, and its prediction fills that column where it is null. If no document has one,
     nothing can be judged, and every text with a letter stays.
     """
+    bound_batches(spark)
     model = language.fit_language_model(docs)
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -50,6 +52,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
     A null text is scored as an empty one, and repeated rows are judged alike.
     """
+    bound_batches(spark)
     sample = labelled_sample(docs, Dataset(spark, sf_dir).table("labels"))
     quality = quality_classifier.quality_of(quality_classifier.fit_quality_classifier(sample))
     return docs.where(quality["score"] >= quality_classifier.THRESHOLD)
@@ -60,6 +63,7 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A null or blank text is a copy of no other document.
     """
+    bound_batches(spark)
     return near_duplicates.drop_near_duplicates(docs)
 
 
@@ -69,6 +73,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A row goes if the cuts leave nothing of its text but white space. An uncut text stays as it is,
     also a null or blank one.
     """
+    bound_batches(spark)
     kept, spans = (unused_name(docs.columns, name) for name in ("kept_bytes", "removed_spans"))
     cut = repeats.remove_repeats(
         docs, kept_column=kept, spans_column=spans, min_words=repeats.PASSAGE_WORDS
@@ -83,6 +88,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenise all texts and pack them into sequences, as ``pack_documents`` describes."""
+    bound_batches(spark)
     return packing.pack_documents(docs, read_ranks())
 
 
