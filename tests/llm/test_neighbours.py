@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tripwright.llm import neighbours, queries
-from tripwright.llm.multi_index import nearest_cells
+from tripwright.llm.multi_index import nearest_cells, rows_before
 from tripwright.scratch import small_table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -37,6 +38,13 @@ def test_cells_come_once_each_by_summed_distance():
     assert [first[i] + second[j] for i, j in cells] == sorted(np.add.outer(first, second).ravel())
 
 
+def test_rows_before_a_cell_are_those_that_the_walk_meets_first():
+    random = np.random.default_rng(3)
+    first, second, sizes = random.random(5), random.random(6), random.integers(0, 9, (5, 6))
+    cells = tuple(np.array(list(nearest_cells(first, second))).T)
+    assert rows_before(first, second, sizes, cells) == list(sizes[cells].cumsum() - sizes[cells])
+
+
 def test_visiting_every_cell_is_exact_with_a_hot_vector_split_over_tasks(spark):
     points = np.random.default_rng(1).integers(1, 5, (300, 5)).astype(float)
     points[::3] = points[0]
@@ -79,6 +87,32 @@ def test_clustered_vectors_need_few_cells(spark):
     assert index[16].share < 0.1 and len(found & expected) >= 0.9 * len(expected)
 
 
+def test_many_copies_in_one_task_tie_to_the_smallest_ids(spark):
+    vectors = {n: [1.0, 2.0] if n % 4 else [1.0, n + 3.0] for n in range(80)}
+    table = small_table(spark, list(vectors.items())[::-1], VECTORS)
+    found = neighbours.search(neighbours.build_index(table), table, share=1)
+    assert sorted(map(tuple, found.collect())) == brute_force(vectors, vectors)
+
+
+def test_a_larger_table_gets_more_cells_and_visits_a_smaller_share(spark):
+    shares, cells = [], []
+    for rows in (3_000, 120_000):
+        points = np.random.default_rng(4).normal(size=(rows, 12))
+        vectors = pa.FixedSizeListArray.from_arrays(points.ravel(), 12).cast(pa.list_(pa.float64()))
+        table = spark.createDataFrame(pa.table({"vec_id": np.arange(rows), "embedding": vectors}))
+        index = neighbours.build_index(table, sample_rows=3_000)
+        found = pairs(neighbours.search(index, table.where("vec_id < 100")))
+        expected = {
+            (query, other)
+            for query in range(100)
+            for other in np.argsort(((points - points[query]) ** 2).sum(axis=1))[1:11]
+        }
+        assert len(found & expected) >= 0.9 * len(expected)
+        shares.append(index[12].share)
+        cells.append(index[12].cell_sizes.size)
+    assert cells[1] > cells[0] and shares[1] < shares[0] / 3
+
+
 def test_recall_on_the_sample(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/embeddings.parquet").collect()
     vectors = {row.vec_id: row.embedding for row in rows}

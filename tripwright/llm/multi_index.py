@@ -7,13 +7,16 @@ Lempitsky, "The Inverted Multi-Index", 2012).
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 _ROUNDS = 12
-_TRIAL_QUERIES = 256
+_ROWS_PER_CELL = 16
+_FEWEST_CENTROIDS, _MOST_CENTROIDS = 64, 1024
+_ROWS_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -33,14 +36,19 @@ class Codebooks:
         return squared_distances(left, self.first), squared_distances(right, self.second)
 
     def cells(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        first, second = self.distances(vectors)
-        return first.argmin(axis=1), second.argmin(axis=1)
+        left, right = np.hsplit(vectors, [self.first.shape[1]])
+        return _nearest(left, self.first), _nearest(right, self.second)
 
 
 def squared_distances(vectors: np.ndarray, others: np.ndarray) -> np.ndarray:
     return (vectors**2).sum(1)[:, None] - 2 * vectors @ others.T + (others**2).sum(1)
 
 
+def centroids_for(rows: int) -> int:
+    """Return the centroids per half that leave a few rows in a cell, up to a million cells."""
+    return min(max(math.isqrt(rows // _ROWS_PER_CELL), _FEWEST_CENTROIDS), _MOST_CENTROIDS)
+
+
 def fit_codebooks(sample: np.ndarray, centroids: int, seed: int = 0) -> Codebooks:
     random = np.random.default_rng(seed)
     halves = np.hsplit(sample, [sample.shape[1] // 2])
@@ -65,30 +73,23 @@ def nearest_cells(first: np.ndarray, second: np.ndarray) -> Iterator[tuple[int,
             heapq.heappush(heap, (down[i + 1] + across[0], i + 1, 0))
 
 
-def share_to_visit(codebooks: Codebooks, sample: np.ndarray, k: int, recall: float) -> float:
-    """Measure what share of the rows a query must visit to meet ``recall`` of its ``k`` nearest.
+def rows_before(
+    first: np.ndarray, second: np.ndarray, cell_sizes: np.ndarray, cells: tuple[np.ndarray, ...]
+) -> list[int]:
+    """Count the rows that a walk by these distances meets before it reaches each of ``cells``."""
+    summed = np.add.outer(first, second)
+    return [int(cell_sizes.sum(where=summed < distance)) for distance in summed[cells]]
 
-    The trial is a brute-force search within the sample. Neighbours among more rows are closer, and
-    are met sooner, so the share errs on the safe side.
-    """
-    if len(sample) <= k + 1:
-        return 1.0
-    rows, columns = codebooks.cells(sample)
-    shares = []
-    for number, query in enumerate(sample[:_TRIAL_QUERIES]):
-        exact = ((sample - query) ** 2).sum(axis=1)
-        exact[number] = np.inf
-        first, second = codebooks.distances(query[None])
-        by_cell = first[0, rows] + second[0, columns]
-        nearest = np.argpartition(exact, k)[:k]
-        shares.append((by_cell < by_cell[nearest, None]).mean(axis=1))
-    return float(np.quantile(shares, recall))
+
+def _nearest(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    blocks = np.array_split(points, len(points) // _ROWS_AT_ONCE + 1)
+    return np.concatenate([squared_distances(block, centroids).argmin(axis=1) for block in blocks])
 
 
 def _k_means(points: np.ndarray, count: int, random: np.random.Generator) -> np.ndarray:
     centroids = points[random.choice(len(points), count, replace=False)]
     for _ in range(_ROUNDS):
-        nearest = squared_distances(points, centroids).argmin(axis=1)
+        nearest = _nearest(points, centroids)
         sums, sizes = np.zeros_like(centroids), np.bincount(nearest, minlength=count)[:, None]
         np.add.at(sums, nearest, points)
         centroids = np.where(sizes > 0, sums / np.maximum(sizes, 1), centroids)

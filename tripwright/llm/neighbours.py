@@ -2,12 +2,11 @@
 
 The entries are stored in lists, one for each centroid of the first half, and a long list is split.
 A query walks the cells from near to far until they hold enough rows, and is sent to those lists
-with the cells it wants. There its candidates are reranked on their original vectors.
+with how far it came in each. There the rows of its cells are reranked on their original vectors.
 """
 
 from __future__ import annotations
 
-import collections
 import functools
 import math
 from collections.abc import Iterator, Mapping
@@ -19,19 +18,23 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripwright.llm.batches import slices
+from tripwright.llm.batches import binary_array, expand_ranges, slices
 from tripwright.llm.multi_index import (
     Codebooks,
+    centroids_for,
     fit_codebooks,
     nearest_cells,
-    share_to_visit,
+    rows_before,
     squared_distances,
 )
 from tripwright.operators.hints import task_count
 from tripwright.scratch import materialize, materialize_counted, small_table
 
 _SCORES_AT_ONCE = 2_000_000
-_QUERIES_AT_ONCE = 256
+_QUERIES_AT_ONCE = 32
+_TRIAL_QUERIES = 256
+# A share of the squared lengths that exceeds the rounding error of a distance found by a product.
+_ROUNDING = 1e-12
 _RESULT = "query_id long, vec_id long, score double"
 
 
@@ -59,15 +62,16 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
 
 def build_index(
     vectors: DataFrame,
-    centroids: int = 64,
+    centroids: int | None = None,
     sample_rows: int = 20_000,
     k: int = 10,
     recall: float = 0.97,
 ) -> dict[int, MultiIndex]:
     """Index all ``usable_vectors``, in one index per length. An empty table gives none.
 
-    The ``centroids`` of each half are fitted on about ``sample_rows`` rows, chosen by a hash of
-    their id. The same sample shows how far a search must go for the wanted ``recall`` at ``k``.
+    The ``centroids`` of each half, by default more for more rows, are fitted on about
+    ``sample_rows`` rows, chosen by a hash of their id. A few of these are then searched by brute
+    force against all rows, which shows how far a walk must go for the wanted ``recall`` at ``k``.
     """
     usable, size = materialize(usable_vectors(vectors)), F.size("embedding")
     options = centroids, sample_rows, k, recall
@@ -81,15 +85,16 @@ def _index(
     usable: DataFrame,
     length: int,
     count: int,
-    centroids: int,
+    centroids: int | None,
     sample_rows: int,
     k: int,
     recall: float,
 ) -> MultiIndex:
     draw = F.pmod(F.xxhash64("vec_id"), F.lit(count))
     drawn = usable.where(draw < sample_rows).withColumn("order", F.xxhash64("vec_id"))
-    sample = _matrix(drawn.toArrow().sort_by("order")["embedding"], length)
-    codebooks = fit_codebooks(sample, centroids)
+    sample = drawn.toArrow().sort_by("order")
+    points = _matrix(sample["embedding"], length)
+    codebooks = fit_codebooks(points, centroids or centroids_for(count))
 
     def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -102,7 +107,47 @@ def _index(
     cell_sizes = np.zeros((len(codebooks.first), len(codebooks.second)), np.int64)
     first, second, rows = entries.groupBy("first", "second").count().toArrow().columns
     cell_sizes[first.to_numpy(), second.to_numpy()] = rows.to_numpy()
-    return MultiIndex(codebooks, entries, cell_sizes, share_to_visit(codebooks, sample, k, recall))
+    trial = sample["vec_id"].to_numpy()[:_TRIAL_QUERIES], points[:_TRIAL_QUERIES]
+    needed = _rows_to_visit(entries, codebooks, cell_sizes, *trial, k)
+    share = float(np.quantile(needed, recall)) / count if count > k + 1 else 1.0
+    return MultiIndex(codebooks, entries, cell_sizes, share)
+
+
+def _rows_to_visit(
+    entries: DataFrame,
+    codebooks: Codebooks,
+    cell_sizes: np.ndarray,
+    query_ids: np.ndarray,
+    asked: np.ndarray,
+    k: int,
+) -> list[int]:
+    """Count the rows that a walk meets before each of a query's true ``k`` nearest entries."""
+
+    def nearest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows in slices(np.full(batch.num_rows, len(asked)), _SCORES_AT_ONCE):
+                block = batch[rows]
+                scores = squared_distances(asked, _matrix(block["embedding"], asked.shape[1]))
+                scores[query_ids[:, None] == block["vec_id"].to_numpy()] = np.inf
+                best = np.argpartition(scores, min(k, block.num_rows) - 1, axis=1)[:, :k]
+                queries = np.arange(len(asked)).repeat(best.shape[1])
+                found = block.select(["first", "second"]).take(best.ravel())
+                columns = [queries, scores[queries, best.ravel()], *found.columns]
+                yield pa.record_batch(columns, ["query", "score", "first", "second"])
+
+    rank = F.row_number().over(Window.partitionBy("query").orderBy("score", "first", "second"))
+    truth = (
+        entries.mapInArrow(nearest, "query long, score double, first long, second long")
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= k)
+        .toArrow()
+    )
+    queries, first, second = (truth[name].to_numpy() for name in ("query", "first", "second"))
+    needed = []
+    for query, halves in enumerate(zip(*codebooks.distances(asked))):
+        own = queries == query
+        needed += rows_before(*halves, cell_sizes, (first[own], second[own]))
+    return needed
 
 
 def search(
@@ -138,7 +183,7 @@ def _nearest_per_list(
         asked.repartition(task_count(spark), "vec_id")
         .mapInArrow(
             lambda batches: _probes(batches, codebooks, cell_sizes, wanted),
-            "vec_id long, embedding array<double>, first long, seconds array<long>",
+            "vec_id long, embedding array<double>, first long, reach double",
         )
         .withColumn("split", F.explode(F.sequence(zero, splits - 1)))
         .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)))
@@ -166,47 +211,68 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
 def _probes(
     batches: Iterator[pa.RecordBatch], codebooks: Codebooks, cell_sizes: np.ndarray, wanted: float
 ) -> Iterator[pa.RecordBatch]:
-    """Emit each query once for every list that it visits, with the cells it wants there."""
+    """Emit each query once for every list that it visits.
+
+    Within a list the walk goes by the distance of the second half, so the greatest such distance,
+    its ``reach``, names all the cells that the query wants there.
+    """
     sizes = cell_sizes.tolist()
     for batch in batches:
         for start in range(0, batch.num_rows, _QUERIES_AT_ONCE):
             queries = batch.slice(start, _QUERIES_AT_ONCE)
             distances = codebooks.distances(_matrix(queries["embedding"], codebooks.dimensions))
-            visits = collections.defaultdict(list)
+            deepest = {}
             for query, halves in enumerate(zip(*distances)):
                 rows = 0
                 for first, second in nearest_cells(*halves):
                     if sizes[first][second]:
-                        visits[query, first].append(second)
+                        deepest[query, first] = second
                         rows += sizes[first][second]
                         if rows >= wanted:
                             break
-            owners, firsts = zip(*visits)
-            probes = queries.take(list(owners)).append_column("first", pa.array(firsts))
-            yield probes.append_column("seconds", pa.array(list(visits.values())))
+            owners, firsts = np.array(list(deepest)).T
+            probes = queries.take(owners).append_column("first", pa.array(firsts))
+            reach = distances[1][owners, list(deepest.values())]
+            yield probes.append_column("reach", pa.array(reach))
+
+
+def _first_copies(entries: pa.Table, length: int, most: int) -> pa.Table:
+    """Keep the ``most`` smallest ids of each vector. Its other copies lose every tie to those."""
+    entries = entries.sort_by("vec_id")
+    values = _matrix(entries["embedding"], length).ravel()
+    vectors = binary_array(values, np.arange(entries.num_rows + 1) * length)
+    codes = vectors.dictionary_encode().indices.to_numpy()
+    order = np.argsort(codes, kind="stable")
+    copy_number = np.arange(len(order)) - np.searchsorted(codes[order], codes[order])
+    return entries.take(order[copy_number < most])
 
 
 def _rerank(queries: pa.Table, entries: pa.Table, codebooks: Codebooks, k: int) -> pa.Table:
     """Return each query's ``k`` nearest among the entries of the cells that it wants."""
-    entries = entries.sort_by("vec_id")
+    entries = _first_copies(entries, codebooks.dimensions, k + 1).sort_by("second")
     query_ids, ids = queries["vec_id"].to_numpy(), entries["vec_id"].to_numpy()
     asked = _matrix(queries["embedding"], codebooks.dimensions)
     stored = _matrix(entries["embedding"], codebooks.dimensions)
-    seconds, cells = queries["seconds"].combine_chunks(), entries["second"].to_numpy()
-    longest = (stored**2).sum(axis=1).max(initial=0)
+    cells, starts, sizes = np.unique(
+        entries["second"].to_numpy(), return_index=True, return_counts=True
+    )
+    centroids, squares = codebooks.second[cells], (stored**2).sum(axis=1)
+    longest = max(squares.max(initial=0), (centroids**2).sum(axis=1).max(initial=0))
+    slacks = _ROUNDING * (longest + (asked**2).sum(axis=1))
+    reaches = queries["reach"].to_numpy() + slacks
     found = [(query_ids[:0], ids[:0], np.zeros(0))]
-    for rows in slices(np.full(len(asked) if len(ids) else 0, len(ids)), _SCORES_AT_ONCE):
-        visited = np.zeros((rows.stop - rows.start, len(codebooks.second)), bool)
-        visited[pc.list_parent_indices(seconds[rows]), seconds[rows].flatten()] = True
-        allowed = visited[:, cells] & (ids != query_ids[rows, None])
-        # One product ranks all entries roughly; those within its rounding error of the k-th are
-        # then measured exactly.
-        rough = np.where(allowed, squared_distances(asked[rows], stored), np.inf)
-        last = min(k, len(ids)) - 1
-        slack = 1e-12 * (longest + (asked[rows] ** 2).sum(axis=1))
-        close = allowed & (rough <= (np.partition(rough, last, axis=1)[:, last] + slack)[:, None])
-        for query_id, query, mask in zip(query_ids[rows], asked[rows], close):
-            scores = np.sqrt(((stored[mask] - query) ** 2).sum(axis=1))
-            best = np.argsort(scores, kind="stable")[:k]
-            found.append((np.full(len(best), query_id), ids[mask][best], scores[best]))
+    for block in slices(np.full(len(asked), len(cells)), _SCORES_AT_ONCE):
+        halves = asked[block, codebooks.first.shape[1] :]
+        visited = squared_distances(halves, centroids) <= reaches[block, None]
+        for at, wanted in enumerate(visited, block.start):
+            rows = expand_ranges(starts[wanted], sizes[wanted])
+            rows = rows[ids[rows] != query_ids[at]]
+            if len(rows) > k:
+                # A product ranks the rows roughly; those within its rounding error of the k-th are
+                # then measured exactly.
+                rough = squares[rows] - 2 * (stored[rows] @ asked[at])
+                rows = rows[rough <= np.partition(rough, k - 1)[k - 1] + slacks[at]]
+            scores = np.sqrt(((stored[rows] - asked[at]) ** 2).sum(axis=1))
+            best = np.lexsort((ids[rows], scores))[:k]
+            found.append((np.full(len(best), query_ids[at]), ids[rows[best]], scores[best]))
     return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
