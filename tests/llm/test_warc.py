@@ -174,3 +174,17 @@ def test_storage_that_only_spark_can_open_is_not_read_in_ranges():
 def test_an_empty_table(spark, tmp_path):
     warc.write_warc(small_table(spark, [], PAGES), str(tmp_path / "w"))
     assert warc.describe_pages(warc.read_warc(spark, str(tmp_path / "w")).records).count() == 0
+
+
+@pytest.mark.parametrize("count, size", [(600, 20_000), (4, 3_000_000)])
+def test_files_end_by_their_bytes_whatever_the_size_of_a_page(spark, tmp_path, count, size):
+    bodies = [random.Random(number).randbytes(size) for number in range(count)]
+    rows = [(number, None, body) for number, body in enumerate(bodies)]
+    pages = small_table(spark, rows, "page_id long, url string, html binary").coalesce(1)
+    path, limit = tmp_path / "archive", 2 * 1024 * 1024
+    warc.write_warc(pages, str(path), file_bytes=limit)
+    sizes = [file.stat().st_size for file in path.glob("*.warc.gz")]
+    assert len(sizes) >= 4 and max(sizes) <= limit + size
+    archive = warc.read_warc(spark, str(path))
+    found = archive.records.select("payload").toArrow()[0].to_pylist()
+    assert sorted(found) == sorted(bodies) and archive.gaps.count() == 0

@@ -11,12 +11,13 @@ import uuid
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tripwright.llm.batches import SLICE_BYTES, sliced_batches
+from tripwright.llm.batches import SLICE_BYTES, sliced_batches, slices
 from tripwright.llm.byte_source import can_open, open_source
 from tripwright.llm.warc_format import (
     Extent,
@@ -33,6 +34,7 @@ from tripwright.sources.folders import Folder
 
 MIN_REVISIT_BYTES = 1000
 RANGE_BYTES = 64 * 1024 * 1024
+FILE_BYTES = 128 * 1024 * 1024
 PAGE_ID_HEADER = "X-Page-ID"
 
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -40,7 +42,7 @@ _HTTP_HEAD = (
     "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
 )
 _URL_CHARACTERS = "".join(map(chr, range(0x21, 0x7F)))
-_RECORDS_PER_FILE = 20_000
+_EMPTY_MEMBER = gzip.compress(b"", mtime=0)
 
 _COLUMNS = {
     "record_type": "warc-type",
@@ -85,6 +87,7 @@ def write_warc(
     path: str,
     date: str = "1970-01-01T00:00:00Z",
     min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    file_bytes: int = FILE_BYTES,
 ) -> None:
     """Write each row of ``page_id``, ``url`` and ``html`` to ``.warc.gz`` files in a new folder.
 
@@ -93,7 +96,8 @@ def write_warc(
     others revisit it. Rows that tie for that id are all responses, and a null id is the smallest.
     A null ``html`` is empty, a null ``url`` is ``about:blank``, and a repeated row is written again
     under the same record id. Other columns are ignored, and an empty table gives no record. A URL
-    may have any length; a record above 1 GiB raises.
+    may have any length; a record above 1 GiB raises. A file ends at the latest with the large
+    record, or the megabyte of small ones, that takes it past ``file_bytes``.
     """
     spark = pages.sparkSession
     rows = pages.select(
@@ -120,9 +124,10 @@ def write_warc(
         )
         members = records.mapInArrow(lambda batches: _members(batches, date), "member binary")
         # The text writer passes bytes through and commits each task once, however often it is
-        # retried. It must end each row with something, so it writes each member's last byte.
+        # retried. It must end each row with something, so it writes each row's last byte.
         writer = members.select(F.col("member").cast("string")).write
-        writer.option("maxRecordsPerFile", _RECORDS_PER_FILE).text(path, "none", lineSep="\0")
+        rows_per_file = max(file_bytes // SLICE_BYTES, 1)
+        writer.option("maxRecordsPerFile", rows_per_file).text(path, "none", lineSep="\0")
     folder = Folder(spark, path)
     for name in folder.names("part-"):
         (folder / name).rename(name.removesuffix(".txt") + ".warc.gz")
@@ -186,12 +191,20 @@ def describe_pages(records: DataFrame) -> DataFrame:
 
 
 def _members(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
-    """Compress each page's record, and leave off the zero byte that the writer adds again."""
+    """Compress each page's record, and leave off each row's zero byte, which the writer adds again.
+
+    The writer ends a file after a number of rows, so a row stands for a megabyte at most: small
+    records share one, and a large one is followed by an empty member for each further megabyte.
+    """
     for batch in sliced_batches(batches, "payload"):
         members = [gzip.compress(_record(page, date), 4, mtime=0) for page in batch.to_pylist()]
-        # A member ends with its size, so in a zero unless it is large. An empty member always does.
-        ended = [m + gzip.compress(b"", mtime=0) if m[-1] else m for m in members]
-        yield pa.record_batch({"member": pa.array([member[:-1] for member in ended], pa.binary())})
+        rows = []
+        for run in slices(np.array([len(member) for member in members])):
+            joined = b"".join(members[run])
+            # A member ends with its size, so in a zero unless it is large.
+            rows.append(joined + _EMPTY_MEMBER if joined[-1] else joined)
+            rows += [_EMPTY_MEMBER] * (len(joined) // SLICE_BYTES)
+        yield pa.record_batch({"member": pa.array([row[:-1] for row in rows], pa.binary())})
 
 
 def _record(page: dict, date: str) -> bytes:
