@@ -39,6 +39,13 @@ def test_a_word_of_a_hundred_thousand_random_letters(spark, tokens, encoder):
     assert found == encoder.encode_ordinary(word)
 
 
+def test_repeated_and_null_ids_keep_each_row_with_its_own_tokens(spark, tokens, encoder):
+    rows = [(1, "one text"), (1, "one text"), (1, "another"), (None, "a third")]
+    docs = small_table(spark, rows, "doc_id long, text string")
+    found = [tuple(row) for row in bpe.encode_documents(docs, tokens).collect()]
+    assert found == [(*row, encoder.encode_ordinary(row[1])) for row in rows]
+
+
 def test_decoding_part_of_a_character_and_unknown_ids(spark, tokens):
     half = tokens.index(b"\xc3")
     rows = [([half],), ([-1, None, half, len(tokens)],), (None,)]

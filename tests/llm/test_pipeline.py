@@ -93,10 +93,12 @@ def test_every_stage_takes_a_very_long_text_and_a_repeated_row(spark, corpus_dir
     docs = source.union(source.where("doc_id = 3")).unionByName(
         documents(spark, [long_text], [500], lang=["aa"]), allowMissingColumns=True
     )
+    # Each stage gets both copies here, so the passage stage cuts them to nothing.
+    copies_left = {"language": 2, "quality": 2, "near_duplicates": 1, "repeated_passages": 0}
     for name, stage in corpus_pipeline.STAGES[:-1]:
         rows = stage(spark, docs, corpus_dir).where("doc_id IN (3, 500)").collect()
-        assert sum(row.doc_id == 3 for row in rows) == (1 if name == "near_duplicates" else 2)
-        assert all(row.text == long_text for row in rows if row.doc_id == 500)
+        assert sum(row.doc_id == 3 for row in rows) == copies_left[name], name
+        assert [row.text for row in rows if row.doc_id == 500] == [long_text], name
 
 
 def test_every_stage_takes_an_empty_table(spark, corpus_dir):
