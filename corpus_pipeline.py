@@ -71,7 +71,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut every passage of 400 bytes or over 50 words that still occurs twice; update ``n_chars``.
 
     A row goes if the cuts leave nothing of its text but white space. An uncut text stays as it is,
-    also a null or blank one.
+    also a null or blank one. Repeated rows cut each other, so near duplicates are dropped first.
     """
     bound_batches(spark)
     kept, spans = (unused_name(docs.columns, name) for name in ("kept_bytes", "removed_spans"))
