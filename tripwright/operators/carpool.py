@@ -16,7 +16,8 @@ from tripwright.operators.proximity import (
     pair_closest_first,
     without_paired,
 )
-from tripwright.operators.tiles import Reach
+from tripwright.operators.sieve import sift
+from tripwright.operators.tiles import Reach, Tiling
 from tripwright.scratch import materialize, materialize_counted, materialize_measured
 
 # Two trips are compatible if they start within five minutes and 300 m, and end within 500 m.
@@ -27,6 +28,7 @@ _ENDS = ("pickup", "dropoff")
 # Coordinates that agree to nine decimals are a fraction of a millimetre apart: the same route.
 _ROUTE_DEGREES = 1e-9
 _HAIRS_BREADTH = Reach({"pickup": 0.002, "dropoff": 0.002})
+_HAIRS_PER_TILE = 16
 
 _AREA_DEGREES = 0.02
 
@@ -113,7 +115,10 @@ def _pairs_on_one_route(rides: DataFrame, window: int) -> DataFrame:
     """Choose among the pairs whose gap is zero, as ``low`` and ``high``."""
     routed = rides.withColumns({end: geo.snapped(end, _ROUTE_DEGREES) for end in _ENDS})
     routed = routed.withColumn("slot", clock.floor_div("at", window + 1))
-    slots, count = materialize_counted(_slots_in_runs(routed, window))
+    routed = routed.withColumn("route", F.xxhash64(*_ENDS))
+    repeated, count = materialize_counted(routed.groupBy("route").count().where("count > 1"))
+    driven_again = materialize(sift(routed, repeated, "route", count).drop("route"))
+    slots, count = materialize_counted(_slots_in_runs(driven_again, window))
     if not count:
         return rides.select(F.col("id").alias("low"), F.col("id").alias("high")).limit(0)
 
@@ -126,11 +131,14 @@ def _pairs_on_one_route(rides: DataFrame, window: int) -> DataFrame:
             .select("*", F.xxhash64(*_ENDS).alias("id"), F.lit(0).alias("at"))
         )
 
-    close = near_pairs(routes(slots), routes(routed), _HAIRS_BREADTH, scales=[16])
+    tiling = Tiling(_HAIRS_BREADTH, _HAIRS_PER_TILE)
+    tiled = tiling.with_home_tile(routed.withColumn("at", F.lit(0)))
+    beside = materialize(sift(tiled, tiling.with_reached_tiles(routes(slots)), "tile", count))
+    close = near_pairs(routes(slots), routes(beside), _HAIRS_BREADTH, scales=[_HAIRS_PER_TILE])
     rivalled = close.where(F.col("id") != F.col("other_id")).select(*_ENDS)
     slots = materialize(slots.join(rivalled, list(_ENDS), "anti"))
     members = materialize(
-        routed.join(slots, [*_ENDS, "slot"]).select("run", "all_compatible", "id", "at")
+        driven_again.join(slots, [*_ENDS, "slot"]).select("run", "all_compatible", "id", "at")
     )
 
     # Where every trip of a run suits every other, the pairs are simply its ids, two by two.

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import itertools
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripwright.operators.sieve import sift
 from tripwright.scratch import keeps_only_result, materialize, materialize_measured
 
 _MIXED_GUESSES = 6
@@ -136,31 +138,29 @@ def follow_to_start(links: DataFrame) -> DataFrame:
     """Return, for each ``node`` of disjoint chains, its chain's ``start`` and the ``steps`` to it.
 
     ``links`` has ``node`` and ``previous`` for every node that is not a start. Each pass doubles
-    the distance covered, so the passes grow with the logarithm of the longest chain.
+    the distance covered, so the passes grow with the logarithm of the longest chain. A node that
+    has found its start is not written again, so a few long chains cost only their own nodes.
     """
     reached = links.select(
         "node", F.col("previous").alias("start"), F.lit(1).alias("steps"), F.lit(True).alias("open")
     )
-    unfinished = 1
-    while unfinished:
-        onward = reached.select(
-            F.col("node").alias("via"),
-            F.col("start").alias("further"),
-            F.col("steps").alias("more"),
-            F.col("open").alias("still_open"),
-        )
+    known, finished = reached, []
+    while True:
+        onward = known.toDF("via", "further", "more", "still_open")
         # Finished nodes stay out of the join: all nodes of a chain end up naming the same start.
-        moved = reached.where("open").join(onward, F.col("start") == F.col("via"), "left").select(
+        moved = reached.join(onward, F.col("start") == F.col("via"), "left").select(
             "node",
             F.coalesce("further", "start").alias("start"),
             (F.col("steps") + F.coalesce("more", F.lit(0))).alias("steps"),
             F.coalesce("still_open", F.lit(False)).alias("open"),
         )
-        reached, seen = materialize_measured(
-            moved.unionByName(reached.where(~F.col("open"))), open=F.count_if("open")
-        )
-        unfinished = seen["open"]
-    return reached.drop("open")
+        moved, seen = materialize_measured(moved, open=F.count_if("open"))
+        finished.append(moved.where(~F.col("open")))
+        placed, reached = reduce(DataFrame.union, finished), moved.where("open")
+        if not seen["open"]:
+            return placed.drop("open")
+        asked_for = reached.select(F.col("start").alias("node"))
+        known = reached.union(sift(placed, asked_for, "node", seen["open"]))
 
 
 @keeps_only_result

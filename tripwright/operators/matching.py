@@ -15,10 +15,14 @@ from tripwright.functions import geo
 from tripwright.operators import greedy
 from tripwright.operators.hints import broadcast_if_small, task_count
 from tripwright.operators.ordered import top_per_group
-from tripwright.operators.tiles import Reach, Tiles, fitting_tiles
+from tripwright.operators.sieve import sift
+from tripwright.operators.tiles import Reach, Tiles, Tiling, fitting_tiles
 from tripwright.scratch import materialize, materialize_counted, materialize_measured
 
-_SCALES = (32, 8, 2, 1)
+# On wide tiles a need has 1.5 copies or fewer; on the narrowest it has eight.
+_WIDE_SCALES = (32, 8)
+_SCALES = (*_WIDE_SCALES, 2, 1)
+_HOME_SCALES = (4, 2, 1)
 _OFFERS_PER_TILE = 4_096
 _BLOCK_SIDE = 16_384
 _COPIES_PER_PASS = 1_000
@@ -47,12 +51,19 @@ def match_nearby(
 
     In a tile too large for one task, ever smaller radii are matched first, and what is left still
     meets every offer. Only if ``any_will_do``, or all lie on one spot, is such a tile dealt out.
+    If ``any_will_do`` and rows are too dense for wide tiles, needs try their own tile first, and
+    only those that find nothing there are copied to others.
     """
 
-    def lay() -> Tiles:
-        return fitting_tiles(needs, offers, reach, _SCALES, _OFFERS_PER_TILE, block_side)
+    def lay(scales: Sequence[int] = _SCALES) -> Tiles:
+        return fitting_tiles(needs, offers, reach, scales, _OFFERS_PER_TILE, block_side)
 
-    tiles, winners = lay(), []
+    tiles, winners = lay(_WIDE_SCALES if any_will_do else _SCALES), []
+    if any_will_do and tiles.crowding > _OFFERS_PER_TILE:
+        winners.append(_match_at_home(needs, offers, reach, block_side))
+        needs = materialize(_without(needs, winners[0], "id"))
+        offers = materialize(_without(offers, winners[0], "other_id"))
+        tiles = lay((*_WIDE_SCALES, *_HOME_SCALES))
     radius = max(reach.metres.values())
     may_deal = any_will_do or radius <= _SAME_SPOT_M
     if tiles.oversized_tiles and not may_deal:
@@ -62,7 +73,6 @@ def match_nearby(
         needs = materialize(_without(needs, winners[0], "id"))
         offers = materialize(_without(offers, winners[0], "other_id"))
         tiles = lay()
-    everything = tiles
     for attempt in itertools.count():
         # Oversized tiles take turns. Dealing their rows out matches most of them cheaply. Letting
         # all distinct rows meet finds the rest, and shows when there is nothing left to find.
@@ -79,20 +89,35 @@ def match_nearby(
         reopens = F.lit(True) if oversized else ~F.col("won")
         proposals, seen = materialize_measured(_propose(*blocks, reach), open=F.count_if(reopens))
         winners.append(proposals.where("won").select("id", "other_id"))
-        matched = reduce(DataFrame.unionByName, winners)
         if not dealt and not seen["open"]:
-            return matched
+            return reduce(DataFrame.unionByName, winners)
 
         open_tiles = proposals.where(reopens).select("tile")
         if dealt:
             open_tiles = open_tiles.unionByName(tiles.oversized.select("tile"))
-        needs = _without(everything.queries.join(open_tiles, "tile", "semi"), matched, "id")
-        offers = _without(everything.targets.join(open_tiles, "tile", "semi"), matched, "other_id")
+        open_tiles = broadcast_if_small(*materialize_counted(open_tiles.distinct()))
+        needs = _without(tiles.queries.join(open_tiles, "tile"), winners[-1], "id")
         # Tiles only shrink, so they need counting again only while some are oversized.
         if oversized:
-            tiles = Tiles.count(needs, offers, block_side)
+            offers = _without(tiles.targets.join(open_tiles, "tile"), winners[-1], "other_id")
+            tiles = Tiles.count(materialize(needs), materialize(offers), block_side)
         else:
-            tiles = replace(tiles, queries=needs, targets=offers)
+            # A need that is still free could take none of the offers that nobody proposed.
+            lost = proposals.where(reopens).select(F.col("other_id").alias("id"))
+            offers = sift(tiles.targets, lost, "id", seen["open"]).join(lost.distinct(), "id")
+            taken = sift(winners[-1], lost.toDF("other_id"), "other_id", seen["open"])
+            offers = _without(materialize(offers), taken, "other_id")
+            tiles = replace(tiles, queries=materialize(needs), targets=materialize(offers))
+
+
+def _match_at_home(needs: DataFrame, offers: DataFrame, reach: Reach, block_side: int) -> DataFrame:
+    """Match needs with offers of the tile that they lie in, which copies no row."""
+    for scale in _HOME_SCALES:
+        tiles = Tiles.count(*map(Tiling(reach, scale).with_home_tile, (needs, offers)), block_side)
+        if tiles.crowding <= _OFFERS_PER_TILE:
+            break
+    proposals = _propose(*tiles.dealt(0), reach)
+    return materialize(proposals.where("won").select("id", "other_id"))
 
 
 def match_in_turn(needs: DataFrame, offers: DataFrame, searches: Sequence[Reach]) -> DataFrame:
@@ -140,6 +165,7 @@ def _propose(needs: DataFrame, offers: DataFrame, reach: Reach) -> DataFrame:
         )
         .withColumn("won", for_need == 1)
         .withColumn("won", F.col("won") & (for_offer == 1))
+        .drop("apart")
     )
 
 

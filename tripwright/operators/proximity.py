@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import geo
+from tripwright.operators import grid
 from tripwright.operators.hints import BROADCAST_ROWS, task_count, with_columns_once
 from tripwright.operators.ordered import top_per_group
 from tripwright.operators.piles import Piles
@@ -41,6 +42,15 @@ _RANKED_PER_TILE = 16
 _RADIUS_STEP = 4
 _MIN_RADIUS_M = 0.1
 
+# Rows that pair up with each other lie on wide tiles, where they have few copies.
+_WIDE_SCALES = (32, 16, 8, 4)
+_ROWS_PER_WIDE_TILE = 50_000
+_ROWS_PER_TASK = 200_000
+_ROUNDING_SLACK_M = 0.01
+# With more rivals per row than this, pairing the closest first is cheaper than listing all pairs.
+_RIVALS_PER_ROW = 4
+_PAIRING_STEP = 3
+
 
 def near_pairs(
     queries: DataFrame, targets: DataFrame, reach: Reach, scales: Sequence[int] = _SCALES
@@ -62,14 +72,42 @@ def pair_closest_first(
     the closest candidates alone first. The rows that are left after that are far apart, so they
     have few candidates each, however dense the rows were.
     """
-    reach, chosen = reach.within(limit), []
-    tiles = Tiling(reach, _SCALES[0]).lay(rows, rows, _BLOCK_SIDE)
-    if tiles.crowding > _TARGETS_PER_TILE and limit > _MIN_RADIUS_M:
-        chosen.append(pair_closest_first(rows, reach, choose, limit / _RADIUS_STEP))
+    chosen = []
+    if limit > _MIN_RADIUS_M and _has_many_rivals(rows, reach.within(limit / 2)):
+        chosen.append(pair_closest_first(rows, reach, choose, limit / _PAIRING_STEP))
         rows = materialize(without_paired(rows, chosen[0]))
-        tiles = fitting_tiles(rows, rows, reach, _SCALES, _TARGETS_PER_TILE, _BLOCK_SIDE)
-    once_each = _pairs_in(tiles, reach, F.col("id") < F.col("other_id"))
-    return reduce(DataFrame.unionByName, chosen, choose(_up_to(once_each, limit)))
+    return reduce(DataFrame.unionByName, chosen, choose(_pairs_among(rows, reach, limit)))
+
+
+def _has_many_rivals(rows: DataFrame, reach: Reach) -> bool:
+    """Tell whether tiles the size of ``reach`` hold many pairs, on average or in any one."""
+    sizes = Tiling(reach).with_home_tile(rows).groupBy("tile").count()
+    size = F.col("count").cast("double")
+    is_dense = F.sum(size * (size - 1)) > _RIVALS_PER_ROW * F.sum(size)
+    return bool(sizes.agg(is_dense | (F.max(size) > _BLOCK_SIDE)).first()[0])
+
+
+def _pairs_among(rows: DataFrame, reach: Reach, limit: float) -> DataFrame:
+    """List each pair within reach and ``limit`` once, with the lower id first.
+
+    On tiles narrow enough to join on, a row with two ends would have up to 32 copies. So rows are
+    shuffled by wide tiles, and each task looks up the close ones among its own.
+    """
+    axes = (axis for end in reach.metres for axis in geo.lat_lon(end))
+    rows = rows.where(reduce(Column.__and__, map(F.isnotnull, ("id", "at", *axes))))
+    tiles = fitting_tiles(rows, rows, reach, _WIDE_SCALES, _ROWS_PER_WIDE_TILE, _ROWS_PER_TASK)
+    asking, offered = (side.drop("tile") for side in tiles.covered())
+    both = asking.withColumn("asks", F.lit(True)).union(offered.withColumn("asks", F.lit(False)))
+
+    reach = reach.within(limit)
+    angles = {end: (m + _ROUNDING_SLACK_M) / geo.EARTH_RADIUS_M for end, m in reach.metres.items()}
+    times = reach.before, reach.after
+    paired = rows.select("*", *(F.col(name).alias(f"other_{name}") for name in rows.columns))
+    tasks = (tiles.query_rows + tiles.target_rows) // _ROWS_PER_TASK + 1
+    candidates = both.repartition(tasks, "block").mapInArrow(
+        lambda batches: grid.close_pairs(batches, angles, *times), paired.schema
+    )
+    return _up_to(_in_reach(candidates, reach), limit)
 
 
 def without_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -77,7 +115,7 @@ def without_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
     return rows.join(pairs.select(F.explode(F.array("low", "high")).alias("id")), "id", "anti")
 
 
-def _pairs_in(tiles: Tiles, reach: Reach, wanted: Column | None = None) -> DataFrame:
+def _pairs_in(tiles: Tiles, reach: Reach) -> DataFrame:
     asking, offered = (side.drop("tile") for side in tiles.covered())
     offered = offered.toDF(
         *(name if name == "block" else f"other_{name}" for name in offered.columns)
@@ -91,11 +129,12 @@ def _pairs_in(tiles: Tiles, reach: Reach, wanted: Column | None = None) -> DataF
         tasks = max(task_count(asking.sparkSession), int(tiles.pairs / _PAIRS_PER_TASK))
         spread = offered.repartition(tasks, "block").hint("merge")
         candidates = asking.repartition(tasks, "block").join(spread, "block")
+    return _in_reach(candidates.drop("block"), reach)
+
 
+def _in_reach(candidates: DataFrame, reach: Reach) -> DataFrame:
     # The cheap tests come first.
     close = (F.col("other_at") - F.col("at")).between(-reach.before, reach.after)
-    if wanted is not None:
-        close &= wanted
     distances = {}
     for end, metres in reach.metres.items():
         (lat, lon), (other_lat, other_lon) = geo.lat_lon(end), geo.lat_lon(f"other_{end}")
@@ -103,7 +142,7 @@ def _pairs_in(tiles: Tiles, reach: Reach, wanted: Column | None = None) -> DataF
         distances[end] = geo.distance_m(lat, lon, other_lat, other_lon)
     for end, metres in reach.metres.items():
         close &= geo.millimetres(distances[end]) <= round(metres * 1_000)
-    return candidates.where(close).drop("block").withColumn("distance_m", sum(distances.values()))
+    return candidates.where(close).withColumn("distance_m", sum(distances.values()))
 
 
 def _up_to(pairs: DataFrame, limit: float) -> DataFrame:
