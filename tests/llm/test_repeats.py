@@ -109,3 +109,25 @@ def test_kept_text_drops_the_remains_of_divided_characters(spark):
     cut = repeats.remove_repeats(documents(spark, texts), 8)
     kept = by_id(cut.withColumn("text", repeats.kept_text(F.col("removed_spans"))))
     assert [kept[number]["text"] for number in range(4)] == ["a漢", "bz", "\ufffd stays", None]
+
+
+def test_pieces_without_a_rival_are_dropped_before_their_bytes_are_sorted(spark, monkeypatch):
+    pieces = spark.range(500).selectExpr(
+        "binary(string(id)) AS key",
+        "0L AS start",
+        "3L AS stop",
+        "0 AS lead",
+        "greatest(id, 1) AS route",
+        "binary(string(id)) AS bytes",
+    )
+    sorted_rows, drop_duplicates = [], type(pieces).dropDuplicates
+
+    def recording(df, columns):
+        sorted_rows.append(df.count())
+        return drop_duplicates(df, columns)
+
+    monkeypatch.setattr(type(pieces), "dropDuplicates", recording)
+    equal, different = repeats._count_copies(pieces)
+    assert not equal.count()
+    assert sorted(bytes(row["bytes"]) for row in different.collect()) == [b"0", b"1"]
+    assert sum(sorted_rows) < 50

@@ -451,7 +451,10 @@ def _count_copies(pieces: DataFrame) -> tuple[DataFrame, DataFrame]:
     kinds = materialize(pieces.groupBy(*kind).count())
     equal = pieces.join(kinds.where("count > 1"), kind, "semi").unionByName(collapsed)
     contested = kinds.groupBy("route").agg(F.count("*").alias("variants")).where("variants > 1")
-    different = pieces.dropDuplicates(kind).join(materialize(contested), "route")
+    contested, count = materialize_counted(contested)
+    # Pieces without a rival need no comparing, so their bytes are neither sorted nor shuffled.
+    rivals = sieve.sift(pieces, contested, "route", count)
+    different = rivals.dropDuplicates(kind).join(contested, "route")
     return equal.select("key", "start", "stop"), different
 
 
