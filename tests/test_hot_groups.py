@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tests import awkward, laws
 from tests.compare import as_rows, assert_matches_sql, assert_same_rows
+from tripwright import scratch
 from tripwright.functions.geo import EARTH_RADIUS_M
 from tripwright.operators import graphs, matching, ordered, proximity
 from tripwright.operators.tiles import Reach, Tiling
@@ -288,3 +289,23 @@ def test_the_pairs_tested_grow_with_the_rim_and_not_with_the_area(spark, monkeyp
         totals.append(sum(tested) - sum(totals))
     # Four times the targets, for the same queries: testing every pair would be four times the work.
     assert totals[1] < 2.5 * totals[0]
+
+
+def chain_links(spark, nodes: int, length: int):
+    numbered = spark.range(nodes).where(f"id % {length} > 0")
+    return numbered.selectExpr("id AS node", "id - 1 AS previous")
+
+
+def test_long_chains_store_each_node_only_a_few_times(spark, monkeypatch):
+    stored, store = [], scratch._store
+
+    def recording(df, path):
+        result = store(df, path)
+        stored.append(result.count())
+        return result
+
+    monkeypatch.setattr(scratch, "_store", recording)
+    placed = graphs.follow_to_start(chain_links(spark, 4_002, 2_000))
+    expected = [(n, n - n % 2_000, n % 2_000) for n in range(4_002) if n % 2_000]
+    assert_same_rows(placed, expected)
+    assert sum(stored) < 8 * len(expected)

@@ -15,6 +15,9 @@ from tripwright.scratch import keeps_only_result, materialize, materialize_measu
 _MIXED_GUESSES = 6
 _MIXED_PASSES = 40
 
+# A pass bridges a third of the links of long chains. Below this share, most chains are short.
+_LEAST_BRIDGED = 0.25
+
 
 @keeps_only_result
 def shortest_paths(links: DataFrame, origin: Column) -> DataFrame:
@@ -137,13 +140,69 @@ class _Mixer:
 def follow_to_start(links: DataFrame) -> DataFrame:
     """Return, for each ``node`` of disjoint chains, its chain's ``start`` and the ``steps`` to it.
 
-    ``links`` has ``node`` and ``previous`` for every node that is not a start. Each pass doubles
-    the distance covered, so the passes grow with the logarithm of the longest chain. A node that
-    has found its start is not written again, so a few long chains cost only their own nodes.
+    ``links`` has ``node`` and ``previous`` for every node that is not a start. Chains are first
+    shortened by bridging nodes. Those passes shrink geometrically, so together they move each link
+    a few times however long the chains are. What is left is followed by doubling, and the bridged
+    nodes are then put back, the last ones first.
+    """
+    links = links.where("node IS NOT NULL").selectExpr("node", "previous AS start", "1 AS steps")
+    levels, total = [], 0
+    while True:
+        met, seen = materialize_measured(
+            _meet_at_nodes(links, len(levels)),
+            left=F.count("*"),
+            bridged=F.count_if("bridged"),
+        )
+        total = total or seen["left"] + seen["bridged"]
+        levels.append((met.where("bridged").select("node", "start", "steps"), seen["bridged"]))
+        links = met.selectExpr(
+            "coalesce(next, node) AS node",
+            "if(steps IS NULL, node, start) AS start",
+            "coalesce(steps, 0) + coalesce(more, 0) AS steps",
+        )
+        # Doubling takes at most ``bit_length`` passes, which so few links can afford.
+        are_few = seen["left"] * seen["left"].bit_length() <= 4 * total
+        if are_few or seen["bridged"] < _LEAST_BRIDGED * (seen["left"] + seen["bridged"]):
+            break
+    placed = _follow_by_doubling(links)
+    for bridged, count in reversed(levels):
+        asked_for = sift(placed, bridged.selectExpr("start AS node"), "node", count)
+        onward = asked_for.toDF("start", "further", "more")
+        put_back = bridged.join(onward, "start", "left").selectExpr(
+            "node", "coalesce(further, start) AS start", "steps + coalesce(more, 0) AS steps"
+        )
+        placed = placed.union(materialize(put_back))
+    return placed
+
+
+def _meet_at_nodes(links: DataFrame, seed: int) -> DataFrame:
+    """Send each link to its end of lower hash. A node that gets both its links is ``bridged``.
+
+    ``start`` and ``steps`` describe the link into the node, ``next`` and ``more`` the one out.
     """
-    reached = links.select(
-        "node", F.col("previous").alias("start"), F.lit(1).alias("steps"), F.lit(True).alias("open")
+    goes_back = F.xxhash64(F.lit(seed), "start") < F.xxhash64(F.lit(seed), "node")
+    end = F.coalesce(F.when(goes_back, F.col("start")), "node")
+    arrives = F.col("node") == F.col("end")
+    return (
+        links.withColumn("end", end)
+        .repartition("end")
+        .groupBy("end")
+        .agg(
+            *(F.max(F.when(arrives, F.col(name))) for name in ("start", "steps")),
+            *(F.max(F.when(~arrives, F.col(name))) for name in ("node", "steps")),
+            F.count("*") == 2,
+        )
+        .toDF("node", "start", "steps", "next", "more", "bridged")
     )
+
+
+def _follow_by_doubling(links: DataFrame) -> DataFrame:
+    """Move each node's ``start`` back to that of its chain, twice as far in every pass.
+
+    A node that has found its start is not written again, so a few long chains cost only their own
+    nodes.
+    """
+    reached = links.select("node", "start", "steps", F.lit(True).alias("open"))
     known, finished = reached, []
     while True:
         onward = known.toDF("via", "further", "more", "still_open")
