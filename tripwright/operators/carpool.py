@@ -95,13 +95,17 @@ def carpool_pairs(
     cells = (geo.cell_index(axis, _AREA_DEGREES) for end in _ENDS for axis in geo.lat_lon(end))
     rest = materialize(without_paired(rides, same_route).withColumn("area", F.hash(hour, *cells)))
     chosen = same_route.unionByName(pair_closest_first(rest, reach, choose, reach.widest))
+    chosen, count = materialize_counted(chosen)
 
-    partners = rides.select(
+    def rides_of(side: str) -> DataFrame:
+        return sift(rides, chosen.select(F.col(side).alias("id")), "id", count)
+
+    partners = rides_of("high").select(
         F.col("id").alias("high"), *(F.col(e).alias(f"other_{e}") for e in _ENDS)
     )
     gap = sum(geo.distance_m(*geo.lat_lon(end), *geo.lat_lon(f"other_{end}")) for end in _ENDS)
     return (
-        chosen.join(rides.withColumnRenamed("id", "low"), "low")
+        chosen.join(rides_of("low").withColumnRenamed("id", "low"), "low")
         .join(partners, "high")
         .select(
             F.col("low").alias("trip_id"),

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.functions import geo
-from tripwright.operators import grid
+from tripwright.operators import grid, sieve
 from tripwright.operators.hints import BROADCAST_ROWS, task_count, with_columns_once
 from tripwright.operators.ordered import top_per_group
 from tripwright.operators.piles import Piles
@@ -95,24 +95,46 @@ def _pairs_among(rows: DataFrame, reach: Reach, limit: float) -> DataFrame:
     """
     axes = (axis for end in reach.metres for axis in geo.lat_lon(end))
     rows = rows.where(reduce(Column.__and__, map(F.isnotnull, ("id", "at", *axes))))
-    tiles = fitting_tiles(rows, rows, reach, _WIDE_SCALES, _ROWS_PER_WIDE_TILE, _ROWS_PER_TASK)
-    asking, offered = (side.drop("tile") for side in tiles.covered())
-    both = asking.withColumn("asks", F.lit(True)).union(offered.withColumn("asks", F.lit(False)))
+    for scale in _WIDE_SCALES:
+        tiling = Tiling(reach, scale)
+        tiles = tiling.lay(rows, rows, _ROWS_PER_TASK)
+        if tiles.crowding <= _ROWS_PER_WIDE_TILE:
+            break
+    both = _by_block(tiles, tiling)
 
     reach = reach.within(limit)
     angles = {end: (m + _ROUNDING_SLACK_M) / geo.EARTH_RADIUS_M for end, m in reach.metres.items()}
     times = reach.before, reach.after
     paired = rows.select("*", *(F.col(name).alias(f"other_{name}") for name in rows.columns))
-    tasks = (tiles.query_rows + tiles.target_rows) // _ROWS_PER_TASK + 1
-    candidates = both.repartition(tasks, "block").mapInArrow(
+    candidates = both.mapInArrow(
         lambda batches: grid.close_pairs(batches, angles, *times), paired.schema
     )
     return _up_to(_in_reach(candidates, reach), limit)
 
 
+def _by_block(tiles: Tiles, tiling: Tiling) -> DataFrame:
+    """Shuffle rows that are both queries and targets by ``block``; ``asks`` tells which they are.
+
+    Unless tiles are split, a row travels to its own tile once and takes on both roles there.
+    """
+    tasks = (tiles.query_rows + tiles.target_rows) // _ROWS_PER_TASK + 1
+    asking, offered = (side.drop("tile") for side in tiles.covered())
+    if tiles.oversized_tiles:
+        both = asking.withColumn("asks", F.lit(True)).union(offered.selectExpr("*", "false"))
+        return both.repartition(tasks, "block")
+    arrived = tiling.with_home_tile(asking.repartition(tasks, "block"))
+    roles = F.when(F.col("tile") == F.col("block"), F.lit([True, False])).otherwise(F.lit([True]))
+    return arrived.select(*asking.columns, F.explode(roles).alias("asks"))
+
+
 def without_paired(rows: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Drop the rows whose id is the ``low`` or the ``high`` of a pair."""
-    return rows.join(pairs.select(F.explode(F.array("low", "high")).alias("id")), "id", "anti")
+    """Drop the rows whose id is the ``low`` or the ``high`` of a pair.
+
+    Only rows that may be paired are shuffled.
+    """
+    paired = pairs.select(F.explode(F.array("low", "high")).alias("id"))
+    doubtful, free = sieve.split(rows, paired, "id", 2 * pairs.count())
+    return doubtful.join(paired, "id", "anti").unionByName(free)
 
 
 def _pairs_in(tiles: Tiles, reach: Reach) -> DataFrame:
