@@ -129,7 +129,8 @@ def forward(weights: dict, passages: np.ndarray, bounds: np.ndarray) -> dict[str
     sizes = np.diff(bounds)
     encoded = np.tanh(passages @ weights["encode"] + weights["encode_bias"])
     signal, gate = np.tanh(encoded @ weights["signal"]), sigmoid(encoded @ weights["gate"])
-    logits = (signal * gate) @ weights["attend"]
+    # A matrix-vector product rounds a row by its place in the batch; sums along rows do not.
+    logits = (signal * gate * weights["attend"]).sum(1)
     raw = np.exp(logits - np.repeat(np.maximum.reduceat(logits, bounds[:-1]), sizes))
     attention = raw / np.repeat(sum_runs(raw, bounds), sizes)
     pooled = sum_runs(attention[:, None] * encoded, bounds)
@@ -139,7 +140,7 @@ def forward(weights: dict, passages: np.ndarray, bounds: np.ndarray) -> dict[str
         "gate": gate,
         "attention": attention,
         "pooled": pooled,
-        "score": sigmoid(pooled @ weights["output"] + weights["output_bias"]),
+        "score": sigmoid((pooled * weights["output"]).sum(1) + weights["output_bias"]),
     }
 
 
