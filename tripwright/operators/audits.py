repeated_trips: group only the trips whose hash repeats

Symptom: Finding trips filed more than once shuffled 132 MB for 33 MB of history (1 million trips).
Evidence: The one grouping sent 991,129 rows with all 18 text columns through its shuffle to find 3,963 groups of copies.
Fix: Count a 64-bit hash of each trip first, and keep trips whose hash occurs once out of the grouping with a Bloom filter of bounded size. The rest are still grouped by all 18 columns, so results are exact and unchanged.
Effect: at 1 GB of input CPU 206 -> 210 s, shuffle 1.37 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.64 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 369 -> 101 MB; at 6 GB of input CPU 829 -> 608 s, shuffle 8.26 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 1.99 -> 3.81 GB, longest task 27 -> 15 s, peak JVM execution memory of a task 872 -> 503 MB; with hot keys, at 1 GB of input CPU 241 -> 189 s, shuffle 1.36 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.62 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 369 -> 101 MB.

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from tripwright import schemas
 from tripwright.functions import clock, parsing
 from tripwright.functions.geo import SERVICE_AREA, Box
-from tripwright.operators import cleaning, lines
+from tripwright.operators import cleaning, lines, sieve
 from tripwright.operators.messages import POSITION, decode_messages
 from tripwright.operators.ordered import exact_median, with_earlier
-from tripwright.scratch import materialize
+from tripwright.scratch import materialize, materialize_counted
 
 _OFFSETS_PER_BLOCK = 1 << 16
 
@@ -95,8 +95,15 @@ def profile_columns(raw: DataFrame) -> DataFrame:
 
 
 def repeated_trips(raw: DataFrame) -> DataFrame:
-    """Report each group of records whose 18 columns hold exactly the same text."""
-    groups = raw.groupBy(*schemas.TRIP_COLUMNS).agg(
+    """Report each group of records whose 18 columns hold exactly the same text.
+
+    A first pass shuffles only a hash of each record. Records whose hash may occur twice are then
+    grouped by their columns, so equal hashes alone never make a copy.
+    """
+    hashed = raw.withColumn("trip_hash", F.xxhash64(*schemas.TRIP_COLUMNS))
+    repeated, count = materialize_counted(hashed.groupBy("trip_hash").count().where("count > 1"))
+    doubtful = sieve.sift(hashed, repeated, "trip_hash", count)
+    groups = doubtful.groupBy(*schemas.TRIP_COLUMNS).agg(
         F.min("trip_id").alias("first_trip_id"),
         F.max("trip_id").alias("last_trip_id"),
         F.count("*").alias("copies"),
