@@ -31,6 +31,21 @@ def test_known_words_fetch_no_ngrams_and_carry_no_digest(spark, all_tail):
     assert rows_with(shuffles, "word") == len(LESSONS) * WORDS_EACH + entries
 
 
+def test_a_frequent_unknown_word_is_scored_once(spark, all_tail, monkeypatch):
+    docs = documents(spark, [f"{number}{' qkaloq' * 50}" for number in range(40)])
+    scored, map_in_arrow = [], type(docs).mapInArrow
+
+    def recording(df, function, schema):
+        if "features" in df.columns:
+            scored.extend(row.word for row in df.collect())
+        return map_in_arrow(df, function, schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", recording)
+    found = language.identify_languages(docs, all_tail).collect()
+    assert [row.lang_pred for row in found] == ["aa"] * 40
+    assert scored == ["qkaloq"]
+
+
 def test_only_copies_shuffle_their_words_whole_and_they_go_on_as_one(spark, all_tail):
     def shuffles_with(copies: int):
         docs = documents(spark, [*LESSONS, *LESSONS[:1] * copies])

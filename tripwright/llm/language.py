@@ -169,10 +169,8 @@ class LanguageModel:
         for batch in sliced_batches(batches, "word", self._slice_bytes()):
             fetched = pa.table(pa.RecordBatch.from_struct_array(batch["features"].flatten()))
             distinct = fetched.group_by(fetched.column_names, use_threads=False).aggregate([])
-            words = batch["word"].dictionary_encode()
-            gains = _row_lists(self._word_gains(words.dictionary, _tables(distinct)))
-            scored = {"text_id": batch["text_id"], "gains": gains.take(words.indices)}
-            yield pa.RecordBatch.from_pydict(scored)
+            gains = self._word_gains(batch["word"], _tables(distinct))
+            yield pa.RecordBatch.from_pydict({"word": batch["word"], "gains": _row_lists(gains)})
 
     def _judge_sums(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -315,26 +313,27 @@ def _rare_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
     found = materialize(
         uses.join(entries, "word", "left").withColumn("word", F.when(is_unknown, F.col("word")))
     )
-    backed_off = _back_off(found.where(is_unknown).select("text_id", "word"), model)
-    return found.where(~is_unknown).drop("word").unionByName(backed_off, allowMissingColumns=True)
+    unknown = found.where(is_unknown).select("text_id", "word")
+    word_gains = materialize(_back_off(materialize(unknown.select("word").distinct()), model))
+    backed_off = unknown.join(word_gains, "word")
+    return found.where(~is_unknown).unionByName(backed_off, allowMissingColumns=True).drop("word")
 
 
-def _back_off(uses: DataFrame, model: LanguageModel) -> DataFrame:
-    """Return the ``gains`` in all languages for each use of a word that the model doesn't know."""
+def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
+    """Return the ``gains`` in all languages of words that the model does not know."""
     head = replace(model, tail=None)
     ngrams = model.tail.where(F.col("level") != _WORD).drop("word")
     # Words with equal hashes are also handed each other's n-grams, which changes no score.
     word_id = F.xxhash64("word")
-    words = uses.select("word").distinct().withColumn("word_id", word_id)
-    # Spark can split a frequent word's share of a join with a table, but not with an aggregation.
-    fetched = materialize(
-        words.mapInArrow(head._list_missing, "word_id long, level int, key long")
+    fetched = (
+        words.withColumn("word_id", word_id)
+        .mapInArrow(head._list_missing, "word_id long, level int, key long")
         .join(ngrams, ["level", "key"])
         .groupBy("word_id")
         .agg(F.collect_set(F.struct(*ngrams.columns)).alias("features"))
     )
-    return uses.join(fetched, word_id == F.col("word_id"), "left").mapInArrow(
-        head._score_rare, "text_id long, gains array<double>"
+    return words.join(fetched, word_id == F.col("word_id"), "left").mapInArrow(
+        head._score_rare, "word string, gains array<double>"
     )
 
 
