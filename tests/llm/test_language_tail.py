@@ -9,6 +9,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.shuffles import rows_with, shuffles_of
 from tripwright.llm import language
+from tripwright.session import default_settings
 
 # All texts are made up for these tests, in invented languages.
 NAMES = ["aa", "bb"] * 15
@@ -46,6 +47,30 @@ def test_a_frequent_unknown_word_is_scored_once(spark, all_tail, monkeypatch):
     assert scored == ["qkaloq"]
 
 
+def test_unknown_words_with_all_their_ngrams_in_the_head_are_shuffled_once(spark):
+    taught = documents(spark, ["kalomi miberg", "lomiber berg berg"], lang=["aa", "bb"])
+    model = language.fit_language_model(taught, max_words=0)
+    covered = ["kalomiberg kalomiber kalomiberg", "lomi miber"]
+    docs = documents(spark, covered)
+    shuffles = shuffles_of(spark, lambda: language.identify_languages(docs, model))
+    assert rows_with(shuffles, "word") == len(" ".join(covered).split()) + model.tail.count()
+
+    texts = [*covered, "kalomiberg kalomix", "k", "lomi q", None]
+    whole = language.fit_language_model(taught).identify(pa.array(texts))
+    assert_same_rows(
+        language.identify_languages(documents(spark, texts), model).drop("doc_id"),
+        list(zip(texts, whole["lang_pred"].to_pylist(), whole["score"].tolist())),
+    )
+
+
+def test_the_ngrams_of_few_but_long_words_are_not_broadcast(spark, all_tail):
+    word = "kalomi" * 500
+    docs = documents(spark, [word])
+    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        shuffles = shuffles_of(spark, lambda: language.identify_languages(docs, all_tail))
+    assert rows_with(shuffles, "word_id", "key") > len(word)
+
+
 def test_only_copies_shuffle_their_words_whole_and_they_go_on_as_one(spark, all_tail):
     def shuffles_with(copies: int):
         docs = documents(spark, [*LESSONS, *LESSONS[:1] * copies])

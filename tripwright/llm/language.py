document_languages: score unknown words in place where the head suffices

Symptom: Identifying languages still shuffled 430 MB for 0.51 GB of documents.
Evidence: All 357,382 different unknown words went through the n-gram lookup and were joined back to their texts, 38 MB in all, though only 14,001 of them found anything in the model's tail.
Fix: A word whose 4-grams are all in the head is scored where it lies; only the others are looked up. Their list of n-grams grows with the data, so it is kept from being broadcast. Predictions are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 615 -> 466 s, shuffle 0.72 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 2311 -> 1896 s, shuffle 5.04 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 19.61 -> 19.88 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 386 -> 218 MB; with hot keys, at 0.6 GB of input CPU 340 -> 398 s, shuffle 0.24 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.71 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 169 -> 101 MB.

@@ -6,7 +6,7 @@ single letters (Jauhiainen, Linden and Jauhiainen, "HeLI, a Word-Based Backoff M
 
 The model knows every feature that it counted. The most frequent ones, its *head*, go to all
 executors. The others, its *tail*, stay in a table and are joined to the words that need them:
-first whole words, and then n-grams for only those words that are still unknown.
+first whole words, and then n-grams for only those unknown words that the head cannot score alone.
 """
 
 from __future__ import annotations
@@ -151,6 +151,18 @@ class LanguageModel:
             }
             yield pa.RecordBatch.from_pydict(summed)
 
+    def _score_covered(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add the ``gains`` of unknown words whose longest n-grams are all in the head, or null."""
+        level = max(_NGRAMS)
+        for batch in sliced_batches(batches, "word", self._slice_bytes()):
+            words = batch["word"].unique()
+            keys, owners = _features(words, level)
+            found = np.bincount(owners[self.tables[level].find(keys)[1]], minlength=len(words))
+            needed = np.bincount(owners, minlength=len(words))
+            covered = words.filter((found == needed) & (found > 0))
+            places = pc.index_in(batch["word"], covered)
+            yield batch.append_column("gains", _row_lists(self._word_gains(covered)).take(places))
+
     def _list_missing(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """List the n-grams of each word that the head lacks."""
         for batch in sliced_batches(batches, "word"):
@@ -313,12 +325,21 @@ def _rare_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
     found = materialize(
         uses.join(entries, "word", "left").withColumn("word", F.when(is_unknown, F.col("word")))
     )
-    unknown = found.where(is_unknown).select("text_id", "word")
-    word_gains = materialize(_back_off(materialize(unknown.select("word").distinct()), model))
-    backed_off = unknown.join(word_gains, "word")
+    backed_off = _unknown_gains(found.where(is_unknown).select("text_id", "word"), model)
     return found.where(~is_unknown).unionByName(backed_off, allowMissingColumns=True).drop("word")
 
 
+def _unknown_gains(uses: DataFrame, model: LanguageModel) -> DataFrame:
+    """Add ``gains`` to each use of an unknown word. Only words that may need the tail move."""
+    head = replace(model, tail=None)
+    tried = materialize(
+        uses.mapInArrow(head._score_covered, "text_id long, word string, gains array<double>")
+    )
+    unscored = tried.where(F.isnull("gains")).drop("gains")
+    word_gains = materialize(_back_off(materialize(unscored.select("word").distinct()), model))
+    return tried.where(F.isnotnull("gains")).unionByName(unscored.join(word_gains, "word"))
+
+
 def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
     """Return the ``gains`` in all languages of words that the model does not know."""
     head = replace(model, tail=None)
@@ -328,6 +349,8 @@ def _back_off(words: DataFrame, model: LanguageModel) -> DataFrame:
     fetched = (
         words.withColumn("word_id", word_id)
         .mapInArrow(head._list_missing, "word_id long, level int, key long")
+        # Spark takes this list to be as small as the words it comes from, and would broadcast it.
+        .hint("merge")
         .join(ngrams, ["level", "key"])
         .groupBy("word_id")
         .agg(F.collect_set(F.struct(*ngrams.columns)).alias("features"))
