@@ -23,6 +23,25 @@ def all_tail(spark) -> language.LanguageModel:
     return language.fit_language_model(taught, max_words=0, max_ngrams=0)
 
 
+def test_learning_shuffles_words_only_to_count_them(spark):
+    taught = documents(spark, LESSONS, lang=NAMES)
+    shuffles = shuffles_of(spark, lambda: language.fit_language_model(taught, 20, 20).tail)
+    assert sum("word" in shuffle.columns for shuffle in shuffles) == 1
+
+
+@pytest.mark.parametrize(
+    ("max_words", "in_head", "in_tail"),
+    [(1, 0, "ka ka lo lo mi tu"), (3, 2, "lo lo mi tu"), (5, 4, "mi tu")],
+)
+def test_the_head_stays_in_bounds_and_has_its_words_in_all_their_languages(
+    spark, max_words, in_head, in_tail
+):
+    taught = documents(spark, ["ka ka ka ka lo mi", "ka lo lo lo tu"], lang=["aa", "bb"])
+    model = language.fit_language_model(taught, max_words)
+    assert len(model.tables[0].gain) == in_head
+    assert sorted(row.word for row in model.tail.collect()) == in_tail.split()
+
+
 def test_known_words_fetch_no_ngrams_and_carry_no_digest(spark, all_tail):
     docs = documents(spark, LESSONS)
     shuffles = shuffles_of(spark, lambda: language.identify_languages(docs, all_tail))

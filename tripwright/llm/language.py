document_languages: pick the model's head without a shuffle

Symptom: Identifying languages shuffled 398 MB for 0.51 GB of documents, and learning sent the whole vocabulary through two shuffles.
Evidence: A window moved and sorted all 2.5 million word and n-gram counts (56 MB) only to rank them for a head of at most a million entries.
Fix: Features are ranked by their greatest counts, which a histogram finds. Those are bounded by the head's size (16 MB by default) and are looked up on the executors. The model keeps every feature, and all 256,410 predictions and scores are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 615 -> 466 s, shuffle 0.72 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 2.07 -> 2.07 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 117 -> 84 MB; at 6 GB of input CPU 2311 -> 1896 s, shuffle 5.04 -> 2.47 GB, spill 0.00 -> 0.00 GB, read 19.61 -> 19.88 GB, longest task 21 -> 17 s, peak JVM execution memory of a task 386 -> 218 MB; with hot keys, at 0.6 GB of input CPU 340 -> 398 s, shuffle 0.24 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.68 -> 0.71 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 169 -> 101 MB.

@@ -17,7 +17,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripwright.llm.batches import (
@@ -209,26 +209,13 @@ def fit_language_model(
     if not languages:
         return LanguageModel([], documents, {})
     numbers = F.array_position(F.lit(languages), F.col("lang")) - 1
-    features = _learn_features(labelled.select(numbers.alias("language"), "text"))
-    # A table of how many entries share each count finds the cut without ranking them all.
     room = F.when(F.col("level") == _WORD, max_words).otherwise(max_ngrams)
-    by_count = Window.partitionBy("level").orderBy(F.desc("overall"))
-    cuts = (
-        features.groupBy("level", "overall")
-        .agg(F.count("*").alias("entries"))
-        .withColumn("so_far", F.sum("entries").over(by_count))
-        .where(F.col("so_far") > room)
-        .groupBy("level")
-        .agg(F.max("overall"))
-        .collect()
-    )
-    in_tail = F.lit(False)
-    for level, overall in cuts:
-        in_tail |= (F.col("level") == level) & (F.col("overall") <= overall)
-    head, tail = (features.where(part).drop("overall") for part in (~in_tail, in_tail))
+    features = _learn_features(labelled.select(numbers.alias("language"), "text"), room)
+    head, rest = _split_frequent(features, "overall", room)
+    tail = None if rest is None else rest.drop("overall")
     log_priors = np.log(documents / documents.sum())
-    tables = _tables(head.mapInArrow(_key_words, _HEAD).toArrow())
-    return LanguageModel(languages, log_priors, tables, tail if cuts else None)
+    tables = _tables(head.drop("overall").mapInArrow(_key_words, _HEAD).toArrow())
+    return LanguageModel(languages, log_priors, tables, tail)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -258,7 +245,7 @@ def with_language(docs: DataFrame, model: LanguageModel, column: str) -> DataFra
 
 
 @keeps_only_result
-def _learn_features(labelled: DataFrame) -> DataFrame:
+def _learn_features(labelled: DataFrame, room: Column) -> DataFrame:
     """Return each feature's ``gain`` in each language that has it, and its ``overall`` count."""
     words = materialize(
         labelled.mapInArrow(_count_words, "language long, word string, n long")
@@ -274,12 +261,54 @@ def _learn_features(labelled: DataFrame) -> DataFrame:
     totals = counts.groupBy("level", "language").agg(F.sum("n").alias("total"))
     totals = totals.withColumn("greatest", F.max("total").over(Window.partitionBy("level")))
     gain = F.log(F.col("n") / F.col("total")) - F.log(_UNSEEN_COUNT / F.col("greatest"))
-    overall = F.sum("n").over(Window.partitionBy("word", "key", "level")).alias("overall")
+    overall = _overall_count(counts, room).alias("overall")
     return counts.join(F.broadcast(totals), ["level", "language"]).select(
         "level", "key", "word", "language", gain.cast("float").alias("gain"), overall
     )
 
 
+def _overall_count(counts: DataFrame, room: Column) -> Column:
+    """Return the count by which a feature competes for the head, with all its languages as one.
+
+    It sums the feature's counts that are among the ``room`` greatest of their level. Those are no
+    more than the head holds, so they go to the executors and the vocabulary need not be shuffled.
+    """
+    frequent, rest = _split_frequent(counts, "n", room)
+    if rest is None:
+        return F.col("n")
+    # Features with equal hashes compete as one, which changes no score.
+    feature = F.xxhash64("level", "key", "word")
+    listed = frequent.select(feature.alias("feature"), "n").toArrow().sort_by("feature")
+    keys, so_far = listed["feature"].to_numpy(), bounds_of(listed["n"].to_numpy())
+
+    def sum_listed(features: pa.Array) -> pa.Array:
+        start, end = (np.searchsorted(keys, features, side) for side in ("left", "right"))
+        return pa.array(so_far[end] - so_far[start])
+
+    return F.arrow_udf(sum_listed, "long")(feature)
+
+
+def _split_frequent(
+    entries: DataFrame, count: str, room: Column
+) -> tuple[DataFrame, DataFrame | None]:
+    """Return the entries of greatest ``count`` that fit their level's ``room``, and any others."""
+    # A table of how many entries share each count finds the cut without ranking them all.
+    by_count = Window.partitionBy("level").orderBy(F.desc(count))
+    cuts = (
+        entries.groupBy("level", count)
+        .agg(F.count("*").alias("entries"))
+        .withColumn("so_far", F.sum("entries").over(by_count))
+        .where(F.col("so_far") > room)
+        .groupBy("level")
+        .agg(F.max(count))
+        .collect()
+    )
+    is_cut = F.lit(False)
+    for level, cut in cuts:
+        is_cut |= (F.col("level") == level) & (F.col(count) <= cut)
+    return entries.where(~is_cut), entries.where(is_cut) if cuts else None
+
+
 @keeps_only_result
 def _judge_with_tail(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """Return the verdict on each distinct text. Of the words, only those outside the head move."""
